@@ -26,16 +26,23 @@ class SymbolClash(ValueError):
 
 
 class Watchlists:
-    """The series of each run: the distinct ids in its `cryptos` that are known assets with prices."""
+    """The series of each run: the distinct ids in its `cryptos` that are known assets with prices.
 
-    def __init__(self, market: Market, runs: DataFrame):
+    Without `runs`, the whole market is the one run 0. That suits a small market only, as a matrix has
+    a cell for every pair; `market_wide` serves large ones.
+    """
+
+    def __init__(self, market: Market, runs: DataFrame | None = None):
         self._market = market
         self._runs = runs
 
     @cached_property
     def series(self) -> DataFrame:
         """`(run_id, crypto_id, symbol, dates, prices)`, computed once."""
-        tracked = self._runs.select("run_id", F.explode(F.array_distinct("cryptos")).alias("crypto_id"))
+        if self._runs is None:
+            tracked = self._market.assets.select(F.lit(0).cast("bigint").alias("run_id"), "crypto_id")
+        else:
+            tracked = self._runs.select("run_id", F.explode(F.array_distinct("cryptos")).alias("crypto_id"))
         histories = self._market.named(packed_histories(self._market.prices)).drop("name")
         return checkpoint(salted_lookup(tracked, histories, ["crypto_id"], spread_by="run_id"))
 
@@ -66,9 +73,9 @@ class Watchlists:
             .select("run_id", "date", "symbols", values_at("symbols", "cells").alias("prices"))
         )
 
-    def wide_panel(self, run_id: int, max_symbols: int = 1000) -> DataFrame:
+    def wide_panel(self, run_id: int = 0, max_symbols: int = 1000) -> DataFrame:
         """One run's panel with a price column per symbol. Wider ones are refused: use `panels` for those."""
-        run = Watchlists(self._market, self._runs.where(F.col("run_id") == run_id))
+        run = self if self._runs is None else Watchlists(self._market, self._runs.where(F.col("run_id") == run_id))
         if clash := run.symbol_clashes().first():
             raise SymbolClash(f"Run {run_id} has two prices for {clash.symbol!r} on {clash.first_clash}")
         symbols = [row.symbol for row in run.series.select("symbol").distinct().orderBy("symbol").take(max_symbols + 1)]

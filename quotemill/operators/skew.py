@@ -1,12 +1,15 @@
-"""A lookup join that stays balanced when one key holds much of the data."""
+"""Keeping joins and heavy per-row work balanced, whatever the size and skew of their input."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import ColumnOrName
-from quotemill.runtime import shuffle_width
+from quotemill.runtime import checkpoint, shuffle_width
+
+BROADCAST_LIMIT_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 48
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: ColumnOrName) -> DataFrame:
@@ -22,3 +25,27 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
     return salted.join(copies, [*key, "salt"]).drop("salt")
+
+
+def broadcast_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: a generous measure of the memory that these columns would take in a broadcast."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in columns))
+    return F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint and measure `rows`, and mark them for broadcast if they fit; otherwise joins shuffle them.
+
+    Spark's estimate for a derived frame is far too high, and by the time adaptive execution sees the
+    real size, the large side of the join has been shuffled already.
+    """
+    rows = checkpoint(rows)
+    size = rows.agg(broadcast_bytes(rows.columns)).first()[0]
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
+def spread_few_files(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """Spread an input of fewer files than cores before costly per-row work. Others are left as they are."""
+    spark = rows.sparkSession
+    has_few_files = 0 < len(rows.inputFiles()) < spark.sparkContext.defaultParallelism
+    return rows.repartition(shuffle_width(spark), spread_by) if has_few_files else rows

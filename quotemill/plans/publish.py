@@ -43,10 +43,10 @@ def publish_catalogue(warehouse: Warehouse, output: str, as_of: AsOf = "today")
     return summary.select(F.col("dataset").alias("report"), market.day(0, as_of).alias("as_of"), *summary.columns[1:])
 
 
-def publish_analysis(warehouse: Warehouse, runs: DataFrame, output: str) -> DataFrame:
+def publish_analysis(warehouse: Warehouse, output: str, runs: DataFrame | None = None) -> DataFrame:
     """Write the three summaries and six chart datasets, and summarise each.
 
-    `runs` has `run_id` and `cryptos`, and says which assets are correlated with each other.
+    The assets of each of the collection `runs` are correlated with each other; without runs, all are.
     """
     market = warehouse.market()
     datasets = {

@@ -7,8 +7,9 @@ from quotemill.operators.cleaning import has_price, latest_descriptions, stamp
 from quotemill.plans import collect, deliveries, load, publish, upsert
 from quotemill.plans.end_to_end import run_end_to_end
 from quotemill.plans.load_folders import load_folders
+from quotemill.plans.refresh import refresh_starts
 from quotemill.runtime import cached, scratch_folder
-from quotemill.schemas import ASSETS, METRICS, PRICE_KEY, PRICES
+from quotemill.schemas import ASSETS, METRICS
 from quotemill.sources.feed import Feed
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.warehouse import Warehouse
@@ -64,7 +65,7 @@ def catalogue_run(spark: SparkSession, feed_dir: str) -> DataFrame:
 def analysis_run(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the tables, publish the summaries and chart datasets, and summarise each."""
     feed = Feed(spark, feed_dir)
-    return publish.publish_analysis(_loaded_warehouse(feed), feed.collection_runs(), scratch_folder(spark, "reports"))
+    return publish.publish_analysis(_loaded_warehouse(feed), scratch_folder(spark, "reports"), feed.collection_runs())
 
 
 def responses_to_risk_report(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -76,9 +77,7 @@ def daily_price_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store the daily prices, merge all updates, and return the table with what happened to each row."""
     feed, warehouse = Feed(spark, feed_dir), _new_warehouse(spark)
     warehouse.replace_prices(feed.prices())
-    upsert.apply_updates(warehouse, feed.quote_updates(), refresh=False)
-    merged = warehouse.prices.read().select(*PRICES.names)
-    return upsert.describe_changes(feed.prices(), merged, PRICE_KEY).drop("previous")
+    return upsert.apply_and_audit_updates(warehouse, feed.quote_updates(), refresh=False)
 
 
 def incremental_metrics_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def incremental_metrics_refresh(spark: SparkSession, feed_dir: str) -> DataFrame
     with cached(load.by_asset(feed.prices())) as prices:
         load.store_history(warehouse, prices)
     upsert.apply_updates(warehouse, feed.quote_updates())
-    starts = upsert.refresh_starts(feed.quote_updates().where(has_price()))
+    starts = refresh_starts(feed.quote_updates().where(has_price()))
     refreshed = warehouse.metrics.read().join(starts, "crypto_id").where(F.col("date") >= F.col("refresh_from"))
     return refreshed.select(*METRICS.names).drop("market_cap_rank")
 

@@ -1,0 +1,55 @@
+"""Recomputing only the metrics that new or corrected prices affect."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotemill.operators.metrics import with_metrics
+from quotemill.operators.skew import broadcast_if_small
+from quotemill.sources.tables import Table
+
+# A metric row depends on this many earlier prices, which for most assets lie within this many days.
+_CONTEXT_ROWS = 30
+_CONTEXT_DAYS = 45
+
+
+def refresh_starts(changed: DataFrame) -> DataFrame:
+    """Per asset, `refresh_from`: its earliest changed date, from which on its metrics can differ."""
+    return changed.groupBy("crypto_id").agg(F.min("date").alias("refresh_from"))
+
+
+def refresh_metrics(prices: Table, metrics: Table, changed: DataFrame, first_month: date) -> None:
+    """Make `metrics` equal a full rebuild from `prices`, in which only the `changed` keys are new.
+
+    From each asset's first changed date on, its metric rows are replaced, which also deletes those that
+    have lost their return. Other rows stay as they are, and months before `first_month`, the month of
+    the earliest change, are not rewritten.
+    """
+    metrics.recover()
+    starts = broadcast_if_small(refresh_starts(changed))
+    months = [month for month in prices.months() if month >= first_month]
+    is_affected = (F.col("date") >= F.col("refresh_from")).eqNullSafe(True)
+
+    recomputed = with_metrics(_prices_in_reach(prices, starts, first_month))
+    fresh = recomputed.where(is_affected & F.col("daily_return").isNotNull())
+    kept = metrics.read(months).join(starts, "crypto_id", "left").where(~is_affected)
+    metrics.rewrite(kept.unionByName(fresh.select(*kept.columns)), months)
+
+
+def _prices_in_reach(prices: Table, starts: DataFrame, first_month: date) -> DataFrame:
+    """Each changed asset's prices from its start on, and enough earlier ones for their metrics.
+
+    A few weeks usually suffice. An asset for which they hold too few rows, or no volume to carry
+    forward, gets its whole history.
+    """
+    earliest = (first_month - timedelta(_CONTEXT_DAYS)).replace(day=1)
+    recent = prices.read([month for month in prices.months() if month >= earliest])
+    is_near = F.col("date") >= F.date_sub("refresh_from", _CONTEXT_DAYS)
+    near = recent.join(starts, "crypto_id").where(is_near)
+
+    is_context = F.col("date") < F.col("refresh_from")
+    suffices = (F.count_if(is_context) >= _CONTEXT_ROWS) & F.bool_or(is_context & F.col("total_volume").isNotNull())
+    contexts = near.groupBy("crypto_id", "refresh_from").agg(suffices.alias("suffices"))
+    lacking = broadcast_if_small(contexts.where(~F.col("suffices")).drop("suffices"))
+    return near.unionByName(prices.read().join(lacking, "crypto_id").where(~is_near))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last, stamp
-from quotemill.operators.metrics import with_metrics
-from quotemill.runtime import run_together
-from quotemill.schemas import ASSETS, PRICE_KEY, PRICE_VALUES
+from quotemill.operators.skew import broadcast_if_small
+from quotemill.plans.refresh import refresh_metrics
+from quotemill.runtime import checkpoint, run_together
+from quotemill.schemas import ASSETS, PRICE_KEY, PRICE_VALUES, PRICES
 from quotemill.sources.responses import asset_rows, fetch_order, judge_responses
-from quotemill.sources.tables import Table, write_dataset
+from quotemill.sources.tables import write_dataset
 from quotemill.sources.warehouse import Warehouse
 
 _BEFORE_ANY_UPDATE = -(2**63)
@@ -25,6 +26,17 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame, refresh: bool = True
     )
 
 
+def apply_and_audit_updates(warehouse: Warehouse, updates: DataFrame, refresh: bool = True) -> DataFrame:
+    """Run `apply_updates`, and return the whole price table with the `action` that each row saw."""
+    keys = broadcast_if_small(updates.select(*PRICE_KEY).distinct())
+    before = checkpoint(warehouse.prices.read().select(*PRICES.names).join(keys, PRICE_KEY, "left_semi"))
+    apply_updates(warehouse, updates, refresh)
+    after = warehouse.prices.read().select(*PRICES.names)
+    untouched = after.join(keys, PRICE_KEY, "left_anti").withColumn("action", F.lit("unchanged"))
+    addressed = describe_changes(before, after.join(keys, PRICE_KEY, "left_semi"), PRICE_KEY)
+    return untouched.unionByName(addressed.drop("previous"))
+
+
 def merge_updates(
     warehouse: Warehouse, updates: DataFrame, refresh: bool = True, created_at: datetime | None = None
 ) -> None:
@@ -42,35 +54,11 @@ def merge_updates(
         )
 
     priced = as_price_rows(updates.where(has_price()), "update_seq", F.col("batch_no").alias("first_batch_no"))
-    months = warehouse.prices.merge(stamp(priced, created_at), newest)
+    months = warehouse.prices.merge(stamp(priced, created_at), PRICE_KEY, newest)
     if refresh and months:
         refresh_metrics(warehouse.prices, warehouse.metrics, priced, months[0])
 
 
-def refresh_starts(changed: DataFrame) -> DataFrame:
-    """Per asset, `refresh_from`: its earliest changed date, from which on its metrics can differ."""
-    return changed.groupBy("crypto_id").agg(F.min("date").alias("refresh_from"))
-
-
-def refresh_metrics(prices: Table, metrics: Table, changed: DataFrame, first_month: str) -> None:
-    """Make `metrics` equal a full rebuild from `prices`, in which only the `changed` keys are new.
-
-    From each asset's first changed date on, its metric rows are replaced, which also deletes those that
-    have lost their return. Other rows stay as they are, and months before `first_month`, the month of
-    the earliest change, are not rewritten.
-    """
-    metrics.recover()
-    starts = refresh_starts(changed)
-    months = [month for month in prices.periods() if month >= first_month]
-    is_affected = (F.col("date") >= F.col("refresh_from")).eqNullSafe(True)
-
-    # The whole history is read because the last known volume can lie any distance back.
-    recomputed = with_metrics(prices.read().join(starts, "crypto_id"))
-    fresh = recomputed.where(is_affected & F.col("daily_return").isNotNull())
-    kept = metrics.read(months).join(starts, "crypto_id", "left").where(~is_affected)
-    metrics.rewrite(kept.unionByName(fresh.select(*kept.columns)), months)
-
-
 def merge_asset_documents(warehouse: Warehouse, responses: DataFrame, created_at: datetime | None = None) -> None:
     """Add new assets and apply renames from the newest sound document of each id. Nothing is deleted.
 
@@ -86,7 +74,7 @@ def merge_asset_documents(warehouse: Warehouse, responses: DataFrame, created_at
 
     documents = asset_rows(judge_responses(responses)).withColumnRenamed("id", "crypto_id")
     latest = keep_last(documents, ["crypto_id"], fetch_order(documents)).select(*ASSETS.names, "fetched_at")
-    warehouse.assets.merge(stamp(latest, created_at), newest)
+    warehouse.assets.merge(stamp(latest, created_at), ["crypto_id"], newest)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:

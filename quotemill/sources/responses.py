@@ -1,6 +1,6 @@
 """The provider's JSON responses: judge each one, and flatten the good ones to asset and quote rows.
 
-A body is parsed once, in the JVM, and nothing here shuffles.
+Each body is judged alone and parsed once, in the JVM.
 """
 
 from functools import reduce
@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from quotemill.functions.dates import epoch_millis_to_date
 from quotemill.functions.numeric import finite_or_null
+from quotemill.operators.skew import spread_few_files
 from quotemill.runtime import cached, run_together
 from quotemill.schemas import API_RESPONSES, DOUBLE, LONG, TEXT, schema
 from quotemill.sources.tables import write_dataset
@@ -52,9 +53,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """
     parsed = F.struct(_parse(INFO, INFO_BODY).alias("info"), _parse(CHART, CHART_BODY).alias("chart"))
     # A generator stops the optimizer from copying the parse into every later filter and projection.
-    documents = responses.select("*", F.inline(F.array(parsed))).withColumns(
-        {"info": _document(F.col("info")), "chart": _document(F.col("chart"))}
-    )
+    sealed = spread_few_files(responses, "response_id").select("*", F.inline(F.array(parsed)))
+    documents = sealed.withColumns({"info": _document(F.col("info")), "chart": _document(F.col("chart"))})
     prices, caps, volumes = (F.size(F.col("chart")[name]) for name in CHART_BODY.names)
     reason = (
         F.when(~is_answered(), "request_failed")

@@ -3,22 +3,16 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill import schemas
-from quotemill.functions.dates import month_label
+from quotemill.operators import skew
 from quotemill.sources import files
 
-PERIOD = "period"
-
-
-def by_month() -> Column:
-    """The usual `period` of a table with a `date` column."""
-    return month_label("date")
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -33,36 +27,32 @@ def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """The table `<folder>/<name>`, partitioned by the text label that `period` gives each row, if any.
+    """The table `<folder>/<name>`. It has one writer at a time.
 
-    A table has one writer at a time.
+    A `monthly` table is partitioned by the month of its `date`, in folders like `month=2025-01-01`, so
+    that a change rewrites only the months it touches. A month is always given by its first day.
     """
 
     spark: SparkSession
     folder: str
     name: str
     schema: StructType
-    period: Callable[[], Column] | None = None
+    monthly: bool = False
 
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
-    def read(self, periods: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or those of the given periods. A table that was never written is empty."""
+    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or those of the given months. A table that was never written is empty."""
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         rows = self._scan(self.path)
-        return (rows if periods is None else rows.where(F.col(PERIOD).isin(*periods))).drop(PERIOD)
-
-    def periods(self) -> list[str]:
-        """The ascending periods that are stored."""
-        prefix = f"{PERIOD}="
-        return sorted(name.removeprefix(prefix) for name in files.names_in(self.spark, self.path) if name.startswith(prefix))
+        return (rows if months is None else rows.where(F.col("month").isin(*months))).drop("month")
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that `rows` fall into. Their number is bounded by the calendar."""
-        return sorted(row[0] for row in rows.select(self.period()).distinct().collect())
+    def months(self) -> list[date]:
+        """The stored months in ascending order."""
+        return sorted(date.fromisoformat(name.removeprefix("month=")) for name in files.names_in(self.spark, self.path))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, which must not read it. After a stop, run it again."""
@@ -70,33 +60,45 @@ class Table:
             files.write_note(self.spark, self._note, "")
         self._writer(self._laid_out(rows), "static").parquet(self.path)
 
-    def rewrite(self, rows: DataFrame, periods: Sequence[str] | None = None) -> None:
-        """Replace the given periods, or else the whole table, by `rows`, which may read the table.
+    def rewrite(self, rows: DataFrame, months: Sequence[date] | None = None) -> None:
+        """Replace the given months, or else the whole table, by `rows`, which may read the table.
 
         An overwrite that stops half way would lose rows that exist nowhere else. So the new rows are
         staged in full first, and `recover` can publish them again after a stop.
         """
+        labels = None if months is None else [month.isoformat() for month in months]
         self._writer(self._laid_out(rows), "static").parquet(self._staging)
-        files.write_note(self.spark, self._note, json.dumps({"periods": periods}))
-        self._publish(periods)
+        files.write_note(self.spark, self._note, json.dumps({"months": labels}))
+        self._publish(labels)
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list[str] | None:
-        """Upsert `changes`, rewriting only the periods that they touch, and return those periods.
+    def merge(self, changes: DataFrame, key: list[str], resolve: Callable[[DataFrame], DataFrame]) -> list[date]:
+        """Upsert `changes`, and return the months that they touch in ascending order.
 
-        `resolve` gets the stored rows and the changes as one frame, told apart by `is_stored`, and
-        reduces it to one row per key. It must give the same rows when the changes come a second time.
+        `resolve` gets stored rows and changes as one frame, told apart by `is_stored`, and reduces it to
+        the rows to keep for each `key`. It must give the same rows when the changes come a second time.
+
+        While the changed keys are few enough to broadcast, all other rows are copied without a shuffle.
         """
         self.recover()
-        periods = self.periods_of(changes) if self.period else None
-        if periods != []:
-            stored = self.read(periods).withColumn("is_stored", F.lit(True))
-            self.rewrite(resolve(stored.unionByName(changes.withColumn("is_stored", F.lit(False)))), periods)
-        return periods
+        by_month = changes.groupBy(_month() if self.monthly else F.lit("all"))
+        key_bytes = dict(by_month.agg(skew.broadcast_bytes(key)).collect())
+        if not key_bytes:
+            return []
+
+        months = sorted(key_bytes) if self.monthly else None
+        contested, untouched = self.read(months), None
+        if sum(key_bytes.values()) <= skew.BROADCAST_LIMIT_BYTES:
+            keys = F.broadcast(changes.select(*key))
+            contested, untouched = contested.join(keys, key, "left_semi"), contested.join(keys, key, "left_anti")
+        stored, arriving = contested.withColumn("is_stored", F.lit(True)), changes.withColumn("is_stored", F.lit(False))
+        merged = resolve(stored.unionByName(arriving)).select(*self.schema.names)
+        self.rewrite(merged if untouched is None else merged.unionByName(untouched), months)
+        return months or []
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while publishing. Call it before reading in order to rewrite."""
         if unpublished := self._unpublished():
-            self._publish(unpublished["periods"])
+            self._publish(unpublished["months"])
 
     @property
     def _staging(self) -> str:
@@ -111,25 +113,25 @@ class Table:
         # A note that was cut short comes from before the table was touched.
         return json.loads(note) if note.endswith("}") else None
 
-    def _publish(self, periods: Sequence[str] | None) -> None:
-        self._writer(self._scan(self._staging), "static" if periods is None else "dynamic").parquet(self.path)
-        for period in periods or []:
-            # A dynamic overwrite passes over a period that has lost its last row.
-            if not files.exists(self.spark, f"{self._staging}/{PERIOD}={period}"):
-                no_rows(self.spark, self.schema).write.mode("overwrite").parquet(f"{self.path}/{PERIOD}={period}")
+    def _publish(self, months: Sequence[str] | None) -> None:
+        self._writer(self._scan(self._staging), "static" if months is None else "dynamic").parquet(self.path)
+        for month in months or []:
+            # A dynamic overwrite passes over a month that has lost its last row.
+            if not files.exists(self.spark, f"{self._staging}/month={month}"):
+                write_dataset(no_rows(self.spark, self.schema), self.path, f"month={month}")
         files.write_note(self.spark, self._note, "")
 
     def _scan(self, path: str) -> DataFrame:
-        schema = schemas.schema(self.schema, **{PERIOD: schemas.TEXT}) if self.period else self.schema
+        schema = schemas.schema(self.schema, month=schemas.DATE) if self.monthly else self.schema
         return self.spark.read.schema(schema).parquet(path)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
-        return rows.withColumn(PERIOD, self.period()) if self.period else rows
+        return rows.withColumn("month", _month()) if self.monthly else rows
 
     def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        return writer.partitionBy(PERIOD) if self.period else writer
+        return writer.partitionBy("month") if self.monthly else writer
 
 
 @dataclass(frozen=True)
@@ -159,3 +161,7 @@ class BatchLog:
             nothing = no_rows(self.spark, schemas.schema(self.schema, batch=schemas.LONG))
             writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
             writer.partitionBy("batch").parquet(self.path)
+
+
+def _month() -> Column:
+    return F.trunc("date", "month")

@@ -11,7 +11,7 @@ from quotemill.market import Market
 from quotemill.operators.cleaning import stamp
 from quotemill.schemas import ASSETS, DATE, INT, LONG, METRICS, PRICES, QUOTE_UPDATES, TIMESTAMP, schema
 from quotemill.sources import files
-from quotemill.sources.tables import BatchLog, Table, by_month
+from quotemill.sources.tables import BatchLog, Table
 
 # `fetched_at` and `update_seq` say how new a row is, so that an older update cannot replace it.
 # `first_batch_no` is the delivery that brought its key. The last two are null in rows of a full load.
@@ -36,8 +36,8 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self.assets = Table(spark, folder, "cryptocurrencies", STORED_ASSETS)
-        self.prices = Table(spark, folder, "price_history", STORED_PRICES, by_month)
-        self.metrics = Table(spark, folder, "metrics", STORED_METRICS, by_month)
+        self.prices = Table(spark, folder, "price_history", STORED_PRICES, monthly=True)
+        self.metrics = Table(spark, folder, "metrics", STORED_METRICS, monthly=True)
         self.delivery_ledger = BatchLog(spark, folder, "delivery_ledger", DELIVERY_LEDGER)
         self.rejected_deliveries = BatchLog(spark, folder, "rejected_deliveries", QUOTE_UPDATES)
         self._load_state = f"{folder}/_load_state"

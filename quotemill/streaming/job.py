@@ -1,7 +1,7 @@
 """What all streaming jobs share: an inbox of Parquet files, saved progress, and replay of a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import pairwise
 from typing import ClassVar
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotemill.operators.cleaning import keep_last
-from quotemill.runtime import cached, scratch_folder
+from quotemill.runtime import checkpoint, scratch_folder
 from quotemill.sources.tables import Table
 
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of the heap.
@@ -77,12 +77,11 @@ class StreamJob(ABC):
         return self.result()
 
 
-def upsert_running_totals(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
+def upsert_running_totals(totals: DataFrame, table: Table, key: list[str]) -> DataStreamWriter:
     """A sink for a streaming aggregation: each batch's changed rows replace the stored ones of their `key`."""
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        with cached(changed):
-            table.merge(changed, lambda rows: keep_last(rows, key, ~F.col("is_stored")))
+        table.merge(checkpoint(changed), key, lambda rows: keep_last(rows, key, ~F.col("is_stored")))
 
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
 

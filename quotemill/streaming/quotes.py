@@ -4,6 +4,8 @@ The quote with the greatest `seq` wins whichever batch brings it, so no result d
 is ordered, cut into batches or restarted.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,11 +14,11 @@ from quotemill.functions.dates import week_label
 from quotemill.functions.labels import MOVEMENTS
 from quotemill.functions.numeric import percent_difference
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
-from quotemill.plans.upsert import refresh_metrics
+from quotemill.plans.refresh import refresh_metrics
 from quotemill.reports.catalogue import daily_totals
 from quotemill.runtime import run_together
 from quotemill.schemas import ASSETS, DATE, DOUBLE, LONG, METRICS, PRICE_KEY, PRICE_VALUES, PRICES, RAW_QUOTES, TEXT, schema
-from quotemill.sources.tables import BatchLog, Table, by_month
+from quotemill.sources.tables import BatchLog, Table
 from quotemill.streaming.job import StreamJob, upsert_running_totals
 
 LIVE_PRICES = schema(PRICES, last_seq=LONG, quotes_seen=LONG, last_batch=LONG)
@@ -56,7 +58,7 @@ class DailyPriceStream(QuoteStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = Table(spark, folder, "price_history", LIVE_PRICES, by_month)
+        self.prices = Table(spark, folder, "price_history", LIVE_PRICES, monthly=True)
         self.rejected_quotes = BatchLog(spark, folder, "rejected_quotes", RAW_QUOTES)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
@@ -69,7 +71,7 @@ class DailyPriceStream(QuoteStream):
             lambda: self.rejected_quotes.put(batch, quotes.where(~has_price())),
         )
 
-    def prices_changed(self, changed: DataFrame, months: list[str]) -> None:
+    def prices_changed(self, changed: DataFrame, months: list[date]) -> None:
         """Called after each merge with its keys and their ascending months, to update derived tables."""
 
     def result(self) -> DataFrame:
@@ -88,7 +90,7 @@ class DailyPriceStream(QuoteStream):
         changes = as_price_rows(
             quotes, F.col("seq").alias("last_seq"), F.lit(1).alias("quotes_seen"), F.lit(batch).alias("last_batch")
         )
-        if months := self.prices.merge(changes, newest):
+        if months := self.prices.merge(changes, PRICE_KEY, newest):
             self.prices_changed(changes.select(*PRICE_KEY), months)
 
 
@@ -97,9 +99,9 @@ class DailyMetricStream(DailyPriceStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.metrics = Table(spark, folder, "metrics", METRICS, by_month)
+        self.metrics = Table(spark, folder, "metrics", METRICS, monthly=True)
 
-    def prices_changed(self, changed: DataFrame, months: list[str]) -> None:
+    def prices_changed(self, changed: DataFrame, months: list[date]) -> None:
         refresh_metrics(self.prices, self.metrics, changed, months[0])
 
     def result(self) -> DataFrame:
@@ -115,9 +117,9 @@ class MarketTotalStream(DailyPriceStream):
     def __init__(self, spark: SparkSession, folder: str, assets: DataFrame):
         super().__init__(spark, folder)
         self.assets = assets
-        self.totals = Table(spark, folder, "market_totals", MARKET_TOTALS, by_month)
+        self.totals = Table(spark, folder, "market_totals", MARKET_TOTALS, monthly=True)
 
-    def prices_changed(self, changed: DataFrame, months: list[str]) -> None:
+    def prices_changed(self, changed: DataFrame, months: list[date]) -> None:
         self.totals.rewrite(daily_totals(self.prices.read(months).join(self.assets, "crypto_id", "left_semi")), months)
 
     def result(self) -> DataFrame:
@@ -144,7 +146,7 @@ class TopMoverStream(QuoteStream):
             days_back = F.datediff(F.max("date").over(Window.partitionBy("crypto_id")), "date")
             return keep_last(rows, PRICE_KEY, "seq").withColumn("days_back", days_back).where(F.col("days_back") <= 1)
 
-        self.recent_prices.merge(quotes, last_two_days)
+        self.recent_prices.merge(quotes, ["crypto_id"], last_two_days)
         moves = (
             self.recent_prices.read()
             .groupBy("crypto_id")
@@ -173,7 +175,7 @@ class WeeklyCandleStream(QuoteStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.candles = Table(spark, folder, "weekly_candles", WEEKLY_CANDLES, by_month)
+        self.candles = Table(spark, folder, "weekly_candles", WEEKLY_CANDLES, monthly=True)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
         moment, monday = F.struct("date", "seq"), F.trunc("date", "week")

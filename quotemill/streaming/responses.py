@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.functions.dates import MICROS_PER_SECOND, month_label, utc_date, utc_hour
+from quotemill.functions.dates import MICROS_PER_SECOND, utc_date, utc_hour
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
 from quotemill.runtime import cached, run_together
-from quotemill.schemas import API_RESPONSES, DOUBLE, INT, LONG, PRICE_KEY, PRICES, TEXT, TIMESTAMP, schema
+from quotemill.schemas import API_RESPONSES, DATE, DOUBLE, INT, LONG, PRICE_KEY, PRICES, TEXT, TIMESTAMP, schema
 from quotemill.sources.responses import (
     CHART,
     INFO,
@@ -19,7 +19,7 @@ from quotemill.sources.responses import (
     quote_rows,
     rejected_responses,
 )
-from quotemill.sources.tables import BatchLog, Table, by_month
+from quotemill.sources.tables import BatchLog, Table
 from quotemill.streaming.job import StreamJob, upsert_running_totals
 
 FETCHED_PRICES = schema(PRICES, response_id=LONG, fetched_at=TIMESTAMP, position=INT)
@@ -31,6 +31,7 @@ HOURLY_REQUESTS = schema(
     rate_limited=LONG,
     timed_out=LONG,
     other_errors=LONG,
+    date=DATE,
 )
 ENDPOINT_PAIRS = schema(info_response_id=LONG, chart_response_id=LONG, run_id=LONG, crypto_id=TEXT, gap_seconds=DOUBLE)
 
@@ -50,7 +51,7 @@ class ChartIngestStream(ResponseStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = Table(spark, folder, "price_history", FETCHED_PRICES, by_month)
+        self.prices = Table(spark, folder, "price_history", FETCHED_PRICES, monthly=True)
         self.rejected_responses = BatchLog(spark, folder, "rejected_responses", schema(API_RESPONSES, reason=TEXT))
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
@@ -61,7 +62,7 @@ class ChartIngestStream(ResponseStream):
             points = as_price_rows(quote_rows(judged).where(has_price()), "response_id", "fetched_at", "position")
             run_together(
                 self.spark,
-                lambda: self.prices.merge(points, lambda rows: keep_last(rows, PRICE_KEY, fetch_order(rows))),
+                lambda: self.prices.merge(points, PRICE_KEY, lambda rows: keep_last(rows, PRICE_KEY, fetch_order(rows))),
                 lambda: self.rejected_responses.put(batch, rejected_responses(judged)),
             )
 
@@ -77,7 +78,7 @@ class CollectionHealthStream(ResponseStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = Table(spark, folder, "hourly_requests", HOURLY_REQUESTS, lambda: month_label(utc_date("hour_start")))
+        self.hours = Table(spark, folder, "hourly_requests", HOURLY_REQUESTS, monthly=True)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
         status = F.col("status")
@@ -92,10 +93,11 @@ class CollectionHealthStream(ResponseStream):
                 F.count_if(~is_answered() & (status != _TOO_MANY_REQUESTS)).alias("other_errors"),
             )
         )
-        return upsert_running_totals(hours, self.hours, ["hour_start", "endpoint"])
+        dated = hours.withColumn("date", utc_date("hour_start"))
+        return upsert_running_totals(dated, self.hours, ["hour_start", "endpoint"])
 
     def result(self) -> DataFrame:
-        return self.hours.read()
+        return self.hours.read().drop("date")
 
 
 class EndpointPairingStream(ResponseStream):

@@ -8,15 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.sql_definitions import sql_definition
-
-FEED_TABLES = ("raw_quotes", "raw_assets", "quote_updates", "collection_runs", "api_responses", "landing_lines")
+from tests.feeds import FEED_SCHEMAS
 
 
 def run_definition(name: str, feed_dir: str) -> pa.Table:
     """The result of a plain SQL definition on a feed folder, computed by DuckDB."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in FEED_TABLES:
+        for table in FEED_SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{feed_dir}/{table}.parquet')")
         return pa.table(database.sql(sql_definition(name)))
 
