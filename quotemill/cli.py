@@ -128,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *positionals: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, /, *positionals: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
         formatter = argparse.RawDescriptionHelpFormatter
         added = commands.add_parser(name, help=getdoc(run), description=getdoc(run), formatter_class=formatter)
         added.set_defaults(run=run)

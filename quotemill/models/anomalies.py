@@ -35,11 +35,11 @@ def score_quotes(prices: DataFrame, output: str, alarm_distance: float = 15.0) -
     """Every daily quote with its three jumps, an `anomaly_score` from 0 to 1 and `is_anomaly`.
 
     The score ranks quotes and is no calibrated probability. It passes one half at `alarm_distance`
-    standard deviations, and is 1 for a price that is not positive. A missing cap or volume adds nothing
-    to it. The fitted covariance is written to `model` under `output`.
+    standard deviations, and is 1 for a price that is not positive. A missing cap or volume has a jump
+    of 0. The fitted covariance is written to `model` under `output`.
     """
     quotes = checkpoint(_with_jumps(prices))
-    jumps = [F.zeroifnull(name) for name in JUMPS]
+    jumps = [F.col(name) for name in JUMPS]
     cells = list(product(range(len(JUMPS)), repeat=2))
 
     ordinary = quotes.where(F.greatest(*map(F.abs, jumps)) < _ORDINARY_JUMP)
@@ -54,22 +54,25 @@ def score_quotes(prices: DataFrame, output: str, alarm_distance: float = 15.0) -
 
 
 def _with_jumps(prices: DataFrame) -> DataFrame:
-    """Each level's distance from its neighbours' median, over the asset's robust deviation of the same."""
+    """How far each logarithmic level stands out on both sides, over its asset's robust daily deviation."""
     price, cap, volume = map(F.log, PRICE_VALUES)
     levels = dict(zip(JUMPS, (price, cap - price, volume), strict=True))
 
-    def from_neighbours(level: str) -> Column:
-        before = F.collect_list(level).over(history().rowsBetween(-_NEIGHBOURS, -1))
-        after = F.collect_list(level).over(history().rowsBetween(1, _NEIGHBOURS))
-        return F.col(level) - array_median(F.concat(before, after))
+    def from_each_side(level: str) -> Column:
+        frames = {"before": history().rowsBetween(-_NEIGHBOURS, -1), "after": history().rowsBetween(1, _NEIGHBOURS)}
+        medians = {side: array_median(F.collect_list(level).over(frame)) for side, frame in frames.items()}
+        return F.struct(*((F.col(level) - median).alias(side) for side, median in medians.items()))
 
-    def in_usual_units(jump: str) -> Column:
-        usual = F.median(F.abs(jump)).over(Window.partitionBy("crypto_id")) / _MEDIAN_DEVIATION
-        return F.col(jump) / F.greatest(usual, F.lit(_LEAST_USUAL_JUMP))
+    def standing_out(sides: str) -> Column:
+        before, after = F.col(sides)["before"], F.col(sides)["after"]
+        # The nearer side counts, and a level between the two sides is no jump at all.
+        jump = F.greatest(F.least(before, after), F.least(F.greatest(before, after), F.lit(0.0)))
+        usual = F.median(F.abs(before)).over(Window.partitionBy("crypto_id")) / _MEDIAN_DEVIATION
+        return jump / F.greatest(usual, F.lit(_LEAST_USUAL_JUMP))
 
     return (
         prices.select(*PRICE_KEY, *PRICE_VALUES)
         .withColumns(levels)
-        .withColumns({name: from_neighbours(name) for name in JUMPS})
-        .withColumns({name: in_usual_units(name) for name in JUMPS})
+        .withColumns({name: from_each_side(name) for name in JUMPS})
+        .withColumns({name: standing_out(name) for name in JUMPS})
     )

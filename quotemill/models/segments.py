@@ -20,6 +20,8 @@ _MIN_TASKS = 4
 _MAX_STARTS = 8
 # A start is good enough once it leaves no more than this share of the variance within segments.
 _GOOD_FIT = 0.45
+# With no more than this left, there are too few distinct points to fill further segments.
+_NO_SPREAD = 1e-18
 
 
 def risk_profiles(market: Market, days: int = 90, min_returns: int = 30) -> DataFrame:
@@ -59,7 +61,10 @@ def segment_assets(profiles: DataFrame, output: str, segments: int = 4) -> DataF
     points = checkpoint(points.withColumn("features", array_to_vector(F.array(*scaled.values()))))
 
     total_variance = (scaling.assets - 1) * sum(scaling[f"{name}_deviation"] > 0 for name in FEATURES)
-    clustered = _best_start(points, segments, total_variance).transform(points)
+    if total_variance > 0:
+        clustered = _best_start(points, segments, total_variance).transform(points)
+    else:
+        clustered = points.withColumn("prediction", F.lit(0))
 
     calmest_first = clustered.groupBy("prediction").avg("volatility", "mean_return").collect()
     order = [row.prediction for row in sorted(calmest_first, key=lambda row: row[1:])]
@@ -81,7 +86,9 @@ def _best_start(points: DataFrame, segments: int, total_variance: float) -> KMea
     """K-means can settle with centres spent on a few outliers, so a poor fit is retried from another seed."""
     fits = []
     for seed in range(_MAX_STARTS):
-        fits.append(KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit(points))
-        if fits[-1].summary.trainingCost <= _GOOD_FIT * total_variance:
-            break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+        fit = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit(points)
+        cost, filled = fit.summary.trainingCost, sum(size > 0 for size in fit.summary.clusterSizes)
+        if cost <= _NO_SPREAD or (filled == segments and cost <= _GOOD_FIT * total_variance):
+            return fit
+        fits.append((-filled, cost, seed, fit))
+    return min(fits)[-1]

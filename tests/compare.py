@@ -1,7 +1,9 @@
 """Comparing results as multisets of rows, with a tolerance for floating-point noise only."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +22,12 @@ def run_definition(name: str, feed_dir: str) -> pa.Table:
         return pa.table(database.sql(sql_definition(name)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()

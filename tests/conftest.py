@@ -38,3 +38,18 @@ def awkward_feed(spark, tmp_path_factory) -> Feed:
 @pytest.fixture(scope="session")
 def empty_feed(spark, tmp_path_factory) -> Feed:
     return write_feed(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def session_settings(spark):
+    """Sets options that the session leaves open, for one test."""
+    changed = []
+
+    def apply(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            changed.append(key)
+            spark.conf.set(key, value)
+
+    yield apply
+    for key in changed:
+        spark.conf.unset(key)
