@@ -16,6 +16,11 @@ def pivot_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
     return watchlists.panels(clashes)
 
 
+def refused_panels(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The runs that can have no price panel, each with its clashing symbols."""
+    return _watchlists(spark, feed_dir).symbol_clashes()
+
+
 def aligned_returns(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The returns of each run's assets on one common calendar."""
     return _watchlists(spark, feed_dir).aligned_returns()

@@ -65,13 +65,13 @@ class Watchlists:
         refused = self.symbol_clashes() if clashes is None else clashes
         columns = self.series.groupBy("run_id").agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
         cells = F.collect_list(F.struct(F.col("symbol").alias("key"), F.col("price").alias("value")))
-        return (
+        days = (
             self.series.select("run_id", "symbol", F.inline(F.arrays_zip("dates", "prices")).alias("date", "price"))
             .groupBy("run_id", "date")
             .agg(cells.alias("cells"))
-            .join(columns.join(refused, "run_id", "left_anti"), "run_id")
-            .select("run_id", "date", "symbols", values_at("symbols", "cells").alias("prices"))
         )
+        rows = salted_lookup(days, columns.join(refused, "run_id", "left_anti"), ["run_id"], spread_by="date")
+        return rows.select("run_id", "date", "symbols", values_at("symbols", "cells").alias("prices"))
 
     def wide_panel(self, run_id: int = 0, max_symbols: int = 1000) -> DataFrame:
         """One run's panel with a price column per symbol. Wider ones are refused: use `panels` for those."""

@@ -16,6 +16,11 @@ def trend_signal_changes(spark: SparkSession, feed_dir: str) -> DataFrame:
     return rolling.trend_signal_changes(Feed(spark, feed_dir).prices())
 
 
+def trend_signal_backtest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How often each moving-average signal was followed by a rise or a fall."""
+    return rolling.trend_signal_backtest(Feed(spark, feed_dir).prices())
+
+
 def volume_spikes(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Days on which an asset traded over three times its usual volume."""
     return rolling.volume_spikes(Feed(spark, feed_dir).prices())

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import array_median
+from quotemill.functions.dates import month_label
 from quotemill.functions.labels import trend_signal
-from quotemill.functions.numeric import percent_difference, relative_change
+from quotemill.functions.numeric import percent_difference, percent_of, relative_change
 from quotemill.operators.metrics import history, with_returns
 from quotemill.schemas import PRICE_KEY
 
@@ -65,6 +66,21 @@ def trend_signal_changes(prices: DataFrame, short: int = 7, long: int = 30, ahea
     )
 
 
+def trend_signal_backtest(prices: DataFrame, ahead: int = 7) -> DataFrame:
+    """Whether the signal is worth following: per month and new signal, how often the price then rose or fell."""
+    move = F.col(f"next_{ahead}d_pct")
+    return (
+        trend_signal_changes(prices, ahead=ahead)
+        .groupBy(month_label("date").alias("month"), "trend_signal")
+        .agg(
+            F.count("*").alias("signals"),
+            F.count(move).alias("outcomes"),
+            percent_of(F.count_if(move > 0), F.count(move)).alias("rose_pct"),
+            percent_of(F.count_if(move < 0), F.count(move)).alias("fell_pct"),
+        )
+    )
+
+
 def volume_spikes(prices: DataFrame, factor: float = 3.0, rows: int = 30, min_volumes: int = 20) -> DataFrame:
     """Days with more than `factor` times the median volume of the preceding `rows` rows."""
     earlier = F.collect_list("total_volume").over(history().rowsBetween(-rows, -1))

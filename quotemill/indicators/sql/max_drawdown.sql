@@ -1,6 +1,7 @@
 -- uses: prices
 WITH falls AS (
-    SELECT *, max(price_usd) OVER (PARTITION BY crypto_id ORDER BY date) AS peak, (price_usd / peak - 1) * 100 AS drawdown
+    SELECT *, max(price_usd) OVER (PARTITION BY crypto_id ORDER BY date) AS peak,
+        (price_usd / peak - 1) * 100 AS drawdown
     FROM prices
     WHERE price_usd > 0
 ),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quotemill.functions.numeric import percent_difference, percent_of
 from quotemill.operators.cleaning import daily_prices, has_price
 from quotemill.operators.metrics import daily_metrics, with_metrics
+from quotemill.operators.skew import fits_broadcast
+from quotemill.runtime import checkpoint
 from quotemill.schemas import ASSETS, METRICS, PRICE_KEY
 
 # A reporting date: a day, today in UTC, or the latest price date. None is no day and selects nothing.
@@ -27,35 +29,32 @@ class Market:
     table. Trailing periods count back from a reporting date, `as_of`, and have no upper end.
 
     The asset table grows with the data, so joins to it carry no broadcast hint: Spark broadcasts it
-    while its measured size allows and shuffles it beyond that.
+    while its size allows and shuffles it beyond that. An asset has one price a day at most, so that
+    shuffle has no hot key.
     """
 
     def __init__(self, assets: DataFrame, prices: DataFrame, metrics: DataFrame | None = None):
-        """Without stored `metrics`, they are derived from the prices when a report needs them."""
+        """Without `metrics`, they are derived from the prices when a report needs them."""
         self.assets = assets
         self.prices = prices
-        self._stored_metrics = metrics
+        self._given_metrics = metrics
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return daily_metrics(self.prices) if self._stored_metrics is None else self._stored_metrics
+        return daily_metrics(self.prices) if self._given_metrics is None else self._given_metrics
 
     @cached_property
     def prices_with_metrics(self) -> DataFrame:
         """Every price with its metrics; return and volatilities are null for a price without a return."""
-        if self._stored_metrics is None:
+        if self._given_metrics is None:
             return with_metrics(self.prices)
-        return self.prices.join(self._stored_metrics.select(*METRICS.names), PRICE_KEY, "left")
+        return self.prices.join(self._given_metrics.select(*METRICS.names), PRICE_KEY, "left")
 
     @cached_property
     def latest_date(self) -> date | None:
         """The last date with a price, for a known asset or not. Fetched once, so that scans can skip by it."""
         return last_date(self.prices)
 
-    def restricted_to(self, assets: DataFrame) -> "Market":
-        """The market of just `assets`, which are rows of the asset table. It has its own latest date."""
-        return Market(assets, self.prices.join(assets, "crypto_id", "left_semi"))
-
     def resolve(self, as_of: AsOf) -> date | None:
         if as_of == "today":
             return datetime.now(UTC).date()
@@ -65,9 +64,17 @@ class Market:
         """The date `days_back` days before `as_of`, as a constant column."""
         return F.date_sub(F.lit(self.resolve(as_of)).cast("date"), days_back)
 
-    def since(self, days_back: int, as_of: AsOf = "latest") -> Column:
-        """Whether a row is dated `days_back` days before `as_of` or later, so 30 days span 31 dates."""
-        return F.col("date") >= self.day(days_back, as_of)
+    def prices_from(self, first_day: Column) -> DataFrame:
+        """The prices dated `first_day` or later. From `day(30)`, they span 31 dates."""
+        return self.prices.where(F.col("date") >= first_day)
+
+    def metrics_from(self, first_day: Column) -> DataFrame:
+        """The metrics dated `first_day` or later. Earlier prices still feed them."""
+        return self.metrics.where(F.col("date") >= first_day)
+
+    def prices_of(self, assets: DataFrame) -> DataFrame:
+        """The prices of just `assets`, which has one row per `crypto_id`, with its other columns."""
+        return self.prices.join(assets, "crypto_id")
 
     def named(self, facts: DataFrame) -> DataFrame:
         """`facts` with their asset's symbol and name. Facts of unknown assets are dropped."""
@@ -79,7 +86,7 @@ class Market:
 
     def snapshot(self) -> DataFrame:
         """The named prices of the latest date."""
-        return self.named(self.prices.where(F.col("date") == self.day()))
+        return self.named(self.prices_from(self.day()))
 
     def market_share(self) -> Column:
         """A row's `market_cap` in percent of the snapshot's total."""
@@ -92,12 +99,17 @@ class Market:
         scan and one aggregation instead of a self-join.
         """
         is_old, is_new = F.col("date") == self.day(days), F.col("date") == self.day()
-        both_days = self.prices.where(is_old | is_new).groupBy("crypto_id")
-        paired = both_days.agg(
-            F.max(F.when(is_old, F.col("price_usd"))).alias("old_price"),
-            F.max(F.when(is_new, F.col("price_usd"))).alias("new_price"),
-            F.max(F.when(is_new, F.col("market_cap"))).alias("market_cap"),
-        ).dropna(subset=["old_price", "new_price"])
+        paired = (
+            self.prices_from(self.day(days))
+            .where(is_old | is_new)
+            .groupBy("crypto_id")
+            .agg(
+                F.max(F.when(is_old, F.col("price_usd"))).alias("old_price"),
+                F.max(F.when(is_new, F.col("price_usd"))).alias("new_price"),
+                F.max(F.when(is_new, F.col("market_cap"))).alias("market_cap"),
+            )
+            .dropna(subset=["old_price", "new_price"])
+        )
         return self.named(paired).withColumn("change_pct", percent_difference("new_price", "old_price"))
 
 
@@ -115,5 +127,11 @@ class RawMarket(Market):
     def latest_date(self) -> date | None:
         return last_date(self._raw_quotes.where(has_price()))
 
-    def restricted_to(self, assets: DataFrame) -> Market:
-        return RawMarket(assets, self._raw_quotes.join(assets, "crypto_id", "left_semi"))
+    def prices_of(self, assets: DataFrame) -> DataFrame:
+        """Few assets are picked out before the cleaning. Shuffling raw quotes by asset would meet hot keys."""
+        assets = checkpoint(assets)
+        ids = assets.select("crypto_id")
+        if not fits_broadcast(ids):
+            return super().prices_of(assets)
+        quotes = self._raw_quotes.join(F.broadcast(ids), "crypto_id", "left_semi")
+        return daily_prices(quotes).join(assets, "crypto_id")

@@ -33,7 +33,8 @@ def predict_direction(market: Market, output: str, holdout_days: int = 30, penal
     else:
         scored = held_out.withColumn("probability_up", F.lit(None).cast("double"))
 
-    scores = scored.select(*PRICE_KEY, "went_up", "probability_up", (F.col("probability_up") > 0.5).alias("predicted_up"))
+    probability = F.col("probability_up")
+    scores = scored.select(*PRICE_KEY, "went_up", probability, (probability > 0.5).alias("predicted_up"))
     write_dataset(evaluate_direction(scores), output, "evaluation")
     return scores
 

@@ -18,7 +18,8 @@ def price_trend_forecast(market: Market, days: int = 90, ahead: int = 7, min_obs
     """Fit a constant growth rate to each asset's recent positive prices, and extend it `ahead` days."""
     log_price, day = F.log("price_usd"), F.datediff("date", market.day())
     fits = (
-        market.prices.where(market.since(days) & (F.col("price_usd") > 0))
+        market.prices_from(market.day(days))
+        .where(F.col("price_usd") > 0)
         .groupBy("crypto_id")
         .agg(
             F.count("*").alias("observations"),
@@ -48,7 +49,8 @@ def walk_forward_return_model(prices: DataFrame, min_train_rows: int = 100) -> D
     over the months, a table that the calendar bounds, so no example is read twice.
     """
     terms = {"one": F.lit(1.0), "lag1": F.col("lag1"), "lag2": F.col("lag2"), "target": F.col("daily_return")}
-    products = (F.sum(terms[a] * terms[b]).alias(f"{a}_{b}") for a, b in combinations_with_replacement(sorted(terms), 2))
+    pairs = combinations_with_replacement(sorted(terms), 2)
+    products = (F.sum(terms[a] * terms[b]).alias(f"{a}_{b}") for a, b in pairs)
     monthly = lagged_returns(prices, 2).groupBy(F.trunc("date", "month").alias("date")).agg(*products)
 
     earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)

@@ -28,7 +28,7 @@ def risk_profiles(market: Market, days: int = 90, min_returns: int = 30) -> Data
     """Mean and standard deviation of the recent limited returns of each asset that has enough of them."""
     return (
         limited_returns(market.prices)
-        .where(market.since(days))
+        .where(F.col("date") >= market.day(days))
         .groupBy("crypto_id")
         .agg(
             F.count("daily_return").alias("returns"),

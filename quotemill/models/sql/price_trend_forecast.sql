@@ -3,7 +3,8 @@ WITH fits AS (
     SELECT
         crypto_id, count(*) AS observations, max(date + age::INTEGER) AS latest,
         min(price_usd) AS low, low = max(price_usd) AS is_flat,
-        regr_intercept(ln(price_usd), -age) AS a, regr_slope(ln(price_usd), -age) AS b, regr_r2(ln(price_usd), -age) AS r2
+        regr_intercept(ln(price_usd), -age) AS a, regr_slope(ln(price_usd), -age) AS b,
+        regr_r2(ln(price_usd), -age) AS r2
     FROM measured_prices
     WHERE age <= 90 AND price_usd > 0
     GROUP BY crypto_id

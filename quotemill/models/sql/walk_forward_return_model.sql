@@ -1,6 +1,7 @@
 -- uses: measured_prices
 WITH limited AS (
-    SELECT crypto_id, date, if(daily_return IS NULL, NULL, greatest(-20, least(20, daily_return))) AS y FROM measured_prices
+    SELECT crypto_id, date, if(daily_return IS NULL, NULL, greatest(-20, least(20, daily_return))) AS y
+    FROM measured_prices
 ),
 examples AS (
     SELECT strftime(date, '%Y-%m') AS month, y, lag(y) OVER history AS x1, lag(y, 2) OVER history AS x2

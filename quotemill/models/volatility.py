@@ -42,7 +42,8 @@ def forecast_volatility(market: Market, output: str, holdout_days: int = 30) ->
     `model` and its held-out `evaluation` are written under `output`. With nothing to learn from, the
     forecast is that volatility stays as it is.
     """
-    examples = checkpoint(volatility_examples(market.prices)).withColumn("features", array_to_vector(F.array(*FEATURES)))
+    examples = checkpoint(volatility_examples(market.prices))
+    examples = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
     training = examples.where(F.col("known_on") <= market.day(holdout_days))
     held_out = examples.where(F.col("date") > market.day(holdout_days))
 
@@ -55,7 +56,9 @@ def forecast_volatility(market: Market, output: str, holdout_days: int = 30) ->
         held_out = model.transform(held_out)
         forecast = round_half_away(F.greatest("prediction", F.lit(0.0)), _PLACES)
 
-    forecasts = held_out.select(*PRICE_KEY, "recent_volatility", "actual_volatility", forecast.alias("predicted_volatility"))
+    forecasts = held_out.select(
+        *PRICE_KEY, "recent_volatility", "actual_volatility", forecast.alias("predicted_volatility")
+    )
     write_dataset(evaluate_forecasts(forecasts), output, "evaluation")
     return forecasts
 

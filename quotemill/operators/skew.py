@@ -19,7 +19,7 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread
     the salts that its key really has, so rare keys cost nothing extra. Adaptive execution cannot split
     such a join by itself when the lookup comes straight out of an aggregation on the same key.
 
-    `rows` is read twice, so it should be a scan or a checkpoint.
+    The keys of `rows` are read a second time, so they should be cheap to get.
     """
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession)))
     salted = rows.withColumn("salt", salt)
@@ -33,6 +33,10 @@ def broadcast_bytes(columns: Sequence[str]) -> Column:
     return F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    return rows.agg(broadcast_bytes(rows.columns)).first()[0] <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint and measure `rows`, and mark them for broadcast if they fit; otherwise joins shuffle them.
 
@@ -40,8 +44,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     real size, the large side of the join has been shuffled already.
     """
     rows = checkpoint(rows)
-    size = rows.agg(broadcast_bytes(rows.columns)).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def spread_few_files(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:

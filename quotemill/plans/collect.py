@@ -33,6 +33,7 @@ def collect(responses: DataFrame, landing: LandingFolder, runs: DataFrame | None
     form one collection.
     """
     if runs is not None:
+        # Both sides are plain scans, so adaptive execution can split a run with very many responses.
         responses = responses.join(runs, "run_id", "left_semi")
     only_rejected_bodies = F.when(F.col("reason").isNotNull(), F.col("body"))
     with cached(judge_responses(responses).withColumn("body", only_rejected_bodies)) as judged:

@@ -5,13 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.cleaning import daily_prices, has_names, has_price, last_quotes, latest_descriptions, stamp
+from quotemill.market import Market
+from quotemill.operators import cleaning
 from quotemill.operators.metrics import daily_metrics
 from quotemill.quality.audits import orphan_facts, table_profiles
 from quotemill.quality.constraints import broken_rules, enforce, market_violations
 from quotemill.reports.views import expose_to_sql
 from quotemill.runtime import cached, checkpoint, run_together
-from quotemill.schemas import PRICE_KEY, TIMESTAMP
+from quotemill.schemas import PRICE_KEY
 from quotemill.sources.tables import write_dataset
 from quotemill.sources.warehouse import Warehouse
 
@@ -24,18 +25,21 @@ def load(
     Beside the three tables go `rejected_assets`, `rejected_quotes` and `orphan_facts`, a report of ids
     that have prices but no asset. The tables and both views are then available to SQL.
     """
-    with cached(latest_descriptions(raw_assets)) as assets, cached(by_asset(daily_prices(raw_quotes))) as prices:
+    created_at = created_at or datetime.now(UTC)
+    assets, prices = cleaning.latest_descriptions(raw_assets), by_asset(cleaning.daily_prices(raw_quotes))
+    with cached(prices):
         enforce(market_violations(assets, prices))
         with warehouse.reloading():
-            _, rejected_assets, rejected_quotes = run_together(
+            rejected_assets, rejected_quotes, *_ = run_together(
                 warehouse.spark,
-                lambda: _store_tables(warehouse, assets, prices, created_at),
-                lambda: write_dataset(raw_assets.where(~has_names()), warehouse.folder, "rejected_assets"),
-                lambda: write_dataset(raw_quotes.where(~has_price()), warehouse.folder, "rejected_quotes"),
+                lambda: write_dataset(raw_assets.where(~cleaning.has_names()), warehouse.folder, "rejected_assets"),
+                lambda: write_dataset(raw_quotes.where(~cleaning.has_price()), warehouse.folder, "rejected_quotes"),
+                lambda: write_dataset(orphan_facts(Market(assets, prices)), warehouse.folder, "orphan_facts"),
+                lambda: warehouse.replace_assets(assets, created_at),
+                lambda: store_history(warehouse, prices, created_at),
             )
 
     market = warehouse.market()
-    write_dataset(orphan_facts(market), warehouse.folder, "orphan_facts")
     expose_to_sql(market)
     return table_profiles(
         {
@@ -55,13 +59,11 @@ def strict_load(
 
     Every asset row must be usable as it is, and so must the last quote of each asset and date.
     """
-    assets = raw_assets.withColumnRenamed("id", "crypto_id")
-    prices = last_quotes(raw_quotes)
+    assets, prices = raw_assets.withColumnRenamed("id", "crypto_id"), cleaning.last_quotes(raw_quotes)
     report = checkpoint(market_violations(assets, prices))
     allowed = not broken_rules(report)
     if allowed:
-        with cached(by_asset(prices)) as arranged, warehouse.reloading():
-            _store_tables(warehouse, assets, arranged, created_at)
+        load(raw_assets, raw_quotes, warehouse, created_at)
     return report.withColumn("load_allowed", F.lit(allowed))
 
 
@@ -76,16 +78,5 @@ def store_history(warehouse: Warehouse, prices: DataFrame, created_at: datetime
     run_together(
         warehouse.spark,
         lambda: warehouse.replace_prices(prices, created_at),
-        lambda: warehouse.metrics.replace(stamp(daily_metrics(prices), created_at)),
-    )
-
-
-def _store_tables(warehouse: Warehouse, assets: DataFrame, prices: DataFrame, created_at: datetime | None) -> None:
-    created_at = created_at or datetime.now(UTC)
-    if "fetched_at" not in assets.columns:
-        assets = assets.withColumn("fetched_at", F.lit(None).cast(TIMESTAMP))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.assets.replace(stamp(assets, created_at)),
-        lambda: store_history(warehouse, prices, created_at),
+        lambda: warehouse.metrics.replace(cleaning.stamp(daily_metrics(prices), created_at)),
     )

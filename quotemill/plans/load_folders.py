@@ -1,6 +1,6 @@
 """The strict load of many landing folders at once: each is stored whole or refused whole."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, problem_line
 from quotemill.sources.tables import write_dataset
 
 # Grounds for refusing a folder. The first that applies is its status.
-REFUSALS = ("missing_file", "unreadable", "constraint")
+REFUSALS = MISSING_FILE, UNREADABLE, CONSTRAINT = "missing_file", "unreadable", "constraint"
 LOADED = "loaded"
 
 _FILES = (ASSET_FILE, QUOTE_FILE)
@@ -27,71 +27,71 @@ def load_folders(lines: DataFrame, output: str) -> DataFrame:
     a directory per folder, since folders are many and mostly small. `refusals` records every fault of a
     refused folder, and `rejected_lines` the lines that could not be read.
     """
-    spark = lines.sparkSession
-    asset_lines, quote_lines = run_together(spark, *(lambda kind=kind: checkpoint(read_lines(lines, kind)) for kind in _FILES))
+    asset_lines, quote_lines = run_together(
+        lines.sparkSession,
+        lambda: checkpoint(read_lines(lines, ASSET_FILE)),
+        lambda: checkpoint(read_lines(lines, QUOTE_FILE)),
+    )
     is_readable = F.col("problem").isNull()
     assets = asset_lines.where(is_readable).withColumnRenamed("id", "crypto_id").select("folder_id", *ASSETS.names)
     quotes = as_price_rows(quote_lines.where(is_readable), "folder_id", "line_id")
     prices = keep_last(quotes, ["folder_id", *PRICE_KEY], "line_id").drop("line_id")
     rejected_lines = problem_lines(asset_lines).unionByName(problem_lines(quote_lines))
 
+    # As a written table, the refusals have a known size: Spark broadcasts them, or else splits huge folders.
     refusals = write_dataset(_refusals(lines, rejected_lines, assets, prices), output, "refusals")
-    refused = refusals.groupBy("folder_id").agg(F.min_by("status", _precedence()).alias("status"))
-    assets, prices = (rows.join(refused, "folder_id", "left_anti") for rows in (assets, prices))
-    stored_assets, stored_prices, stored_metrics, _ = run_together(
-        spark,
-        partial(write_dataset, assets, output, "cryptocurrencies"),
-        partial(write_dataset, prices, output, "price_history"),
-        partial(write_dataset, daily_metrics(prices, ["folder_id", "crypto_id"]), output, "metrics"),
-        partial(write_dataset, rejected_lines, output, "rejected_lines"),
+    sound_assets, sound_prices = (rows.join(refusals, "folder_id", "left_anti") for rows in (assets, prices))
+    _, *stored = run_together(
+        lines.sparkSession,
+        lambda: write_dataset(rejected_lines, output, "rejected_lines"),
+        lambda: write_dataset(sound_assets, output, "cryptocurrencies"),
+        lambda: write_dataset(sound_prices, output, "price_history"),
+        lambda: write_dataset(daily_metrics(sound_prices, ["folder_id", "crypto_id"]), output, "metrics"),
     )
+    return _summary(lines, refusals, *stored)
+
+
+def _refusals(lines: DataFrame, rejected_lines: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
+    """`(folder_id, status, place, fault)`: each kind of fault, and the file or table that has it."""
+
+    def refusal(rows: DataFrame, status: str, place: Column, fault: Column) -> DataFrame:
+        return rows.select("folder_id", F.lit(status).alias("status"), place.alias("place"), fault.alias("fault"))
 
+    absent = F.array(*(F.when(~F.bool_or(F.col("file_name") == kind.name), kind.name) for kind in _FILES))
+    absent_files = lines.groupBy("folder_id").agg(F.array_compact(absent).alias("names"))
+    broken_rules = market_violations(assets, prices, "folder_id").where(F.col("violations") > 0)
+    faults = [
+        refusal(absent_files, MISSING_FILE, F.explode("names"), F.lit("no_lines")),
+        refusal(rejected_lines, UNREADABLE, F.col("file_name"), F.col("problem")),
+        refusal(broken_rules, CONSTRAINT, F.col("table_name"), F.col("rule")),
+    ]
+    for kind in _FILES:
+        # A file that is only a header has no line to carry the problem.
+        bad_headers = read_headers(lines, kind).where(~F.col("header_ok"))
+        faults.append(refusal(bad_headers, UNREADABLE, F.lit(kind.name), F.lit("header")))
+    return reduce(DataFrame.unionByName, faults).distinct()
+
+
+def _summary(
+    lines: DataFrame, refusals: DataFrame, assets: DataFrame, prices: DataFrame, metrics: DataFrame
+) -> DataFrame:
     facts = [
         lines.select("folder_id"),
-        refused,
-        stored_assets.select("folder_id", F.col("crypto_id").alias("asset")),
-        stored_prices.select("folder_id", F.col("date").alias("price_date")),
-        stored_metrics.select("folder_id", F.col("date").alias("metric_date")),
+        refusals.select("folder_id", "status"),
+        assets.select("folder_id", "crypto_id"),
+        prices.select("folder_id", F.col("date").alias("price_date")),
+        metrics.select("folder_id", F.col("date").alias("metric_date")),
     ]
+    grounds = (F.when(F.bool_or(F.col("status") == status), status) for status in REFUSALS)
     return (
         reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), facts)
         .groupBy("folder_id")
         .agg(
-            F.coalesce(F.get(F.lit(list(REFUSALS)), F.min(_precedence()) - 1), F.lit(LOADED)).alias("status"),
-            F.count("asset").alias("asset_rows"),
+            F.coalesce(*grounds, F.lit(LOADED)).alias("status"),
+            F.count("crypto_id").alias("asset_rows"),
             F.count("price_date").alias("price_rows"),
             F.count("metric_date").alias("metric_rows"),
             F.min("price_date").alias("min_date"),
             F.max("price_date").alias("max_date"),
         )
     )
-
-
-def _precedence() -> Column:
-    return F.array_position(F.lit(list(REFUSALS)), F.col("status")).cast("int")
-
-
-def _refusals(lines: DataFrame, rejected_lines: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
-    """`(folder_id, status, place, fault)`: each kind of fault, and the file or table that has it."""
-    missing_file, unreadable, constraint = REFUSALS
-
-    def refusal(rows: DataFrame, status: str, place: Column, fault: Column) -> DataFrame:
-        return rows.select("folder_id", F.lit(status).alias("status"), place.alias("place"), fault.alias("fault"))
-
-    absent = F.array(*(F.when(~F.bool_or(F.col("file_name") == kind.name), kind.name) for kind in _FILES))
-    absent_files = (
-        lines.groupBy("folder_id")
-        .agg(F.array_compact(absent).alias("absent"))
-        .withColumn("file_name", F.explode("absent"))
-    )
-    broken_rules = market_violations(assets, prices, "folder_id").where(F.col("violations") > 0)
-    faults = [
-        refusal(absent_files, missing_file, F.col("file_name"), F.lit("no_lines")),
-        *(
-            refusal(read_headers(lines, kind).where(~F.col("header_ok")), unreadable, F.lit(kind.name), F.lit("header"))
-            for kind in _FILES
-        ),
-        refusal(rejected_lines, unreadable, F.col("file_name"), F.col("problem")),
-        refusal(broken_rules, constraint, F.col("table_name"), F.col("rule")),
-    ]
-    return reduce(DataFrame.unionByName, faults).distinct()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.cleaning import has_price, latest_descriptions, stamp
+from quotemill.operators.cleaning import has_price, latest_descriptions
 from quotemill.plans import collect, deliveries, load, publish, upsert
 from quotemill.plans.end_to_end import run_end_to_end
 from quotemill.plans.load_folders import load_folders
@@ -59,7 +59,8 @@ def adhoc_sql(spark: SparkSession, feed_dir: str, statement: str = PRICE_VIEW_PR
 
 def catalogue_run(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load the tables, publish the ten standard reports as of the latest date, and summarise each."""
-    return publish.publish_catalogue(_loaded_warehouse(Feed(spark, feed_dir)), scratch_folder(spark, "reports"), "latest")
+    warehouse = _loaded_warehouse(Feed(spark, feed_dir))
+    return publish.publish_catalogue(warehouse, scratch_folder(spark, "reports"), "latest")
 
 
 def analysis_run(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -94,7 +95,7 @@ def incremental_metrics_refresh(spark: SparkSession, feed_dir: str) -> DataFrame
 def asset_dimension_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store the assets, merge the fetched asset documents, and return the table with its renames."""
     feed, warehouse = Feed(spark, feed_dir), _new_warehouse(spark)
-    warehouse.assets.replace(stamp(latest_descriptions(feed.raw_assets())))
+    warehouse.replace_assets(latest_descriptions(feed.raw_assets()))
     upsert.merge_asset_documents(warehouse, feed.api_responses())
     changes = upsert.describe_changes(feed.assets(), warehouse.assets.read().select(*ASSETS.names), ["crypto_id"])
     former = {"previous_symbol": F.col("previous.symbol"), "previous_name": F.col("previous.name")}

@@ -5,5 +5,7 @@ SELECT
 FROM assets
 UNION ALL SELECT 'price_history', count(*), count(DISTINCT crypto_id), min(date), max(date) FROM prices
 UNION ALL SELECT 'metrics', count(*), count(DISTINCT crypto_id), min(date), max(date) FROM daily_metrics
-UNION ALL SELECT 'rejected_assets', count(*), count(DISTINCT id), NULL, NULL FROM raw_assets WHERE symbol || name IS NULL
-UNION ALL SELECT 'rejected_quotes', count(*), count(DISTINCT crypto_id), min(date), max(date) FROM raw_quotes WHERE price IS NULL
+UNION ALL SELECT 'rejected_assets', count(*), count(DISTINCT id), NULL, NULL
+    FROM raw_assets WHERE symbol || name IS NULL
+UNION ALL SELECT 'rejected_quotes', count(*), count(DISTINCT crypto_id), min(date), max(date)
+    FROM raw_quotes WHERE price IS NULL

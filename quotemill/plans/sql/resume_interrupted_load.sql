@@ -7,7 +7,8 @@ WITH stored_keys AS (
     WHERE price IS NOT NULL
     GROUP BY ALL
 ),
-batches AS (SELECT batch_no, count(*) AS rows_received, count(*) - count(price) AS rows_rejected FROM quote_updates GROUP BY ALL)
+batches AS (SELECT batch_no, count(*) AS rows_received, count(*) - count(price) AS rows_rejected
+    FROM quote_updates GROUP BY ALL)
 SELECT
     batch_no, rows_received, rows_rejected,
     count(*) FILTER (brought_by = batch_no) AS keys_inserted, count(date) AS table_rows, max(date) AS max_date

@@ -86,4 +86,4 @@ def describe_changes(before: DataFrame, after: DataFrame, key: list[str]) -> Dat
     compared = after.join(before.select(*key, values.alias("previous")), key, "left")
     previous = F.col("previous")
     action = F.when(previous.isNull(), "inserted").when(previous == values, "unchanged").otherwise("updated")
-    return compared.select(*after.columns, action.alias("action"), F.when(previous != values, previous).alias("previous"))
+    return compared.withColumns({"action": action, "previous": F.when(previous != values, previous)})

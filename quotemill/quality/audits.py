@@ -1,15 +1,15 @@
-"""Reports on what the load tolerates: orphans, gaps, shared symbols, revisions and disagreeing feeds."""
+"""Reports on what the load tolerates: orphans, gaps, frozen prices, shared symbols, revisions and more."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
 from quotemill.functions.numeric import percent_difference
 from quotemill.market import Market
-from quotemill.operators.cleaning import has_price
+from quotemill.operators.cleaning import has_names, has_price, latest_descriptions
 from quotemill.operators.metrics import history
 from quotemill.schemas import DATE, PRICE_KEY
 
@@ -61,6 +61,58 @@ def date_coverage(market: Market) -> DataFrame:
     )
 
 
+def price_gaps(market: Market) -> DataFrame:
+    """Each unbroken run of days without a price inside an asset's history, as a list for a backfill.
+
+    `days_to_request` is how much history a fetch on the latest date must ask for to cover the gap.
+    """
+    gaps = market.prices.select(
+        "crypto_id",
+        F.date_add(F.lag("date").over(history()), 1).alias("first_missing"),
+        F.date_sub("date", 1).alias("last_missing"),
+    )
+    return gaps.where(F.col("first_missing") <= F.col("last_missing")).withColumns(
+        {
+            "missing_days": F.datediff("last_missing", "first_missing") + 1,
+            "days_to_request": F.datediff(market.day(), "first_missing"),
+        }
+    )
+
+
+def frozen_prices(prices: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Runs of at least `min_rows` equal prices in assets that do move at other times.
+
+    A stalled feed looks calm: it lowers an asset's volatility and flatters its risk class.
+    """
+    price = F.col("price_usd")
+    has_moved = price != F.lag(price).over(history())
+    runs = (
+        prices.withColumn("has_moved", has_moved)
+        .withColumn("run", F.count_if("has_moved").over(history()))
+        .groupBy("crypto_id", "run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("price_rows"),
+            F.min(price).alias("price_usd"),
+        )
+        .withColumn("moves", F.max("run").over(Window.partitionBy("crypto_id")))
+    )
+    return runs.where((F.col("price_rows") >= min_rows) & (F.col("moves") > 0)).drop("run", "moves")
+
+
+def former_names(raw_assets: DataFrame) -> DataFrame:
+    """The symbols and names that assets had before their current ones, for tracing them in older reports."""
+    naming = ["crypto_id", "symbol", "name"]
+    seen = (
+        raw_assets.where(has_names())
+        .withColumnRenamed("id", "crypto_id")
+        .groupBy(*naming)
+        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    )
+    return seen.join(latest_descriptions(raw_assets), naming, "left_anti")
+
+
 def shared_symbols(market: Market) -> DataFrame:
     """Symbols that several assets use, and on how many dates at least two of those assets have a price."""
     shared = (
@@ -72,9 +124,9 @@ def shared_symbols(market: Market) -> DataFrame:
         )
         .where(F.col("asset_count") > 1)
     )
-    sharers = market.restricted_to(market.assets.join(shared, "symbol", "left_semi"))
+    sharers = market.assets.join(shared, "symbol", "left_semi").select("crypto_id", "symbol")
     clashes = (
-        sharers.named(sharers.prices)
+        market.prices_of(sharers)
         .groupBy("symbol", "date")
         .count()
         .groupBy("symbol")

@@ -18,6 +18,21 @@ def date_coverage(spark: SparkSession, feed_dir: str) -> DataFrame:
     return audits.date_coverage(Feed(spark, feed_dir).market())
 
 
+def price_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The ranges of missing days that a backfill should fetch."""
+    return audits.price_gaps(Feed(spark, feed_dir).market())
+
+
+def frozen_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Stretches in which an asset's price stood still, as when its feed stalls."""
+    return audits.frozen_prices(Feed(spark, feed_dir).prices())
+
+
+def former_names(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each asset's superseded symbols and names, and when they were seen."""
+    return audits.former_names(Feed(spark, feed_dir).raw_assets())
+
+
 def shared_symbols(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Symbols that several assets use."""
     return audits.shared_symbols(Feed(spark, feed_dir).market())

@@ -34,7 +34,7 @@ def volatility_ranking(
     """Mean, least and greatest 30-row volatility, with a risk class. Too short a history is the last class."""
     mean = F.avg("volatility_30d")
     return (
-        market.named(market.metrics.where(market.since(days, as_of)))
+        market.named(market.metrics_from(market.day(days, as_of)))
         .groupBy("symbol", "name")
         .agg(
             round_half_away(mean).alias("avg_volatility_30d"),
@@ -50,7 +50,7 @@ def volume_ranking(market: Market, as_of: AsOf = "today", days: int = 30, limit:
     """The most traded assets by mean daily volume."""
     mean = f"avg_volume_{days}d_billions"
     return (
-        market.named(market.prices.where(market.since(days, as_of)))
+        market.named(market.prices_from(market.day(days, as_of)))
         .groupBy("symbol", "name")
         .agg(
             round_half_away(billions(F.avg("total_volume"))).alias(mean),
@@ -67,10 +67,9 @@ def market_dominance(market: Market) -> DataFrame:
     """Each asset's share of the total tracked market cap on the latest date."""
     return (
         market.snapshot()
+        .withColumn("market_cap_billions", round_half_away(billions("market_cap")))
         .withColumn("share", market.market_share())
-        .withColumns(
-            {"market_cap_billions": round_half_away(billions("market_cap")), "dominance_pct": round_half_away("share")}
-        )
+        .withColumn("dominance_pct", round_half_away("share"))
         .orderBy(F.desc("dominance_pct"), "symbol", "crypto_id")
         .select("symbol", "name", "market_cap_billions", "dominance_pct")
     )
@@ -80,7 +79,7 @@ def return_distribution(market: Market, as_of: AsOf = "today", days: int = 90) -
     """Mean, worst and best daily return per symbol, and the share of days on which it rose."""
     rising_days = F.count_if(F.col("daily_return") > 0)
     return (
-        market.named(market.metrics.where(market.since(days, as_of)))
+        market.named(market.metrics_from(market.day(days, as_of)))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("days_tracked"),
@@ -97,7 +96,7 @@ def weekly_trends(market: Market, as_of: AsOf = "today", days: int = 60) -> Data
     """Low, high, mean and range per symbol and week. The first and last weeks may be partial."""
     low, high = F.min("price_usd"), F.max("price_usd")
     return (
-        market.named(market.prices.where(market.since(days, as_of)))
+        market.named(market.prices_from(market.day(days, as_of)))
         .groupBy("symbol", week_label("date").alias("week"))
         .agg(
             round_half_away(low).alias("week_low"),
@@ -115,7 +114,7 @@ def risk_return(
     """Mean daily return per unit of mean volatility, with a rating. No risk-free rate is deducted."""
     ratio = F.try_divide("mean_return", "mean_volatility")
     return (
-        market.named(market.metrics.where(market.since(days, as_of)))
+        market.named(market.metrics_from(market.day(days, as_of)))
         .groupBy("symbol", "name")
         .agg(F.avg("daily_return").alias("mean_return"), F.avg("volatility_30d").alias("mean_volatility"))
         .where(F.col("mean_volatility") > 0)
@@ -133,15 +132,15 @@ def risk_return(
 
 def moving_average_signal(market: Market, as_of: AsOf = "today", short: int = 7, long: int = 30) -> DataFrame:
     """Each asset's price on the latest date against its mean over a short and a long trailing period."""
-    is_latest, in_short, in_long = F.col("date") == market.day(), market.since(short, as_of), market.since(long, as_of)
-    price = F.col("price_usd")
+    price, day = F.col("price_usd"), F.col("date")
+    short_start, long_start = market.day(short, as_of), market.day(long, as_of)
     means = (
-        market.prices.where(is_latest | in_short | in_long)
+        market.prices_from(F.least(market.day(), short_start, long_start))
         .groupBy("crypto_id")
         .agg(
-            F.max(F.when(is_latest, price)).alias("latest"),
-            steady_mean(F.when(in_short, price)).alias("short_mean"),
-            steady_mean(F.when(in_long, price)).alias("long_mean"),
+            F.max(F.when(day == market.day(), price)).alias("latest"),
+            steady_mean(F.when(day >= short_start, price)).alias("short_mean"),
+            steady_mean(F.when(day >= long_start, price)).alias("long_mean"),
         )
         .where(F.col("latest").isNotNull())
     )

@@ -22,7 +22,9 @@ def price_evolution(market: Market) -> DataFrame:
     """
     prices = checkpoint(market.prices.select("crypto_id", "date", "price_usd"))
     assets = market.assets.select("crypto_id", "symbol")
-    listings = prices.groupBy("crypto_id").agg(F.min("date").alias("date"), F.min_by("price_usd", "date").alias("price"))
+    listings = prices.groupBy("crypto_id").agg(
+        F.min("date").alias("date"), F.min_by("price_usd", "date").alias("price")
+    )
     bases = (
         listings.join(assets, "crypto_id")
         .groupBy("symbol")

@@ -1,6 +1,7 @@
 """The market as a whole through time, and each asset's place in it.
 
-Windows without a partition here run over totals with one row per date, which the calendar bounds.
+Only totals with one row per date are broadcast here, or put through a window without a partition. The
+calendar bounds their number, however large the market.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,10 +64,11 @@ def cap_weighted_index(market: Market, base: float = 100.0) -> DataFrame:
     An asset counts only on dates when it was also priced the day before, so listings and delistings do
     not move the level.
     """
+    index_return = F.zeroifnull(_market_return())
     returns = (
         _weighted_changes(market)
         .groupBy("date")
-        .agg(F.count("weight").alias("member_count"), F.coalesce(_market_return(), F.lit(0.0)).alias("index_return_pct"))
+        .agg(F.count("weight").alias("member_count"), index_return.alias("index_return_pct"))
     )
     growth = F.product(1 + F.col("index_return_pct") / 100).over(Window.orderBy("date"))
     return returns.withColumn("index_level", growth * base)
@@ -102,13 +104,13 @@ def asset_scorecard(market: Market) -> DataFrame:
         f"performance_{days}d_pct": percent_difference(price, on_day(days, "price_usd")) for days in SCORECARD_HORIZONS
     }
     scores = (
-        market.prices_with_metrics.where(market.since(90))
+        market.prices_with_metrics.where(F.col("date") >= market.day(90))
         .groupBy("crypto_id")
         .agg(
             price.alias("current_price"),
             *(change.alias(name) for name, change in performances.items()),
             on_day(0, "market_cap").alias("market_cap"),
-            F.avg(F.when(market.since(30), F.col("total_volume"))).alias("avg_volume_30d"),
+            F.avg(F.when(F.col("date") >= market.day(30), F.col("total_volume"))).alias("avg_volume_30d"),
             F.avg("volatility_30d").alias("avg_volatility_30d"),
         )
         .where(F.col("current_price").isNotNull())

@@ -13,8 +13,10 @@ WITH classed AS (
     GROUP BY crypto_id, start
 ),
 moves AS (
-    SELECT strftime(new.start, '%Y-%m') AS month, old.class AS from_class, new.class AS to_class, count(*) AS asset_count
-    FROM classed AS new JOIN classed AS old ON old.crypto_id = new.crypto_id AND old.start + INTERVAL 1 MONTH = new.start
+    SELECT strftime(new.start, '%Y-%m') AS month, old.class AS from_class, new.class AS to_class,
+        count(*) AS asset_count
+    FROM classed AS new JOIN classed AS old
+        ON old.crypto_id = new.crypto_id AND old.start + INTERVAL 1 MONTH = new.start
     GROUP BY ALL
 )
 SELECT *, asset_count / sum(asset_count) OVER (PARTITION BY month, from_class) * 100 AS share_pct

@@ -1,6 +1,7 @@
 -- uses: named_prices
 WITH weeks AS (
-    SELECT symbol, strftime(date, '%Y-W%W') AS week, min(price_usd) AS low, max(price_usd) AS high, avg(price_usd) AS mean
+    SELECT symbol, strftime(date, '%Y-W%W') AS week, min(price_usd) AS low, max(price_usd) AS high,
+        avg(price_usd) AS mean
     FROM named_prices
     WHERE age <= 60
     GROUP BY ALL

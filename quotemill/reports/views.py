@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import month_label
 from quotemill.functions.numeric import percent_difference
 from quotemill.market import Market
-from quotemill.schemas import PRICE_VALUES
+from quotemill.schemas import ASSETS, PRICE_VALUES
 
 
 def price_analysis(market: Market) -> DataFrame:
@@ -57,6 +57,5 @@ def expose_to_sql(market: Market) -> None:
 def select_series(market: Market, id_or_symbol: str) -> DataFrame:
     """The whole daily history of every asset whose id or current symbol is exactly `id_or_symbol`."""
     matches = (F.col("crypto_id") == id_or_symbol) | (F.col("symbol") == id_or_symbol)
-    selection = market.restricted_to(market.assets.where(matches))
-    series = selection.named(selection.prices)
+    series = market.prices_of(market.assets.where(matches).select(*ASSETS.names))
     return series.select("crypto_id", "symbol", "name", "date", *PRICE_VALUES).orderBy("crypto_id", "date")

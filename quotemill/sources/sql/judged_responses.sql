@@ -8,17 +8,20 @@ SELECT
         WHEN endpoint = 'info'
             AND json_type(doc, ['id', 'symbol', 'name']) IS NOT DISTINCT FROM ['VARCHAR', 'VARCHAR', 'VARCHAR']
             AND list_bool_and([
-                coalesce(json_type(doc, '$.market_data.' || figure || '.usd'), '') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')
+                coalesce(json_type(doc, '$.market_data.' || figure || '.usd'), '')
+                    IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'NULL')
                 FOR figure IN ['current_price', 'market_cap', 'total_volume']
             ])
             THEN NULL
         WHEN endpoint = 'market_chart'
-            AND json_type(doc, ['prices', 'market_caps', 'total_volumes']) IS NOT DISTINCT FROM ['ARRAY', 'ARRAY', 'ARRAY']
+            AND json_type(doc, ['prices', 'market_caps', 'total_volumes'])
+                IS NOT DISTINCT FROM ['ARRAY', 'ARRAY', 'ARRAY']
             AND len([
                 pair FOR pair IN (doc -> '$.prices[*]') || (doc -> '$.market_caps[*]') || (doc -> '$.total_volumes[*]')
                 IF NOT regexp_full_match(coalesce(pair::VARCHAR, ''), '\[[-+.\deE]+,([-+.\deE]+|null)\]')
             ]) = 0
-            THEN if(list_unique(json_array_length(doc, ['prices', 'market_caps', 'total_volumes'])) > 1, 'unequal_arrays', NULL)
+            THEN if(list_unique(json_array_length(doc, ['prices', 'market_caps', 'total_volumes'])) > 1,
+                'unequal_arrays', NULL)
         ELSE 'bad_shape'
     END AS reason
 FROM documents

@@ -43,11 +43,15 @@ class Table:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
-        """All rows, or those of the given months. A table that was never written is empty."""
+    def scan(self) -> DataFrame:
+        """All rows, with the `month` column of a monthly table. A table that was never written is empty."""
         if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        rows = self._scan(self.path)
+            return self._laid_out(no_rows(self.spark, self.schema))
+        return self._scan(self.path)
+
+    def read(self, months: Sequence[date] | None = None) -> DataFrame:
+        """The declared columns of all rows, or of those in the given months."""
+        rows = self.scan()
         return (rows if months is None else rows.where(F.col("month").isin(*months))).drop("month")
 
     def months(self) -> list[date]:

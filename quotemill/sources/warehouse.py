@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.market import Market
+from quotemill.market import Market, last_date
 from quotemill.operators.cleaning import stamp
 from quotemill.schemas import ASSETS, DATE, INT, LONG, METRICS, PRICES, QUOTE_UPDATES, TIMESTAMP, schema
 from quotemill.sources import files
@@ -49,6 +50,12 @@ class Warehouse:
         yield
         files.write_note(self.spark, self._load_state, _LOADED)
 
+    def replace_assets(self, assets: DataFrame, created_at: datetime | None = None) -> None:
+        """Store `assets` as the whole asset table. Without `fetched_at`, any later document counts as newer."""
+        if "fetched_at" not in assets.columns:
+            assets = assets.withColumn("fetched_at", F.lit(None).cast(TIMESTAMP))
+        self.assets.replace(stamp(assets, created_at))
+
     def replace_prices(self, prices: DataFrame, created_at: datetime | None = None) -> None:
         """Store `prices` as the whole price table. Deliveries applied to the old one are owed again."""
         self.delivery_ledger.reset()
@@ -59,8 +66,29 @@ class Warehouse:
         """The three tables as they are now. Their files are listed once, so all reports see one state."""
         if files.read_note(self.spark, self._load_state) != _LOADED:
             raise IncompleteLoad(f"No finished load in {self.folder}; run the load job")
-        return Market(
-            self.assets.read().select(*ASSETS.names, "created_at"),
-            self.prices.read().select(*PRICES.names, "created_at"),
-            self.metrics.read(),
-        )
+        return StoredMarket(self)
+
+
+class StoredMarket(Market):
+    """A warehouse's tables. Reports on recent dates open only the months that they need."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._monthly_prices = warehouse.prices.scan().select(*PRICES.names, "created_at", "month")
+        self._monthly_metrics = warehouse.metrics.scan()
+        self._months = warehouse.prices.months()
+        assets = warehouse.assets.read().select(*ASSETS.names, "created_at")
+        super().__init__(assets, self._monthly_prices.drop("month"), self._monthly_metrics.drop("month"))
+
+    @cached_property
+    def latest_date(self) -> date | None:
+        return last_date(self.prices_from(F.lit(self._months[-1]))) if self._months else None
+
+    def prices_from(self, first_day: Column) -> DataFrame:
+        return _dated_from(self._monthly_prices, first_day)
+
+    def metrics_from(self, first_day: Column) -> DataFrame:
+        return _dated_from(self._monthly_metrics, first_day)
+
+
+def _dated_from(rows: DataFrame, first_day: Column) -> DataFrame:
+    return rows.where((F.col("month") >= F.trunc(first_day, "month")) & (F.col("date") >= first_day)).drop("month")

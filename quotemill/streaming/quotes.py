@@ -17,7 +17,19 @@ from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
 from quotemill.plans.refresh import refresh_metrics
 from quotemill.reports.catalogue import daily_totals
 from quotemill.runtime import run_together
-from quotemill.schemas import ASSETS, DATE, DOUBLE, LONG, METRICS, PRICE_KEY, PRICE_VALUES, PRICES, RAW_QUOTES, TEXT, schema
+from quotemill.schemas import (
+    ASSETS,
+    DATE,
+    DOUBLE,
+    LONG,
+    METRICS,
+    PRICE_KEY,
+    PRICE_VALUES,
+    PRICES,
+    RAW_QUOTES,
+    TEXT,
+    schema,
+)
 from quotemill.sources.tables import BatchLog, Table
 from quotemill.streaming.job import StreamJob, upsert_running_totals
 
@@ -178,11 +190,10 @@ class WeeklyCandleStream(QuoteStream):
         self.candles = Table(spark, folder, "weekly_candles", WEEKLY_CANDLES, monthly=True)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
-        moment, monday = F.struct("date", "seq"), F.trunc("date", "week")
         candles = (
             arriving.where(has_price())
-            .select("crypto_id", "price", moment.alias("moment"), week_label("date").alias("week"), monday.alias("date"))
-            .groupBy("crypto_id", "week", "date")
+            .withColumn("moment", F.struct("date", "seq"))
+            .groupBy("crypto_id", week_label("date").alias("week"), F.trunc("date", "week").alias("date"))
             .agg(
                 F.min_by("price", "moment").alias("week_open"),
                 F.max("price").alias("week_high"),

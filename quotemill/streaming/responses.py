@@ -58,11 +58,14 @@ class ChartIngestStream(ResponseStream):
         return arriving.where(F.col("endpoint") == CHART).writeStream.foreachBatch(self.process)
 
     def process(self, charts: DataFrame, batch: int) -> None:
+        def newest(rows: DataFrame) -> DataFrame:
+            return keep_last(rows, PRICE_KEY, fetch_order(rows))
+
         with cached(judge_responses(charts).drop("info")) as judged:
             points = as_price_rows(quote_rows(judged).where(has_price()), "response_id", "fetched_at", "position")
             run_together(
                 self.spark,
-                lambda: self.prices.merge(points, PRICE_KEY, lambda rows: keep_last(rows, PRICE_KEY, fetch_order(rows))),
+                lambda: self.prices.merge(points, PRICE_KEY, newest),
                 lambda: self.rejected_responses.put(batch, rejected_responses(judged)),
             )
 
@@ -124,9 +127,9 @@ class EndpointPairingStream(ResponseStream):
         # responses that are far apart. A chart's reach overlaps two slots at most.
         reach, slot_width = self.max_gap_micros, 2 * self.max_gap_micros + MICROS_PER_SECOND
         info_time, chart_time = F.col("info_micros"), F.col("chart_micros")
-        slots_in_reach = F.sequence(F.floor((chart_time - reach) / slot_width), F.floor((chart_time + reach) / slot_width))
+        first_slot, last_slot = F.floor((chart_time - reach) / slot_width), F.floor((chart_time + reach) / slot_width)
         infos = answers(INFO, "info").withColumn("slot", F.floor(info_time / slot_width))
-        charts = answers(CHART, "chart").withColumn("slot", F.explode(slots_in_reach))
+        charts = answers(CHART, "chart").withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
 
         pairs = (
             infos.join(charts, ["run_id", "crypto_id", "slot"])

@@ -159,7 +159,9 @@ def _awkward_quotes(rng: random.Random, histories: dict[str, list]) -> list[tupl
     final = [quote(*entry) for entry in rng.sample(days, len(days))]
     priceless = [quote(crypto_id, number + 1, None) for crypto_id, number, _ in rng.sample(days, 100) * 2]
     arrivals = polls + superseded + final + rng.sample(final, 50) + priceless + [quote("hot", 140, None)]
-    return [(*row, seq * 3 - 500, moment(rng.randrange(135), hours=rng.uniform(0, 24))) for seq, row in enumerate(arrivals)]
+    return [
+        (*row, seq * 3 - 500, moment(rng.randrange(135), hours=rng.uniform(0, 24))) for seq, row in enumerate(arrivals)
+    ]
 
 
 def _awkward_assets(rng: random.Random, histories: dict[str, list], days: int) -> list[tuple]:
@@ -183,11 +185,11 @@ def _awkward_assets(rng: random.Random, histories: dict[str, list], days: int) -
 
 def _awkward_updates(rng: random.Random, histories: dict[str, list], days: int) -> list[tuple]:
     changes = [(crypto_id, days + ahead, rng.uniform(1, 9)) for crypto_id in list(histories)[2:] for ahead in range(2)]
-    changes += [("walk-1", 3, 0.0), ("walk-2", 90, None), ("gappy", 60, 2.0), ("dips-to-zero", 40, 1.0), ("fresh", -40, 1.0)]
-    changes += [("fresh", 5, price) for price in (1.0, 2.0, None, 3.0, 4.0)]
+    changes += [("walk-1", 3, 0.0), ("walk-2", 90, None), ("gappy", 60, 2.0), ("dips-to-zero", 40, 1.0)]
+    changes += [("fresh", -40, 1.0)] + [("fresh", 5, price) for price in (1.0, 2.0, None, 3.0, 4.0)]
     rows = [
-        (crypto_id, day(number), price, rng.choice([None, 1e9]), rng.uniform(1, 9), seq, rng.choice([2, 5, 9]), moment(days))
-        for seq, (crypto_id, number, price) in enumerate(changes, -5)
+        (asset, day(n), price, rng.choice([None, 1e9]), rng.uniform(1, 9), seq, rng.choice([2, 5, 9]), moment(days))
+        for seq, (asset, n, price) in enumerate(changes, -5)
     ]
     return rows + rows[-8:]
 
@@ -216,13 +218,16 @@ def _awkward_responses(rng: random.Random, histories: dict[str, list]) -> list[t
 
 def _awkward_lines() -> list[tuple]:
     assets = [ASSET_HEADER, 'a,NULL,"A, ""the"" coin",12.0,1e-3,NaN,', "", "b, B ,Bé\\,,.5,5.,+1"]
-    quotes = [QUOTE_HEADER, "a,2025-01-01,0,1,1", "a,2025-01-02,,1,1", "a,2025-01-02 17:45:09,2,,", "a,2025-01-05,3,1,1"]
+    quotes = [QUOTE_HEADER, "a,2025-01-01,0,1,1", "a,2025-01-02,,1,1", "a,2025-01-02 17:45:09,2,,"]
+    quotes += ["a,2025-01-05,3,1,1"]
 
     def folder(asset_lines: list[str], quote_lines: list[str]) -> dict[str, list[str]]:
         return {"crypto_info.csv": asset_lines, "price_history.csv": quote_lines}
 
-    bad_assets = ['c,C,"open,1,1,1,1', "c,C,C,1.5,1,1,1", "c,C,C,3000000000,1,1,1", "c,C,C,1,inf,1,1", ASSET_HEADER, "c"]
-    bad_quotes = ["a,2025-02-30,1,1,1", "a,2025-1-2,x,1,1", "a,2025-01-09, 1,1,1", "a,2025-01-09,1e999,1,1", "a,,1,1,1,1"]
+    bad_assets = ['c,C,"open,1,1,1,1', "c,C,C,1.5,1,1,1", "c,C,C,3000000000,1,1,1", "c,C,C,1,inf,1,1"]
+    bad_assets += [ASSET_HEADER, "c"]
+    bad_quotes = ["a,2025-02-30,1,1,1", "a,2025-1-2,x,1,1", "a,2025-01-09, 1,1,1", "a,2025-01-09,1e999,1,1"]
+    bad_quotes += ["a,,1,1,1,1"]
     folders = [
         folder(assets, quotes + ["unknown,2025-01-01,1,1,1"]),
         folder(assets, ['volume,row,"date",price,crypto_id,market_cap', "1,x,2025-01-01,2,a,3"]),

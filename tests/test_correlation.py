@@ -52,7 +52,7 @@ def test_clusters_are_the_components_of_the_full_link_matrix(series, returns, id
     reach = links
     for _ in range(9):
         reach = reach.astype(float) @ reach > 0
-    expected = [(i, ids[r.argmax()], int(r.sum()), int(n) - 1) for i, r, n in zip(ids, reach, links.sum(1), strict=True)]
+    expected = [(ids[n], ids[row.argmax()], int(row.sum()), int(links[n].sum()) - 1) for n, row in enumerate(reach)]
     assert {1, 150} < {size for _, _, size, _ in expected}
     assert_same_rows(market_wide.correlation_clusters(series, block_size=40), expected)
 

@@ -1,5 +1,6 @@
 """What the batch jobs write, and how they behave when repeated, refused or stopped."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,13 @@ from quotemill.plans import collect, deliveries, load, publish, upsert
 from quotemill.plans.end_to_end import run_end_to_end
 from quotemill.plans.load_folders import load_folders
 from quotemill.quality.constraints import ConstraintViolation
+from quotemill.reports import catalogue
 from quotemill.schemas import API_RESPONSES, METRICS, PRICES, QUOTE_UPDATES, RAW_ASSETS, RAW_QUOTES
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE
 from quotemill.sources.tables import Table
 from quotemill.sources.warehouse import IncompleteLoad
-from tests.compare import assert_same_rows, rows_of, run_definition
+from tests.compare import assert_same_rows, physical_plan, rows_of, run_definition
 from tests.feeds import day, frame, info_body, moment
 from tests.stops import Stopped, stop_at
 
@@ -64,13 +66,19 @@ def test_sql_sees_the_stamped_tables_and_both_views(loaded, awkward_feed):
     assert_same_rows(orphans, run_definition("orphan_facts", awkward_feed.folder))
 
 
+def test_reports_on_stored_tables_open_only_the_months_they_need(loaded):
+    plan = physical_plan(catalogue.volume_ranking(loaded.market(), "latest"))
+    assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2025-01-01", plan)
+
+
 def test_a_stopped_load_is_refused_until_it_is_run_again(loaded):
     with stop_at(Table, "replace", call=2), pytest.raises(Stopped):
         load_rows(loaded)
     with pytest.raises(IncompleteLoad):
         loaded.market()
     counts = dict(rows_of(load_rows(loaded).select("table_name", "row_count")))
-    assert counts == {"cryptocurrencies": 1, "price_history": 3, "metrics": 2, "rejected_assets": 0, "rejected_quotes": 0}
+    no_rejects = {"rejected_assets": 0, "rejected_quotes": 0}
+    assert counts == {"cryptocurrencies": 1, "price_history": 3, "metrics": 2} | no_rejects
 
 
 def test_a_load_that_breaks_a_rule_leaves_the_old_tables(warehouse):
@@ -141,7 +149,12 @@ def test_a_correction_to_zero_deletes_the_metric_row_after_it(warehouse):
 
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
-    [(Table, "_publish", 3), (Table, "_publish", 4), (upsert, "refresh_metrics", 1), (deliveries, "record_delivery", 3)],
+    [
+        (Table, "_publish", 3),
+        (Table, "_publish", 4),
+        (upsert, "refresh_metrics", 1),
+        (deliveries, "record_delivery", 3),
+    ],
 )
 def test_deliveries_end_the_same_wherever_the_stop_falls(loaded, awkward_feed, owner, step, call):
     updates = awkward_feed.quote_updates()

@@ -7,6 +7,7 @@ import pytest
 
 from quotemill import runtime
 from quotemill.named_queries import named_queries
+from quotemill.operators import skew
 from tests.compare import physical_plan
 
 QUERIES = named_queries()
@@ -16,7 +17,9 @@ OVER_THE_CALENDAR = {"market_cap_history", "cap_weighted_index", "walk_forward_r
 
 
 @pytest.fixture
-def plan_of(awkward_feed, session_settings):
+def plan_of(awkward_feed, session_settings, monkeypatch):
+    """A query's plan for data in which nothing that grows is small enough to broadcast."""
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 0)
     session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
     return lambda name: physical_plan(QUERIES[name](awkward_feed.spark, awkward_feed.folder))
 

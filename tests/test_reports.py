@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill import Market
+from quotemill.operators import skew
 from quotemill.quality import audits
 from quotemill.reports import catalogue, charts, history, summaries, views
 from quotemill.schemas import ASSETS, METRICS, PRICES
@@ -28,8 +29,8 @@ def test_the_reporting_date_is_today_unless_given(spark):
 
 def test_stale_prices_leave_trailing_reports_empty(spark):
     market, as_of = market_of(spark, a=range(1, 41)), day(240)
-    reports = catalogue.volatility_ranking, catalogue.return_distribution, catalogue.weekly_trends, catalogue.risk_return
-    assert all(report(market, as_of).isEmpty() for report in reports)
+    reports = catalogue.volatility_ranking, catalogue.return_distribution, catalogue.weekly_trends
+    assert all(report(market, as_of).isEmpty() for report in (*reports, catalogue.risk_return))
     signal = catalogue.moving_average_signal(market, as_of)
     assert rows_of(signal) == [("A", "A", 40.0, None, None, None, None, "Neutre")]
 
@@ -114,6 +115,12 @@ def test_a_series_is_found_by_id_or_symbol_exactly(spark):
     assert found == {"X": ["a", "b"], "c": ["c"], "X ": []}
 
 
+def test_a_lookup_too_large_to_broadcast_gives_the_same_series(awkward_feed, monkeypatch):
+    expected = rows_of(views.select_series(awkward_feed.market(), "ZRVN"))
+    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 0)
+    assert rows_of(views.select_series(awkward_feed.market(), "ZRVN")) == expected
+
+
 def test_shares_are_null_when_caps_sum_to_zero(spark):
     assets = frame(spark, ASSETS, [("a", "A", "A"), ("b", "B", "B")])
     market = Market(assets, frame(spark, PRICES, [("a", day(0), 1.0, 1e9), ("b", day(0), 1.0, -1e9)]))

@@ -13,7 +13,7 @@ from tests.feeds import START
 
 def quotes(spark, count, asset, days=40):
     day = F.date_add(F.lit(START), F.pmod(F.hash("id"), F.lit(days)))
-    return spark.range(count).select(asset.cast("string").alias("crypto_id"), day.alias("date"), F.lit(1).alias("price"))
+    return spark.range(count).select(asset.cast("string"), day, F.lit(1.0)).toDF("crypto_id", "date", "price")
 
 
 def exact_active_assets(raw_quotes) -> dict[tuple, tuple]:
