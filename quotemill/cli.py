@@ -7,6 +7,7 @@ from inspect import getdoc
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.correlation.watchlists import Watchlists
 from quotemill.market import AsOf
 from quotemill.models import anomalies, direction, segments, volatility
 from quotemill.named_queries import named_queries
@@ -95,6 +96,12 @@ def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     return _saved(publish.run_sql(Warehouse(spark, args.tables), args.statement), args.output, "result")
 
 
+def run_panel(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show one collection run's prices with a column per symbol."""
+    watchlists = Watchlists(Warehouse(spark, args.tables).market(), Feed(spark, args.feed).collection_runs())
+    return _saved(watchlists.wide_panel(args.run_id), args.output, "panel")
+
+
 def run_all(spark: SparkSession, args: Arguments) -> DataFrame:
     """Collect, load and rank by volatility in one run."""
     return end_to_end.run_end_to_end(Feed(spark, args.feed), args.output, args.as_of, args.start_at)
@@ -162,6 +169,10 @@ def build_parser() -> argparse.ArgumentParser:
     add_as_of(command("catalogue", run_catalogue, "tables", "output"))
     command("sql", run_sql, "tables", "statement").add_argument("--output", help="also write the result here")
 
+    panel = command("panel", run_panel, "feed", "tables")
+    panel.add_argument("run_id", type=int)
+    panel.add_argument("--output", help="also write the result here")
+
     running = command("run", run_all, "feed", "output")
     add_as_of(running)
     running.add_argument("--start-at", choices=end_to_end.STAGES, default=end_to_end.STAGES[0])

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from quotemill.correlation import kernels
 from quotemill.correlation.tiles import BLOCK_SIZE, apply_to_tiles, blocks_for_market
-from quotemill.functions.numeric import clamp, relative_change
+from quotemill.functions.arrays import daily_changes
+from quotemill.functions.numeric import clamp
 from quotemill.market import Market
 from quotemill.operators.components import component_roots
-from quotemill.operators.metrics import history
+from quotemill.operators.metrics import packed_histories
 from quotemill.operators.skew import salted_lookup
 from quotemill.runtime import checkpoint
 
@@ -33,22 +34,16 @@ def recent_returns(market: Market, days: int = 90) -> DataFrame:
     Only positive prices count. An asset needs one on the latest date and one at or before the start of
     the period, and its changes must not all be equal. The result is checkpointed for repeated use.
     """
-    days_covered = F.datediff("date", F.greatest(F.lag("date").over(history()), market.day(days)))
-    steps = (
+    # All prices up to the start of the period fold into the one that is carried into it.
+    in_period = (
         market.prices.where(F.col("price_usd") > 0)
-        .select(
-            "crypto_id",
-            "date",
-            (days_covered - 1).alias("flat_days"),
-            relative_change("price_usd", F.lag("price_usd").over(history())).alias("change"),
-        )
-        .where((F.col("date") > market.day(days)) & F.col("change").isNotNull())
+        .repartition("crypto_id")
+        .groupBy("crypto_id", F.greatest("date", market.day(days)).alias("date"))
+        .agg(F.max_by("price_usd", "date").alias("price_usd"))
     )
-    ordered = F.sort_array(F.collect_list(F.struct("date", "flat_days", "change")))
-    filled = F.transform(ordered, lambda step: F.array_append(F.array_repeat(F.lit(0.0), step.flat_days), step.change))
-    series = checkpoint(steps.groupBy("crypto_id").agg(F.flatten(filled).alias("returns")))
+    series = packed_histories(in_period).select("crypto_id", daily_changes("dates", "prices").alias("returns"))
     # A series that starts late or ends early comes out short.
-    return series.where((F.size("returns") == days) & (F.array_min("returns") < F.array_max("returns")))
+    return checkpoint(series).where((F.size("returns") == days) & (F.array_min("returns") < F.array_max("returns")))
 
 
 def correlated_peers(series: DataFrame, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.correlation import kernels
 from quotemill.correlation.tiles import BLOCK_SIZE, apply_to_tiles
-from quotemill.functions.arrays import values_at
-from quotemill.functions.numeric import relative_change
+from quotemill.functions.arrays import daily_changes, let
 from quotemill.market import Market
 from quotemill.operators.metrics import packed_histories
 from quotemill.operators.skew import salted_lookup
@@ -43,13 +42,16 @@ class Watchlists:
             tracked = self._market.assets.select(F.lit(0).cast("bigint").alias("run_id"), "crypto_id")
         else:
             tracked = self._runs.select("run_id", F.explode(F.array_distinct("cryptos")).alias("crypto_id"))
-        histories = self._market.named(packed_histories(self._market.prices)).drop("name")
+        prices = self._market.prices_of(tracked.select("crypto_id").distinct())
+        histories = self._market.named(packed_histories(prices)).drop("name")
         return checkpoint(salted_lookup(tracked, histories, ["crypto_id"], spread_by="run_id"))
 
     def symbol_clashes(self) -> DataFrame:
         """The runs that can have no panel: each with its clashing symbols and the number of dates affected."""
+        shared = self.series.groupBy("run_id", "symbol").count().where(F.col("count") > 1)
         return (
-            self.series.select("run_id", "symbol", F.explode("dates").alias("date"))
+            salted_lookup(self.series, shared, ["run_id", "symbol"], spread_by="crypto_id")
+            .select("run_id", "symbol", F.explode("dates").alias("date"))
             .groupBy("run_id", "symbol", "date")
             .count()
             .where(F.col("count") > 1)
@@ -64,14 +66,17 @@ class Watchlists:
         """
         refused = self.symbol_clashes() if clashes is None else clashes
         columns = self.series.groupBy("run_id").agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
-        cells = F.collect_list(F.struct(F.col("symbol").alias("key"), F.col("price").alias("value")))
         days = (
             self.series.select("run_id", "symbol", F.inline(F.arrays_zip("dates", "prices")).alias("date", "price"))
             .groupBy("run_id", "date")
-            .agg(cells.alias("cells"))
+            .agg(F.collect_list(F.struct("symbol", "price")).alias("cells"))
         )
         rows = salted_lookup(days, columns.join(refused, "run_id", "left_anti"), ["run_id"], spread_by="date")
-        return rows.select("run_id", "date", "symbols", values_at("symbols", "cells").alias("prices"))
+
+        no_price = F.lit(None).cast("double").alias("price")
+        unpriced = F.array_except("symbols", F.col("cells")["symbol"])
+        blanks = F.transform(unpriced, lambda symbol: F.struct(symbol.alias("symbol"), no_price))
+        return rows.select("run_id", "date", "symbols", F.sort_array(F.concat("cells", blanks)).price.alias("prices"))
 
     def wide_panel(self, run_id: int = 0, max_symbols: int = 1000) -> DataFrame:
         """One run's panel with a price column per symbol. Wider ones are refused: use `panels` for those."""
@@ -108,14 +113,13 @@ class Watchlists:
     def _return_vectors(self) -> DataFrame:
         """The series with their run's `calendar` and `series_count`, and one of their `returns` per date."""
 
-        def own_return(day: Column, index: Column) -> Column:
-            change = relative_change(F.get("prices", index), F.get("prices", index - 1))
-            return F.struct(day.alias("key"), change.alias("value"))
+        def on_calendar(changes: Column) -> Column:
+            # Beyond its last date a series' price is still carried, which is a return of zero.
+            first_date = F.get("dates", 0)
+            return F.transform("calendar", lambda day: F.zeroifnull(F.get(changes, F.datediff(day, first_date) - 1)))
 
-        # On a date that the series misses its price is carried, which is a return of zero.
-        returns = F.transform(values_at("calendar", F.transform("dates", own_return)), lambda r: F.zeroifnull(r))
         dated = salted_lookup(self.series, self._calendars(), ["run_id"], spread_by="crypto_id")
-        return dated.withColumn("returns", returns)
+        return dated.withColumn("returns", let(daily_changes("dates", "prices"), on_calendar))
 
     def _calendars(self) -> DataFrame:
         """Per run, its number of series and the ascending dates on which all of them have a return."""

@@ -1,11 +1,11 @@
-"""Expressions over arrays that hold one series or one panel row."""
+"""Expressions over arrays that hold one series, one window frame or one record."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import ColumnOrName
+from quotemill.functions.numeric import ColumnOrName, as_column, relative_change
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -23,24 +23,17 @@ def array_median(numbers: ColumnOrName) -> Column:
     return let(F.sort_array(numbers), middle)
 
 
-def values_at(keys: ColumnOrName, entries: ColumnOrName) -> Column:
-    """For each of the ascending `keys`, the number that `entries` has for it, or null.
+def daily_changes(dates: ColumnOrName, prices: ColumnOrName) -> Column:
+    """A series' relative change on every calendar day after its first date, up to its last.
 
-    `entries` is an array of `(key, value)` structs in any order. Both arrays are merged in one sort,
-    because Spark scans a map from its start on every lookup, which is quadratic for a whole series.
+    The price is carried over missing days, which so have a change of 0. Coming from zero gives null.
     """
 
-    def item(key: Column, is_entry: bool, value: Column) -> Column:
-        return F.struct(key.alias("key"), F.lit(is_entry).alias("is_entry"), value.alias("value"))
+    def changes_of(series: Column) -> Column:
+        def up_to(day: Column, previous: Column) -> Column:
+            missing_days = F.array_repeat(F.lit(0.0), F.datediff(day, series.dates[previous]) - 1)
+            return F.array_append(missing_days, relative_change(series.prices[previous + 1], series.prices[previous]))
 
-    def answer(merged: Column) -> Column:
-        def with_next_value(current: Column, index: Column) -> Column:
-            following = F.get(merged, index + 1)
-            value = F.when(following["key"] == current["key"], following["value"])
-            return F.struct(current["is_entry"].alias("is_entry"), value.alias("value"))
+        return F.flatten(F.transform(F.slice(series.dates, 2, F.size(series.dates)), up_to))
 
-        return F.filter(F.transform(merged, with_next_value), lambda found: ~found["is_entry"])["value"]
-
-    wanted = F.transform(keys, lambda key: item(key, False, F.lit(None).cast("double")))
-    offered = F.transform(entries, lambda entry: item(entry["key"], True, entry["value"]))
-    return let(F.sort_array(F.concat(wanted, offered)), answer)
+    return let(F.struct(as_column(dates).alias("dates"), as_column(prices).alias("prices")), changes_of)

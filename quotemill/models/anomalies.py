@@ -6,13 +6,13 @@ by how far its price, implied supply and volume lie from their neighbours', in u
 that asset. One Gaussian is fitted to the ordinary quotes, and a quote's Mahalanobis distance is scored.
 """
 
+from collections.abc import Callable
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import array_median
 from quotemill.operators.metrics import history
 from quotemill.runtime import checkpoint
 from quotemill.schemas import PRICE_KEY, PRICE_VALUES
@@ -20,7 +20,6 @@ from quotemill.sources.tables import write_dataset
 
 JUMPS = ("price_jump", "supply_jump", "volume_jump")
 
-_NEIGHBOURS = 3
 # The median absolute value of a normal variable, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
 # No jump below about one percent is remarkable, even for a pegged price or a fixed supply.
@@ -59,14 +58,13 @@ def _with_jumps(prices: DataFrame) -> DataFrame:
     levels = dict(zip(JUMPS, (price, cap - price, volume), strict=True))
 
     def from_each_side(level: str) -> Column:
-        frames = {"before": history().rowsBetween(-_NEIGHBOURS, -1), "after": history().rowsBetween(1, _NEIGHBOURS)}
-        medians = {side: array_median(F.collect_list(level).over(frame)) for side, frame in frames.items()}
+        medians = {"before": _median_of_next_three(level, F.lag), "after": _median_of_next_three(level, F.lead)}
         return F.struct(*((F.col(level) - median).alias(side) for side, median in medians.items()))
 
     def standing_out(sides: str) -> Column:
         before, after = F.col(sides)["before"], F.col(sides)["after"]
         # The nearer side counts, and a level between the two sides is no jump at all.
-        jump = F.greatest(F.least(before, after), F.least(F.greatest(before, after), F.lit(0.0)))
+        jump = _middle(before, after, F.lit(0.0))
         usual = F.median(F.abs(before)).over(Window.partitionBy("crypto_id")) / _MEDIAN_DEVIATION
         return jump / F.greatest(usual, F.lit(_LEAST_USUAL_JUMP))
 
@@ -76,3 +74,13 @@ def _with_jumps(prices: DataFrame) -> DataFrame:
         .withColumns({name: from_each_side(name) for name in JUMPS})
         .withColumns({name: standing_out(name) for name in JUMPS})
     )
+
+
+def _median_of_next_three(level: str, shift: Callable[[str, int], Column]) -> Column:
+    """The median of the three nearest rows on one side, so that one bad neighbour does not count."""
+    return _middle(*(shift(level, distance).over(history()) for distance in (1, 2, 3)))
+
+
+def _middle(a: Column, b: Column, c: Column) -> Column:
+    """The middle one of three values. Where some are null, it is one of the others."""
+    return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))

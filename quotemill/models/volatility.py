@@ -17,8 +17,10 @@ from quotemill.runtime import checkpoint
 from quotemill.schemas import PRICE_KEY
 from quotemill.sources.tables import write_dataset
 
-FEATURES = ("recent_volatility", "monthly_volatility", "monthly_move", "usual_move")
+FEATURES = ("recent_volatility", "fortnight_move", "usual_move")
 
+# The no-change forecast keeps this weight, a hedge for assets that have left their usual level for good.
+_NO_CHANGE_WEIGHT = 0.25
 # The order in which tasks finish shows in a fit's last digits; forecasts to this many places repeat.
 _PLACES = 6
 
@@ -28,12 +30,13 @@ def volatility_examples(prices: DataFrame) -> DataFrame:
     rows, move = history(), F.abs("daily_return")
     measures = {
         "recent_volatility": rolling_volatility("daily_return", rows.rowsBetween(-6, 0)),
-        "monthly_volatility": rolling_volatility("daily_return", rows.rowsBetween(-29, 0)),
-        "monthly_move": F.avg(move).over(rows.rowsBetween(-29, 0)),
+        "fortnight_move": F.avg(move).over(rows.rowsBetween(-13, 0)),
         "usual_move": F.avg(move).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        "returns": F.count(move).over(rows.rowsBetween(-29, 0)),
     }
     outcome = {"actual_volatility": F.lead("recent_volatility", 7).over(rows), "known_on": F.lead("date", 7).over(rows)}
-    return limited_returns(prices).withColumns(measures).withColumns(outcome).drop("daily_return").dropna()
+    measured = limited_returns(prices).withColumns(measures).withColumns(outcome)
+    return measured.where(F.col("returns") == 30).select(*PRICE_KEY, *FEATURES, *outcome).dropna()
 
 
 def forecast_volatility(market: Market, output: str, holdout_days: int = 30) -> DataFrame:
@@ -50,8 +53,10 @@ def forecast_volatility(market: Market, output: str, holdout_days: int = 30) ->
     if training.isEmpty():
         forecast = F.col("recent_volatility")
     else:
+        change = F.col("actual_volatility") - F.col("recent_volatility")
+        hedged = training.withColumn("label", F.col("recent_volatility") + (1 - _NO_CHANGE_WEIGHT) * change)
         # The features overlap heavily; a slight ridge keeps their weights stable in a small market.
-        model = LinearRegression(labelCol="actual_volatility", regParam=0.05, solver="normal").fit(training)
+        model = LinearRegression(regParam=0.05, solver="normal").fit(hedged)
         model.write().overwrite().save(f"{output}/model")
         held_out = model.transform(held_out)
         forecast = round_half_away(F.greatest("prediction", F.lit(0.0)), _PLACES)

@@ -26,15 +26,18 @@ def refresh_metrics(prices: Table, metrics: Table, changed: DataFrame, first_mon
     have lost their return. Other rows stay as they are, and months before `first_month`, the month of
     the earliest change, are not rewritten.
     """
-    metrics.recover()
     starts = broadcast_if_small(refresh_starts(changed))
     months = [month for month in prices.months() if month >= first_month]
     is_affected = (F.col("date") >= F.col("refresh_from")).eqNullSafe(True)
 
     recomputed = with_metrics(_prices_in_reach(prices, starts, first_month))
     fresh = recomputed.where(is_affected & F.col("daily_return").isNotNull())
-    kept = metrics.read(months).join(starts, "crypto_id", "left").where(~is_affected)
-    metrics.rewrite(kept.unionByName(fresh.select(*kept.columns)), months)
+
+    def refreshed(stored: DataFrame) -> DataFrame:
+        kept = stored.join(starts, "crypto_id", "left").where(~is_affected)
+        return kept.unionByName(fresh.select(*kept.columns))
+
+    metrics.rewrite(refreshed, months)
 
 
 def _prices_in_reach(prices: Table, starts: DataFrame, first_month: date) -> DataFrame:

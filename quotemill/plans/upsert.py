@@ -74,7 +74,7 @@ def merge_asset_documents(warehouse: Warehouse, responses: DataFrame, created_at
 
     documents = asset_rows(judge_responses(responses)).withColumnRenamed("id", "crypto_id")
     latest = keep_last(documents, ["crypto_id"], fetch_order(documents)).select(*ASSETS.names, "fetched_at")
-    warehouse.assets.merge(stamp(latest, created_at), ["crypto_id"], newest)
+    warehouse.assets.merge(checkpoint(stamp(latest, created_at)), ["crypto_id"], newest)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:

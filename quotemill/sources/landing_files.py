@@ -49,7 +49,7 @@ class LandingFolder:
     def write(self, kind: LandingFile, rows: DataFrame) -> None:
         """Write the file's columns and any provenance columns in place of the earlier file.
 
-        An empty set leaves no CSV. Every value survives `read`, except that empty text becomes null.
+        An empty set leaves no CSV. Every value survives `read`, but empty text is written like null.
         """
         rows = rows.select(*kind.schema.names, *(name for name in PROVENANCE.names if name in rows.columns))
         # Without rows a plain write still leaves a header, whereas a partitioned one leaves nothing.
@@ -90,7 +90,9 @@ class LandingFolder:
             for name, data_type in declared.items()
             if name != "seq"
         ]
-        return rows.select(*values, _arrival_order(rows).alias("seq"))
+        typed = rows.select(*values, _arrival_order(rows).alias("seq"))
+        # A good response has all of its texts, so in a collected file an empty field was empty text.
+        return typed.fillna("") if "response_id" in header else typed
 
     def write_manifests(self, manifests: DataFrame) -> None:
         manifests.select(*MANIFEST.names).write.json(self._path(MANIFEST_FILE), mode="overwrite")

@@ -64,12 +64,18 @@ class Table:
             files.write_note(self.spark, self._note, "")
         self._writer(self._laid_out(rows), "static").parquet(self.path)
 
-    def rewrite(self, rows: DataFrame, months: Sequence[date] | None = None) -> None:
-        """Replace the given months, or else the whole table, by `rows`, which may read the table.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], months: Sequence[date] | None = None) -> None:
+        """Replace the rows of the given months, or else all rows, by what `change` makes of them.
 
         An overwrite that stops half way would lose rows that exist nowhere else. So the new rows are
-        staged in full first, and `recover` can publish them again after a stop.
+        staged in full first, and the next rewrite begins by publishing them again.
         """
+        if unpublished := self._unpublished():
+            self._publish(unpublished["months"])
+        rows = change(self.read(months))
+        if not files.exists(self.spark, self.path):
+            self.replace(rows)
+            return
         labels = None if months is None else [month.isoformat() for month in months]
         self._writer(self._laid_out(rows), "static").parquet(self._staging)
         files.write_note(self.spark, self._note, json.dumps({"months": labels}))
@@ -83,26 +89,27 @@ class Table:
 
         While the changed keys are few enough to broadcast, all other rows are copied without a shuffle.
         """
-        self.recover()
         by_month = changes.groupBy(_month() if self.monthly else F.lit("all"))
         key_bytes = dict(by_month.agg(skew.broadcast_bytes(key)).collect())
-        if not key_bytes:
-            return []
-
         months = sorted(key_bytes) if self.monthly else None
-        contested, untouched = self.read(months), None
-        if sum(key_bytes.values()) <= skew.BROADCAST_LIMIT_BYTES:
+
+        def resolved(stored: DataFrame) -> DataFrame:
+            arriving = changes.withColumn("is_stored", F.lit(False))
+            return resolve(stored.withColumn("is_stored", F.lit(True)).unionByName(arriving)).select(*stored.columns)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if sum(key_bytes.values()) > skew.BROADCAST_LIMIT_BYTES or not stored.inputFiles():
+                return resolved(stored)
             keys = F.broadcast(changes.select(*key))
-            contested, untouched = contested.join(keys, key, "left_semi"), contested.join(keys, key, "left_anti")
-        stored, arriving = contested.withColumn("is_stored", F.lit(True)), changes.withColumn("is_stored", F.lit(False))
-        merged = resolve(stored.unionByName(arriving)).select(*self.schema.names)
-        self.rewrite(merged if untouched is None else merged.unionByName(untouched), months)
+            return resolved(stored.join(keys, key, "left_semi")).unionByName(stored.join(keys, key, "left_anti"))
+
+        if key_bytes:
+            self.rewrite(merged, months)
         return months or []
 
-    def recover(self) -> None:
-        """Finish a rewrite that was stopped while publishing. Call it before reading in order to rewrite."""
-        if unpublished := self._unpublished():
-            self._publish(unpublished["months"])
+    def is_whole(self) -> bool:
+        """False while a rewrite publishes, and after a stop at that point until the next rewrite."""
+        return not self._unpublished()
 
     @property
     def _staging(self) -> str:

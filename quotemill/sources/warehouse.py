@@ -27,7 +27,7 @@ _LOADING, _LOADED = "loading", "loaded"
 
 
 class IncompleteLoad(RuntimeError):
-    """The tables were never loaded, or their last load has not finished."""
+    """The tables were never loaded, or their last load or update has not finished."""
 
 
 class Warehouse:
@@ -66,6 +66,8 @@ class Warehouse:
         """The three tables as they are now. Their files are listed once, so all reports see one state."""
         if files.read_note(self.spark, self._load_state) != _LOADED:
             raise IncompleteLoad(f"No finished load in {self.folder}; run the load job")
+        if not all(table.is_whole() for table in (self.assets, self.prices, self.metrics)):
+            raise IncompleteLoad(f"An update of {self.folder} has not finished; wait for it or run it again")
         return StoredMarket(self)
 
 

@@ -132,7 +132,8 @@ class MarketTotalStream(DailyPriceStream):
         self.totals = Table(spark, folder, "market_totals", MARKET_TOTALS, monthly=True)
 
     def prices_changed(self, changed: DataFrame, months: list[date]) -> None:
-        self.totals.rewrite(daily_totals(self.prices.read(months).join(self.assets, "crypto_id", "left_semi")), months)
+        totals = daily_totals(self.prices.read(months).join(self.assets, "crypto_id", "left_semi"))
+        self.totals.rewrite(lambda outdated: totals, months)
 
     def result(self) -> DataFrame:
         return self.totals.read()

@@ -197,7 +197,7 @@ def _awkward_updates(rng: random.Random, histories: dict[str, list], days: int)
 def _awkward_responses(rng: random.Random, histories: dict[str, list]) -> list[tuple]:
     answers = [
         (crypto_id, endpoint, 200, body)
-        for crypto_id in ("hot", "walk-1", "gappy", "dies", "twin-a", "fresh")
+        for crypto_id in ("hot", "walk-1", "gappy", "dies", "twin-a", "fresh", "")
         for attempt in range(3)
         for endpoint, body in (
             ("info", info_body(crypto_id, rng.choice([None, 1e-9, 12]), name=f"Name {attempt} 🪙", market_cap_rank=3)),

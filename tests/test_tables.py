@@ -50,7 +50,7 @@ def test_a_merge_leaves_the_files_of_other_months_alone(table, monkeypatch, broa
 
 
 def test_a_month_that_loses_its_last_row_is_emptied(table):
-    table.rewrite(table.read().where("crypto_id = 'b'"), [JANUARY, FEBRUARY])
+    table.rewrite(lambda rows: rows.where("crypto_id = 'b'"), [JANUARY, FEBRUARY])
     assert_same_rows(table.read(), STORED[2:])
 
 
@@ -59,7 +59,9 @@ def test_a_month_lost_in_a_stopped_overwrite_is_restored(table):
         merge(table, CHANGES)
     # Spark removes a partition before it moves the new one into place; the stop falls between the two.
     shutil.rmtree(Path(table.path, f"month={FEBRUARY}"))
+    assert not table.is_whole()
     merge(table, CHANGES)
+    assert table.is_whole()
     assert_same_rows(table.read(), MERGED)
 
 
@@ -67,7 +69,7 @@ def test_a_replaced_table_forgets_a_stopped_merge(table):
     with stop_at(Table, "_publish"), pytest.raises(Stopped):
         merge(table, CHANGES)
     table.replace(frame(table.spark, PRICES, STORED[:1]))
-    table.recover()
+    table.rewrite(lambda rows: rows)
     assert_same_rows(table.read(), STORED[:1])
 
 
