@@ -121,7 +121,7 @@ def run_stream(spark: SparkSession, args: Arguments) -> DataFrame:
         job = STREAMS_WITH_ASSETS[args.job](spark, args.output, Warehouse(spark, args.tables).market().assets)
     else:
         raise SystemExit(f"{args.job} needs --tables for the asset table")
-    job.start(args.inbox, args.every, args.max_files).awaitTermination()
+    job.start(args.inbox, args.every, args.max_files, args.state_partitions).awaitTermination()
     return job.result()
 
 
@@ -183,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--tables", help=f"the stored tables, for {' and '.join(STREAMS_WITH_ASSETS)}")
     streaming.add_argument("--every", help="keep running and look for files at this interval, like '5 minutes'")
     streaming.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    streaming.add_argument("--state-partitions", type=int, help="fixed at the first start; by default one per core")
 
     querying = command("query", run_query, "feed", name=list(named_queries()))
     querying.add_argument("--output", help="also write the result here")

@@ -11,6 +11,12 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 MILLIS_PER_DAY = MICROS_PER_DAY // 1000
 
+# `week_label` for SQL, whose own date formats have no weeks.
+WEEK_LABEL_FUNCTION = """
+    CREATE OR REPLACE TEMPORARY FUNCTION week_label(day DATE) RETURNS STRING
+    RETURN format_string('%04d-W%02d', year(day), (dayofyear(day) + 6 - weekday(day)) div 7)
+"""
+
 
 def month_label(day: ColumnOrName) -> Column:
     """Text like `2025-01`."""

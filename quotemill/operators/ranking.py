@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from quotemill.runtime import shuffle_width
 
+_TIE_SALTS = 256
+
 
 def with_descending_rank(rows: DataFrame, group: str, value: str, spread_by: str, output: str) -> DataFrame:
     """Add `output`: 1 plus the number of rows in the same `group` with a strictly greater `value`.
@@ -23,17 +25,12 @@ def with_descending_rank(rows: DataFrame, group: str, value: str, spread_by: str
     cuts = rows.approxQuantile(value, [step / width for step in range(width)], 0.25 / width) or [0.0]
     edges = {edge + 0.0 for cut in cuts for edge in (cut, math.nextafter(cut, math.inf))}
     bands = Bucketizer(splits=sorted({-math.inf, *edges, math.inf}), inputCol="level", outputCol="band")
+    tie_salt = F.when(F.col("level").isin(cuts), F.pmod(F.xxhash64(spread_by), F.lit(_TIE_SALTS))).otherwise(0)
     # Adding zero turns a negative zero into the positive one, so both fall into the same band.
-    banded = bands.transform(rows.withColumn("level", F.col(value) + 0.0))
-
-    higher_bands = Window.partitionBy(group).orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
-    rows_above = F.coalesce(F.sum("count").over(higher_bands), F.lit(0))
-    offsets = banded.groupBy(group, "band").count().select(group, "band", rows_above.alias("rows_above"))
-
-    tie_salt = F.when(F.col("level").isin(cuts), F.pmod(F.xxhash64(spread_by), F.lit(width)))
-    within_band = Window.partitionBy(group, "band", tie_salt).orderBy(F.desc("level"))
-    return (
-        banded.join(offsets, [group, "band"])
-        .withColumn(output, F.col("rows_above") + F.rank().over(within_band))
-        .drop("level", "band", "rows_above")
-    )
+    banded = bands.transform(rows.withColumn("level", F.col(value) + 0.0)).withColumn("salt", tie_salt)
+
+    cell = [group, "band", "salt"]
+    higher_bands = Window.partitionBy(group).orderBy(F.desc("band")).rangeBetween(Window.unboundedPreceding, -1)
+    offsets = banded.groupBy(*cell).count().select(*cell, F.sum("count").over(higher_bands).alias("rows_above"))
+    rank_in_cell = F.rank().over(Window.partitionBy(*cell).orderBy(F.desc("level")))
+    return banded.join(offsets, cell).select(*rows.columns, (F.zeroifnull("rows_above") + rank_in_cell).alias(output))

@@ -49,6 +49,5 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def spread_few_files(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
     """Spread an input of fewer files than cores before costly per-row work. Others are left as they are."""
-    spark = rows.sparkSession
-    has_few_files = 0 < len(rows.inputFiles()) < spark.sparkContext.defaultParallelism
-    return rows.repartition(shuffle_width(spark), spread_by) if has_few_files else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, spread_by) if 0 < len(rows.inputFiles()) < cores else rows

@@ -40,15 +40,14 @@ def load_folders(lines: DataFrame, output: str) -> DataFrame:
 
     # As a written table, the refusals have a known size: Spark broadcasts them, or else splits huge folders.
     refusals = write_dataset(_refusals(lines, rejected_lines, assets, prices), output, "refusals")
-    sound_assets, sound_prices = (rows.join(refusals, "folder_id", "left_anti") for rows in (assets, prices))
-    _, *stored = run_together(
+    stored_assets, stored_prices, _ = run_together(
         lines.sparkSession,
+        lambda: write_dataset(assets.join(refusals, "folder_id", "left_anti"), output, "cryptocurrencies"),
+        lambda: write_dataset(prices.join(refusals, "folder_id", "left_anti"), output, "price_history"),
         lambda: write_dataset(rejected_lines, output, "rejected_lines"),
-        lambda: write_dataset(sound_assets, output, "cryptocurrencies"),
-        lambda: write_dataset(sound_prices, output, "price_history"),
-        lambda: write_dataset(daily_metrics(sound_prices, ["folder_id", "crypto_id"]), output, "metrics"),
     )
-    return _summary(lines, refusals, *stored)
+    stored_metrics = write_dataset(daily_metrics(stored_prices, ["folder_id", "crypto_id"]), output, "metrics")
+    return _summary(lines, refusals, stored_assets, stored_prices, stored_metrics)
 
 
 def _refusals(lines: DataFrame, rejected_lines: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.correlation.watchlists import Watchlists
+from quotemill.functions.dates import WEEK_LABEL_FUNCTION
 from quotemill.market import AsOf
 from quotemill.reports import catalogue, charts, summaries
 from quotemill.reports.views import expose_to_sql
@@ -64,8 +65,9 @@ def publish_analysis(warehouse: Warehouse, output: str, runs: DataFrame | None =
 
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run Spark SQL that may name the three stored tables and the two views."""
+    """Run Spark SQL that may name the three stored tables and the two views, and call `week_label(date)`."""
     expose_to_sql(warehouse.market())
+    warehouse.spark.sql(WEEK_LABEL_FUNCTION)
     return warehouse.spark.sql(statement)
 
 

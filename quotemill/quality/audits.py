@@ -11,6 +11,7 @@ from quotemill.functions.numeric import percent_difference
 from quotemill.market import Market
 from quotemill.operators.cleaning import has_names, has_price, latest_descriptions
 from quotemill.operators.metrics import history
+from quotemill.operators.skew import salted_lookup
 from quotemill.schemas import DATE, PRICE_KEY
 
 
@@ -124,7 +125,8 @@ def shared_symbols(market: Market) -> DataFrame:
         )
         .where(F.col("asset_count") > 1)
     )
-    sharers = market.assets.join(shared, "symbol", "left_semi").select("crypto_id", "symbol")
+    symbols = market.assets.select("crypto_id", "symbol")
+    sharers = salted_lookup(symbols, shared.select("symbol"), ["symbol"], spread_by="crypto_id")
     clashes = (
         market.prices_of(sharers)
         .groupBy("symbol", "date")

@@ -10,6 +10,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a single file; 0 for a folder."""
+    storage, location = _locate(spark, path)
+    status = storage.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def names_in(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, or a file's own name, leaving out hidden ones such as `_SUCCESS`."""
     storage, location = _locate(spark, path)

@@ -35,8 +35,10 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
-# Files whose fields may hold line breaks cannot be split for reading, so they are kept small.
+# Files whose fields may hold line breaks cannot be split for reading, so they are written small. A large
+# single file from elsewhere is split all the same, and a line break within one of its fields is an error.
 _RECORDS_PER_FILE = 1_000_000
+LARGEST_UNSPLIT_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,8 @@ class LandingFolder:
         if not any(files.names_in(self.spark, path)):
             return no_rows(self.spark, schema(kind.schema, seq=LONG))
 
-        reader = self.spark.read.options(**_DIALECT, multiLine="true", enforceSchema="false", mode="FAILFAST")
+        whole_files = files.file_size(self.spark, path) <= LARGEST_UNSPLIT_FILE_BYTES
+        reader = self.spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False, mode="FAILFAST")
         header = reader.csv(path).columns
         if missing := [name for name in kind.schema.names if name not in header]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")

@@ -1,8 +1,6 @@
 """What all streaming jobs share: an inbox of Parquet files, saved progress, and replay of a stored table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from itertools import pairwise
 from typing import ClassVar
 
@@ -12,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotemill.operators.cleaning import keep_last
-from quotemill.runtime import checkpoint, scratch_folder
+from quotemill.runtime import checkpoint, scratch_folder, settings
 from quotemill.sources.tables import Table
 
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of the heap.
@@ -46,15 +44,25 @@ class StreamJob(ABC):
         """The stored result as it stands."""
 
     def start(
-        self, inbox: str, poll_every: str | None = None, max_files_per_batch: int | None = None
+        self,
+        inbox: str,
+        poll_every: str | None = None,
+        max_files_per_batch: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Process new files in `inbox` at an interval like `5 minutes`, or else until none is left."""
+        """Process new files in `inbox` at an interval like `5 minutes`, or else until none is left.
+
+        Every state partition costs a task and a commit in every batch, so by default there is one per
+        core instead of the session's shuffle width. A job's first start fixes their number for good.
+        """
         source = self.spark.readStream.schema(self.input_schema)
         if max_files_per_batch:
             source = source.option("maxFilesPerTrigger", max_files_per_batch)
         writer = self.sink(source.parquet(inbox)).option("checkpointLocation", f"{self.folder}/_progress")
         writer = writer.trigger(processingTime=poll_every) if poll_every else writer.trigger(availableNow=True)
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        left_open = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
+        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        with settings(self.spark, {**left_open, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start()
 
     def catch_up(self, inbox: str) -> None:
@@ -84,16 +92,3 @@ def upsert_running_totals(totals: DataFrame, table: Table, key: list[str]) -> Da
         table.merge(checkpoint(changed), key, lambda rows: keep_last(rows, key, ~F.col("is_stored")))
 
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those `settings` that the session leaves open. A stream keeps the ones it was started with."""
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)

@@ -66,6 +66,12 @@ def test_sql_sees_the_stamped_tables_and_both_views(loaded, awkward_feed):
     assert_same_rows(orphans, run_definition("orphan_facts", awkward_feed.folder))
 
 
+def test_sql_can_group_by_the_weeks_that_reports_use(loaded):
+    weeks = publish.run_sql(loaded, "SELECT week_label(date) AS week, min(date) FROM price_history GROUP BY week")
+    assert [week for week, first_day in weeks.collect() if week != first_day.strftime("%Y-W%W")] == []
+    assert weeks.count() == 20
+
+
 def test_reports_on_stored_tables_open_only_the_months_they_need(loaded):
     plan = physical_plan(catalogue.volume_ranking(loaded.market(), "latest"))
     assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2025-01-01", plan)

@@ -8,7 +8,7 @@ import pytest
 
 from quotemill.operators.cleaning import daily_prices
 from quotemill.schemas import API_RESPONSES, ASSET_DESCRIPTION, LONG, QUOTE, schema
-from quotemill.sources import responses
+from quotemill.sources import landing_files, responses
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, problem_lines, read_lines, scan_folders
 from tests.compare import assert_same_rows, rows_of
@@ -105,6 +105,16 @@ def test_plain_files_are_read_by_header_name_and_in_line_order(spark, tmp_path):
     assert landing.read(ASSET_FILE).first().market_cap_rank == 12
 
 
+def test_a_large_plain_file_is_split_and_keeps_its_line_order(spark, tmp_path, session_settings, monkeypatch):
+    monkeypatch.setattr(landing_files, "LARGEST_UNSPLIT_FILE_BYTES", 700)
+    session_settings({"spark.sql.files.maxPartitionBytes": "700"})
+    lines = [QUOTE_HEADER, *(f"a,2025-01-01,{number},1,1" for number in range(300))]
+    (tmp_path / "price_history.csv").write_text("\n".join(lines))
+    quotes = LandingFolder(spark, str(tmp_path)).read(QUOTE_FILE)
+    assert quotes.rdd.getNumPartitions() > 1
+    assert [row.price for row in quotes.orderBy("seq").collect()] == list(range(300))
+
+
 def test_a_landing_file_without_a_needed_column_is_refused(spark, tmp_path):
     (tmp_path / "price_history.csv").write_text("crypto_id,date,price\n")
     with pytest.raises(ValueError, match="market_cap, volume"):
