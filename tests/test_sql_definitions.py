@@ -1,5 +1,7 @@
 """Every query that has a plain SQL definition gives the same rows as DuckDB does for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quotemill.named_queries import named_queries
@@ -10,14 +12,31 @@ DEFINED = [name for name in named_queries() if name in definition_files()]
 UNDEFINED = [name for name in named_queries() if name not in DEFINED]
 
 
-@pytest.mark.parametrize("feed_name", ["sample_feed", "awkward_feed", "empty_feed"])
+@pytest.fixture(scope="module")
+def feed_dirs(sample_feed, awkward_feed, empty_feed) -> dict[str, str]:
+    return {"sample": sample_feed.folder, "awkward": awkward_feed.folder, "empty": empty_feed.folder}
+
+
+@pytest.fixture(scope="module")
+def pending_results(request, spark, feed_dirs):
+    """Runs the selected queries a few at a time, each in its own session, as none can fill the cores alone."""
+
+    def run(name: str, feed: str):
+        return named_queries()[name](spark.newSession(), feed_dirs[feed]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "pending_results" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["feed"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("feed", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(request, name, feed_name):
-    feed = request.getfixturevalue(feed_name)
-    result, expected = named_queries()[name](feed.spark, feed.folder), run_definition(name, feed.folder)
-    assert result.columns == expected.column_names
+def test_query_matches_its_definition(pending_results, feed_dirs, name, feed):
+    result, expected = pending_results[name, feed].result(), run_definition(name, feed_dirs[feed])
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
-    assert expected.num_rows > 0 or feed_name == "empty_feed"
+    assert expected.num_rows > 0 or feed == "empty"
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
