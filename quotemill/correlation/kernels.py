@@ -56,14 +56,20 @@ class Tile:
                     yield rows, columns, self.units[rows] @ others
 
     def pairs(self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """`(smaller member, greater member, correlation)`, once for each pair at or above `threshold`."""
+        """`(smaller member, greater member, correlation)` for each pair at or above `threshold`.
+
+        Hashed series meet in several bands. Such a pair belongs to the first, so it too comes only once.
+        """
+        is_hashed = "earlier_buckets" in self.series.column_names
+        earlier_bands = as_matrix(self.series["earlier_buckets"]).T if is_hashed else []
         for rows, columns, correlations in self.strips(both_ways=False):
-            down, across = np.divmod(np.flatnonzero(correlations >= threshold), len(columns))
-            if self.is_diagonal:
-                upper_half = rows[down] < columns[across]
-                down, across = down[upper_half], across[upper_half]
-            one, other = rows[down], columns[across]
-            yield np.minimum(one, other), np.maximum(one, other), correlations[down, across].clip(-1, 1)
+            cells = np.flatnonzero(correlations >= threshold)
+            a, b = rows[cells // len(columns)], columns[cells % len(columns)]
+            is_new = a < b if self.is_diagonal else np.full(len(cells), True)
+            for buckets in earlier_bands:
+                is_new &= buckets[a] != buckets[b]
+            a, b = a[is_new], b[is_new]
+            yield np.minimum(a, b), np.maximum(a, b), correlations.ravel()[cells[is_new]].clip(-1, 1)
 
 
 def on_arrow_batches(kernel: Callable[[Tile], Iterator[dict]]) -> Callable:
@@ -131,13 +137,9 @@ def spanning_links(tile: Tile, threshold: float) -> Iterator[dict]:
     }
 
 
-def pairs_of_bucket(tile: Tile, threshold: float) -> Iterator[dict]:
-    """The pairs at or above `threshold` that met in no earlier band, so that none is reported twice."""
-    earlier_buckets = as_matrix(tile.series["earlier_buckets"])
+def strong_pairs(tile: Tile, threshold: float) -> Iterator[dict]:
+    """The pairs at or above `threshold`, with the smaller id first."""
     for a, b, correlations in tile.pairs(threshold):
-        for buckets in earlier_buckets.T:
-            is_new = buckets[a] != buckets[b]
-            a, b, correlations = a[is_new], b[is_new], correlations[is_new]
         yield {
             "crypto_id_a": tile.take("crypto_id", a),
             "crypto_id_b": tile.take("crypto_id", b),

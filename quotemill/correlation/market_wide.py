@@ -2,8 +2,8 @@
 
 Peers and clusters are exact. Most assets' best peers are hardly closer than the rest, so no index could
 prove that it had missed none; their arithmetic grows with the square of the market, in evenly sized
-tiles. `correlated_pairs` trades a bounded chance of a miss for far less work, and `factor_loadings`
-is linear.
+tiles. Pairs, and clusters on request, trade a bounded chance of a miss for far less work. Factor
+loadings are linear.
 """
 
 import math
@@ -12,10 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.correlation import kernels
+from quotemill.correlation.hashing import Hashing
 from quotemill.correlation.tiles import BLOCK_SIZE, apply_to_tiles, blocks_for_market
 from quotemill.functions.arrays import daily_changes
 from quotemill.functions.numeric import clamp
@@ -25,7 +26,7 @@ from quotemill.operators.metrics import packed_histories
 from quotemill.operators.skew import salted_lookup
 from quotemill.runtime import checkpoint
 
-_HASH_SEED = 20_250_214
+DEFAULT_HASHING = Hashing()
 
 
 def recent_returns(market: Market, days: int = 90) -> DataFrame:
@@ -60,16 +61,19 @@ def correlated_peers(series: DataFrame, count: int = 5, block_size: int = BLOCK_
     return ranked.where(F.col("peer_rank") <= count)
 
 
-def correlation_clusters(series: DataFrame, threshold: float = 0.9, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Groups of series joined by chains of correlations of at least `threshold`, named by their smallest id."""
-    forests = checkpoint(
-        apply_to_tiles(
-            series,
-            blocks_for_market(series, block_size),
-            partial(kernels.spanning_links, threshold=threshold),
-            "crypto_id STRING, linked_id STRING, links BIGINT",
-        )
-    )
+def correlation_clusters(
+    series: DataFrame, threshold: float = 0.9, hashing: Hashing | None = None, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Groups of series joined by chains of correlations of at least `threshold`, named by their smallest id.
+
+    Every link is found, unless `hashing` is given for a market too large to compare in full.
+    """
+    kernel = partial(kernels.spanning_links, threshold=threshold)
+    schema = "crypto_id STRING, linked_id STRING, links BIGINT"
+    if hashing:
+        forests = checkpoint(hashing.apply_to_buckets(series, threshold, kernel, schema, block_size))
+    else:
+        forests = checkpoint(apply_to_tiles(series, blocks_for_market(series, block_size), kernel, schema))
     roots = component_roots(forests.select("crypto_id", "linked_id")).withColumnRenamed("node", "crypto_id")
     members = checkpoint(
         series.select("crypto_id")
@@ -87,33 +91,12 @@ def correlation_clusters(series: DataFrame, threshold: float = 0.9, block_size:
 
 
 def correlated_pairs(
-    series: DataFrame,
-    threshold: float = 0.9,
-    miss_rate: float = 0.005,
-    bucket_size: int = 1024,
-    block_size: int = BLOCK_SIZE,
+    series: DataFrame, threshold: float = 0.9, hashing: Hashing = DEFAULT_HASHING, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Pairs with a correlation of at least `threshold`. Each is missed with a chance of at most `miss_rate`.
-
-    Series are hashed by their side of fixed random hyperplanes (Charikar, 2002) in several bands, and
-    only those that share a bucket are compared, exactly. The number of planes grows with the market to
-    keep the mean bucket below `bucket_size`; a crowded bucket is tiled, never cut short.
-    """
-    planes = max(math.ceil(math.log2(max(series.count(), 1) / bucket_size)), 2)
-    meet_in_band = (1 - math.acos(threshold) / math.pi) ** planes
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-meet_in_band)) if meet_in_band < 1 else 1
-
-    hashed = checkpoint(series.withColumn("buckets", _hash_buckets(bands, planes)))
-    banded = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
-    sizes = banded.groupBy("band", "bucket").agg(F.count("*").alias("members"))
-    sized = salted_lookup(banded, sizes, ["band", "bucket"], spread_by="crypto_id")
-    return apply_to_tiles(
-        sized.withColumn("earlier_buckets", F.slice("buckets", 1, F.col("band"))).drop("buckets"),
-        F.ceil(F.col("members") / block_size),
-        partial(kernels.pairs_of_bucket, threshold=threshold),
-        "crypto_id_a STRING, crypto_id_b STRING, correlation DOUBLE",
-        group=["band", "bucket"],
-    )
+    """Nearly all pairs with a correlation of at least `threshold`, each once and with its exact value."""
+    kernel = partial(kernels.strong_pairs, threshold=threshold)
+    schema = "crypto_id_a STRING, crypto_id_b STRING, correlation DOUBLE"
+    return hashing.apply_to_buckets(series, threshold, kernel, schema, block_size)
 
 
 def factor_loadings(series: DataFrame) -> DataFrame:
@@ -147,16 +130,3 @@ def factor_loadings(series: DataFrame) -> DataFrame:
         clamp(exposure("returns"), -1.0, 1.0).alias("loading"),
         F.lit(float(eigenvalues[-1]) / count).alias("explained_share"),
     )
-
-
-def _hash_buckets(bands: int, planes: int) -> Column:
-    """Per band, a number whose bits say on which side of each of the band's planes the series lies."""
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(returns: pa.Array) -> pa.Array:
-        units = kernels.unit_rows(returns)
-        normals = np.random.RandomState(_HASH_SEED).standard_normal((units.shape[1], bands * planes))
-        numbers = (units @ normals > 0).reshape(-1, planes) @ (1 << np.arange(planes))
-        return pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, bands), numbers)
-
-    return buckets("returns")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from quotemill.correlation import kernels
 from quotemill.runtime import shuffle_width
 
+Kernel = Callable[[kernels.Tile], Iterator[dict]]
+
 # Two such blocks of 90 returns take 24 MB.
 BLOCK_SIZE = 16_384
 
@@ -36,7 +38,7 @@ def blocks_for_market(series: DataFrame, block_size: int = BLOCK_SIZE) -> Column
 def apply_to_tiles(
     series: DataFrame,
     blocks: Column,
-    kernel: Callable[[kernels.Tile], Iterator[dict]],
+    kernel: Kernel,
     schema: str,
     group: Sequence[str] = (),
 ) -> DataFrame:

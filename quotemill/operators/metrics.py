@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import ColumnOrName, relative_change
+from quotemill.functions.numeric import ColumnOrName, finite_or_null, relative_change
 from quotemill.schemas import METRICS, PRICE_KEY
 
 ASSET = ("crypto_id",)
@@ -34,7 +34,7 @@ def rolling_volatility(returns: ColumnOrName, frame: WindowSpec) -> Column:
 def with_returns(prices: DataFrame, series: Sequence[str] = ASSET) -> DataFrame:
     """Add `daily_return`: percent change from the previous price, null at the start and after a zero."""
     previous = F.lag("price_usd").over(history(series))
-    return prices.withColumn("daily_return", relative_change("price_usd", previous) * 100)
+    return _with_finite(prices, {"daily_return": relative_change("price_usd", previous) * 100})
 
 
 def with_metrics(prices: DataFrame, series: Sequence[str] = ASSET, fill_volume: bool = True) -> DataFrame:
@@ -51,14 +51,12 @@ def with_metrics(prices: DataFrame, series: Sequence[str] = ASSET, fill_volume:
         volume = F.coalesce(volume, previous_volume)
     else:
         previous_volume = F.lag(volume).over(rows)
-    return with_returns(prices, series).withColumns(
-        {
-            "volatility_7d": rolling_volatility("daily_return", rows.rowsBetween(-6, 0)),
-            "volatility_30d": rolling_volatility("daily_return", rows.rowsBetween(-29, 0)),
-            "volume_change_24h": relative_change(volume, previous_volume) * 100,
-            "market_cap_rank": F.lit(None).cast("int"),
-        }
-    )
+    measures = {
+        "volatility_7d": rolling_volatility("daily_return", rows.rowsBetween(-6, 0)),
+        "volatility_30d": rolling_volatility("daily_return", rows.rowsBetween(-29, 0)),
+        "volume_change_24h": relative_change(volume, previous_volume) * 100,
+    }
+    return _with_finite(with_returns(prices, series), measures).withColumn("market_cap_rank", F.lit(None).cast("int"))
 
 
 def daily_metrics(prices: DataFrame, series: Sequence[str] = ASSET, fill_volume: bool = True) -> DataFrame:
@@ -77,3 +75,8 @@ def packed_histories(prices: DataFrame) -> DataFrame:
     days = F.sort_array(F.collect_list(F.struct("date", "price_usd")))
     packed = prices.groupBy("crypto_id").agg(days.alias("days"))
     return packed.select("crypto_id", F.col("days.date").alias("dates"), F.col("days.price_usd").alias("prices"))
+
+
+def _with_finite(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add `columns`, with null where they overflow. Checking in a second step evaluates each window once."""
+    return rows.withColumns(columns).withColumns({name: finite_or_null(name) for name in columns})

@@ -18,7 +18,7 @@ def apply_outstanding(warehouse: Warehouse, updates: DataFrame, refresh: bool =
     for batch_no in outstanding_batches(warehouse, updates):
         apply_delivery(warehouse, updates, batch_no, refresh)
         record_delivery(warehouse, updates, batch_no)
-    return warehouse.delivery_ledger.read()
+    return warehouse.delivery_ledger.read().orderBy("batch_no")
 
 
 def outstanding_batches(warehouse: Warehouse, updates: DataFrame) -> list[int]:

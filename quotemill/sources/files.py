@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -38,7 +39,7 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file that records how far a job has come."""
     storage, location = _locate(spark, path)
     # A checksum file beside the note could be left out of step by a stop, making the note unreadable.
-    stream = _without_checksums(storage).create(location, True)
+    stream = _without_checksums(spark, storage).create(location, True)
     try:
         stream.write(text.encode())
     finally:
@@ -50,7 +51,7 @@ def read_note(spark: SparkSession, path: str) -> str:
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return ""
-    stream = _without_checksums(storage).open(location)
+    stream = _without_checksums(spark, storage).open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
@@ -62,5 +63,6 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _without_checksums(storage):
-    return storage.getRawFileSystem() if storage.getUri().getScheme() == "file" else storage
+def _without_checksums(spark: SparkSession, storage):
+    keeps_checksums = is_instance_of(spark.sparkContext._gateway, storage, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return storage.getRawFileSystem() if keeps_checksums else storage

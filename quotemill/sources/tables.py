@@ -47,7 +47,7 @@ class Table:
         """All rows, with the `month` column of a monthly table. A table that was never written is empty."""
         if not files.exists(self.spark, self.path):
             return self._laid_out(no_rows(self.spark, self.schema))
-        return self._scan(self.path)
+        return self._read_folder(self.path)
 
     def read(self, months: Sequence[date] | None = None) -> DataFrame:
         """The declared columns of all rows, or of those in the given months."""
@@ -125,14 +125,15 @@ class Table:
         return json.loads(note) if note.endswith("}") else None
 
     def _publish(self, months: Sequence[str] | None) -> None:
-        self._writer(self._scan(self._staging), "static" if months is None else "dynamic").parquet(self.path)
+        staged = self._read_folder(self._staging)
+        self._writer(staged, "static" if months is None else "dynamic").parquet(self.path)
         for month in months or []:
             # A dynamic overwrite passes over a month that has lost its last row.
             if not files.exists(self.spark, f"{self._staging}/month={month}"):
                 write_dataset(no_rows(self.spark, self.schema), self.path, f"month={month}")
         files.write_note(self.spark, self._note, "")
 
-    def _scan(self, path: str) -> DataFrame:
+    def _read_folder(self, path: str) -> DataFrame:
         schema = schemas.schema(self.schema, month=schemas.DATE) if self.monthly else self.schema
         return self.spark.read.schema(schema).parquet(path)
 
@@ -166,13 +167,6 @@ class BatchLog:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
-    def reset(self) -> None:
-        """Start again without any batch."""
-        if files.exists(self.spark, self.path):
-            nothing = no_rows(self.spark, schemas.schema(self.schema, batch=schemas.LONG))
-            writer = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.partitionBy("batch").parquet(self.path)
-
 
 def _month() -> Column:
     return F.trunc("date", "month")

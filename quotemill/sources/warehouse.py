@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +39,18 @@ class Warehouse:
         self.assets = Table(spark, folder, "cryptocurrencies", STORED_ASSETS)
         self.prices = Table(spark, folder, "price_history", STORED_PRICES, monthly=True)
         self.metrics = Table(spark, folder, "metrics", STORED_METRICS, monthly=True)
-        self.delivery_ledger = BatchLog(spark, folder, "delivery_ledger", DELIVERY_LEDGER)
-        self.rejected_deliveries = BatchLog(spark, folder, "rejected_deliveries", QUOTE_UPDATES)
         self._load_state = f"{folder}/_load_state"
+        self._load_id = f"{folder}/_load_id"
+
+    @property
+    def delivery_ledger(self) -> BatchLog:
+        """The deliveries that were finished since the last full load. Earlier loads keep their own ledgers."""
+        return BatchLog(self.spark, self._deliveries_folder(), "ledger", DELIVERY_LEDGER)
+
+    @property
+    def rejected_deliveries(self) -> BatchLog:
+        """The rows of those deliveries that had no price."""
+        return BatchLog(self.spark, self._deliveries_folder(), "rejected", QUOTE_UPDATES)
 
     @contextmanager
     def reloading(self) -> Iterator[None]:
@@ -58,7 +67,7 @@ class Warehouse:
 
     def replace_prices(self, prices: DataFrame, created_at: datetime | None = None) -> None:
         """Store `prices` as the whole price table. Deliveries applied to the old one are owed again."""
-        self.delivery_ledger.reset()
+        files.write_note(self.spark, self._load_id, datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f"))
         not_updated = {"update_seq": F.lit(None).cast(LONG), "first_batch_no": F.lit(None).cast(INT)}
         self.prices.replace(stamp(prices, created_at).withColumns(not_updated))
 
@@ -70,6 +79,9 @@ class Warehouse:
             raise IncompleteLoad(f"An update of {self.folder} has not finished; wait for it or run it again")
         return StoredMarket(self)
 
+    def _deliveries_folder(self) -> str:
+        return f"{self.folder}/deliveries/load-{files.read_note(self.spark, self._load_id)}"
+
 
 class StoredMarket(Market):
     """A warehouse's tables. Reports on recent dates open only the months that they need."""

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql.types import ArrayType
 
 from quotemill.correlation import market_wide
+from quotemill.correlation.hashing import Hashing
 from quotemill.correlation.watchlists import SymbolClash, Watchlists
 from quotemill.schemas import COLLECTION_RUNS, DOUBLE, TEXT, schema
 from tests.compare import assert_same_rows, rows_of
@@ -47,17 +48,18 @@ def test_a_small_market_has_fewer_peers(series):
     assert market_wide.correlated_peers(series.limit(4), block_size=1).count() == 4 * 3
 
 
-def test_clusters_are_the_components_of_the_full_link_matrix(series, returns, ids):
+@pytest.mark.parametrize("hashing", [None, Hashing(miss_rate=1e-6, bucket_size=20)])
+def test_clusters_are_the_components_of_the_full_link_matrix(series, returns, ids, hashing):
     links = np.corrcoef(returns) >= 0.9
     reach = links
     for _ in range(9):
         reach = reach.astype(float) @ reach > 0
     expected = [(ids[n], ids[row.argmax()], int(row.sum()), int(links[n].sum()) - 1) for n, row in enumerate(reach)]
     assert {1, 150} < {size for _, _, size, _ in expected}
-    assert_same_rows(market_wide.correlation_clusters(series, block_size=40), expected)
+    assert_same_rows(market_wide.correlation_clusters(series, hashing=hashing, block_size=40), expected)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"bucket_size": 2, "block_size": 40}])
+@pytest.mark.parametrize("sizes", [{}, {"hashing": Hashing(bucket_size=2), "block_size": 40}])
 def test_hashed_pairs_are_true_unique_and_nearly_complete(series, returns, ids, sizes):
     matrix = np.corrcoef(returns)
     true_pairs = {(ids[a], ids[b]): matrix[a, b] for a, b in np.argwhere(np.triu(matrix, 1) >= 0.9)}

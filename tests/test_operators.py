@@ -46,8 +46,8 @@ def test_volatility_is_the_sample_deviation_of_percent_returns(spark):
     assert last == {"a": pytest.approx(math.sqrt(28 / 6)), "flat": 0.0}
 
 
-def test_returns_skip_calendar_gaps_and_stop_at_zero(spark):
-    metrics = daily_metrics(prices_of(spark, gap=[100, None, None, 110], zero=[10, 0, 5]))
+def test_returns_skip_calendar_gaps_and_are_never_infinite(spark):
+    metrics = daily_metrics(prices_of(spark, gap=[100, None, None, 110], zero=[10, 0, 5], overflow=[1e-290, 1e290]))
     expected = [("gap", day(3), 10.0), ("zero", day(1), -100.0)]
     assert_same_rows(metrics.select("crypto_id", "date", "daily_return"), expected)
 
