@@ -35,6 +35,7 @@ STREAMS_WITH_ASSETS = {"market-totals": quotes.MarketTotalStream, "top-movers":
 MODELS = {
     "direction": direction.predict_direction,
     "volatility": volatility.forecast_volatility,
+    "outlook": volatility.volatility_outlook,
     "segments": lambda market, output: segments.segment_assets(segments.risk_profiles(market), output),
     "anomalies": lambda market, output: anomalies.score_quotes(market.prices, output),
 }

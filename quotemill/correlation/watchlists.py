@@ -29,11 +29,14 @@ class Watchlists:
 
     Without `runs`, the whole market is the one run 0. That suits a small market only, as a matrix has
     a cell for every pair; `market_wide` serves large ones.
+
+    Without `carry_prices`, a series has no return on a date that it misses, nor on the one after.
     """
 
-    def __init__(self, market: Market, runs: DataFrame | None = None):
+    def __init__(self, market: Market, runs: DataFrame | None = None, carry_prices: bool = True):
         self._market = market
         self._runs = runs
+        self._carry_prices = carry_prices
 
     @cached_property
     def series(self) -> DataFrame:
@@ -130,6 +133,7 @@ class Watchlists:
             self.series.select("run_id", "dates", "prices", F.posexplode("dates").alias("index", "date"))
             .groupBy("run_id", "date")
             .agg(
+                F.count("*").alias("priced"),
                 F.count_if(index == 0).alias("listings"),
                 F.max(F.when(F.get("prices", index) == 0, next_price_day)).alias("blocks_until"),
             )
@@ -137,10 +141,14 @@ class Watchlists:
         run = Window.partitionBy("run_id").orderBy("date")
         before = run.rowsBetween(Window.unboundedPreceding, -1)
         throughout = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        all_listed = F.sum("listings").over(before) == F.sum("listings").over(throughout)
+        if self._carry_prices:
+            with_both_prices = F.sum("listings").over(before)
+        else:
+            with_both_prices = F.least("priced", F.lag("priced", default=0).over(run))
+        is_complete = with_both_prices == F.sum("listings").over(throughout)
         is_blocked = (F.max("blocks_until").over(before) >= F.unix_date("date")).eqNullSafe(True)
         return (
-            days.withColumn("kept", F.when(all_listed & ~is_blocked, F.col("date")))
+            days.withColumn("kept", F.when(is_complete & ~is_blocked, F.col("date")))
             .groupBy("run_id")
             .agg(F.sum("listings").alias("series_count"), F.sort_array(F.collect_list("kept")).alias("calendar"))
         )

@@ -27,6 +27,11 @@ def volatility_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
     return volatility.forecast_volatility(Feed(spark, feed_dir).market(), scratch_folder(spark, "volatility"))
 
 
+def volatility_outlook(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each asset's expected volatility and risk class for the week after the latest date."""
+    return volatility.volatility_outlook(Feed(spark, feed_dir).market(), scratch_folder(spark, "volatility"))
+
+
 def asset_risk_segments(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each asset's place among four learned risk and return segments."""
     profiles = segments.risk_profiles(Feed(spark, feed_dir).market())

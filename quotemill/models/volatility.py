@@ -5,10 +5,11 @@ short, medium and long-run measures, in the manner of Corsi's heterogeneous auto
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.labels import RISK_CLASSES
 from quotemill.functions.numeric import round_half_away
 from quotemill.market import Market
 from quotemill.models.features import limited_returns
@@ -25,49 +26,28 @@ _NO_CHANGE_WEIGHT = 0.25
 _PLACES = 6
 
 
-def volatility_examples(prices: DataFrame) -> DataFrame:
-    """Rows with 30 returns up to them and 7 after: the `FEATURES`, `actual_volatility` and its `known_on` date."""
-    rows, move = history(), F.abs("daily_return")
-    measures = {
-        "recent_volatility": rolling_volatility("daily_return", rows.rowsBetween(-6, 0)),
-        "fortnight_move": F.avg(move).over(rows.rowsBetween(-13, 0)),
-        "usual_move": F.avg(move).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-        "returns": F.count(move).over(rows.rowsBetween(-29, 0)),
-    }
-    outcome = {"actual_volatility": F.lead("recent_volatility", 7).over(rows), "known_on": F.lead("date", 7).over(rows)}
-    measured = limited_returns(prices).withColumns(measures).withColumns(outcome)
-    return measured.where(F.col("returns") == 30).select(*PRICE_KEY, *FEATURES, *outcome).dropna()
-
-
 def forecast_volatility(market: Market, output: str, holdout_days: int = 30) -> DataFrame:
-    """Train on outcomes known before the last `holdout_days`, and forecast the examples of those days.
+    """Train on outcomes known before the last `holdout_days`, and forecast the known outcomes of those days.
 
-    `model` and its held-out `evaluation` are written under `output`. With nothing to learn from, the
-    forecast is that volatility stays as it is.
+    `model` and its held-out `evaluation` are written under `output`.
     """
-    examples = checkpoint(volatility_examples(market.prices))
-    examples = examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
-    training = examples.where(F.col("known_on") <= market.day(holdout_days))
-    held_out = examples.where(F.col("date") > market.day(holdout_days))
-
-    if training.isEmpty():
-        forecast = F.col("recent_volatility")
-    else:
-        change = F.col("actual_volatility") - F.col("recent_volatility")
-        hedged = training.withColumn("label", F.col("recent_volatility") + (1 - _NO_CHANGE_WEIGHT) * change)
-        # The features overlap heavily; a slight ridge keeps their weights stable in a small market.
-        model = LinearRegression(regParam=0.05, solver="normal").fit(hedged)
-        model.write().overwrite().save(f"{output}/model")
-        held_out = model.transform(held_out)
-        forecast = round_half_away(F.greatest("prediction", F.lit(0.0)), _PLACES)
-
-    forecasts = held_out.select(
-        *PRICE_KEY, "recent_volatility", "actual_volatility", forecast.alias("predicted_volatility")
+    examples = checkpoint(_measure(market.prices).dropna())
+    model = _train(examples.where(F.col("known_on") <= market.day(holdout_days)), output)
+    forecasts = _predict(examples.where(F.col("date") > market.day(holdout_days)), model).select(
+        *PRICE_KEY, "recent_volatility", "actual_volatility", "predicted_volatility"
     )
     write_dataset(evaluate_forecasts(forecasts), output, "evaluation")
     return forecasts
 
 
+def volatility_outlook(market: Market, output: str) -> DataFrame:
+    """Train on all known outcomes, and forecast from the latest date, with the risk class that this implies."""
+    rows = checkpoint(_measure(market.prices))
+    outlook = _predict(rows.where(F.col("date") == market.day()), _train(rows.dropna(), output))
+    expected_class = RISK_CLASSES.classify("predicted_volatility").alias("expected_risk_category")
+    return outlook.select(*PRICE_KEY, "recent_volatility", "predicted_volatility", expected_class)
+
+
 def evaluate_forecasts(forecasts: DataFrame) -> DataFrame:
     """The model's root mean squared error beside that of assuming no change."""
 
@@ -79,3 +59,41 @@ def evaluate_forecasts(forecasts: DataFrame) -> DataFrame:
         error_of("predicted_volatility").alias("rmse"),
         error_of("recent_volatility").alias("baseline_rmse"),
     )
+
+
+def _measure(prices: DataFrame) -> DataFrame:
+    """The `FEATURES` of each row that ends 30 returns and, if 7 follow, `actual_volatility` and `known_on`."""
+    rows, move = history(), F.abs("daily_return")
+    measures = {
+        "recent_volatility": rolling_volatility("daily_return", rows.rowsBetween(-6, 0)),
+        "fortnight_move": F.avg(move).over(rows.rowsBetween(-13, 0)),
+        "usual_move": F.avg(move).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        "returns": F.count(move).over(rows.rowsBetween(-29, 0)),
+    }
+    outcome = {"actual_volatility": F.lead("recent_volatility", 7).over(rows), "known_on": F.lead("date", 7).over(rows)}
+    measured = limited_returns(prices).withColumns(measures).withColumns(outcome)
+    return measured.where(F.col("returns") == 30).select(*PRICE_KEY, *FEATURES, *outcome)
+
+
+def _train(examples: DataFrame, output: str) -> LinearRegressionModel | None:
+    """Fit the model and save it as `model` under `output`; None when there is nothing to learn from."""
+    if examples.isEmpty():
+        return None
+    change = F.col("actual_volatility") - F.col("recent_volatility")
+    hedged = examples.withColumn("label", F.col("recent_volatility") + (1 - _NO_CHANGE_WEIGHT) * change)
+    # The features overlap heavily; a slight ridge keeps their weights stable in a small market.
+    model = LinearRegression(regParam=0.05, solver="normal").fit(_with_features(hedged))
+    model.write().overwrite().save(f"{output}/model")
+    return model
+
+
+def _predict(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+    """Add `predicted_volatility`. Without a model, it is that volatility stays as it is."""
+    if model is None:
+        return rows.withColumn("predicted_volatility", F.col("recent_volatility"))
+    forecast = round_half_away(F.greatest("prediction", F.lit(0.0)), _PLACES)
+    return model.transform(_with_features(rows)).withColumn("predicted_volatility", forecast)
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))

@@ -7,7 +7,6 @@ from quotemill.functions.numeric import billions, clamp, percent_of, round_half_
 from quotemill.market import Market
 from quotemill.operators.skew import salted_lookup
 from quotemill.reports.summaries import mean_volatility
-from quotemill.runtime import checkpoint
 
 # Texts of the market share pie. Slices up to the threshold, in percent, are too thin for a label.
 SHARE_LABEL = "%.1f%%"
@@ -20,7 +19,7 @@ def price_evolution(market: Market) -> DataFrame:
 
     The base is found per asset and then per symbol, so no task holds all prices of a popular symbol.
     """
-    prices = checkpoint(market.prices.select("crypto_id", "date", "price_usd"))
+    prices = market.prices.select("crypto_id", "date", "price_usd")
     assets = market.assets.select("crypto_id", "symbol")
     listings = prices.groupBy("crypto_id").agg(
         F.min("date").alias("date"), F.min_by("price_usd", "date").alias("price")

@@ -76,7 +76,7 @@ def cap_weighted_index(market: Market, base: float = 100.0) -> DataFrame:
 
 def market_beta(market: Market, min_observations: int = 30) -> DataFrame:
     """The least-squares line of each asset's daily changes on those of the cap-weighted market."""
-    changes = checkpoint(_weighted_changes(market).where(F.col("weight").isNotNull()))
+    changes = _weighted_changes(market).where(F.col("weight").isNotNull())
     market_returns = changes.groupBy("date").agg(_market_return().alias("market_change"))
     y, x = F.col("change"), F.col("market_change")
     correlation = F.try_divide(F.covar_pop(y, x), F.stddev_pop(x) * F.stddev_pop(y))

@@ -100,6 +100,12 @@ def test_prices_are_carried_and_dates_after_a_zero_are_dropped(spark):
     assert_same_rows(Watchlists(market).aligned_returns(), expected)
 
 
+def test_without_carrying_a_gap_costs_two_dates(spark):
+    market = market_of(spark, a=[1, 2, 4, 8, 16], b=[1, 3, None, 2, 1])
+    expected = [(0, "a", day(1), 1.0), (0, "b", day(1), 2.0), (0, "a", day(4), 1.0), (0, "b", day(4), -0.5)]
+    assert_same_rows(Watchlists(market, carry_prices=False).aligned_returns(), expected)
+
+
 def test_a_long_watch_list_gives_the_same_matrix_in_tiles(awkward_feed):
     watchlists = Watchlists(awkward_feed.market(), awkward_feed.collection_runs())
     assert_same_rows(watchlists.return_correlation(block_size=1), watchlists.return_correlation())

@@ -88,6 +88,20 @@ def test_with_nothing_to_learn_volatility_is_forecast_to_stay(spark, tmp_path, p
     assert all(row.predicted_volatility == row.recent_volatility for row in forecasts)
 
 
+def test_the_outlook_is_nearer_the_true_volatility_than_the_last_week_is(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    swings = {f"asset-{number}": rng.uniform(0.5, 7) for number in range(60)}
+    series = {name: compounded(rng.normal(0, swing / 100, 119)) for name, swing in swings.items()}
+    odd = {"young": [None] * 100 + [1, 2] * 10, "delisted": [1, 2] * 50, "hit-zero": [1, 2] * 55 + [0] + [1] * 9}
+    outlook = volatility.volatility_outlook(market_of(spark, **series, **odd), str(tmp_path)).collect()
+    assert {(row.crypto_id, row.date) for row in outlook} == {(name, day(119)) for name in swings}
+
+    def error_of(column: str) -> float:
+        return np.mean([abs(row[column] - swings[row.crypto_id]) for row in outlook])
+
+    assert error_of("predicted_volatility") < 0.6 * error_of("recent_volatility")
+
+
 def test_segments_are_compact_ordered_repeatable_and_saved(feed, tmp_path):
     profiles = segments.risk_profiles(feed.market())
     segmented = segments.segment_assets(profiles, str(tmp_path))
