@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_iso_text
+from quotemill.operators.skew import fits_broadcast, salted_lookup
 from quotemill.runtime import cached, run_together
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE
@@ -33,8 +34,7 @@ def collect(responses: DataFrame, landing: LandingFolder, runs: DataFrame | None
     form one collection.
     """
     if runs is not None:
-        # Both sides are plain scans, so adaptive execution can split a run with very many responses.
-        responses = responses.join(runs, "run_id", "left_semi")
+        responses = _of_known_runs(responses, runs.select("run_id"))
     only_rejected_bodies = F.when(F.col("reason").isNotNull(), F.col("body"))
     with cached(judge_responses(responses).withColumn("body", only_rejected_bodies)) as judged:
         writes = [
@@ -90,3 +90,10 @@ def retry_list(responses: DataFrame, runs: DataFrame) -> DataFrame:
         F.col("last.status").alias("last_status"),
         F.coalesce("last.reason", F.lit("not_attempted")).alias("last_reason"),
     )
+
+
+def _of_known_runs(responses: DataFrame, run_ids: DataFrame) -> DataFrame:
+    """Bodies are shuffled only when the runs are too many to broadcast, and then a large run is spread."""
+    if fits_broadcast(run_ids):
+        return responses.join(F.broadcast(run_ids), "run_id", "left_semi")
+    return salted_lookup(responses, run_ids, ["run_id"], spread_by="response_id")

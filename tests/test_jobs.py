@@ -46,10 +46,12 @@ def assert_metrics_equal_a_rebuild(warehouse):
     assert_same_rows(warehouse.metrics.read().select(*METRICS.names), daily_metrics(warehouse.prices.read()))
 
 
-def test_manifests_count_the_records_of_the_written_files(awkward_feed, tmp_path):
+def test_manifests_count_the_records_of_the_written_files(awkward_feed, tmp_path, monkeypatch):
     landing = LandingFolder(awkward_feed.spark, str(tmp_path))
-    for _ in range(2):
+    for broadcast_limit in (skew.BROADCAST_LIMIT_BYTES, 0):
+        monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
         collect.collect(awkward_feed.api_responses(), landing, awkward_feed.collection_runs())
+    assert_same_rows(landing.read_manifests(), run_definition("collect_landing_files", awkward_feed.folder))
     for kind, column in [(ASSET_FILE, "cryptos_count"), (QUOTE_FILE, "data_points")]:
         announced = landing.read_manifests().select("run_id", column).where(F.col(column) > 0)
         assert_same_rows(landing.read(kind).groupBy("run_id").count(), announced)
