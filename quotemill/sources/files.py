@@ -37,11 +37,15 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file that records how far a job has come."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     storage, location = _locate(spark, path)
-    # A checksum file beside the note could be left out of step by a stop, making the note unreadable.
+    # A checksum file beside this one could be left out of step by a stop, making it unreadable.
     stream = _without_checksums(spark, storage).create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
