@@ -32,14 +32,14 @@ class Limits:
     """A text fails the base rules with under `min_words`, or over `max_repeat_percent` of them in repeated windows.
 
     Short texts stray further by chance. So the words are judged only from `min_words_for_histogram` on, and both
-    distances may exceed their limits by what a sample of the text's size adds on average.
+    distances may exceed their limits by twice what a random sample of as many words adds on average.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_words_for_histogram: int = 80
-    max_character_distance: float = 0.19
-    max_word_distance: float = 0.3
+    max_character_distance: float = 0.18
+    max_word_distance: float = 0.17
 
 
 def fit_profiles(documents: DataFrame, common_words: int = COMMON_WORDS, min_documents: int = 10) -> DataFrame:
@@ -87,8 +87,8 @@ def judge_quality(documents: DataFrame, profiles: DataFrame, limits: Limits = Li
 
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
-    odd_characters = _exceeds("character_distance", limits.max_character_distance, len(CHARACTER_CLASSES), "word_chars")
-    odd_words = _exceeds("word_distance", limits.max_word_distance, F.col("word_bins"), "n_words")
+    odd_characters = _exceeds("character_distance", limits.max_character_distance, len(CHARACTER_CLASSES))
+    odd_words = _exceeds("word_distance", limits.max_word_distance, F.col("word_bins"))
     kept = ~(base_failed | odd_characters | (odd_words & (n_words >= limits.min_words_for_histogram)))
     return measured.withColumns({"base_failed": base_failed, "kept": kept}).select("row.*", *_ADDED)
 
@@ -102,9 +102,9 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), _total(F.zip_with(one, other, lambda p, q: term(p, q) + term(q, p))) / 2))
 
 
-def _exceeds(distance: str, limit: float, bins: Column | int, sample_size: str) -> Column:
-    by_chance = F.try_divide(F.lit(bins) - 1, 8 * math.log(2) * F.col(sample_size))
-    return F.coalesce(F.col(distance) > F.sqrt(limit**2 + by_chance), F.lit(False))
+def _exceeds(distance: str, limit: float, bins: Column | int) -> Column:
+    by_chance = F.try_divide(F.lit(bins) - 1, 8 * math.log(2) * F.col("n_words"))
+    return F.coalesce(F.col(distance) > F.sqrt(limit**2 + 2 * by_chance), F.lit(False))
 
 
 def _measures(text: Column, words: Column) -> Column:
