@@ -7,23 +7,14 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# From here on a double has no fraction left to round.
-_WHOLE_NUMBERS_ONLY = 2.0**52
-
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
 def round_half_away(value: ColumnOrName, places: int = 2) -> Column:
-    """Round with halves going away from zero, and never give a negative zero.
-
-    Unlike the built-in `round`, this stays in double arithmetic instead of making a decimal per row.
-    """
-    value, scale = as_column(value), 10.0**places
-    scaled = F.abs(value) * scale
-    rounded = F.signum(value) * F.floor(scaled + 0.5) / scale + 0.0
-    return F.when(scaled < _WHOLE_NUMBERS_ONLY, rounded).otherwise(value)
+    """Round the number as it is written, so 1.005 gives 1.01, with halves away from zero and no negative zero."""
+    return F.round(value, places) + 0.0
 
 
 def relative_change(new: ColumnOrName, old: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from quotemill.functions.numeric import percent_difference, percent_of, relative
 from quotemill.operators.metrics import history, with_returns
 from quotemill.schemas import PRICE_KEY
 
-# Prices this close to a mean or band, relative to their size, are on it.
+# Prices this close to a mean, relative to their size, are on it.
 _TOLERANCE = 1e-12
 
 
@@ -29,16 +29,10 @@ def bollinger_bands(prices: DataFrame, rows: int = 20, deviations: float = 2.0)
         .where(F.col("row") >= rows)
         .withColumn("middle_band", F.when(width == 0, price).otherwise(F.col("mean")))
     )
-    # A step between two flat levels puts the price exactly on a band, where rounding must not decide.
-    reach = width + _TOLERANCE * F.abs(middle)
-    position = F.when(price > middle + reach, "above").when(price < middle - reach, "below").otherwise("inside")
+    upper, lower = middle + width, middle - width
+    position = F.when(price > upper, "above").when(price < lower, "below").otherwise("inside")
     return measured.select(
-        *PRICE_KEY,
-        price,
-        middle,
-        (middle + width).alias("upper_band"),
-        (middle - width).alias("lower_band"),
-        position.alias("band_position"),
+        *PRICE_KEY, price, middle, upper.alias("upper_band"), lower.alias("lower_band"), position.alias("band_position")
     )
 
 

@@ -9,9 +9,6 @@ WITH frames AS (
 SELECT
     crypto_id, date, price_usd,
     mean AS middle_band, mean + 2 * deviation AS upper_band, mean - 2 * deviation AS lower_band,
-    CASE
-        WHEN price_usd - upper_band > 1e-12 * abs(mean) THEN 'above'
-        WHEN lower_band - price_usd > 1e-12 * abs(mean) THEN 'below'
-        ELSE 'inside'
-    END AS band_position
+    CASE WHEN price_usd > upper_band THEN 'above' WHEN price_usd < lower_band THEN 'below' ELSE 'inside' END
+        AS band_position
 FROM frames

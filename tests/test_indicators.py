@@ -29,9 +29,18 @@ def test_strength_starts_from_plain_means_and_is_then_smoothed(spark):
     assert_same_rows(momentum.relative_strength_index(prices), expected)
 
 
+def test_a_position_follows_the_returned_bands_however_narrow(spark):
+    prices = prices_of(spark, step=[0.7] * 17 + [0.1] * 4, tiny=[1.0] * 19 + [1.000000000001])
+    rows = rolling.bollinger_bands(prices).orderBy("crypto_id", "date").collect()
+    assert (rows[0].band_position, rows[2].band_position) == ("below", "above")
+    for row in rows:
+        is_outside = {"above": row.price_usd > row.upper_band, "below": row.price_usd < row.lower_band}
+        assert is_outside.get(row.band_position, not any(is_outside.values()))
+
+
 def test_a_price_exactly_on_a_band_is_inside(spark):
-    bands = rolling.bollinger_bands(prices_of(spark, a=[0.7] * 17 + [0.1] * 4)).orderBy("date")
-    assert [row.band_position for row in bands.collect()] == ["below", "inside"]
+    (row,) = rolling.bollinger_bands(prices_of(spark, a=[1, 3]), rows=2, deviations=1).collect()
+    assert (row.upper_band, row.band_position) == (3.0, "inside")
 
 
 def test_the_worst_drawdown_is_dated_from_the_first_time_its_peak_was_reached(spark):
