@@ -2,8 +2,8 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import date
-from inspect import getdoc
+from datetime import UTC, date, datetime
+from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +11,16 @@ from quotemill.correlation.watchlists import Watchlists
 from quotemill.market import AsOf
 from quotemill.models import anomalies, direction, segments, volatility
 from quotemill.named_queries import named_queries
-from quotemill.plans import collect, deliveries, end_to_end, load, load_folders, publish, upsert
+from quotemill.operators.versions import price_versions, prices_known_at
+from quotemill.plans import backfill, collect, daily, deliveries, end_to_end, load, load_folders, publish, upsert
 from quotemill.quality.constraints import enforce
+from quotemill.reports.views import select_series
 from quotemill.session import build_session
 from quotemill.sources.feed import Feed
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, scan_folders
 from quotemill.sources.tables import write_dataset
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import FolderTables, MarketTables, Warehouse
 from quotemill.streaming import quotes, responses
 
 Arguments = argparse.Namespace
@@ -28,10 +30,16 @@ STREAMS = {
     "daily-metrics": quotes.DailyMetricStream,
     "weekly-candles": quotes.WeeklyCandleStream,
     "chart-ingest": responses.ChartIngestStream,
+    "market-ingest": responses.MarketIngestStream,
     "collection-health": responses.CollectionHealthStream,
     "endpoint-pairing": responses.EndpointPairingStream,
 }
-STREAMS_WITH_ASSETS = {"market-totals": quotes.MarketTotalStream, "top-movers": quotes.TopMoverStream}
+STREAMS_WITH_ASSETS = {
+    "daily-metrics": quotes.DailyMetricStream,
+    "market-totals": quotes.MarketTotalStream,
+    "top-movers": quotes.TopMoverStream,
+}
+REPORTS = {report.__name__: report for report in (*publish.CATALOGUE, select_series)}
 MODELS = {
     "direction": direction.predict_direction,
     "volatility": volatility.forecast_volatility,
@@ -54,7 +62,7 @@ def run_load(spark: SparkSession, args: Arguments) -> DataFrame:
         feed = Feed(spark, args.feed)
         raw_rows = feed.raw_assets(), feed.raw_quotes()
     else:
-        landing = LandingFolder(spark, args.landing)
+        landing = LandingFolder(spark, args.landing, args.one_line_records)
         raw_rows = landing.read(ASSET_FILE), landing.read(QUOTE_FILE)
     if not args.strict:
         return load.load(*raw_rows, Warehouse(spark, args.tables))
@@ -66,6 +74,8 @@ def run_load(spark: SparkSession, args: Arguments) -> DataFrame:
 def run_load_folders(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load many landing folders at once, each whole or not at all."""
     lines = Feed(spark, args.feed).landing_lines() if args.feed else scan_folders(spark, args.landing)
+    if args.reports:
+        return load_folders.load_and_analyse_folders(lines, args.tables, args.reports)
     return load_folders.load_folders(lines, args.tables)
 
 
@@ -81,20 +91,52 @@ def run_update_assets(spark: SparkSession, args: Arguments) -> DataFrame:
     return warehouse.assets.read()
 
 
+def run_daily(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Apply all outstanding deliveries, and publish the catalogue and a long ranking after each."""
+    updates = Feed(spark, args.feed).quote_updates()
+    return daily.run_daily_updates(Warehouse(spark, args.tables), updates, args.output, args.ranking_days)
+
+
+def run_backfill(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fill the missing days of the stored prices from landed chart responses."""
+    days = backfill.backfill(Warehouse(spark, args.tables), Feed(spark, args.feed).api_responses())
+    return _saved(days, args.output, "missing_days")
+
+
+def run_versions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write every version of each daily price with the time in which it was the known one."""
+    return write_dataset(price_versions(Feed(spark, args.feed).raw_quotes()), args.versions, "price_versions")
+
+
+def run_known_at(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the daily prices as they were known at an instant, from what `versions` wrote."""
+    prices = prices_known_at(spark.read.parquet(f"{args.versions}/price_versions"), args.instant)
+    return _saved(prices, args.output, "known_prices")
+
+
 def run_analyse(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write the three summaries and six chart datasets."""
-    runs = Feed(spark, args.feed).collection_runs() if args.feed else None
-    return publish.publish_analysis(Warehouse(spark, args.tables), args.output, runs)
+    """Write the three summaries and six chart datasets, for a list of assets or for the whole market."""
+    if args.feed:
+        return publish.publish_analysis(_tables(spark, args), args.output, Feed(spark, args.feed).collection_runs())
+    ids = spark.read.text(args.assets_file) if args.assets_file else args.assets.split(",")
+    datasets = publish.publish_watchlist_analysis(_tables(spark, args), args.output, ids)
+    return publish.summarise(datasets, publish.ANALYSIS_HEADLINES)
 
 
 def run_catalogue(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the ten standard reports for one reporting date."""
-    return publish.publish_catalogue(Warehouse(spark, args.tables), args.output, args.as_of)
+    return publish.publish_catalogue(_tables(spark, args), args.output, args.as_of)
+
+
+def run_report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give one report of the stored tables, with parameters of your own."""
+    report = REPORTS[args.name]
+    return _saved(report(_tables(spark, args).market(), **parameters_for(report, args.set)), args.output, args.name)
 
 
 def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a Spark SQL statement on the stored tables and views."""
-    return _saved(publish.run_sql(Warehouse(spark, args.tables), args.statement), args.output, "result")
+    return _saved(publish.run_sql(_tables(spark, args), args.statement), args.output, "result")
 
 
 def run_panel(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -116,10 +158,10 @@ def run_train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in an inbox."""
-    if args.job in STREAMS:
+    if args.tables and args.job in STREAMS_WITH_ASSETS:
+        job = STREAMS_WITH_ASSETS[args.job](spark, args.output, Warehouse(spark, args.tables).current_assets)
+    elif args.job in STREAMS:
         job = STREAMS[args.job](spark, args.output)
-    elif args.tables:
-        job = STREAMS_WITH_ASSETS[args.job](spark, args.output, Warehouse(spark, args.tables).market().assets)
     else:
         raise SystemExit(f"{args.job} needs --tables for the asset table")
     job.start(args.inbox, args.every, args.max_files, args.state_partitions).awaitTermination()
@@ -128,7 +170,8 @@ def run_stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one named query straight on a feed folder."""
-    return _saved(named_queries()[args.name](spark, args.feed), args.output, args.name)
+    query = named_queries()[args.name]
+    return _saved(query(spark, args.feed, **parameters_for(query, args.set)), args.output, args.name)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -154,25 +197,50 @@ def build_parser() -> argparse.ArgumentParser:
     def add_as_of(to: argparse.ArgumentParser) -> None:
         to.add_argument("--as-of", type=reporting_date, default="today", help="YYYY-MM-DD, today (default) or latest")
 
+    def add_output(to: argparse.ArgumentParser) -> None:
+        to.add_argument("--output", help="also write the result here")
+
+    def add_parameters(to: argparse.ArgumentParser) -> None:
+        to.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, like days=90")
+        add_output(to)
+
+    def reading(name: str, run: Callable, /, *positionals: str, **choices: Sequence[str]) -> argparse.ArgumentParser:
+        added = command(name, run, "tables", *positionals, **choices)
+        added.add_argument("--folder", help="for tables from load-folders: the folder_id to read")
+        return added
+
     command("collect", run_collect, "feed", "landing")
 
     loading = command("load", run_load, "tables")
     add_source(loading, "a folder with the two CSV landing files")
     loading.add_argument("--strict", action="store_true", help="fail instead of setting bad rows aside")
+    loading.add_argument("--one-line-records", action="store_true", help="split large files; refuse quoted line breaks")
+
+    folders = command("load-folders", run_load_folders, "tables")
+    add_source(folders, "a folder of landing folders")
+    folders.add_argument("--reports", help="also write each loaded folder's three summaries here")
 
-    add_source(command("load-folders", run_load_folders, "tables"), "a folder of landing folders")
     command("update-prices", run_update_prices, "feed", "tables")
     command("update-assets", run_update_assets, "feed", "tables")
+    updating = command("daily", run_daily, "feed", "tables", "output")
+    updating.add_argument("--ranking-days", type=int, default=90, help="the period of the long ranking")
+    add_output(command("backfill", run_backfill, "feed", "tables"))
+
+    command("versions", run_versions, "feed", "versions")
+    add_output(known_at := command("known-at", run_known_at, "versions"))
+    known_at.add_argument("instant", type=instant, help="like 2025-01-31T18:00, in UTC unless it has an offset")
 
-    analysing = command("analyse", run_analyse, "tables", "output")
-    analysing.add_argument("--feed", help="correlate within this feed's collection runs, not across all assets")
+    correlated = reading("analyse", run_analyse, "output").add_mutually_exclusive_group(required=True)
+    correlated.add_argument("--assets", metavar="ID,ID,...", help="analyse these assets as one market")
+    correlated.add_argument("--assets-file", help="the same, from a text file with an id on each line")
+    correlated.add_argument("--feed", help="analyse the whole market, correlating within this feed's collection runs")
 
-    add_as_of(command("catalogue", run_catalogue, "tables", "output"))
-    command("sql", run_sql, "tables", "statement").add_argument("--output", help="also write the result here")
+    add_as_of(reading("catalogue", run_catalogue, "output"))
+    add_parameters(reading("report", run_report, name=list(REPORTS)))
+    add_output(reading("sql", run_sql, "statement"))
 
-    panel = command("panel", run_panel, "feed", "tables")
+    add_output(panel := command("panel", run_panel, "feed", "tables"))
     panel.add_argument("run_id", type=int)
-    panel.add_argument("--output", help="also write the result here")
 
     running = command("run", run_all, "feed", "output")
     add_as_of(running)
@@ -180,14 +248,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("train", run_train, "tables", "output", model=list(MODELS))
 
-    streaming = command("stream", run_stream, "inbox", "output", job=[*STREAMS, *STREAMS_WITH_ASSETS])
-    streaming.add_argument("--tables", help=f"the stored tables, for {' and '.join(STREAMS_WITH_ASSETS)}")
+    streaming = command("stream", run_stream, "inbox", "output", job=list(STREAMS | STREAMS_WITH_ASSETS))
+    streaming.add_argument("--tables", help=f"where the asset table is, for {', '.join(STREAMS_WITH_ASSETS)}")
     streaming.add_argument("--every", help="keep running and look for files at this interval, like '5 minutes'")
     streaming.add_argument("--max-files", type=int, help="the most files to take into one batch")
-    streaming.add_argument("--state-partitions", type=int, help="fixed at the first start; by default one per core")
+    streaming.add_argument("--state-partitions", type=int, help="fixed at first start; default: the shuffle width")
 
     querying = command("query", run_query, "feed", name=list(named_queries()))
-    querying.add_argument("--output", help="also write the result here")
+    add_parameters(querying)
     querying.epilog = "\n".join(f"{name:30}{getdoc(query)}" for name, query in named_queries().items())
     return parser
 
@@ -196,10 +264,31 @@ def reporting_date(text: str) -> AsOf:
     return text if text in ("today", "latest") else date.fromisoformat(text)
 
 
+def instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
+def parameters_for(function: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """The values of `name=value` texts, each read as the type that `function` declares for it."""
+    readers = {int: int, float: float, str: str, AsOf: reporting_date}
+    declared = {name: it for name, it in signature(function).parameters.items() if it.annotation in readers}
+    declared.pop("feed_dir", None)
+    given = {name: value for name, _, value in (assignment.partition("=") for assignment in assignments)}
+    required = {name for name, parameter in declared.items() if parameter.default is parameter.empty}
+    if not required <= given.keys() <= declared.keys():
+        raise SystemExit(f"{function.__name__} takes --set for: {', '.join(declared) or 'nothing'}")
+    return {name: readers[declared[name].annotation](value) for name, value in given.items()}
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
     args.run(spark or build_session(), args).show(args.show, truncate=40)
 
 
+def _tables(spark: SparkSession, args: Arguments) -> MarketTables:
+    return FolderTables(spark, args.tables, args.folder) if args.folder else Warehouse(spark, args.tables)
+
+
 def _saved(result: DataFrame, output: str | None, name: str) -> DataFrame:
     return write_dataset(result, output, name) if output else result

@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Correlations are computed this many at a time, which bounds memory and stays near the CPU cache.
-_STRIP_CELLS = 1 << 20
+# Series are multiplied so many by so many at a time, which bounds memory and stays near the CPU cache.
+_SQUARE_SIDE = 512
 # Peers are ranked by their correlation to nine places, so that rounding noise does not order copies.
 RANKING_SCALE = 1e9
+_NO_PEER = -(2**62)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -43,17 +44,20 @@ class Tile:
     def take(self, column: str, members: np.ndarray) -> pa.Array:
         return self.series[column].take(members).combine_chunks()
 
-    def strips(self, both_ways: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """`(rows, columns, correlations)` for the left block against the right, and on request the reverse."""
-        sides = [(self.left, self.right)]
-        if both_ways and not self.is_diagonal:
-            sides.append((self.right, self.left))
-        for members, columns in sides:
-            if len(columns):
-                others, height = self.units[columns].T, max(_STRIP_CELLS // len(columns), 1)
-                for start in range(0, len(members), height):
-                    rows = members[start : start + height]
-                    yield rows, columns, self.units[rows] @ others
+    def squares(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """`(rows, columns, correlations)` that cover each pair once, or twice where `rows is columns`."""
+        lefts = _in_runs(self.left)
+        for number, rows in enumerate(lefts):
+            own = self.units[rows]
+            for columns in lefts[number:] if self.is_diagonal else _in_runs(self.right):
+                yield rows, columns, own @ self.units[columns].T
+
+    def squares_both_ways(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """As `squares`, with every ordered pair once. The mirror image of a square is not multiplied again."""
+        for rows, columns, correlations in self.squares():
+            yield rows, columns, correlations
+            if rows is not columns:
+                yield columns, rows, correlations.T
 
     def pairs(self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """`(smaller member, greater member, correlation)` for each pair at or above `threshold`.
@@ -62,10 +66,10 @@ class Tile:
         """
         is_hashed = "earlier_buckets" in self.series.column_names
         earlier_bands = as_matrix(self.series["earlier_buckets"]).T if is_hashed else []
-        for rows, columns, correlations in self.strips(both_ways=False):
+        for rows, columns, correlations in self.squares():
             cells = np.flatnonzero(correlations >= threshold)
             a, b = rows[cells // len(columns)], columns[cells % len(columns)]
-            is_new = a < b if self.is_diagonal else np.full(len(cells), True)
+            is_new = a < b if rows is columns else np.full(len(cells), True)
             for buckets in earlier_bands:
                 is_new &= buckets[a] != buckets[b]
             a, b = a[is_new], b[is_new]
@@ -83,7 +87,7 @@ def on_arrow_batches(kernel: Callable[[Tile], Iterator[dict]]) -> Callable:
 def all_cells(tile: Tile) -> Iterator[dict]:
     """The tile's part of a run's correlation matrix, null wherever either series does not vary."""
     is_flat = ~tile.units.any(axis=1)
-    for rows, columns, correlations in tile.strips(both_ways=True):
+    for rows, columns, correlations in tile.squares_both_ways():
         a, b = np.repeat(rows, len(columns)), np.tile(columns, len(rows))
         cells = np.where(a == b, 1.0, correlations.ravel().clip(-1, 1))
         yield {
@@ -98,21 +102,31 @@ def all_cells(tile: Tile) -> Iterator[dict]:
 
 
 def best_peers(tile: Tile, count: int) -> Iterator[dict]:
-    """Each series' `count` best peers in the tile. `argmax` takes the first of equals, the smallest id."""
-    for rows, columns, correlations in tile.strips(both_ways=True):
-        each_row = np.arange(len(rows))
-        scores = np.rint(correlations * RANKING_SCALE)
-        if tile.is_diagonal:
-            scores[each_row, rows] = -np.inf
-        picks = np.empty((len(rows), min(count, len(columns) - tile.is_diagonal)), dtype=np.int64)
-        for place in range(picks.shape[1]):
-            picks[:, place] = scores.argmax(axis=1)
-            scores[each_row, picks[:, place]] = -np.inf
-        yield {
-            "crypto_id": tile.take("crypto_id", np.repeat(rows, picks.shape[1])),
-            "peer_id": tile.take("crypto_id", columns[picks.ravel()]),
-            "correlation": np.take_along_axis(correlations, picks, axis=1).ravel().clip(-1, 1),
-        }
+    """Each series' `count` best peers in the tile, but none below its `floor`, if the series have one.
+
+    A peer's key has its score in the high half and its number taken off, so the smaller id wins a tie.
+    """
+    best = np.full((len(tile.units), count), _NO_PEER)
+    has_floor = "floor" in tile.series.column_names
+    needed = tile.series["floor"].fill_null(-1).to_numpy().copy() if has_floor else np.full(len(best), -1.0)
+    for rows, columns, correlations in tile.squares_both_ways():
+        # The margin lets through what ties with the needed correlation once both are rounded.
+        reaches = correlations >= needed[rows, None] - 2 / RANKING_SCALE
+        if rows is columns:
+            np.fill_diagonal(reaches, False)
+        gaining = np.flatnonzero(reaches.any(axis=1))
+        members = rows[gaining]
+        keys = (np.rint(correlations[gaining] * RANKING_SCALE).astype(np.int64) << 32) - columns
+        offered = np.hstack([best[members], np.where(reaches[gaining], keys, _NO_PEER - 1 - columns)])
+        best[members] = np.partition(offered, -count, axis=1)[:, -count:]
+        needed[members] = np.maximum(needed[members], (best[members, 0] >> 32) / RANKING_SCALE)
+    members, places = np.nonzero(best > _NO_PEER)
+    peers = -best[members, places] & 0xFFFFFFFF
+    yield {
+        "crypto_id": tile.take("crypto_id", members),
+        "peer_id": tile.take("crypto_id", peers),
+        "correlation": np.einsum("ij,ij->i", tile.units[members], tile.units[peers]).clip(-1, 1),
+    }
 
 
 def spanning_links(tile: Tile, threshold: float) -> Iterator[dict]:
@@ -145,3 +159,7 @@ def strong_pairs(tile: Tile, threshold: float) -> Iterator[dict]:
             "crypto_id_b": tile.take("crypto_id", b),
             "correlation": correlations,
         }
+
+
+def _in_runs(members: np.ndarray) -> list[np.ndarray]:
+    return [members[start : start + _SQUARE_SIDE] for start in range(0, len(members), _SQUARE_SIDE)]

@@ -28,6 +28,8 @@ from quotemill.runtime import checkpoint
 
 DEFAULT_HASHING = Hashing()
 
+_CANDIDATES = "crypto_id STRING, peer_id STRING, correlation DOUBLE"
+
 
 def recent_returns(market: Market, days: int = 90) -> DataFrame:
     """`(crypto_id, returns)`: each asset's last `days` daily changes, with prices carried over gaps.
@@ -48,17 +50,42 @@ def recent_returns(market: Market, days: int = 90) -> DataFrame:
 
 
 def correlated_peers(series: DataFrame, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each series' `count` most correlated others. Ties to nine places go to the smaller id."""
-    candidates = apply_to_tiles(
-        series,
-        blocks_for_market(series, block_size),
-        partial(kernels.best_peers, count=count),
-        "crypto_id STRING, peer_id STRING, correlation DOUBLE",
-    )
-    score = F.rint(F.col("correlation") * kernels.RANKING_SCALE)
-    rank = F.row_number().over(Window.partitionBy("crypto_id").orderBy(score.desc(), "peer_id"))
-    ranked = candidates.select("crypto_id", rank.alias("peer_rank"), "peer_id", "correlation")
-    return ranked.where(F.col("peer_rank") <= count)
+    """Each series' `count` most correlated others. Ties to nine places go to the smaller id.
+
+    A market of more than one block is first thinned, which changes no row. Of identical series, only the
+    `count + 1` smallest ids can be anyone's peers, and the rest have the same peers as the last of those.
+    """
+    if series.count() <= block_size:
+        return _best(peer_candidates(series, count, block_size), count)
+
+    series = series.withColumn("shape", F.sha2(F.col("returns").cast("string"), 256))
+    place = F.row_number().over(Window.partitionBy("shape").orderBy("crypto_id"))
+    distinct = checkpoint(series.withColumn("place", place).where(F.col("place") <= count + 1))
+    floored = with_peer_floor(distinct.select("crypto_id", "returns"), count, block_size)
+    peers = checkpoint(_best(peer_candidates(floored, count, block_size), count))
+
+    peer_list = F.collect_list(F.struct("peer_rank", "peer_id", "correlation")).alias("peers")
+    lenders = distinct.where(F.col("place") == count + 1).join(peers, "crypto_id")
+    lent = lenders.groupBy("shape", F.col("crypto_id").alias("lender")).agg(peer_list)
+    copies = salted_lookup(series.drop("returns"), lent, ["shape"], spread_by="crypto_id")
+    return peers.unionByName(copies.where(F.col("crypto_id") > F.col("lender")).select("crypto_id", F.inline("peers")))
+
+
+def peer_candidates(series: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each series' best peers in every tile, among which are its best of all."""
+    kernel = partial(kernels.best_peers, count=count)
+    return apply_to_tiles(series, blocks_for_market(series, block_size), kernel, _CANDIDATES)
+
+
+def with_peer_floor(series: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Add `floor`, a correlation that `count` others are known to reach, so that tiles return nothing weaker.
+
+    It comes from one band of hashing, in whose buckets good peers are likelier than in a block.
+    """
+    kernel, hashing = partial(kernels.best_peers, count=count), Hashing(bucket_size=block_size)
+    nearby = _best(hashing.apply_to_buckets(series, 1.0, kernel, _CANDIDATES, block_size), count)
+    floors = nearby.where(F.col("peer_rank") == count).select("crypto_id", F.col("correlation").alias("floor"))
+    return checkpoint(series.join(floors, "crypto_id", "left"))
 
 
 def correlation_clusters(
@@ -130,3 +157,10 @@ def factor_loadings(series: DataFrame) -> DataFrame:
         clamp(exposure("returns"), -1.0, 1.0).alias("loading"),
         F.lit(float(eigenvalues[-1]) / count).alias("explained_share"),
     )
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    score = F.rint(F.col("correlation") * kernels.RANKING_SCALE)
+    rank = F.row_number().over(Window.partitionBy("crypto_id").orderBy(score.desc(), "peer_id"))
+    ranked = candidates.select("crypto_id", rank.alias("peer_rank"), "peer_id", "correlation")
+    return ranked.where(F.col("peer_rank") <= count)

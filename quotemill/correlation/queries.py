@@ -31,6 +31,11 @@ def return_correlation(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _watchlists(spark, feed_dir).return_correlation()
 
 
+def portfolio_risk(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each run's assets as an equally weighted portfolio, with each one's share of its risk."""
+    return _watchlists(spark, feed_dir).portfolio_risk()
+
+
 def correlated_peers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every asset's five most correlated others over the last 90 days."""
     return market_wide.correlated_peers(_recent_returns(spark, feed_dir))

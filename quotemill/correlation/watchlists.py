@@ -4,7 +4,9 @@ An asset's history travels as one row of arrays, which the calendar bounds. Join
 one asset may be on most watch lists, and one list may be far longer than the rest.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from quotemill.correlation import kernels
 from quotemill.correlation.tiles import BLOCK_SIZE, apply_to_tiles
 from quotemill.functions.arrays import daily_changes, let
+from quotemill.functions.numeric import percent_of, varies
 from quotemill.market import Market
 from quotemill.operators.metrics import packed_histories
 from quotemill.operators.skew import salted_lookup
@@ -24,6 +27,19 @@ class SymbolClash(ValueError):
     """Two tracked assets have the same symbol and a price on the same date, so a panel cell is ambiguous."""
 
 
+def column_names(symbols: Sequence[str]) -> list[str]:
+    """The symbols as column names, which must differ from each other and from `date` in more than case.
+
+    A symbol whose name is taken gets the first free one of `<symbol>_2`, `<symbol>_3` and so on.
+    """
+    plain, taken, names = {symbol.casefold() for symbol in symbols}, {"date", ""}, []
+    for symbol in symbols:
+        numbered = (name for number in count(2) if (name := f"{symbol}_{number}").casefold() not in plain)
+        names.append(next(name for name in chain([symbol], numbered) if name.casefold() not in taken))
+        taken.add(names[-1].casefold())
+    return names
+
+
 class Watchlists:
     """The series of each run: the distinct ids in its `cryptos` that are known assets with prices.
 
@@ -81,16 +97,14 @@ class Watchlists:
         blanks = F.transform(unpriced, lambda symbol: F.struct(symbol.alias("symbol"), no_price))
         return rows.select("run_id", "date", "symbols", F.sort_array(F.concat("cells", blanks)).price.alias("prices"))
 
-    def wide_panel(self, run_id: int = 0, max_symbols: int = 1000) -> DataFrame:
-        """One run's panel with a price column per symbol. Wider ones are refused: use `panels` for those."""
+    def wide_panel(self, run_id: int = 0) -> DataFrame:
+        """One run's panel with a price column per symbol, however many, named as by `column_names`."""
         run = self if self._runs is None else Watchlists(self._market, self._runs.where(F.col("run_id") == run_id))
         if clash := run.symbol_clashes().first():
             raise SymbolClash(f"Run {run_id} has two prices for {clash.symbol!r} on {clash.first_clash}")
-        symbols = [row.symbol for row in run.series.select("symbol").distinct().orderBy("symbol").take(max_symbols + 1)]
-        if len(symbols) > max_symbols:
-            raise ValueError(f"Run {run_id} tracks more than {max_symbols} symbols")
-        columns = (F.col("prices")[index].alias(symbol) for index, symbol in enumerate(symbols))
-        return run.panels().orderBy("date").select("date", *columns)
+        symbols = sorted(row.symbol for row in run.series.select("symbol").distinct().collect())
+        prices = (f"prices[{index}]" for index in range(len(symbols)))
+        return run.panels().orderBy("date").selectExpr("date", *prices).toDF("date", *column_names(symbols))
 
     def aligned_returns(self) -> DataFrame:
         """Every series' fractional returns on its run's common calendar.
@@ -113,6 +127,33 @@ class Watchlists:
             group=["run_id"],
         )
 
+    def portfolio_risk(self) -> DataFrame:
+        """Each run's series held in equal weights: the portfolio's return and volatility, and each one's part in it.
+
+        Figures are daily, in percent, over the dates of `aligned_returns`; a run needs two of them. A share of risk is
+        the covariance with the portfolio over its variance, so it takes one pass and no matrix of pairs.
+        """
+        vectors = self._return_vectors().where(F.size("calendar") > 1)
+        series = checkpoint(vectors.select("run_id", "crypto_id", "series_count", "returns"))
+        portfolios = (
+            series.select("run_id", F.posexplode("returns").alias("day", "own"))
+            .groupBy("run_id", "day")
+            .agg(F.avg(F.col("own") * 100).alias("pooled"))
+            .groupBy("run_id")
+            .agg(F.sort_array(F.collect_list(F.struct("day", "pooled"))).pooled.alias("pooled"))
+        )
+        days = salted_lookup(series, portfolios, ["run_id"], spread_by="crypto_id").select(
+            "run_id", "crypto_id", "series_count", F.inline(F.arrays_zip("returns", "pooled")).alias("own", "pooled")
+        )
+        own, weighted_variance = F.col("own") * 100, F.max("series_count") * F.var_samp("pooled")
+        return days.groupBy("run_id", "crypto_id").agg(
+            F.count("*").alias("observations"),
+            F.stddev_samp(own).alias("asset_volatility"),
+            F.avg("pooled").alias("portfolio_return"),
+            F.stddev_samp("pooled").alias("portfolio_volatility"),
+            F.when(varies("pooled"), percent_of(F.covar_samp(own, "pooled"), weighted_variance)).alias("risk_share_pct"),
+        )
+
     def _return_vectors(self) -> DataFrame:
         """The series with their run's `calendar` and `series_count`, and one of their `returns` per date."""
 

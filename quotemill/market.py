@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numeric import percent_difference, percent_of
 from quotemill.operators.cleaning import daily_prices, has_price
 from quotemill.operators.metrics import daily_metrics, with_metrics
-from quotemill.operators.skew import fits_broadcast
+from quotemill.operators.skew import fits_broadcast, selector
 from quotemill.runtime import checkpoint
 from quotemill.schemas import ASSETS, METRICS, PRICE_KEY
 
@@ -74,7 +74,12 @@ class Market:
 
     def prices_of(self, assets: DataFrame) -> DataFrame:
         """The prices of just `assets`, which has one row per `crypto_id`, with its other columns."""
-        return self.prices.join(assets, "crypto_id")
+        return selector(assets.select("crypto_id"))(self.prices).join(assets, "crypto_id")
+
+    def restricted_to(self, ids: DataFrame) -> "Market":
+        """The market as if only the assets whose `crypto_id` is in `ids` existed, with its own latest date."""
+        only = selector(self.assets.select("crypto_id").join(ids, "crypto_id", "left_semi"))
+        return Market(only(self.assets), only(self.prices), only(self.metrics))
 
     def named(self, facts: DataFrame) -> DataFrame:
         """`facts` with their asset's symbol and name. Facts of unknown assets are dropped."""
@@ -131,7 +136,5 @@ class RawMarket(Market):
         """Few assets are picked out before the cleaning. Shuffling raw quotes by asset would meet hot keys."""
         assets = checkpoint(assets)
         ids = assets.select("crypto_id")
-        if not fits_broadcast(ids):
-            return super().prices_of(assets)
-        quotes = self._raw_quotes.join(F.broadcast(ids), "crypto_id", "left_semi")
-        return daily_prices(quotes).join(assets, "crypto_id")
+        prices = daily_prices(selector(ids)(self._raw_quotes)) if fits_broadcast(ids) else self.prices
+        return prices.join(assets, "crypto_id")

@@ -1,14 +1,17 @@
 """Keeping joins and heavy per-row work balanced, whatever the size and skew of their input."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import ColumnOrName
 from quotemill.runtime import checkpoint, shuffle_width
+from quotemill.sources import files
 
 BROADCAST_LIMIT_BYTES = 32 << 20
+PUSHED_KEYS_LIMIT = 200
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -47,7 +50,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def spread_few_files(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
-    """Spread an input of fewer files than cores before costly per-row work. Others are left as they are."""
+def selector(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows whose value in the one column of `keys` is among them.
+
+    A few keys become a predicate, by which scans skip files and row groups. More are joined.
+    """
+    (name,) = keys.columns
+    keys = checkpoint(keys)
+    if len(few := keys.take(PUSHED_KEYS_LIMIT + 1)) <= PUSHED_KEYS_LIMIT:
+        is_wanted = F.col(name).isin([row[name] for row in few])
+        return lambda rows: rows.where(is_wanted)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return lambda rows: rows.join(wanted, name, "left_semi")
+
+
+def scan_tasks(rows: DataFrame, at_most: int) -> int:
+    """About how many tasks read the files under `rows`, large ones being split, counted up to `at_most`."""
+    spark, paths = rows.sparkSession, rows.inputFiles()
+    if len(paths) >= at_most:
+        return at_most
+    return min(at_most, sum(math.ceil(files.file_size(spark, path) / files.split_bytes(spark)) for path in paths))
+
+
+def spread_narrow_scan(rows: DataFrame, spread_by: ColumnOrName) -> DataFrame:
+    """Spread an input that is read by fewer tasks than cores before costly per-row work. Others stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, spread_by) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, spread_by) if 0 < scan_tasks(rows, cores) < cores else rows

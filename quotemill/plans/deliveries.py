@@ -4,19 +4,34 @@ A delivery is finished when the ledger has its row. Everything before that can b
 effect, so a restart simply begins again with the first delivery that the ledger lacks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import has_price
 from quotemill.plans.upsert import merge_updates
 from quotemill.runtime import run_together
+from quotemill.sources.tables import dates_in
 from quotemill.sources.warehouse import Warehouse
 
 
-def apply_outstanding(warehouse: Warehouse, updates: DataFrame, refresh: bool = True) -> DataFrame:
-    """Apply every unfinished delivery, with `refresh` to the metrics as well, and return the ledger."""
-    for batch_no in outstanding_batches(warehouse, updates):
+def apply_outstanding(
+    warehouse: Warehouse,
+    updates: DataFrame,
+    refresh: bool = True,
+    before_recording: Callable[[int], None] | None = None,
+) -> DataFrame:
+    """Apply every unfinished delivery, with `refresh` to the metrics as well, and return the ledger.
+
+    `before_recording` is a last step for each delivery's number, which must be safe to repeat.
+    """
+    if not (owed := outstanding_batches(warehouse, updates)) and refresh:
+        warehouse.history.refresh_metrics()
+    for batch_no in owed:
         apply_delivery(warehouse, updates, batch_no, refresh)
+        if before_recording:
+            before_recording(batch_no)
         record_delivery(warehouse, updates, batch_no)
     return warehouse.delivery_ledger.read().orderBy("batch_no")
 
@@ -38,19 +53,19 @@ def apply_delivery(warehouse: Warehouse, updates: DataFrame, batch_no: int, refr
 
 
 def record_delivery(warehouse: Warehouse, updates: DataFrame, batch_no: int) -> None:
-    """Enter an applied delivery in the ledger.
+    """Enter an applied delivery in the ledger, reading only the dates that it has quotes for.
 
     Its new keys are counted by the mark that they carry in the table. Comparing row counts before and
     after would go wrong when a stopped attempt had already stored some of them.
     """
-    received = updates.where(F.col("batch_no") == batch_no).select(has_price().alias("is_priced"))
-    stored = warehouse.prices.read().select("date", "first_batch_no")
-    entry = received.unionByName(stored, allowMissingColumns=True).agg(
+    delivery = updates.where(F.col("batch_no") == batch_no)
+    inserted = warehouse.prices.read(dates_in(delivery)).select("first_batch_no").where(F.col("first_batch_no") == batch_no)
+    entry = delivery.select(has_price().alias("is_priced")).unionByName(inserted, allowMissingColumns=True).agg(
         F.lit(batch_no).alias("batch_no"),
         F.count("is_priced").alias("rows_received"),
         F.count_if(~F.col("is_priced")).alias("rows_rejected"),
-        F.count_if(F.col("first_batch_no") == batch_no).alias("keys_inserted"),
-        F.count("date").alias("table_rows"),
-        F.max("date").alias("max_date"),
+        F.count("first_batch_no").alias("keys_inserted"),
+        F.lit(warehouse.prices.count()).cast("long").alias("table_rows"),
+        F.lit(max(warehouse.prices.dates(), default=None)).cast("date").alias("max_date"),
     )
     warehouse.delivery_ledger.put(batch_no, entry)

@@ -14,7 +14,7 @@ from quotemill.reports.views import expose_to_sql
 from quotemill.runtime import cached, checkpoint, run_together
 from quotemill.schemas import PRICE_KEY
 from quotemill.sources.tables import write_dataset
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import Warehouse, writing_tables
 
 
 def load(
@@ -26,15 +26,17 @@ def load(
     that have prices but no asset. The tables and both views are then available to SQL.
     """
     created_at = created_at or datetime.now(UTC)
-    assets, prices = cleaning.latest_descriptions(raw_assets), by_asset(cleaning.daily_prices(raw_quotes))
-    with cached(prices):
+    descriptions, quotes = cleaning.latest_descriptions(raw_assets), by_asset(cleaning.daily_prices(raw_quotes))
+    with cached(descriptions) as assets, cached(quotes) as prices:
         enforce(market_violations(assets, prices))
-        with warehouse.reloading():
+        warehouse.claim()
+        orphans = Market(assets, prices.join(assets, "crypto_id", "left_anti"))
+        with writing_tables(warehouse.spark, warehouse.folder):
             rejected_assets, rejected_quotes, *_ = run_together(
                 warehouse.spark,
                 lambda: write_dataset(raw_assets.where(~cleaning.has_names()), warehouse.folder, "rejected_assets"),
                 lambda: write_dataset(raw_quotes.where(~cleaning.has_price()), warehouse.folder, "rejected_quotes"),
-                lambda: write_dataset(orphan_facts(Market(assets, prices)), warehouse.folder, "orphan_facts"),
+                lambda: write_dataset(orphan_facts(orphans), warehouse.folder, "orphan_facts"),
                 lambda: warehouse.replace_assets(assets, created_at),
                 lambda: store_history(warehouse, prices, created_at),
             )
@@ -75,8 +77,10 @@ def by_asset(prices: DataFrame) -> DataFrame:
 def store_history(warehouse: Warehouse, prices: DataFrame, created_at: datetime | None = None) -> None:
     """Replace the price table by `prices`, and the metric table by their metrics."""
     created_at = created_at or datetime.now(UTC)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace_prices(prices, created_at),
-        lambda: warehouse.metrics.replace(cleaning.stamp(daily_metrics(prices), created_at)),
-    )
+    # The writer samples its rows before it sorts them by date, which would run the windows twice.
+    with cached(daily_metrics(prices)) as metrics:
+        run_together(
+            warehouse.spark,
+            lambda: warehouse.replace_prices(prices, created_at),
+            lambda: warehouse.metrics.replace(cleaning.stamp(metrics, created_at)),
+        )

@@ -1,17 +1,20 @@
 """The strict load of many landing folders at once: each is stored whole or refused whole."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import as_price_rows, keep_last
 from quotemill.operators.metrics import daily_metrics
+from quotemill.plans.publish import ANALYSIS_HEADLINES
 from quotemill.quality.constraints import market_violations
+from quotemill.reports import per_folder
 from quotemill.runtime import checkpoint, run_together
 from quotemill.schemas import ASSETS, PRICE_KEY
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, problem_lines, read_headers, read_lines
 from quotemill.sources.tables import write_dataset
+from quotemill.sources.warehouse import FolderTables, writing_tables
 
 # Grounds for refusing a folder. The first that applies is its status.
 REFUSALS = MISSING_FILE, UNREADABLE, CONSTRAINT = "missing_file", "unreadable", "constraint"
@@ -26,30 +29,69 @@ def load_folders(lines: DataFrame, output: str) -> DataFrame:
     `cryptocurrencies`, `price_history` and `metrics` under `output` have a `folder_id` column rather than
     a directory per folder, since folders are many and mostly small. `refusals` records every fault of a
     refused folder, and `rejected_lines` the lines that could not be read.
+
+    Files that `collect` wrote follow the order that they record. They have a description for every fetch of an
+    asset, of which the newest counts. An `output` with the tables of another job is left alone.
     """
+    spark = lines.sparkSession
+    FolderTables(spark, output).claim()
     asset_lines, quote_lines = run_together(
-        lines.sparkSession,
+        spark,
         lambda: checkpoint(read_lines(lines, ASSET_FILE)),
         lambda: checkpoint(read_lines(lines, QUOTE_FILE)),
     )
-    is_readable = F.col("problem").isNull()
-    assets = asset_lines.where(is_readable).withColumnRenamed("id", "crypto_id").select("folder_id", *ASSETS.names)
-    quotes = as_price_rows(quote_lines.where(is_readable), "folder_id", "line_id")
-    prices = keep_last(quotes, ["folder_id", *PRICE_KEY], "line_id").drop("line_id")
+    is_readable, order = F.col("problem").isNull(), "arrival" if "arrival" in quote_lines.columns else "line_id"
+    assets = _newest_fetches(asset_lines.where(is_readable).withColumnRenamed("id", "crypto_id"))
+    quotes = as_price_rows(quote_lines.where(is_readable), "folder_id", order)
+    prices = keep_last(quotes, ["folder_id", *PRICE_KEY], order).drop(order)
     rejected_lines = problem_lines(asset_lines).unionByName(problem_lines(quote_lines))
 
-    # As a written table, the refusals have a known size: Spark broadcasts them, or else splits huge folders.
-    refusals = write_dataset(_refusals(lines, rejected_lines, assets, prices), output, "refusals")
-    stored_assets, stored_prices, _ = run_together(
-        lines.sparkSession,
-        lambda: write_dataset(assets.join(refusals, "folder_id", "left_anti"), output, "cryptocurrencies"),
-        lambda: write_dataset(prices.join(refusals, "folder_id", "left_anti"), output, "price_history"),
-        lambda: write_dataset(rejected_lines, output, "rejected_lines"),
-    )
-    stored_metrics = write_dataset(daily_metrics(stored_prices, ["folder_id", "crypto_id"]), output, "metrics")
+    with writing_tables(spark, output):
+        # As a written table, the refusals have a known size: Spark broadcasts them, or else splits huge folders.
+        refusals = write_dataset(_refusals(lines, rejected_lines, assets, prices), output, "refusals")
+        stored_assets, stored_prices, _ = run_together(
+            spark,
+            lambda: write_dataset(assets.join(refusals, "folder_id", "left_anti"), output, "cryptocurrencies"),
+            lambda: write_dataset(prices.join(refusals, "folder_id", "left_anti"), output, "price_history"),
+            lambda: write_dataset(rejected_lines, output, "rejected_lines"),
+        )
+        stored_metrics = write_dataset(daily_metrics(stored_prices, ["folder_id", "crypto_id"]), output, "metrics")
     return _summary(lines, refusals, stored_assets, stored_prices, stored_metrics)
 
 
+def publish_folder_summaries(tables: FolderTables, output: str) -> DataFrame:
+    """Write the three summary reports of every loaded folder, and return each row's symbol and headline `value`."""
+    assets, prices, metrics = tables.read()
+    snapshots = per_folder.latest_snapshots(assets, prices)
+    reports = {
+        "performers_summary": per_folder.performers_summary(snapshots),
+        "volatility_summary": per_folder.volatility_summary(assets, metrics),
+        "dominance_summary": per_folder.dominance_summary(snapshots),
+    }
+
+    def headlines(name: str) -> DataFrame:
+        value = F.col(ANALYSIS_HEADLINES[name]).alias("value")
+        written = write_dataset(reports[name], output, name)
+        return written.select("folder_id", F.lit(name).alias("report"), "place", "symbol", value)
+
+    return reduce(DataFrame.unionByName, run_together(tables.spark, *(partial(headlines, name) for name in reports)))
+
+
+def load_and_analyse_folders(lines: DataFrame, tables: str, output: str) -> DataFrame:
+    """Run `load_folders` into `tables`, and then `publish_folder_summaries` from there into `output`."""
+    load_folders(lines, tables)
+    return publish_folder_summaries(FolderTables(lines.sparkSession, tables), output)
+
+
+def _newest_fetches(assets: DataFrame) -> DataFrame:
+    """An id that repeats in a file without a recorded order stays repeated, and so breaks a rule."""
+    if "arrival" in assets.columns:
+        is_recorded = F.coalesce("arrival.seq", "arrival.response_id").isNotNull()
+        newest = keep_last(assets.where(is_recorded), ["folder_id", "crypto_id"], "arrival")
+        assets = newest.unionByName(assets.where(~is_recorded))
+    return assets.select("folder_id", *ASSETS.names)
+
+
 def _refusals(lines: DataFrame, rejected_lines: DataFrame, assets: DataFrame, prices: DataFrame) -> DataFrame:
     """`(folder_id, status, place, fault)`: each kind of fault, and the file or table that has it."""
 

@@ -1,85 +1,152 @@
 """The reporting jobs: write a set of reports, all from one state of the tables, each to its own folder."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from typing import NamedTuple
+from inspect import signature
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.correlation.watchlists import Watchlists
 from quotemill.functions.dates import WEEK_LABEL_FUNCTION
-from quotemill.market import AsOf
+from quotemill.market import AsOf, Market
 from quotemill.reports import catalogue, charts, summaries
 from quotemill.reports.views import expose_to_sql
-from quotemill.runtime import run_together
+from quotemill.runtime import cached, run_together
 from quotemill.sources.tables import write_dataset
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import MarketTables
+
+# Each report, and its headline: the column whose range a job's summary shows.
+CATALOGUE = {
+    catalogue.top_performers: "performance_30d_pct",
+    catalogue.volatility_ranking: "avg_volatility_30d",
+    catalogue.volume_ranking: "avg_volume_30d_billions",
+    catalogue.market_dominance: "dominance_pct",
+    catalogue.return_distribution: "avg_daily_return_pct",
+    catalogue.weekly_trends: "weekly_range_pct",
+    catalogue.risk_return: "risk_return_ratio",
+    catalogue.moving_average_signal: "vs_ma30_pct",
+    catalogue.market_overview: "total_market_cap_billions",
+    catalogue.top_movers: "change_24h_pct",
+}
+ANALYSIS_HEADLINES = {
+    "performers_summary": "perf_30d",
+    "volatility_summary": "volatilite_moy",
+    "dominance_summary": "dominance_pct",
+    "price_evolution": "price_normalized",
+    "volatility_comparison": "avg_volatility",
+    "return_correlation": "correlation",
+    "dominance_shares": "share_pct",
+    "performance_comparison": "performance_30d",
+    "volume_series": "volume_billions",
+}
+
+
+def publish_catalogue(
+    tables: MarketTables, output: str, as_of: AsOf = "today", ranking_days: Sequence[int] = ()
+) -> DataFrame:
+    """Write the ten standard reports for one reporting date, and summarise each.
+
+    For each of `ranking_days`, such as 90, the top performers over that period are added as `top_performers_90d`.
+    """
+    market = tables.market()
+    as_of = market.resolve(as_of)
+    builders, headlines = {}, {}
+    for report, headline in CATALOGUE.items():
+        dated = {"as_of": as_of} if "as_of" in signature(report).parameters else {}
+        builders[report.__name__], headlines[report.__name__] = partial(report, market, **dated), headline
+    for days in ranking_days:
+        name = f"top_performers_{days}d"
+        builders[name], headlines[name] = partial(catalogue.top_performers, market, days), f"performance_{days}d_pct"
+    summary = summarise(_write_all(market, builders, output), headlines)
+    return summary.select(F.col("dataset").alias("report"), market.day(0, as_of).alias("as_of"), *summary.columns[1:])
 
 
-class Dataset(NamedTuple):
-    """How to build a dataset, and the column whose range the job's summary shows."""
+def publish_analysis(tables: MarketTables, output: str, runs: DataFrame) -> DataFrame:
+    """Write the three summaries and six chart datasets of the whole market, and summarise each.
 
-    build: Callable[[], DataFrame]
-    headline: str
+    A matrix has a cell for every pair, so only the assets of each of the collection `runs` are correlated.
+    """
+    market = tables.market()
+    return summarise(_write_analysis(market, Watchlists(market, runs), output), ANALYSIS_HEADLINES)
 
 
-def publish_catalogue(warehouse: Warehouse, output: str, as_of: AsOf = "today") -> DataFrame:
-    """Write the ten standard reports for one reporting date, and summarise each."""
-    market = warehouse.market()
-    as_of = market.resolve(as_of)
-    reports = {
-        "top_performers": Dataset(partial(catalogue.top_performers, market), "performance_30d_pct"),
-        "volatility_ranking": Dataset(partial(catalogue.volatility_ranking, market, as_of), "avg_volatility_30d"),
-        "volume_ranking": Dataset(partial(catalogue.volume_ranking, market, as_of), "avg_volume_30d_billions"),
-        "market_dominance": Dataset(partial(catalogue.market_dominance, market), "dominance_pct"),
-        "return_distribution": Dataset(partial(catalogue.return_distribution, market, as_of), "avg_daily_return_pct"),
-        "weekly_trends": Dataset(partial(catalogue.weekly_trends, market, as_of), "weekly_range_pct"),
-        "risk_return": Dataset(partial(catalogue.risk_return, market, as_of), "risk_return_ratio"),
-        "moving_average_signal": Dataset(partial(catalogue.moving_average_signal, market, as_of), "vs_ma30_pct"),
-        "market_overview": Dataset(partial(catalogue.market_overview, market), "total_market_cap_billions"),
-        "top_movers": Dataset(partial(catalogue.top_movers, market), "change_24h_pct"),
-    }
-    summary = _publish(warehouse.spark, reports, output)
-    return summary.select(F.col("dataset").alias("report"), market.day(0, as_of).alias("as_of"), *summary.columns[1:])
+def publish_watchlist_analysis(
+    tables: MarketTables, output: str, ids: Sequence[str] | DataFrame
+) -> dict[str, DataFrame]:
+    """Write the same nine datasets as if only the assets with these `ids` existed, and return them by name.
 
+    Order, repeats and nulls among the ids do not matter. Those that are no asset or have no price are listed
+    in `unusable_ids`.
+    """
+    if not isinstance(ids, DataFrame):
+        ids = tables.spark.createDataFrame(pa.table({"crypto_id": pa.array(ids, pa.string())}))
+    ids = ids.toDF("crypto_id").dropna().distinct()
+    market = tables.market().restricted_to(ids)
 
-def publish_analysis(warehouse: Warehouse, output: str, runs: DataFrame | None = None) -> DataFrame:
-    """Write the three summaries and six chart datasets, and summarise each.
+    unpriced = ids.join(market.prices, "crypto_id", "left_anti").join(market.assets, "crypto_id", "left")
+    reason = F.when(F.col("symbol").isNull(), "no_asset").otherwise("no_price")
+    write_dataset(unpriced.select("crypto_id", reason.alias("reason")), output, "unusable_ids")
+    return _write_analysis(market, Watchlists(market), output)
 
-    The assets of each of the collection `runs` are correlated with each other; without runs, all are.
-    """
-    market = warehouse.market()
-    datasets = {
-        "performers_summary": Dataset(partial(summaries.performers_summary, market), "perf_30d"),
-        "volatility_summary": Dataset(partial(summaries.volatility_summary, market), "volatilite_moy"),
-        "dominance_summary": Dataset(partial(summaries.dominance_summary, market), "dominance_pct"),
-        "price_evolution": Dataset(partial(charts.price_evolution, market), "price_normalized"),
-        "volatility_comparison": Dataset(partial(charts.volatility_comparison, market), "avg_volatility"),
-        "return_correlation": Dataset(Watchlists(market, runs).return_correlation, "correlation"),
-        "dominance_shares": Dataset(partial(charts.dominance_shares, market), "share_pct"),
-        "performance_comparison": Dataset(partial(charts.performance_comparison, market), "performance_30d"),
-        "volume_series": Dataset(partial(charts.volume_series, market), "volume_billions"),
-    }
-    return _publish(warehouse.spark, datasets, output)
-
-
-def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
+
+def run_sql(tables: MarketTables, statement: str) -> DataFrame:
     """Run Spark SQL that may name the three stored tables and the two views, and call `week_label(date)`."""
-    expose_to_sql(warehouse.market())
-    warehouse.spark.sql(WEEK_LABEL_FUNCTION)
-    return warehouse.spark.sql(statement)
+    expose_to_sql(tables.market())
+    tables.spark.sql(WEEK_LABEL_FUNCTION)
+    return tables.spark.sql(statement)
+
 
+def summarise(datasets: Mapping[str, DataFrame], headlines: Mapping[str, str]) -> DataFrame:
+    """One row per dataset, even an empty one: its rows, and the nulls and range of its headline."""
 
-def _publish(spark: SparkSession, datasets: Mapping[str, Dataset], output: str) -> DataFrame:
-    def write_and_summarise(name: str, dataset: Dataset) -> DataFrame:
-        return write_dataset(dataset.build(), output, name).agg(
+    def summary(name: str) -> DataFrame:
+        return datasets[name].agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("row_count"),
-            F.count_if(F.col(dataset.headline).isNull()).alias("null_count"),
-            F.min(dataset.headline).alias("min_value"),
-            F.max(dataset.headline).alias("max_value"),
+            F.count_if(F.col(headlines[name]).isNull()).alias("null_count"),
+            F.min(headlines[name]).alias("min_value"),
+            F.max(headlines[name]).alias("max_value"),
         )
 
-    written = run_together(spark, *(partial(write_and_summarise, *item) for item in datasets.items()))
-    return reduce(DataFrame.unionByName, written)
+    return reduce(DataFrame.unionByName, map(summary, headlines))
+
+
+def analysis_headlines(datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """Every row of the nine datasets in one long table: its symbols, its date if any, and its headline `value`."""
+
+    def headline(name: str) -> DataFrame:
+        rows = datasets[name].withColumnsRenamed({"symbol_a": "symbol", "symbol_b": "other_symbol"})
+        labels = (label for label in ("symbol", "other_symbol", "date") if label in rows.columns)
+        return rows.select(F.lit(name).alias("dataset"), *labels, F.col(ANALYSIS_HEADLINES[name]).alias("value"))
+
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(headline, ANALYSIS_HEADLINES))
+    return rows.select("dataset", "symbol", "other_symbol", "date", "value")
+
+
+def _write_analysis(market: Market, watchlists: Watchlists, output: str) -> dict[str, DataFrame]:
+    plain = (
+        summaries.performers_summary,
+        summaries.volatility_summary,
+        summaries.dominance_summary,
+        charts.volatility_comparison,
+        charts.dominance_shares,
+        charts.performance_comparison,
+    )
+    with cached(charts.daily_series(market)) as series:
+        builders = {
+            "return_correlation": watchlists.return_correlation,
+            "price_evolution": partial(series.select, *charts.PRICE_EVOLUTION),
+            "volume_series": partial(series.select, *charts.VOLUME_SERIES),
+            **{dataset.__name__: partial(dataset, market) for dataset in plain},
+        }
+        return _write_all(market, builders, output)
+
+
+def _write_all(market: Market, builders: Mapping[str, Callable[[], DataFrame]], output: str) -> dict[str, DataFrame]:
+    def write(name: str) -> DataFrame:
+        return write_dataset(builders[name](), output, name)
+
+    written = run_together(market.assets.sparkSession, *(partial(write, name) for name in builders))
+    return dict(zip(builders, written, strict=True))

@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import has_price, latest_descriptions
+from quotemill.operators.versions import price_versions
 from quotemill.plans import collect, deliveries, load, publish, upsert
+from quotemill.plans.backfill import backfill
+from quotemill.plans.daily import run_daily_updates
 from quotemill.plans.end_to_end import run_end_to_end
-from quotemill.plans.load_folders import load_folders
-from quotemill.plans.refresh import refresh_starts
+from quotemill.plans.load_folders import load_and_analyse_folders, load_folders
 from quotemill.runtime import cached, scratch_folder
 from quotemill.schemas import ASSETS, METRICS
 from quotemill.sources.feed import Feed
+from quotemill.sources.history import first_dates
 from quotemill.sources.landing_files import LandingFolder
+from quotemill.sources.tables import write_dataset
 from quotemill.sources.warehouse import Warehouse
 
 PRICE_VIEW_PREVIEW = """
@@ -83,11 +87,9 @@ def daily_price_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def incremental_metrics_refresh(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Store prices and metrics, merge all updates, and return the metric rows that were refreshed."""
-    feed, warehouse = Feed(spark, feed_dir), _new_warehouse(spark)
-    with cached(load.by_asset(feed.prices())) as prices:
-        load.store_history(warehouse, prices)
+    warehouse = _stored_history(feed := Feed(spark, feed_dir))
     upsert.apply_updates(warehouse, feed.quote_updates())
-    starts = refresh_starts(feed.quote_updates().where(has_price()))
+    starts = first_dates(feed.quote_updates().where(has_price()), "refresh_from")
     refreshed = warehouse.metrics.read().join(starts, "crypto_id").where(F.col("date") >= F.col("refresh_from"))
     return refreshed.select(*METRICS.names).drop("market_cap_rank")
 
@@ -114,6 +116,50 @@ def resume_interrupted_load(spark: SparkSession, feed_dir: str) -> DataFrame:
     return deliveries.apply_outstanding(Warehouse(spark, warehouse.folder), updates, refresh=False)
 
 
+def daily_update_run(spark: SparkSession, feed_dir: str, ranking_days: int = 90) -> DataFrame:
+    """Load, then apply each delivery and publish its reports, with one restart between prices and metrics."""
+    feed, output = Feed(spark, feed_dir), scratch_folder(spark, "reports")
+    warehouse, updates = _loaded_warehouse(feed), feed.quote_updates()
+    if owed := deliveries.outstanding_batches(warehouse, updates):
+        stopped_in = owed[len(owed) // 2]
+        run_daily_updates(warehouse, updates.where(F.col("batch_no") < stopped_in), output, ranking_days)
+        deliveries.apply_delivery(warehouse, updates, stopped_in, refresh=False)
+    return run_daily_updates(Warehouse(spark, warehouse.folder), updates, output, ranking_days)
+
+
+def watchlist_analysis_run(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the tables, analyse the latest run's list of assets as one market, and return every headline figure."""
+    feed = Feed(spark, feed_dir)
+    ids = feed.collection_runs().orderBy(F.desc("started_at"), F.desc("run_id")).limit(1).select(F.explode("cryptos"))
+    datasets = publish.publish_watchlist_analysis(_loaded_warehouse(feed), scratch_folder(spark, "reports"), ids)
+    return publish.analysis_headlines(datasets)
+
+
+def landing_folders_to_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load each sound folder of CSV landing files, and give its three summary reports."""
+    folder = scratch_folder(spark, "folders")
+    return load_and_analyse_folders(Feed(spark, feed_dir).landing_lines(), f"{folder}/tables", f"{folder}/reports")
+
+
+def backfill_price_gaps(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Store prices and metrics, fill their missing days from chart responses, and list what was missing."""
+    feed = Feed(spark, feed_dir)
+    return backfill(_stored_history(feed), feed.api_responses())
+
+
+def price_version_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write every version of each daily price with the time in which it was the known one."""
+    versions = price_versions(Feed(spark, feed_dir).raw_quotes())
+    return write_dataset(versions, scratch_folder(spark, "versions"), "price_versions")
+
+
+def _stored_history(feed: Feed) -> Warehouse:
+    warehouse = _new_warehouse(feed.spark)
+    with cached(load.by_asset(feed.prices())) as prices:
+        load.store_history(warehouse, prices)
+    return warehouse
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "tables"))
 

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last, stamp
 from quotemill.operators.skew import broadcast_if_small
-from quotemill.plans.refresh import refresh_metrics
 from quotemill.runtime import checkpoint, run_together
 from quotemill.schemas import ASSETS, PRICE_KEY, PRICE_VALUES, PRICES
 from quotemill.sources.responses import asset_rows, fetch_order, judge_responses
-from quotemill.sources.tables import write_dataset
+from quotemill.sources.tables import dates_in, write_dataset
 from quotemill.sources.warehouse import Warehouse
 
 _BEFORE_ANY_UPDATE = -(2**63)
@@ -29,7 +28,8 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame, refresh: bool = True
 def apply_and_audit_updates(warehouse: Warehouse, updates: DataFrame, refresh: bool = True) -> DataFrame:
     """Run `apply_updates`, and return the whole price table with the `action` that each row saw."""
     keys = broadcast_if_small(updates.select(*PRICE_KEY).distinct())
-    before = checkpoint(warehouse.prices.read().select(*PRICES.names).join(keys, PRICE_KEY, "left_semi"))
+    warehouse.prices.recover()
+    before = checkpoint(warehouse.prices.read(dates_in(keys)).select(*PRICES.names).join(keys, PRICE_KEY, "left_semi"))
     apply_updates(warehouse, updates, refresh)
     after = warehouse.prices.read().select(*PRICES.names)
     untouched = after.join(keys, PRICE_KEY, "left_anti").withColumn("action", F.lit("unchanged"))
@@ -43,6 +43,7 @@ def merge_updates(
     """Upsert the priced `updates` into the price table, and with `refresh` the metrics they affect.
 
     Per asset and date the greatest `update_seq` wins whole, in whichever order the updates are merged.
+    Without `refresh` the metrics stay owed, and reports refuse the tables until a later merge has it.
     """
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -54,9 +55,10 @@ def merge_updates(
         )
 
     priced = as_price_rows(updates.where(has_price()), "update_seq", F.col("batch_no").alias("first_batch_no"))
-    months = warehouse.prices.merge(stamp(priced, created_at), PRICE_KEY, newest)
-    if refresh and months:
-        refresh_metrics(warehouse.prices, warehouse.metrics, priced, months[0])
+    warehouse.claim()
+    warehouse.history.merge_prices(stamp(priced, created_at), newest)
+    if refresh:
+        warehouse.history.refresh_metrics()
 
 
 def merge_asset_documents(warehouse: Warehouse, responses: DataFrame, created_at: datetime | None = None) -> None:
@@ -72,6 +74,7 @@ def merge_asset_documents(warehouse: Warehouse, responses: DataFrame, created_at
             F.max_by("created_at", "is_stored").alias("created_at"),
         )
 
+    warehouse.claim()
     documents = asset_rows(judge_responses(responses)).withColumnRenamed("id", "crypto_id")
     latest = keep_last(documents, ["crypto_id"], fetch_order(documents)).select(*ASSETS.names, "fetched_at")
     warehouse.assets.merge(checkpoint(stamp(latest, created_at)), ["crypto_id"], newest)

@@ -62,15 +62,17 @@ def date_coverage(market: Market) -> DataFrame:
     )
 
 
-def price_gaps(market: Market) -> DataFrame:
+def price_gaps(market: Market, to_latest_date: bool = False) -> DataFrame:
     """Each unbroken run of days without a price inside an asset's history, as a list for a backfill.
 
+    With `to_latest_date`, the days from an asset's last price up to the market's latest date are a gap too.
     `days_to_request` is how much history a fetch on the latest date must ask for to cover the gap.
     """
+    before_next = F.date_sub(F.lead("date").over(history()), 1)
     gaps = market.prices.select(
         "crypto_id",
-        F.date_add(F.lag("date").over(history()), 1).alias("first_missing"),
-        F.date_sub("date", 1).alias("last_missing"),
+        F.date_add("date", 1).alias("first_missing"),
+        (F.coalesce(before_next, market.day()) if to_latest_date else before_next).alias("last_missing"),
     )
     return gaps.where(F.col("first_missing") <= F.col("last_missing")).withColumns(
         {

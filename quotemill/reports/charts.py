@@ -13,13 +13,16 @@ SHARE_LABEL = "%.1f%%"
 LEGEND_LABEL = "%s: %s\n($%.1fB)"
 SHARE_LABEL_THRESHOLD = 2
 
+PRICE_EVOLUTION = ("symbol", "date", "price_usd", "price_normalized")
+VOLUME_SERIES = ("symbol", "date", "volume_billions")
 
-def price_evolution(market: Market) -> DataFrame:
-    """Every price rebased to 100 at its symbol's first price. Assets that share a symbol share that base.
 
-    The base is found per asset and then per symbol, so no task holds all prices of a popular symbol.
+def daily_series(market: Market) -> DataFrame:
+    """The columns of `price_evolution` and `volume_series`, joined and sorted once for both.
+
+    A symbol's base is found per asset first, so no task holds all prices of a popular symbol.
     """
-    prices = market.prices.select("crypto_id", "date", "price_usd")
+    prices = market.prices.select("crypto_id", "date", "price_usd", billions("total_volume").alias("volume_billions"))
     assets = market.assets.select("crypto_id", "symbol")
     listings = prices.groupBy("crypto_id").agg(
         F.min("date").alias("date"), F.min_by("price_usd", "date").alias("price")
@@ -32,10 +35,16 @@ def price_evolution(market: Market) -> DataFrame:
     return (
         prices.join(salted_lookup(assets, bases, ["symbol"], spread_by="crypto_id"), "crypto_id")
         .orderBy("date", "symbol", "crypto_id")
-        .select("symbol", "date", "price_usd", percent_of("price_usd", "base").alias("price_normalized"))
+        .withColumn("price_normalized", percent_of("price_usd", "base"))
+        .select(*PRICE_EVOLUTION, "volume_billions")
     )
 
 
+def price_evolution(market: Market) -> DataFrame:
+    """Every price rebased to 100 at its symbol's first price. Assets that share a symbol share that base."""
+    return daily_series(market).select(*PRICE_EVOLUTION)
+
+
 def volatility_comparison(market: Market) -> DataFrame:
     """All-history mean 30-row volatility per symbol and name, highest first."""
     means = mean_volatility(market, "symbol", "name")

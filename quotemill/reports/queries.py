@@ -7,9 +7,9 @@ from quotemill.reports import catalogue, charts, history, summaries, views
 from quotemill.sources.feed import Feed
 
 
-def top_performers(spark: SparkSession, feed_dir: str) -> DataFrame:
+def top_performers(spark: SparkSession, feed_dir: str, days: int = 30, limit: int = 10) -> DataFrame:
     """The ten assets with the best 30-day price change."""
-    return catalogue.top_performers(Feed(spark, feed_dir).market())
+    return catalogue.top_performers(Feed(spark, feed_dir).market(), days, limit)
 
 
 def volatility_ranking(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The few file-system calls that Spark's readers and writers lack, on any storage that Spark can reach."""
 
-from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
@@ -11,19 +11,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The bytes of a single file; 0 for a folder."""
-    storage, location = _locate(spark, path)
-    status = storage.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file that `DataFrame.inputFiles` names."""
+    storage, location = _locate(spark, unquote(uri))
+    return storage.getFileStatus(location).getLen()
+
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most that one task reads of a file."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
 
-def names_in(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder, or a file's own name, leaving out hidden ones such as `_SUCCESS`."""
+
+def names_in(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
+    """The names in a folder, or a file's own name; with `hidden` also those such as `_SUCCESS`. None if it is absent."""
     storage, location = _locate(spark, path)
-    for entry in storage.listStatus(location):
-        if not (name := entry.getPath().getName()).startswith(("_", ".")):
-            yield name
+    if not storage.exists(location):
+        return []
+    # The JVM joins the paths, since fetching them one by one would take several calls for each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    names = (entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+    return [name for name in names if hidden or not name.startswith(("_", "."))]
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.numeric import finite_or_null
-from quotemill.schemas import COLLECTION_RUNS, DOUBLE, INT, LONG, TEXT, TIMESTAMP, schema
+from quotemill.runtime import checkpoint
+from quotemill.schemas import COLLECTION_RUNS, DOUBLE, INT, LONG, TEXT, schema
 from quotemill.sources import files
-from quotemill.sources.landing_lines import LandingFile
+from quotemill.sources.landing_lines import PROVENANCE, LandingFile
 from quotemill.sources.responses import fetch_order
 from quotemill.sources.tables import no_rows
 
@@ -22,9 +23,6 @@ MANIFEST = schema(
     cryptos=COLLECTION_RUNS["cryptos"].dataType,
 )
 
-# Columns that may follow a file's own, to say where a row came from and in which order.
-PROVENANCE = schema(run_id=LONG, fetched_at=TIMESTAMP, response_id=LONG, position=INT, seq=LONG)
-
 # RFC 4180 in UTF-8: quotes are doubled, backslashes and outer spaces are plain text, nulls are empty.
 _DIALECT = {
     "header": "true",
@@ -35,18 +33,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
-# Files whose fields may hold line breaks cannot be split for reading, so they are written small. A large
-# single file from elsewhere is split all the same, and a line break within one of its fields is an error.
+# Files whose fields may hold line breaks cannot be split for reading, so they are written small.
 _RECORDS_PER_FILE = 1_000_000
-LARGEST_UNSPLIT_FILE_BYTES = 128 << 20
+# A line in which a quoted field is still open at the end.
+_OPEN_QUOTE = r'^(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]|"")*+\z'
 
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """Each landing file under `folder` is either a single file or a folder of part files."""
+    """Each landing file under `folder` is either a single file or a folder of part files.
+
+    A quoted field may hold line breaks, so one task reads each file whatever its size. With `one_line_records`,
+    large files are split among tasks instead, and a record that runs over a line is an error.
+    """
 
     spark: SparkSession
     folder: str
+    one_line_records: bool = False
 
     def write(self, kind: LandingFile, rows: DataFrame) -> None:
         """Write the file's columns and any provenance columns in place of the earlier file.
@@ -68,16 +71,20 @@ class LandingFolder:
         """Typed rows, found by header name, with their arrival order in `seq`.
 
         The order is the file's own `seq`, or else the order of fetching, or else that of the lines.
-        A missing column, a part with another header or a field that cannot be read is an error.
+        A missing column, a part with another header or a field that cannot be read is an error. Every field
+        is parsed before this returns, so no later job can fail half way over a bad line.
         """
         path = self._path(kind.name)
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
-        if not any(files.names_in(self.spark, path)):
+        if not files.names_in(self.spark, path):
             return no_rows(self.spark, schema(kind.schema, seq=LONG))
 
-        whole_files = files.file_size(self.spark, path) <= LARGEST_UNSPLIT_FILE_BYTES
-        reader = self.spark.read.options(**_DIALECT, multiLine=whole_files, enforceSchema=False, mode="FAILFAST")
+        if self.one_line_records and (cut := self.spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).first()):
+            raise ValueError(f"{path} has a record of several lines, beginning {cut.value[:80]!r}")
+        reader = self.spark.read.options(
+            **_DIALECT, multiLine=not self.one_line_records, columnPruning=False, enforceSchema=False, mode="FAILFAST"
+        )
         header = reader.csv(path).columns
         if missing := [name for name in kind.schema.names if name not in header]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
@@ -95,7 +102,7 @@ class LandingFolder:
         ]
         typed = rows.select(*values, _arrival_order(rows).alias("seq"))
         # A good response has all of its texts, so in a collected file an empty field was empty text.
-        return typed.fillna("") if "response_id" in header else typed
+        return checkpoint(typed.fillna("") if "response_id" in header else typed)
 
     def write_manifests(self, manifests: DataFrame) -> None:
         manifests.select(*MANIFEST.names).write.json(self._path(MANIFEST_FILE), mode="overwrite")

@@ -1,7 +1,8 @@
 """CSV landing files of many folders, read line by line and by header name.
 
 Input rows are `(line_id, folder_id, file_name, line)`. Every file has its own header, so one pass can
-read thousands of folders whose columns come in different orders.
+read thousands of folders whose columns come in different orders. Where files come in parts, each with a
+header of its own, a further column `part` names them.
 """
 
 from collections.abc import Callable
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.functions.csv_fields import split_fields, to_day, to_decimal, to_whole_number
-from quotemill.operators.skew import salted_lookup
-from quotemill.schemas import ASSET_DESCRIPTION, DATE, DOUBLE, INT, QUOTE, TEXT
+from quotemill.operators.skew import fits_broadcast, salted_lookup
+from quotemill.runtime import checkpoint
+from quotemill.schemas import ASSET_DESCRIPTION, DATE, DOUBLE, INT, LONG, QUOTE, TEXT, TIMESTAMP, schema
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,10 @@ class LandingFile:
 ASSET_FILE = LandingFile("crypto_info.csv", ASSET_DESCRIPTION)
 QUOTE_FILE = LandingFile("price_history.csv", QUOTE)
 
+# Columns that may follow a file's own, to say where a row came from and in which order.
+PROVENANCE = schema(run_id=LONG, fetched_at=TIMESTAMP, response_id=LONG, position=INT, seq=LONG)
+_RECORDED_ORDER = ("seq", "fetched_at", "response_id", "position")
+
 
 @dataclass(frozen=True)
 class _FieldReader:
@@ -51,45 +57,35 @@ _LINES_PER_SALT = 4096
 def scan_folders(spark: SparkSession, root: str) -> DataFrame:
     """The lines of the landing files in all folders below `root`, with the folder's path as `folder_id`.
 
-    Each record must be on one line. Ids count on from twice the byte offset of the line's file split,
-    which leaves room for any split's lines and orders a file without passing it through one task.
+    In a single file each record must be on one line. In the small parts that `collect` writes, a quoted
+    field may also hold line breaks. It is an error if there is no landing file at all.
     """
-    names = f"{{{ASSET_FILE.name},{QUOTE_FILE.name}}}"
-    lines = spark.read.text(root, recursiveFileLookup=True, pathGlobFilter=names).select(
-        "_metadata.file_path",
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("scanned"),
-        F.col("value").alias("line"),
-    )
-    split = Window.partitionBy("file_path", "file_block_start").orderBy("scanned")
-    return lines.select(
-        (F.col("file_block_start") * 2 + F.row_number().over(split)).alias("line_id"),
-        F.regexp_replace("file_path", "/[^/]*$", "").alias("folder_id"),
-        "file_name",
-        "line",
+    names = [ASSET_FILE.name, QUOTE_FILE.name]
+    single = _numbered_lines(spark, root, pathGlobFilter=f"{{{','.join(names)}}}").withColumn("part", F.lit(""))
+    parts = _whole_records(_numbered_lines(spark, root, pathGlobFilter="part-*.csv", lineSep="\n"))
+    in_parts = parts.withColumns({"path": _parent("path"), "part": _last_name("path")})
+    lines = single.unionByName(in_parts).select(
+        "line_id", _parent("path").alias("folder_id"), _last_name("path").alias("file_name"), "part", "line"
     )
+    if (lines := checkpoint(lines.where(F.col("file_name").isin(names)))).isEmpty():
+        raise FileNotFoundError(f"No {' or '.join(names)} below {root}")
+    return lines
 
 
 def read_headers(lines: DataFrame, kind: LandingFile) -> DataFrame:
     """Check each folder's header against the declared schema.
 
-    One row per file: its `header_id`, its `width` in fields, the `positions` of the needed columns
+    One row per file or part: its `header_id`, its column `names`, the `positions` of the needed ones
     counted from 1, and `header_ok`, which is false when one is missing.
     """
     first_lines = (
         _lines_of(lines, kind)
-        .groupBy("folder_id")
-        .agg(F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("line"))
-        .withColumn("names", split_fields("line"))
+        .groupBy(*_file_key(lines))
+        .agg(F.min("line_id").alias("header_id"), split_fields(F.min_by("line", "line_id")).alias("names"))
     )
     positions = F.array(*(F.array_position("names", name).cast("int") for name in kind.schema.names))
-    return first_lines.select(
-        "folder_id",
-        "header_id",
-        F.size("names").alias("width"),
-        positions.alias("positions"),
-        F.coalesce(F.array_min(positions) > 0, F.lit(False)).alias("header_ok"),
+    return first_lines.withColumns(
+        {"positions": positions, "header_ok": F.coalesce(F.array_min(positions) > 0, F.lit(False))}
     )
 
 
@@ -98,9 +94,14 @@ def read_lines(lines: DataFrame, kind: LandingFile) -> DataFrame:
 
     The problem is the first that applies of `header`, `field_count`, `date` and `number`. A row with a
     problem has no values. Fields are never trimmed; empty ones, and `NaN` among numbers, are null.
+
+    If `lines` has parts, which have no order of their own, `arrival` orders rows as their parts record it.
     """
-    run_of_lines = F.floor(F.col("line_id") / _LINES_PER_SALT)
-    records = salted_lookup(_lines_of(lines, kind), read_headers(lines, kind), ["folder_id"], run_of_lines)
+    headers, key = checkpoint(read_headers(lines, kind)), _file_key(lines)
+    if fits_broadcast(headers):
+        records = _lines_of(lines, kind).join(F.broadcast(headers), key)
+    else:
+        records = salted_lookup(_lines_of(lines, kind), headers, key, F.floor(F.col("line_id") / _LINES_PER_SALT))
     records = records.where((F.col("line_id") != F.col("header_id")) & (F.col("line") != ""))
 
     readers = {field.name: _FIELD_READERS[field.dataType] for field in kind.schema}
@@ -109,7 +110,7 @@ def read_lines(lines: DataFrame, kind: LandingFile) -> DataFrame:
         {name: reader.read(texts[name]) for name, reader in readers.items()}
     )
 
-    problem = F.when(~F.col("header_ok"), "header").when(~F.size("fields").eqNullSafe(F.col("width")), "field_count")
+    problem = F.when(~F.col("header_ok"), "header").when(~F.size("fields").eqNullSafe(F.size("names")), "field_count")
     for label in ("date", "number"):
         unreadable = [
             F.col(name).isNull() & ~texts[name].isin(*reader.null_texts)
@@ -118,7 +119,9 @@ def read_lines(lines: DataFrame, kind: LandingFile) -> DataFrame:
         ]
         problem = problem.when(reduce(or_, unreadable, F.lit(False)), label)
 
-    values = (F.when(F.col("problem").isNull(), F.col(name)).alias(name) for name in readers)
+    values = [F.when(F.col("problem").isNull(), F.col(name)).alias(name) for name in readers]
+    if "part" in key:
+        values.append(_arrival().alias("arrival"))
     return typed.withColumn("problem", problem).select("line_id", "folder_id", *values, "problem", "file_name", "line")
 
 
@@ -129,3 +132,45 @@ def problem_lines(rows: DataFrame) -> DataFrame:
 
 def _lines_of(lines: DataFrame, kind: LandingFile) -> DataFrame:
     return lines.where(F.col("file_name") == kind.name)
+
+
+def _file_key(lines: DataFrame) -> list[str]:
+    return [name for name in ("folder_id", "part") if name in lines.columns]
+
+
+def _arrival() -> Column:
+    def recorded(name: str) -> Column:
+        text = F.get("fields", F.array_position("names", name).cast("int") - 1)
+        return F.when(F.col("part") != "", text.try_cast(PROVENANCE[name].dataType)).alias(name)
+
+    return F.struct(*map(recorded, _RECORDED_ORDER), "part", "line_id")
+
+
+def _numbered_lines(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """`(path, line_id, line)`. Ids count on from twice the byte offset of the line's file split, which leaves
+    room for any split's lines and orders a file without passing it through one task."""
+    lines = spark.read.text(root, recursiveFileLookup=True, **options).select(
+        F.col("_metadata.file_path").alias("path"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("scanned"),
+        F.col("value").alias("line"),
+    )
+    split = Window.partitionBy("path", "file_block_start").orderBy("scanned")
+    return lines.select("path", (F.col("file_block_start") * 2 + F.row_number().over(split)).alias("line_id"), "line")
+
+
+def _whole_records(lines: DataFrame) -> DataFrame:
+    """Join each line that follows an odd number of quotes to the one before."""
+    so_far, quotes = Window.partitionBy("path").orderBy("line_id"), F.regexp_count("line", F.lit('"'))
+    starts = lines.withColumn("start", F.when((F.sum(quotes).over(so_far) - quotes) % 2 == 0, F.col("line_id")))
+    records = starts.withColumn("start", F.max("start").over(so_far)).groupBy("path", "start")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line"))).line, "\n")
+    return records.agg(text.alias("line")).withColumnRenamed("start", "line_id")
+
+
+def _parent(path: str) -> Column:
+    return F.regexp_replace(path, "/[^/]*$", "")
+
+
+def _last_name(path: str) -> Column:
+    return F.substring_index(path, "/", -1)

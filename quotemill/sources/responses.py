@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from quotemill.functions.dates import epoch_millis_to_date
 from quotemill.functions.numeric import finite_or_null
-from quotemill.operators.skew import spread_few_files
+from quotemill.operators.skew import spread_narrow_scan
 from quotemill.runtime import cached, run_together
 from quotemill.schemas import API_RESPONSES, DOUBLE, LONG, TEXT, schema
 from quotemill.sources.tables import write_dataset
@@ -35,6 +35,7 @@ CHART_BODY = schema(prices=_POINTS, market_caps=_POINTS, total_volumes=_POINTS)
 
 _INFO_TEXTS = ("id", "symbol", "name")
 _INFO_FIGURES = INFO_BODY["market_data"].dataType.names
+_NUMBER = "^(BIGINT|DECIMAL|DOUBLE)"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 # The years 1 to 9999, in milliseconds since 1970.
 _CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
@@ -53,7 +54,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """
     parsed = F.struct(_parse(INFO, INFO_BODY).alias("info"), _parse(CHART, CHART_BODY).alias("chart"))
     # A generator stops the optimizer from copying the parse into every later filter and projection.
-    sealed = spread_few_files(responses, "response_id").select("*", F.inline(F.array(parsed)))
+    sealed = spread_narrow_scan(responses, "response_id").select("*", F.inline(F.array(parsed)))
     documents = sealed.withColumns({"info": _document(F.col("info")), "chart": _document(F.col("chart"))})
     prices, caps, volumes = (F.size(F.col("chart")[name]) for name in CHART_BODY.names)
     reason = (
@@ -86,7 +87,7 @@ def asset_rows(judged: DataFrame) -> DataFrame:
         info["id"].cast("string").alias("id"),
         F.upper(info["symbol"].cast("string")).alias("symbol"),
         info["name"].cast("string").alias("name"),
-        info["market_cap_rank"].try_cast("int").alias("market_cap_rank"),
+        _whole_number(info["market_cap_rank"]).alias("market_cap_rank"),
         *(finite_or_null(info["market_data"][name]["usd"].try_cast("double")).alias(name) for name in _INFO_FIGURES),
     )
 
@@ -157,15 +158,22 @@ def _is_json_object() -> Column:
 
 def _is_asset_document(info: Column) -> Column:
     texts = [F.schema_of_variant(info[name]) == "STRING" for name in _INFO_TEXTS]
-    figures = [
-        F.schema_of_variant(info["market_data"][name]["usd"]).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
-        for name in _INFO_FIGURES
-    ]
+    dollars = (info["market_data"][name]["usd"] for name in _INFO_FIGURES)
+    figures = [F.schema_of_variant(figure).rlike(f"{_NUMBER}|^VOID") for figure in dollars]
     return reduce(and_, texts + figures)
 
 
 def _is_chart(chart: Column) -> Column:
+    """Only the times of the prices become dates, so those of the other arrays may be any number."""
+
     def is_point(pair: Column) -> Column:
-        return (F.size(pair) == 2) & F.get(pair, 0).between(*_CALENDAR_MILLIS)
+        return (F.size(pair) == 2) & F.get(pair, 0).isNotNull()
+
+    is_dated = F.forall(chart["prices"], lambda pair: F.get(pair, 0).between(*_CALENDAR_MILLIS))
+    return reduce(and_, (F.forall(chart[name], is_point) for name in CHART_BODY.names), is_dated)
+
 
-    return reduce(and_, (F.forall(chart[name], is_point) for name in CHART_BODY.names))
+def _whole_number(value: Column) -> Column:
+    """Null for text, truth values and fractions, which a cast would turn into numbers."""
+    whole = value.try_cast("int")
+    return F.when(F.schema_of_variant(value).rlike(_NUMBER) & (whole == value.try_cast("double")), whole)

@@ -1,18 +1,40 @@
 """Stored tables: plain Parquet folders that any tool can read, and that jobs can rewrite safely."""
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill import schemas
 from quotemill.operators import skew
+from quotemill.runtime import checkpoint, shuffle_width
 from quotemill.sources import files
 
+Resolver = Callable[[DataFrame], DataFrame]
+
+# Spark writes new partitions to such a folder inside the table, and marks it when all are there to be moved.
+_STAGING_PREFIX, _STAGED_MARK = ".spark-staging-", "_SUCCESS"
+
+
+class ForeignFolder(RuntimeError):
+    """A folder holds the tables of another kind of job, whose columns and layout differ."""
+
+
+def owner_of(spark: SparkSession, folder: str) -> str:
+    return files.read_note(spark, f"{folder}/_owner")
+
+
+def claim(spark: SparkSession, folder: str, owner: str) -> None:
+    """Reserve `folder` for one kind of job, before it writes any table there."""
+    if not (known := owner_of(spark, folder)):
+        files.write_note(spark, f"{folder}/_owner", owner)
+    elif known != owner:
+        raise ForeignFolder(f"{folder} holds the tables of {known}; choose another folder for those of {owner}")
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
@@ -25,125 +47,171 @@ def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def dates_in(rows: DataFrame) -> list[date]:
+    """The ascending dates of `rows`. The calendar bounds their number."""
+    return sorted(row.date for row in rows.select("date").distinct().collect())
+
+
+@dataclass(frozen=True)
+class Changes:
+    """Rows to be stored by their `key`, the `dates` that they fall on, and whether their keys fit a broadcast."""
+
+    rows: DataFrame
+    key: list[str]
+    dates: list[date] | None
+    key_bytes: int
+
+    def __bool__(self) -> bool:
+        return self.key_bytes > 0
+
+    def pick(self, stored: DataFrame, how: str) -> DataFrame:
+        keys = self.rows.select(*self.key)
+        return stored.join(F.broadcast(keys) if self.key_bytes <= skew.BROADCAST_LIMIT_BYTES else keys, self.key, how)
+
+
 @dataclass(frozen=True)
 class Table:
     """The table `<folder>/<name>`. It has one writer at a time.
 
-    A `monthly` table is partitioned by the month of its `date`, in folders like `month=2025-01-01`, so
-    that a change rewrites only the months it touches. A month is always given by its first day.
+    A table `by_date` has a folder like `date=2025-01-31` for each date. Any filter on `date` then skips the
+    others, and a change rewrites only the dates on which a row really differs.
     """
 
     spark: SparkSession
     folder: str
     name: str
     schema: StructType
-    monthly: bool = False
+    by_date: bool = False
 
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
-    def scan(self) -> DataFrame:
-        """All rows, with the `month` column of a monthly table. A table that was never written is empty."""
-        if not files.exists(self.spark, self.path):
-            return self._laid_out(no_rows(self.spark, self.schema))
-        return self._read_folder(self.path)
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """All rows, or those of the given dates. A table that was never written is empty."""
+        if dates is None:
+            return self._read(self.path, [self.path] if files.exists(self.spark, self.path) else [])
+        return self._read(self.path, [f"{self.path}/date={day}" for day in sorted({*dates} & {*self.dates()})])
 
-    def read(self, months: Sequence[date] | None = None) -> DataFrame:
-        """The declared columns of all rows, or of those in the given months."""
-        rows = self.scan()
-        return (rows if months is None else rows.where(F.col("month").isin(*months))).drop("month")
+    def dates(self) -> list[date]:
+        """The stored dates in ascending order."""
+        return sorted(date.fromisoformat(name.removeprefix("date=")) for name in files.names_in(self.spark, self.path))
 
-    def months(self) -> list[date]:
-        """The stored months in ascending order."""
-        return sorted(date.fromisoformat(name.removeprefix("month=")) for name in files.names_in(self.spark, self.path))
+    def count(self) -> int:
+        """The rows of a table by date. Each date's number is noted, and counted again only after a rewrite."""
+        counts = self._read_note("counts")
+        if unknown := [day for day in self.dates() if str(day) not in counts]:
+            counted = dict(self.read(unknown).groupBy("date").count().collect())
+            self._write_note("counts", counts := counts | {str(day): counted.get(day, 0) for day in unknown})
+        return sum(counts.values())
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table by `rows`, which must not read it. After a stop, run it again."""
-        if self._unpublished():
-            files.write_note(self.spark, self._note, "")
-        self._writer(self._laid_out(rows), "static").parquet(self.path)
+        for note in ("rewrite", "counts"):
+            if self._read_note(note):
+                self._write_note(note, {})
+        self._write(rows, "static")
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], months: Sequence[date] | None = None) -> None:
-        """Replace the rows of the given months, or else all rows, by what `change` makes of them.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Sequence[date] | None = None) -> None:
+        """Replace rows by what `change` makes of them: those of `dates` in a table by date, or else all.
 
-        An overwrite that stops half way would lose rows that exist nowhere else. So the new rows are
-        staged in full first, and the next rewrite begins by publishing them again.
+        An overwrite that stops half way would lose rows that exist nowhere else. So the new rows are staged in full
+        first, and `recover` publishes them after a stop. Spark stages dates itself and moves them into place, so
+        they are written once.
         """
-        if unpublished := self._unpublished():
-            self._publish(unpublished["months"])
-        rows = change(self.read(months))
-        if not files.exists(self.spark, self.path):
+        self.recover()
+        rows = change(self.read(dates)).select(*self.schema.names)
+        if not files.names_in(self.spark, self.path):
             self.replace(rows)
-            return
-        labels = None if months is None else [month.isoformat() for month in months]
-        self._writer(self._laid_out(rows), "static").parquet(self._staging)
-        files.write_note(self.spark, self._note, json.dumps({"months": labels}))
-        self._publish(labels)
-
-    def merge(self, changes: DataFrame, key: list[str], resolve: Callable[[DataFrame], DataFrame]) -> list[date]:
-        """Upsert `changes`, and return the months that they touch in ascending order.
-
-        `resolve` gets stored rows and changes as one frame, told apart by `is_stored`, and reduces it to
-        the rows to keep for each `key`. It must give the same rows when the changes come a second time.
-
-        While the changed keys are few enough to broadcast, all other rows are copied without a shuffle.
+        elif not self.by_date:
+            write_dataset(rows, f"{self.folder}/_staging", self.name)
+            self._write_note("rewrite", {"staged": True})
+            self.recover()
+        elif dates:
+            if counts := self._read_note("counts"):
+                self._write_note("counts", {day: counts[day] for day in counts.keys() - set(map(str, dates))})
+            self._write_note("rewrite", {"before": files.names_in(self.spark, self.path, hidden=True)})
+            self._write(rows, "dynamic", len(dates) / len({*dates, *self.dates()}))
+            self._write_note("rewrite", {})
+
+    def clear(self, day: date) -> None:
+        """Empty one date. A rewrite passes over a date for which it has no row."""
+        self._write_note("counts", {**self._read_note("counts"), str(day): 0})
+        write_dataset(no_rows(self.spark, self.schema).drop("date"), self.path, f"date={day}")
+
+    def merge(self, rows: DataFrame, key: list[str], resolve: Resolver) -> Changes:
+        """Upsert `rows` as `differences` resolves them, and return what that changed."""
+        self.put(changes := self.differences(rows, key, resolve))
+        return changes
+
+    def differences(self, rows: DataFrame, key: list[str], resolve: Resolver) -> Changes:
+        """The rows that an upsert of `rows` would add or alter. Stale and repeated ones come to nothing.
+
+        `resolve` gets stored and arriving rows as one frame, told apart by `is_stored`, and reduces it to one row
+        for each `key`. It must give the same rows when the same ones arrive a second time.
         """
-        by_month = changes.groupBy(_month() if self.monthly else F.lit("all"))
-        key_bytes = dict(by_month.agg(skew.broadcast_bytes(key)).collect())
-        months = sorted(key_bytes) if self.monthly else None
-
-        def resolved(stored: DataFrame) -> DataFrame:
-            arriving = changes.withColumn("is_stored", F.lit(False))
-            return resolve(stored.withColumn("is_stored", F.lit(True)).unionByName(arriving)).select(*stored.columns)
-
-        def merged(stored: DataFrame) -> DataFrame:
-            if sum(key_bytes.values()) > skew.BROADCAST_LIMIT_BYTES or not stored.inputFiles():
-                return resolved(stored)
-            keys = F.broadcast(changes.select(*key))
-            return resolved(stored.join(keys, key, "left_semi")).unionByName(stored.join(keys, key, "left_anti"))
-
-        if key_bytes:
-            self.rewrite(merged, months)
-        return months or []
+        self.recover()
+        if not (arriving := self._measured(rows, key)):
+            return arriving
+        stored = self.read(arriving.dates)
+        addressed = checkpoint(arriving.pick(stored, "left_semi")) if stored.inputFiles() else stored
+        both = addressed.withColumn("is_stored", F.lit(True)).unionByName(rows.withColumn("is_stored", F.lit(False)))
+        resolved = resolve(both).to(self.schema)
+        return self._measured(checkpoint(resolved.subtract(addressed.select(*self.schema.names))), key)
+
+    def put(self, changes: Changes) -> None:
+        """Store the result of `differences` in place of the rows with its keys."""
+        if changes:
+            self.rewrite(lambda stored: changes.pick(stored, "left_anti").unionByName(changes.rows), changes.dates)
 
     def is_whole(self) -> bool:
-        """False while a rewrite publishes, and after a stop at that point until the next rewrite."""
-        return not self._unpublished()
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.folder}/_staging/{self.name}"
+        """False during a rewrite, and after a stop in one until `recover`."""
+        return not self._read_note("rewrite")
 
-    @property
-    def _note(self) -> str:
-        return f"{self._staging}.json"
+    def recover(self) -> None:
+        """Publish what a stopped rewrite had staged in full. If it had not come so far, the old rows stand."""
+        if not (note := self._read_note("rewrite")):
+            return
+        if not self.by_date:
+            self._write(self._read(staged := f"{self.folder}/_staging/{self.name}", [staged]), "static")
+        else:
+            for name in set(files.names_in(self.spark, self.path, hidden=True)) - set(note["before"]):
+                staged = f"{self.path}/{name}"
+                if name.startswith(_STAGING_PREFIX) and files.exists(self.spark, f"{staged}/{_STAGED_MARK}"):
+                    unmoved = [f"{staged}/{day}" for day in files.names_in(self.spark, staged)]
+                    self._write(self._read(staged, unmoved), "dynamic")
+            present = set(files.names_in(self.spark, self.path))
+            if lost := sorted(name for name in note["before"] if name.startswith("date=") and name not in present):
+                raise FileNotFoundError(f"{self.path} lost {', '.join(lost)} in a failed write; load it again")
+        self._write_note("rewrite", {})
+
+    def _measured(self, rows: DataFrame, key: list[str]) -> Changes:
+        sizes = dict(rows.groupBy("date" if self.by_date else F.lit("all")).agg(skew.broadcast_bytes(key)).collect())
+        return Changes(rows, key, sorted(sizes) if self.by_date else None, sum(sizes.values()))
+
+    def _read(self, base: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths).select(*self.schema.names)
 
-    def _unpublished(self) -> dict | None:
-        note = files.read_note(self.spark, self._note)
-        # A note that was cut short comes from before the table was touched.
-        return json.loads(note) if note.endswith("}") else None
-
-    def _publish(self, months: Sequence[str] | None) -> None:
-        staged = self._read_folder(self._staging)
-        self._writer(staged, "static" if months is None else "dynamic").parquet(self.path)
-        for month in months or []:
-            # A dynamic overwrite passes over a month that has lost its last row.
-            if not files.exists(self.spark, f"{self._staging}/month={month}"):
-                write_dataset(no_rows(self.spark, self.schema), self.path, f"month={month}")
-        files.write_note(self.spark, self._note, "")
-
-    def _read_folder(self, path: str) -> DataFrame:
-        schema = schemas.schema(self.schema, month=schemas.DATE) if self.monthly else self.schema
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _write(self, rows: DataFrame, overwrite: str, share_of_table: float = 1.0) -> None:
         rows = rows.select(*self.schema.names)
-        return rows.withColumn("month", _month()) if self.monthly else rows
+        if self.by_date:
+            # Ranges give a small date one file, and cut a large one by its first column, which lookups can then skip by.
+            cores, order = self.spark.sparkContext.defaultParallelism, ("date", self.schema.names[0])
+            tasks = max(cores, math.ceil(shuffle_width(self.spark) * share_of_table))
+            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        writer = rows.write.partitionBy("date") if self.by_date else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
+
+    def _read_note(self, subject: str) -> dict:
+        note = files.read_note(self.spark, f"{self.folder}/_staging/{self.name}.{subject}.json")
+        # A note that was cut short comes from before the table was touched.
+        return json.loads(note) if note.endswith("}") else {}
 
-    def _writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        return writer.partitionBy("month") if self.monthly else writer
+    def _write_note(self, subject: str, content: dict) -> None:
+        files.write_note(self.spark, f"{self.folder}/_staging/{self.name}.{subject}.json", json.dumps(content))
 
 
 @dataclass(frozen=True)
@@ -168,5 +236,26 @@ class BatchLog:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
 
-def _month() -> Column:
-    return F.trunc("date", "month")
+@dataclass(frozen=True)
+class Journal:
+    """Rows under `path` that pile up until the journal is closed. The next ones then open it afresh."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+
+    def is_open(self) -> bool:
+        return files.read_note(self.spark, f"{self.path}.state") == "open"
+
+    def add(self, rows: DataFrame) -> None:
+        was_open = self.is_open()
+        rows.select(*self.schema.names).write.parquet(self.path, mode="append" if was_open else "overwrite")
+        if not was_open:
+            files.write_note(self.spark, f"{self.path}.state", "open")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def close(self) -> None:
+        if self.is_open():
+            files.write_note(self.spark, f"{self.path}.state", "")

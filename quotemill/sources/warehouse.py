@@ -2,17 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, date, datetime
-from functools import cached_property
+from datetime import UTC, datetime
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.market import Market, last_date
+from quotemill.market import Market
 from quotemill.operators.cleaning import stamp
 from quotemill.schemas import ASSETS, DATE, INT, LONG, METRICS, PRICES, QUOTE_UPDATES, TIMESTAMP, schema
 from quotemill.sources import files
-from quotemill.sources.tables import BatchLog, Table
+from quotemill.sources.history import History
+from quotemill.sources.tables import BatchLog, ForeignFolder, Table, claim, owner_of
 
 # `fetched_at` and `update_seq` say how new a row is, so that an older update cannot replace it.
 # `first_batch_no` is the delivery that brought its key. The last two are null in rows of a full load.
@@ -22,24 +23,42 @@ STORED_METRICS = schema(METRICS, created_at=TIMESTAMP)
 DELIVERY_LEDGER = schema(
     batch_no=INT, rows_received=LONG, rows_rejected=LONG, keys_inserted=LONG, table_rows=LONG, max_date=DATE
 )
+TABLE_NAMES = ("cryptocurrencies", "price_history", "metrics")
 
-_LOADING, _LOADED = "loading", "loaded"
+_WRITING, _COMPLETE = "writing", "complete"
+_BATCH_JOBS, _FOLDER_LOAD = "the load and update jobs", "a load of many folders"
 
 
 class IncompleteLoad(RuntimeError):
     """The tables were never loaded, or their last load or update has not finished."""
 
 
+class MarketTables(Protocol):
+    """Stored tables that reports can be made from."""
+
+    spark: SparkSession
+
+    def market(self) -> Market: ...
+
+
+@contextmanager
+def writing_tables(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Bracket a change of several tables. Unless the block finishes, readers refuse the mix of old and new."""
+    files.write_note(spark, f"{folder}/_load_state", _WRITING)
+    yield
+    files.write_note(spark, f"{folder}/_load_state", _COMPLETE)
+
+
 class Warehouse:
-    """The tables under `folder`. Prices and metrics are partitioned by month."""
+    """The tables under `folder`, from the load and update jobs or from a stream. Prices and metrics are by date."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.assets = Table(spark, folder, "cryptocurrencies", STORED_ASSETS)
-        self.prices = Table(spark, folder, "price_history", STORED_PRICES, monthly=True)
-        self.metrics = Table(spark, folder, "metrics", STORED_METRICS, monthly=True)
-        self._load_state = f"{folder}/_load_state"
+        self.prices = Table(spark, folder, "price_history", STORED_PRICES, by_date=True)
+        self.metrics = Table(spark, folder, "metrics", STORED_METRICS, by_date=True)
+        self.history = History(self.prices, self.metrics)
         self._load_id = f"{folder}/_load_id"
 
     @property
@@ -52,12 +71,9 @@ class Warehouse:
         """The rows of those deliveries that had no price."""
         return BatchLog(self.spark, self._deliveries_folder(), "rejected", QUOTE_UPDATES)
 
-    @contextmanager
-    def reloading(self) -> Iterator[None]:
-        """Bracket a full load. Unless the block finishes, `market` refuses the mix of old and new tables."""
-        files.write_note(self.spark, self._load_state, _LOADING)
-        yield
-        files.write_note(self.spark, self._load_state, _LOADED)
+    def claim(self) -> None:
+        """Make sure, before a load or update, that the tables belong to no other kind of job."""
+        claim(self.spark, self.folder, _BATCH_JOBS)
 
     def replace_assets(self, assets: DataFrame, created_at: datetime | None = None) -> None:
         """Store `assets` as the whole asset table. Without `fetched_at`, any later document counts as newer."""
@@ -68,41 +84,61 @@ class Warehouse:
     def replace_prices(self, prices: DataFrame, created_at: datetime | None = None) -> None:
         """Store `prices` as the whole price table. Deliveries applied to the old one are owed again."""
         files.write_note(self.spark, self._load_id, datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f"))
-        not_updated = {"update_seq": F.lit(None).cast(LONG), "first_batch_no": F.lit(None).cast(INT)}
-        self.prices.replace(stamp(prices, created_at).withColumns(not_updated))
+        self.history.forget_changes()
+        self.prices.replace(as_loaded(prices, created_at))
+
+    def current_assets(self) -> DataFrame:
+        """The asset table as it is now, whatever the state of prices and metrics."""
+        _require_complete(self.spark, self.folder)
+        if not self.assets.is_whole():
+            raise IncompleteLoad(f"An update of the assets in {self.folder} has not finished")
+        return self.assets.read().select(*ASSETS.names, "created_at")
 
     def market(self) -> Market:
         """The three tables as they are now. Their files are listed once, so all reports see one state."""
-        if files.read_note(self.spark, self._load_state) != _LOADED:
-            raise IncompleteLoad(f"No finished load in {self.folder}; run the load job")
-        if not all(table.is_whole() for table in (self.assets, self.prices, self.metrics)):
+        if owner_of(self.spark, self.folder) == _FOLDER_LOAD:
+            raise ForeignFolder(f"{self.folder} holds the tables of many landing folders; name the one to read")
+        assets = self.current_assets()
+        if not self.history.is_in_step():
             raise IncompleteLoad(f"An update of {self.folder} has not finished; wait for it or run it again")
-        return StoredMarket(self)
+        market = Market(assets, self.prices.read().select(*PRICES.names, "created_at"), self.metrics.read())
+        market.latest_date = max(self.prices.dates(), default=None)
+        return market
 
     def _deliveries_folder(self) -> str:
         return f"{self.folder}/deliveries/load-{files.read_note(self.spark, self._load_id)}"
 
 
-class StoredMarket(Market):
-    """A warehouse's tables. Reports on recent dates open only the months that they need."""
+class FolderTables:
+    """The three tables under `folder` for many landing folders, told apart by `folder_id`; `chosen` is one of them."""
+
+    def __init__(self, spark: SparkSession, folder: str, chosen: str | int | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.chosen = chosen
+
+    def claim(self) -> None:
+        claim(self.spark, self.folder, _FOLDER_LOAD)
 
-    def __init__(self, warehouse: Warehouse):
-        self._monthly_prices = warehouse.prices.scan().select(*PRICES.names, "created_at", "month")
-        self._monthly_metrics = warehouse.metrics.scan()
-        self._months = warehouse.prices.months()
-        assets = warehouse.assets.read().select(*ASSETS.names, "created_at")
-        super().__init__(assets, self._monthly_prices.drop("month"), self._monthly_metrics.drop("month"))
+    def read(self) -> list[DataFrame]:
+        """The assets, prices and metrics of all loaded folders."""
+        _require_complete(self.spark, self.folder)
+        return [self.spark.read.parquet(f"{self.folder}/{name}") for name in TABLE_NAMES]
 
-    @cached_property
-    def latest_date(self) -> date | None:
-        return last_date(self.prices_from(F.lit(self._months[-1]))) if self._months else None
+    def market(self) -> Market:
+        """The chosen folder as a market of its own."""
+        assets, prices, metrics = (rows.where(rows.folder_id == self.chosen).drop("folder_id") for rows in self.read())
+        if assets.isEmpty() and prices.isEmpty():
+            raise IncompleteLoad(f"{self.folder} has no rows of a landing folder {self.chosen!r}; see its refusals")
+        return Market(assets, prices, metrics)
 
-    def prices_from(self, first_day: Column) -> DataFrame:
-        return _dated_from(self._monthly_prices, first_day)
 
-    def metrics_from(self, first_day: Column) -> DataFrame:
-        return _dated_from(self._monthly_metrics, first_day)
+def as_loaded(prices: DataFrame, created_at: datetime | None = None) -> DataFrame:
+    """Prices as stored rows that no delivery brought, and that any update replaces."""
+    not_updated = {"update_seq": F.lit(None).cast(LONG), "first_batch_no": F.lit(None).cast(INT)}
+    return stamp(prices.select(*PRICES.names), created_at).withColumns(not_updated)
 
 
-def _dated_from(rows: DataFrame, first_day: Column) -> DataFrame:
-    return rows.where((F.col("month") >= F.trunc(first_day, "month")) & (F.col("date") >= first_day)).drop("month")
+def _require_complete(spark: SparkSession, folder: str) -> None:
+    if files.read_note(spark, f"{folder}/_load_state") != _COMPLETE:
+        raise IncompleteLoad(f"No finished load in {folder}; wait for its job or run it again")

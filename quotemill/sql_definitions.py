@@ -1,7 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect, for checking the Spark results.
 
 Each lies in the `sql` folder beside its query's code and reads the feed's tables by name. A line
-`-- uses: a, b` makes the results of the definitions `a` and `b` available under those names.
+`-- uses: a, b` makes the results of the definitions `a` and `b` available under those names. With
+`a as b`, the definition `a` stands in for `b`, also in the definitions that are used after it.
 """
 
 import re
@@ -20,11 +21,11 @@ def sql_definition(name: str) -> str:
     """One self-contained statement for the definition called `name`."""
     parts: dict[str, str] = {}
 
-    def include(part: str) -> None:
+    def include(part: str, alias: str) -> None:
         text = definition_files()[part].read_text(encoding="utf-8")
-        for used in re.findall(r"\w+", " ".join(_USES.findall(text))):
-            include(used)
-        parts.setdefault(part, f"{part} AS (\n{text})")
+        for used, stands_for in re.findall(r"(\w+)(?: as (\w+))?", ", ".join(_USES.findall(text))):
+            include(used, stands_for or used)
+        parts.setdefault(alias, f"{alias} AS (\n{text})")
 
-    include(name)
+    include(name, name)
     return "WITH " + ",\n".join(parts.values()) + f"\nSELECT * FROM {name}"

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quotemill.operators.cleaning import keep_last
-from quotemill.runtime import checkpoint, scratch_folder, settings
-from quotemill.sources.tables import Table
+from quotemill.operators.skew import scan_tasks
+from quotemill.runtime import checkpoint, scratch_folder, settings, shuffle_width
+from quotemill.sources.tables import Table, claim
 
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of the heap.
 _STATE_SETTINGS = {
@@ -52,36 +53,39 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Process new files in `inbox` at an interval like `5 minutes`, or else until none is left.
 
-        Every state partition costs a task and a commit in every batch, so by default there is one per
-        core instead of the session's shuffle width. A job's first start fixes their number for good.
+        A job's first start fixes its number of state partitions for good. By default it is the session's
+        shuffle width, which is sized for the data, unlike the number of cores that happen to be up.
         """
+        claim(self.spark, self.folder, f"the stream {type(self).__name__}")
         source = self.spark.readStream.schema(self.input_schema)
         if max_files_per_batch:
             source = source.option("maxFilesPerTrigger", max_files_per_batch)
         writer = self.sink(source.parquet(inbox)).option("checkpointLocation", f"{self.folder}/_progress")
         writer = writer.trigger(processingTime=poll_every) if poll_every else writer.trigger(availableNow=True)
         left_open = {key: value for key, value in _STATE_SETTINGS.items() if self.spark.conf.get(key, None) is None}
-        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        partitions = state_partitions or shuffle_width(self.spark)
         with settings(self.spark, {**left_open, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.start()
 
-    def catch_up(self, inbox: str) -> None:
+    def catch_up(self, inbox: str, state_partitions: int | None = None) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        self.start(inbox).awaitTermination()
+        self.start(inbox, state_partitions=state_partitions).awaitTermination()
 
     def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Backfill a new job from a stored table, and return its result.
 
         All rows are delivered to an inbox in order of arrival. The job stops after each delivery and
-        starts again from its saved progress, as it does when a scheduler runs it.
+        starts again from its saved progress, as it does when a scheduler runs it. Every state partition costs
+        a commit in every batch, so a small table gets no more of them than there are cores.
         """
+        partitions = max(scan_tasks(rows, shuffle_width(self.spark)), self.spark.sparkContext.defaultParallelism)
         inbox, order = scratch_folder(self.spark, "inbox"), F.col(self.arrival_order)
         first, last = rows.agg(F.min(order), F.max(order)).first()
         if first is not None:
             bounds = (first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1))
             for start, end in pairwise(sorted(set(bounds))):
                 rows.where(order.between(start, end - 1)).write.mode("append").parquet(inbox)
-                self.catch_up(inbox)
+                self.catch_up(inbox, partitions)
         return self.result()
 
 

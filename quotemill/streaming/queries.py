@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.runtime import checkpoint, scratch_folder
+from quotemill.plans.publish import publish_catalogue
+from quotemill.runtime import scratch_folder
 from quotemill.sources.feed import Feed
+from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import quotes, responses
 
 
@@ -22,14 +24,14 @@ def stream_daily_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
 def stream_market_totals(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each date's market totals, in which corrected quotes replace the ones before."""
     feed = Feed(spark, feed_dir)
-    job = quotes.MarketTotalStream(spark, scratch_folder(spark, "stream"), checkpoint(feed.assets()))
+    job = quotes.MarketTotalStream(spark, scratch_folder(spark, "stream"), feed.assets)
     return job.replay(feed.raw_quotes())
 
 
 def stream_top_movers(spark: SparkSession, feed_dir: str) -> DataFrame:
     """The live board of each asset's latest day-on-day move."""
     feed = Feed(spark, feed_dir)
-    job = quotes.TopMoverStream(spark, scratch_folder(spark, "stream"), checkpoint(feed.assets()))
+    job = quotes.TopMoverStream(spark, scratch_folder(spark, "stream"), feed.assets)
     return job.replay(feed.raw_quotes())
 
 
@@ -45,6 +47,13 @@ def stream_response_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
     return job.replay(Feed(spark, feed_dir).api_responses())
 
 
+def stream_responses_to_reports(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """All three tables kept current from the stream of responses, and a summary of the catalogue made from them."""
+    job = responses.MarketIngestStream(spark, scratch_folder(spark, "stream"))
+    job.replay(Feed(spark, feed_dir).api_responses())
+    return publish_catalogue(Warehouse(spark, job.folder), scratch_folder(spark, "reports"), "latest")
+
+
 def stream_collection_health(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Hourly counts of answered, rate-limited, timed-out and otherwise failed requests."""
     job = responses.CollectionHealthStream(spark, scratch_folder(spark, "stream"))

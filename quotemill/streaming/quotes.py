@@ -4,7 +4,7 @@ The quote with the greatest `seq` wins whichever batch brings it, so no result d
 is ordered, cut into batches or restarted.
 """
 
-from datetime import date
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,9 +14,8 @@ from quotemill.functions.dates import week_label
 from quotemill.functions.labels import MOVEMENTS
 from quotemill.functions.numeric import percent_difference
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
-from quotemill.plans.refresh import refresh_metrics
 from quotemill.reports.catalogue import daily_totals
-from quotemill.runtime import run_together
+from quotemill.runtime import checkpoint, run_together
 from quotemill.schemas import (
     ASSETS,
     DATE,
@@ -30,7 +29,9 @@ from quotemill.schemas import (
     TEXT,
     schema,
 )
-from quotemill.sources.tables import BatchLog, Table
+from quotemill.sources.history import History
+from quotemill.sources.tables import BatchLog, Resolver, Table, dates_in
+from quotemill.sources.warehouse import writing_tables
 from quotemill.streaming.job import StreamJob, upsert_running_totals
 
 LIVE_PRICES = schema(PRICES, last_seq=LONG, quotes_seen=LONG, last_batch=LONG)
@@ -56,6 +57,9 @@ WEEKLY_CANDLES = schema(
     date=DATE,
 )
 
+# Gives the asset table as it is now. A stream asks in every batch, since an update replaces the table's files.
+AssetReader = Callable[[], DataFrame]
+
 
 class QuoteStream(StreamJob):
     input_schema = RAW_QUOTES
@@ -70,7 +74,7 @@ class DailyPriceStream(QuoteStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = Table(spark, folder, "price_history", LIVE_PRICES, monthly=True)
+        self.prices = Table(spark, folder, "price_history", LIVE_PRICES, by_date=True)
         self.rejected_quotes = BatchLog(spark, folder, "rejected_quotes", RAW_QUOTES)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
@@ -83,8 +87,9 @@ class DailyPriceStream(QuoteStream):
             lambda: self.rejected_quotes.put(batch, quotes.where(~has_price())),
         )
 
-    def prices_changed(self, changed: DataFrame, months: list[date]) -> None:
-        """Called after each merge with its keys and their ascending months, to update derived tables."""
+    def store(self, prices: DataFrame, resolve: Resolver) -> None:
+        """Merge one batch's prices. Jobs with derived tables also update those here."""
+        self.prices.merge(prices, PRICE_KEY, resolve)
 
     def result(self) -> DataFrame:
         return self.prices.read().drop("last_batch")
@@ -102,19 +107,32 @@ class DailyPriceStream(QuoteStream):
         changes = as_price_rows(
             quotes, F.col("seq").alias("last_seq"), F.lit(1).alias("quotes_seen"), F.lit(batch).alias("last_batch")
         )
-        if months := self.prices.merge(changes, PRICE_KEY, newest):
-            self.prices_changed(changes.select(*PRICE_KEY), months)
+        self.store(changes, newest)
 
 
 class DailyMetricStream(DailyPriceStream):
-    """Also keeps `metrics` current. A late or corrected quote revises or removes every row it affects."""
+    """Also keeps `metrics` current. A late or corrected quote revises or removes every row it affects.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With `assets` it keeps a copy of those too, and reports can read its folder after any finished batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, assets: AssetReader | None = None):
         super().__init__(spark, folder)
-        self.metrics = Table(spark, folder, "metrics", METRICS, monthly=True)
+        self.assets = assets
+        self.metrics = Table(spark, folder, "metrics", METRICS, by_date=True)
 
-    def prices_changed(self, changed: DataFrame, months: list[date]) -> None:
-        refresh_metrics(self.prices, self.metrics, changed, months[0])
+    def process(self, quotes: DataFrame, batch: int) -> None:
+        if self.assets is None:
+            super().process(quotes, batch)
+            return
+        with writing_tables(self.spark, self.folder):
+            Table(self.spark, self.folder, "cryptocurrencies", ASSETS).replace(self.assets())
+            super().process(quotes, batch)
+
+    def store(self, prices: DataFrame, resolve: Resolver) -> None:
+        history = History(self.prices, self.metrics)
+        history.merge_prices(prices, resolve)
+        history.refresh_metrics()
 
     def result(self) -> DataFrame:
         return self.metrics.read().drop("market_cap_rank")
@@ -123,17 +141,19 @@ class DailyMetricStream(DailyPriceStream):
 class MarketTotalStream(DailyPriceStream):
     """Also keeps `market_totals` current: count, cap, volume and mean price of the known `assets` per date.
 
-    Touched months are summed afresh. Subtracting superseded quotes would leave rounding traces of them.
+    The dates of a batch are summed afresh. Subtracting superseded quotes would leave rounding traces of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, assets: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, assets: AssetReader):
         super().__init__(spark, folder)
         self.assets = assets
-        self.totals = Table(spark, folder, "market_totals", MARKET_TOTALS, monthly=True)
+        self.totals = Table(spark, folder, "market_totals", MARKET_TOTALS)
 
-    def prices_changed(self, changed: DataFrame, months: list[date]) -> None:
-        totals = daily_totals(self.prices.read(months).join(self.assets, "crypto_id", "left_semi"))
-        self.totals.rewrite(lambda outdated: totals, months)
+    def store(self, prices: DataFrame, resolve: Resolver) -> None:
+        super().store(prices, resolve)
+        if dates := dates_in(prices):
+            totals = daily_totals(self.prices.read(dates).join(self.assets(), "crypto_id", "left_semi"))
+            self.totals.rewrite(lambda stored: stored.where(~F.col("date").isin(dates)).unionByName(totals))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -145,7 +165,7 @@ class TopMoverStream(QuoteStream):
     An asset's latest date never goes back, so its last two days are all that needs remembering.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, assets: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, assets: AssetReader):
         super().__init__(spark, folder)
         self.assets = assets
         self.recent_prices = Table(spark, folder, "recent_prices", RECENT_PRICES)
@@ -159,7 +179,7 @@ class TopMoverStream(QuoteStream):
             days_back = F.datediff(F.max("date").over(Window.partitionBy("crypto_id")), "date")
             return keep_last(rows, PRICE_KEY, "seq").withColumn("days_back", days_back).where(F.col("days_back") <= 1)
 
-        self.recent_prices.merge(quotes, ["crypto_id"], last_two_days)
+        self.recent_prices.rewrite(lambda stored: last_two_days(stored.unionByName(quotes)))
         moves = (
             self.recent_prices.read()
             .groupBy("crypto_id")
@@ -173,7 +193,7 @@ class TopMoverStream(QuoteStream):
             .withColumn("change_24h_pct", percent_difference("current_price", "price_24h_ago"))
             .withColumn("movement_indicator", MOVEMENTS.classify("change_24h_pct"))
         )
-        self.board.replace(moves.join(self.assets, "crypto_id"))
+        self.board.replace(moves.join(checkpoint(self.assets()), "crypto_id"))
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -188,7 +208,7 @@ class WeeklyCandleStream(QuoteStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.candles = Table(spark, folder, "weekly_candles", WEEKLY_CANDLES, monthly=True)
+        self.candles = Table(spark, folder, "weekly_candles", WEEKLY_CANDLES, by_date=True)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
         candles = (

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quotemill.functions.dates import MICROS_PER_SECOND, utc_date, utc_hour
+from quotemill.functions.dates import MICROS_PER_SECOND, utc_hour
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
-from quotemill.runtime import cached, run_together
-from quotemill.schemas import API_RESPONSES, DATE, DOUBLE, INT, LONG, PRICE_KEY, PRICES, TEXT, TIMESTAMP, schema
+from quotemill.runtime import cached, checkpoint, run_together
+from quotemill.schemas import API_RESPONSES, ASSETS, DOUBLE, INT, LONG, PRICE_KEY, PRICES, TEXT, TIMESTAMP, schema
+from quotemill.sources.history import History
 from quotemill.sources.responses import (
     CHART,
     INFO,
@@ -19,9 +20,11 @@ from quotemill.sources.responses import (
     quote_rows,
     rejected_responses,
 )
-from quotemill.sources.tables import BatchLog, Table
-from quotemill.streaming.job import StreamJob, upsert_running_totals
+from quotemill.sources.tables import BatchLog, Resolver, Table
+from quotemill.sources.warehouse import writing_tables
+from quotemill.streaming.job import StreamJob
 
+FETCHED_ASSETS = schema(ASSETS, response_id=LONG, fetched_at=TIMESTAMP)
 FETCHED_PRICES = schema(PRICES, response_id=LONG, fetched_at=TIMESTAMP, position=INT)
 HOURLY_REQUESTS = schema(
     hour_start=TIMESTAMP,
@@ -31,7 +34,7 @@ HOURLY_REQUESTS = schema(
     rate_limited=LONG,
     timed_out=LONG,
     other_errors=LONG,
-    date=DATE,
+    last_batch=LONG,
 )
 ENDPOINT_PAIRS = schema(info_response_id=LONG, chart_response_id=LONG, run_id=LONG, crypto_id=TEXT, gap_seconds=DOUBLE)
 
@@ -51,66 +54,110 @@ class ChartIngestStream(ResponseStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = Table(spark, folder, "price_history", FETCHED_PRICES, monthly=True)
+        self.prices = Table(spark, folder, "price_history", FETCHED_PRICES, by_date=True)
         self.rejected_responses = BatchLog(spark, folder, "rejected_responses", schema(API_RESPONSES, reason=TEXT))
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.where(F.col("endpoint") == CHART).writeStream.foreachBatch(self.process)
 
-    def process(self, charts: DataFrame, batch: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            return keep_last(rows, PRICE_KEY, fetch_order(rows))
-
-        with cached(judge_responses(charts).drop("info")) as judged:
-            points = as_price_rows(quote_rows(judged).where(has_price()), "response_id", "fetched_at", "position")
+    def process(self, responses: DataFrame, batch: int) -> None:
+        with cached(judge_responses(responses)) as judged:
             run_together(
                 self.spark,
-                lambda: self.prices.merge(points, PRICE_KEY, newest),
+                lambda: self.store(judged),
                 lambda: self.rejected_responses.put(batch, rejected_responses(judged)),
             )
 
+    def store(self, judged: DataFrame) -> None:
+        self.prices.merge(_points(judged), PRICE_KEY, _newest_fetch(PRICE_KEY))
+
     def result(self) -> DataFrame:
         return self.prices.read().drop("fetched_at", "position")
 
 
+class MarketIngestStream(ChartIngestStream):
+    """Keeps assets, prices and metrics current from both endpoints. Reports can read them after any finished batch.
+
+    Prices that land before their asset are stored all the same, and count in reports once it has arrived.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.assets = Table(spark, folder, "cryptocurrencies", FETCHED_ASSETS)
+        self.history = History(self.prices, Table(spark, folder, "metrics", METRICS, by_date=True))
+
+    def sink(self, arriving: DataFrame) -> DataStreamWriter:
+        return arriving.writeStream.foreachBatch(self.process)
+
+    def store(self, judged: DataFrame) -> None:
+        descriptions = asset_rows(judged).withColumnRenamed("id", "crypto_id").select(*FETCHED_ASSETS.names)
+        with writing_tables(self.spark, self.folder):
+            run_together(
+                self.spark,
+                lambda: self.assets.merge(descriptions, ["crypto_id"], _newest_fetch(["crypto_id"])),
+                lambda: self.history.merge_prices(_points(judged), _newest_fetch(PRICE_KEY)),
+            )
+            self.history.refresh_metrics()
+
+    def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
+        """As for any stream, except that no rows at all still make a finished, empty market."""
+        if rows.isEmpty():
+            self.store(judge_responses(rows))
+        return super().replay(rows, deliveries)
+
+
 class CollectionHealthStream(ResponseStream):
     """Keeps `hourly_requests` current: per UTC hour and endpoint, how the collector's requests ended.
 
-    A request whose response landed more than once counts once.
+    A request whose response landed more than once counts once. Requests are remembered by an aggregation, which
+    unlike `dropDuplicates` reduces a flood of copies before the shuffle. One is new if only this batch has had it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = Table(spark, folder, "hourly_requests", HOURLY_REQUESTS, monthly=True)
+        self.hours = Table(spark, folder, "hourly_requests", HOURLY_REQUESTS)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
-        status = F.col("status")
-        hours = (
-            arriving.dropDuplicates(["run_id", "crypto_id", "endpoint", "fetched_at", "status"])
-            .groupBy(utc_hour("fetched_at").alias("hour_start"), "endpoint")
-            .agg(
-                F.count("*").alias("requests"),
-                F.count_if(is_answered()).alias("answered"),
-                F.count_if(status == _TOO_MANY_REQUESTS).alias("rate_limited"),
-                F.count_if(status.isNull()).alias("timed_out"),
-                F.count_if(~is_answered() & (status != _TOO_MANY_REQUESTS)).alias("other_errors"),
-            )
+        requests = (
+            arriving.withColumn("batch_time", F.current_timestamp())
+            .groupBy("run_id", "crypto_id", "endpoint", "fetched_at", "status")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
-        dated = hours.withColumn("date", utc_date("hour_start"))
-        return upsert_running_totals(dated, self.hours, ["hour_start", "endpoint"])
+        return requests.writeStream.outputMode("update").foreachBatch(self.process)
+
+    def process(self, requests: DataFrame, batch: int) -> None:
+        status, key = F.col("status"), ["hour_start", "endpoint"]
+        counts = {
+            "requests": F.count("*"),
+            "answered": F.count_if(is_answered()),
+            "rate_limited": F.count_if(status == _TOO_MANY_REQUESTS),
+            "timed_out": F.count_if(status.isNull()),
+            "other_errors": F.count_if(~is_answered() & (status != _TOO_MANY_REQUESTS)),
+        }
+
+        def added(rows: DataFrame) -> DataFrame:
+            is_counted = F.col("is_stored") & (F.col("last_batch") >= batch)
+            totals = (F.coalesce(F.max(F.when(is_counted, F.col(name))), F.sum(name)).alias(name) for name in counts)
+            return rows.groupBy(*key).agg(*totals, F.max("last_batch").alias("last_batch"))
+
+        new = requests.where("is_new").groupBy(utc_hour("fetched_at").alias("hour_start"), "endpoint")
+        hours = new.agg(*(count.alias(name) for name, count in counts.items()), F.lit(batch).alias("last_batch"))
+        self.hours.merge(checkpoint(hours), key, added)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("date")
+        return self.hours.read().drop("last_batch")
 
 
 class EndpointPairingStream(ResponseStream):
     """Appends to `endpoint_pairs` each answered description and chart of one run and asset within `max_gap`.
 
     This is a stream-stream join without a watermark, so the halves of a pair may land any time apart.
+    The descriptions of a burst are dealt to `salts` tasks, each of which gets all of its charts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=10)):
+    def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = timedelta(minutes=10), salts: int = 4):
         super().__init__(spark, folder)
+        self.salts = salts
         self.max_gap_micros = max_gap // timedelta(microseconds=1)
         self.pairs = Table(spark, folder, "endpoint_pairs", ENDPOINT_PAIRS)
 
@@ -130,9 +177,11 @@ class EndpointPairingStream(ResponseStream):
         first_slot, last_slot = F.floor((chart_time - reach) / slot_width), F.floor((chart_time + reach) / slot_width)
         infos = answers(INFO, "info").withColumn("slot", F.floor(info_time / slot_width))
         charts = answers(CHART, "chart").withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
+        infos = infos.withColumn("salt", F.pmod(F.hash("info_response_id"), F.lit(self.salts)))
+        charts = charts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
 
         pairs = (
-            infos.join(charts, ["run_id", "crypto_id", "slot"])
+            infos.join(charts, ["run_id", "crypto_id", "slot", "salt"])
             .where(F.abs(chart_time - info_time) <= reach)
             .withColumn("gap_seconds", (chart_time - info_time) / MICROS_PER_SECOND)
         )
@@ -140,3 +189,11 @@ class EndpointPairingStream(ResponseStream):
 
     def result(self) -> DataFrame:
         return self.pairs.read()
+
+
+def _points(judged: DataFrame) -> DataFrame:
+    return as_price_rows(quote_rows(judged).where(has_price()), "response_id", "fetched_at", "position")
+
+
+def _newest_fetch(key: list[str]) -> Resolver:
+    return lambda rows: keep_last(rows, key, fetch_order(rows))

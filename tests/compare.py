@@ -1,9 +1,7 @@
 """Comparing results as multisets of rows, with a tolerance for floating-point noise only."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -23,9 +21,7 @@ def run_definition(name: str, feed_dir: str) -> pa.Table:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:

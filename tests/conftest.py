@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
+            # A local disk lists the folders of all dates faster than a job can start.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

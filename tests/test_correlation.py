@@ -4,14 +4,20 @@ import numpy as np
 import pytest
 from pyspark.sql.types import ArrayType
 
-from quotemill.correlation import market_wide
+from quotemill.correlation import kernels, market_wide
 from quotemill.correlation.hashing import Hashing
 from quotemill.correlation.watchlists import SymbolClash, Watchlists
 from quotemill.schemas import COLLECTION_RUNS, DOUBLE, TEXT, schema
+from quotemill.sources.tables import write_dataset
 from tests.compare import assert_same_rows, rows_of
 from tests.feeds import day, frame, market_of
 
 
+@pytest.fixture(autouse=True)
+def small_squares(monkeypatch):
+    monkeypatch.setattr(kernels, "_SQUARE_SIDE", 17)
+
+
 @pytest.fixture(scope="module")
 def returns() -> np.ndarray:
     """Loose followers of one factor, a third of exact copies, and a chain whose ends are unrelated."""
@@ -43,6 +49,11 @@ def test_no_better_peer_is_missed(series, returns, ids, block_size):
     assert_same_rows(market_wide.correlated_peers(series, block_size=block_size), expected)
 
 
+def test_a_floor_spares_most_candidates(series):
+    floored = market_wide.with_peer_floor(series, 5, block_size=40)
+    assert market_wide.peer_candidates(floored, 5, 40).count() < 0.7 * market_wide.peer_candidates(series, 5, 40).count()
+
+
 def test_a_small_market_has_fewer_peers(series):
     assert market_wide.correlated_peers(series.limit(1)).isEmpty()
     assert market_wide.correlated_peers(series.limit(4), block_size=1).count() == 4 * 3
@@ -120,5 +131,11 @@ def test_a_wide_panel_has_a_column_per_symbol_unless_symbols_clash(spark):
     assert rows_of(watchlists.symbol_clashes()) == [(2, "S", 1, day(1))]
     with pytest.raises(SymbolClash, match="'S'"):
         watchlists.wide_panel(2)
-    with pytest.raises(ValueError, match="more than 1"):
-        watchlists.wide_panel(1, max_symbols=1)
+
+
+def test_a_panel_of_any_width_and_any_symbols_can_be_saved(spark, tmp_path):
+    symbols = ["ABC", "DATE", "abc", "abc_2", *(f"s{number:04}" for number in range(1001))]
+    market = market_of(spark, [(it, it, it) for it in symbols], **{it: [n] for n, it in enumerate(symbols)})
+    saved = write_dataset(Watchlists(market).wide_panel(), str(tmp_path), "panel")
+    assert saved.columns == ["date", "ABC", "DATE_2", "abc_3", *symbols[3:]]
+    assert rows_of(saved) == [(day(0), *range(len(symbols)))]

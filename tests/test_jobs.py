@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when repeated, refused or stopped."""
 
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -10,17 +11,21 @@ from quotemill import Feed, Warehouse
 from quotemill.operators import skew
 from quotemill.operators.metrics import daily_metrics
 from quotemill.plans import collect, deliveries, load, publish, upsert
+from quotemill.plans.backfill import backfill
+from quotemill.plans.daily import run_daily_updates
 from quotemill.plans.end_to_end import run_end_to_end
-from quotemill.plans.load_folders import load_folders
+from quotemill.plans.load_folders import load_and_analyse_folders, load_folders
 from quotemill.quality.constraints import ConstraintViolation
-from quotemill.reports import catalogue
+from quotemill.reports import catalogue, summaries
 from quotemill.schemas import API_RESPONSES, METRICS, PRICES, QUOTE_UPDATES, RAW_ASSETS, RAW_QUOTES
+from quotemill.sources.history import History
 from quotemill.sources.landing_files import LandingFolder
-from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE
-from quotemill.sources.tables import Table
-from quotemill.sources.warehouse import IncompleteLoad
+from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, scan_folders
+from quotemill.sources.tables import ForeignFolder, Table
+from quotemill.sources.warehouse import FolderTables, IncompleteLoad
 from tests.compare import assert_same_rows, physical_plan, rows_of, run_definition
-from tests.feeds import day, frame, info_body, moment
+from tests.feeds import chart_body, day, frame, info_body, moment
+from tests.spying import data_files
 from tests.stops import Stopped, stop_at
 
 ALPHA = {"id": "alpha", "symbol": "ALP", "name": "Alpha", "seq": 1, "fetched_at": moment(5)}
@@ -32,12 +37,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "tables"))
 
 
-@pytest.fixture
-def loaded(awkward_feed, warehouse) -> Warehouse:
+@pytest.fixture(scope="module")
+def loaded_once(awkward_feed, tmp_path_factory) -> Warehouse:
+    warehouse = Warehouse(awkward_feed.spark, str(tmp_path_factory.mktemp("loaded")))
     load.load(awkward_feed.raw_assets(), awkward_feed.raw_quotes(), warehouse, moment(200))
     return warehouse
 
 
+@pytest.fixture
+def loaded(loaded_once, warehouse) -> Warehouse:
+    shutil.copytree(loaded_once.folder, warehouse.folder)
+    return warehouse
+
+
 def load_rows(warehouse, assets=(ALPHA,), quotes=ALPHA_QUOTES, job=load.load):
     return job(frame(warehouse.spark, RAW_ASSETS, assets), frame(warehouse.spark, RAW_QUOTES, quotes), warehouse)
 
@@ -74,9 +86,11 @@ def test_sql_can_group_by_the_weeks_that_reports_use(loaded):
     assert weeks.count() == 20
 
 
-def test_reports_on_stored_tables_open_only_the_months_they_need(loaded):
+def test_reports_and_a_callers_own_sql_open_only_the_dates_they_need(loaded):
     plan = physical_plan(catalogue.volume_ranking(loaded.market(), "latest"))
-    assert re.search(r"PartitionFilters: \[.*month#\d+ >= 2025-01-01", plan)
+    assert re.search(r"PartitionFilters: \[.*date#\d+ >= 2025-01-08", plan)
+    plan = physical_plan(publish.run_sql(loaded, "SELECT * FROM vw_price_analysis WHERE date >= '2025-02-01'"))
+    assert len(re.findall(r"PartitionFilters: \[.*date#\d+ >= 2025-02-01", plan)) == 2
 
 
 def test_a_stopped_load_is_refused_until_it_is_run_again(loaded):
@@ -158,9 +172,9 @@ def test_a_correction_to_zero_deletes_the_metric_row_after_it(warehouse):
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
     [
-        (Table, "_publish", 3),
-        (Table, "_publish", 4),
-        (upsert, "refresh_metrics", 1),
+        (Table, "_write", 3),
+        (Table, "_write", 4),
+        (History, "refresh_metrics", 1),
         (deliveries, "record_delivery", 3),
     ],
 )
@@ -199,3 +213,105 @@ def test_only_a_strictly_later_document_renames_an_asset(warehouse):
     load_rows(warehouse)
     assert merged_names(("alpha", "Same time", 5), ("beta", "Beta", 1)) == {"alpha": "Alpha", "beta": "Beta"}
     assert merged_names(("alpha", "Newest", 7), ("alpha", "Newer", 6)) == {"alpha": "Newest", "beta": "Beta"}
+
+
+def update(crypto_id: str, number: int, price: float | None, seq: int, batch_no: int = 1) -> tuple:
+    return crypto_id, day(number), price, 1e9, 1e9, seq, batch_no
+
+
+def test_reports_refuse_new_prices_with_old_metrics_until_any_update_has_run(warehouse):
+    load_rows(warehouse)
+    with stop_at(History, "refresh_metrics"), pytest.raises(Stopped):
+        upsert.apply_updates(warehouse, frame(warehouse.spark, QUOTE_UPDATES, [update("alpha", 3, 6.0, 1)]))
+    with pytest.raises(IncompleteLoad):
+        warehouse.market()
+    deliveries.apply_outstanding(warehouse, frame(warehouse.spark, QUOTE_UPDATES, []))
+    assert_same_rows(warehouse.market().metrics.select("daily_return"), [(100.0,), (50.0,), (100.0,)])
+
+
+def test_a_delivery_costs_only_the_dates_that_it_changes(warehouse):
+    def deliver(*rows: tuple) -> list[set]:
+        before = [data_files(table) for table in (warehouse.prices, warehouse.metrics)]
+        deliveries.apply_outstanding(warehouse, frame(warehouse.spark, QUOTE_UPDATES, rows))
+        after = [data_files(table) for table in (warehouse.prices, warehouse.metrics)]
+        return [{date for date in new if new[date] != old.get(date)} for old, new in zip(before, after, strict=True)]
+
+    load_rows(warehouse, quotes=[("alpha", day(number), 1.0 + number, 1e9, 1e9, number) for number in range(70)])
+    corrected = deliver(update("alpha", 30, 5.0, 10), update("alpha", 2, 3.0, 11))
+    assert corrected == [{day(2), day(30)}, set(map(day, range(30, 61)))]
+    assert_metrics_equal_a_rebuild(warehouse)
+
+    for path in data_files(warehouse.prices)[day(5)] | data_files(warehouse.metrics)[day(5)]:
+        path.write_bytes(b"not to be read")
+    stale, new_day, new_asset = update("alpha", 30, 9.0, 1, 2), update("alpha", 70, 1.0, 12, 2), update("b", 70, 1.0, 13, 2)
+    assert deliver(stale, new_day, new_asset) == [{day(70)}, {day(70)}]
+    assert rows_of(warehouse.delivery_ledger.read().where("batch_no = 2")) == [(2, 3, 0, 2, 72, day(70))]
+
+
+def test_each_delivery_keeps_the_reports_of_its_own_state_across_a_stop(warehouse, tmp_path):
+    load_rows(warehouse)
+    rows = [update("alpha", 90, 4.0, 5, 1), update("alpha", 91, 6.0, 6, 2), update("alpha", 90, 9.0, 1, 2)]
+    updates, output = frame(warehouse.spark, QUOTE_UPDATES, [*rows, update("alpha", 95, None, 7, 2)]), str(tmp_path)
+    with stop_at(History, "refresh_metrics", call=2), pytest.raises(Stopped):
+        run_daily_updates(warehouse, updates, output)
+    first_reports = set(tmp_path.glob("batch-1/*/*.parquet"))
+    summary = rows_of(run_daily_updates(Warehouse(warehouse.spark, warehouse.folder), updates, output))
+
+    assert len(summary) == 22 and set(tmp_path.glob("batch-1/*/*.parquet")) == first_reports
+    assert [row for row in summary if row[1] in ("top_movers", "top_performers_90d", "return_distribution")] == [
+        (1, "return_distribution", day(90), 1, 0, 61.11, 61.11),
+        (1, "top_movers", day(90), 0, 0, None, None),
+        (1, "top_performers_90d", day(90), 1, 0, 300.0, 300.0),
+        (2, "return_distribution", day(91), 1, 0, 58.33, 58.33),
+        (2, "top_movers", day(91), 1, 0, 50.0, 50.0),
+        (2, "top_performers_90d", day(91), 1, 0, 200.0, 200.0),
+    ]
+    assert warehouse.rejected_deliveries.read().count() == 1
+
+
+def test_a_backfill_inserts_only_missing_days_and_only_once(warehouse):
+    load_rows(warehouse, quotes=[("alpha", day(number), 1.0, None, None, number) for number in (1, 4)])
+    charts = [("alpha", chart_body([7, 7, 0, None, 7, 7])), ("new", chart_body([1, 2, 3])), ("alpha", "<html>")]
+    rows = [(n, 1, crypto_id, "market_chart", 200, moment(9), body) for n, (crypto_id, body) in enumerate(charts)]
+    responses, still_missing = frame(warehouse.spark, API_RESPONSES, rows), ("alpha", day(3), "still_missing", *[None] * 4)
+    assert_same_rows(backfill(warehouse, responses), [("alpha", day(2), "filled", 0.0, 0.0, 0.0, 0), still_missing])
+    assert_same_rows(warehouse.market().prices.select("date", "price_usd"), [(day(1), 1), (day(2), 0), (day(4), 1)])
+    assert_metrics_equal_a_rebuild(warehouse)
+    assert rows_of(warehouse.spark.read.parquet(f"{warehouse.folder}/rejected_charts").select("reason")) == [("bad_json",)]
+    written = data_files(warehouse.prices)
+    assert rows_of(backfill(warehouse, responses)) == [still_missing] and data_files(warehouse.prices) == written
+
+
+def test_a_list_of_assets_is_a_market_of_its_own(loaded, tmp_path):
+    datasets = publish.publish_watchlist_analysis(loaded, str(tmp_path), ["delisted", None, "orphan", "unquoted"] * 2)
+    assert rows_of(datasets["performance_comparison"].select("symbol")) == [("RELAY",)]
+    assert rows_of(datasets["return_correlation"].select("observations", "correlation")) == [(49, 1.0)]
+    unusable = loaded.spark.read.parquet(f"{tmp_path}/unusable_ids")
+    assert_same_rows(unusable, [("orphan", "no_asset"), ("unquoted", "no_price")])
+
+
+def test_collected_folders_are_loaded_in_their_recorded_order_and_can_be_reported_on(spark, tmp_path):
+    newest, oldest = 'New,\r\n"name"\n', "Old"
+    bodies = [(9, "info", info_body(name=newest)), (1, "info", info_body(name=oldest))]
+    bodies += [(9, "market_chart", chart_body([1 + n % 3 for n in range(33)])), (1, "market_chart", chart_body([7] * 33))]
+    rows = [(n, 1, "alpha", endpoint, 200, moment(at), body) for n, (at, endpoint, body) in enumerate(bodies)]
+    landing = LandingFolder(spark, f"{tmp_path}/landing/monday")
+    collect.collect(frame(spark, API_RESPONSES, rows).repartitionByRange(4, "response_id"), landing)
+
+    lines = scan_folders(spark, f"{tmp_path}/landing")
+    headlines = rows_of(load_and_analyse_folders(lines, f"{tmp_path}/tables", f"{tmp_path}/reports"))
+    market = FolderTables(spark, f"{tmp_path}/tables", headlines[0][0]).market()
+    assert len(headlines) == 3 and rows_of(market.assets) == [("alpha", "ALP", newest)]
+    assert_same_rows(market.prices.select("date", "price_usd"), [(day(n), 1 + n % 3) for n in range(33)])
+    for report in (summaries.performers_summary, summaries.volatility_summary, summaries.dominance_summary):
+        written = spark.read.parquet(f"{tmp_path}/reports/{report.__name__}").drop("folder_id", "place")
+        assert (written.columns, rows_of(written)) == (report(market).columns, rows_of(report(market)))
+
+
+def test_a_folder_load_needs_input_and_leaves_a_warehouse_alone(warehouse, awkward_feed, tmp_path):
+    load_rows(warehouse)
+    with pytest.raises(FileNotFoundError):
+        scan_folders(warehouse.spark, str(tmp_path))
+    with pytest.raises(ForeignFolder):
+        load_folders(awkward_feed.landing_lines(), warehouse.folder)
+    assert warehouse.market().prices.count() == 3

@@ -1,35 +1,78 @@
 """Properties of the physical plans that decide whether a query still works at a thousand times the size."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
 from quotemill import runtime
 from quotemill.named_queries import named_queries
 from quotemill.operators import skew
-from tests.compare import physical_plan
+from tests.compare import assert_same_rows, physical_plan, run_definition
+from tests.feeds import awkward_tables, chart_body, day, info_body, moment, write_feed
+from tests.spying import LABEL_SETTING, recorded_plans
 
 QUERIES = named_queries()
-WITHOUT_JOBS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("plans", "streaming")]
 # These gather totals with one row per date or month in a single task.
 OVER_THE_CALENDAR = {"market_cap_history", "cap_weighted_index", "walk_forward_return_model"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
-def plan_of(awkward_feed, session_settings, monkeypatch):
-    """A query's plan for data in which nothing that grows is small enough to broadcast."""
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", 0)
-    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+def plan_of(awkward_feed, session_settings):
+    session_settings(NO_BROADCASTS)
     return lambda name: physical_plan(QUERIES[name](awkward_feed.spark, awkward_feed.folder))
 
 
-@pytest.mark.parametrize("name", WITHOUT_JOBS)
-def test_no_plan_pairs_everything_or_gathers_everything(plan_of, name):
-    plan = plan_of(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert name in OVER_THE_CALENDAR or not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plan)
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+\]", plan)) <= {"date"}
+@pytest.fixture(scope="module")
+def short_feed(spark, tmp_path_factory):
+    """A few days, one delivery and one batch of responses, which take a job through all of its steps."""
+    tables = awkward_tables()
+    tables["raw_quotes"] = [(*row[:5], 1, row[6]) for row in tables["raw_quotes"] if row[1] in (day(125), day(127))]
+    tables["quote_updates"] = [("hot", day(128), 1.0, None, None, 1, 1, moment(130))]
+    bodies = {"info": info_body("hot"), "market_chart": chart_body([1, 2], 125)}
+    tables["api_responses"] = [(1, 1, "hot", endpoint, 200, moment(130), body) for endpoint, body in bodies.items()]
+    return write_feed(spark, tmp_path_factory.mktemp("short"), **tables)
+
+
+@pytest.fixture(scope="module")
+def all_plans(request, spark, awkward_feed, short_feed) -> dict[str, str]:
+    """Every plan that each selected query runs on its way, when nothing that grows is small enough to broadcast."""
+
+    def last_plan(name: str) -> str:
+        session, is_job = spark.newSession(), QUERIES[name].__module__.split(".")[1] in ("plans", "streaming")
+        with runtime.settings(session, {**NO_BROADCASTS, LABEL_SETTING: name}):
+            return physical_plan(QUERIES[name](session, (short_feed if is_job else awkward_feed).folder))
+
+    names = [item.callspec.params["name"] for item in request.session.items if "all_plans" in item.fixturenames]
+    no_limits = mock.patch.multiple(skew, BROADCAST_LIMIT_BYTES=-1, PUSHED_KEYS_LIMIT=0)
+    with no_limits, recorded_plans() as plans, ThreadPoolExecutor(max_workers=4) as pool:
+        last = dict(zip(names, pool.map(last_plan, names), strict=True))
+    return {name: "\n".join([last[name], *(plan.text for plan in plans if plan.label == name)]) for name in names}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_pairs_everything_or_gathers_everything(all_plans, name):
+    plans = all_plans[name]
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert name in OVER_THE_CALENDAR or not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plans)
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+", plans)) <= {"date"}
+
+
+def test_a_lookup_hands_its_few_ids_to_the_scan_and_joins_many(plan_of, awkward_feed, monkeypatch):
+    assert re.search(r"raw_quotes.*PushedFilters: .*In\(crypto_id, \[hot,wrapped-hot\]\)", plan_of("select_series"))
+    monkeypatch.setattr(skew, "PUSHED_KEYS_LIMIT", 1)
+    series = QUERIES["select_series"](awkward_feed.spark, awkward_feed.folder)
+    assert "LeftSemi" in physical_plan(series)
+    assert_same_rows(series, run_definition("select_series", awkward_feed.folder))
+
+
+def test_only_a_scan_of_few_tasks_is_spread(awkward_feed, session_settings):
+    assert "Exchange" in physical_plan(skew.spread_narrow_scan(awkward_feed.api_responses(), "response_id"))
+    session_settings({"spark.sql.files.maxPartitionBytes": "10"})
+    assert "Exchange" not in physical_plan(skew.spread_narrow_scan(awkward_feed.api_responses(), "response_id"))
 
 
 def test_quotes_are_reduced_before_the_shuffle_and_all_windows_share_one_sort(plan_of):

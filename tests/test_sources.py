@@ -8,7 +8,7 @@ import pytest
 
 from quotemill.operators.cleaning import daily_prices
 from quotemill.schemas import API_RESPONSES, ASSET_DESCRIPTION, LONG, QUOTE, schema
-from quotemill.sources import landing_files, responses
+from quotemill.sources import responses
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, problem_lines, read_lines, scan_folders
 from tests.compare import assert_same_rows, rows_of
@@ -52,8 +52,14 @@ def test_asset_documents_are_decoded_and_their_symbols_upper_cased(spark):
     assert (row.symbol, row.name, row.market_cap_rank, row.current_price) == (" MASS.Ж", '"Coin" 🪙 ', 12, 0.1 + 0.2)
 
 
-def test_chart_arrays_are_matched_by_position_not_by_time(spark):
-    body = chart_body([1, None], market_caps=[[9e11, 20], [0, 10]])
+def test_only_a_whole_number_is_a_rank(spark):
+    answers = [("info", 200, info_body(market_cap_rank=rank)) for rank in (12, 12.0, 12.7, True, "12", 2**40, [1])]
+    ranks = responses.asset_rows(judged(spark, *answers)).orderBy("response_id").select("market_cap_rank")
+    assert [rank for (rank,) in rows_of(ranks)] == [12, 12, None, None, None, None, None]
+
+
+def test_chart_arrays_are_matched_by_position_whatever_their_times(spark):
+    body = chart_body([1, None], market_caps=[[1700000000000000, 20], [-1e30, 10]])
     quotes = responses.quote_rows(judged(spark, ("market_chart", 200, body)))
     expected = [(0, day(0), 1.0, 20.0), (1, day(1), None, 10.0)]
     assert rows_of(quotes.select("position", "date", "price", "market_cap")) == expected
@@ -105,14 +111,22 @@ def test_plain_files_are_read_by_header_name_and_in_line_order(spark, tmp_path):
     assert landing.read(ASSET_FILE).first().market_cap_rank == 12
 
 
-def test_a_large_plain_file_is_split_and_keeps_its_line_order(spark, tmp_path, session_settings, monkeypatch):
-    monkeypatch.setattr(landing_files, "LARGEST_UNSPLIT_FILE_BYTES", 700)
+def test_a_file_of_one_line_records_is_split_and_keeps_its_line_order(spark, tmp_path, session_settings):
     session_settings({"spark.sql.files.maxPartitionBytes": "700"})
-    lines = [QUOTE_HEADER, *(f"a,2025-01-01,{number},1,1" for number in range(300))]
+    lines = [QUOTE_HEADER, *(f'"a,""b""",2025-01-01,{number},1,1' for number in range(300)), '5" disk,2025-01-01,300,1,1']
     (tmp_path / "price_history.csv").write_text("\n".join(lines))
-    quotes = LandingFolder(spark, str(tmp_path)).read(QUOTE_FILE)
+    quotes = LandingFolder(spark, str(tmp_path), one_line_records=True).read(QUOTE_FILE)
     assert quotes.rdd.getNumPartitions() > 1
-    assert [row.price for row in quotes.orderBy("seq").collect()] == list(range(300))
+    assert [row.price for row in quotes.orderBy("seq").collect()] == list(range(301))
+
+
+def test_a_quoted_line_break_gives_one_row_at_any_size_or_is_refused(spark, tmp_path, session_settings):
+    session_settings({"spark.sql.files.maxPartitionBytes": "100"})
+    (tmp_path / "crypto_info.csv").write_text(ASSET_HEADER + '\na,A,"Alpha\nCoin",1,1,2,3' * 50)
+    assets = LandingFolder(spark, str(tmp_path)).read(ASSET_FILE)
+    assert rows_of(assets.select("id", "symbol", "name")) == [("a", "A", "Alpha\nCoin")] * 50
+    with pytest.raises(ValueError, match="several lines"):
+        LandingFolder(spark, str(tmp_path), one_line_records=True).read(ASSET_FILE)
 
 
 def test_a_landing_file_without_a_needed_column_is_refused(spark, tmp_path):

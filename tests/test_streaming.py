@@ -4,20 +4,28 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from quotemill.schemas import API_RESPONSES
+from quotemill import Warehouse
+from quotemill.plans import load, publish, upsert
+from quotemill.runtime import settings
+from quotemill.schemas import API_RESPONSES, RAW_ASSETS, RAW_QUOTES
 from quotemill.sources.responses import judge_responses, rejected_responses
+from quotemill.sources.history import History
+from quotemill.sources.tables import ForeignFolder
+from quotemill.sources.warehouse import IncompleteLoad
 from quotemill.streaming import quotes, responses
 from quotemill.streaming.job import StreamJob
 from tests.compare import assert_same_rows, rows_of, run_definition
-from tests.feeds import frame, moment
+from tests.feeds import chart_body, day, frame, info_body, moment
+from tests.stops import stop_at
 
 JOBS = {
     "stream_daily_prices": lambda feed, folder: quotes.DailyPriceStream(feed.spark, folder),
     "stream_daily_metrics": lambda feed, folder: quotes.DailyMetricStream(feed.spark, folder),
-    "stream_market_totals": lambda feed, folder: quotes.MarketTotalStream(feed.spark, folder, feed.assets()),
-    "stream_top_movers": lambda feed, folder: quotes.TopMoverStream(feed.spark, folder, feed.assets()),
+    "stream_market_totals": lambda feed, folder: quotes.MarketTotalStream(feed.spark, folder, feed.assets),
+    "stream_top_movers": lambda feed, folder: quotes.TopMoverStream(feed.spark, folder, feed.assets),
     "stream_weekly_candles": lambda feed, folder: quotes.WeeklyCandleStream(feed.spark, folder),
     "stream_response_ingest": lambda feed, folder: responses.ChartIngestStream(feed.spark, folder),
     "stream_collection_health": lambda feed, folder: responses.CollectionHealthStream(feed.spark, folder),
@@ -67,3 +75,71 @@ def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, tmp_p
     (tmp_path / "inbox").mkdir()
     responses.CollectionHealthStream(spark, str(tmp_path)).catch_up(str(tmp_path / "inbox"))
     assert spark.conf.getAll == before
+
+
+def test_a_flood_of_one_request_is_reduced_before_state_of_the_shuffle_width(spark, tmp_path):
+    copies = frame(spark, API_RESPONSES, [(n, 1, "a", "info", 429, moment()) for n in range(20_000)])
+    copies.repartition(2).write.parquet(inbox := str(tmp_path / "inbox"))
+    job = responses.CollectionHealthStream(spark, str(tmp_path / "job"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        query = job.start(inbox)
+    query.awaitTermination()
+
+    step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 2
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 5
+    assert rows_of(job.result()) == [(moment(), "info", 1, 0, 1, 0, 0)]
+
+
+def test_running_streams_follow_an_update_of_the_assets(spark, tmp_path):
+    warehouse, inbox = Warehouse(spark, str(tmp_path / "tables")), str(tmp_path / "inbox")
+    alpha = {"id": "alpha", "symbol": "ALP", "name": "Old", "seq": 1}
+    load.load(frame(spark, RAW_ASSETS, [alpha]), frame(spark, RAW_QUOTES, []), warehouse)
+    kinds = (quotes.TopMoverStream, quotes.MarketTotalStream, quotes.DailyMetricStream)
+    movers, totals, metrics = jobs = [kind(spark, f"{tmp_path}/{kind.__name__}", warehouse.current_assets) for kind in kinds]
+
+    def deliver(number: int) -> None:
+        rows = frame(spark, RAW_QUOTES, [("alpha", day(number), 1.0 + number, None, None, number)])
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+
+    deliver(0)
+    running = [job.start(inbox, poll_every="1 second") for job in jobs]
+    try:
+        for query in running:
+            query.processAllAvailable()
+        renamed = frame(spark, API_RESPONSES, [(1, 1, "alpha", "info", 200, moment(), info_body(name="New"))])
+        upsert.merge_asset_documents(warehouse, renamed)
+        deliver(1)
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert rows_of(movers.result().select("name", "change_24h_pct")) == [("New", 100.0)]
+    assert totals.result().count() == 2
+    statement = "SELECT name, daily_return FROM vw_price_analysis LIMIT 1"
+    assert rows_of(publish.run_sql(Warehouse(spark, metrics.folder), statement)) == [("New", 100.0)]
+    with pytest.raises(ForeignFolder):
+        quotes.DailyPriceStream(spark, warehouse.folder).start(inbox)
+
+
+def test_streamed_tables_can_be_read_after_each_finished_batch_and_not_between(spark, tmp_path):
+    job, inbox = responses.MarketIngestStream(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    tables, statement = Warehouse(spark, job.folder), "SELECT name, daily_return FROM vw_price_analysis"
+
+    def deliver(*answers: tuple) -> None:
+        rows = [(n, 1, "alpha", endpoint, 200, moment(n), body) for n, endpoint, body in answers]
+        frame(spark, API_RESPONSES, rows).write.mode("append").parquet(inbox)
+        job.catch_up(inbox)
+
+    deliver((1, "market_chart", chart_body([1, 2])))
+    assert publish.run_sql(tables, statement).isEmpty()
+    with stop_at(History, "refresh_metrics"), pytest.raises(StreamingQueryException):
+        deliver((2, "info", info_body()), (3, "market_chart", chart_body([4])), (4, "info", "<html>"))
+    with pytest.raises(IncompleteLoad):
+        tables.market()
+    job.catch_up(inbox)
+    assert rows_of(publish.run_sql(tables, statement)) == [("Alpha", -50.0), ("Alpha", None)]
+    assert rows_of(job.rejected_responses.read().select("response_id", "reason")) == [(4, "bad_json")]

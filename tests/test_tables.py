@@ -12,71 +12,98 @@ from quotemill.operators.cleaning import keep_last
 from quotemill.schemas import PRICE_KEY, PRICES
 from quotemill.sources.tables import BatchLog, Table
 from tests.compare import assert_same_rows
-from tests.feeds import frame
+from tests.feeds import day, frame
+from tests.spying import data_files, recorded_plans
 from tests.stops import Stopped, stop_at
 
-JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
+def price(crypto_id: str, number: int, value: float) -> tuple:
+    return crypto_id, day(number), value, None, None
 
-def price(crypto_id: str, day: date, value: float) -> tuple:
-    return crypto_id, day, value, None, None
 
-
-STORED = [price("a", JANUARY, 1.0), price("a", FEBRUARY, 2.0), price("b", FEBRUARY, 3.0)]
-CHANGES = [price("a", FEBRUARY, 20.0), price("a", MARCH, 30.0)]
+STORED = [price("a", 1, 1.0), price("a", 2, 2.0), price("b", 2, 3.0)]
+CHANGES = [price("a", 2, 20.0), price("a", 3, 30.0)]
 MERGED = [STORED[0], STORED[2], *CHANGES]
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    table = Table(spark, str(tmp_path), "prices", PRICES, monthly=True)
+    table = Table(spark, str(tmp_path), "prices", PRICES, by_date=True)
     table.replace(frame(spark, PRICES, STORED))
     return table
 
 
 def merge(table: Table, rows: list[tuple]) -> list[date]:
     changes = frame(table.spark, PRICES, rows)
-    return table.merge(changes, PRICE_KEY, lambda both: keep_last(both, PRICE_KEY, ~F.col("is_stored")))
+    return table.merge(changes, PRICE_KEY, lambda both: keep_last(both, PRICE_KEY, ~F.col("is_stored"))).dates
+
+
+def stop_before_writing(table: Table) -> None:
+    with stop_at(Table, "_write"), pytest.raises(Stopped):
+        merge(table, CHANGES)
+    assert not table.is_whole()
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, skew.BROADCAST_LIMIT_BYTES])
-def test_a_merge_leaves_the_files_of_other_months_alone(table, monkeypatch, broadcast_limit):
+def test_a_merge_writes_once_and_only_the_dates_on_which_a_row_differs(table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
-    january = Path(table.path, f"month={JANUARY}")
-    files_before = set(january.iterdir())
-    assert merge(table, CHANGES) == [FEBRUARY, MARCH]
+    before = data_files(table)
+    with recorded_plans() as plans:
+        assert merge(table, [STORED[0], *CHANGES]) == [day(2), day(3)]
+    assert [plan.action for plan in plans].count("parquet") == 1
     assert_same_rows(table.read(), MERGED)
-    assert set(january.iterdir()) == files_before
+    assert (after := data_files(table))[day(1)] == before[day(1)]
+    assert merge(table, CHANGES) == [] and data_files(table) == after
 
 
-def test_a_month_that_loses_its_last_row_is_emptied(table):
-    table.rewrite(lambda rows: rows.where("crypto_id = 'b'"), [JANUARY, FEBRUARY])
-    assert_same_rows(table.read(), STORED[2:])
-
-
-def test_a_month_lost_in_a_stopped_overwrite_is_restored(table):
-    with stop_at(Table, "_publish"), pytest.raises(Stopped):
-        merge(table, CHANGES)
-    # Spark removes a partition before it moves the new one into place; the stop falls between the two.
-    shutil.rmtree(Path(table.path, f"month={FEBRUARY}"))
-    assert not table.is_whole()
+def test_rows_are_counted_again_only_where_they_were_rewritten(table):
+    assert table.count() == 3
     merge(table, CHANGES)
+    for path in data_files(table)[day(1)]:
+        path.write_bytes(b"unreadable")
+    assert table.count() == 4
+    table.clear(day(1))
+    assert table.count() == table.read().count() == 3
+
+
+def test_a_date_lost_in_a_stopped_overwrite_is_restored(table):
+    stop_before_writing(table)
+    # Spark stages all dates, then removes each before it moves the new one in; the stop falls between the two.
+    frame(table.spark, PRICES, MERGED[1:]).write.partitionBy("date").parquet(f"{table.path}/.spark-staging-1")
+    shutil.rmtree(Path(table.path, f"date={day(2)}"))
+    table.recover()
     assert table.is_whole()
     assert_same_rows(table.read(), MERGED)
 
 
-def test_a_replaced_table_forgets_a_stopped_merge(table):
-    with stop_at(Table, "_publish"), pytest.raises(Stopped):
+def test_half_staged_dates_are_ignored_and_a_real_loss_is_reported(table):
+    stop_before_writing(table)
+    frame(table.spark, PRICES, CHANGES).write.partitionBy("date").parquet(f"{table.path}/.spark-staging-1")
+    Path(table.path, ".spark-staging-1", "_SUCCESS").unlink()
+    table.recover()
+    assert_same_rows(table.read(), STORED)
+
+    stop_before_writing(table)
+    shutil.rmtree(Path(table.path, f"date={day(2)}"))
+    with pytest.raises(FileNotFoundError, match=f"lost date={day(2)}"):
         merge(table, CHANGES)
-    table.replace(frame(table.spark, PRICES, STORED[:1]))
-    table.rewrite(lambda rows: rows)
-    assert_same_rows(table.read(), STORED[:1])
 
 
-def test_replacing_drops_old_months_whatever_the_session_says(table, session_settings):
+def test_a_table_without_dates_is_restored_too(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "prices", PRICES)
+    table.replace(frame(spark, PRICES, STORED))
+    stop_before_writing(table)
+    shutil.rmtree(table.path)
+    merge(table, CHANGES)
+    assert_same_rows(table.read(), MERGED)
+
+
+def test_a_replaced_table_forgets_a_stopped_merge_and_its_old_dates(table, session_settings):
     session_settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    table.replace(frame(table.spark, PRICES, CHANGES))
-    assert_same_rows(table.read(), CHANGES)
+    stop_before_writing(table)
+    table.replace(frame(table.spark, PRICES, STORED[:1]))
+    assert table.is_whole()
+    assert_same_rows(table.read(), STORED[:1])
 
 
 def test_a_repeated_batch_is_logged_once(spark, tmp_path):
