@@ -46,8 +46,9 @@ def fit_profiles(documents: DataFrame, common_words: int = COMMON_WORDS, min_doc
     """What is usual for each `lang`, from all `documents`: `class_shares`, `common_words` and `word_shares`.
 
     A class's share is its median over the documents with words, which junk among them hardly moves. Common words
-    are the most frequent ones of letters alone, as written; the last word share is that of all others. A language
-    needs `min_documents` to get a profile, and a null one gets none.
+    are the most frequent ones of letters alone, as written. The last word share is that of all other words of
+    prose, which have at most one other character at each end. A language needs `min_documents` to get a profile,
+    and a null one gets none.
     """
     texts = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(f"[^{_SPACE}]"))
     # Shares are rounded so that a median needs a bounded table of counts, which tasks fill before the shuffle.
@@ -62,7 +63,8 @@ def fit_profiles(documents: DataFrame, common_words: int = COMMON_WORDS, min_doc
     eligible = words.where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")) > 0)
     common = eligible.withColumn("rank", most_frequent).where(F.col("rank") <= common_words)
     common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    totals = words.groupBy("lang").agg(F.sum("count").alias("total"))
+    is_prose = F.col("word").rlike(r"^\P{L}?\p{L}[\p{L}\p{M}'’-]*+\P{L}?\z")
+    totals = words.groupBy("lang").agg(F.sum(F.when(is_prose, F.col("count"))).alias("total"))
 
     profiles = classes.where(F.col("documents") >= min_documents).join(totals, "lang").join(common, "lang", "left")
     word_shares = _shares(_with_rest(F.col("top.count"), F.col("total"))).alias("word_shares")
