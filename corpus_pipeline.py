@@ -5,6 +5,8 @@ else these hold or are called, and an empty table passes through all of them. Ne
 passages, which would otherwise leave their scraps behind.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from quotemill.llm.decontamination import drop_contaminated
 from quotemill.llm.near_duplicates import drop_near_duplicates
 from quotemill.llm.repeats import drop_repeats
 from quotemill.runtime import scratch_folder
+from quotemill.session import build_session
+from quotemill.sources import files
+from quotemill.sources.tables import write_dataset
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,10 +73,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is written to shared storage and read back for the next."""
-    folder, docs = scratch_folder(spark, "corpus"), Corpus(spark, sf_dir).documents()
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each is written as `<output>/<name>` and read back for the next.
+
+    Without `output` they go to scratch space on shared storage. With it, a stopped run carries on after its last
+    finished stage.
+    """
+    output, docs = output or scratch_folder(spark, "corpus"), Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not files.exists(spark, f"{output}/{name}/_SUCCESS"):
+            write_dataset(stage(spark, docs, sf_dir), output, name)
+        docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output", help="where the result of each stage goes")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)

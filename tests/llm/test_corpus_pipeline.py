@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from quotemill.schemas import INT, LONG, schema
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.feeds import arrow_table
 from tests.llm.texts import BENCHMARK, DOCUMENTS, documents_of, prose, with_clashing_columns
 
@@ -44,12 +44,13 @@ def test_each_stage_takes_out_its_own_kind_of_document(spark, folder):
         docs = spark.read.parquet(f"{folder}/{name}")
         assert docs.dtypes == columns
         assert_same_rows(docs.select("doc_id", "text"), rows)
-    assert all(n_chars == (text and len(text) or n_chars) for text, n_chars in rows_of(docs.select("text", "n_chars")))
+    assert docs.where("NOT n_chars <=> length(text)").isEmpty()
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, folder).select("doc_id", "decoded_sha256")
     assert_same_rows(encoded, [(n, sha256((text or "").encode()).hexdigest()) for n, text in expected[-1]])
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, folder):
-    encoded = corpus_pipeline.run(spark, folder)
+def test_an_empty_corpus_passes_through_all_stages_and_a_restart_repeats_none(spark, folder):
+    encoded = corpus_pipeline.run(spark, folder, f"{folder}/output")
     assert encoded.isEmpty() and encoded.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
+    assert corpus_pipeline.run(spark, folder, f"{folder}/output").inputFiles() == encoded.inputFiles()
