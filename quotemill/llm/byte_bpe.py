@@ -135,7 +135,7 @@ def _last_merge(token: str, ranks: dict[str, int]) -> tuple[str, str] | None:
     """
     parts = list(token)
     while len(parts) > 2:
-        joints = [(ranks[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ranks]
+        joints = [(ranks[pair], at) for at, pair in enumerate(map("".join, pairwise(parts))) if pair in ranks]
         if not joints:
             return None
         _, at = min(joints)

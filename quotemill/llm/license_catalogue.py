@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """`sentences` are identifiers in the order in which they must come, with spaces between. `?` marks optional ones."""
+    """`sentences` are identifiers in the order that they must come in, with spaces between. `?` means optional."""
 
     license: str
     sentences: str

@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let
 from quotemill.llm.license_catalogue import CATEGORIES, Catalogue, Rule, standard_catalogue
 from quotemill.llm.rows import document_id, text_hash
 
@@ -96,7 +95,8 @@ def _sentences(text: Column, openings: str) -> Column:
     )
     # A line that only tags a licence is a whole sentence.
     tags_closed = F.regexp_replace(text, r"(Licen[sc]e(?:-Identifier)?: [^\n]*+)", "$1. ")
-    return F.split(F.when(text.contains("Licen"), tags_closed).otherwise(text), "(?=[.!?:\n])(?:" + "|".join(ends) + ")")
+    text = F.when(text.contains("Licen"), tags_closed).otherwise(text)
+    return F.split(text, "(?=[.!?:\n])(?:" + "|".join(ends) + ")")
 
 
 def _known_sentences(spark: SparkSession, catalogue: Catalogue) -> DataFrame:

@@ -6,7 +6,10 @@ WITH texts AS (
             translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ),
 item_windows AS (
     SELECT
@@ -16,7 +19,9 @@ item_windows AS (
     WHERE is_item AND len(words) > 0
 ),
 onward AS (
-    SELECT id AS doc_id, place, list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS words
+    SELECT
+        id AS doc_id, place,
+        list(word) OVER (PARTITION BY id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS words
     FROM (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts WHERE NOT is_item)
 ),
 document_windows AS (

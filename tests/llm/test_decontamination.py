@@ -33,7 +33,7 @@ def brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
 
 def found_in(documents, items: list[tuple]) -> list[tuple]:
     found = find_contamination(documents, frame(documents.sparkSession, BENCHMARK, items)).drop("text_hash")
-    return [(*row, [at for span in spans for at in range(span["start"], span["end"])]) for *row, spans in rows_of(found)]
+    return [(*row, [at for span in spans for at in range(*span.values())]) for *row, spans in rows_of(found)]
 
 
 @pytest.mark.parametrize("is_large", [False, True])

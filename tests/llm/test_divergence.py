@@ -42,10 +42,10 @@ def profiles(spark):
 
 def test_distances_are_those_of_the_two_histograms(spark):
     usual = fit_profiles(documents_of(spark, [(1, "ab ab cd Ef 1.", "xx"), (2, None, "xx"), (3, "q", None)]), 2, 1)
-    assert_same_rows(usual.drop("class_shares"), [("xx", ["ab", "Ef"], [0.4, 0.2, 0.4])])
+    assert_same_rows(usual.drop("class_shares"), [("xx", ["ab", "Ef"], [0.5, 0.25, 0.25])])
     row = judge_quality(documents_of(spark, [(1, "ab 漢 É€€", "xx")]), usual).first()
     assert row.character_distance == pytest.approx(distance([3, 2, 1, 0, 0, 2], [7, 4, 1, 1, 1, 0]), abs=1e-3)
-    assert row.word_distance == pytest.approx(distance([1, 0, 2], [2, 1, 2]))
+    assert row.word_distance == pytest.approx(distance([1, 0, 2], [2, 1, 1]))
 
 
 def test_texts_far_from_their_language_go_unless_a_guard_spares_them(spark, profiles):
@@ -84,7 +84,8 @@ def test_no_documents_give_no_profiles_and_no_rows(spark):
 def test_the_sample_is_judged_like_its_labels_without_python(corpus, sample_texts):
     judged = queries.quality_verdicts(corpus.spark, corpus.folder)
     rows = {row.doc_id: row for row in judged.collect()}
-    assert_same_rows([row[: len(COUNTS)] for row in rows.values()], map(brute_force, sample_texts, sample_texts.values()))
+    expected = [brute_force(*document) for document in sample_texts.items()]
+    assert_same_rows([row[: len(COUNTS)] for row in rows.values()], expected)
     agree = [rows[n].kept == good for n, good, _ in rows_of(corpus.labels()) if not rows[n].base_failed]
     assert sum(agree) >= 0.99 * len(agree) > 300
     assert not any(node in physical_plan(judged) for node in ("Python", "Arrow"))

@@ -14,7 +14,8 @@ ENDORSEMENT = WORDING["bsd-endorsement"].replace("the copyright holder", "Exampl
 
 
 def commented(*paragraphs: str, mark: str = " * ") -> str:
-    return f"\n{mark}\n".join(textwrap.fill(text, 60, initial_indent=mark, subsequent_indent=mark) for text in paragraphs)
+    wrapper = textwrap.TextWrapper(60, initial_indent=mark, subsequent_indent=mark)
+    return f"\n{mark}\n".join(map(wrapper.fill, paragraphs))
 
 
 def licenses_of(spark, texts: list[str], **options) -> list[tuple]:
@@ -23,7 +24,8 @@ def licenses_of(spark, texts: list[str], **options) -> list[tuple]:
 
 
 def test_sentences_in_order_name_the_most_specific_licence(spark):
-    two_clauses = ["Copyright (c) 2020 Example Works. All rights reserved.", f"{GRANT}:", f"1. {SOURCE}.", f"2. {BINARY}."]
+    holder = "Copyright (c) 2020 Example Works. All rights reserved."
+    two_clauses = [holder, f"{GRANT}:", f"1. {SOURCE}.", f"2. {BINARY}."]
     cases = {
         commented(*two_clauses): (["BSD-2-Clause"], "permissive"),
         commented(*two_clauses, f"3. {ENDORSEMENT}.", mark="# "): (["BSD-3-Clause"], "permissive"),

@@ -34,7 +34,8 @@ def test_line_hashing_alone_equals_a_pass_over_the_sample_in_order(corpus, sampl
 
 def test_no_long_passage_of_the_sample_stays_twice_and_other_texts_are_untouched(corpus, sample_texts):
     rows = sorted(rows_of(queries.texts_without_repeats(corpus.spark, corpus.folder)))
-    assert [(n, text) for n, text, *_ in rows] == [(n, without_spans(sample_texts[n], spans)) for n, _, spans, _ in rows]
+    assert [n for n, *_ in rows] == list(sample_texts)
+    assert all(text == without_spans(sample_texts[n], spans) for n, text, spans, _ in rows)
     assert all(len(sample_texts[n]) - len(text) == removed for n, text, _, removed in rows)
     before, after = (
         Counter(window for text in texts for window in windows(text, CERTAIN_WORDS) if len(set(window)) > 10)

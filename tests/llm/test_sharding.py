@@ -45,7 +45,9 @@ def test_a_change_of_weight_moves_rows_only_into_the_subtrees_that_grew(spark):
     assert moves and all(new < (1 if old < 2 else 2 if old < 4 else 4) for old, new in moves)
 
 
-@pytest.mark.parametrize("shards", [[], [Shard(0, "r", "k", 0)], [Shard(0, "r", "k", 1, True)], [Shard(0, "r", "k")] * 2])
+@pytest.mark.parametrize(
+    "shards", [[], [Shard(0, "r", "k", weight=0)], [Shard(0, "r", "k", reserved=True)], [Shard(0, "r", "k")] * 2]
+)
 def test_an_unusable_tree_is_refused(shards):
     with pytest.raises(ValueError):
         ShardTree(shards)

@@ -16,6 +16,7 @@ from tests.feeds import frame
 from tests.llm.texts import prose, with_clashing_columns
 
 PAGES = schema(page_id=LONG, url=TEXT, html=TEXT)
+SCRAPS = "< > </ <p> </p> <div <a> </div> <article> <nav> <!-- =\" ' x &amp <svg/> <li>".split()
 
 
 @pytest.mark.parametrize(
@@ -24,7 +25,7 @@ PAGES = schema(page_id=LONG, url=TEXT, html=TEXT)
         ("<p>a &amp;amp; b&#33;\n &lt;i&gt;<p> c<b>d</b><br>e </p>tail", "a &amp; b! <i>\ncd e\ntail"),
         ('<title>t</title><script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p title="a>b">1 < 2', "1 < 2"),
         ("<header>Site</header><nav>Menu</nav><article><header><h1>Head</h1></header>Body</article>Rest", "Head\nBody"),
-        ('<article><p>Body<div class="adSlot">Buy</div><form>Mail</form><div id="comments"><p>Nice</div>End', "Body\nEnd"),
+        ('<article><p>Body<div class="adSlot">Buy</div><form>Go</form><div id="comments"><p>Hi</div>End', "Body\nEnd"),
         ("<article><h1>Head</h1>Body</article><article><h3>Teaser</h3>and more of it</article>", "Head\nBody"),
         ('<div class="with-sidebar"><h1>Head</h1><p>A longer body</p><aside>More</aside></div>', "Head\nA longer body"),
         ('<p>a<span hidden>b<span>c</span>d</span>e<button>f</button><p style="display: none">g', "ae"),
@@ -38,7 +39,7 @@ def test_markup_alone_finds_the_text_of_a_single_page(page, text):
     assert main_text(outline_of(page), {}, 0) == (text, 0)
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <div <a> </div> <article> <nav> <!-- =\" ' x &amp <svg/> <li>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(database=None, deadline=None)
 def test_any_markup_is_accepted(pieces):
     text, _ = main_text(outline_of(" ".join(pieces)), {}, 0)
@@ -55,9 +56,9 @@ def test_subtrees_that_recur_on_a_host_go_whatever_their_markup(spark):
     expected = [(n, "\n".join(article), 4) for n, article in enumerate(articles)]
     rows.append((20, "https://two.example/", plain(0, prose(20, 60))))
     expected.append((20, f"Welcome\nOffer 0\n{prose(20, 60)}\nTell a friend\nBye", 0))
-    rows += [(n, f"https://copies.example/?{n}", f"<nav>{n}</nav><article><p>Same</p></article>") for n in range(30, 45)]
+    rows += [(n, f"//copies.example/?{n}", f"<nav>{n}</nav><article><p>Same</p></article>") for n in range(30, 45)]
     expected += [(n, "Same", 0) for n in range(30, 45)]
-    rows += [(n, f"//marked.example/{n}", f"<article><h2>Steps</h2><p>{n}<p>Follow us</article>") for n in range(50, 62)]
+    rows += [(n, f"//tags.example/{n}", f"<article><h2>Steps</h2><p>{n}<p>Follow us</article>") for n in range(50, 62)]
     expected += [(n, f"Steps\n{n}", 1) for n in range(50, 62)]
     assert_same_rows(extract_main_text(frame(spark, PAGES, rows)).drop("url"), expected)
 
