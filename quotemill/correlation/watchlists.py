@@ -145,13 +145,14 @@ class Watchlists:
         days = salted_lookup(series, portfolios, ["run_id"], spread_by="crypto_id").select(
             "run_id", "crypto_id", "series_count", F.inline(F.arrays_zip("returns", "pooled")).alias("own", "pooled")
         )
-        own, weighted_variance = F.col("own") * 100, F.max("series_count") * F.var_samp("pooled")
+        own = F.col("own") * 100
+        share = percent_of(F.covar_samp(own, "pooled"), F.max("series_count") * F.var_samp("pooled"))
         return days.groupBy("run_id", "crypto_id").agg(
             F.count("*").alias("observations"),
             F.stddev_samp(own).alias("asset_volatility"),
             F.avg("pooled").alias("portfolio_return"),
             F.stddev_samp("pooled").alias("portfolio_volatility"),
-            F.when(varies("pooled"), percent_of(F.covar_samp(own, "pooled"), weighted_variance)).alias("risk_share_pct"),
+            F.when(varies("pooled"), share).alias("risk_share_pct"),
         )
 
     def _return_vectors(self) -> DataFrame:

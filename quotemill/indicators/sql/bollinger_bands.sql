@@ -1,7 +1,8 @@
 -- uses: prices
 WITH frames AS (
-    SELECT crypto_id, date, price_usd, avg(price_usd) OVER last_20 AS mean,
-        stddev_pop(price_usd) OVER last_20 AS deviation
+    SELECT
+        crypto_id, date, price_usd, stddev_pop(price_usd) OVER last_20 AS deviation,
+        if(min(price_usd) OVER last_20 = max(price_usd) OVER last_20, price_usd, avg(price_usd) OVER last_20) AS mean
     FROM prices
     WINDOW last_20 AS (PARTITION BY crypto_id ORDER BY date ROWS 19 PRECEDING)
     QUALIFY count(*) OVER last_20 = 20

@@ -33,7 +33,8 @@ def price_versions(raw_quotes: DataFrame, slot: timedelta = timedelta(minutes=10
     earlier_in_slot, earlier_slots = (order.rowsBetween(Window.unboundedPreceding, -1) for order in (in_slot, slots))
 
     carried = moments.groupBy(*_SLOT).agg(F.max(F.max("quote")).over(earlier_slots).alias("carried")).dropna()
-    known = moments.join(carried, _SLOT, "left").withColumn("known", F.greatest("carried", F.max("quote").over(earlier_in_slot)))
+    known_before = F.greatest("carried", F.max("quote").over(earlier_in_slot))
+    known = moments.join(carried, _SLOT, "left").withColumn("known", known_before)
     is_news = (F.col("quote.seq") > F.col("known.seq")) & (F.col("quote.figures") != F.col("known.figures"))
     starts = checkpoint(known.where(F.col("known").isNull() | is_news).select(*_SLOT, "valid_from", "quote.figures.*"))
 

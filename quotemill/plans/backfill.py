@@ -31,7 +31,8 @@ def backfill(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         days = checkpoint(missing.join(keep_last(points, PRICE_KEY, fetch_order(points)), PRICE_KEY, "left"))
 
     is_filled = F.col("response_id").isNotNull()
-    warehouse.history.merge_prices(as_loaded(days.where(is_filled)), lambda rows: keep_last(rows, PRICE_KEY, "is_stored"))
+    filled = as_loaded(days.where(is_filled))
+    warehouse.history.merge_prices(filled, lambda rows: keep_last(rows, PRICE_KEY, "is_stored"))
     warehouse.history.refresh_metrics()
     status = F.when(is_filled, "filled").otherwise("still_missing")
     return days.select(*PRICE_KEY, status.alias("status"), *PRICE_VALUES, "response_id")

@@ -59,12 +59,12 @@ def record_delivery(warehouse: Warehouse, updates: DataFrame, batch_no: int) ->
     after would go wrong when a stopped attempt had already stored some of them.
     """
     delivery = updates.where(F.col("batch_no") == batch_no)
-    inserted = warehouse.prices.read(dates_in(delivery)).select("first_batch_no").where(F.col("first_batch_no") == batch_no)
-    entry = delivery.select(has_price().alias("is_priced")).unionByName(inserted, allowMissingColumns=True).agg(
+    stored = warehouse.prices.read(dates_in(delivery)).select("first_batch_no")
+    entry = delivery.select(has_price().alias("is_priced")).unionByName(stored, allowMissingColumns=True).agg(
         F.lit(batch_no).alias("batch_no"),
         F.count("is_priced").alias("rows_received"),
         F.count_if(~F.col("is_priced")).alias("rows_rejected"),
-        F.count("first_batch_no").alias("keys_inserted"),
+        F.count_if(F.col("first_batch_no") == batch_no).alias("keys_inserted"),
         F.lit(warehouse.prices.count()).cast("long").alias("table_rows"),
         F.lit(max(warehouse.prices.dates(), default=None)).cast("date").alias("max_date"),
     )

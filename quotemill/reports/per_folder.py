@@ -45,7 +45,10 @@ def volatility_summary(assets: DataFrame, metrics: DataFrame, limit: int = 5) ->
         metrics.dropna(subset="volatility_30d")
         .join(assets, _ASSET)
         .groupBy("folder_id", "symbol")
-        .agg(round_half_away(mean).alias("volatilite_moy"), SUMMARY_RISK_CLASSES.classify(mean).alias("categorie_risque"))
+        .agg(
+            round_half_away(mean).alias("volatilite_moy"),
+            SUMMARY_RISK_CLASSES.classify(mean).alias("categorie_risque"),
+        )
     )
     highest = _top(classed, limit, F.desc("volatilite_moy"), "symbol")
     return highest.select("folder_id", "place", "symbol", "volatilite_moy", "categorie_risque")
@@ -57,7 +60,8 @@ def dominance_summary(snapshots: DataFrame, limit: int = 5) -> DataFrame:
     share = round_half_away(percent_of("market_cap", "total_cap"))
     with_totals = salted_lookup(snapshots, totals, ["folder_id"], spread_by="crypto_id")
     figures = round_half_away(billions("market_cap")).alias("cap_milliards"), share.alias("dominance_pct")
-    return _top(with_totals, limit, share.desc(), "symbol", "crypto_id").select("folder_id", "place", "symbol", *figures)
+    largest = _top(with_totals, limit, share.desc(), "symbol", "crypto_id")
+    return largest.select("folder_id", "place", "symbol", *figures)
 
 
 def _top(rows: DataFrame, limit: int, *order: Column | str) -> DataFrame:

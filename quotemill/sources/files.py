@@ -24,7 +24,7 @@ def split_bytes(spark: SparkSession) -> int:
 
 
 def names_in(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
-    """The names in a folder, or a file's own name; with `hidden` also those such as `_SUCCESS`. None if it is absent."""
+    """The names in a folder, if it exists, or a file's own name; with `hidden` also those like `_SUCCESS`."""
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return []

@@ -80,8 +80,8 @@ class LandingFolder:
         if not files.names_in(self.spark, path):
             return no_rows(self.spark, schema(kind.schema, seq=LONG))
 
-        if self.one_line_records and (cut := self.spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).first()):
-            raise ValueError(f"{path} has a record of several lines, beginning {cut.value[:80]!r}")
+        if self.one_line_records:
+            self._refuse_line_breaks(path)
         reader = self.spark.read.options(
             **_DIALECT, multiLine=not self.one_line_records, columnPruning=False, enforceSchema=False, mode="FAILFAST"
         )
@@ -110,6 +110,10 @@ class LandingFolder:
     def read_manifests(self) -> DataFrame:
         return self.spark.read.json(self._path(MANIFEST_FILE), schema=MANIFEST, mode="FAILFAST")
 
+    def _refuse_line_breaks(self, path: str) -> None:
+        if cut := self.spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).first():
+            raise ValueError(f"{path} has a record of several lines, beginning {cut.value[:80]!r}")
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

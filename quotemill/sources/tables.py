@@ -128,15 +128,14 @@ class Table:
             self._write_note("rewrite", {"staged": True})
             self.recover()
         elif dates:
-            if counts := self._read_note("counts"):
-                self._write_note("counts", {day: counts[day] for day in counts.keys() - set(map(str, dates))})
+            self._forget_counts(dates)
             self._write_note("rewrite", {"before": files.names_in(self.spark, self.path, hidden=True)})
             self._write(rows, "dynamic", len(dates) / len({*dates, *self.dates()}))
             self._write_note("rewrite", {})
 
     def clear(self, day: date) -> None:
         """Empty one date. A rewrite passes over a date for which it has no row."""
-        self._write_note("counts", {**self._read_note("counts"), str(day): 0})
+        self._forget_counts([day])
         write_dataset(no_rows(self.spark, self.schema).drop("date"), self.path, f"date={day}")
 
     def merge(self, rows: DataFrame, key: list[str], resolve: Resolver) -> Changes:
@@ -185,6 +184,10 @@ class Table:
                 raise FileNotFoundError(f"{self.path} lost {', '.join(lost)} in a failed write; load it again")
         self._write_note("rewrite", {})
 
+    def _forget_counts(self, dates: Sequence[date]) -> None:
+        if counts := self._read_note("counts"):
+            self._write_note("counts", {day: counts[day] for day in counts.keys() - set(map(str, dates))})
+
     def _measured(self, rows: DataFrame, key: list[str]) -> Changes:
         sizes = dict(rows.groupBy("date" if self.by_date else F.lit("all")).agg(skew.broadcast_bytes(key)).collect())
         return Changes(rows, key, sorted(sizes) if self.by_date else None, sum(sizes.values()))
@@ -197,7 +200,7 @@ class Table:
     def _write(self, rows: DataFrame, overwrite: str, share_of_table: float = 1.0) -> None:
         rows = rows.select(*self.schema.names)
         if self.by_date:
-            # Ranges give a small date one file, and cut a large one by its first column, which lookups can then skip by.
+            # Ranges give a small date one file, and cut a large one by its first column, for lookups to skip by.
             cores, order = self.spark.sparkContext.defaultParallelism, ("date", self.schema.names[0])
             tasks = max(cores, math.ceil(shuffle_width(self.spark) * share_of_table))
             rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

@@ -1,15 +1,19 @@
 """The stored market tables of one location."""
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.market import Market
 from quotemill.operators.cleaning import stamp
+from quotemill.runtime import checkpoint
 from quotemill.schemas import ASSETS, DATE, INT, LONG, METRICS, PRICES, QUOTE_UPDATES, TIMESTAMP, schema
 from quotemill.sources import files
 from quotemill.sources.history import History
@@ -87,24 +91,38 @@ class Warehouse:
         self.history.forget_changes()
         self.prices.replace(as_loaded(prices, created_at))
 
-    def current_assets(self) -> DataFrame:
-        """The asset table as it is now, whatever the state of prices and metrics."""
+    def current_assets(self, patience: timedelta = timedelta(minutes=10)) -> DataFrame:
+        """A copy of the asset table that no later update can pull away. One that is under way is waited for."""
         _require_complete(self.spark, self.folder)
-        if not self.assets.is_whole():
-            raise IncompleteLoad(f"An update of the assets in {self.folder} has not finished")
-        return self.assets.read().select(*ASSETS.names, "created_at")
+        deadline = datetime.now(UTC) + patience
+        while True:
+            try:
+                self._require_whole_assets()
+                copy = checkpoint(self.assets.read().select(*ASSETS.names))
+                self._require_whole_assets()
+                return copy
+            except (IncompleteLoad, Py4JJavaError, PySparkException):
+                if datetime.now(UTC) >= deadline:
+                    raise
+                time.sleep(1)
 
     def market(self) -> Market:
         """The three tables as they are now. Their files are listed once, so all reports see one state."""
         if owner_of(self.spark, self.folder) == _FOLDER_LOAD:
             raise ForeignFolder(f"{self.folder} holds the tables of many landing folders; name the one to read")
-        assets = self.current_assets()
+        _require_complete(self.spark, self.folder)
+        self._require_whole_assets()
         if not self.history.is_in_step():
             raise IncompleteLoad(f"An update of {self.folder} has not finished; wait for it or run it again")
+        assets = self.assets.read().select(*ASSETS.names, "created_at")
         market = Market(assets, self.prices.read().select(*PRICES.names, "created_at"), self.metrics.read())
         market.latest_date = max(self.prices.dates(), default=None)
         return market
 
+    def _require_whole_assets(self) -> None:
+        if not self.assets.is_whole():
+            raise IncompleteLoad(f"An update of the assets in {self.folder} has not finished; wait or run it again")
+
     def _deliveries_folder(self) -> str:
         return f"{self.folder}/deliveries/load-{files.read_note(self.spark, self._load_id)}"
 

@@ -15,7 +15,7 @@ from quotemill.functions.labels import MOVEMENTS
 from quotemill.functions.numeric import percent_difference
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
 from quotemill.reports.catalogue import daily_totals
-from quotemill.runtime import checkpoint, run_together
+from quotemill.runtime import run_together
 from quotemill.schemas import (
     ASSETS,
     DATE,
@@ -193,7 +193,7 @@ class TopMoverStream(QuoteStream):
             .withColumn("change_24h_pct", percent_difference("current_price", "price_24h_ago"))
             .withColumn("movement_indicator", MOVEMENTS.classify("change_24h_pct"))
         )
-        self.board.replace(moves.join(checkpoint(self.assets()), "crypto_id"))
+        self.board.replace(moves.join(self.assets(), "crypto_id"))
 
     def result(self) -> DataFrame:
         return self.board.read()

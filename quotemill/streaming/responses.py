@@ -9,11 +9,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotemill.functions.dates import MICROS_PER_SECOND, utc_hour
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
 from quotemill.runtime import cached, checkpoint, run_together
-from quotemill.schemas import API_RESPONSES, ASSETS, DOUBLE, INT, LONG, PRICE_KEY, PRICES, TEXT, TIMESTAMP, schema
+from quotemill.schemas import (
+    API_RESPONSES,
+    ASSETS,
+    DOUBLE,
+    INT,
+    LONG,
+    METRICS,
+    PRICE_KEY,
+    PRICES,
+    TEXT,
+    TIMESTAMP,
+    schema,
+)
 from quotemill.sources.history import History
 from quotemill.sources.responses import (
     CHART,
     INFO,
+    asset_rows,
     fetch_order,
     is_answered,
     judge_responses,

@@ -14,6 +14,7 @@ from quotemill.sources.tables import Table
 from tests.compare import physical_plan
 
 LABEL_SETTING = "spark.quotemill.test.label"
+_ACTIONS = {DataFrame: ("checkpoint", "collect"), DataFrameWriter: ("parquet", "csv", "json")}
 
 
 class Plan(NamedTuple):
@@ -38,7 +39,7 @@ def recorded_plans() -> Iterator[list[Plan]]:
         return mock.patch.object(owner, action, record)
 
     with ExitStack() as patches:
-        for owner, actions in {DataFrame: ("checkpoint", "collect"), DataFrameWriter: ("parquet", "csv", "json")}.items():
+        for owner, actions in _ACTIONS.items():
             for action in actions:
                 patches.enter_context(recording(owner, action))
         yield plans

@@ -49,9 +49,12 @@ def test_no_better_peer_is_missed(series, returns, ids, block_size):
     assert_same_rows(market_wide.correlated_peers(series, block_size=block_size), expected)
 
 
-def test_a_floor_spares_most_candidates(series):
+def test_tiles_return_just_the_candidates_that_reach_the_floor(series):
     floored = market_wide.with_peer_floor(series, 5, block_size=40)
-    assert market_wide.peer_candidates(floored, 5, 40).count() < 0.7 * market_wide.peer_candidates(series, 5, 40).count()
+    unfloored = market_wide.peer_candidates(series, 5, block_size=40).join(floored, "crypto_id").collect()
+    reaching = [row[:3] for row in unfloored if row.floor is None or row.correlation >= row.floor - 1e-9]
+    assert len(reaching) < len(unfloored)
+    assert_same_rows(market_wide.peer_candidates(floored, 5, block_size=40), reaching)
 
 
 def test_a_small_market_has_fewer_peers(series):

@@ -2,7 +2,9 @@
 
 import re
 import shutil
+from datetime import timedelta
 from pathlib import Path
+from threading import Timer
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,11 +88,14 @@ def test_sql_can_group_by_the_weeks_that_reports_use(loaded):
     assert weeks.count() == 20
 
 
-def test_reports_and_a_callers_own_sql_open_only_the_dates_they_need(loaded):
+def test_reports_and_a_callers_own_sql_open_only_the_dates_they_need(loaded, session_settings):
+    session_settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = physical_plan(catalogue.volume_ranking(loaded.market(), "latest"))
     assert re.search(r"PartitionFilters: \[.*date#\d+ >= 2025-01-08", plan)
     plan = physical_plan(publish.run_sql(loaded, "SELECT * FROM vw_price_analysis WHERE date >= '2025-02-01'"))
-    assert len(re.findall(r"PartitionFilters: \[.*date#\d+ >= 2025-02-01", plan)) == 2
+    scans = re.findall(r"FileScan.*/(price_history|metrics)\], PartitionFilters: \[(.*?)\], Pushed", plan)
+    assert {table for table, _ in scans} == {"price_history", "metrics"}
+    assert all(re.search(r"date#\d+ >= 2025-02-01", filters) for _, filters in scans)
 
 
 def test_a_stopped_load_is_refused_until_it_is_run_again(loaded):
@@ -243,8 +248,8 @@ def test_a_delivery_costs_only_the_dates_that_it_changes(warehouse):
 
     for path in data_files(warehouse.prices)[day(5)] | data_files(warehouse.metrics)[day(5)]:
         path.write_bytes(b"not to be read")
-    stale, new_day, new_asset = update("alpha", 30, 9.0, 1, 2), update("alpha", 70, 1.0, 12, 2), update("b", 70, 1.0, 13, 2)
-    assert deliver(stale, new_day, new_asset) == [{day(70)}, {day(70)}]
+    stale, new_day = update("alpha", 30, 9.0, 1, 2), update("alpha", 70, 1.0, 12, 2)
+    assert deliver(stale, new_day, update("new-asset", 70, 1.0, 13, 2)) == [{day(70)}, {day(70)}]
     assert rows_of(warehouse.delivery_ledger.read().where("batch_no = 2")) == [(2, 3, 0, 2, 72, day(70))]
 
 
@@ -273,11 +278,13 @@ def test_a_backfill_inserts_only_missing_days_and_only_once(warehouse):
     load_rows(warehouse, quotes=[("alpha", day(number), 1.0, None, None, number) for number in (1, 4)])
     charts = [("alpha", chart_body([7, 7, 0, None, 7, 7])), ("new", chart_body([1, 2, 3])), ("alpha", "<html>")]
     rows = [(n, 1, crypto_id, "market_chart", 200, moment(9), body) for n, (crypto_id, body) in enumerate(charts)]
-    responses, still_missing = frame(warehouse.spark, API_RESPONSES, rows), ("alpha", day(3), "still_missing", *[None] * 4)
+    responses = frame(warehouse.spark, API_RESPONSES, rows)
+    still_missing = ("alpha", day(3), "still_missing", *[None] * 4)
     assert_same_rows(backfill(warehouse, responses), [("alpha", day(2), "filled", 0.0, 0.0, 0.0, 0), still_missing])
     assert_same_rows(warehouse.market().prices.select("date", "price_usd"), [(day(1), 1), (day(2), 0), (day(4), 1)])
     assert_metrics_equal_a_rebuild(warehouse)
-    assert rows_of(warehouse.spark.read.parquet(f"{warehouse.folder}/rejected_charts").select("reason")) == [("bad_json",)]
+    rejected = warehouse.spark.read.parquet(f"{warehouse.folder}/rejected_charts")
+    assert rows_of(rejected.select("reason")) == [("bad_json",)]
     written = data_files(warehouse.prices)
     assert rows_of(backfill(warehouse, responses)) == [still_missing] and data_files(warehouse.prices) == written
 
@@ -293,7 +300,8 @@ def test_a_list_of_assets_is_a_market_of_its_own(loaded, tmp_path):
 def test_collected_folders_are_loaded_in_their_recorded_order_and_can_be_reported_on(spark, tmp_path):
     newest, oldest = 'New,\r\n"name"\n', "Old"
     bodies = [(9, "info", info_body(name=newest)), (1, "info", info_body(name=oldest))]
-    bodies += [(9, "market_chart", chart_body([1 + n % 3 for n in range(33)])), (1, "market_chart", chart_body([7] * 33))]
+    bodies += [(9, "market_chart", chart_body([1 + n % 3 for n in range(33)]))]
+    bodies += [(1, "market_chart", chart_body([7] * 33))]
     rows = [(n, 1, "alpha", endpoint, 200, moment(at), body) for n, (at, endpoint, body) in enumerate(bodies)]
     landing = LandingFolder(spark, f"{tmp_path}/landing/monday")
     collect.collect(frame(spark, API_RESPONSES, rows).repartitionByRange(4, "response_id"), landing)
@@ -315,3 +323,14 @@ def test_a_folder_load_needs_input_and_leaves_a_warehouse_alone(warehouse, awkwa
     with pytest.raises(ForeignFolder):
         load_folders(awkward_feed.landing_lines(), warehouse.folder)
     assert warehouse.market().prices.count() == 3
+
+
+def test_a_reader_of_the_assets_waits_for_an_update_that_is_under_way(warehouse):
+    load_rows(warehouse)
+    renamed = frame(warehouse.spark, API_RESPONSES, [(1, 1, "alpha", "info", 200, moment(9), info_body(name="New"))])
+    with stop_at(Table, "_write"), pytest.raises(Stopped):
+        upsert.merge_asset_documents(warehouse, renamed)
+    with pytest.raises(IncompleteLoad):
+        warehouse.current_assets(patience=timedelta(0))
+    Timer(0.5, warehouse.assets.recover).start()
+    assert rows_of(warehouse.current_assets()) == [("alpha", "ALP", "New")]

@@ -98,7 +98,8 @@ def test_running_streams_follow_an_update_of_the_assets(spark, tmp_path):
     alpha = {"id": "alpha", "symbol": "ALP", "name": "Old", "seq": 1}
     load.load(frame(spark, RAW_ASSETS, [alpha]), frame(spark, RAW_QUOTES, []), warehouse)
     kinds = (quotes.TopMoverStream, quotes.MarketTotalStream, quotes.DailyMetricStream)
-    movers, totals, metrics = jobs = [kind(spark, f"{tmp_path}/{kind.__name__}", warehouse.current_assets) for kind in kinds]
+    jobs = [kind(spark, f"{tmp_path}/{kind.__name__}", warehouse.current_assets) for kind in kinds]
+    movers, totals, metrics = jobs
 
     def deliver(number: int) -> None:
         rows = frame(spark, RAW_QUOTES, [("alpha", day(number), 1.0 + number, None, None, number)])

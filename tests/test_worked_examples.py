@@ -57,7 +57,7 @@ def test_revisions_run_from_the_first_priced_quote_to_the_last(spark):
 
 def test_a_description_is_compared_with_the_last_price_before_its_fetch(spark):
     described = {"near": 105.0, "far": 150.0, "blank": None, "early": 1.0}
-    rows = [{"id": name, "current_price": price, "fetched_at": moment(1, hours=23)} for name, price in described.items()]
+    rows = [{"id": name, "current_price": usd, "fetched_at": moment(1, hours=23)} for name, usd in described.items()]
     descriptions = frame(spark, RAW_ASSETS, rows).withColumnRenamed("id", "crypto_id")
     prices = prices_of(spark, near=[100, None, 7], far=[7, 100], blank=[1], early=[None, None, 1])
     expected = [
@@ -101,7 +101,8 @@ def test_totals_count_known_assets_and_skip_missing_figures(spark):
 def test_of_two_equal_halves_of_a_market_the_one_that_moves_has_a_beta_of_two(spark):
     moving = [("a", day(n), price, 1e9, None) for n, price in enumerate(compounded([0.1, -0.2, 0.3]))]
     market = market_with(spark, moving + [("b", day(n), 1.0, 1e9, None) for n in range(4)])
-    assert_same_rows(history.market_beta(market, min_observations=3), [("a", 3, 2.0, 0.0, 1.0), ("b", 3, 0.0, 0.0, None)])
+    betas = history.market_beta(market, min_observations=3)
+    assert_same_rows(betas, [("a", 3, 2.0, 0.0, 1.0), ("b", 3, 0.0, 0.0, None)])
 
 
 def test_a_scorecard_needs_a_price_on_exactly_each_horizon(spark):
@@ -164,5 +165,6 @@ def test_a_version_starts_when_a_later_arrival_brings_other_values(spark, slot_h
     rows = [("a", day(0), price, None, None, seq, moment(hours=hour)) for hour, seq, price in quotes]
     versions = price_versions(frame(spark, RAW_QUOTES, rows), timedelta(hours=slot_hours))
     times = [moment(hours=0), moment(hours=2), moment(hours=5), None]
-    assert_same_rows(versions, [("a", day(0), n + 1, it, None, None, *times[n : n + 2]) for n, it in enumerate([1, 2, 1])])
+    expected = [("a", day(0), n + 1, price, None, None, *times[n : n + 2]) for n, price in enumerate([1, 2, 1])]
+    assert_same_rows(versions, expected)
     assert rows_of(prices_known_at(versions, moment(hours=2))) == [("a", day(0), 2.0, None, None)]
