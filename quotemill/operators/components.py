@@ -4,12 +4,16 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 list never grows, and the number of passes is polylogarithmic even for long chains.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import salted_lookup
 from quotemill.runtime import checkpoint
 
+# Links are far fewer than the rows that the shuffle width was chosen for, so the passes get tasks by their own size.
+_LINKS_PER_TASK = 1_000_000
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """`(node, root)`, where `root` is the smallest node that `node` is connected to by any chain of edges.
@@ -19,35 +23,42 @@ def component_roots(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour"))
     links = checkpoint(links.where(F.col("node") != F.col("neighbour")).distinct())
-    while not _are_stars(links):
-        links = checkpoint(_small_star(links))
-        if _are_stars(links):
-            break
-        links = checkpoint(_large_star(links))
-    return links.withColumnRenamed("neighbour", "root")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("least"))
-    return degrees.where((F.col("degree") > 1) & (F.col("least") < F.col("node"))).isEmpty()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / _LINKS_PER_TASK))
+    links, step = links.coalesce(tasks), None
+    while True:
+        # From a checkpoint, unlike straight from the aggregation, the joins can split a hub over many tasks.
+        nodes = checkpoint(_neighbourhoods(links).coalesce(tasks))
+        is_unfinished, is_forked = nodes.agg(F.bool_or("is_unfinished"), F.bool_or("is_forked")).first()
+        if not is_unfinished:
+            return links.withColumnRenamed("neighbour", "root")
+        step = _small_star if is_forked and step is not _small_star else _large_star
+        links = checkpoint(step(links, nodes).coalesce(tasks).distinct().coalesce(tasks))
+
+
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """Each node's `least` neighbour. The links are stars once a node with a smaller neighbour has no other."""
+    smaller = F.count_if(F.col("neighbour") < F.col("node"))
+    return (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(
+            F.min("neighbour").alias("least"),
+            ((smaller > 0) & (F.count("*") > 1)).alias("is_unfinished"),
+            (smaller > 1).alias("is_forked"),
+        )
+    )
+
+
+def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
-    return _with_least(links).select(moved.alias("node"), F.col("least").alias("neighbour")).distinct()
+    return links.join(nodes, "node").select(moved.alias("node"), F.col("least").alias("neighbour"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and its neighbours."""
-    upward = _with_least(_both_ways(links)).where(F.col("neighbour") > F.col("node"))
-    return upward.select(F.col("neighbour").alias("node"), F.least("least", "node").alias("neighbour")).distinct()
-
-
-def _with_least(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.min("neighbour").alias("least"))
-    return salted_lookup(links, least, ["node"], spread_by="neighbour")
+    upward = links.select(F.col("node").alias("larger"), F.col("neighbour").alias("node")).join(nodes, "node")
+    return upward.select(F.col("larger").alias("node"), F.least("least", "node").alias("neighbour"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
