@@ -47,9 +47,9 @@ def find_near_duplicates(
     linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     # Lookups are checkpointed before they are joined back, which lets adaptive execution split their hot keys.
-    sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
-    copies = linkable.join(checkpoint(sets.where(F.col("copies") > 1)), "digest").select("doc_id", "original")
     distinct = checkpoint(_one_of_each_set(linkable))
+    copied = distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("original"))
+    copies = linkable.join(copied, "digest").select("doc_id", "original")
 
     members = checkpoint(_bucket_members(distinct))
     signatures = distinct.select("doc_id", F.col("signature").alias("content"))
@@ -97,15 +97,16 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _one_of_each_set(sketches: DataFrame) -> DataFrame:
     sketch = F.struct("doc_id", "n_shingles", "bands", "signature")
-    return sketches.groupBy("digest").agg(F.min_by(sketch, "doc_id").alias("sketch")).select("sketch.*")
+    sets = sketches.groupBy("digest").agg(F.min_by(sketch, "doc_id").alias("sketch"), F.count("*").alias("copies"))
+    return sets.select("digest", "copies", "sketch.*")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
     """The documents of each band key that several have. The more company a document has, the more central it is."""
     keys = sketches.select("doc_id", F.explode("bands").alias("group"))
     shared = checkpoint(keys.groupBy("group").count().where(F.col("count") > 1))
-    centrality = F.sum("count").over(Window.partitionBy("doc_id"))
-    return keys.join(shared, "group").select("group", "doc_id", F.lit(1).alias("weight"), centrality.alias("centrality"))
+    centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
+    return keys.join(shared, "group").select("group", "doc_id", F.lit(1).alias("weight"), centrality)
 
 
 def _cluster_members(roots: DataFrame, bucket_members: DataFrame, sketches: DataFrame) -> DataFrame:
