@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.operators import skew
@@ -37,7 +38,7 @@ def claim(spark: SparkSession, folder: str, owner: str) -> None:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
 def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -56,7 +56,7 @@ def all_plans(request, spark, awkward_feed, short_feed) -> dict[str, str]:
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_pairs_everything_or_gathers_everything(all_plans, name):
     plans = all_plans[name]
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+    assert re.findall("(?:CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython).*", plans) == []
     assert name in OVER_THE_CALENDAR or not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", plans)
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+", plans)) <= {"date"}
 
