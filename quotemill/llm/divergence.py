@@ -6,6 +6,7 @@ distance, which runs from 0 for equal distributions to 1 for disjoint ones.
 """
 
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,9 +19,9 @@ from quotemill.operators.skew import broadcast_if_small
 CHARACTER_CLASSES = ("small letter", "white space", "capital", "digit", "punctuation", "symbol")
 COMMON_WORDS = 16
 
-_SPACE = r"\x20\x09-\x0D"
 # Capitals, digits and the punctuation of prose. Letters without case count as small, and whatever is left as symbols.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¡¿…。、，""")
+_LATIN_SMALL = "".join(filter(str.islower, map(chr, range(256))))
 _LOW_HALF = 2**32 - 1
 _ADDED = (
     "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept character_distance word_distance"
@@ -50,14 +51,15 @@ def fit_profiles(documents: DataFrame, common_words: int = COMMON_WORDS, min_doc
     prose, which have at most one other character at each end. A language needs `min_documents` to get a profile,
     and a null one gets none.
     """
-    texts = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(f"[^{_SPACE}]"))
+    texts = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+    texts = _with_parts(texts, F.col("text"))
     # Shares are rounded so that a median needs a bounded table of counts, which tasks fill before the shuffle.
-    shares = F.transform(_shares(_class_counts(F.col("text"))), lambda share: F.rint(share * 1000))
+    shares = F.transform(_shares(F.col("class_counts")), lambda share: F.rint(share * 1000))
     medians = F.array(*(F.median(F.col("shares")[at]) for at in range(len(CHARACTER_CLASSES))))
     classes = texts.select("lang", F.explode(F.array(shares)).alias("shares")).groupBy("lang")
     classes = classes.agg(_shares(medians).alias("class_shares"), F.count("*").alias("documents"))
 
-    words = texts.select("lang", F.explode_outer(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    words = texts.select("lang", F.explode_outer("words").alias("word")).groupBy("lang", "word").count()
     most_frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     # A filter on the word alone would be pushed below the count, and the texts would be counted twice.
     eligible = words.where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")) > 0)
@@ -85,7 +87,7 @@ def judge_quality(documents: DataFrame, profiles: DataFrame, limits: Limits = Li
     rows = packed(documents.drop(*_ADDED), lang=F.col("lang")).join(broadcast_if_small(profiles), "lang", "left")
     text = F.coalesce("row.text", F.lit(""))
     # Coming out of a generator, the measures are computed once, however a caller filters on them.
-    measured = rows.select("row", F.inline(F.array(let(_words(text), lambda words: _measures(text, words)))))
+    measured = _with_parts(rows, text).select("row", F.inline(F.array(_measures(text))))
 
     n_words = F.col("n_words")
     base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
@@ -109,14 +111,38 @@ def _exceeds(distance: str, limit: float, bins: Column | int) -> Column:
     return F.coalesce(F.col(distance) > F.sqrt(limit**2 + 2 * by_chance), F.lit(False))
 
 
-def _measures(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+def _with_parts(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the text's `words`, `word_chars`, `rare` characters, `class_counts` and sorted `windows`.
+
+    These are columns of their own because only what stands outside a lambda is compiled; a sort within one is boxed.
+    """
+    words, word_chars, rare = F.col("words"), F.col("word_chars"), F.col("rare")
+    # A plain list of characters is matched fastest, so it takes out the bulk of small letters and white space.
+    bulk, other_small = f"[{_LATIN_SMALL}{string.whitespace}]+", r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+    named = F.array(*(F.length(F.regexp_replace(rare, f"[^{members}]+", "")) for members in _RARER_CLASSES))
+    plain = F.array(word_chars - F.length(rare), F.length(text) - word_chars)
+
+    def window(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)), 32) + at
+
+    return (
+        rows.withColumn("words", F.array_remove(F.split(text, r"\s+"), ""))
+        .withColumn("rare", F.regexp_replace(F.regexp_replace(text, bulk, ""), other_small, ""))
+        .withColumn("word_chars", F.length(F.concat_ws("", words)))
+        .withColumn("class_counts", F.concat(plain, _with_rest(named, F.length(rare))))
+        .withColumn("windows", F.sort_array(F.transform(words, window)))
+    )
+
+
+def _measures(text: Column) -> Column:
+    words = F.col("words")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": F.length(F.regexp_replace("rare", "[^#*$%&|<>]+", "")),
         "n_dup_lines": let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("windows")),
     }
 
     def distance(own_counts: Column, usual: str) -> Column:
@@ -125,62 +151,41 @@ def _measures(text: Column, words: Column) -> Column:
 
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        distance(_class_counts(text), "class_shares").alias("character_distance"),
+        distance(F.col("class_counts"), "class_shares").alias("character_distance"),
         distance(_word_counts(words, F.col("common_words")), "word_shares").alias("word_distance"),
         F.size("word_shares").alias("word_bins"),
     )
 
 
-def _words(text: Column) -> Column:
-    """Replacing and splitting at plain characters is several times faster than a pattern."""
-    for space in "\t\n\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
-
-
-def _class_counts(text: Column) -> Column:
-    """Small letters are most of a text, so they are taken out first and the other classes counted in the rest."""
-
-    def counts(rest: Column, rare: Column) -> Column:
-        named = [F.length(F.regexp_replace(rare, f"[^{members}]+", "")) for members in _RARER_CLASSES]
-        return _with_rest(F.array(F.length(text) - F.length(rest), F.length(rest) - F.length(rare), *named), F.length(text))
-
-    without_small = F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
-    return let(without_small, lambda rest: let(F.regexp_replace(rest, f"[{_SPACE}]+", ""), lambda rare: counts(rest, rare)))
-
-
 def _word_counts(words: Column, common: Column) -> Column:
-    def counts(ranks: Column) -> Column:
-        return F.transform(common, lambda _word, at: F.size(ranks) - F.size(F.array_remove(ranks, (at + 1).cast("long"))))
-
-    ranks = F.array_remove(F.transform(words, lambda word: F.array_position(common, word)), F.lit(0).cast("long"))
-    return _with_rest(let(ranks, counts), F.size(words))
+    def ranks_in(listed: Column) -> Column:
+        return F.array_remove(F.transform(words, lambda word: F.find_in_set(word, listed)), 0)
 
+    def counts(ranks: Column) -> Column:
+        return F.transform(common, lambda _word, at: F.size(ranks) - F.size(F.array_remove(ranks, at + 1)))
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting windows by a short hash finds the few that may repeat, and sorting those by their words decides."""
+    return _with_rest(let(let(F.array_join(common, ","), ranks_in), counts), F.size(words))
 
-    def window(at: Column) -> list[Column]:
-        return [words[at], words[at + 1], words[at + 2]]
 
-    def with_equal_neighbour(values: Column, key) -> Column:
-        def repeated(ordered: Column) -> Column:
-            return F.filter(ordered, lambda own, at: key(own).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+def _repeated_words(words: Column, windows: Column) -> Column:
+    """`windows` has a short hash of each window above its place. The few with equal hashes are compared by words."""
 
-        return let(F.sort_array(values), repeated)
+    def spelled(window: Column) -> Column:
+        at = window.bitwiseAND(_LOW_HALF).cast("int")
+        spelling = F.concat_ws(" ", *(F.get(words, at + step) for step in range(3)))
+        return F.struct(spelling.alias("words"), at.alias("at"))
 
-    def hashed(at: Column) -> Column:
-        return F.xxhash64(*window(at)).bitwiseAND(~_LOW_HALF) + at
+    def covered(ordered: Column) -> Column:
+        def is_repeated(own: Column, at: Column) -> Column:
+            return (own.words == F.get(ordered, at - 1).words) | (own.words == F.get(ordered, at + 1).words)
 
-    def spelled(at: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+        return F.flatten(F.transform(F.filter(ordered, is_repeated), lambda own: F.sequence(own.at, own.at + 2)))
 
-    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
-    suspects = with_equal_neighbour(hashes, lambda value: F.shiftright(value, 32))
-    places = F.transform(suspects, lambda value: value.bitwiseAND(_LOW_HALF).cast("int"))
-    repeats = with_equal_neighbour(F.transform(places, spelled), lambda suspect: suspect.words)
-    covered = F.flatten(F.transform(repeats, lambda repeat: F.array(repeat.at, repeat.at + 1, repeat.at + 2)))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+    seconds = F.sequence(F.lit(1), F.size(windows) - 1)
+    equal = F.filter(seconds, lambda at: F.shiftright(windows[at].bitwiseXOR(windows[at - 1]), 32) == 0)
+    suspects = F.array_distinct(F.flatten(F.transform(equal, lambda at: F.array(windows[at - 1], windows[at]))))
+    repeated = F.array_distinct(let(F.sort_array(F.transform(suspects, spelled)), covered))
+    return F.when(F.size(words) > 3, F.size(repeated)).otherwise(0)
 
 
 def _total(numbers: Column) -> Column:
