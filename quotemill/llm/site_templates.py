@@ -54,7 +54,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     carried = pages.select("page_id", "url").schema.toDDL()
 
     def deflate(batch: pa.RecordBatch) -> dict:
-        content = [zlib.compress(page, 1) for page in _sources(batch)]
+        content = [zlib.compress(page) for page in _sources(batch)]
         return {**dict(zip(batch.column_names, batch.columns)), "html": content}
 
     def extract(batch: pa.RecordBatch) -> dict:
@@ -114,7 +114,7 @@ def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
         for source, host in zip(_sources(batch), batch["host"].to_pylist()):
             outline = outline_of(source.decode(errors="replace"), host)
             identities.append(digest_of(host, main_text(outline, {}, 0)[0]))
-            digests.append([*{digest_of(host), *(subtree.digest for subtree in outline.subtrees)}])
+            digests.append([*{digest_of(host), *(subtree.digest for subtree in _worth_counting(outline))}])
         return {"page_key": batch["page_key"], "identity": identities, "digests": digests}
 
     hosted = pages.where(F.col("host") != "").select("page_key", "host", "html")
@@ -127,6 +127,13 @@ def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
     return found.groupBy("page_key").agg(F.collect_set(F.struct("digest", "pages")).alias("counts"))
 
 
+def _worth_counting(outline: Outline) -> list[Subtree]:
+    """All subtrees but the parts of menus and the like, which go with their whole however often they recur."""
+    in_furniture = _covered(outline, _furniture(outline))
+    rest = _weigher(not is_in for is_in in in_furniture)
+    return [subtree for subtree in outline.subtrees if subtree.is_furniture or rest(subtree)]
+
+
 def _sources(batch: pa.RecordBatch) -> list[bytes]:
     return batch["html"].cast(pa.binary()).fill_null(b"").to_pylist()
 
@@ -168,7 +175,9 @@ def _marked_articles(outline: Outline, furniture: list[bool], pages_with: Mappin
     return [article for article, weight in zip(articles, weights) if weight >= least]
 
 
-def _densest(outline: Outline, furniture: list[bool], recurring: list[Subtree], pages_with: Mapping[int, int]) -> Subtree:
+def _densest(
+    outline: Outline, furniture: list[bool], recurring: list[Subtree], pages_with: Mapping[int, int]
+) -> Subtree:
     """The innermost container with most of the page's own prose, in which text weighs less the more pages have it."""
     pages = [1] * len(outline.blocks)
     for subtree in recurring:
