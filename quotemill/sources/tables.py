@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -12,13 +13,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quotemill.operators import skew
-from quotemill.runtime import checkpoint, shuffle_width
+from quotemill.runtime import checkpoint, settings, shuffle_width
 from quotemill.sources import files
 
 Resolver = Callable[[DataFrame], DataFrame]
 
 # Spark writes new partitions to such a folder inside the table, and marks it when all are there to be moved.
 _STAGING_PREFIX, _STAGED_MARK = ".spark-staging-", "_SUCCESS"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing = threading.Lock()
 
 
 class ForeignFolder(RuntimeError):
@@ -196,7 +199,10 @@ class Table:
     def _read(self, base: str, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", base).parquet(*paths).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", base)
+        # Left alone, Spark starts a task for each date just to list its files.
+        with _listing, settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*paths).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, overwrite: str, share_of_table: float = 1.0) -> None:
         rows = rows.select(*self.schema.names)
