@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from quotemill.runtime import checkpoint
 
 KEEP_FROM = 0.3
 
+_STRIPES = 128
+
 # A word's shape keeps its first and last byte, except that all small letters, capitals and digits look alike.
 _SHAPES = np.arange(256, dtype=np.uint64)
 _SHAPES[ord("a") : ord("z") + 1] = _SHAPES[0x80:] = ord("a")
@@ -136,8 +139,8 @@ def train(
 ) -> QualityModel:
     """Fit a model to the texts whose `doc_id` has a `label` of 0 or 1.
 
-    At most `max_examples` labels are used, chosen by a hash of the id. That bounds what is broadcast and the number
-    of learners, whose states are all that is gathered. The result does not depend on how the input is partitioned.
+    At most `max_examples` labels are used, chosen by a hash of the id, which bounds what is broadcast. Only the
+    averaged state is gathered. The result does not depend on how the input is partitioned.
 
     Labels that are null, have no id, or disagree about an id are ignored; repeated ones count once. Each row of
     `documents` with a label is an example, a null text being empty. Without examples every score is 0.5.
@@ -159,6 +162,8 @@ def train(
 
 
 def _epoch(examples: DataFrame, start: np.ndarray, features: Features, ftrl: Ftrl) -> np.ndarray:
+    """Each partition is one learner. Spark adds up their states, weighted by examples, a stripe at a time."""
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         state, seen = start.copy(), 0
         for batch in slices(batches, "text"):
@@ -167,12 +172,22 @@ def _epoch(examples: DataFrame, start: np.ndarray, features: Features, ftrl: Ftr
                 ftrl.update(state, places[first:end], values[first:end], label)
             seen += len(batch)
         if seen:
-            yield {"examples": [seen], "state": [state.astype("<f4").tobytes()]}
-
-    learnt = map_partitions(examples, learn, "examples long, state binary").collect()
-    total = sum(row.examples for row in learnt)
-    shares = (np.frombuffer(row.state, "<f4").reshape(start.shape) * np.float64(row.examples / total) for row in learnt)
-    return sum(shares) if learnt else start
+            stripes = np.array_split(state.ravel() * seen, _STRIPES)
+            yield {"stripe": np.arange(_STRIPES), "examples": np.full(_STRIPES, seen), "values": stripes}
+
+    # Adding in the learners' order gives the same rounding on every run.
+    states = F.sort_array(F.collect_list(F.struct("learner", "values")))["values"]
+    total = F.reduce(states, F.array().cast("array<double>"), lambda sums, more: F.zip_with(sums, more, _added))
+    learnt = map_partitions(examples, learn, "stripe long, examples long, values array<double>")
+    stripes = learnt.withColumn("learner", F.spark_partition_id()).groupBy("stripe")
+    summed = stripes.agg(total.alias("values"), F.sum("examples").alias("examples")).toArrow().sort_by("stripe")
+    if not len(summed):
+        return start
+    return pc.list_flatten(summed["values"]).to_numpy().reshape(start.shape) / summed["examples"][0].as_py()
+
+
+def _added(total: Column, value: Column) -> Column:
+    return F.coalesce(total, F.lit(0.0)) + value
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
