@@ -74,11 +74,12 @@ class Market:
 
     def prices_of(self, assets: DataFrame) -> DataFrame:
         """The prices of just `assets`, which has one row per `crypto_id`, with its other columns."""
+        assets = checkpoint(assets)
         return selector(assets.select("crypto_id"))(self.prices).join(assets, "crypto_id")
 
     def restricted_to(self, ids: DataFrame) -> "Market":
         """The market as if only the assets whose `crypto_id` is in `ids` existed, with its own latest date."""
-        only = selector(self.assets.select("crypto_id").join(ids, "crypto_id", "left_semi"))
+        only = selector(checkpoint(self.assets.select("crypto_id").join(ids, "crypto_id", "left_semi")))
         return Market(only(self.assets), only(self.prices), only(self.metrics))
 
     def named(self, facts: DataFrame) -> DataFrame:
@@ -136,5 +137,5 @@ class RawMarket(Market):
         """Few assets are picked out before the cleaning. Shuffling raw quotes by asset would meet hot keys."""
         assets = checkpoint(assets)
         ids = assets.select("crypto_id")
-        prices = daily_prices(selector(ids)(self._raw_quotes)) if fits_broadcast(ids) else self.prices
+        prices = daily_prices(selector(ids, is_small=True)(self._raw_quotes)) if fits_broadcast(ids) else self.prices
         return prices.join(assets, "crypto_id")

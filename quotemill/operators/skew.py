@@ -50,17 +50,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def selector(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def selector(keys: DataFrame, is_small: bool = False) -> Callable[[DataFrame], DataFrame]:
     """A filter for the rows whose value in the one column of `keys` is among them.
 
-    A few keys become a predicate, by which scans skip files and row groups. More are joined.
+    A few keys become a predicate, by which scans skip files and row groups. More are joined, and broadcast if they
+    fit, which `is_small` says was measured already. `keys` is read several times, so it should be a checkpoint.
     """
     (name,) = keys.columns
-    keys = checkpoint(keys)
     if len(few := keys.take(PUSHED_KEYS_LIMIT + 1)) <= PUSHED_KEYS_LIMIT:
         is_wanted = F.col(name).isin([row[name] for row in few])
         return lambda rows: rows.where(is_wanted)
-    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    wanted = F.broadcast(keys) if is_small or fits_broadcast(keys) else keys
     return lambda rows: rows.join(wanted, name, "left_semi")
 
 

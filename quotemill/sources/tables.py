@@ -134,7 +134,7 @@ class Table:
         elif dates:
             self._forget_counts(dates)
             self._write_note("rewrite", {"before": files.names_in(self.spark, self.path, hidden=True)})
-            self._write(rows, "dynamic", len(dates) / len({*dates, *self.dates()}))
+            self._write(rows, "dynamic", dates)
             self._write_note("rewrite", {})
 
     def clear(self, day: date) -> None:
@@ -159,8 +159,9 @@ class Table:
         stored = self.read(arriving.dates)
         addressed = checkpoint(arriving.pick(stored, "left_semi")) if stored.inputFiles() else stored
         both = addressed.withColumn("is_stored", F.lit(True)).unionByName(rows.withColumn("is_stored", F.lit(False)))
-        resolved = resolve(both).to(self.schema)
-        return self._measured(checkpoint(resolved.subtract(addressed.select(*self.schema.names))), key)
+        whole = F.struct(*self.schema.names)
+        compared = resolve(both).to(self.schema).join(addressed.select(*key, whole.alias("before")), key, "left")
+        return self._measured(checkpoint(compared.where(~whole.eqNullSafe(F.col("before"))).drop("before")), key)
 
     def put(self, changes: Changes) -> None:
         """Store the result of `differences` in place of the rows with its keys."""
@@ -204,14 +205,22 @@ class Table:
         with _listing, settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             return reader.parquet(*paths).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, overwrite: str, share_of_table: float = 1.0) -> None:
+    def _laid_out(self, rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
+        """A small date gets one file and a large one several, sorted by the first column for lookups to skip by.
+
+        Known `dates` get their share of the shuffle width. Otherwise ranges are sampled, which reads `rows` twice.
+        """
+        cores, first = self.spark.sparkContext.defaultParallelism, self.schema.names[0]
+        if dates is None:
+            dealt = rows.repartitionByRange(max(cores, shuffle_width(self.spark)), "date", first)
+        else:
+            tasks = max(cores, math.ceil(shuffle_width(self.spark) * len(dates) / len({*dates, *self.dates()})))
+            dealt = rows.repartition(tasks, "date", F.pmod(F.xxhash64(first), F.lit(math.ceil(2 * tasks / len(dates)))))
+        return dealt.sortWithinPartitions("date", first)
+
+    def _write(self, rows: DataFrame, overwrite: str, dates: Sequence[date] | None = None) -> None:
         rows = rows.select(*self.schema.names)
-        if self.by_date:
-            # Ranges give a small date one file, and cut a large one by its first column, for lookups to skip by.
-            cores, order = self.spark.sparkContext.defaultParallelism, ("date", self.schema.names[0])
-            tasks = max(cores, math.ceil(shuffle_width(self.spark) * share_of_table))
-            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        writer = rows.write.partitionBy("date") if self.by_date else rows.write
+        writer = self._laid_out(rows, dates).write.partitionBy("date") if self.by_date else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
 
