@@ -18,7 +18,7 @@ from quotemill.llm.repeats import drop_repeats
 from quotemill.runtime import scratch_folder
 from quotemill.session import build_session
 from quotemill.sources import files
-from quotemill.sources.tables import write_dataset
+from quotemill.sources.tables import claim, write_dataset
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,11 +77,15 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's documents. Each is written as `<output>/<name>` and read back for the next.
 
     Without `output` they go to scratch space on shared storage. With it, a stopped run carries on after its last
-    finished stage.
+    finished stage, and a stage that is run again is followed by all later ones. An output that was made from other
+    documents, labels or benchmark items is refused with `ForeignFolder`, and left as it is.
     """
-    output, docs = output or scratch_folder(spark, "corpus"), Corpus(spark, sf_dir).documents()
+    corpus, output = Corpus(spark, sf_dir), output or scratch_folder(spark, "corpus")
+    claim(spark, output, f"the corpus version {corpus.version('documents', 'labels', 'benchmark')}")
+    docs, is_finished = corpus.documents(), True
     for name, stage in STAGES:
-        if not files.exists(spark, f"{output}/{name}/_SUCCESS"):
+        is_finished = is_finished and files.exists(spark, f"{output}/{name}/_SUCCESS")
+        if not is_finished:
             write_dataset(stage(spark, docs, sf_dir), output, name)
         docs = spark.read.parquet(f"{output}/{name}")
     return docs

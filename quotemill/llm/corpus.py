@@ -1,6 +1,7 @@
 """A folder of the raw Parquet tables that a training corpus is made from, each as `<name>.parquet`."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,5 +34,16 @@ class Corpus:
         """The labels without the fifth that is held out for measuring a model."""
         return self.labels().where(~is_held_out(F.col("doc_id")))
 
+    def version(self, *tables: str) -> str:
+        """A digest that changes when a file with rows of these tables comes, goes or is rewritten. No text is read."""
+
+        def file_hashes(table: str) -> DataFrame:
+            rows = self._read(table)
+            file = rows.metadataColumn("_metadata")
+            return rows.select(F.xxhash64(F.lit(table), file.file_name, file.file_size, file.file_modification_time))
+
+        hashes = reduce(DataFrame.union, map(file_hashes, tables)).toDF("hash").distinct()
+        return hashes.agg(F.hex(F.zeroifnull(F.bit_xor("hash")))).first()[0]
+
     def _read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{table}.parquet")

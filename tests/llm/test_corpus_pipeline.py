@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from quotemill.schemas import INT, LONG, schema
+from quotemill.sources.tables import ForeignFolder
 from tests.compare import assert_same_rows
 from tests.feeds import arrow_table
 from tests.llm.texts import BENCHMARK, DOCUMENTS, documents_of, prose, with_clashing_columns
@@ -54,3 +55,42 @@ def test_an_empty_corpus_passes_through_all_stages_and_a_restart_repeats_none(sp
     encoded = corpus_pipeline.run(spark, folder, f"{folder}/output")
     assert encoded.isEmpty() and encoded.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
     assert corpus_pipeline.run(spark, folder, f"{folder}/output").inputFiles() == encoded.inputFiles()
+
+
+def use_stages(monkeypatch, *names: str, failing: str | None = None) -> list[str]:
+    """Replace the stages by ones that keep everything, and return the list in which they note their runs."""
+    runs = []
+
+    def stage_called(name: str):
+        def stage(spark, docs, folder):
+            runs.append(name)
+            if name == failing:
+                raise InterruptedError(name)
+            return docs
+
+        return stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage_called(name)) for name in names])
+    return runs
+
+
+def test_a_restart_runs_the_first_unfinished_stage_and_all_after_it(spark, folder, monkeypatch):
+    use_stages(monkeypatch, "a", "b", "c", failing="b")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, f"{folder}/output")
+    for names, expected in [("abc", ["b", "c"]), ("abc", []), ("abxc", ["x", "c"])]:
+        runs = use_stages(monkeypatch, *names)
+        corpus_pipeline.run(spark, folder, f"{folder}/output")
+        assert runs == expected
+
+
+@pytest.mark.parametrize("table, columns", [("documents", DOCUMENTS), ("benchmark", BENCHMARK)])
+def test_stages_of_an_older_corpus_are_neither_reused_nor_replaced(spark, folder, monkeypatch, table, columns):
+    runs = use_stages(monkeypatch, "only")
+    pq.write_table(arrow_table(DOCUMENTS, [(1, "old")]), f"{folder}/documents.parquet")
+    result = corpus_pipeline.run(spark, folder, f"{folder}/output")
+    pq.write_table(arrow_table(columns, [(1, "old"), (2, "new")]), f"{folder}/{table}.parquet")
+    with pytest.raises(ForeignFolder, match="corpus version"):
+        corpus_pipeline.run(spark, folder, f"{folder}/output")
+    assert runs == ["only"]
+    assert_same_rows(result.select("doc_id", "text"), [(1, "old")])
