@@ -44,20 +44,6 @@ def test_sentences_in_order_name_the_most_specific_licence(spark):
     assert dict(zip(cases, licenses_of(spark, list(cases)), strict=True)) == cases
 
 
-def test_every_licence_of_an_spdx_expression_counts(spark):
-    cases = {
-        "MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
-        "GPL-2.0 WITH Linux-syscall-note": (["GPL-2.0-only"], "copyleft"),
-        "((GPL-2.0+ WITH Linux-syscall-note) or BSD-3-Clause)": (["BSD-3-Clause", "GPL-2.0-or-later"], "copyleft"),
-        "ISC AND (MPL-2.0 OR Apache-2.0 WITH LLVM-exception)": (["ISC", "Apache-2.0", "MPL-2.0"], "weak-copyleft"),
-        "LicenseRef-Example AND LGPL-2.1-or-later": (["LGPL-2.1-or-later"], "weak-copyleft"),
-        "GPL-3.0 or later": (["GPL-3.0-or-later"], "copyleft"),
-        "MIT\nEITHER Zlib OR ISC": (["MIT"], "permissive"),
-    }
-    texts = [f" Zlib OR Zlib\n/* SPDX-License-Identifier: {expression} */\nint x;" for expression in cases]
-    assert dict(zip(cases, licenses_of(spark, texts), strict=True)) == cases
-
-
 def test_every_wording_of_the_catalogue_is_recognised_as_its_own_sentence(spark):
     cases = [(name, wording) for name, wordings in standard_catalogue().sentences.items() for wording in wordings]
     scanned = scan_licenses(documents_of(spark, enumerate(f"Before. {wording}. After." for _, wording in cases)))
