@@ -8,6 +8,7 @@ for automatic license identification of source code files", 2010).
 
 import json
 import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,12 @@ _REWRITES = (
     (r"\b(?:the|an?|licen[sc]e|version|v|only|international|unported)\b|v(?=\d)| ", ""),
 )
 _MARGIN = r"[^\p{L}\p{N}\n]*+"
+# Applied in order, these give each licence of an SPDX expression a tag of its own, without its exception.
+_TERM, _EXCEPTION, _JOINT = r" [ (]*+[\w.+-]++", r" ++WITH ++[\w.-]++", r"[ )]++(?i:and|or(?! later))(?= )"
+_SPDX_REWRITES = (
+    (rf"(SPDX-License-Identifier:|\G(?!\A))({_TERM})(?:{_EXCEPTION})?{_JOINT}", "$1$2. License:"),
+    (rf"(License(?:-Identifier)?:{_TERM}){_EXCEPTION}", "$1"),
+)
 
 
 def scan_licenses(documents: DataFrame, catalogue: Catalogue | None = None, max_gap: int = MAX_GAP) -> DataFrame:
@@ -41,7 +48,8 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue | None = None, max_
 
     Whole texts are read, whatever their case, punctuation, line wrapping and comment marks. Only known sentences
     are shuffled. A text with none, such as a null or empty one, has no licences and the category `none`; one whose
-    sentences complete no rule has `unknown`.
+    sentences complete no rule has `unknown`. Every known licence of an SPDX expression counts, also where `OR` offers
+    a choice or `WITH` an exception, so that the category errs on the strict side.
 
     Rows that repeat both id and text are reported once; any other row, also one without an id, has its own result.
     Other columns are ignored; no rows give no rows.
@@ -70,10 +78,13 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue | None = None, max_
 
 def normalised(sentence: Column) -> Column:
     """The form in which sentences are compared: without case, punctuation, filler words or holders' names."""
-    sentence = F.lower(sentence)
-    for pattern, replacement in _REWRITES:
-        sentence = F.regexp_replace(sentence, pattern, replacement)
-    return sentence
+    return _rewritten(F.lower(sentence), _REWRITES)
+
+
+def _rewritten(text: Column, rewrites: Iterable[tuple[str, str]]) -> Column:
+    for pattern, replacement in rewrites:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
 
 def _openings(catalogue: Catalogue) -> str:
@@ -93,8 +104,9 @@ def _sentences(text: Column, openings: str) -> Column:
         # A blank line, or a line that opens a known sentence with a capital.
         rf"\n{_MARGIN}(?:\n|(?=\p{{Lu}})(?={openings}))",
     )
+    tagged = F.when(text.contains("SPDX-"), _rewritten(text, _SPDX_REWRITES)).otherwise(text)
     # A line that only tags a licence is a whole sentence.
-    tags_closed = F.regexp_replace(text, r"(Licen[sc]e(?:-Identifier)?: [^\n]*+)", "$1. ")
+    tags_closed = F.regexp_replace(tagged, r"(Licen[sc]e(?:-Identifier)?: [^\n]*+)", "$1. ")
     text = F.when(text.contains("Licen"), tags_closed).otherwise(text)
     return F.split(text, "(?=[.!?:\n])(?:" + "|".join(ends) + ")")
 
