@@ -11,12 +11,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quotemill.llm.batches import as_binaries, flat_bytes
-from quotemill.llm.words import NON_SPACE, bounds_of
+from quotemill.llm.words import NON_SPACE, bounds_of, byte_class
 
 # With Python's overhead, a full memory of pieces takes about 90 MB in each worker.
 _REMEMBERED_PIECES = 600_000
 _LONGEST_REMEMBERED = 48
 _PIECES_PER_CALL = 64
+_LETTER, _PUNCTUATION = byte_class(rb"[A-Za-z]"), byte_class(rb"[.,;:!?]")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -33,9 +34,9 @@ def encoder_for(definition: str, cut_at_spaces: bool = True) -> "Encoder":
 class Encoder:
     """Gives the ids that the library gives for whole texts, without special tokens added.
 
-    Texts are cut into *pieces* wherever white space follows something else, and the ids of a piece are remembered.
-    That is exact for tokenizers that split at those places themselves, as byte-level and word-level BPE do. For
-    any other, turn `cut_at_spaces` off.
+    Texts are cut into *pieces* wherever white space follows something else or punctuation follows a letter, and the
+    ids of a piece are remembered. That is exact for tokenizers that split at those places themselves, as byte-level
+    and word-level BPE do. For any other, turn `cut_at_spaces` off.
     """
 
     def __init__(self, definition: str, cut_at_spaces: bool = True):
@@ -104,10 +105,12 @@ def _ends_of_wide_spaces() -> np.ndarray:
 
 
 def _cut_places(data: bytes) -> np.ndarray:
-    """Marks each byte of ASCII white space that follows a character which is no white space."""
-    solid, values = np.frombuffer(data.translate(NON_SPACE), bool), np.frombuffer(data, np.uint8)
-    is_cut = np.zeros(len(data) + 1, bool)
+    """Marks ASCII white space after a character which is no white space, and punctuation after a letter."""
+    solid, letter, mark = (np.frombuffer(data.translate(kind), bool) for kind in (NON_SPACE, _LETTER, _PUNCTUATION))
+    values, is_cut = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = solid[:-1] > solid[1:]
+    # Only a mark that ends its word is cut off, so that the piece it starts is one of a few.
+    is_cut[1:-2] |= letter[:-2] & mark[1:-1] & ~solid[2:]
     lasts = np.flatnonzero(is_cut[1:] & (values >= 0x80))
     is_cut[lasts + 1] = ~_ends_of_wide_spaces()[values[lasts - 1], values[lasts]]
     return is_cut
