@@ -34,13 +34,16 @@ class Grammar:
         terminals = int(sequence.max(initial=0)) + 1
         lefts = rights = np.empty(0, np.int32)
         sizes = np.ones(terminals, np.int32)
-        while len(sequence) > min_uses:
+        candidates = np.arange(len(sequence) - 1)
+        while len(candidates) >= min_uses:
             before = len(sequence)
-            places, uses = _chosen_pairs(sequence, len(sizes), min_uses)
+            frequent, counts = _frequent(*_places_by_pair(sequence, candidates, len(sizes)), min_uses)
+            places, uses = _chosen_pairs(frequent, counts, before, min_uses)
             examples = places[bounds_of(uses)[:-1]]
             left, right = sequence[examples], sequence[examples + 1]
             sequence[places] = np.repeat(np.arange(len(sizes), len(sizes) + len(uses), dtype=np.int32), uses)
             sequence[places + 1] = -1
+            candidates = _worth_recounting(sequence, frequent, places)
             sequence = sequence.compress(sequence >= 0)
             lefts, rights = np.append(lefts, left), np.append(rights, right)
             sizes = np.append(sizes, sizes[left] + sizes[right])
@@ -101,15 +104,21 @@ def unpack_integers(content: bytes) -> np.ndarray:
     return values
 
 
-def _chosen_pairs(sequence: np.ndarray, symbols: int, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of pairs that do not overlap, grouped by pair, and how many each pair has."""
-    places, counts = _frequent(*_places_by_pair(sequence, symbols), min_uses)
+def _worth_recounting(sequence: np.ndarray, frequent: np.ndarray, replaced: np.ndarray) -> np.ndarray:
+    """Where pairs that were frequent or have a new symbol start once the gaps are closed. A rare pair stays rare."""
+    is_candidate = np.zeros(len(sequence), bool)
+    is_candidate[frequent] = is_candidate[np.maximum(replaced - 1, 0)] = True
+    return np.flatnonzero(is_candidate.compress(sequence >= 0)[:-1])
+
+
+def _chosen_pairs(places: np.ndarray, counts: np.ndarray, length: int, min_uses: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those `places` of frequent pairs that do not overlap, grouped by pair, and how many each pair has."""
     if not len(counts):
         return places, counts
     # Rare pairs rank 0. Equally frequent ones rank apart, so neighbours tie only within a run of one symbol.
     ranks = np.empty(len(counts), np.int32)
     ranks[np.argsort(counts, kind="stable")] = np.arange(1, len(counts) + 1)
-    padded = np.zeros(len(sequence) + 1, np.int32)
+    padded = np.zeros(length + 1, np.int32)
     before, rank, after = padded[:-2], padded[1:-1], padded[2:]
     rank[places] = np.repeat(ranks, counts)
 
@@ -122,21 +131,21 @@ def _chosen_pairs(sequence: np.ndarray, symbols: int, min_uses: int) -> tuple[np
     return _frequent(places.compress(won), np.add.reduceat(won, bounds_of(counts)[:-1], dtype=np.int32), min_uses)
 
 
-def _places_by_pair(sequence: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    pairs = sequence[:-1].astype(np.int64)
+def _places_by_pair(sequence: np.ndarray, places: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    pairs = sequence.take(places).astype(np.int64)
     pairs *= symbols
-    pairs += sequence[1:]
-    place_bits = len(pairs).bit_length()
+    pairs += sequence[1:].take(places)
+    place_bits = len(sequence).bit_length()
     if symbols**2 << place_bits < 1 << 63:
         # Sorting values that carry their place is several times faster than sorting indirectly.
         pairs <<= place_bits
-        pairs |= np.arange(len(pairs))
+        pairs |= places
         pairs.sort()
         places = pairs & ((1 << place_bits) - 1)
         pairs >>= place_bits
     else:
-        places = np.argsort(pairs, kind="stable")
-        pairs = pairs[places]
+        order = np.argsort(pairs, kind="stable")
+        places, pairs = places[order], pairs[order]
     return places, np.diff(np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1], [True]))))
 
 

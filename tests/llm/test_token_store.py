@@ -41,7 +41,8 @@ def test_repeats_become_nested_rules():
 
 def test_pairs_are_grouped_alike_when_they_are_too_wide_to_carry_their_place():
     sequence = np.random.default_rng(2).integers(0, 4, 200)
-    packed, indirect = (grammar._places_by_pair(sequence, symbols) for symbols in (4, 2**31 - 1))
+    places = np.arange(len(sequence) - 1)
+    packed, indirect = (grammar._places_by_pair(sequence, places, symbols) for symbols in (4, 2**31 - 1))
     assert all(map(np.array_equal, packed, indirect))
 
 
