@@ -27,6 +27,8 @@ from quotemill.llm.words import bounds_of
 
 SHARD_TOKENS = 1 << 19
 
+# New words take most of a write's time, so each worker spends 170 MB on remembering them.
+_REMEMBERED_PIECES = 1 << 21
 _ARRAYS = ("lefts", "rights", "lengths", "sequence")
 _SHARDS = (
     "part int, offset long, n_tokens long, first_id long, last_id long, doc_ids array<long>, doc_tokens array<long>, "
@@ -69,7 +71,7 @@ class TokenStore:
 
         def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
             for batch in slices(batches, "text"):
-                ids, bounds = encoder_for(definition, cut_at_spaces).encode(batch["text"])
+                ids, bounds = encoder_for(definition, cut_at_spaces, _REMEMBERED_PIECES).encode(batch["text"])
                 yield batch["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)
 
         def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -2,7 +2,7 @@
 
 import os
 from functools import lru_cache
-from itertools import chain, compress, islice
+from itertools import chain
 from operator import itemgetter
 from pathlib import Path
 
@@ -11,11 +11,11 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from quotemill.llm.batches import as_binaries, flat_bytes
+from quotemill.llm.piece_memory import PieceMemory, piece_keys
 from quotemill.llm.words import NON_SPACE, bounds_of, byte_class
 
-# With Python's overhead, a full memory of pieces takes about 90 MB in each worker.
-_REMEMBERED_PIECES = 600_000
-_LONGEST_REMEMBERED = 48
+# So many pieces take about 85 MB in each worker.
+_REMEMBERED_PIECES = 1 << 20
 _PIECES_PER_CALL = 64
 _LETTER, _PUNCTUATION = byte_class(rb"[A-Za-z]"), byte_class(rb"[.,;:!?]")
 
@@ -26,9 +26,9 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str, cut_at_spaces: bool = True) -> "Encoder":
+def encoder_for(definition: str, cut_at_spaces: bool = True, remembered: int | None = None) -> "Encoder":
     """The encoder for a tokenizer's JSON, which a worker keeps from task to task."""
-    return Encoder(definition, cut_at_spaces)
+    return Encoder(definition, cut_at_spaces, remembered)
 
 
 class Encoder:
@@ -36,17 +36,17 @@ class Encoder:
 
     Texts are cut into *pieces* wherever white space follows something else or punctuation follows a letter, and the
     ids of a piece are remembered. That is exact for tokenizers that split at those places themselves, as byte-level
-    and word-level BPE do. For any other, turn `cut_at_spaces` off.
+    and word-level BPE do. For any other, turn `cut_at_spaces` off. `remembered` pieces trade memory for time only.
     """
 
-    def __init__(self, definition: str, cut_at_spaces: bool = True):
+    def __init__(self, definition: str, cut_at_spaces: bool = True, remembered: int | None = None):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cut_at_spaces = cut_at_spaces
-        self._known: dict[bytes, bytes] = {}
+        self._memory = PieceMemory(remembered or _REMEMBERED_PIECES, max(self._tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between texts. A null text is empty."""
@@ -59,20 +59,17 @@ class Encoder:
         return np.frombuffer(ids, np.int32), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, pieces), object, len(pieces))
-        is_new = np.equal(ids, None)
-        new = pieces[is_new].tolist()
-        ids[is_new] = found = self._ask([piece.decode(errors="replace") for piece in new])
+        keys = piece_keys(distinct)
+        is_known, ids, counts = self._memory.recall(keys)
+        new = distinct.filter(~is_known).to_numpy(zero_copy_only=False)
+        new_ids, new_bounds = self._ask([piece.decode(errors="replace") for piece in new])
+        self._memory.learn(keys[~is_known], new_ids, new_bounds)
 
-        if len(self._known) + len(new) > _REMEMBERED_PIECES:
-            # Common pieces turn up early, so the older ones are those worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_PIECES * 2 // 3))
-        self._known.update(compress(zip(new, found), (len(piece) <= _LONGEST_REMEMBERED for piece in new)))
-        return pa.array(ids, pa.large_binary())
+        known_first = as_binaries(np.append(ids, new_ids), 4 * bounds_of(np.append(counts, np.diff(new_bounds))))
+        return known_first.take(np.where(is_known, is_known.cumsum(), len(counts) + (~is_known).cumsum()) - 1)
 
-    def _ask(self, pieces: list[str]) -> np.ndarray:
-        """The ids of each piece, as bytes.
+    def _ask(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and the bounds between pieces.
 
         The library spends more on a call than on a word. So pieces are strung together wherever the joint would
         be cut again, and its offsets say which piece each token belongs to.
@@ -92,7 +89,7 @@ class Encoder:
         piece_starts = bounds_of([*map(len, pieces)])
         token_starts = np.fromiter(map(itemgetter(0), offsets), np.int64)
         token_starts += np.repeat(piece_starts[firsts], np.fromiter(map(len, encodings), np.int64))
-        return as_binaries(ids, 4 * np.searchsorted(token_starts, piece_starts)).to_numpy(zero_copy_only=False)
+        return ids, np.searchsorted(token_starts, piece_starts)
 
 
 @lru_cache(maxsize=1)

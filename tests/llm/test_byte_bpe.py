@@ -45,8 +45,10 @@ def test_any_texts_get_the_ids_that_tiktoken_gives(vocabulary, texts):
     assert ids_of(vocabulary, texts) == [*map(expected_ids, texts)]
 
 
-def test_forgetting_pieces_changes_nothing(vocabulary, monkeypatch):
+def test_forgetting_pieces_changes_nothing(vocabulary, monkeypatch, request):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 30)
+    tokenizing.encoder_for.cache_clear()
+    request.addfinalizer(tokenizing.encoder_for.cache_clear)
     for seed in range(3):
         assert ids_of(vocabulary, [prose(seed, 200)]) == [expected_ids(prose(seed, 200))]
 

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from quotemill.llm.piece_memory import PieceMemory, piece_keys
 from quotemill.llm.tokenizing import Encoder, vocabulary_file
 
 PARTS = [*"aZsé1Σ.,;:!?'- \ń ", "'ll", "<|endoftext|>"]
@@ -24,3 +25,13 @@ def test_cutting_at_punctuation_gives_the_ids_of_the_whole_texts(encoders, texts
     ids, bounds = encoder.encode(pa.array(texts))
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
+
+
+def test_only_whole_pieces_with_all_their_ids_are_recalled():
+    memory = PieceMemory(100_000, greatest_id=70_000)
+    learnt = {"a": [70_000], " ": [], "x" * 31: [*range(15)], "y" * 32: [1], "many": [*range(16)]}
+    bounds = np.cumsum([0, *map(len, learnt.values())])
+    memory.learn(piece_keys(pa.array([*learnt])), np.array(sum(learnt.values(), [])), bounds)
+    is_known, ids, counts = memory.recall(piece_keys(pa.array([*learnt, "a\0", "x" * 32, "y" * 33])))
+    assert is_known.tolist() == [True] * 3 + [False] * 5
+    assert (ids.tolist(), counts.tolist()) == ([70_000, *range(15)], [1, 0, 15])
