@@ -21,9 +21,12 @@ from quotemill.runtime import checkpoint
 
 STRETCH_WORDS = 20
 CERTAIN_WORDS = 35
-MIN_WORDS = 20
+MIN_WORDS = 3
+FREQUENT_OCCURRENCES = 3
 
 _LAST_ID = 2**63 - 1
+# A bit of a unit that its end never reaches.
+_FREQUENT = 1 << 31
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -35,8 +38,9 @@ def remove_repeats(
 
     Its spans are `start` and `end` in code points from 0, the end excluded; taking them out of the original gives
     the new text. Documents come in the order of the column `rank`, if one is named, and then of `doc_id`; within
-    one, the first occurrence stays. Repeated units that touch make a run, which goes if it has `min_words` words.
-    The default spares headings and stock phrases; with 1 and without `within_lines`, exactly the repeated lines go.
+    one, the first occurrence stays. Repeated units that touch make a run, which goes if it has `min_words` words,
+    holds a unit that the corpus has `FREQUENT_OCCURRENCES` times, or is the whole text. The default thus spares only
+    a chance match of one or two words; with 1 and without `within_lines`, exactly the repeated lines go.
 
     Every row is returned. Null and empty texts and blank lines stay as they are. A null rank or id comes last, and
     rows that tie in both, such as repeated rows, take nothing from each other. A column called `removed` is
@@ -75,7 +79,10 @@ def _place() -> Column:
 
 
 def _repeated_units(documents: DataFrame, within_lines: bool, rank: str | None) -> DataFrame:
-    """For each document that has any, the `units` that came before, as their first word times 2³² plus their end."""
+    """For each document that has any, the `units` that came before, as their first word times 2³² plus their end.
+
+    Frequent ones have the bit `_FREQUENT` set.
+    """
     ranked = [F.struct(F.isnull(rank).alias("missing"), F.col(rank).alias("value")).alias("rank")] if rank else []
     texts = documents.select(_place(), text_hash(), *ranked, "text")
     carried = texts.drop("text").schema
@@ -89,9 +96,10 @@ def _repeated_units(documents: DataFrame, within_lines: bool, rank: str | None)
     order = F.struct("rank", "place") if rank else F.col("place")
     counted = units.groupBy("digest").agg(F.min(order).alias("earliest"), F.count("*").alias("occurrences"))
     # From a checkpoint, unlike straight from the aggregation, the join can split a very common unit over many tasks.
-    shared = checkpoint(counted.where(F.col("occurrences") > 1).drop("occurrences"))
+    shared = checkpoint(counted.where(F.col("occurrences") > 1))
     later = units.join(shared, "digest").where(F.col("is_echo") | (order > F.col("earliest")))
-    return later.groupBy("place", "text_hash").agg(F.collect_set("unit").alias("units"))
+    unit = F.col("unit") + F.when(F.col("occurrences") >= FREQUENT_OCCURRENCES, _FREQUENT).otherwise(0)
+    return later.groupBy("place", "text_hash").agg(F.collect_set(unit).alias("units"))
 
 
 def _units(texts: pa.Array, within_lines: bool) -> tuple[np.ndarray, dict]:
@@ -116,18 +124,20 @@ def _units(texts: pa.Array, within_lines: bool) -> tuple[np.ndarray, dict]:
 
 
 def _cut(text: pa.Array, units: pa.ListScalar, min_words: int) -> dict | None:
-    """One text without its runs of repeated units; None if none is long enough."""
+    """One text without its runs of repeated units; None if all are chance matches."""
     firsts, ends = np.divmod(np.sort(units.values.to_numpy()), 1 << 32)
+    is_frequent, ends = np.divmod(ends, _FREQUENT)
     reach = np.maximum.accumulate(ends)
     gaps = firsts[1:] > reach[:-1]
-    firsts, ends = firsts[np.append(True, gaps)], reach[np.append(gaps, True)]
-    is_long = ends - firsts >= min_words
-    if not is_long.any():
+    runs = np.flatnonzero(np.append(True, gaps))
+    firsts, ends = firsts[runs], reach[np.append(gaps, True)]
+    words = Words(text, fold_case=False)
+    goes = (ends - firsts >= min(min_words, len(words))) | np.logical_or.reduceat(is_frequent, runs)
+    if not goes.any():
         return None
 
-    words = Words(text, fold_case=False)
     kept, removed, done, characters = [], [], 0, 0
-    for first, end in zip(firsts[is_long], ends[is_long]):
+    for first, end in zip(firsts[goes], ends[goes]):
         start, stop = _with_one_gap(words, first, end)
         kept.append(words.data[done:start].decode(errors="replace"))
         begins = characters + len(kept[-1])

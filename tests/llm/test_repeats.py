@@ -21,6 +21,10 @@ def windows(text: str, size: int) -> list[tuple]:
     return [tuple(split[at : at + size]) for at in range(len(split) - size + 1)]
 
 
+def lines_of(text: str) -> list[tuple]:
+    return [split for line in text.split("\n") if (split := tuple(line.encode().lower().split()))]
+
+
 def test_line_hashing_alone_equals_a_pass_over_the_sample_in_order(corpus, sample_texts):
     seen, expected = set(), {}
     for doc_id, text in sample_texts.items():
@@ -45,7 +49,7 @@ def test_no_long_passage_of_the_sample_stays_twice_and_other_texts_are_untouched
 
     seen, fresh = set(), 0
     for doc_id, text, *_ in rows:
-        own = windows(sample_texts[doc_id], 8)
+        own = windows(sample_texts[doc_id], 8) + [line for line in lines_of(sample_texts[doc_id]) if len(line) < 8]
         if len(set(own)) == len(own) and seen.isdisjoint(own):
             fresh += 1
             assert text == sample_texts[doc_id]
@@ -70,6 +74,13 @@ def test_passages_inside_lines_go_but_short_lines_stay(spark):
     assert found[4].text == f"{prose(5, 30)}\nmiddle\n"
 
 
+def test_later_short_lines_go_unless_they_are_chance_matches(spark):
+    first = "Share\nAll rights reserved\nNotes\nThe end"
+    rows = [(1, first), (2, "two\nShare"), (3, "Share\nthree"), (4, "four\nAll rights reserved"), (5, "Notes\nfive")]
+    cleaned = remove_repeats(documents_of(spark, [*rows, (6, "The end")])).select("doc_id", "text")
+    assert_same_rows(cleaned, [(1, first), (2, "two"), (3, "three"), (4, "four"), (5, "Notes\nfive"), (6, "")])
+
+
 def test_a_rank_decides_before_the_id_and_a_null_one_comes_last(spark):
     documents = documents_of(spark, [(1, LINE, None), (2, LINE, "b"), (4, LINE, "a"), (3, LINE, "a")])
     assert rows_of(drop_repeats(documents, rank="lang").select("doc_id")) == [(3,)]
