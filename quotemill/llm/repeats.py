@@ -4,9 +4,12 @@ A text is cut into *units*, whose words are lower-cased from A to Z and compared
 groups the 64-bit digests of all units, finds the earliest document of each, and cuts it out of the others.
 
 Every line is a unit. A passage pasted into the middle of a line, or wrapped differently, changes the line's digest,
-so content-defined *stretches* of words are units too: the least by hash in every window of `CERTAIN_WORDS`. Any
-repeat of that length is therefore cut, though up to `CERTAIN_WORDS - STRETCH_WORDS` words can stay at an end of it
-that is not the end of a line.
+so every *window* of `CERTAIN_WORDS` words that came before is cut too. A repeat of that length thus goes whole.
+
+Few windows have to be shuffled for that. Each chooses the least by hash of its short word sequences as its *anchor*,
+and neighbours with the same choice travel as one unit, a *stretch*, under the anchor's digest. Equal windows choose
+equal anchors. So where all stretches of an anchor are equal, the later ones go; only where they are *mixed*, as at the
+ends of a passage, does a second pass compare their windows one by one.
 """
 
 import numpy as np
@@ -17,13 +20,15 @@ from pyspark.sql import functions as F
 from quotemill.llm.batches import map_slices, ship_package
 from quotemill.llm.rows import document_id, packed, text_hash
 from quotemill.llm.words import Words, ranges, salted
-from quotemill.runtime import checkpoint
+from quotemill.runtime import checkpoint, settings
 
-STRETCH_WORDS = 20
-CERTAIN_WORDS = 35
+CERTAIN_WORDS = 20
 MIN_WORDS = 3
 FREQUENT_OCCURRENCES = 3
 
+# Bears only on the cost: longer anchors make more stretches, and shorter ones more mixed ones.
+_ANCHOR_WORDS = 7
+_DOCUMENT = ["place", "text_hash"]
 _LAST_ID = 2**63 - 1
 # A bit of a unit that its end never reaches.
 _FREQUENT = 1 << 31
@@ -66,7 +71,7 @@ def _cleaned(documents: DataFrame, min_words: int, within_lines: bool, rank: str
     # Marked so that a later filter on the result does not make Spark run it a second time.
     cut = F.arrow_udf(cut_each, f"struct<text: string, removed: {_SPANS}>").asNondeterministic()
     rows = packed(documents, place=_place(), text_hash=text_hash())
-    rows = rows.join(_repeated_units(documents, within_lines, rank), ["place", "text_hash"], "left")
+    rows = rows.join(_repeated_units(documents, within_lines, rank), _DOCUMENT, "left")
     rows = rows.withColumn("cut", cut(F.when(F.col("units").isNotNull(), F.col("row.text")), "units"))
     return rows.select(
         F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row"),
@@ -86,41 +91,94 @@ def _repeated_units(documents: DataFrame, within_lines: bool, rank: str | None)
     ranked = [F.struct(F.isnull(rank).alias("missing"), F.col(rank).alias("value")).alias("rank")] if rank else []
     texts = documents.select(_place(), text_hash(), *ranked, "text")
     carried = texts.drop("text").schema
+    schema = f"{carried.toDDL()}, digest long, unit long, is_echo boolean, overlap int"
+    order = F.struct("rank", "place") if rank else F.col("place")
 
-    def kernel(batch: pa.RecordBatch) -> dict:
-        owners, columns = _units(batch["text"], within_lines)
+    def owned(batch: pa.RecordBatch, owners: np.ndarray, columns: dict) -> dict:
         return {name: batch[name].take(owners) for name in carried.names} | columns
 
+    def unit_kernel(batch: pa.RecordBatch) -> dict:
+        return owned(batch, *_units(batch["text"], within_lines))
+
+    def window_kernel(batch: pa.RecordBatch) -> dict:
+        return owned(batch, *_windows(batch["text"], batch["stretches"]))
+
     # Hashing the texts a second time costs less than storing their units.
-    units = map_slices(texts, "text", kernel, f"{carried.toDDL()}, digest long, unit long, is_echo boolean")
-    order = F.struct("rank", "place") if rank else F.col("place")
-    counted = units.groupBy("digest").agg(F.min(order).alias("earliest"), F.count("*").alias("occurrences"))
+    units = map_slices(texts, "text", unit_kernel, f"{schema}, wording long")
+    shared = _shared(units, order, (F.min("wording") != F.max("wording")).alias("is_mixed"))
+    found = shared.groupBy(*_DOCUMENT).agg(
+        F.collect_set(F.when(~F.col("is_mixed"), F.col("repeat"))).alias("units"),
+        F.collect_set(F.when(F.col("is_mixed"), F.col("unit"))).alias("stretches"),
+    )
+    if not within_lines:
+        return found.where(F.size("units") > 0).drop("stretches")
+
+    found = _settled(found)
+    mixed = texts.join(found.where(F.size("stretches") > 0).drop("units"), _DOCUMENT)
+    windows = _shared(map_slices(mixed, "text", window_kernel, schema), order)
+    later = windows.select(*_DOCUMENT, "repeat").union(found.select(*_DOCUMENT, F.explode("units")))
+    return _settled(later.dropna(subset="repeat").groupBy(*_DOCUMENT).agg(F.collect_set("repeat").alias("units")))
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """A checkpoint after which Spark frees the shuffles behind it, so that the passes do not add up on disk."""
+    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # A frame keeps the setting that it was made under.
+        rows = rows.select("*")
+    return checkpoint(rows)
+
+
+def _shared(units: DataFrame, order: Column, *facts: Column) -> DataFrame:
+    """The units whose digest recurs, with `facts` about it. `repeat` is what may be cut, and null in the earliest."""
+    counted = units.groupBy("digest").agg(F.min(order).alias("earliest"), F.count("*").alias("occurrences"), *facts)
     # From a checkpoint, unlike straight from the aggregation, the join can split a very common unit over many tasks.
-    shared = checkpoint(counted.where(F.col("occurrences") > 1))
-    later = units.join(shared, "digest").where(F.col("is_echo") | (order > F.col("earliest")))
-    unit = F.col("unit") + F.when(F.col("occurrences") >= FREQUENT_OCCURRENCES, _FREQUENT).otherwise(0)
-    return later.groupBy("place", "text_hash").agg(F.collect_set(unit).alias("units"))
+    shared = units.join(_settled(counted.where(F.col("occurrences") > 1)), "digest")
+    frequent = F.when(F.col("occurrences") >= FREQUENT_OCCURRENCES, _FREQUENT).otherwise(0)
+    repeat = F.col("unit") + F.shiftleft(F.col("overlap").cast("long"), 32) + frequent
+    return shared.withColumn("repeat", F.when(F.col("is_echo") | (order > F.col("earliest")), repeat))
 
 
 def _units(texts: pa.Array, within_lines: bool) -> tuple[np.ndarray, dict]:
-    """The text that each unit is in, and the units. An *echo* repeats an earlier unit of its own text."""
+    """The text that each line or stretch is in, and these units. `wording` is a hash of all words of a stretch."""
     words = Words(texts)
     breaks = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")))
     lines = np.union1d(words.bounds, breaks)
     firsts, sizes = lines[:-1], np.diff(lines)
     digests = np.add.reduceat(salted(words.hashes, ranges(0, sizes)), firsts)
-    if within_lines:
-        chosen, hashes = words.winnow(STRETCH_WORDS, CERTAIN_WORDS)
-        firsts, digests = np.append(firsts, chosen), np.append(digests, hashes)
-        sizes = np.append(sizes, np.full(len(chosen), STRETCH_WORDS))
+    units = firsts, sizes, digests, np.zeros_like(digests)
+    firsts, sizes, digests, wordings = map(np.append, units, _stretches(words)) if within_lines else units
+    owners, columns = _located(words, firsts, sizes, digests)
+    return owners, columns | {"wording": wordings.view(np.int64)}
+
+
+def _stretches(words: Words) -> tuple[np.ndarray, ...]:
+    """For each run of windows that choose the same anchor: its first word, size, anchor's hash and own hash."""
+    windows, anchors, grams = words.anchors(_ANCHOR_WORDS, CERTAIN_WORDS)
+    runs = np.flatnonzero(np.diff(anchors, prepend=-1))
+    sizes = np.diff(runs, append=len(windows)) + CERTAIN_WORDS - 1
+    return windows[runs], sizes, grams[anchors[runs]], np.add.reduceat(words.ngrams(CERTAIN_WORDS)[windows], runs)
+
+
+def _windows(texts: pa.Array, stretches: pa.Array) -> tuple[np.ndarray, dict]:
+    """The text that each window of these stretches is in, and the windows as units."""
+    words = Words(texts)
+    firsts, ends = np.divmod(stretches.flatten().to_numpy(), 1 << 32)
+    offsets = np.repeat(words.bounds[:-1], stretches.value_lengths().to_numpy())
+    windows = np.sort(ranges(offsets + firsts, ends - firsts - CERTAIN_WORDS + 1))
+    return _located(words, windows, np.full(len(windows), CERTAIN_WORDS), words.ngrams(CERTAIN_WORDS)[windows])
+
 
-    owners, ends = words.owners[firsts], firsts + sizes
+def _located(words: Words, firsts: np.ndarray, sizes: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The text that each unit is in, and its place there. An *echo* repeats an earlier unit of its own text."""
+    owners = words.owners[firsts]
     _, originals, kinds = np.unique(salted(digests, owners), return_index=True, return_inverse=True)
     is_echo = originals[kinds] != np.arange(len(digests))
-    # An echo that overlaps its original must leave that whole.
-    firsts = np.where(is_echo, np.maximum(firsts, ends[originals[kinds]]), firsts)
-    unit = (firsts - words.bounds[owners]) << 32 | (ends - words.bounds[owners])
-    return owners, {"digest": digests.view(np.int64), "unit": unit, "is_echo": is_echo}
+    # An echo that overlaps the window that it repeats must leave that whole.
+    original_ends = (firsts + np.minimum(sizes, CERTAIN_WORDS))[originals[kinds]]
+    overlap = np.where(is_echo, np.maximum(original_ends - firsts, 0), 0)
+    firsts = firsts - words.bounds[owners]
+    unit = firsts << 32 | (firsts + sizes)
+    return owners, {"digest": digests.view(np.int64), "unit": unit, "is_echo": is_echo, "overlap": overlap}
 
 
 def _cut(text: pa.Array, units: pa.ListScalar, min_words: int) -> dict | None:

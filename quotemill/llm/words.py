@@ -128,12 +128,17 @@ class Words:
         A choice depends on its window's words alone, so two texts that share `span` words in a row share a
         choice at the same place in them (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
         """
+        _, chosen, grams = self.anchors(gram, span)
+        chosen = chosen[np.flatnonzero(np.diff(chosen, prepend=-1) != 0)]
+        return chosen, grams[chosen]
+
+    def anchors(self, gram: int, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word of each window of `span` words, that of its least `gram`-word sequence, and `ngrams(gram)`."""
         grams, choices = self.ngrams(gram), span - gram + 1
         # With the word's number in the low half, the minimum also says where it is, and ties go to the left.
         keys = np.pad((grams & ~_LOW_HALF) | np.arange(len(self), dtype=np.uint64), (0, choices))
         least = keys[: len(self)].copy()
         for step in range(1, choices):
             np.minimum(least, keys[step : step + len(self)], out=least)
-        chosen = (least[self.remaining >= span] & _LOW_HALF).view(np.int64)
-        chosen = chosen[np.flatnonzero(np.diff(chosen, prepend=-1) != 0)]
-        return chosen, grams[chosen]
+        windows = np.flatnonzero(self.remaining >= span)
+        return windows, (least[windows] & _LOW_HALF).view(np.int64), grams

@@ -1,9 +1,10 @@
 from collections import Counter
+from itertools import compress
 
 from pyspark.sql import functions as F
 
 from quotemill.llm import queries
-from quotemill.llm.repeats import CERTAIN_WORDS, STRETCH_WORDS, drop_repeats, remove_repeats
+from quotemill.llm.repeats import CERTAIN_WORDS, drop_repeats, remove_repeats
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashing_columns, words
 
@@ -58,7 +59,7 @@ def test_no_long_passage_of_the_sample_stays_twice_and_other_texts_are_untouched
 
 
 def test_passages_inside_lines_go_but_short_lines_stay(spark):
-    passage, slack = words("passage", 60), CERTAIN_WORDS - STRETCH_WORDS
+    passage = words("passage", 60)
     rewrapped = " ".join(passage[:30]) + "\n\t" + "  ".join(passage[30:]).replace("the", "The")
     rows = [
         (1, f"Read more\n{prose(1, 40)} {' '.join(passage)} {prose(2, 40)}\n{LINE}"),
@@ -68,8 +69,7 @@ def test_passages_inside_lines_go_but_short_lines_stay(spark):
     ]
     found = {row.doc_id: row for row in remove_repeats(documents_of(spark, rows)).collect()}
     assert (found[1].text, found[1].removed) == (rows[0][1], [])
-    assert found[2].text.startswith(f"Read more\n{prose(3, 40)} ") and found[2].text.endswith(f" {prose(4, 40)}")
-    assert len(found[2].text.split()) <= 82 + 2 * slack
+    assert found[2].text == f"Read more\n{prose(3, 40)} {prose(4, 40)}"
     assert (found[3].text, found[3].removed) == ("🪙 é\n\nend", [(5, 6 + len(LINE))])
     assert found[4].text == f"{prose(5, 30)}\nmiddle\n"
 
@@ -81,6 +81,33 @@ def test_later_short_lines_go_unless_they_are_chance_matches(spark):
     assert_same_rows(cleaned, [(1, first), (2, "two"), (3, "three"), (4, "four"), (5, "Notes\nfive"), (6, "")])
 
 
+def test_a_passage_of_twenty_words_or_more_goes_to_its_last_word(spark):
+    rows, expected = [], []
+    for size in range(19, 60):
+        first, second = (f"{side}{size} {prose(size, size)} {size}{side}" for side in "ab")
+        rows += [(size, first), (100 + size, second)]
+        expected += [(size, first), (100 + size, f"b{size} {size}b" if size >= 20 else second)]
+    assert_same_rows(remove_repeats(documents_of(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_the_sample_loses_exactly_the_words_of_earlier_lines_and_windows(corpus, sample_texts):
+    lines, passages, expected = set(), set(), {}
+    for doc_id, text in sample_texts.items():
+        stays, own = [], {}
+        for line in lines_of(text):
+            stays += [line not in lines] * len(line)
+            lines.add(line)
+        for at, window in enumerate(windows(text, 20)):
+            original = own.setdefault(window, at)
+            if window in passages:
+                first = at if original == at else max(at, original + 20)
+                stays[first : at + 20] = [False] * (at + 20 - first)
+            passages.add(window)
+        expected[doc_id] = [*compress(text.encode().split(), stays)]
+    cleaned = remove_repeats(corpus.documents(), min_words=1).select("doc_id", "text")
+    assert {n: text.encode().split() for n, text in rows_of(cleaned)} == expected
+
+
 def test_a_rank_decides_before_the_id_and_a_null_one_comes_last(spark):
     documents = documents_of(spark, [(1, LINE, None), (2, LINE, "b"), (4, LINE, "a"), (3, LINE, "a")])
     assert rows_of(drop_repeats(documents, rank="lang").select("doc_id")) == [(3,)]
