@@ -5,7 +5,8 @@ recurs is template, whatever its markup (Bar-Yossef and Rajagopalan, "Template D
 
 Counts cannot see a menu on a host of one page, or a reader's comment, so what they leave is checked against the page's
 own markup. Nor is everything that recurs a template: articles quote and copy each other. So copies of a page count
-once, and within the article a subtree goes only if most of the host's pages have it.
+once, and within the article a subtree goes only if most of the host's pages have it. Where no element sets the article
+apart from the rest of the page, it begins after the leading menus and notices and ends before the trailing ones.
 """
 
 import zlib
@@ -89,8 +90,8 @@ def main_text(
 
     if marked := _marked_articles(outline, furniture, pages_with):
         site_wide = [subtree for subtree in site_wide if pages_with[subtree.digest] >= recurrence.min_pages_in_article]
-    in_article = _covered(outline, marked or [_densest(outline, furniture, recurring, pages_with)])
     inner = _covered(outline, (subtree for subtree in site_wide if subtree.tag not in _LABELS))
+    in_article = _covered(outline, marked or [_unmarked_article(outline, furniture, inner, recurring, pages_with)])
     outer = _covered(outline, recurring)
     is_template = [within if inside else around for inside, within, around in zip(in_article, inner, outer)]
 
@@ -100,7 +101,7 @@ def main_text(
     def is_kept(block: int) -> bool:
         if is_template[block] or furniture[block]:
             return False
-        is_links = 2 * outline.link_chars[block] > len(outline.blocks[block])
+        is_links = _is_links(outline, block)
         return in_article[block] or (not marked and in_main[block] and not in_header[block] and not is_links)
 
     return "\n".join(compress(outline.blocks, map(is_kept, range(len(outline.blocks))))), sum(is_template)
@@ -175,14 +176,51 @@ def _marked_articles(outline: Outline, furniture: list[bool], pages_with: Mappin
     return [article for article, weight in zip(articles, weights) if weight >= least]
 
 
-def _densest(
-    outline: Outline, furniture: list[bool], recurring: list[Subtree], pages_with: Mapping[int, int]
+def _is_links(outline: Outline, block: int) -> bool:
+    return 2 * outline.link_chars[block] > len(outline.blocks[block])
+
+
+def _unmarked_article(
+    outline: Outline,
+    furniture: list[bool],
+    site_wide: list[bool],
+    recurring: list[Subtree],
+    pages_with: Mapping[int, int],
 ) -> Subtree:
-    """The innermost container with most of the page's own prose, in which text weighs less the more pages have it."""
+    """The innermost container with most of the page's own prose, in which text weighs less the more pages have it.
+
+    If that is only the page or a wrapper of it, what recurs, links or heads the site at its two ends is left out.
+    """
     pages = [1] * len(outline.blocks)
     for subtree in recurring:
         pages[subtree.first : subtree.end] = [pages_with[subtree.digest]] * (subtree.end - subtree.first)
     blocks = zip(outline.blocks, outline.link_chars, pages, furniture)
-    prose = _weigher(0 if is_out else (len(block) - links) / count for block, links, count, is_out in blocks)
+    weights = [0 if is_out else (len(block) - links) / count for block, links, count, is_out in blocks]
+    prose = _weigher(weights)
     most = 0.7 * prose(_page(outline))
-    return [_page(outline), *(it for it in outline.subtrees if it.tag in _CONTAINERS and prose(it) > most)][-1]
+    densest = [_page(outline), *(it for it in outline.subtrees if it.tag in _CONTAINERS and prose(it) > most)][-1]
+
+    in_header = _covered(outline, (subtree for subtree in outline.subtrees if subtree.is_header))
+    around = [*range(densest.first), *range(densest.end, len(outline.blocks))]
+    if not all(furniture[block] or site_wide[block] or in_header[block] for block in around):
+        return densest
+
+    # Near copies share their paragraphs, so a subtree must be on more pages than the bulk of the prose is.
+    rarest_first = sorted(zip(pages, weights))
+    so_far = accumulate(weight for _, weight in rarest_first)
+    copies = next((count for (count, _), weight in zip(rarest_first, so_far) if 2 * weight >= prose(densest)), 1)
+    common = [subtree for subtree in recurring if pages_with[subtree.digest] > copies]
+    recurs, is_template = _covered(outline, common), _covered(outline, (it for it in common if it.tag not in _LABELS))
+    in_heading = _covered(outline, (subtree for subtree in outline.subtrees if subtree.tag in HEADINGS))
+
+    def margin(inwards: Iterable[int]) -> int:
+        width = 0
+        for seen, block in enumerate(inwards, 1):
+            if is_template[block] or (not in_heading[block] and (in_header[block] or _is_links(outline, block))):
+                width = seen
+            elif not (furniture[block] or recurs[block]):
+                return width
+        return 0
+
+    inside = range(densest.first, densest.end)
+    return Subtree(densest.tag, densest.first + margin(inside), densest.end - margin(reversed(inside)))

@@ -63,6 +63,26 @@ def test_subtrees_that_recur_on_a_host_go_whatever_their_markup(spark):
     assert_same_rows(extract_main_text(frame(spark, PAGES, rows)).drop("url"), expected)
 
 
+def test_a_sections_menu_and_notice_go_where_no_element_holds_just_the_article(spark):
+    layouts = ["{}", "<div>{}</div>", "<nav>Home</nav><div>Welcome</div><div>{}</div>"]
+    rows, expected = [], []
+    for site, layout in enumerate(layouts):
+        for n in range(12):
+            article = [prose(n, 40), *["A much quoted line"] * (n < 4), prose(-n - 1, 40)]
+            body = "<h2>Steps</h2>" + "".join(f"<p>{paragraph}</p>" for paragraph in article)
+            page = f'<div>Menu {n % 3}</div>{body}<p><a href="/">On to {n + 1}</a></p><div>Notice {n % 4}</div>'
+            rows.append((100 * site + n, f"//{site}.example/{n}", layout.format(page)))
+            expected.append((100 * site + n, "\n".join(["Steps", *article])))
+    assert_same_rows(extract_main_text(frame(spark, PAGES, rows)).select("page_id", "text"), expected)
+
+
+def test_near_copies_of_an_unmarked_article_keep_their_shared_paragraphs():
+    article = [prose(1, 40), "Updated today", prose(2, 40)]
+    outline = outline_of("<div>Menu</div><p>" + "<p>".join(article))
+    pages_with = {subtree.digest: pages for subtree, pages in zip(outline.subtrees, [30, 3, 1, 3], strict=True)}
+    assert main_text(outline, pages_with, 100) == ("\n".join(article), 1)
+
+
 def test_odd_rows_each_give_a_row(spark):
     url, long = "http://a.example/", [prose(n, 30) for n in range(3000)]
     rows = [(1, url, None), (2, url, ""), (3, None, "<p>a"), (None, url, "<p>b"), (4, "no host", "c"), (5, url, "d")]
