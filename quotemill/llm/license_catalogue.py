@@ -1,6 +1,6 @@
 """The licence sentences that the scan knows, and the rules that name a licence from a sequence of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 
@@ -14,11 +14,15 @@ class Rule:
 
 @dataclass(frozen=True)
 class Catalogue:
-    """The wordings of each sentence identifier, the rules from the most specific on, and each licence's category."""
+    """The wordings of each sentence identifier, the rules from the most specific on, and each licence's category.
+
+    `titles` are the identifiers that count only where they stand alone, since other sentences have the same words.
+    """
 
     sentences: Mapping[str, Sequence[str]]
     rules: Sequence[Rule]
     categories: Mapping[str, str]
+    titles: Collection[str] = ()
 
 
 # From the least to the most restrictive.
@@ -80,6 +84,32 @@ _WORDINGS = {
     "endorse or promote products derived from this software without specific prior written permission",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense-dedication": "This is free and unencumbered software released into the public domain",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
+    "applications, and to alter it and redistribute it freely, subject to the following restrictions",
+    "zlib-origin": "The origin of this software must not be misrepresented; you must not claim that you wrote the "
+    "original software",
+    "zlib-altered": "Altered source versions must be plainly marked as such, and must not be misrepresented as being "
+    "the original software",
+    "zlib-notice": "This notice may not be removed or altered from any source distribution",
+    "boost-grant": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of "
+    'the software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, '
+    "distribute, execute, and transmit the Software, and to prepare derivative works of the Software, and to permit "
+    "third-parties to whom the Software is furnished to do so, all subject to the following",
+    "epl-preamble": 'The accompanying program is provided under the terms of this Eclipse Public License ("Agreement")',
+    "cc-preamble": "The work (as defined below) is provided under the terms of this Creative Commons Public License "
+    '("CCPL" or "License")',
+}
+
+# The title lines of full licence texts.
+_TITLES = {
+    "title-EPL-2.0": "Eclipse Public License - v 2.0",
+    "title-GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "title-GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "title-LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "title-LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "title-AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "title-CC": "Creative Commons Legal Code",
+    "title-CC0-1.0": "CC0 1.0 Universal",
 }
 
 # The first sentence of the GNU licences' standard header.
@@ -88,6 +118,29 @@ _GNU_HEADER = (
     "published by the Free Software Foundation; either version {version} of the License, or (at your option) any "
     "later version"
 )
+# Its usual forms for one version alone.
+_GNU_ONLY_HEADERS = [
+    "This {subject} is free software; you can redistribute it and/or modify it under the terms of " + terms
+    for terms in (
+        "the GNU {title} version {version} as published by the Free Software Foundation",
+        "the GNU {title} as published by the Free Software Foundation; version {version} of the License",
+        "the GNU {title} as published by the Free Software Foundation, version {version}",
+        "version {version} of the GNU {title} as published by the Free Software Foundation",
+    )
+]
+
+_EPL_HEADERS = [
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+    f"which {place} at {scheme}://www.eclipse.org/legal/{page}"
+    for place in ("is available", "accompanies this distribution, and is available")
+    for scheme in ("https", "http")
+    for page in ("epl-2.0", "epl-v20.html")
+]
+
+_CC_ACCEPTANCE = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+    'of this Creative Commons {title} 4.0 International Public License ("Public License")'
+)
 
 _TEXT_RULES = (
     Rule("BSD-4-Clause", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorsement?"),
@@ -97,6 +150,11 @@ _TEXT_RULES = (
     Rule("ISC", "isc-grant"),
     Rule("MPL-2.0", "mpl-header"),
     Rule("Unlicense", "unlicense-dedication"),
+    Rule("Zlib", "zlib-grant zlib-origin zlib-altered zlib-notice"),
+    Rule("BSL-1.0", "boost-grant"),
+    Rule("EPL-2.0", "title-EPL-2.0 epl-preamble"),
+    Rule("EPL-2.0", "epl-header"),
+    Rule("CC0-1.0", "title-CC title-CC0-1.0"),
 )
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
@@ -105,21 +163,33 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 def standard_catalogue() -> Catalogue:
     """The full texts and headers above, and one-line notices of every licence under each of its names."""
     licenses = dict(_LICENSES)
-    sentences = {identifier: [wording] for identifier, wording in _WORDINGS.items()}
+    sentences = {identifier: [wording] for identifier, wording in (_WORDINGS | _TITLES).items()}
+    sentences["epl-header"] = _EPL_HEADERS
     rules = list(_TEXT_RULES)
 
     for short, title, versions, category in _GNU:
         for version in versions:
             names = [f"{name} {version}" for name in (short, f"GNU {short}", f"GNU {title}")]
-            later = f"{short}-{version}-or-later"
-            licenses[f"{short}-{version}-only"] = (category, *names)
+            only, later = f"{short}-{version}-only", f"{short}-{version}-or-later"
+            licenses[only] = (category, *names)
             licenses[later] = (category, *(f"{name} or later" for name in names))
             headers = [_GNU_HEADER.format(subject=it, title=title, version=version) for it in ("program", "library")]
             sentences[f"header-{later}"] = headers
             rules.append(Rule(later, f"header-{later}"))
+            sentences[f"header-{only}"] = [
+                header.format(subject=subject, title=title, version=version)
+                for header in _GNU_ONLY_HEADERS
+                for subject in ("program", "library", "code", "file")
+            ]
+            rules += [Rule(only, f"header-{only}"), Rule(only, f"title-{short}-{version}")]
     for short, title, category in _CREATIVE_COMMONS:
         for version in ("3.0", "4.0"):
             licenses[f"CC-{short}-{version}"] = (category, f"Creative Commons {title} {version}")
+        old, new = f"CC-{short}-3.0", f"CC-{short}-4.0"
+        old_title = f"{title.replace('NoDerivatives', 'NoDerivs')} 3.0 Unported"
+        licenses[old] += (f"Creative Commons {old_title}",)
+        sentences |= {f"title-{old}": [old_title], f"acceptance-{new}": [_CC_ACCEPTANCE.format(title=title)]}
+        rules += [Rule(old, f"title-{old} cc-preamble?"), Rule(new, f"acceptance-{new}")]
     for license, (_, *names) in licenses.items():
         sentences[f"notice-{license}"] = [f"Licensed under {name}" for name in (license, *names)]
         rules.append(Rule(license, f"notice-{license}"))
@@ -128,4 +198,5 @@ def standard_catalogue() -> Catalogue:
     rules = [Rule(rule.license, f"rights-reserved? {rule.sentences}") for rule in rules]
     rules.append(Rule(ALL_RIGHTS_RESERVED, "rights-reserved"))
     categories = {license: category for license, (category, *_) in licenses.items()}
-    return Catalogue(sentences, rules, {**categories, "BSD-4-Clause": "permissive", ALL_RIGHTS_RESERVED: "proprietary"})
+    categories |= {"BSD-4-Clause": "permissive", ALL_RIGHTS_RESERVED: "proprietary"}
+    return Catalogue(sentences, rules, categories, {name for name in sentences if name.startswith("title-")})

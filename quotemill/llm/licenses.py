@@ -55,8 +55,9 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue | None = None, max_
     Other columns are ignored; no rows give no rows.
     """
     catalogue = catalogue or standard_catalogue()
-    openings = _openings(catalogue)
-    sentences = documents.select(document_id(), text_hash(), _sentences(F.col("text"), openings).alias("sentences"))
+    openings = _openings(catalogue.sentences.values())
+    breaking = _openings(wordings for name, wordings in catalogue.sentences.items() if name not in catalogue.titles)
+    sentences = documents.select(document_id(), text_hash(), _sentences(F.col("text"), breaking).alias("sentences"))
     sentences = sentences.select("doc_id", "text_hash", F.posexplode_outer("sentences").alias("position", "sentence"))
 
     # Only what opens like a known sentence is worth normalising. The first sentence stands in for its document.
@@ -87,9 +88,9 @@ def _rewritten(text: Column, rewrites: Iterable[tuple[str, str]]) -> Column:
     return text
 
 
-def _openings(catalogue: Catalogue) -> str:
-    """A pattern for the first words of any known sentence."""
-    wordings = (wording for wordings in catalogue.sentences.values() for wording in wordings)
+def _openings(sentences: Iterable[Iterable[str]]) -> str:
+    """A pattern for the first words of any wording of these sentences."""
+    wordings = (wording for wordings in sentences for wording in wordings)
     firsts = sorted({" ".join(re.findall(r"[^\W_]+", wording.lower())[:3]) for wording in wordings})
     others = [first for first in firsts if not re.match(_LEAD_IN, first)]
     return "(?iu:" + "|".join([_LEAD_IN, *others]).replace(" ", r"[^\p{L}\p{N}]++") + ")"
@@ -97,12 +98,13 @@ def _openings(catalogue: Catalogue) -> str:
 
 def _sentences(text: Column, openings: str) -> Column:
     """Licence texts are wrapped at any word, so a line break alone ends a sentence only in the cases below."""
+    within_name = rf"(?<=Public\s{{1,3}}){_MARGIN}Licen[sc]e\b(?!:)"
     ends = (
         r"\.(?<!\b[vV]\.)\s",
         r"[!?]\s",
         rf":\s[^\p{{L}}]{{0,40}}+(?=\p{{Lu}})(?={openings})",
         # A blank line, or a line that opens a known sentence with a capital.
-        rf"\n{_MARGIN}(?:\n|(?=\p{{Lu}})(?={openings}))",
+        rf"\n(?!{within_name}){_MARGIN}(?:\n|(?=\p{{Lu}})(?={openings}))",
     )
     tagged = F.when(text.contains("SPDX-"), _rewritten(text, _SPDX_REWRITES)).otherwise(text)
     # A line that only tags a licence is a whole sentence.

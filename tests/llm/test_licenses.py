@@ -44,6 +44,35 @@ def test_sentences_in_order_name_the_most_specific_licence(spark):
     assert dict(zip(cases, licenses_of(spark, list(cases)), strict=True)) == cases
 
 
+def test_full_texts_and_headers_need_no_one_line_notice(spark):
+    zlib = [f"{n}. {WORDING[f'zlib-{name}']}." for n, name in enumerate(("origin", "altered", "notice"), 1)]
+    gpl = (
+        " * This program is free software; you can redistribute it and/or modify it under the terms of the\n"
+        " * GNU General Public License version 2 as\n * published by the Free Software Foundation.\n"
+    )
+    epl = (
+        "# This program and the accompanying materials are made available under the terms of the\n"
+        "# Eclipse Public License v. 2.0 which is available at\n# http://www.eclipse.org/legal/epl-2.0.\n"
+    )
+    cases = {
+        commented(f"{WORDING['zlib-grant']}:", *zlib): (["Zlib"], "permissive"),
+        commented(f"{WORDING['boost-grant']}:", "More words."): (["BSL-1.0"], "permissive"),
+        gpl: (["GPL-2.0-only"], "copyleft"),
+        gpl.replace("Public License", "Public\n * License"): (["GPL-2.0-only"], "copyleft"),
+        " GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\nMore.": (["LGPL-3.0-only"], "weak-copyleft"),
+        epl: (["EPL-2.0"], "weak-copyleft"),
+        f"Eclipse Public License - v 2.0\n\n{WORDING['epl-preamble'].upper()}.": (["EPL-2.0"], "weak-copyleft"),
+        commented(WORDING["acceptance-CC-BY-NC-SA-4.0"] + "."): (["CC-BY-NC-SA-4.0"], "restricted"),
+        commented("Attribution-NoDerivs 3.0 Unported", WORDING["cc-preamble"]): (["CC-BY-ND-3.0"], "restricted"),
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nMore.": (["CC0-1.0"], "public-domain"),
+        "Licensed under a Creative Commons\nAttribution-NonCommercial-ShareAlike 4.0 License.": (
+            ["CC-BY-NC-SA-4.0"],
+            "restricted",
+        ),
+    }
+    assert dict(zip(cases, licenses_of(spark, list(cases)), strict=True)) == cases
+
+
 def test_every_licence_of_an_spdx_expression_counts(spark):
     cases = {
         "MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
