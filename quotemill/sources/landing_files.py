@@ -43,8 +43,8 @@ _OPEN_QUOTE = r'^(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]|"")*+\z'
 class LandingFolder:
     """Each landing file under `folder` is either a single file or a folder of part files.
 
-    A quoted field may hold line breaks, so one task reads each file whatever its size. With `one_line_records`,
-    large files are split among tasks instead, and a record that runs over a line is an error.
+    Large files are split among tasks, unless a quoted field holds a line break: then one task reads each file.
+    With `one_line_records`, such a field is an error instead.
     """
 
     spark: SparkSession
@@ -80,10 +80,11 @@ class LandingFolder:
         if not files.names_in(self.spark, path):
             return no_rows(self.spark, schema(kind.schema, seq=LONG))
 
-        if self.one_line_records:
-            self._refuse_line_breaks(path)
+        cut = self.spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).first()
+        if cut and self.one_line_records:
+            raise ValueError(f"{path} has a record of several lines, beginning {cut.value[:80]!r}")
         reader = self.spark.read.options(
-            **_DIALECT, multiLine=not self.one_line_records, columnPruning=False, enforceSchema=False, mode="FAILFAST"
+            **_DIALECT, multiLine=cut is not None, columnPruning=False, enforceSchema=False, mode="FAILFAST"
         )
         header = reader.csv(path).columns
         if missing := [name for name in kind.schema.names if name not in header]:
@@ -110,10 +111,6 @@ class LandingFolder:
     def read_manifests(self) -> DataFrame:
         return self.spark.read.json(self._path(MANIFEST_FILE), schema=MANIFEST, mode="FAILFAST")
 
-    def _refuse_line_breaks(self, path: str) -> None:
-        if cut := self.spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).first():
-            raise ValueError(f"{path} has a record of several lines, beginning {cut.value[:80]!r}")
-
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

@@ -111,12 +111,13 @@ def test_plain_files_are_read_by_header_name_and_in_line_order(spark, tmp_path):
     assert landing.read(ASSET_FILE).first().market_cap_rank == 12
 
 
-def test_a_file_of_one_line_records_is_split_and_keeps_its_line_order(spark, tmp_path, session_settings):
+@pytest.mark.parametrize("promised", [False, True])
+def test_a_file_of_one_line_records_is_split_and_keeps_its_line_order(spark, tmp_path, session_settings, promised):
     session_settings({"spark.sql.files.maxPartitionBytes": "700"})
     lines = [QUOTE_HEADER, *(f'"a,""b""",2025-01-01,{number},1,1' for number in range(300))]
     lines.append('5" disk,2025-01-01,300,1,1')
     (tmp_path / "price_history.csv").write_text("\n".join(lines))
-    quotes = LandingFolder(spark, str(tmp_path), one_line_records=True).read(QUOTE_FILE)
+    quotes = LandingFolder(spark, str(tmp_path), one_line_records=promised).read(QUOTE_FILE)
     assert quotes.rdd.getNumPartitions() > 1
     assert [row.price for row in quotes.orderBy("seq").collect()] == list(range(301))
 
