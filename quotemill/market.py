@@ -29,8 +29,8 @@ class Market:
     table. Trailing periods count back from a reporting date, `as_of`, and have no upper end.
 
     The asset table grows with the data, so joins to it carry no broadcast hint: Spark broadcasts it
-    while its size allows and shuffles it beyond that. An asset has one price a day at most, so that
-    shuffle has no hot key.
+    while its size allows. Beyond that, stored tables are joined bucket by bucket and others are shuffled.
+    An asset has one price a day at most, so neither way meets a hot key.
     """
 
     def __init__(self, assets: DataFrame, prices: DataFrame, metrics: DataFrame | None = None):

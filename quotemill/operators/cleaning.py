@@ -19,8 +19,12 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: ColumnOrName) -> DataF
     This is an aggregation rather than a window, so a key that floods the input is reduced to one row
     per task before the shuffle. One `max_by` per column keeps numeric rows in a hash aggregate.
     """
-    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values)
+    return rows.groupBy(*key).agg(*last_values(rows, key, order))
+
+
+def last_values(rows: DataFrame, key: Sequence[str], order: ColumnOrName) -> list[Column]:
+    """The aggregates of `keep_last`: one for each column of `rows` outside `key`."""
+    return [F.max_by(name, order).alias(name) for name in rows.columns if name not in key]
 
 
 def has_price() -> Column:

@@ -33,4 +33,5 @@ def with_descending_rank(rows: DataFrame, group: str, value: str, spread_by: str
     higher_bands = Window.partitionBy(group).orderBy(F.desc("band")).rangeBetween(Window.unboundedPreceding, -1)
     offsets = banded.groupBy(*cell).count().select(*cell, F.sum("count").over(higher_bands).alias("rows_above"))
     rank_in_cell = F.rank().over(Window.partitionBy(*cell).orderBy(F.desc("level")))
-    return banded.join(offsets, cell).select(*rows.columns, (F.zeroifnull("rows_above") + rank_in_cell).alias(output))
+    placed = banded.join(offsets.repartition(*cell), cell)
+    return placed.select(*rows.columns, (F.zeroifnull("rows_above") + rank_in_cell).alias(output))

@@ -27,7 +27,8 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession)))
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*key, "salt").distinct().join(lookup, list(key))
-    return salted.join(copies, [*key, "salt"]).drop("salt")
+    # Where a part of a join's key may do for partitioning, Spark would otherwise keep that by `key` alone.
+    return salted.join(copies.repartition(*key, "salt"), [*key, "salt"]).drop("salt")
 
 
 def broadcast_bytes(columns: Sequence[str]) -> Column:
@@ -40,6 +41,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.agg(broadcast_bytes(rows.columns)).first()[0] <= BROADCAST_LIMIT_BYTES
 
 
+def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
+    """`rows`, marked for broadcast if the `size` that `broadcast_bytes` has measured for them allows it."""
+    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint and measure `rows`, and mark them for broadcast if they fit; otherwise joins shuffle them.
 

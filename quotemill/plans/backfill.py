@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.market import Market
-from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
+from quotemill.operators.cleaning import as_price_rows, has_price, keep_last, last_values
 from quotemill.quality.audits import price_gaps
 from quotemill.runtime import cached, checkpoint
-from quotemill.schemas import PRICE_KEY, PRICE_VALUES
+from quotemill.schemas import PRICE_KEY, PRICE_VALUES, PRICES
 from quotemill.sources.responses import CHART, fetch_order, judge_responses, quote_rows, rejected_responses
 from quotemill.sources.tables import write_dataset
 from quotemill.sources.warehouse import Warehouse, as_loaded
@@ -20,19 +20,21 @@ def backfill(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     Its `status` is `filled` or `still_missing`. No stored price is replaced and nothing is estimated, so a second
     run changes nothing. Bad charts go to `rejected_charts`.
     """
-    warehouse.claim()
-    warehouse.prices.recover()
+    is_filled = F.col("response_id").isNotNull()
+    with warehouse.updating():
+        days = _missing_days(warehouse, responses)
+        filled = as_loaded(days.where(is_filled).select(*PRICES.names))
+        warehouse.history.merge_prices(filled, last_values(filled, PRICE_KEY, "is_stored"))
+        warehouse.history.refresh_metrics()
+    status = F.when(is_filled, "filled").otherwise("still_missing")
+    return days.select(*PRICE_KEY, status.alias("status"), *PRICE_VALUES, "response_id")
+
+
+def _missing_days(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """Each missing day, with the newest quote that was fetched for it, if any."""
     gaps = price_gaps(Market(warehouse.assets.read(), warehouse.prices.read()), to_latest_date=True)
     missing = gaps.select("crypto_id", F.explode(F.sequence("first_missing", "last_missing")).alias("date"))
-
     with cached(judge_responses(responses.where(F.col("endpoint") == CHART)).drop("info")) as judged:
         write_dataset(rejected_responses(judged), warehouse.folder, "rejected_charts")
         points = as_price_rows(quote_rows(judged).where(has_price()), "response_id", "fetched_at", "position")
-        days = checkpoint(missing.join(keep_last(points, PRICE_KEY, fetch_order(points)), PRICE_KEY, "left"))
-
-    is_filled = F.col("response_id").isNotNull()
-    filled = as_loaded(days.where(is_filled))
-    warehouse.history.merge_prices(filled, lambda rows: keep_last(rows, PRICE_KEY, "is_stored"))
-    warehouse.history.refresh_metrics()
-    status = F.when(is_filled, "filled").otherwise("still_missing")
-    return days.select(*PRICE_KEY, status.alias("status"), *PRICE_VALUES, "response_id")
+        return checkpoint(missing.join(keep_last(points, PRICE_KEY, fetch_order(points)), PRICE_KEY, "left"))

@@ -1,12 +1,15 @@
 """The daily job: apply each outstanding delivery, and publish that day's reports before the next is applied."""
 
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.plans import deliveries
 from quotemill.plans.publish import publish_catalogue
+from quotemill.runtime import small_frame
 from quotemill.schemas import DATE, DOUBLE, INT, LONG, TEXT, schema
-from quotemill.sources.tables import BatchLog
+from quotemill.sources.tables import BatchLog, write_dataset
 from quotemill.sources.warehouse import Warehouse
 
 DAILY_SUMMARY = schema(
@@ -14,17 +17,39 @@ DAILY_SUMMARY = schema(
 )
 
 
+class MissedReports(UserWarning):
+    """Another job applied deliveries without their reports, and the tables have since moved on."""
+
+
 def run_daily_updates(warehouse: Warehouse, updates: DataFrame, output: str, ranking_days: int = 90) -> DataFrame:
     """Write each delivery's catalogue and long ranking to `<output>/batch-<n>`, and return the summary of all.
 
     Reports are as of the latest price date. A delivery enters the ledger only after its reports, so a restart
     makes any that a stop left unfinished from the same state of the tables, and never touches earlier ones.
+
+    The price update shares the ledger, and makes no reports. Its last delivery gets them here, unless another has
+    begun since. The rest can have none: they are listed in `<output>/missed_batches` and warned of.
     """
     summary = BatchLog(warehouse.spark, output, "summary", DAILY_SUMMARY)
 
     def publish(batch_no: int) -> None:
         reports = publish_catalogue(warehouse, f"{output}/batch-{batch_no}", "latest", [ranking_days])
-        summary.put(batch_no, reports.withColumn("batch_no", F.lit(batch_no)))
+        # As one file, a summary is there whole or not at all.
+        summary.put(batch_no, reports.withColumn("batch_no", F.lit(batch_no)).coalesce(1))
+
+    recorded = _batches_in(warehouse.delivery_ledger)
+    missed = sorted(recorded - _batches_in(summary))
+    if missed and missed[-1] == max(recorded) and warehouse.rejected_deliveries.begun() <= recorded:
+        with warehouse.updating():
+            warehouse.history.refresh_metrics()
+        publish(missed.pop())
+    write_dataset(small_frame(warehouse.spark, schema(batch_no=INT), zip(missed)), output, "missed_batches")
+    if missed:
+        warnings.warn(f"The deliveries {missed} were applied without reports", MissedReports, stacklevel=2)
 
     deliveries.apply_outstanding(warehouse, updates, before_recording=publish)
     return summary.read().orderBy("batch_no", "report")
+
+
+def _batches_in(log: BatchLog) -> set[int]:
+    return {row.batch_no for row in log.read().select("batch_no").distinct().collect()}

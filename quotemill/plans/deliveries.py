@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import has_price
 from quotemill.plans.upsert import merge_updates
-from quotemill.runtime import run_together
 from quotemill.sources.tables import dates_in
 from quotemill.sources.warehouse import Warehouse
 
@@ -27,7 +26,8 @@ def apply_outstanding(
     `before_recording` is a last step for each delivery's number, which must be safe to repeat.
     """
     if not (owed := outstanding_batches(warehouse, updates)) and refresh:
-        warehouse.history.refresh_metrics()
+        with warehouse.updating():
+            warehouse.history.refresh_metrics()
     for batch_no in owed:
         apply_delivery(warehouse, updates, batch_no, refresh)
         if before_recording:
@@ -43,13 +43,10 @@ def outstanding_batches(warehouse: Warehouse, updates: DataFrame) -> list[int]:
 
 
 def apply_delivery(warehouse: Warehouse, updates: DataFrame, batch_no: int, refresh: bool = True) -> None:
-    """Merge one delivery into the tables, and quarantine its rows without a price."""
+    """Quarantine one delivery's rows without a price, which shows that it has begun, and merge the others."""
     delivery = updates.where(F.col("batch_no") == batch_no)
-    run_together(
-        warehouse.spark,
-        lambda: merge_updates(warehouse, delivery, refresh),
-        lambda: warehouse.rejected_deliveries.put(batch_no, delivery.where(~has_price())),
-    )
+    warehouse.rejected_deliveries.put(batch_no, delivery.where(~has_price()))
+    merge_updates(warehouse, delivery, refresh)
 
 
 def record_delivery(warehouse: Warehouse, updates: DataFrame, batch_no: int) -> None:
@@ -65,7 +62,7 @@ def record_delivery(warehouse: Warehouse, updates: DataFrame, batch_no: int) ->
         F.count("is_priced").alias("rows_received"),
         F.count_if(~F.col("is_priced")).alias("rows_rejected"),
         F.count_if(F.col("first_batch_no") == batch_no).alias("keys_inserted"),
-        F.lit(warehouse.prices.count()).cast("long").alias("table_rows"),
+        F.lit(warehouse.history.price_count()).cast("long").alias("table_rows"),
         F.lit(max(warehouse.prices.dates(), default=None)).cast("date").alias("max_date"),
     )
     warehouse.delivery_ledger.put(batch_no, entry)

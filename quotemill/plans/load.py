@@ -1,61 +1,58 @@
 """The load job: rebuild the asset, price and metric tables from raw rows."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.market import Market
 from quotemill.operators import cleaning
-from quotemill.operators.metrics import daily_metrics
-from quotemill.quality.audits import orphan_facts, table_profiles
+from quotemill.operators.metrics import daily_metrics, history
+from quotemill.quality.audits import orphan_facts
 from quotemill.quality.constraints import broken_rules, enforce, market_violations
-from quotemill.reports.views import expose_to_sql
-from quotemill.runtime import cached, checkpoint, run_together
-from quotemill.schemas import PRICE_KEY
-from quotemill.sources.tables import write_dataset
-from quotemill.sources.warehouse import Warehouse, writing_tables
+from quotemill.runtime import cached, checkpoint, observed, run_together, small_frame
+from quotemill.schemas import DATE, LONG, PRICE_KEY, TEXT, schema
+from quotemill.sources.tables import bucket_count, write_dataset
+from quotemill.sources.warehouse import Warehouse
+
+PROFILES = schema(table_name=TEXT, row_count=LONG, id_count=LONG, min_date=DATE, max_date=DATE)
+
+# The figures of `PROFILES` by table.
+Profiles = dict[str, dict]
 
 
 def load(
-    raw_assets: DataFrame, raw_quotes: DataFrame, warehouse: Warehouse, created_at: datetime | None = None
+    raw_assets: DataFrame,
+    raw_quotes: DataFrame,
+    warehouse: Warehouse,
+    created_at: datetime | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Replace the tables, setting aside rows that lack a required value, and profile what was written.
+    """Run `store_market` on the cleaned rows. Those that lack a required value go to two further tables."""
 
-    Beside the three tables go `rejected_assets`, `rejected_quotes` and `orphan_facts`, a report of ids
-    that have prices but no asset. The tables and both views are then available to SQL.
-    """
-    created_at = created_at or datetime.now(UTC)
-    descriptions, quotes = cleaning.latest_descriptions(raw_assets), by_asset(cleaning.daily_prices(raw_quotes))
-    with cached(descriptions) as assets, cached(quotes) as prices:
-        enforce(market_violations(assets, prices))
-        warehouse.claim()
-        orphans = Market(assets, prices.join(assets, "crypto_id", "left_anti"))
-        with writing_tables(warehouse.spark, warehouse.folder):
-            rejected_assets, rejected_quotes, *_ = run_together(
-                warehouse.spark,
-                lambda: write_dataset(raw_assets.where(~cleaning.has_names()), warehouse.folder, "rejected_assets"),
-                lambda: write_dataset(raw_quotes.where(~cleaning.has_price()), warehouse.folder, "rejected_quotes"),
-                lambda: write_dataset(orphan_facts(orphans), warehouse.folder, "orphan_facts"),
-                lambda: warehouse.replace_assets(assets, created_at),
-                lambda: store_history(warehouse, prices, created_at),
-            )
-
-    market = warehouse.market()
-    expose_to_sql(market)
-    return table_profiles(
-        {
-            warehouse.assets.name: market.assets,
-            warehouse.prices.name: market.prices,
-            warehouse.metrics.name: market.metrics,
-            "rejected_assets": rejected_assets,
-            "rejected_quotes": rejected_quotes,
-        }
+    def set_aside(rows: DataFrame, name: str, asset: str) -> Profiles:
+        written, profile = observed(rows, lambda it: write_dataset(it, warehouse.folder, name), **_measures(rows))
+        # Spark cannot observe a distinct count, and no window may mark first rows among a flood of one asset.
+        return {name: profile | {"id_count": written.agg(F.count_distinct(asset)).first()[0]}}
+
+    return store_market(
+        warehouse,
+        cleaning.latest_descriptions(raw_assets),
+        cleaning.daily_prices(raw_quotes),
+        lambda: set_aside(raw_assets.where(~cleaning.has_names()), "rejected_assets", "id"),
+        lambda: set_aside(raw_quotes.where(~cleaning.has_price()), "rejected_quotes", "crypto_id"),
+        created_at=created_at,
+        buckets=buckets,
     )
 
 
 def strict_load(
-    raw_assets: DataFrame, raw_quotes: DataFrame, warehouse: Warehouse, created_at: datetime | None = None
+    raw_assets: DataFrame,
+    raw_quotes: DataFrame,
+    warehouse: Warehouse,
+    created_at: datetime | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace the tables only if no row needs setting aside, and report on every rule either way.
 
@@ -65,22 +62,58 @@ def strict_load(
     report = checkpoint(market_violations(assets, prices))
     allowed = not broken_rules(report)
     if allowed:
-        load(raw_assets, raw_quotes, warehouse, created_at)
+        load(raw_assets, raw_quotes, warehouse, created_at, buckets)
     return report.withColumn("load_allowed", F.lit(allowed))
 
 
+def store_market(
+    warehouse: Warehouse,
+    assets: DataFrame,
+    prices: DataFrame,
+    *other_writes: Callable[[], Profiles | None],
+    created_at: datetime | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Check the rules, replace the three tables, and profile them as the tasks that wrote them saw them.
+
+    Beside them go the stored views, `orphan_facts`, a report of ids that have prices but no asset, and whatever
+    `other_writes` adds. Unless given, the number of `buckets` follows from the number of prices.
+    """
+    spark, created_at = warehouse.spark, created_at or datetime.now(UTC)
+
+    def store_assets() -> Profiles:
+        profile = warehouse.replace_assets(assets, created_at, row_count=F.count("*"), id_count=F.count("crypto_id"))
+        orphans = Market(assets, prices.join(assets, "crypto_id", "left_anti"))
+        write_dataset(orphan_facts(orphans), warehouse.folder, "orphan_facts")
+        return {warehouse.assets.name: profile}
+
+    with cached(assets) as assets, cached(by_asset(prices)) as prices:
+        enforce(market_violations(assets, prices))
+        with warehouse.loading(buckets or bucket_count(prices.count())):
+            writes = store_assets, lambda: store_history(warehouse, prices, created_at), *other_writes
+            profiles = [entry for written in run_together(spark, *writes) if written for entry in written.items()]
+    return small_frame(spark, PROFILES, [(name, *map(it.get, PROFILES.names[1:])) for name, it in profiles])
+
+
 def by_asset(prices: DataFrame) -> DataFrame:
     """Prices laid out so that the key check and all metric windows need no shuffle or sort of their own."""
     return prices.repartition("crypto_id").sortWithinPartitions(*PRICE_KEY)
 
 
-def store_history(warehouse: Warehouse, prices: DataFrame, created_at: datetime | None = None) -> None:
+def store_history(warehouse: Warehouse, prices: DataFrame, created_at: datetime | None = None) -> Profiles:
     """Replace the price table by `prices`, and the metric table by their metrics."""
     created_at = created_at or datetime.now(UTC)
-    # The writer samples its rows before it sorts them by date, which would run the windows twice.
-    with cached(daily_metrics(prices)) as metrics:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.replace_prices(prices, created_at),
-            lambda: warehouse.metrics.replace(cleaning.stamp(metrics, created_at)),
-        )
+    is_first = {"is_first": F.row_number().over(history()) == 1}
+    measures = _measures(prices) | {"id_count": F.count_if("is_first")}
+    metrics = cleaning.stamp(daily_metrics(prices), created_at)
+    profiles = run_together(
+        warehouse.spark,
+        lambda: warehouse.replace_prices(prices.withColumns(is_first), created_at, **measures),
+        lambda: warehouse.metrics.replace(metrics.withColumns(is_first), **measures),
+    )
+    return dict(zip((warehouse.prices.name, warehouse.metrics.name), profiles, strict=True))
+
+
+def _measures(rows: DataFrame) -> dict[str, Column]:
+    dates = {"min_date": F.min("date"), "max_date": F.max("date")} if "date" in rows.columns else {}
+    return {"row_count": F.count("*"), **dates}

@@ -1,6 +1,7 @@
 """The strict load of many landing folders at once: each is stored whole or refused whole."""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from quotemill.runtime import checkpoint, run_together
 from quotemill.schemas import ASSETS, PRICE_KEY
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, problem_lines, read_headers, read_lines
 from quotemill.sources.tables import write_dataset
-from quotemill.sources.warehouse import FolderTables, writing_tables
+from quotemill.sources.warehouse import LOADING, FolderTables, writing_tables
 
 # Grounds for refusing a folder. The first that applies is its status.
 REFUSALS = MISSING_FILE, UNREADABLE, CONSTRAINT = "missing_file", "unreadable", "constraint"
@@ -23,20 +24,19 @@ LOADED = "loaded"
 _FILES = (ASSET_FILE, QUOTE_FILE)
 
 
-def load_folders(lines: DataFrame, output: str) -> DataFrame:
-    """Load every sound folder of `lines`, and return each folder's status and what was stored for it.
+class Folders(NamedTuple):
+    """By `folder_id`: the readable assets and kept quotes of all folders, and what speaks against loading some."""
 
-    `cryptocurrencies`, `price_history` and `metrics` under `output` have a `folder_id` column rather than
-    a directory per folder, since folders are many and mostly small. `refusals` records every fault of a
-    refused folder, and `rejected_lines` the lines that could not be read.
+    assets: DataFrame
+    prices: DataFrame
+    refusals: DataFrame
+    rejected_lines: DataFrame
 
-    Files that `collect` wrote follow the order that they record. They have a description for every fetch of an
-    asset, of which the newest counts. An `output` with the tables of another job is left alone.
-    """
-    spark = lines.sparkSession
-    FolderTables(spark, output).claim()
+
+def read_folders(lines: DataFrame) -> Folders:
+    """Parse both files of every folder, keep the last quote of each asset and date, and check the rules."""
     asset_lines, quote_lines = run_together(
-        spark,
+        lines.sparkSession,
         lambda: checkpoint(read_lines(lines, ASSET_FILE)),
         lambda: checkpoint(read_lines(lines, QUOTE_FILE)),
     )
@@ -45,10 +45,25 @@ def load_folders(lines: DataFrame, output: str) -> DataFrame:
     quotes = as_price_rows(quote_lines.where(is_readable), "folder_id", order)
     prices = keep_last(quotes, ["folder_id", *PRICE_KEY], order).drop(order)
     rejected_lines = problem_lines(asset_lines).unionByName(problem_lines(quote_lines))
+    return Folders(assets, prices, _refusals(lines, rejected_lines, assets, prices), rejected_lines)
+
 
-    with writing_tables(spark, output):
+def load_folders(lines: DataFrame, output: str) -> DataFrame:
+    """Load every sound folder of `lines`, and return each folder's status and what was stored for it.
+
+    `cryptocurrencies`, `price_history` and `metrics` under `output` have a `folder_id` column rather than
+    a directory per folder, since folders are many and mostly small. `refusals` records every fault of a
+    refused folder, and `rejected_lines` the lines that could not be read.
+
+    Files that `collect` wrote follow the order that they record. They have a description for every fetch of an
+    asset, of which the newest counts. An `output` with the tables of another job is left alone.
+    """
+    spark = lines.sparkSession
+    FolderTables(spark, output).claim()
+    assets, prices, refusals, rejected_lines = read_folders(lines)
+    with writing_tables(spark, output, LOADING):
         # As a written table, the refusals have a known size: Spark broadcasts them, or else splits huge folders.
-        refusals = write_dataset(_refusals(lines, rejected_lines, assets, prices), output, "refusals")
+        refusals = write_dataset(refusals, output, "refusals")
         stored_assets, stored_prices, _ = run_together(
             spark,
             lambda: write_dataset(assets.join(refusals, "folder_id", "left_anti"), output, "cryptocurrencies"),

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.correlation.watchlists import Watchlists
-from quotemill.functions.dates import WEEK_LABEL_FUNCTION
 from quotemill.market import AsOf, Market
 from quotemill.reports import catalogue, charts, summaries
-from quotemill.reports.views import expose_to_sql
 from quotemill.runtime import cached, run_together
 from quotemill.sources.tables import write_dataset
 from quotemill.sources.warehouse import MarketTables
@@ -50,16 +48,18 @@ def publish_catalogue(
 
     For each of `ranking_days`, such as 90, the top performers over that period are added as `top_performers_90d`.
     """
-    market = tables.market()
-    as_of = market.resolve(as_of)
-    builders, headlines = {}, {}
-    for report, headline in CATALOGUE.items():
-        dated = {"as_of": as_of} if "as_of" in signature(report).parameters else {}
-        builders[report.__name__], headlines[report.__name__] = partial(report, market, **dated), headline
-    for days in ranking_days:
-        name = f"top_performers_{days}d"
-        builders[name], headlines[name] = partial(catalogue.top_performers, market, days), f"performance_{days}d_pct"
-    summary = summarise(_write_all(market, builders, output), headlines)
+    with tables.reading() as database:
+        market = database.market
+        as_of = market.resolve(as_of)
+        builders, headlines = {}, {}
+        for report, headline in CATALOGUE.items():
+            dated = {"as_of": as_of} if "as_of" in signature(report).parameters else {}
+            builders[report.__name__], headlines[report.__name__] = partial(report, market, **dated), headline
+        for days in ranking_days:
+            name = f"top_performers_{days}d"
+            builders[name] = partial(catalogue.top_performers, market, days)
+            headlines[name] = f"performance_{days}d_pct"
+        summary = summarise(_write_all(market, builders, output), headlines)
     return summary.select(F.col("dataset").alias("report"), market.day(0, as_of).alias("as_of"), *summary.columns[1:])
 
 
@@ -68,8 +68,9 @@ def publish_analysis(tables: MarketTables, output: str, runs: DataFrame) -> Data
 
     A matrix has a cell for every pair, so only the assets of each of the collection `runs` are correlated.
     """
-    market = tables.market()
-    return summarise(_write_analysis(market, Watchlists(market, runs), output), ANALYSIS_HEADLINES)
+    with tables.reading() as database:
+        datasets = _write_analysis(database.market, Watchlists(database.market, runs), output)
+    return summarise(datasets, ANALYSIS_HEADLINES)
 
 
 def publish_watchlist_analysis(
@@ -83,19 +84,20 @@ def publish_watchlist_analysis(
     if not isinstance(ids, DataFrame):
         ids = tables.spark.createDataFrame(pa.table({"crypto_id": pa.array(ids, pa.string())}))
     ids = ids.toDF("crypto_id").dropna().distinct()
-    market = tables.market().restricted_to(ids)
-
-    unpriced = ids.join(market.prices, "crypto_id", "left_anti").join(market.assets, "crypto_id", "left")
     reason = F.when(F.col("symbol").isNull(), "no_asset").otherwise("no_price")
-    write_dataset(unpriced.select("crypto_id", reason.alias("reason")), output, "unusable_ids")
-    return _write_analysis(market, Watchlists(market), output)
+    with tables.reading() as database:
+        market = database.market.restricted_to(ids)
+        unpriced = ids.join(market.prices, "crypto_id", "left_anti").join(market.assets, "crypto_id", "left")
+        write_dataset(unpriced.select("crypto_id", reason.alias("reason")), output, "unusable_ids")
+        return _write_analysis(market, Watchlists(market), output)
+
 
+def run_sql(tables: MarketTables, statement: str, as_of: AsOf = "latest", analyse: bool = True) -> DataFrame:
+    """Run Spark SQL that may name the stored tables and views, and all that `Database.sql_session` offers.
 
-def run_sql(tables: MarketTables, statement: str) -> DataFrame:
-    """Run Spark SQL that may name the three stored tables and the two views, and call `week_label(date)`."""
-    expose_to_sql(tables.market())
-    tables.spark.sql(WEEK_LABEL_FUNCTION)
-    return tables.spark.sql(statement)
+    With `analyse`, tables whose statistics the catalog lacks are counted first, from the footers of their files.
+    """
+    return tables.database(analyse).sql_session(as_of).sql(statement)
 
 
 def summarise(datasets: Mapping[str, DataFrame], headlines: Mapping[str, str]) -> DataFrame:

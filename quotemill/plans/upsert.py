@@ -28,7 +28,7 @@ def apply_updates(warehouse: Warehouse, updates: DataFrame, refresh: bool = True
 def apply_and_audit_updates(warehouse: Warehouse, updates: DataFrame, refresh: bool = True) -> DataFrame:
     """Run `apply_updates`, and return the whole price table with the `action` that each row saw."""
     keys = broadcast_if_small(updates.select(*PRICE_KEY).distinct())
-    warehouse.prices.recover()
+    warehouse.history.recover()
     before = checkpoint(warehouse.prices.read(dates_in(keys)).select(*PRICES.names).join(keys, PRICE_KEY, "left_semi"))
     apply_updates(warehouse, updates, refresh)
     after = warehouse.prices.read().select(*PRICES.names)
@@ -45,20 +45,17 @@ def merge_updates(
     Per asset and date the greatest `update_seq` wins whole, in whichever order the updates are merged.
     Without `refresh` the metrics stay owed, and reports refuse the tables until a later merge has it.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        issued = F.coalesce("update_seq", F.lit(_BEFORE_ANY_UPDATE))
-        delivered = F.when(F.col("is_stored"), _BEFORE_ANY_UPDATE).otherwise(F.col("first_batch_no"))
-        return rows.groupBy(*PRICE_KEY).agg(
-            *(F.max_by(name, issued).alias(name) for name in (*PRICE_VALUES, "update_seq")),
-            *(F.min_by(name, delivered).alias(name) for name in ("created_at", "first_batch_no")),
-        )
-
+    issued = F.coalesce("update_seq", F.lit(_BEFORE_ANY_UPDATE))
+    delivered = F.when(F.col("is_stored"), _BEFORE_ANY_UPDATE).otherwise(F.col("first_batch_no"))
+    newest = [
+        *(F.max_by(name, issued).alias(name) for name in (*PRICE_VALUES, "update_seq")),
+        *(F.min_by(name, delivered).alias(name) for name in ("created_at", "first_batch_no")),
+    ]
     priced = as_price_rows(updates.where(has_price()), "update_seq", F.col("batch_no").alias("first_batch_no"))
-    warehouse.claim()
-    warehouse.history.merge_prices(stamp(priced, created_at), newest)
-    if refresh:
-        warehouse.history.refresh_metrics()
+    with warehouse.updating():
+        warehouse.history.merge_prices(stamp(priced, created_at), newest)
+        if refresh:
+            warehouse.history.refresh_metrics()
 
 
 def merge_asset_documents(warehouse: Warehouse, responses: DataFrame, created_at: datetime | None = None) -> None:
@@ -66,18 +63,14 @@ def merge_asset_documents(warehouse: Warehouse, responses: DataFrame, created_at
 
     A document replaces a stored row only if it was fetched strictly later.
     """
-
-    def newest(rows: DataFrame) -> DataFrame:
-        fetched = F.struct("fetched_at", "is_stored")
-        return rows.groupBy("crypto_id").agg(
-            *(F.max_by(name, fetched).alias(name) for name in ("symbol", "name", "fetched_at")),
-            F.max_by("created_at", "is_stored").alias("created_at"),
-        )
-
-    warehouse.claim()
+    newest = [
+        *(F.max_by(name, F.struct("fetched_at", "is_stored")).alias(name) for name in ("symbol", "name", "fetched_at")),
+        F.max_by("created_at", "is_stored").alias("created_at"),
+    ]
     documents = asset_rows(judge_responses(responses)).withColumnRenamed("id", "crypto_id")
     latest = keep_last(documents, ["crypto_id"], fetch_order(documents)).select(*ASSETS.names, "fetched_at")
-    warehouse.assets.merge(checkpoint(stamp(latest, created_at)), ["crypto_id"], newest)
+    with warehouse.updating():
+        warehouse.assets.merge(stamp(latest, created_at), ["crypto_id"], newest)
 
 
 def describe_changes(before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:

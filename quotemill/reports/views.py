@@ -1,4 +1,4 @@
-"""The two standing views, lookups, and SQL access to the tables by name."""
+"""The two standing views for any market, and lookups. Stored tables also have the views in SQL, in `views.sql`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,17 +45,11 @@ def define_view(market: Market, name: str) -> DataFrame:
     return view
 
 
-def expose_to_sql(market: Market) -> None:
-    """Make `cryptocurrencies`, `price_history`, `metrics` and both views available to `spark.sql`."""
-    market.assets.createOrReplaceTempView("cryptocurrencies")
-    market.prices.createOrReplaceTempView("price_history")
-    market.metrics.createOrReplaceTempView("metrics")
-    for name in VIEWS:
-        define_view(market, name)
-
-
 def select_series(market: Market, id_or_symbol: str) -> DataFrame:
-    """The whole daily history of every asset whose id or current symbol is exactly `id_or_symbol`."""
+    """The whole daily history of every asset whose id or current symbol is exactly `id_or_symbol`.
+
+    Of stored prices, only the buckets of those assets are opened.
+    """
     matches = (F.col("crypto_id") == id_or_symbol) | (F.col("symbol") == id_or_symbol)
     series = market.prices_of(market.assets.where(matches).select(*ASSETS.names))
     return series.select("crypto_id", "symbol", "name", "date", *PRICE_VALUES).orderBy("crypto_id", "date")

@@ -2,17 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quotemill.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
@@ -41,6 +47,32 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, action: Callable[[DataFrame], Result], /, **measures: Column) -> tuple[Result, dict]:
+    """What `action` returns for `rows`, and their aggregates `measures`, which its tasks take in passing.
+
+    `action` must read every row and shuffle none: Spark counts a repeated task only once in a job's last stage.
+    """
+    if not measures:
+        return action(rows), {}
+    observation = Observation()
+    result = action(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return result, observation.get
+
+
+def small_frame(spark: SparkSession, columns: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows that a job holds already, as a DataFrame that needs no Python worker."""
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A new session of the same application, with the settings of `spark` and then `values`."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **values}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside the block, for plans and streams that keep the ones they start with."""

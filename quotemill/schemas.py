@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
@@ -67,5 +69,6 @@ METRICS = schema(
     market_cap_rank=INT,
 )
 
+TABLE_NAMES = ("cryptocurrencies", "price_history", "metrics")
 PRICE_KEY = ["crypto_id", "date"]
 PRICE_VALUES = ["price_usd", "market_cap", "total_volume"]

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, as the catalog needs it."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def file_size(spark: SparkSession, uri: str) -> int:
     """The bytes of a file that `DataFrame.inputFiles` names."""
     storage, location = _locate(spark, unquote(uri))
@@ -23,8 +29,8 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)
 
 
-def names_in(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
-    """The names in a folder, if it exists, or a file's own name; with `hidden` also those like `_SUCCESS`."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, if it exists, or a file's own name; but not hidden ones like `_SUCCESS`."""
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return []
@@ -32,7 +38,7 @@ def names_in(spark: SparkSession, path: str, hidden: bool = False) -> list[str]:
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location))
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
     names = (entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
-    return [name for name in names if hidden or not name.startswith(("_", "."))]
+    return [name for name in names if not name.startswith(("_", "."))]
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -61,9 +67,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text that `write_note` left; empty if there is none."""
+    try:
+        return read_text(spark, path)
+    except FileNotFoundError:
+        return ""
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     storage, location = _locate(spark, path)
     if not storage.exists(location):
-        return ""
+        raise FileNotFoundError(path)
     stream = _without_checksums(spark, storage).open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

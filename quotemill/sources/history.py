@@ -1,22 +1,26 @@
 """A stored price table and its metrics, kept in step by recomputing only what changed prices affect."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.operators.metrics import with_metrics
-from quotemill.operators.skew import broadcast_if_small, selector
-from quotemill.runtime import checkpoint
-from quotemill.schemas import DATE, PRICE_KEY, TEXT, schema
-from quotemill.sources.tables import Journal, Resolver, Table
+from quotemill.operators.skew import broadcast_bytes, broadcast_within_limit, selector
+from quotemill.runtime import checkpoint, observed, run_together
+from quotemill.schemas import DATE, LONG, PRICE_KEY, TEXT, schema
+from quotemill.sources import files
+from quotemill.sources.tables import Table, no_rows
 
 # A metric row depends on this many earlier prices, which for most assets lie within this many days.
 _CONTEXT_ROWS = 30
 _CONTEXT_DAYS = 45
 
 _ASSET_DATES = schema(crypto_id=TEXT, date=DATE)
+_DATE_COUNTS = schema(date=DATE, count=LONG)
 
 
 def first_dates(rows: DataFrame, name: str = "date") -> DataFrame:
@@ -26,27 +30,41 @@ def first_dates(rows: DataFrame, name: str = "date") -> DataFrame:
 
 @dataclass(frozen=True)
 class History:
-    """Before any price changes, a journal notes from which date its asset's metrics are owed.
+    """Before any price changes, the table `_owed_metrics` is told from which date its asset's metrics are owed.
 
     So whichever job runs next can finish a stopped one's refresh, and readers can tell that one is outstanding.
+    This and the two other side tables are read by minimum or maximum, so a row may be appended twice.
     """
 
     prices: Table
     metrics: Table
 
     def is_in_step(self) -> bool:
-        return self.prices.is_whole() and self.metrics.is_whole() and not self._owed.is_open()
+        return self.prices.is_whole() and self.metrics.is_whole() and self._owed.read().isEmpty()
 
     def forget_changes(self) -> None:
         """To be called when both tables are replaced."""
-        self._owed.close()
-        self._listings.close()
+        for table in (self._owed, self._listings, self._counts):
+            if files.exists(table.spark, table.path):
+                table.replace(no_rows(table.spark, table.schema))
 
-    def merge_prices(self, rows: DataFrame, resolve: Resolver) -> None:
+    def recover(self) -> None:
+        """Publish what a stopped job had staged for either table."""
+        self._publish_prices()
+        self.metrics.recover()
+
+    def merge_prices(self, rows: DataFrame, resolution: Sequence[Column]) -> None:
         """Upsert prices as `Table.merge` does. Their metrics are owed until `refresh_metrics`."""
-        if changes := self.prices.differences(rows, PRICE_KEY, resolve):
-            self._owed.add(first_dates(changes.rows))
-            self.prices.put(changes)
+        self.recover()
+        self._publish_prices(self.prices.stage_merge(rows, PRICE_KEY, resolution))
+
+    def price_count(self) -> int:
+        """The rows of the price table. Only dates that nothing has counted before are read."""
+        counts = dict(self._counts.read().groupBy("date").agg(F.max("count")).collect())
+        if not (uncounted := [day for day in self.prices.dates() if day not in counts]):
+            return sum(counts.values())
+        _, added = observed(self.prices.read(uncounted).groupBy("date").count(), self._counts.append, n=F.sum("count"))
+        return sum(counts.values()) + added["n"]
 
     def refresh_metrics(self) -> None:
         """Make the metrics equal a full rebuild from the prices.
@@ -54,12 +72,12 @@ class History:
         From each changed asset's first changed date on, its metric rows are computed afresh, which also drops those
         that have lost their return. Only the dates on which a row then differs are written.
         """
-        if not self._owed.is_open():
+        self.recover()
+        starts = first_dates(self._owed.read(), "refresh_from")
+        starts, owed = observed(starts, checkpoint, since=F.min("refresh_from"), size=broadcast_bytes(starts.columns))
+        if (first_day := owed["since"]) is None:
             return
-        self.prices.recover()
-        self.metrics.recover()
-        starts = broadcast_if_small(first_dates(self._owed.read(), "refresh_from"))
-        first_day = starts.agg(F.min("refresh_from")).first()[0]
+        starts = broadcast_within_limit(starts, owed["size"])
         is_affected = (F.col("date") >= F.col("refresh_from")).eqNullSafe(True)
         columns = self.metrics.schema.names
 
@@ -82,16 +100,35 @@ class History:
             self.metrics.rewrite(lambda stored: refreshed(stored, dates), dates)
         for day in emptied:
             self.metrics.clear(day)
-        self._owed.close()
+        self._owed.replace(no_rows(self.prices.spark, _ASSET_DATES))
 
     @property
-    def _owed(self) -> Journal:
-        return Journal(self.prices.spark, f"{self.prices.folder}/_owed_metrics", _ASSET_DATES)
+    def _owed(self) -> Table:
+        return self._side_table("_owed_metrics", _ASSET_DATES)
 
     @property
-    def _listings(self) -> Journal:
+    def _listings(self) -> Table:
         """Each asset's first date, as the least of its rows. It spares looking for the past of young assets."""
-        return Journal(self.prices.spark, f"{self.prices.folder}/_listings", _ASSET_DATES)
+        return self._side_table("_listings", _ASSET_DATES)
+
+    @property
+    def _counts(self) -> Table:
+        """Each date's number of prices, as the greatest of its rows, since no price is ever deleted."""
+        return self._side_table("_price_counts", _DATE_COUNTS)
+
+    def _side_table(self, name: str, columns: StructType) -> Table:
+        return Table(self.prices.spark, self.prices.folder, name, columns)
+
+    def _publish_prices(self, dates: Sequence[date] = ()) -> None:
+        if self.prices.is_whole():
+            return
+        staged = self.prices.staged.read()
+        run_together(
+            self.prices.spark,
+            lambda: self._owed.append(staged.where("is_changed")),
+            lambda: self._counts.append(staged.groupBy("date").count()),
+        )
+        self.prices.publish(dates)
 
     def _prices_in_reach(self, starts: DataFrame, first_day: date) -> DataFrame:
         """Each changed asset's prices from its start on, and enough earlier ones for their metrics.
@@ -109,21 +146,22 @@ class History:
             .where("suffices")
         )
         older = self._listed(starts).where(F.datediff("refresh_from", "listed_on") > _CONTEXT_DAYS)
-        lacking = checkpoint(older.join(settled, "crypto_id", "left_anti"))
-        if (listed_on := lacking.agg(F.min("listed_on")).first()[0]) is None:
+        lacking, found = observed(older.join(settled, "crypto_id", "left_anti"), checkpoint, since=F.min("listed_on"))
+        if found["since"] is None:
             return recent.where(is_near)
-        past = selector(lacking.select("crypto_id"))(_dated(self.prices, listed_on)).join(starts, "crypto_id")
+        past = selector(lacking.select("crypto_id"))(_dated(self.prices, found["since"])).join(starts, "crypto_id")
         return recent.where(is_near).unionByName(past.where(~is_near))
 
     def _listed(self, starts: DataFrame) -> DataFrame:
         """`starts` with each asset's first date, `listed_on`. The listings are brought up to date on the way."""
-        if not self._listings.is_open():
-            self._listings.add(first_dates(self.prices.read()))
+        listings = self._listings
+        listings.recover()
+        if listings.read().isEmpty():
+            listings.rewrite(lambda _: first_dates(self.prices.read()))
         else:
-            known = starts.join(first_dates(self._listings.read(), "listed_on"), "crypto_id", "left")
-            earlier = known.where(~(F.col("listed_on") <= F.col("refresh_from")).eqNullSafe(True))
-            self._listings.add(earlier.withColumnRenamed("refresh_from", "date"))
-        return first_dates(self._listings.read(), "listed_on").join(starts, "crypto_id")
+            known = listings.read().join(starts, "crypto_id").where(F.col("date") <= F.col("refresh_from"))
+            listings.append(starts.join(known, "crypto_id", "left_anti").withColumnRenamed("refresh_from", "date"))
+        return first_dates(listings.read(), "listed_on").join(starts, "crypto_id")
 
 
 def _dated(table: Table, first_day: date) -> DataFrame:

@@ -1,26 +1,25 @@
 """Stored tables: plain Parquet folders that any tool can read, and that jobs can rewrite safely."""
 
-import json
 import math
 import threading
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from quotemill.operators import skew
-from quotemill.runtime import checkpoint, settings, shuffle_width
+from quotemill.runtime import observed, settings, shuffle_width, small_frame
+from quotemill.schemas import BOOLEAN, schema
 from quotemill.sources import files
+from quotemill.sources.sql_text import quoted
 
-Resolver = Callable[[DataFrame], DataFrame]
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
-# Spark writes new partitions to such a folder inside the table, and marks it when all are there to be moved.
-_STAGING_PREFIX, _STAGED_MARK = ".spark-staging-", "_SUCCESS"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A whole table is spread over tasks as if it had this many dates, which spares a pass to count them.
+_USUAL_DATES = 64
 _listing = threading.Lock()
 
 
@@ -40,8 +39,8 @@ def claim(spark: SparkSession, folder: str, owner: str) -> None:
         raise ForeignFolder(f"{folder} holds the tables of {known}; choose another folder for those of {owner}")
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
+def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
+    return small_frame(spark, columns, [])
 
 
 def write_dataset(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -56,21 +55,13 @@ def dates_in(rows: DataFrame) -> list[date]:
     return sorted(row.date for row in rows.select("date").distinct().collect())
 
 
-@dataclass(frozen=True)
-class Changes:
-    """Rows to be stored by their `key`, the `dates` that they fall on, and whether their keys fit a broadcast."""
-
-    rows: DataFrame
-    key: list[str]
-    dates: list[date] | None
-    key_bytes: int
+def bucket_count(rows: int) -> int:
+    """The buckets for a table by date with so many rows: 8 for four million, and 8,192 for four million million.
 
-    def __bool__(self) -> bool:
-        return self.key_bytes > 0
-
-    def pick(self, stored: DataFrame, how: str) -> DataFrame:
-        keys = self.rows.select(*self.key)
-        return stored.join(F.broadcast(keys) if self.key_bytes <= skew.BROADCAST_LIMIT_BYTES else keys, self.key, how)
+    A join runs one task per bucket, and each bucket has a file per date. With the square root, the number of tasks
+    and the size of the files grow in step.
+    """
+    return 2 ** max(0, round(math.log2(math.sqrt(max(rows, 1)) / 256)))
 
 
 @dataclass(frozen=True)
@@ -78,7 +69,8 @@ class Table:
     """The table `<folder>/<name>`. It has one writer at a time.
 
     A table `by_date` has a folder like `date=2025-01-31` for each date. Any filter on `date` then skips the
-    others, and a change rewrites only the dates on which a row really differs.
+    others, and a change rewrites only the dates on which a row really differs. With `buckets`, Spark also buckets
+    the rows by the first column, so that a reader who knows the `definition` joins and looks up by it cheaply.
     """
 
     spark: SparkSession
@@ -86,151 +78,157 @@ class Table:
     name: str
     schema: StructType
     by_date: bool = False
+    buckets: int | None = None
 
     @property
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
+    def definition(self, name: str, overwrite: str = "static") -> str:
+        """The statement that enters the table in Spark's catalog. It is external: dropping it leaves the files."""
+        first = self.schema.names[0]
+        clauses = [
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode '{overwrite}')",
+            self.by_date and "PARTITIONED BY (date)",
+            self.buckets and f"CLUSTERED BY ({first}) SORTED BY ({first}) INTO {self.buckets} BUCKETS",
+            f"LOCATION {quoted(files.full_path(self.spark, self.path))}",
+        ]
+        return " ".join(filter(None, clauses))
+
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """All rows, or those of the given dates. A table that was never written is empty."""
         if dates is None:
-            return self._read(self.path, [self.path] if files.exists(self.spark, self.path) else [])
-        return self._read(self.path, [f"{self.path}/date={day}" for day in sorted({*dates} & {*self.dates()})])
+            paths = [self.path] if files.exists(self.spark, self.path) else []
+        else:
+            paths = [f"{self.path}/date={day}" for day in sorted({*dates} & {*self.dates()})]
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        # Left alone, Spark starts a task for each date just to list its files.
+        with _listing, settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
+            return reader.parquet(*paths).select(*self.schema.names)
 
     def dates(self) -> list[date]:
         """The stored dates in ascending order."""
         return sorted(date.fromisoformat(name.removeprefix("date=")) for name in files.names_in(self.spark, self.path))
 
-    def count(self) -> int:
-        """The rows of a table by date. Each date's number is noted, and counted again only after a rewrite."""
-        counts = self._read_note("counts")
-        if unknown := [day for day in self.dates() if str(day) not in counts]:
-            counted = dict(self.read(unknown).groupBy("date").count().collect())
-            self._write_note("counts", counts := counts | {str(day): counted.get(day, 0) for day in unknown})
-        return sum(counts.values())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`, which must not read it. After a stop, run it again."""
-        for note in ("rewrite", "counts"):
-            if self._read_note(note):
-                self._write_note(note, {})
-        self._write(rows, "static")
+    def replace(self, rows: DataFrame, /, **measures: Column) -> dict:
+        """Replace the whole table by `rows`, which must not read it. After a stop, run it again.
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Sequence[date] | None = None) -> None:
-        """Replace rows by what `change` makes of them: those of `dates` in a table by date, or else all.
-
-        An overwrite that stops half way would lose rows that exist nowhere else. So the new rows are staged in full
-        first, and `recover` publishes them after a stop. Spark stages dates itself and moves them into place, so
-        they are written once.
+        Returns the aggregates `measures`, taken by the tasks that write. They may use further columns of `rows`.
         """
-        self.recover()
-        rows = change(self.read(dates)).select(*self.schema.names)
-        if not files.names_in(self.spark, self.path):
-            self.replace(rows)
-        elif not self.by_date:
-            write_dataset(rows, f"{self.folder}/_staging", self.name)
-            self._write_note("rewrite", {"staged": True})
-            self.recover()
-        elif dates:
-            self._forget_counts(dates)
-            self._write_note("rewrite", {"before": files.names_in(self.spark, self.path, hidden=True)})
-            self._write(rows, "dynamic", dates)
-            self._write_note("rewrite", {})
+        self._mark_staged(False)
+        return observed(self._dealt(rows), lambda dealt: self._write(dealt, "static"), **measures)[1]
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a table without dates or buckets."""
+        rows.select(*self.schema.names).write.parquet(self.path, mode="append")
 
     def clear(self, day: date) -> None:
         """Empty one date. A rewrite passes over a date for which it has no row."""
-        self._forget_counts([day])
-        write_dataset(no_rows(self.spark, self.schema).drop("date"), self.path, f"date={day}")
-
-    def merge(self, rows: DataFrame, key: list[str], resolve: Resolver) -> Changes:
-        """Upsert `rows` as `differences` resolves them, and return what that changed."""
-        self.put(changes := self.differences(rows, key, resolve))
-        return changes
+        # Unless partitioned, a write without rows leaves a file, and one that belongs to no bucket.
+        writer = no_rows(self.spark, self.schema).write.partitionBy("date").option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.path}/date={day}", mode="overwrite")
 
-    def differences(self, rows: DataFrame, key: list[str], resolve: Resolver) -> Changes:
-        """The rows that an upsert of `rows` would add or alter. Stale and repeated ones come to nothing.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Sequence[date] | None = None) -> None:
+        """Replace rows by what `change` makes of them: those of `dates` in a table by date, or else all."""
+        self.recover()
+        self._stage(self._dealt(change(self.read(dates)), dates).withColumn("is_changed", F.lit(True)))
+        self._mark_staged(True)
+        self.publish()
 
-        `resolve` gets stored and arriving rows as one frame, told apart by `is_stored`, and reduces it to one row
-        for each `key`. It must give the same rows when the same ones arrive a second time.
-        """
+    def merge(self, rows: DataFrame, key: list[str], resolution: Sequence[Column]) -> list[date]:
+        """Upsert `rows` as `stage_merge` describes, and return the dates that this changed."""
         self.recover()
-        if not (arriving := self._measured(rows, key)):
-            return arriving
-        stored = self.read(arriving.dates)
-        addressed = checkpoint(arriving.pick(stored, "left_semi")) if stored.inputFiles() else stored
-        both = addressed.withColumn("is_stored", F.lit(True)).unionByName(rows.withColumn("is_stored", F.lit(False)))
-        whole = F.struct(*self.schema.names)
-        compared = resolve(both).to(self.schema).join(addressed.select(*key, whole.alias("before")), key, "left")
-        return self._measured(checkpoint(compared.where(~whole.eqNullSafe(F.col("before"))).drop("before")), key)
-
-    def put(self, changes: Changes) -> None:
-        """Store the result of `differences` in place of the rows with its keys."""
-        if changes:
-            self.rewrite(lambda stored: changes.pick(stored, "left_anti").unionByName(changes.rows), changes.dates)
+        dates = self.stage_merge(rows, key, resolution)
+        self.publish(dates)
+        return dates
 
-    def is_whole(self) -> bool:
-        """False during a rewrite, and after a stop in one until `recover`."""
-        return not self._read_note("rewrite")
+    def stage_merge(self, rows: DataFrame, key: list[str], resolution: Sequence[Column]) -> list[date]:
+        """Stage the dates of `rows` as they are after an upsert, and return those on which a row differs.
 
-    def recover(self) -> None:
-        """Publish what a stopped rewrite had staged in full. If it had not come so far, the old rows stand."""
-        if not (note := self._read_note("rewrite")):
-            return
-        if not self.by_date:
-            self._write(self._read(staged := f"{self.folder}/_staging/{self.name}", [staged]), "static")
-        else:
-            for name in set(files.names_in(self.spark, self.path, hidden=True)) - set(note["before"]):
-                staged = f"{self.path}/{name}"
-                if name.startswith(_STAGING_PREFIX) and files.exists(self.spark, f"{staged}/{_STAGED_MARK}"):
-                    unmoved = [f"{staged}/{day}" for day in files.names_in(self.spark, staged)]
-                    self._write(self._read(staged, unmoved), "dynamic")
-            present = set(files.names_in(self.spark, self.path))
-            if lost := sorted(name for name in note["before"] if name.startswith("date=") and name not in present):
-                raise FileNotFoundError(f"{self.path} lost {', '.join(lost)} in a failed write; load it again")
-        self._write_note("rewrite", {})
-
-    def _forget_counts(self, dates: Sequence[date]) -> None:
-        if counts := self._read_note("counts"):
-            self._write_note("counts", {day: counts[day] for day in counts.keys() - set(map(str, dates))})
-
-    def _measured(self, rows: DataFrame, key: list[str]) -> Changes:
-        sizes = dict(rows.groupBy("date" if self.by_date else F.lit("all")).agg(skew.broadcast_bytes(key)).collect())
-        return Changes(rows, key, sorted(sizes) if self.by_date else None, sum(sizes.values()))
-
-    def _read(self, base: str, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", base)
-        # Left alone, Spark starts a task for each date just to list its files.
-        with _listing, settings(self.spark, {_LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
-            return reader.parquet(*paths).select(*self.schema.names)
+        `resolution` has an aggregate for each column outside `key`, which decides among a key's stored and arriving
+        rows; `is_stored` tells them apart. It first reduces the arriving rows alone, so a flood of one key is never
+        shuffled. It must give the same result when the same rows arrive a second time.
+        """
+        dates = dates_in(rows) if self.by_date else None
+        if dates == []:
+            return []
+        values = [name for name in self.schema.names if name not in key]
+        arriving = rows.withColumn("is_stored", F.lit(False)).groupBy(*key, "is_stored").agg(*resolution)
+        both = self.read(dates).withColumn("is_stored", F.lit(True)).unionByName(arriving)
+        stored = F.struct(*(F.max(F.when(F.col("is_stored"), F.col(name))).alias(name) for name in values))
+        merged = self._dealt(both, dates).groupBy(*key, "slice")
+        merged = merged.agg(*resolution, F.when(F.bool_or("is_stored"), stored).alias("before"))
+        found = self._stage(
+            merged.withColumn("is_changed", ~F.struct(*values).eqNullSafe(F.col("before"))),
+            changes=F.count_if("is_changed"),
+            dates=F.collect_set(F.when(F.col("is_changed"), F.col("date") if self.by_date else None).cast("string")),
+        )
+        self._mark_staged(found["changes"] > 0)
+        return sorted(map(date.fromisoformat, found["dates"]))
 
-    def _laid_out(self, rows: DataFrame, dates: Sequence[date] | None) -> DataFrame:
-        """A small date gets one file and a large one several, sorted by the first column for lookups to skip by.
+    @property
+    def staged(self) -> "Table":
+        """The rows of the last rewrite or merge, marked `is_changed` where they differ from the stored ones.
 
-        Known `dates` get their share of the shuffle width. Otherwise ranges are sampled, which reads `rows` twice.
+        An overwrite that stops half way would lose rows that exist nowhere else, so all are written here first.
         """
-        cores, first = self.spark.sparkContext.defaultParallelism, self.schema.names[0]
-        if dates is None:
-            dealt = rows.repartitionByRange(max(cores, shuffle_width(self.spark)), "date", first)
-        else:
-            tasks = max(cores, math.ceil(shuffle_width(self.spark) * len(dates) / len({*dates, *self.dates()})))
-            dealt = rows.repartition(tasks, "date", F.pmod(F.xxhash64(first), F.lit(math.ceil(2 * tasks / len(dates)))))
-        return dealt.sortWithinPartitions("date", first)
+        return Table(self.spark, f"{self.folder}/_staging", self.name, schema(self.schema, is_changed=BOOLEAN))
+
+    def publish(self, dates: Sequence[date] = ()) -> None:
+        """Overwrite the staged dates, or just `dates` among them, if any are waiting. It can be repeated."""
+        if not self.is_whole():
+            rows = self.staged.read()
+            self._write(rows.where(F.col("date").isin(dates)) if dates else rows, "dynamic")
+            self._mark_staged(False)
 
-    def _write(self, rows: DataFrame, overwrite: str, dates: Sequence[date] | None = None) -> None:
-        rows = rows.select(*self.schema.names)
-        writer = self._laid_out(rows, dates).write.partitionBy("date") if self.by_date else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
+    def recover(self) -> None:
+        """Publish what a stopped job had staged in full. If it had not come so far, the old rows stand."""
+        self.publish()
+
+    def is_whole(self) -> bool:
+        """False from when rows are staged until they are published."""
+        return not files.read_note(self.spark, f"{self.staged.path}.state")
 
-    def _read_note(self, subject: str) -> dict:
-        note = files.read_note(self.spark, f"{self.folder}/_staging/{self.name}.{subject}.json")
-        # A note that was cut short comes from before the table was touched.
-        return json.loads(note) if note.endswith("}") else {}
+    def _mark_staged(self, is_staged: bool) -> None:
+        if is_staged or not self.is_whole():
+            files.write_note(self.spark, f"{self.staged.path}.state", "staged" if is_staged else "")
 
-    def _write_note(self, subject: str, content: dict) -> None:
-        files.write_note(self.spark, f"{self.folder}/_staging/{self.name}.{subject}.json", json.dumps(content))
+    def _stage(self, dealt: DataFrame, **measures: Column) -> dict:
+        # With each slice in one piece, publishing needs no second shuffle.
+        in_order = dealt.sortWithinPartitions(*self._partition_columns, "slice").to(self.staged.schema)
+        return self.staged.replace(in_order, **measures)
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return ["date"] if self.by_date else []
+
+    def _dealt(self, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
+        """`rows` in tasks by date and `slice`, each of which becomes a file. `dates` get their share of the tasks."""
+        if not (self.by_date or self.buckets):
+            return rows.withColumn("slice", F.lit(0))
+        share = len(dates) / len({*dates, *self.dates()}) if dates else 1
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(shuffle_width(self.spark) * share))
+        slices = self.buckets or math.ceil(2 * tasks / (len(dates) if dates else _USUAL_DATES))
+        # This is the hash by which Spark assigns buckets.
+        sliced = rows.withColumn("slice", F.pmod(F.hash(self.schema.names[0]), F.lit(slices)))
+        return sliced.repartition(tasks if self.by_date else slices, *self._partition_columns, "slice")
+
+    def _write(self, rows: DataFrame, overwrite: str) -> None:
+        by = self._partition_columns
+        rows = rows.select(*(name for name in self.schema.names if name not in by), *by)
+        if not self.buckets:
+            writer = rows.sortWithinPartitions(*by, rows.columns[0]).write.partitionBy(*by) if by else rows.write
+            writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
+            return
+        # Spark writes buckets only through its catalog.
+        entry = f"quotemill_writing_{uuid.uuid4().hex}"
+        rows.sparkSession.sql(self.definition(entry, overwrite))
+        try:
+            rows.write.insertInto(entry, overwrite=True)
+        finally:
+            rows.sparkSession.sql(f"DROP TABLE {entry}")
 
 
 @dataclass(frozen=True)
@@ -249,32 +247,11 @@ class BatchLog:
     def put(self, batch: int, rows: DataFrame) -> None:
         rows.select(*self.schema.names).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
+    def begun(self) -> set[int]:
+        """The batches that `put` was called for, whether or not it finished."""
+        return {int(name.removeprefix("batch=")) for name in files.names_in(self.spark, self.path)}
+
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-
-@dataclass(frozen=True)
-class Journal:
-    """Rows under `path` that pile up until the journal is closed. The next ones then open it afresh."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def is_open(self) -> bool:
-        return files.read_note(self.spark, f"{self.path}.state") == "open"
-
-    def add(self, rows: DataFrame) -> None:
-        was_open = self.is_open()
-        rows.select(*self.schema.names).write.parquet(self.path, mode="append" if was_open else "overwrite")
-        if not was_open:
-            files.write_note(self.spark, f"{self.path}.state", "open")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def close(self) -> None:
-        if self.is_open():
-            files.write_note(self.spark, f"{self.path}.state", "")

@@ -1,69 +1,139 @@
 """The stored market tables of one location."""
 
 import time
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
-from typing import Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.market import Market
 from quotemill.operators.cleaning import stamp
 from quotemill.runtime import checkpoint
-from quotemill.schemas import ASSETS, DATE, INT, LONG, METRICS, PRICES, QUOTE_UPDATES, TIMESTAMP, schema
+from quotemill.schemas import ASSETS, DATE, INT, LONG, METRICS, PRICES, QUOTE_UPDATES, TABLE_NAMES, TIMESTAMP, schema
 from quotemill.sources import files
+from quotemill.sources.database import Database
 from quotemill.sources.history import History
+from quotemill.sources.sql_text import packaged_script, quoted
 from quotemill.sources.tables import BatchLog, ForeignFolder, Table, claim, owner_of
 
-# `fetched_at` and `update_seq` say how new a row is, so that an older update cannot replace it.
-# `first_batch_no` is the delivery that brought its key. The last two are null in rows of a full load.
-STORED_ASSETS = schema(ASSETS, created_at=TIMESTAMP, fetched_at=TIMESTAMP)
-STORED_PRICES = schema(PRICES, created_at=TIMESTAMP, update_seq=LONG, first_batch_no=INT)
+STAMPED_ASSETS = schema(ASSETS, created_at=TIMESTAMP)
+STAMPED_PRICES = schema(PRICES, created_at=TIMESTAMP)
 STORED_METRICS = schema(METRICS, created_at=TIMESTAMP)
+# Readers never see these columns. `fetched_at` and `update_seq` say how new a row is, so that an older update cannot
+# replace it. `first_batch_no` is the delivery that brought its key. The last two are null in rows of a full load.
+STORED_ASSETS = schema(STAMPED_ASSETS, fetched_at=TIMESTAMP)
+STORED_PRICES = schema(STAMPED_PRICES, update_seq=LONG, first_batch_no=INT)
 DELIVERY_LEDGER = schema(
     batch_no=INT, rows_received=LONG, rows_rejected=LONG, keys_inserted=LONG, table_rows=LONG, max_date=DATE
 )
-TABLE_NAMES = ("cryptocurrencies", "price_history", "metrics")
+VIEWS_FILE = "views.sql"
 
-_WRITING, _COMPLETE = "writing", "complete"
+LOADING, UPDATING, _COMPLETE = "loading", "updating", "complete"
 _BATCH_JOBS, _FOLDER_LOAD = "the load and update jobs", "a load of many folders"
 
 
 class IncompleteLoad(RuntimeError):
-    """The tables were never loaded, or their last load or update has not finished."""
-
-
-class MarketTables(Protocol):
-    """Stored tables that reports can be made from."""
-
-    spark: SparkSession
-
-    def market(self) -> Market: ...
+    """The tables were never loaded, their last load or update has not finished, or one began while they were read."""
 
 
 @contextmanager
-def writing_tables(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Bracket a change of several tables. Unless the block finishes, readers refuse the mix of old and new."""
-    files.write_note(spark, f"{folder}/_load_state", _WRITING)
+def writing_tables(spark: SparkSession, folder: str, activity: str = UPDATING) -> Iterator[None]:
+    """Bracket every change of a location's tables, after which its state has a new mark.
+
+    Unless the block finishes, readers refuse the mix of old and new. Only a load can follow an unfinished load.
+    """
+    if activity != LOADING and _state_of(spark, folder) == LOADING:
+        raise IncompleteLoad(f"The last load of {folder} has not finished; run it again before any update")
+    files.write_note(spark, f"{folder}/_load_state", activity)
     yield
-    files.write_note(spark, f"{folder}/_load_state", _COMPLETE)
+    if not files.read_note(spark, f"{folder}/{VIEWS_FILE}"):
+        files.write_note(spark, f"{folder}/{VIEWS_FILE}", packaged_script("views"))
+    files.write_note(spark, f"{folder}/_load_state", f"{_COMPLETE} {uuid.uuid4().hex}")
 
 
-class Warehouse:
-    """The tables under `folder`, from the load and update jobs or from a stream. Prices and metrics are by date."""
+class MarketTables(ABC):
+    """Stored tables that reports can be made from, with the views that `views.sql` beside them defines."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.assets = Table(spark, folder, "cryptocurrencies", STORED_ASSETS)
-        self.prices = Table(spark, folder, "price_history", STORED_PRICES, by_date=True)
-        self.metrics = Table(spark, folder, "metrics", STORED_METRICS, by_date=True)
-        self.history = History(self.prices, self.metrics)
-        self._load_id = f"{folder}/_load_id"
+
+    def database(self, analyse: bool = False) -> Database:
+        """The tables and views as they are now; with `analyse`, the catalog also has their sizes and row counts.
+
+        The state's mark is read before the files are listed and again after, so a write that overlaps is noticed.
+        """
+        with self._unchanged() as state:
+            return self._open(state, files.read_note(self.spark, f"{self.folder}/{VIEWS_FILE}"), analyse)
+
+    def market(self) -> Market:
+        """The three tables as they are now. Their files are listed once, so all reports see one state."""
+        return self.database().market
+
+    @contextmanager
+    def reading(self, analyse: bool = False) -> Iterator[Database]:
+        """`database` for a job. If it fails because a write has taken its files away, that is an `IncompleteLoad`."""
+        database = self.database(analyse)
+        try:
+            yield database
+        except Exception:
+            self.require_state(database.state)
+            raise
+
+    def require_state(self, state: str) -> None:
+        if _state_of(self.spark, self.folder) != state:
+            raise IncompleteLoad(f"A load or update of {self.folder} began while it was read; read it again")
+
+    @abstractmethod
+    def _open(self, state: str, views: str, analyse: bool) -> Database:
+        """Enter the tables in the catalog, and list their files."""
+
+    @contextmanager
+    def _unchanged(self) -> Iterator[str]:
+        if not (state := _state_of(self.spark, self.folder)).startswith(_COMPLETE):
+            raise IncompleteLoad(f"No finished load or update in {self.folder}; wait for its job or run it again")
+        try:
+            yield state
+        finally:
+            self.require_state(state)
+
+
+class Warehouse(MarketTables):
+    """The tables under `folder`, from the load and update jobs or from a stream.
+
+    Prices and metrics are by date. All three tables have the same buckets by asset, so their joins shuffle nothing.
+    """
+
+    @property
+    def buckets(self) -> int | None:
+        return int(files.read_note(self.spark, f"{self.folder}/_buckets") or 0) or None
+
+    def reserve_buckets(self, count: int) -> None:
+        """Give a stream's tables their buckets before its first start; it cannot tell how large they will grow."""
+        if count != self.buckets and any(files.exists(self.spark, f"{self.folder}/{name}") for name in TABLE_NAMES):
+            raise ValueError(f"The tables in {self.folder} were written with {self.buckets or 'no'} buckets")
+        files.write_note(self.spark, f"{self.folder}/_buckets", str(count))
+
+    @property
+    def assets(self) -> Table:
+        return Table(self.spark, self.folder, "cryptocurrencies", STORED_ASSETS, buckets=self.buckets)
+
+    @property
+    def prices(self) -> Table:
+        return Table(self.spark, self.folder, "price_history", STORED_PRICES, by_date=True, buckets=self.buckets)
+
+    @property
+    def metrics(self) -> Table:
+        return Table(self.spark, self.folder, "metrics", STORED_METRICS, by_date=True, buckets=self.buckets)
+
+    @property
+    def history(self) -> History:
+        return History(self.prices, self.metrics)
 
     @property
     def delivery_ledger(self) -> BatchLog:
@@ -75,64 +145,71 @@ class Warehouse:
         """The rows of those deliveries that had no price."""
         return BatchLog(self.spark, self._deliveries_folder(), "rejected", QUOTE_UPDATES)
 
-    def claim(self) -> None:
-        """Make sure, before a load or update, that the tables belong to no other kind of job."""
+    @contextmanager
+    def loading(self, buckets: int) -> Iterator[None]:
+        """Bracket a full load, which gives the tables so many buckets."""
+        claim(self.spark, self.folder, _BATCH_JOBS)
+        with writing_tables(self.spark, self.folder, LOADING):
+            files.write_note(self.spark, f"{self.folder}/_buckets", str(buckets))
+            yield
+
+    @contextmanager
+    def updating(self) -> Iterator[None]:
+        """Bracket an update. What a stopped one had staged is published first."""
         claim(self.spark, self.folder, _BATCH_JOBS)
+        with writing_tables(self.spark, self.folder):
+            self.assets.recover()
+            self.history.recover()
+            yield
 
-    def replace_assets(self, assets: DataFrame, created_at: datetime | None = None) -> None:
+    def replace_assets(self, assets: DataFrame, created_at: datetime | None = None, **measures: Column) -> dict:
         """Store `assets` as the whole asset table. Without `fetched_at`, any later document counts as newer."""
         if "fetched_at" not in assets.columns:
             assets = assets.withColumn("fetched_at", F.lit(None).cast(TIMESTAMP))
-        self.assets.replace(stamp(assets, created_at))
+        return self.assets.replace(stamp(assets, created_at), **measures)
 
-    def replace_prices(self, prices: DataFrame, created_at: datetime | None = None) -> None:
+    def replace_prices(self, prices: DataFrame, created_at: datetime | None = None, **measures: Column) -> dict:
         """Store `prices` as the whole price table. Deliveries applied to the old one are owed again."""
-        files.write_note(self.spark, self._load_id, datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f"))
+        files.write_note(self.spark, f"{self.folder}/_load_id", datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f"))
         self.history.forget_changes()
-        self.prices.replace(as_loaded(prices, created_at))
+        return self.prices.replace(as_loaded(prices, created_at), **measures)
 
     def current_assets(self, patience: timedelta = timedelta(minutes=10)) -> DataFrame:
         """A copy of the asset table that no later update can pull away. One that is under way is waited for."""
-        _require_complete(self.spark, self.folder)
         deadline = datetime.now(UTC) + patience
         while True:
             try:
-                self._require_whole_assets()
-                copy = checkpoint(self.assets.read().select(*ASSETS.names))
-                self._require_whole_assets()
-                return copy
-            except (IncompleteLoad, Py4JJavaError, PySparkException):
-                if datetime.now(UTC) >= deadline:
+                with self._unchanged():
+                    return checkpoint(self.assets.read().select(*ASSETS.names))
+            except IncompleteLoad:
+                if datetime.now(UTC) >= deadline or not owner_of(self.spark, self.folder):
                     raise
                 time.sleep(1)
 
-    def market(self) -> Market:
-        """The three tables as they are now. Their files are listed once, so all reports see one state."""
+    def _open(self, state: str, views: str, analyse: bool) -> Database:
         if owner_of(self.spark, self.folder) == _FOLDER_LOAD:
             raise ForeignFolder(f"{self.folder} holds the tables of many landing folders; name the one to read")
-        _require_complete(self.spark, self.folder)
-        self._require_whole_assets()
         if not self.history.is_in_step():
-            raise IncompleteLoad(f"An update of {self.folder} has not finished; wait for it or run it again")
-        assets = self.assets.read().select(*ASSETS.names, "created_at")
-        market = Market(assets, self.prices.read().select(*PRICES.names, "created_at"), self.metrics.read())
-        market.latest_date = max(self.prices.dates(), default=None)
-        return market
-
-    def _require_whole_assets(self) -> None:
-        if not self.assets.is_whole():
-            raise IncompleteLoad(f"An update of the assets in {self.folder} has not finished; wait or run it again")
+            raise IncompleteLoad(f"The metrics in {self.folder} lag behind its prices; any update will finish them")
+        shown = replace(self.assets, schema=STAMPED_ASSETS), replace(self.prices, schema=STAMPED_PRICES), self.metrics
+        location = files.full_path(self.spark, self.folder)
+        database = Database(self.spark, location, state, {table.name: table for table in shown}, views, analyse)
+        database.market.latest_date = max(self.prices.dates(), default=None)
+        return database
 
     def _deliveries_folder(self) -> str:
-        return f"{self.folder}/deliveries/load-{files.read_note(self.spark, self._load_id)}"
+        return f"{self.folder}/deliveries/load-{files.read_note(self.spark, f'{self.folder}/_load_id')}"
 
 
-class FolderTables:
-    """The three tables under `folder` for many landing folders, told apart by `folder_id`; `chosen` is one of them."""
+class FolderTables(MarketTables):
+    """The three tables under `folder` for many landing folders, told apart by `folder_id`.
+
+    Reports and SQL see the `chosen` one as a market of its own. SQL also has all of them, as `all_price_history`
+    and so on.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, chosen: str | int | None = None):
-        self.spark = spark
-        self.folder = folder
+        super().__init__(spark, folder)
         self.chosen = chosen
 
     def claim(self) -> None:
@@ -140,23 +217,29 @@ class FolderTables:
 
     def read(self) -> list[DataFrame]:
         """The assets, prices and metrics of all loaded folders."""
-        _require_complete(self.spark, self.folder)
-        return [self.spark.read.parquet(f"{self.folder}/{name}") for name in TABLE_NAMES]
-
-    def market(self) -> Market:
-        """The chosen folder as a market of its own."""
-        assets, prices, metrics = (rows.where(rows.folder_id == self.chosen).drop("folder_id") for rows in self.read())
-        if assets.isEmpty() and prices.isEmpty():
+        with self._unchanged():
+            return [self.spark.read.parquet(f"{self.folder}/{name}") for name in TABLE_NAMES]
+
+    def _open(self, state: str, views: str, analyse: bool) -> Database:
+        stored = dict(zip(TABLE_NAMES, self.read(), strict=True))
+        tables = {f"all_{name}": Table(self.spark, self.folder, name, rows.schema) for name, rows in stored.items()}
+        selections = (
+            f"CREATE OR REPLACE VIEW {name} AS "
+            f"SELECT * EXCEPT (folder_id) FROM all_{name} WHERE folder_id = {quoted(self.chosen)};"
+            for name in TABLE_NAMES
+        )
+        location = f"{files.full_path(self.spark, self.folder)}, folder {self.chosen}"
+        database = Database(self.spark, location, state, tables, "\n".join([*selections, views]), analyse)
+        if database.market.assets.isEmpty() and database.market.prices.isEmpty():
             raise IncompleteLoad(f"{self.folder} has no rows of a landing folder {self.chosen!r}; see its refusals")
-        return Market(assets, prices, metrics)
+        return database
 
 
 def as_loaded(prices: DataFrame, created_at: datetime | None = None) -> DataFrame:
     """Prices as stored rows that no delivery brought, and that any update replaces."""
     not_updated = {"update_seq": F.lit(None).cast(LONG), "first_batch_no": F.lit(None).cast(INT)}
-    return stamp(prices.select(*PRICES.names), created_at).withColumns(not_updated)
+    return stamp(prices, created_at).withColumns(not_updated)
 
 
-def _require_complete(spark: SparkSession, folder: str) -> None:
-    if files.read_note(spark, f"{folder}/_load_state") != _COMPLETE:
-        raise IncompleteLoad(f"No finished load in {folder}; wait for its job or run it again")
+def _state_of(spark: SparkSession, folder: str) -> str:
+    return files.read_note(spark, f"{folder}/_load_state")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from quotemill.operators.cleaning import keep_last
+from quotemill.operators.cleaning import last_values
 from quotemill.operators.skew import scan_tasks
 from quotemill.runtime import checkpoint, scratch_folder, settings, shuffle_width
 from quotemill.sources.tables import Table, claim
+from quotemill.sources.warehouse import Warehouse
 
 # No row is ever too late, so state is never dropped. RocksDB keeps it on disk instead of the heap.
 _STATE_SETTINGS = {
@@ -44,6 +45,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as it stands."""
 
+    def market_table(self, name: str, columns: StructType) -> Table:
+        """One of the three market tables, with any buckets that `Warehouse.reserve_buckets` gave the folder."""
+        buckets = Warehouse(self.spark, self.folder).buckets
+        return Table(self.spark, self.folder, name, columns, "date" in columns.names, buckets)
+
     def start(
         self,
         inbox: str,
@@ -93,6 +99,6 @@ def upsert_running_totals(totals: DataFrame, table: Table, key: list[str]) -> Da
     """A sink for a streaming aggregation: each batch's changed rows replace the stored ones of their `key`."""
 
     def upsert(changed: DataFrame, batch: int) -> None:
-        table.merge(checkpoint(changed), key, lambda rows: keep_last(rows, key, ~F.col("is_stored")))
+        table.merge(checkpoint(changed), key, last_values(changed, key, ~F.col("is_stored")))
 
     return totals.writeStream.outputMode("update").foreachBatch(upsert)

@@ -4,9 +4,9 @@ The quote with the greatest `seq` wins whichever batch brings it, so no result d
 is ordered, cut into batches or restarted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,7 +30,7 @@ from quotemill.schemas import (
     schema,
 )
 from quotemill.sources.history import History
-from quotemill.sources.tables import BatchLog, Resolver, Table, dates_in
+from quotemill.sources.tables import BatchLog, Table, dates_in
 from quotemill.sources.warehouse import writing_tables
 from quotemill.streaming.job import StreamJob, upsert_running_totals
 
@@ -74,7 +74,7 @@ class DailyPriceStream(QuoteStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = Table(spark, folder, "price_history", LIVE_PRICES, by_date=True)
+        self.prices = self.market_table("price_history", LIVE_PRICES)
         self.rejected_quotes = BatchLog(spark, folder, "rejected_quotes", RAW_QUOTES)
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
@@ -87,23 +87,21 @@ class DailyPriceStream(QuoteStream):
             lambda: self.rejected_quotes.put(batch, quotes.where(~has_price())),
         )
 
-    def store(self, prices: DataFrame, resolve: Resolver) -> None:
+    def store(self, prices: DataFrame, resolution: Sequence[Column]) -> None:
         """Merge one batch's prices. Jobs with derived tables also update those here."""
-        self.prices.merge(prices, PRICE_KEY, resolve)
+        self.prices.merge(prices, PRICE_KEY, resolution)
 
     def result(self) -> DataFrame:
         return self.prices.read().drop("last_batch")
 
     def _merge(self, quotes: DataFrame, batch: int) -> None:
-        def newest(rows: DataFrame) -> DataFrame:
-            already_counted = F.when(F.col("is_stored") & (F.col("last_batch") >= batch), F.col("quotes_seen"))
-            return rows.groupBy(*PRICE_KEY).agg(
-                *(F.max_by(name, "last_seq").alias(name) for name in PRICE_VALUES),
-                F.max("last_seq").alias("last_seq"),
-                F.coalesce(F.max(already_counted), F.sum("quotes_seen")).alias("quotes_seen"),
-                F.max("last_batch").alias("last_batch"),
-            )
-
+        already_counted = F.when(F.col("is_stored") & (F.col("last_batch") >= batch), F.col("quotes_seen"))
+        newest = [
+            *(F.max_by(name, "last_seq").alias(name) for name in PRICE_VALUES),
+            F.max("last_seq").alias("last_seq"),
+            F.coalesce(F.max(already_counted), F.sum("quotes_seen")).alias("quotes_seen"),
+            F.max("last_batch").alias("last_batch"),
+        ]
         changes = as_price_rows(
             quotes, F.col("seq").alias("last_seq"), F.lit(1).alias("quotes_seen"), F.lit(batch).alias("last_batch")
         )
@@ -119,19 +117,19 @@ class DailyMetricStream(DailyPriceStream):
     def __init__(self, spark: SparkSession, folder: str, assets: AssetReader | None = None):
         super().__init__(spark, folder)
         self.assets = assets
-        self.metrics = Table(spark, folder, "metrics", METRICS, by_date=True)
+        self.metrics = self.market_table("metrics", METRICS)
 
     def process(self, quotes: DataFrame, batch: int) -> None:
         if self.assets is None:
             super().process(quotes, batch)
             return
         with writing_tables(self.spark, self.folder):
-            Table(self.spark, self.folder, "cryptocurrencies", ASSETS).replace(self.assets())
+            self.market_table("cryptocurrencies", ASSETS).replace(self.assets())
             super().process(quotes, batch)
 
-    def store(self, prices: DataFrame, resolve: Resolver) -> None:
+    def store(self, prices: DataFrame, resolution: Sequence[Column]) -> None:
         history = History(self.prices, self.metrics)
-        history.merge_prices(prices, resolve)
+        history.merge_prices(prices, resolution)
         history.refresh_metrics()
 
     def result(self) -> DataFrame:
@@ -149,8 +147,8 @@ class MarketTotalStream(DailyPriceStream):
         self.assets = assets
         self.totals = Table(spark, folder, "market_totals", MARKET_TOTALS)
 
-    def store(self, prices: DataFrame, resolve: Resolver) -> None:
-        super().store(prices, resolve)
+    def store(self, prices: DataFrame, resolution: Sequence[Column]) -> None:
+        super().store(prices, resolution)
         if dates := dates_in(prices):
             totals = daily_totals(self.prices.read(dates).join(self.assets(), "crypto_id", "left_semi"))
             self.totals.rewrite(lambda stored: stored.where(~F.col("date").isin(dates)).unionByName(totals))

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.dates import MICROS_PER_SECOND, utc_hour
-from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
+from quotemill.operators.cleaning import as_price_rows, has_price, last_values
 from quotemill.runtime import cached, checkpoint, run_together
 from quotemill.schemas import (
     API_RESPONSES,
@@ -33,7 +33,7 @@ from quotemill.sources.responses import (
     quote_rows,
     rejected_responses,
 )
-from quotemill.sources.tables import BatchLog, Resolver, Table
+from quotemill.sources.tables import BatchLog, Table
 from quotemill.sources.warehouse import writing_tables
 from quotemill.streaming.job import StreamJob
 
@@ -67,7 +67,7 @@ class ChartIngestStream(ResponseStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.prices = Table(spark, folder, "price_history", FETCHED_PRICES, by_date=True)
+        self.prices = self.market_table("price_history", FETCHED_PRICES)
         self.rejected_responses = BatchLog(spark, folder, "rejected_responses", schema(API_RESPONSES, reason=TEXT))
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
@@ -82,7 +82,8 @@ class ChartIngestStream(ResponseStream):
             )
 
     def store(self, judged: DataFrame) -> None:
-        self.prices.merge(_points(judged), PRICE_KEY, _newest_fetch(PRICE_KEY))
+        points = _points(judged)
+        self.prices.merge(points, PRICE_KEY, _newest_fetch(points, PRICE_KEY))
 
     def result(self) -> DataFrame:
         return self.prices.read().drop("fetched_at", "position")
@@ -96,19 +97,20 @@ class MarketIngestStream(ChartIngestStream):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.assets = Table(spark, folder, "cryptocurrencies", FETCHED_ASSETS)
-        self.history = History(self.prices, Table(spark, folder, "metrics", METRICS, by_date=True))
+        self.assets = self.market_table("cryptocurrencies", FETCHED_ASSETS)
+        self.history = History(self.prices, self.market_table("metrics", METRICS))
 
     def sink(self, arriving: DataFrame) -> DataStreamWriter:
         return arriving.writeStream.foreachBatch(self.process)
 
     def store(self, judged: DataFrame) -> None:
         descriptions = asset_rows(judged).withColumnRenamed("id", "crypto_id").select(*FETCHED_ASSETS.names)
+        points = _points(judged)
         with writing_tables(self.spark, self.folder):
             run_together(
                 self.spark,
-                lambda: self.assets.merge(descriptions, ["crypto_id"], _newest_fetch(["crypto_id"])),
-                lambda: self.history.merge_prices(_points(judged), _newest_fetch(PRICE_KEY)),
+                lambda: self.assets.merge(descriptions, ["crypto_id"], _newest_fetch(descriptions, ["crypto_id"])),
+                lambda: self.history.merge_prices(points, _newest_fetch(points, PRICE_KEY)),
             )
             self.history.refresh_metrics()
 
@@ -147,15 +149,12 @@ class CollectionHealthStream(ResponseStream):
             "timed_out": F.count_if(status.isNull()),
             "other_errors": F.count_if(~is_answered() & (status != _TOO_MANY_REQUESTS)),
         }
-
-        def added(rows: DataFrame) -> DataFrame:
-            is_counted = F.col("is_stored") & (F.col("last_batch") >= batch)
-            totals = (F.coalesce(F.max(F.when(is_counted, F.col(name))), F.sum(name)).alias(name) for name in counts)
-            return rows.groupBy(*key).agg(*totals, F.max("last_batch").alias("last_batch"))
+        is_counted = F.col("is_stored") & (F.col("last_batch") >= batch)
+        totals = [F.coalesce(F.max(F.when(is_counted, F.col(name))), F.sum(name)).alias(name) for name in counts]
 
         new = requests.where("is_new").groupBy(utc_hour("fetched_at").alias("hour_start"), "endpoint")
         hours = new.agg(*(count.alias(name) for name, count in counts.items()), F.lit(batch).alias("last_batch"))
-        self.hours.merge(checkpoint(hours), key, added)
+        self.hours.merge(checkpoint(hours), key, [*totals, F.max("last_batch").alias("last_batch")])
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("last_batch")
@@ -208,5 +207,5 @@ def _points(judged: DataFrame) -> DataFrame:
     return as_price_rows(quote_rows(judged).where(has_price()), "response_id", "fetched_at", "position")
 
 
-def _newest_fetch(key: list[str]) -> Resolver:
-    return lambda rows: keep_last(rows, key, fetch_order(rows))
+def _newest_fetch(rows: DataFrame, key: list[str]) -> list[Column]:
+    return last_values(rows, key, fetch_order(rows))

@@ -1,10 +1,12 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
-from quotemill import Feed, build_session
-from tests.feeds import awkward_tables, write_feed
+from quotemill import Feed, Warehouse, build_session
+from quotemill.plans.load import load
+from tests.feeds import awkward_tables, moment, write_feed
 
 # Thousands of tiny plans never run long enough to repay the optimising compiler.
 JAVA_OPTIONS = (
@@ -19,10 +21,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": JAVA_OPTIONS,
-            # Without native libraries, Hadoop starts a process for each file that it makes, checksum files included.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.codegen.cache.maxEntries": "4000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # A local disk lists the folders of all dates faster than a job can start.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
@@ -52,6 +51,25 @@ def empty_feed(spark, tmp_path_factory) -> Feed:
     return write_feed(spark, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture(scope="session")
+def loaded_once(awkward_feed, tmp_path_factory) -> Warehouse:
+    """The awkward feed as stored tables, for tests that only read them."""
+    warehouse = Warehouse(awkward_feed.spark, str(tmp_path_factory.mktemp("loaded")))
+    load(awkward_feed.raw_assets(), awkward_feed.raw_quotes(), warehouse, moment(200), buckets=2)
+    return warehouse
+
+
+@pytest.fixture
+def loaded(loaded_once, warehouse) -> Warehouse:
+    shutil.copytree(loaded_once.folder, warehouse.folder)
+    return warehouse
+
+
 @pytest.fixture
 def session_settings(spark):
     """Sets options that the session leaves open, for one test."""

@@ -14,7 +14,7 @@ from quotemill.sources.tables import Table
 from tests.compare import physical_plan
 
 LABEL_SETTING = "spark.quotemill.test.label"
-_ACTIONS = {DataFrame: ("checkpoint", "collect"), DataFrameWriter: ("parquet", "csv", "json")}
+_ACTIONS = {DataFrame: ("checkpoint", "collect"), DataFrameWriter: ("parquet", "insertInto", "csv", "json")}
 
 
 class Plan(NamedTuple):

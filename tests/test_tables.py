@@ -1,98 +1,84 @@
 """Stored tables under merges, repeats and stops."""
 
+import re
 import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.operators import skew
-from quotemill.operators.cleaning import keep_last
+from quotemill.operators.cleaning import last_values
 from quotemill.schemas import PRICE_KEY, PRICES
-from quotemill.sources.tables import BatchLog, Table
+from quotemill.sources.tables import BatchLog, Table, bucket_count
 from tests.compare import assert_same_rows
 from tests.feeds import day, frame
 from tests.spying import data_files, recorded_plans
 from tests.stops import Stopped, stop_at
 
 
-def price(crypto_id: str, number: int, value: float) -> tuple:
+def price(crypto_id: str, number: int, value: float | None) -> tuple:
     return crypto_id, day(number), value, None, None
 
 
 STORED = [price("a", 1, 1.0), price("a", 2, 2.0), price("b", 2, 3.0)]
-CHANGES = [price("a", 2, 20.0), price("a", 3, 30.0)]
+CHANGES = [price("a", 2, 20.0), price("a", 3, None)]
 MERGED = [STORED[0], STORED[2], *CHANGES]
 
 
-@pytest.fixture
-def table(spark, tmp_path) -> Table:
-    table = Table(spark, str(tmp_path), "prices", PRICES, by_date=True)
+@pytest.fixture(params=[None, 4], ids=["plain", "bucketed"])
+def table(request, spark, tmp_path) -> Table:
+    table = Table(spark, str(tmp_path), "prices", PRICES, by_date=True, buckets=request.param)
     table.replace(frame(spark, PRICES, STORED))
     return table
 
 
 def merge(table: Table, rows: list[tuple]) -> list[date]:
     changes = frame(table.spark, PRICES, rows)
-    return table.merge(changes, PRICE_KEY, lambda both: keep_last(both, PRICE_KEY, ~F.col("is_stored"))).dates
+    return table.merge(changes, PRICE_KEY, last_values(changes, PRICE_KEY, ~F.col("is_stored")))
 
 
-def stop_before_writing(table: Table) -> None:
-    with stop_at(Table, "_write"), pytest.raises(Stopped):
+def stop_before_publishing(table: Table) -> None:
+    with stop_at(Table, "stage_merge", after=True), pytest.raises(Stopped):
         merge(table, CHANGES)
     assert not table.is_whole()
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, skew.BROADCAST_LIMIT_BYTES])
-def test_a_merge_writes_once_and_only_the_dates_on_which_a_row_differs(table, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+def test_a_merge_rewrites_only_the_dates_on_which_a_row_differs(table):
     before = data_files(table)
     with recorded_plans() as plans:
         assert merge(table, [STORED[0], *CHANGES]) == [day(2), day(3)]
-    assert [plan.action for plan in plans].count("parquet") == 1
     assert_same_rows(table.read(), MERGED)
     assert (after := data_files(table))[day(1)] == before[day(1)]
     assert merge(table, CHANGES) == [] and data_files(table) == after
 
-
-def test_rows_are_counted_again_only_where_they_were_rewritten(table):
-    assert table.count() == 3
-    merge(table, CHANGES)
-    for path in data_files(table)[day(1)]:
-        path.write_bytes(b"unreadable")
-    assert table.count() == 4
-    table.clear(day(1))
-    assert table.count() == table.read().count() == 3
+    _, staging, publishing = plans
+    assert staging.text.count("FileScan") == 1 and "Join" not in staging.text
+    assert "Exchange" not in publishing.text
 
 
 def test_a_date_lost_in_a_stopped_overwrite_is_restored(table):
-    stop_before_writing(table)
-    # Spark stages all dates, then removes each before it moves the new one in; the stop falls between the two.
-    frame(table.spark, PRICES, MERGED[1:]).write.partitionBy("date").parquet(f"{table.path}/.spark-staging-1")
+    stop_before_publishing(table)
+    # Spark removes each date before it moves the new one in; the stop falls between the two.
     shutil.rmtree(Path(table.path, f"date={day(2)}"))
     table.recover()
     assert table.is_whole()
     assert_same_rows(table.read(), MERGED)
 
 
-def test_half_staged_dates_are_ignored_and_a_real_loss_is_reported(table):
-    stop_before_writing(table)
-    frame(table.spark, PRICES, CHANGES).write.partitionBy("date").parquet(f"{table.path}/.spark-staging-1")
-    Path(table.path, ".spark-staging-1", "_SUCCESS").unlink()
+def test_rows_that_were_not_staged_in_full_are_ignored(table):
+    with stop_at(Table, "_stage", after=True), pytest.raises(Stopped):
+        merge(table, CHANGES)
     table.recover()
     assert_same_rows(table.read(), STORED)
 
-    stop_before_writing(table)
-    shutil.rmtree(Path(table.path, f"date={day(2)}"))
-    with pytest.raises(FileNotFoundError, match=f"lost date={day(2)}"):
-        merge(table, CHANGES)
-
 
-def test_a_table_without_dates_is_restored_too(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "prices", PRICES)
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_table_without_dates_is_restored_too(spark, tmp_path, buckets):
+    table = Table(spark, str(tmp_path), "prices", PRICES, buckets=buckets)
     table.replace(frame(spark, PRICES, STORED))
-    stop_before_writing(table)
+    stop_before_publishing(table)
     shutil.rmtree(table.path)
     merge(table, CHANGES)
     assert_same_rows(table.read(), MERGED)
@@ -100,12 +86,27 @@ def test_a_table_without_dates_is_restored_too(spark, tmp_path):
 
 def test_a_replaced_table_forgets_a_stopped_merge_and_its_old_dates(table, session_settings):
     session_settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
-    stop_before_writing(table)
-    table.replace(frame(table.spark, PRICES, STORED[:1]))
-    assert table.is_whole()
+    stop_before_publishing(table)
+    measured = table.replace(frame(table.spark, PRICES, STORED[:1]), rows=F.count("*"), last=F.max("date"))
+    assert table.is_whole() and measured == {"rows": 1, "last": day(1)}
     assert_same_rows(table.read(), STORED[:1])
 
 
+def test_each_date_has_one_sorted_file_per_bucket_also_after_a_merge(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "prices", PRICES, by_date=True, buckets=4)
+    table.replace(frame(spark, PRICES, [price(f"asset-{n}", n % 2, 1.0) for n in range(200)]).repartition(5))
+    merge(table, [price(f"asset-{n}", 1 + n % 2, 2.0) for n in range(100, 300)])
+    for paths in data_files(table).values():
+        assert sorted(int(re.search(r"_(\d+)\.c000", path.name)[1]) for path in paths) == [0, 1, 2, 3]
+        ids = [pq.ParquetFile(path).read()["crypto_id"].to_pylist() for path in paths]
+        assert ids == [sorted(in_file) for in_file in ids]
+    assert not spark.sql("SHOW TABLES LIKE 'quotemill*'").collect()
+
+
+def test_buckets_grow_with_the_square_root_of_the_table():
+    assert [bucket_count(rows) for rows in (0, 30_000, 4 * 10**6, 4 * 10**9, 4 * 10**12)] == [1, 1, 8, 256, 8192]
+
+
 def test_a_repeated_batch_is_logged_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "log", PRICES)
     assert log.read().isEmpty()
