@@ -12,6 +12,7 @@ from quotemill.functions.numeric import ColumnOrName, as_column, finite_or_null
 
 # A field and its closing comma. A quote is special only at the start of a field.
 _FIELD = r'\G(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,'
+_OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _DAY_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
@@ -30,6 +31,11 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), let(with_commas, unquote_all)).otherwise(F.split(line, ",", -1))
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that begins with `line` is inside a quoted field at its end."""
+    return line.rlike(_OPEN_QUOTE)
+
+
 def to_decimal(field: Column) -> Column:
     """A finite decimal number, exponent allowed, as a double; null for any other text."""
     return F.when(field.rlike(_DECIMAL), finite_or_null(field.try_cast("double")))

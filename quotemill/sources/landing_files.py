@@ -2,15 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.numeric import finite_or_null
-from quotemill.runtime import checkpoint
-from quotemill.schemas import COLLECTION_RUNS, DOUBLE, INT, LONG, TEXT, schema
+from quotemill.runtime import checkpoint, observed
+from quotemill.schemas import COLLECTION_RUNS, INT, LONG, TEXT, schema
 from quotemill.sources import files
-from quotemill.sources.landing_lines import PROVENANCE, LandingFile
-from quotemill.sources.responses import fetch_order
+from quotemill.sources.landing_lines import PROVENANCE, LandingFile, read_headers, read_lines, scan_files
 from quotemill.sources.tables import no_rows
 
 MANIFEST_FILE = "metadata.json"
@@ -33,18 +31,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
 }
-# Files whose fields may hold line breaks cannot be split for reading, so they are written small.
-_RECORDS_PER_FILE = 1_000_000
-# A line in which a quoted field is still open at the end.
-_OPEN_QUOTE = r'^(?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]|"")*+\z'
+
+
+class MalformedFile(ValueError):
+    """A landing file lacks a column or has a record that cannot be read."""
 
 
 @dataclass(frozen=True)
 class LandingFolder:
     """Each landing file under `folder` is either a single file or a folder of part files.
 
-    Large files are split among tasks, unless a quoted field holds a line break: then one task reads each file.
-    With `one_line_records`, such a field is an error instead.
+    Large files are split among tasks. With `one_line_records`, a line break inside a field is an error.
     """
 
     spark: SparkSession
@@ -63,7 +60,6 @@ class LandingFolder:
             **_DIALECT,
             emptyValue="",
             timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            maxRecordsPerFile=_RECORDS_PER_FILE,
             partitionOverwriteMode="static",
         ).csv(self._path(kind.name), mode="overwrite")
 
@@ -71,7 +67,7 @@ class LandingFolder:
         """Typed rows, found by header name, with their arrival order in `seq`.
 
         The order is the file's own `seq`, or else the order of fetching, or else that of the lines.
-        A missing column, a part with another header or a field that cannot be read is an error. Every field
+        Records are read as by `read_lines`, and the first with a problem raises `MalformedFile`. Every field
         is parsed before this returns, so no later job can fail half way over a bad line.
         """
         path = self._path(kind.name)
@@ -80,30 +76,25 @@ class LandingFolder:
         if not files.names_in(self.spark, path):
             return no_rows(self.spark, schema(kind.schema, seq=LONG))
 
-        cut = self.spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).first()
-        if cut and self.one_line_records:
-            raise ValueError(f"{path} has a record of several lines, beginning {cut.value[:80]!r}")
-        reader = self.spark.read.options(
-            **_DIALECT, multiLine=cut is not None, columnPruning=False, enforceSchema=False, mode="FAILFAST"
+        lines, names = scan_files(self.spark, path), [*kind.schema.names, *PROVENANCE.names]
+        in_all = {name: F.bool_and(F.array_contains("names", name).eqNullSafe(True)) for name in names}
+        headers, has = observed(read_headers(lines, kind), checkpoint, **in_all)
+        if missing := [name for name in kind.schema.names if not has[name]]:
+            raise MalformedFile(f"{path} lacks the columns {', '.join(missing)}")
+
+        recorded = (f"arrival.{name}" for name in PROVENANCE.names if has[name] and name != "seq")
+        columns = [*kind.schema.names, *recorded, F.col("arrival.seq" if has["seq"] else "arrival").alias("seq")]
+        is_refused = F.lit(self.one_line_records) & F.col("line").rlike("[\r\n]")
+        problem = F.coalesce("problem", F.when(is_refused, "several lines"))
+        complaint = F.when(problem.isNotNull(), F.format_string("line %d (%s): %.80s", "line_id", problem, "line"))
+        rows, found = observed(
+            read_lines(lines, kind, headers),
+            lambda rows: checkpoint(rows.select(columns)),
+            complaint=F.min_by(complaint, F.when(problem.isNotNull(), F.col("line_id"))),
         )
-        header = reader.csv(path).columns
-        if missing := [name for name in kind.schema.names if name not in header]:
-            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-
-        declared = {field.name: field.dataType for field in (*kind.schema, *PROVENANCE) if field.name in header}
-        # Tools without nullable integers write ranks like `12.0`.
-        as_written = {name: declared.get(name, TEXT) for name in header} | {
-            field.name: DOUBLE for field in kind.schema if field.dataType == INT
-        }
-        rows = reader.schema(schema(**as_written)).csv(path)
-        values = [
-            (finite_or_null(name) if as_written[name] == DOUBLE else F.col(name)).cast(data_type).alias(name)
-            for name, data_type in declared.items()
-            if name != "seq"
-        ]
-        typed = rows.select(*values, _arrival_order(rows).alias("seq"))
-        # A good response has all of its texts, so in a collected file an empty field was empty text.
-        return checkpoint(typed.fillna("") if "response_id" in header else typed)
+        if found["complaint"]:
+            raise MalformedFile(f"{path} cannot be read at {found['complaint']}")
+        return rows
 
     def write_manifests(self, manifests: DataFrame) -> None:
         manifests.select(*MANIFEST.names).write.json(self._path(MANIFEST_FILE), mode="overwrite")
@@ -113,11 +104,3 @@ class LandingFolder:
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
-
-
-def _arrival_order(rows: DataFrame) -> Column:
-    if "seq" in rows.columns:
-        return F.col("seq")
-    if "response_id" in rows.columns:
-        return fetch_order(rows)
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))

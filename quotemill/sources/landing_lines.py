@@ -5,12 +5,13 @@ read thousands of folders whose columns come in different orders. Where files co
 header of its own, a further column `part` names them.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,7 @@ from quotemill.functions.csv_fields import split_fields, to_day, to_decimal, to_
 from quotemill.operators.skew import fits_broadcast, salted_lookup
 from quotemill.runtime import checkpoint
 from quotemill.schemas import ASSET_DESCRIPTION, DATE, DOUBLE, INT, LONG, QUOTE, TEXT, TIMESTAMP, schema
+from quotemill.sources.csv_records import scan_records
 
 
 @dataclass(frozen=True)
@@ -54,21 +56,20 @@ _FIELD_READERS = {
 _LINES_PER_SALT = 4096
 
 
-def scan_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the landing files in all folders below `root`, with the folder's path as `folder_id`.
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """The records of the landing files at or below `root`, as lines, with their folder's path as `folder_id`.
 
-    In a single file each record must be on one line. In the small parts that `collect` writes, a quoted
-    field may also hold line breaks. It is an error if there is no landing file at all.
+    A landing file is a single file, whose `part` is empty, or a folder of parts.
     """
-    names = [ASSET_FILE.name, QUOTE_FILE.name]
-    single = _numbered_lines(spark, root, pathGlobFilter=f"{{{','.join(names)}}}").withColumn("part", F.lit(""))
-    parts = _whole_records(_numbered_lines(spark, root, pathGlobFilter="part-*.csv", lineSep="\n"))
-    in_parts = parts.withColumns({"path": _parent("path"), "part": _last_name("path")})
-    lines = single.unionByName(in_parts).select(
-        "line_id", _parent("path").alias("folder_id"), _last_name("path").alias("file_name"), "part", "line"
-    )
-    if (lines := checkpoint(lines.where(F.col("file_name").isin(names)))).isEmpty():
-        raise FileNotFoundError(f"No {' or '.join(names)} below {root}")
+    pattern = f"^(.*)/({re.escape(ASSET_FILE.name)}|{re.escape(QUOTE_FILE.name)})(?:/([^/]*))?$"
+    folder, name, part = (F.regexp_extract("path", pattern, group) for group in (1, 2, 3))
+    return scan_records(spark, root, pattern, folder_id=folder, file_name=name, part=part)
+
+
+def scan_folders(spark: SparkSession, root: str) -> DataFrame:
+    """As `scan_files`, but it is an error if there is no landing file at all."""
+    if (lines := scan_files(spark, root)).isEmpty():
+        raise FileNotFoundError(f"No {ASSET_FILE.name} or {QUOTE_FILE.name} below {root}")
     return lines
 
 
@@ -76,7 +77,7 @@ def read_headers(lines: DataFrame, kind: LandingFile) -> DataFrame:
     """Check each folder's header against the declared schema.
 
     One row per file or part: its `header_id`, its column `names`, the `positions` of the needed ones
-    counted from 1, and `header_ok`, which is false when one is missing.
+    counted from 1, `header_ok`, which is false when one is missing, and the positions of any `provenance`.
     """
     first_lines = (
         _lines_of(lines, kind)
@@ -84,20 +85,28 @@ def read_headers(lines: DataFrame, kind: LandingFile) -> DataFrame:
         .agg(F.min("line_id").alias("header_id"), split_fields(F.min_by("line", "line_id")).alias("names"))
     )
     positions = F.array(*(F.array_position("names", name).cast("int") for name in kind.schema.names))
+    # Without a response's id, columns like `position` are some other tool's, and mean nothing here.
+    is_collected = F.array_contains("names", "response_id")
+    provenance = (
+        F.when(is_collected | F.lit(name == "seq"), F.array_position("names", name).cast("int")).alias(name)
+        for name in PROVENANCE.names
+    )
+    header_ok = F.coalesce(F.array_min(positions) > 0, F.lit(False))
     return first_lines.withColumns(
-        {"positions": positions, "header_ok": F.coalesce(F.array_min(positions) > 0, F.lit(False))}
+        {"positions": positions, "header_ok": header_ok, "provenance": F.struct(*provenance)}
     )
 
 
-def read_lines(lines: DataFrame, kind: LandingFile) -> DataFrame:
+def read_lines(lines: DataFrame, kind: LandingFile, headers: DataFrame | None = None) -> DataFrame:
     """One typed row per non-empty line after the header, with its `problem` and original `line`.
 
     The problem is the first that applies of `header`, `field_count`, `date` and `number`. A row with a
     problem has no values. Fields are never trimmed; empty ones, and `NaN` among numbers, are null.
 
-    If `lines` has parts, which have no order of their own, `arrival` orders rows as their parts record it.
+    If `lines` has parts, `arrival` orders rows by the file's own `seq`, or else as they were fetched, or else by
+    part and line. `headers` is a checkpoint of `read_headers`, for a caller who has one.
     """
-    headers, key = checkpoint(read_headers(lines, kind)), _file_key(lines)
+    headers, key = checkpoint(read_headers(lines, kind)) if headers is None else headers, _file_key(lines)
     if fits_broadcast(headers):
         records = _lines_of(lines, kind).join(F.broadcast(headers), key)
     else:
@@ -119,10 +128,15 @@ def read_lines(lines: DataFrame, kind: LandingFile) -> DataFrame:
         ]
         problem = problem.when(reduce(or_, unreadable, F.lit(False)), label)
 
-    values = [F.when(F.col("problem").isNull(), F.col(name)).alias(name) for name in readers]
+    values = {name: F.col(name) for name in readers}
     if "part" in key:
-        values.append(_arrival().alias("arrival"))
-    return typed.withColumn("problem", problem).select("line_id", "folder_id", *values, "problem", "file_name", "line")
+        # A good response has all of its texts, so in a collected file an empty field was empty text.
+        is_collected = F.col("provenance.response_id") > 0
+        for name in (field.name for field in kind.schema if field.dataType == TEXT):
+            values[name] = F.when(is_collected, texts[name]).otherwise(values[name])
+        values["arrival"] = F.struct(*map(_provenance, _RECORDED_ORDER), "part", "line_id", _provenance("run_id"))
+    sound = (F.when(F.col("problem").isNull(), value).alias(name) for name, value in values.items())
+    return typed.withColumn("problem", problem).select("line_id", "folder_id", *sound, "problem", "file_name", "line")
 
 
 def problem_lines(rows: DataFrame) -> DataFrame:
@@ -138,39 +152,5 @@ def _file_key(lines: DataFrame) -> list[str]:
     return [name for name in ("folder_id", "part") if name in lines.columns]
 
 
-def _arrival() -> Column:
-    def recorded(name: str) -> Column:
-        text = F.get("fields", F.array_position("names", name).cast("int") - 1)
-        return F.when(F.col("part") != "", text.try_cast(PROVENANCE[name].dataType)).alias(name)
-
-    return F.struct(*map(recorded, _RECORDED_ORDER), "part", "line_id")
-
-
-def _numbered_lines(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """`(path, line_id, line)`. Ids count on from twice the byte offset of the line's file split, which leaves
-    room for any split's lines and orders a file without passing it through one task."""
-    lines = spark.read.text(root, recursiveFileLookup=True, **options).select(
-        F.col("_metadata.file_path").alias("path"),
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("scanned"),
-        F.col("value").alias("line"),
-    )
-    split = Window.partitionBy("path", "file_block_start").orderBy("scanned")
-    return lines.select("path", (F.col("file_block_start") * 2 + F.row_number().over(split)).alias("line_id"), "line")
-
-
-def _whole_records(lines: DataFrame) -> DataFrame:
-    """Join each line that follows an odd number of quotes to the one before."""
-    so_far, quotes = Window.partitionBy("path").orderBy("line_id"), F.regexp_count("line", F.lit('"'))
-    starts = lines.withColumn("start", F.when((F.sum(quotes).over(so_far) - quotes) % 2 == 0, F.col("line_id")))
-    records = starts.withColumn("start", F.max("start").over(so_far)).groupBy("path", "start")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "line"))).line, "\n")
-    return records.agg(text.alias("line")).withColumnRenamed("start", "line_id")
-
-
-def _parent(path: str) -> Column:
-    return F.regexp_replace(path, "/[^/]*$", "")
-
-
-def _last_name(path: str) -> Column:
-    return F.substring_index(path, "/", -1)
+def _provenance(name: str) -> Column:
+    return F.get("fields", F.col("provenance")[name] - 1).try_cast(PROVENANCE[name].dataType).alias(name)
