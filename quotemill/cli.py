@@ -13,17 +13,26 @@ from quotemill.models import anomalies, direction, segments, volatility
 from quotemill.named_queries import named_queries
 from quotemill.operators.versions import price_versions, prices_known_at
 from quotemill.plans import backfill, collect, daily, deliveries, end_to_end, load, load_folders, publish, upsert
+from quotemill.plans.consolidate import consolidate
+from quotemill.plans.scripts import run_script
+from quotemill.plans.verify import verify_tables
 from quotemill.quality.constraints import enforce
+from quotemill.reports import summaries
+from quotemill.reports.tracked_lists import tracked_list_review, write_latest_list
 from quotemill.reports.views import select_series
 from quotemill.session import build_session
+from quotemill.sources import files
 from quotemill.sources.feed import Feed
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, scan_folders
+from quotemill.sources.sql_text import packaged_script
 from quotemill.sources.tables import write_dataset
 from quotemill.sources.warehouse import FolderTables, MarketTables, Warehouse
 from quotemill.streaming import quotes, responses
 
 Arguments = argparse.Namespace
+# Several results, each under its heading.
+Sections = dict[str, DataFrame]
 
 STREAMS = {
     "daily-prices": quotes.DailyPriceStream,
@@ -39,7 +48,14 @@ STREAMS_WITH_ASSETS = {
     "market-totals": quotes.MarketTotalStream,
     "top-movers": quotes.TopMoverStream,
 }
-REPORTS = {report.__name__: report for report in (*publish.CATALOGUE, select_series)}
+SUMMARIES = (
+    summaries.top_market_caps,
+    summaries.most_volatile,
+    summaries.performers_summary,
+    summaries.volatility_summary,
+    summaries.dominance_summary,
+)
+REPORTS = {report.__name__: report for report in (*publish.CATALOGUE, *SUMMARIES, select_series)}
 MODELS = {
     "direction": direction.predict_direction,
     "volatility": volatility.forecast_volatility,
@@ -56,24 +72,46 @@ def run_collect(spark: SparkSession, args: Arguments) -> DataFrame:
     return landing.read_manifests()
 
 
-def run_load(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rebuild the asset, price and metric tables from a feed or from a landing folder."""
+def run_load(spark: SparkSession, args: Arguments) -> Sections:
+    """Rebuild the asset, price and metric tables from a feed or from a landing folder, and verify them."""
     if args.feed:
         feed = Feed(spark, args.feed)
         raw_rows = feed.raw_assets(), feed.raw_quotes()
     else:
         landing = LandingFolder(spark, args.landing, args.one_line_records)
         raw_rows = landing.read(ASSET_FILE), landing.read(QUOTE_FILE)
-    if not args.strict:
-        return load.load(*raw_rows, Warehouse(spark, args.tables))
-    report = load.strict_load(*raw_rows, Warehouse(spark, args.tables))
-    enforce(report)
-    return report
+    warehouse = Warehouse(spark, args.tables)
+    if args.strict:
+        enforce(report := load.strict_load(*raw_rows, warehouse, buckets=args.buckets))
+    else:
+        report = load.load(*raw_rows, warehouse, buckets=args.buckets)
+    return {"load": report, **verify_tables(warehouse).sections}
+
+
+def run_consolidate(spark: SparkSession, args: Arguments) -> Sections:
+    """Merge many landing folders into one set of tables, the newest winning, and verify them."""
+    warehouse = Warehouse(spark, args.tables)
+    report = consolidate(_landing_lines(spark, args), warehouse, args.buckets)
+    return {"load": report, **verify_tables(warehouse).sections}
+
+
+def run_verify(spark: SparkSession, args: Arguments) -> Sections:
+    """Give the stored tables' row counts and date range, a preview, and the largest and most volatile assets."""
+    sections = verify_tables(_tables(spark, args)).sections
+    return {name: _saved(rows.coalesce(1), args.output, name) for name, rows in sections.items()}
+
+
+def run_describe(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the stored tables and views with their statistics, or the columns and types of some."""
+    database = _tables(spark, args).database(analyse=args.analyse and not args.names)
+    if unknown := sorted({*args.names} - database.kinds().keys()):
+        raise SystemExit(f"{args.tables} has no {', '.join(unknown)}")
+    return database.columns(args.names) if args.names else database.objects()
 
 
 def run_load_folders(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load many landing folders at once, each whole or not at all."""
-    lines = Feed(spark, args.feed).landing_lines() if args.feed else scan_folders(spark, args.landing)
+    lines = _landing_lines(spark, args)
     if args.reports:
         return load_folders.load_and_analyse_folders(lines, args.tables, args.reports)
     return load_folders.load_folders(lines, args.tables)
@@ -136,7 +174,22 @@ def run_report(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a Spark SQL statement on the stored tables and views."""
-    return _saved(publish.run_sql(_tables(spark, args), args.statement), args.output, "result")
+    result = publish.run_sql(_tables(spark, args), args.statement, args.as_of, args.analyse)
+    return _saved(result, args.output, "result")
+
+
+def run_sql_file(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a file of Spark SQL statements on the stored tables and views, and write every result."""
+    script = files.read_text(spark, args.file) if args.file else packaged_script("catalogue")
+    return run_script(_tables(spark, args), script, args.output, args.as_of, args.analyse)
+
+
+def run_track(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Review each month's largest assets, and write the latest list for `analyse --assets-file`."""
+    with _tables(spark, args).reading() as database:
+        review = write_dataset(tracked_list_review(database.market, args.size), args.output, "tracked_list_review")
+    write_latest_list(review, args.output)
+    return review
 
 
 def run_panel(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -158,6 +211,8 @@ def run_train(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep a table current from the Parquet files that arrive in an inbox."""
+    if args.buckets:
+        Warehouse(spark, args.output).reserve_buckets(args.buckets)
     if args.tables and args.job in STREAMS_WITH_ASSETS:
         job = STREAMS_WITH_ASSETS[args.job](spark, args.output, Warehouse(spark, args.tables).current_assets)
     elif args.job in STREAMS:
@@ -194,8 +249,14 @@ def build_parser() -> argparse.ArgumentParser:
         source.add_argument("--feed", help="a feed folder of raw Parquet tables")
         source.add_argument("--landing", help=landing_help)
 
-    def add_as_of(to: argparse.ArgumentParser) -> None:
-        to.add_argument("--as-of", type=reporting_date, default="today", help="YYYY-MM-DD, today (default) or latest")
+    def add_as_of(to: argparse.ArgumentParser, default: str = "today") -> None:
+        to.add_argument("--as-of", type=reporting_date, default=default, help=f"a date, today or latest ({default})")
+
+    def add_buckets(to: argparse.ArgumentParser, default: str = "by the number of prices") -> None:
+        to.add_argument("--buckets", type=int, help=f"the tables' buckets by asset; default: {default}")
+
+    def add_statistics(to: argparse.ArgumentParser) -> None:
+        to.add_argument("--no-statistics", dest="analyse", action="store_false", help="do not count the tables first")
 
     def add_output(to: argparse.ArgumentParser) -> None:
         to.add_argument("--output", help="also write the result here")
@@ -214,7 +275,14 @@ def build_parser() -> argparse.ArgumentParser:
     loading = command("load", run_load, "tables")
     add_source(loading, "a folder with the two CSV landing files")
     loading.add_argument("--strict", action="store_true", help="fail instead of setting bad rows aside")
-    loading.add_argument("--one-line-records", action="store_true", help="split large files; refuse quoted line breaks")
+    loading.add_argument("--one-line-records", action="store_true", help="refuse quoted line breaks")
+    add_buckets(loading)
+
+    add_source(merging := command("consolidate", run_consolidate, "tables"), "a folder of landing folders")
+    add_buckets(merging)
+    add_output(reading("verify", run_verify))
+    add_statistics(describing := reading("describe", run_describe))
+    describing.add_argument("names", nargs="*", help="tables or views whose columns to show")
 
     folders = command("load-folders", run_load_folders, "tables")
     add_source(folders, "a folder of landing folders")
@@ -237,7 +305,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_as_of(reading("catalogue", run_catalogue, "output"))
     add_parameters(reading("report", run_report, name=list(REPORTS)))
-    add_output(reading("sql", run_sql, "statement"))
+    add_output(statement := reading("sql", run_sql, "statement"))
+    script = reading("script", run_sql_file, "output")
+    script.add_argument("--file", help="UTF-8 statements, separated by semicolons; default: the ten standard reports")
+    for running_sql in (statement, script):
+        add_as_of(running_sql, "latest")
+        add_statistics(running_sql)
+    reading("track", run_track, "output").add_argument("--size", type=int, default=50, help="the length of the list")
 
     add_output(panel := command("panel", run_panel, "feed", "tables"))
     panel.add_argument("run_id", type=int)
@@ -252,6 +326,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--tables", help=f"where the asset table is, for {', '.join(STREAMS_WITH_ASSETS)}")
     streaming.add_argument("--every", help="keep running and look for files at this interval, like '5 minutes'")
     streaming.add_argument("--max-files", type=int, help="the most files to take into one batch")
+    add_buckets(streaming, "none, and fixed at first start")
     streaming.add_argument("--state-partitions", type=int, help="fixed at first start; default: the shuffle width")
 
     querying = command("query", run_query, "feed", name=list(named_queries()))
@@ -283,7 +358,17 @@ def parameters_for(function: Callable, assignments: Sequence[str]) -> dict[str,
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(spark or build_session(), args).show(args.show, truncate=40)
+    result = args.run(spark or build_session(), args)
+    if isinstance(result, DataFrame):
+        result.show(args.show, truncate=40)
+        return
+    for heading, rows in result.items():
+        print(heading)
+        rows.show(args.show, truncate=40)
+
+
+def _landing_lines(spark: SparkSession, args: Arguments) -> DataFrame:
+    return Feed(spark, args.feed).landing_lines() if args.feed else scan_folders(spark, args.landing)
 
 
 def _tables(spark: SparkSession, args: Arguments) -> MarketTables:

@@ -7,15 +7,20 @@ from quotemill.operators.cleaning import has_price, latest_descriptions
 from quotemill.operators.versions import price_versions
 from quotemill.plans import collect, deliveries, load, publish, upsert
 from quotemill.plans.backfill import backfill
+from quotemill.plans.consolidate import consolidate, traced_prices
 from quotemill.plans.daily import run_daily_updates
 from quotemill.plans.end_to_end import run_end_to_end
 from quotemill.plans.load_folders import load_and_analyse_folders, load_folders
+from quotemill.plans.scripts import run_script
+from quotemill.plans.verify import profile_objects, verify_tables
 from quotemill.runtime import cached, scratch_folder
 from quotemill.schemas import ASSETS, METRICS
+from quotemill.sources import files
 from quotemill.sources.feed import Feed
 from quotemill.sources.history import first_dates
 from quotemill.sources.landing_files import LandingFolder
-from quotemill.sources.tables import write_dataset
+from quotemill.sources.sql_text import packaged_script
+from quotemill.sources.tables import bucket_count, write_dataset
 from quotemill.sources.warehouse import Warehouse
 
 PRICE_VIEW_PREVIEW = """
@@ -56,6 +61,38 @@ def load_landing_folders(spark: SparkSession, feed_dir: str) -> DataFrame:
     return load_folders(Feed(spark, feed_dir).landing_lines(), scratch_folder(spark, "folders"))
 
 
+def load_verification_run(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Load the tables, write the sections of the report that closes a load, and return its headlines."""
+    report, output = verify_tables(_loaded_warehouse(Feed(spark, feed_dir))), scratch_folder(spark, "reports")
+    for name, rows in report.sections.items():
+        write_dataset(rows.coalesce(1), output, name)
+    return report.headlines
+
+
+def consolidate_landing_folders(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Merge all sound landing folders into one stored history, and trace each price to its folder."""
+    consolidate(Feed(spark, feed_dir).landing_lines(), warehouse := _new_warehouse(spark))
+    return traced_prices(warehouse)
+
+
+def stored_views_run(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Profile the stored tables and views by name after a load, and again after all updates are merged."""
+    warehouse = _loaded_warehouse(feed := Feed(spark, feed_dir))
+
+    def profiles(stage: str) -> DataFrame:
+        return profile_objects(Warehouse(spark, warehouse.folder)).select(F.lit(stage).alias("stage"), "*")
+
+    loaded = profiles("loaded")
+    upsert.apply_updates(warehouse, feed.quote_updates())
+    return loaded.union(profiles("updated"))
+
+
+def sql_script_run(spark: SparkSession, feed_dir: str, script_file: str = "") -> DataFrame:
+    """Load the tables, run a file of SQL on them, by default the catalogue, and summarise each result's columns."""
+    script = files.read_text(spark, script_file) if script_file else packaged_script("catalogue")
+    return run_script(_loaded_warehouse(Feed(spark, feed_dir)), script, scratch_folder(spark, "results"))
+
+
 def adhoc_sql(spark: SparkSession, feed_dir: str, statement: str = PRICE_VIEW_PREVIEW) -> DataFrame:
     """Load the tables and run SQL on them, by default a ten-row preview of the price view."""
     return publish.run_sql(_loaded_warehouse(Feed(spark, feed_dir)), statement)
@@ -155,7 +192,7 @@ def price_version_history(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def _stored_history(feed: Feed) -> Warehouse:
     warehouse = _new_warehouse(feed.spark)
-    with cached(load.by_asset(feed.prices())) as prices:
+    with cached(load.by_asset(feed.prices())) as prices, warehouse.loading(bucket_count(prices.count())):
         load.store_history(warehouse, prices)
     return warehouse
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.operators.metrics import daily_metrics
-from quotemill.reports import catalogue, charts, history, summaries, views
+from quotemill.reports import catalogue, charts, history, summaries, tracked_lists, views
+from quotemill.runtime import scratch_folder
 from quotemill.sources.feed import Feed
 
 
@@ -165,3 +166,10 @@ def asset_scorecard(spark: SparkSession, feed_dir: str) -> DataFrame:
 def risk_class_transitions(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Moves between risk classes from month to month."""
     return history.risk_class_transitions(daily_metrics(Feed(spark, feed_dir).prices()))
+
+
+def tracked_list_review(spark: SparkSession, feed_dir: str, size: int = 50) -> DataFrame:
+    """Each month's largest assets, and which entered, stayed and left. The latest list is written as plain ids."""
+    review = tracked_lists.tracked_list_review(Feed(spark, feed_dir).market(), size)
+    tracked_lists.write_latest_list(review, scratch_folder(spark, "tracked"))
+    return review

@@ -1,7 +1,6 @@
 """What the batch jobs write, and how they behave when repeated, refused or stopped."""
 
 import re
-import shutil
 from datetime import timedelta
 from pathlib import Path
 from threading import Timer
@@ -14,12 +13,13 @@ from quotemill.operators import skew
 from quotemill.operators.metrics import daily_metrics
 from quotemill.plans import collect, deliveries, load, publish, upsert
 from quotemill.plans.backfill import backfill
-from quotemill.plans.daily import run_daily_updates
+from quotemill.plans.daily import MissedReports, run_daily_updates
 from quotemill.plans.end_to_end import run_end_to_end
 from quotemill.plans.load_folders import load_and_analyse_folders, load_folders
 from quotemill.quality.constraints import ConstraintViolation
 from quotemill.reports import catalogue, summaries
-from quotemill.schemas import API_RESPONSES, METRICS, PRICES, QUOTE_UPDATES, RAW_ASSETS, RAW_QUOTES
+from quotemill.reports.tracked_lists import tracked_list_review, write_latest_list
+from quotemill.schemas import API_RESPONSES, METRICS, PRICES, QUOTE_UPDATES
 from quotemill.sources.history import History
 from quotemill.sources.landing_files import LandingFolder
 from quotemill.sources.landing_lines import ASSET_FILE, QUOTE_FILE, scan_folders
@@ -29,31 +29,7 @@ from tests.compare import assert_same_rows, physical_plan, rows_of, run_definiti
 from tests.feeds import chart_body, day, frame, info_body, moment
 from tests.spying import data_files
 from tests.stops import Stopped, stop_at
-
-ALPHA = {"id": "alpha", "symbol": "ALP", "name": "Alpha", "seq": 1, "fetched_at": moment(5)}
-ALPHA_QUOTES = [("alpha", day(number), 1.0 + number, 1e9, 1e9, number) for number in range(3)]
-
-
-@pytest.fixture
-def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "tables"))
-
-
-@pytest.fixture(scope="module")
-def loaded_once(awkward_feed, tmp_path_factory) -> Warehouse:
-    warehouse = Warehouse(awkward_feed.spark, str(tmp_path_factory.mktemp("loaded")))
-    load.load(awkward_feed.raw_assets(), awkward_feed.raw_quotes(), warehouse, moment(200))
-    return warehouse
-
-
-@pytest.fixture
-def loaded(loaded_once, warehouse) -> Warehouse:
-    shutil.copytree(loaded_once.folder, warehouse.folder)
-    return warehouse
-
-
-def load_rows(warehouse, assets=(ALPHA,), quotes=ALPHA_QUOTES, job=load.load):
-    return job(frame(warehouse.spark, RAW_ASSETS, assets), frame(warehouse.spark, RAW_QUOTES, quotes), warehouse)
+from tests.warehouses import ALPHA, ALPHA_QUOTES, load_rows, update
 
 
 def assert_metrics_equal_a_rebuild(warehouse):
@@ -103,6 +79,8 @@ def test_a_stopped_load_is_refused_until_it_is_run_again(loaded):
         load_rows(loaded)
     with pytest.raises(IncompleteLoad):
         loaded.market()
+    with pytest.raises(IncompleteLoad, match="before any update"):
+        upsert.merge_updates(loaded, frame(loaded.spark, QUOTE_UPDATES, []))
     counts = dict(rows_of(load_rows(loaded).select("table_name", "row_count")))
     no_rejects = {"rejected_assets": 0, "rejected_quotes": 0}
     assert counts == {"cryptocurrencies": 1, "price_history": 3, "metrics": 2} | no_rejects
@@ -177,8 +155,9 @@ def test_a_correction_to_zero_deletes_the_metric_row_after_it(warehouse):
 @pytest.mark.parametrize(
     ("owner", "step", "call"),
     [
-        (Table, "_write", 3),
-        (Table, "_write", 4),
+        (Table, "append", 1),
+        (Table, "_stage", 4),
+        (Table, "rewrite", 3),
         (History, "refresh_metrics", 1),
         (deliveries, "record_delivery", 3),
     ],
@@ -220,10 +199,6 @@ def test_only_a_strictly_later_document_renames_an_asset(warehouse):
     assert merged_names(("alpha", "Newest", 7), ("alpha", "Newer", 6)) == {"alpha": "Newest", "beta": "Beta"}
 
 
-def update(crypto_id: str, number: int, price: float | None, seq: int, batch_no: int = 1) -> tuple:
-    return crypto_id, day(number), price, 1e9, 1e9, seq, batch_no
-
-
 def test_reports_refuse_new_prices_with_old_metrics_until_any_update_has_run(warehouse):
     load_rows(warehouse)
     with stop_at(History, "refresh_metrics"), pytest.raises(Stopped):
@@ -274,6 +249,30 @@ def test_each_delivery_keeps_the_reports_of_its_own_state_across_a_stop(warehous
     assert warehouse.rejected_deliveries.read().count() == 1
 
 
+def test_deliveries_that_the_price_update_finished_get_their_reports_or_are_named(warehouse, tmp_path):
+    load_rows(warehouse)
+    updates = frame(warehouse.spark, QUOTE_UPDATES, [update("alpha", 3, 4.0, 1, 1), update("alpha", 4, 6.0, 2, 2)])
+    with stop_at(History, "refresh_metrics"), pytest.raises(Stopped):
+        run_daily_updates(warehouse, updates, str(tmp_path))
+    deliveries.apply_outstanding(warehouse, updates)
+    with pytest.warns(MissedReports, match=r"\[1\]"):
+        summary = run_daily_updates(warehouse, updates, str(tmp_path))
+    assert rows_of(summary.where("report = 'top_movers'")) == [(2, "top_movers", day(4), 1, 0, 50.0, 50.0)]
+    assert rows_of(warehouse.spark.read.parquet(f"{tmp_path}/missed_batches")) == [(1,)]
+
+    deliveries.apply_delivery(warehouse, frame(warehouse.spark, QUOTE_UPDATES, [update("alpha", 5, 1.0, 3, 3)]), 3)
+    with pytest.warns(MissedReports, match=r"\[1, 2\]"):
+        assert run_daily_updates(warehouse, updates, f"{tmp_path}/elsewhere").isEmpty()
+
+
+def test_the_latest_tracked_list_is_one_that_the_analysis_accepts(loaded_once, tmp_path):
+    review = tracked_list_review(loaded_once.market(), size=3)
+    latest = [row.crypto_id for row in review.collect() if row.month == "2025-02" and row.place]
+    ids = loaded_once.spark.read.text(write_latest_list(review, str(tmp_path)))
+    assert rows_of(ids) == list(zip(latest)) and len(latest) == 3
+    assert publish.publish_watchlist_analysis(loaded_once, str(tmp_path), ids)["dominance_shares"].count() == 3
+
+
 def test_a_backfill_inserts_only_missing_days_and_only_once(warehouse):
     load_rows(warehouse, quotes=[("alpha", day(number), 1.0, None, None, number) for number in (1, 4)])
     charts = [("alpha", chart_body([7, 7, 0, None, 7, 7])), ("new", chart_body([1, 2, 3])), ("alpha", "<html>")]
@@ -328,9 +327,9 @@ def test_a_folder_load_needs_input_and_leaves_a_warehouse_alone(warehouse, awkwa
 def test_a_reader_of_the_assets_waits_for_an_update_that_is_under_way(warehouse):
     load_rows(warehouse)
     renamed = frame(warehouse.spark, API_RESPONSES, [(1, 1, "alpha", "info", 200, moment(9), info_body(name="New"))])
-    with stop_at(Table, "_write"), pytest.raises(Stopped):
+    with stop_at(Table, "stage_merge", after=True), pytest.raises(Stopped):
         upsert.merge_asset_documents(warehouse, renamed)
     with pytest.raises(IncompleteLoad):
         warehouse.current_assets(patience=timedelta(0))
-    Timer(0.5, warehouse.assets.recover).start()
+    Timer(0.5, upsert.merge_asset_documents, [warehouse, renamed.limit(0)]).start()
     assert rows_of(warehouse.current_assets()) == [("alpha", "ALP", "New")]

@@ -6,7 +6,7 @@ import pytest
 
 from quotemill.named_queries import named_queries
 from quotemill.sql_definitions import definition_files
-from tests.compare import assert_same_rows, run_definition
+from tests.compare import assert_same_rows, rows_of, run_definition
 
 DEFINED = [name for name in named_queries() if name in definition_files()]
 UNDEFINED = [name for name in named_queries() if name not in DEFINED]
@@ -39,6 +39,11 @@ def test_query_matches_its_definition(pending_results, feed_dirs, name, feed):
     assert expected.num_rows > 0 or feed == "empty"
 
 
-@pytest.mark.parametrize("name", UNDEFINED)
+def test_a_script_still_describes_its_columns_on_an_empty_feed(empty_feed):
+    columns = rows_of(named_queries()["sql_script_run"](empty_feed.spark, empty_feed.folder))
+    assert {row[0] for row in columns} == set(range(1, 11)) and {row[3:] for row in columns} == {(0, 0, None, None)}
+
+
+@pytest.mark.parametrize("name", [name for name in UNDEFINED if name != "sql_script_run"])
 def test_estimates_and_models_accept_an_empty_feed(empty_feed, name):
     assert named_queries()[name](empty_feed.spark, empty_feed.folder).isEmpty()
