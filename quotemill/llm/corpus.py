@@ -26,6 +26,10 @@ class Corpus:
         """`item_id` and `text` of the test items that must not be trained on."""
         return self._read("benchmark")
 
+    def conversations(self) -> DataFrame:
+        """`conv_id`, `turn`, `role` and `text`: one row per turn."""
+        return self._read("conversations")
+
     def labels(self) -> DataFrame:
         """`doc_id`, and `quality` and `toxic` as 0 or 1, for some of the documents."""
         return self._read("labels")

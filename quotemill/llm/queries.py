@@ -10,6 +10,7 @@ from quotemill.llm import byte_bpe, classifier
 from quotemill.llm.corpus import Corpus
 from quotemill.llm.decontamination import find_contamination
 from quotemill.llm.divergence import fit_profiles, judge_quality
+from quotemill.llm.importance import resample
 from quotemill.llm.licenses import scan_licenses
 from quotemill.llm.minhash import MinHash
 from quotemill.llm.near_duplicates import find_near_duplicates
@@ -103,5 +104,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_quality(documents, fit_profiles(documents)).drop("lang", "text")
 
 
+def importance_sample(spark: SparkSession, sf_dir: str, percent: int = 25) -> DataFrame:
+    """Each document's weight as an example of the benchmark's language, and its rank if it is drawn."""
+    corpus = Corpus(spark, sf_dir)
+    return resample(corpus.documents(), corpus.benchmark(), percent)
+
+
 def _digest_of_list(values: Column) -> Column:
     return F.sha2(F.concat_ws(",", values), 256)

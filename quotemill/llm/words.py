@@ -1,12 +1,14 @@
 """The words of a slice of texts, their hashes, n-grams and winnowed fingerprints, as flat NumPy arrays."""
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from quotemill.llm.batches import as_binaries, flat_bytes
+from quotemill.llm.batches import SLICE_BYTES, as_binaries, flat_bytes
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -142,3 +144,26 @@ class Words:
             np.minimum(least, keys[step : step + len(self)], out=least)
         windows = np.flatnonzero(self.remaining >= span)
         return windows, (least[windows] & _LOW_HALF).view(np.int64), grams
+
+
+def pieces(texts: pa.Array, overlap: int, letters: bytes = NON_SPACE) -> Iterator[tuple[int, Words, int]]:
+    """The words of `texts` in pieces of bounded size: the number of a piece's first text, its words, and `seen`.
+
+    Short texts share a piece. A long one is cut between words, and each further piece of it begins with the `seen`
+    words before the cut, at most `overlap`. So every run of `overlap` + 1 words ends after those in exactly one piece.
+    """
+    gap = re.compile(b"[%s]|\\Z" % re.escape(bytes(value for value in range(256) if not letters[value])))
+    first = 0
+    for long in np.flatnonzero(pc.binary_length(texts).fill_null(0).to_numpy() > SLICE_BYTES).tolist():
+        if first < long:
+            yield first, Words(texts[first:long], letters), 0
+        data, start, seen = memoryview(texts[long].as_buffer()).cast("B"), 0, []
+        while start < len(data):
+            stop = gap.search(data, start + SLICE_BYTES).start()
+            words = Words(pa.array([b" ".join([*seen, data[start:stop]])], pa.large_binary()), letters)
+            yield long, words, len(seen)
+            last = range(max(len(words) - overlap, 0), len(words))
+            start, seen = stop, [words.data[words.starts[word] : words.ends[word]] for word in last]
+        first = long + 1
+    if first < len(texts):
+        yield first, Words(texts[first:], letters), 0
