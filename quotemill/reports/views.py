@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import month_label
 from quotemill.functions.numeric import percent_difference
 from quotemill.market import Market
-from quotemill.schemas import ASSETS, PRICE_VALUES
+from quotemill.schemas import ASSETS, PRICE_KEY, PRICE_VALUES
 
 
 def price_analysis(market: Market) -> DataFrame:
@@ -52,4 +52,6 @@ def select_series(market: Market, id_or_symbol: str) -> DataFrame:
     """
     matches = (F.col("crypto_id") == id_or_symbol) | (F.col("symbol") == id_or_symbol)
     series = market.prices_of(market.assets.where(matches).select(*ASSETS.names))
-    return series.select("crypto_id", "symbol", "name", "date", *PRICE_VALUES).orderBy("crypto_id", "date")
+    # The sort takes a sample first, which would otherwise read the prices a second time.
+    found = series.select("crypto_id", "symbol", "name", "date", *PRICE_VALUES).repartition(*PRICE_KEY)
+    return found.orderBy(*PRICE_KEY)

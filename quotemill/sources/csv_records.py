@@ -6,6 +6,10 @@ over the splits of a file, which tells each split how it really starts. Unlike a
 a quote inside an unquoted field.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,8 +24,8 @@ MAX_RECORD_BYTES = 16 << 20
 _SPLIT = ["path", "split"]
 
 
-def scan_records(spark: SparkSession, root: str, paths_like: str = "", **of_path: Column) -> DataFrame:
-    """Each record, as `line`, of the files below `root` whose path has the pattern `paths_like`.
+def scan_records(spark: SparkSession, root: str, names: Sequence[str] = ("",), **of_path: Column) -> DataFrame:
+    """Each record, as `line`, of the files at or below `root` that have one of `names` in their path.
 
     The columns `of_path` are made from the file's `path`, once for each split.
 
@@ -30,35 +34,39 @@ def scan_records(spark: SparkSession, root: str, paths_like: str = "", **of_path
     left as separate lines, the first with its open quote. Only splits with a quoted line break are shuffled.
     """
     # Two scans of a file need not split it alike, so its lines are written down once.
-    lines = write_dataset(_lines(spark, root, paths_like), scratch_folder(spark, "records"), "lines")
+    lines = write_dataset(_lines(spark, root, names), scratch_folder(spark, "records"), "lines")
     splits, found = observed(_splits(lines).withColumns(of_path), checkpoint, broken=F.count_if("is_broken"))
     if fits_broadcast(splits):
         lines = lines.join(F.broadcast(splits), _SPLIT)
     else:
         lines = checkpoint(lines.join(splits, _SPLIT))
-    lines = lines.withColumns({"line_id": F.col("scanned") + F.col("id_offset"), "file": F.struct("path", *of_path)})
-    records = lines.where("NOT is_broken").select("file", "line_id", "text")
-    if found["broken"]:
-        records = records.union(checkpoint(_whole_records(lines.where("is_broken"))))
-    line = F.rtrim("text", F.lit("\r\n")).alias("line")
-    return records.select("line_id", *(f"file.{name}" for name in of_path), line)
-
-
-def _lines(spark: SparkSession, root: str, paths_like: str) -> DataFrame:
-    """Each line with its ending, and whether it ends inside quotes `if_outside` or `if_inside` at its start."""
-    ended, text = F.concat("value", F.lit("\n")), F.col("text")
-    pieces = F.when(F.col("value").contains("\r"), F.split(ended, "(?<=\r)(?!\n)")).otherwise(F.array(ended))
+    lines = lines.withColumn("line_id", F.col("scanned") + F.col("id_offset"))
+    records = lines.where("NOT is_broken").select("line_id", *of_path, "line")
+    if not found["broken"]:
+        return records
+    return records.union(checkpoint(_whole_records(lines.where("is_broken"), list(of_path))))
+
+
+def _lines(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
+    """Each `line` and its `ending`, and whether it ends inside quotes `if_outside` or `if_inside` at its start."""
+    path, value, line = F.col("_metadata.file_path"), F.col("value"), F.col("line")
+    pieces = F.when(value.contains("\r"), F.split(value, "\r")).otherwise(F.array(value))
+    # The last piece is followed by a line feed. If it is empty, the carriage return before it belongs to that.
+    to_come = F.size("pieces") - 1 - F.col("piece") - F.col("ends_in_both").cast("int")
     return (
         spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_path").rlike(paths_like))
-        .select("_metadata.file_path", "_metadata.file_block_start", F.explode(pieces))
-        .toDF(*_SPLIT, "text")
-        .withColumns(
-            {
-                "scanned": F.monotonically_increasing_id(),
-                "if_outside": text.contains('"') & leaves_quote_open(text),
-                "if_inside": ~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text)),
-            }
+        .where(reduce(or_, map(path.contains, names)))
+        .select(path, "_metadata.file_block_start", pieces, value.endswith("\r"))
+        .toDF(*_SPLIT, "pieces", "ends_in_both")
+        .select("*", F.posexplode_outer("pieces").alias("piece", "line"))
+        .where(to_come >= 0)
+        .select(
+            *_SPLIT,
+            line,
+            F.when(to_come > 0, "\r").when(F.col("ends_in_both"), "\r\n").otherwise("\n").alias("ending"),
+            F.monotonically_increasing_id().alias("scanned"),
+            (line.contains('"') & leaves_quote_open(line)).alias("if_outside"),
+            (~line.contains('"') | leaves_quote_open(F.concat(F.lit('"'), line))).alias("if_inside"),
         )
     )
 
@@ -94,21 +102,22 @@ def _added_up(rows: DataFrame, order: WindowSpec) -> DataFrame:
     return counted.withColumns({name: effect != is_odd for name, effect in effects.items()})
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
+def _whole_records(lines: DataFrame, of_path: list[str]) -> DataFrame:
     ends_inside, continues = F.col("ends_inside"), F.col("continues")
-    lines = (
+    lines = checkpoint(
         _added_up(lines, _in_split())
         .withColumn("ends_inside", F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside")))
         .withColumn("continues", F.coalesce(F.lag(ends_inside).over(_in_split()), "starts_inside"))
         .withColumn("start", F.zeroifnull(F.max(F.when(~continues, F.col("line_id"))).over(_in_split())))
     )
-    fragments = lines.where(continues | ends_inside)
+    fragments = lines.where(continues | ends_inside).withColumn("text", F.concat("line", "ending"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "text"))).text, "")
     joined = (
         fragments.join(_record_ids(fragments), [*_SPLIT, "start"])
-        .groupBy("file", F.coalesce("record_id", "line_id"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_id", "text"))).text, ""))
+        .groupBy("path", F.coalesce("record_id", "line_id"), *of_path)
+        .agg(F.rtrim(text, F.lit("\r\n")))
     )
-    return lines.where(~continues & ~ends_inside).select("file", "line_id", "text").union(joined)
+    return lines.where(~continues & ~ends_inside).select("line_id", *of_path, "line").union(joined.drop("path"))
 
 
 def _record_ids(fragments: DataFrame) -> DataFrame:

@@ -61,9 +61,10 @@ def scan_files(spark: SparkSession, root: str) -> DataFrame:
 
     A landing file is a single file, whose `part` is empty, or a folder of parts.
     """
-    pattern = f"^(.*)/({re.escape(ASSET_FILE.name)}|{re.escape(QUOTE_FILE.name)})(?:/([^/]*))?$"
+    names = ASSET_FILE.name, QUOTE_FILE.name
+    pattern = f"^(.*)/({'|'.join(map(re.escape, names))})(?:/([^/]*))?$"
     folder, name, part = (F.regexp_extract("path", pattern, group) for group in (1, 2, 3))
-    return scan_records(spark, root, pattern, folder_id=folder, file_name=name, part=part)
+    return scan_records(spark, root, names, folder_id=folder, file_name=name, part=part).where("file_name != ''")
 
 
 def scan_folders(spark: SparkSession, root: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_one_quoted_line_break_leaves_a_file_to_many_tasks_in_line_order(spark,
     session_settings({"spark.sql.files.openCostInBytes": "500"})
     ids = ['"two\nlines"' if number == 150 else "a" for number in range(300)]
     write_folder(tmp_path / "in", [], [f"{crypto_id},2025-01-01,{n},1,1" for n, crypto_id in enumerate(ids)])
-    splits = csv_records._splits(csv_records._lines(spark, f"{tmp_path}/in/{QUOTE_FILE.name}", "")).collect()
+    splits = csv_records._splits(csv_records._lines(spark, f"{tmp_path}/in/{QUOTE_FILE.name}", [""])).collect()
     assert len(splits) >= spark.sparkContext.defaultParallelism and sum(split.is_broken for split in splits) in (1, 2)
     quotes = LandingFolder(spark, f"{tmp_path}/in").read(QUOTE_FILE).orderBy("seq")
     assert rows_of(quotes.select("crypto_id", "price")) == [(it.strip('"'), n) for n, it in enumerate(ids)]
