@@ -4,15 +4,10 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 list never grows, and the number of passes is polylogarithmic even for long chains.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.runtime import checkpoint
-
-# Links are far fewer than the rows that the shuffle width was chosen for, so the passes get tasks by their own size.
-_LINKS_PER_TASK = 1_000_000
+from quotemill.runtime import checkpoint, observed
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,16 +18,15 @@ def component_roots(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     links = edges.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("neighbour"))
     links = checkpoint(links.where(F.col("node") != F.col("neighbour")).distinct())
-    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil(links.count() / _LINKS_PER_TASK))
-    links, step = links.coalesce(tasks), None
+    step = None
     while True:
         # From a checkpoint, unlike straight from the aggregation, the joins can split a hub over many tasks.
-        nodes = checkpoint(_neighbourhoods(links).coalesce(tasks))
-        is_unfinished, is_forked = nodes.agg(F.bool_or("is_unfinished"), F.bool_or("is_forked")).first()
-        if not is_unfinished:
+        flags = {name: F.bool_or(name) for name in ("is_unfinished", "is_forked")}
+        nodes, some_node = observed(_neighbourhoods(links), checkpoint, **flags)
+        if not some_node["is_unfinished"]:
             return links.withColumnRenamed("neighbour", "root")
-        step = _small_star if is_forked and step is not _small_star else _large_star
-        links = checkpoint(step(links, nodes).coalesce(tasks).distinct().coalesce(tasks))
+        step = _small_star if some_node["is_forked"] and step is not _small_star else _large_star
+        links = checkpoint(step(links, nodes).distinct())
 
 
 def _neighbourhoods(links: DataFrame) -> DataFrame:
