@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from quotemill.runtime import scratch_folder
 from quotemill.sources import files
 
-# Kernels need some tens of bytes for each byte of text, so this bounds their memory. A longer text goes alone.
+# Kernels need some tens of bytes for each byte of text, so this bounds their memory. See `words.pieces`.
 SLICE_BYTES = 1 << 20
 
 _ARCHIVE = "quotemill-kernels.zip"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import map_partitions, slices, text_function
 from quotemill.llm.rows import document_id
-from quotemill.llm.words import Words, salted
+from quotemill.llm.words import Piece, pieces, salted
 from quotemill.runtime import checkpoint
 
 KEEP_FROM = 0.3
@@ -45,24 +45,34 @@ class Features:
     longest_ngram: int = 2
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows: their places, their values, and the bounds between texts."""
-        words = Words(texts, fold_case=False)
+        """Sparse rows: their places, their values, and the bounds between texts. Long texts are counted in pieces."""
+        intercepts, mask = np.arange(len(texts)) << self.bits, (1 << self.bits) - 1
+        cells, counts, n_words = intercepts[:0], intercepts[:0], np.zeros(len(texts), np.int64)
+        for piece in pieces(texts, self.longest_ngram, fold_case=False):
+            n_words[piece.first : piece.first + len(piece.words.counts)] += piece.words.counts - piece.seen
+            more_cells, more_counts = np.unique(np.concatenate([intercepts, *self._cells(piece)]), return_counts=True)
+            if len(cells):
+                more_cells, merged = np.unique(np.append(cells, more_cells), return_inverse=True)
+                more_counts = np.bincount(merged, np.append(counts, more_counts))
+            cells, counts = more_cells, more_counts
+
+        bounds = np.append(np.searchsorted(cells, intercepts), len(cells))
+        values = np.sqrt(counts / np.repeat(np.maximum(n_words, 1), np.diff(bounds)))
+        values[bounds[:-1]] = 1.0
+        return cells & mask, values, bounds
+
+    def _cells(self, piece: Piece) -> Iterator[np.ndarray]:
+        """Each n-gram's place, below the number of its text. Those that reach beyond a cut wait for the next piece."""
+        words, reach = piece.words, self.longest_ngram - 1
         data = np.frombuffer(words.data, np.uint8)
         repeats = (words.hashes == np.roll(words.hashes, 1)) & (words.positions > 0)
         shapes = salted(_SHAPES[data[words.starts]] << 8 | _SHAPES[data[words.ends - 1]], repeats + 100)
-
-        intercepts, mask = np.arange(len(texts)) << self.bits, (1 << self.bits) - 1
-        rows, cells = intercepts[words.owners], [intercepts]
+        own = slice(max(piece.seen - reach, 0), max(len(words) - reach * piece.is_cut, 0))
+        rows = (piece.first + words.owners[own]) << self.bits
         for values in (words.hashes, shapes):
             for n in range(1, self.longest_ngram + 1):
                 grams = words.ngrams(n, values) if n > 1 else values
-                cells.append(rows | np.maximum(grams.view(np.int64) & mask, 1))
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-
-        bounds = np.append(np.searchsorted(cells, intercepts), len(cells))
-        values = np.sqrt(counts / np.repeat(np.maximum(words.counts, 1), np.diff(bounds)))
-        values[bounds[:-1]] = 1.0
-        return cells & mask, values, bounds
+                yield rows | np.maximum(grams[own].view(np.int64) & ((1 << self.bits) - 1), 1)
 
 
 @dataclass(frozen=True)

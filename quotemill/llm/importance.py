@@ -42,7 +42,7 @@ class HashedFeatures:
 
     def of(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """In portions: a number of words, and the text and the bucket of features with so many."""
-        for first_text, words, seen in pieces(texts, self.longest - 1, ALPHANUMERIC):
+        for first_text, words, seen, _ in pieces(texts, self.longest - 1, ALPHANUMERIC):
             crcs = np.zeros(len(words), np.uint32)
             for length in range(1, self.longest + 1):
                 crcs = _continued(crcs, words)

@@ -49,7 +49,8 @@ def remove_repeats(
 
     Every row is returned. Null and empty texts and blank lines stay as they are. A null rank or id comes last, and
     rows that tie in both, such as repeated rows, take nothing from each other. A column called `removed` is
-    replaced, and others pass through; no rows give no rows.
+    replaced, and others pass through; no rows give no rows. A very long text is read whole, and its task needs about
+    twenty times its size in memory.
     """
     return _cleaned(documents.drop("removed"), min_words, within_lines, rank).select("row.*", "removed")
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -146,24 +147,33 @@ class Words:
         return windows, (least[windows] & _LOW_HALF).view(np.int64), grams
 
 
-def pieces(texts: pa.Array, overlap: int, letters: bytes = NON_SPACE) -> Iterator[tuple[int, Words, int]]:
-    """The words of `texts` in pieces of bounded size: the number of a piece's first text, its words, and `seen`.
+class Piece(NamedTuple):
+    """The `words` of the texts from number `first` on. The piece before had `seen` of them; `is_cut` if more come."""
 
-    Short texts share a piece. A long one is cut between words, and each further piece of it begins with the `seen`
-    words before the cut, at most `overlap`. So every run of `overlap` + 1 words ends after those in exactly one piece.
+    first: int
+    words: Words
+    seen: int = 0
+    is_cut: bool = False
+
+
+def pieces(texts: pa.Array, overlap: int, letters: bytes = NON_SPACE, fold_case: bool = True) -> Iterator[Piece]:
+    """The words of `texts` in pieces of bounded size.
+
+    Short texts share a piece. A long one is cut between words, and each further piece of it begins with up to `overlap`
+    words from before the cut. So every run of `overlap` + 1 words ends after the seen ones in exactly one piece.
     """
     gap = re.compile(b"[%s]|\\Z" % re.escape(bytes(value for value in range(256) if not letters[value])))
     first = 0
     for long in np.flatnonzero(pc.binary_length(texts).fill_null(0).to_numpy() > SLICE_BYTES).tolist():
         if first < long:
-            yield first, Words(texts[first:long], letters), 0
+            yield Piece(first, Words(texts[first:long], letters, fold_case))
         data, start, seen = memoryview(texts[long].as_buffer()).cast("B"), 0, []
         while start < len(data):
             stop = gap.search(data, start + SLICE_BYTES).start()
-            words = Words(pa.array([b" ".join([*seen, data[start:stop]])], pa.large_binary()), letters)
-            yield long, words, len(seen)
+            words = Words(pa.array([b" ".join([*seen, data[start:stop]])], pa.large_binary()), letters, fold_case)
+            yield Piece(long, words, len(seen), stop < len(data))
             last = range(max(len(words) - overlap, 0), len(words))
             start, seen = stop, [words.data[words.starts[word] : words.ends[word]] for word in last]
         first = long + 1
     if first < len(texts):
-        yield first, Words(texts[first:], letters), 0
+        yield Piece(first, Words(texts[first:], letters, fold_case))

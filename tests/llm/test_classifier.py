@@ -1,7 +1,9 @@
 import math
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from quotemill.llm.classifier import Ftrl, QualityModel
 from quotemill.schemas import INT, LONG, schema
 from tests.compare import rows_of
 from tests.feeds import frame
-from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashing_columns, words
+from tests.llm.texts import ODD_TEXTS, documents_of, prose, spark_hash, with_clashing_columns, words
 
 LABELS = schema(doc_id=LONG, quality=INT)
 
@@ -89,3 +91,59 @@ def test_a_saved_model_is_read_back_exactly(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     loaded = QualityModel.load(spark, str(tmp_path / "model"))
     assert loaded.features == model.features and np.array_equal(loaded.weights, model.weights)
+
+
+def plain_features(text: str | None, bits: int = 18) -> dict[int, float]:
+    golden = 0x9E3779B97F4A7C15
+
+    def mixed(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            value %= 2**64
+            value = (value ^ value >> shift) * factor
+        return value
+
+    def hashed(word: bytes) -> int:
+        parts = ((int.from_bytes(word[at : at + 8], "little"), len(word) - at) for at in range(0, len(word), 8))
+        return sum(mixed(part + left * golden) for part, left in parts)
+
+    def look(byte: bytes) -> int:
+        is_small = byte.islower() or not byte.isascii()
+        return ord("a" if is_small else "A" if byte.isupper() else "0" if byte.isdigit() else byte)
+
+    split, counts = (text or "").encode().split(), Counter()
+    repeats = [word == before for word, before in zip(split, [None, *split])]
+    shapes = [mixed(256 * look(it[:1]) + look(it[-1:]) + (100 + again) * golden) for it, again in zip(split, repeats)]
+    for values in ([*map(hashed, split)], shapes):
+        pairs = [mixed(one * golden + other) for one, other in zip(values, [*values[1:], 0])]
+        counts.update(max(value % 2**bits, 1) for value in values + pairs)
+    return {0: 1.0} | {place: math.sqrt(count / len(split)) for place, count in counts.items()}
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 40, 1 << 20])
+def test_features_equal_plain_ones_however_long_texts_are_cut(monkeypatch, piece_bytes):
+    monkeypatch.setattr("quotemill.llm.words.SLICE_BYTES", piece_bytes)
+    texts = [*ODD_TEXTS, spam(1), prose(1, 100), "far" + " " * 200 + "apart" + " " * 200]
+    places, values, bounds = classifier.Features().of(pa.array(texts))
+    for text, first, end in zip(texts, bounds, bounds[1:]):
+        assert dict(zip(places[first:end], values[first:end])) == pytest.approx(plain_features(text))
+
+
+def test_scores_equal_those_of_plain_training(spark, labels):
+    ftrl, sums, squares = Ftrl(), defaultdict(float), defaultdict(float)
+
+    def weight(place: int) -> float:
+        shrunk = math.copysign(max(abs(sums[place]) - ftrl.l1, 0), -sums[place])
+        return shrunk / ((ftrl.beta + math.sqrt(squares[place])) / ftrl.alpha + ftrl.l2)
+
+    def score(text: str | None) -> float:
+        return 1 / (1 + math.exp(-sum(weight(place) * value for place, value in plain_features(text).items())))
+
+    for doc_id, text in sorted(EXAMPLES, key=lambda example: spark_hash(*example)) * 2:
+        error = score(text) - doc_id % 2
+        for place, value in plain_features(text).items():
+            grown = squares[place] + (error * value) ** 2
+            sums[place] += error * value - (math.sqrt(grown) - math.sqrt(squares[place])) / ftrl.alpha * weight(place)
+            squares[place] = grown
+    model = classifier.train(documents_of(spark, EXAMPLES), labels, epochs=2)
+    unseen = [*ODD_TEXTS, spam(99), prose(99, 9)]
+    assert model.probabilities(pa.array(unseen)).to_pylist() == pytest.approx([*map(score, unseen)])

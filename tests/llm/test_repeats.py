@@ -1,5 +1,6 @@
+import random
 from collections import Counter
-from itertools import compress
+from itertools import compress, groupby
 
 from pyspark.sql import functions as F
 
@@ -125,3 +126,35 @@ def test_odd_rows_have_defined_results(spark):
     expected = [(doc_id, text, "own", text != old) for (doc_id, old), text in zip(rows, texts, strict=True)]
     assert_same_rows(cleaned.select("doc_id", "text", "units", F.size("removed") > 0), expected)
     assert remove_repeats(documents_of(spark, [])).isEmpty()
+
+
+def test_the_default_equals_a_plain_pass_over_lines_and_windows(spark):
+    rng, passages = random.Random(8), [words(f"passage {n}", 70) for n in range(6)]
+
+    def line() -> str:
+        start, own = rng.randrange(40), words(rng.random(), rng.randint(1, 4))
+        quoted = [*own, *rng.choice(passages)[start : start + rng.randint(15, 40)], *own]
+        return " ".join(rng.choice([own, quoted, words(n := rng.randrange(70), 1 + n % 4)]))
+
+    texts = ["\n".join(line() for _ in range(rng.randint(1, 7))) for _ in range(80)]
+    occurrences, seen, expected, spared = Counter(it for text in texts for it in lines_of(text)), set(), [], 0
+    for doc_id, text in enumerate(texts):
+        units, start = [*enumerate(windows(text, CERTAIN_WORDS))], 0
+        for own_line in lines_of(text):
+            units += [(start, own_line)] * (len(own_line) != CERTAIN_WORDS)
+            start += len(own_line)
+        repeated, frequent = set(), set()
+        for first, unit in units:
+            if unit in seen:
+                repeated.update(range(first, first + len(unit)))
+                frequent.update([first] * (occurrences[unit] >= 3))
+            seen.add(unit)
+        kept = []
+        for is_repeat, places in groupby(range(start), repeated.__contains__):
+            run = list(places)
+            if not is_repeat or (len(run) < min(3, start) and frequent.isdisjoint(run)):
+                kept += [text.split()[at] for at in run]
+                spared += is_repeat
+        expected.append((doc_id, kept))
+    cleaned = rows_of(remove_repeats(documents_of(spark, enumerate(texts))).select("doc_id", "text"))
+    assert sorted((doc_id, text.split()) for doc_id, text in cleaned) == expected and spared

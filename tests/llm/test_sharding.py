@@ -1,3 +1,5 @@
+import json
+import math
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemill.llm import queries
 from quotemill.llm.sharding import Shard, ShardTree, assign_shards
 from tests.compare import physical_plan, rows_of
-from tests.llm.texts import CLASHING, ODD_TEXTS, documents_of, with_clashing_columns
+from tests.llm.texts import CLASHING, ODD_TEXTS, documents_of, spark_hash, with_clashing_columns
 
 KEYS = 12_000
 
@@ -74,3 +76,23 @@ def test_the_sample_is_sharded_without_gaps_or_python(corpus, sample_texts):
     assert {(row.shard, row.slot) for row in rows} == {(n, slot) for n in range(24) for slot in range(counts[n])}
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {24}
     assert not any(node in physical_plan(placed) for node in ("Python", "Arrow", "SinglePartition"))
+
+
+def test_shards_equal_a_plain_descent_of_the_tree(spark):
+    shards = [Shard(n, f"region-{n // 6}", f"rack-{n // 2}", 1.0 + n % 3, n in (1, 4, 5, 13)) for n in range(16)]
+
+    def descend(key: int, below: list[Shard], depth: int) -> tuple[int, float]:
+        """The shard that the key reaches among these, and by how much the reserved ones delay it."""
+        children: dict[tuple, list[Shard]] = {}
+        for shard in below:
+            children.setdefault((shard.region, shard.rack, shard.number)[:depth], []).append(shard)
+        times, arrivals = [], []
+        for path, own in children.items():
+            draw = spark_hash(spark_hash(str(key)), json.dumps(path)) % 2**64 >> 12
+            times.append(-math.log((draw + 0.5) / 2**52) / sum(shard.weight for shard in own))
+            if not all(shard.reserved for shard in own):
+                reached, delay = descend(key, own, depth + 1) if depth < 3 else (path[2], 0.0)
+                arrivals.append((times[-1] + delay, reached))
+        return min(arrivals)[1], min(arrivals)[0] - min(times)
+
+    assert placements(spark, ShardTree(shards)) == [tuple(descend(key, shards, 1)[0] for key in range(KEYS))]

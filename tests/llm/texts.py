@@ -3,6 +3,7 @@
 import random
 from collections.abc import Iterable
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,15 @@ def prose(seed: object, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def spark_hash(*values: int | str) -> int:
+    """Spark's `xxhash64` of longs and texts, as a signed number."""
+    state = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
 def documents_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """From tuples of id, text and optionally language."""
     return frame(spark, DOCUMENTS, rows).coalesce(2)
