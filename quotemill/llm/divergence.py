@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 from quotemill.functions.arrays import let
 from quotemill.llm.rows import packed
 from quotemill.operators.skew import broadcast_if_small
+from quotemill.runtime import checkpoint
 
 CHARACTER_CLASSES = ("small letter", "white space", "capital", "digit", "punctuation", "symbol")
 COMMON_WORDS = 16
+# Every language's character mix is blended with the whole corpus's, as if it had so many documents more of that.
+POOLED_DOCUMENTS = 10
+# The pooled profile has the common words of so many of the largest languages.
+POOLED_LANGUAGES = 8
 
 # Capitals, digits and the punctuation of prose. Letters without case count as small, and whatever is left as symbols.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:!?'"()\p{Pd}\p{Pi}\p{Pf}¡¿…。、，""")
 _LATIN_SMALL = "".join(filter(str.islower, map(chr, range(256))))
 _LOW_HALF = 2**32 - 1
+# A document's weight, which its words share as whole numbers, so that no sum depends on the order of its terms.
+_WEIGHT = 2**24
 _ADDED = (
     "n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept character_distance word_distance"
 ).split()
@@ -42,35 +49,45 @@ class Limits:
     max_character_distance: float = 0.18
     max_word_distance: float = 0.17
 
+    def fails_base_rules(self, n_words: Column, n_repeat_words: Column) -> Column:
+        return (n_words < self.min_words) | (100 * n_repeat_words > self.max_repeat_percent * n_words)
 
-def fit_profiles(documents: DataFrame, common_words: int = COMMON_WORDS, min_documents: int = 10) -> DataFrame:
-    """What is usual for each `lang`, from all `documents`: `class_shares`, `common_words` and `word_shares`.
 
-    A class's share is its median over the documents with words, which junk among them hardly moves. Common words
-    are the most frequent ones of letters alone, as written. The last word share is that of all other words of
-    prose, which have at most one other character at each end. A language needs `min_documents` to get a profile,
-    and a null one gets none.
+def fit_profiles(documents: DataFrame, common_words: int = COMMON_WORDS, limits: Limits = Limits()) -> DataFrame:
+    """What is usual for each `lang`, from all `documents` that pass the base rules: `class_shares` and `vocabularies`.
+
+    Every document has the same say, however long. A class's share is its median over them. A vocabulary has the
+    `words` of letters alone, as written, that most documents have, and their mean `shares`, followed by that of all
+    other words. The row whose `lang` is null is the pooled profile, of all languages together. There is no least
+    number of documents: a small language just stays closer to that. Without a `lang` column, every `lang` is null.
     """
-    texts = documents.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
-    texts = _with_parts(texts, F.col("text"))
-    # Shares are rounded so that a median needs a bounded table of counts, which tasks fill before the shuffle.
-    shares = F.transform(_shares(F.col("class_counts")), lambda share: F.rint(share * 1000))
-    medians = F.array(*(F.median(F.col("shares")[at]) for at in range(len(CHARACTER_CLASSES))))
-    classes = texts.select("lang", F.explode(F.array(shares)).alias("shares")).groupBy("lang")
-    classes = classes.agg(_shares(medians).alias("class_shares"), F.count("*").alias("documents"))
-
-    words = texts.select("lang", F.explode_outer("words").alias("word")).groupBy("lang", "word").count()
-    most_frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    # A filter on the word alone would be pushed below the count, and the texts would be counted twice.
-    eligible = words.where(F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"), F.col("count")) > 0)
-    common = eligible.withColumn("rank", most_frequent).where(F.col("rank") <= common_words)
-    common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
-    is_prose = F.col("word").rlike(r"^\P{L}?\p{L}[\p{L}\p{M}'’-]*+\P{L}?\z")
-    totals = words.groupBy("lang").agg(F.sum(F.when(is_prose, F.col("count"))).alias("total"))
-
-    profiles = classes.where(F.col("documents") >= min_documents).join(totals, "lang").join(common, "lang", "left")
-    word_shares = _shares(_with_rest(F.col("top.count"), F.col("total"))).alias("word_shares")
-    return profiles.select("lang", "class_shares", F.col("top.word").alias("common_words"), word_shares)
+    tallies = checkpoint(_tallies(documents, common_words, limits))
+    number, share = (F.split_part("entry", F.lit(" "), F.lit(part)).cast("int") for part in (2, 3))
+    of_each_class = (F.when(number == at, share) for at in range(len(CHARACTER_CLASSES)))
+    medians = [F.percentile(shares, 0.5, F.col("documents")) for shares in of_each_class]
+    usual = _shares(F.array(medians)).alias("own"), F.sum(F.when(number == 0, F.col("documents"))).alias("documents")
+    classes = tallies.where(_is_class_entry())
+    pooled, n_documents = classes.agg(*usual).first()
+
+    def blended(own: Column, common: Column) -> Column:
+        return (F.col("documents") * own + POOLED_DOCUMENTS * common) / (F.col("documents") + POOLED_DOCUMENTS)
+
+    top = F.sort_array(F.collect_list(F.struct("rank", "entry", "weight"))).alias("top")
+    word_shares = _shares(_with_rest(F.col("top.weight"), F.col("documents") * _WEIGHT))
+    vocabulary = F.struct(F.col("top.entry").alias("words"), word_shares.alias("shares"))
+    pooled_shares = F.lit(pooled).cast("array<double>")
+    languages = (
+        classes.dropna(subset=["lang"])
+        .groupBy("lang")
+        .agg(*usual)
+        .join(tallies.where(~_is_class_entry()).groupBy("lang").agg(top), "lang", "left")
+        .withColumn("class_shares", F.zip_with("own", pooled_shares, blended))
+        .withColumn("vocabularies", F.when(F.col("top").isNotNull(), F.array(vocabulary)))
+    )
+    largest = languages.orderBy(F.desc("documents"), "lang").limit(POOLED_LANGUAGES)
+    pool = largest.agg(F.lit(None), pooled_shares, F.sort_array(F.flatten(F.collect_list("vocabularies"))))
+    profiles = languages.select("lang", "class_shares", "vocabularies")
+    return profiles.union(pool) if n_documents else profiles
 
 
 def judge_quality(documents: DataFrame, profiles: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -81,20 +98,26 @@ def judge_quality(documents: DataFrame, profiles: DataFrame, limits: Limits = Li
     `n_repeat_words`, the words in three-word windows that occur more than once.
 
     Every row is returned and judged on its own, whatever its id. A null text is empty, and so fails the base rules.
-    A distance is null, and counts for nothing, if the text has no words or its `lang` is null or has no profile.
+    One whose `lang` is null, missing or has no profile is judged by the pooled one, and by the nearest vocabulary in
+    it. A distance is null, and counts for nothing, if the text has no words or there is nothing to compare it with.
     A text right on a limit is kept. Columns with the added names are replaced; no rows give no rows.
     """
-    rows = packed(documents.drop(*_ADDED), lang=F.col("lang")).join(broadcast_if_small(profiles), "lang", "left")
+    profiles, usual = broadcast_if_small(profiles), ["class_shares", "vocabularies"]
+    rows = packed(documents.drop(*_ADDED), lang=_language(documents)).join(profiles, "lang", "left")
+    for (pooled,) in profiles.where(F.col("lang").isNull()).select(F.to_json(F.struct(*usual))).take(1):
+        pool = F.from_json(F.lit(pooled), profiles.select(usual).schema)
+        rows = rows.withColumns({name: F.coalesce(name, pool[name]) for name in usual})
     text = F.coalesce("row.text", F.lit(""))
     # Coming out of a generator, the measures are computed once, however a caller filters on them.
     measured = _with_parts(rows, text).select("row", F.inline(F.array(_measures(text))))
 
     n_words = F.col("n_words")
-    base_failed = (n_words < limits.min_words) | (100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words)
+    base_failed = limits.fails_base_rules(n_words, F.col("n_repeat_words"))
     odd_characters = _exceeds("character_distance", limits.max_character_distance, len(CHARACTER_CLASSES))
-    odd_words = _exceeds("word_distance", limits.max_word_distance, F.col("word_bins"))
+    odd_words = _exceeds("nearest.distance", limits.max_word_distance, F.col("nearest.bins"))
     kept = ~(base_failed | odd_characters | (odd_words & (n_words >= limits.min_words_for_histogram)))
-    return measured.withColumns({"base_failed": base_failed, "kept": kept}).select("row.*", *_ADDED)
+    verdicts = {"base_failed": base_failed, "kept": kept, "word_distance": F.col("nearest.distance")}
+    return measured.withColumns(verdicts).select("row.*", *_ADDED)
 
 
 def jensen_shannon_distance(one: Column, other: Column) -> Column:
@@ -106,6 +129,41 @@ def jensen_shannon_distance(one: Column, other: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), _total(F.zip_with(one, other, lambda p, q: term(p, q) + term(q, p))) / 2))
 
 
+def _language(documents: DataFrame) -> Column:
+    return F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+
+
+def _is_class_entry() -> Column:
+    return F.col("entry").startswith(" ")
+
+
+def _tallies(documents: DataFrame, common_words: int, limits: Limits) -> DataFrame:
+    """Per language, the `documents` and `weight` of each `entry`: a common word, or a class and its share per mille.
+
+    The latter begin with a space, which no word does. So one pass and one aggregation serve both.
+    """
+    words, n_words, is_occurrence = F.col("words"), F.col("n_words"), F.col("at") < F.col("n_words")
+    shares = F.transform(_shares(F.col("class_counts")), lambda share: F.rint(share * 1000).cast("int"))
+    classes = F.transform(shares, lambda share, at: F.concat_ws(" ", F.lit(""), at, share))
+    fails = limits.fails_base_rules(n_words, _repeated_words(words, F.col("windows")).cast("long"))
+    counted = (
+        _with_parts(documents.select(_language(documents).alias("lang"), "text"), F.col("text"))
+        .withColumn("n_words", F.size(words).cast("long"))
+        .select("lang", n_words, F.when(~fails, F.concat(words, F.array_distinct(words), classes)).alias("entries"))
+        .select("lang", n_words, F.posexplode_outer("entries").alias("at", "entry"))
+        .groupBy("lang", "entry")
+        .agg(
+            F.count_if(~is_occurrence).alias("documents"),
+            F.sum(F.when(is_occurrence, F.floor(_WEIGHT / n_words))).alias("weight"),
+        )
+    )
+    # A filter on the entry alone would be pushed below the count, and would test every occurrence.
+    is_eligible = F.when(_is_class_entry() | F.col("entry").rlike(r"^[\p{L}\p{M}]+\z"), F.col("documents")) > 0
+    rivals = Window.partitionBy("lang", F.when(_is_class_entry(), F.col("entry")))
+    rank = F.row_number().over(rivals.orderBy(F.desc("documents"), F.desc("weight"), "entry"))
+    return counted.where(is_eligible).withColumn("rank", rank).where(F.col("rank") <= common_words)
+
+
 def _exceeds(distance: str, limit: float, bins: Column | int) -> Column:
     by_chance = F.try_divide(F.lit(bins) - 1, 8 * math.log(2) * F.col("n_words"))
     return F.coalesce(F.col(distance) > F.sqrt(limit**2 + 2 * by_chance), F.lit(False))
@@ -145,15 +203,16 @@ def _measures(text: Column) -> Column:
         "n_repeat_words": _repeated_words(words, F.col("windows")),
     }
 
-    def distance(own_counts: Column, usual: str) -> Column:
-        is_defined = F.col(usual).isNotNull() & (F.size(words) > 0)
-        return F.when(is_defined, jensen_shannon_distance(_shares(own_counts), F.col(usual)))
+    def by_words(vocabulary: Column) -> Column:
+        distance = jensen_shannon_distance(_shares(_word_counts(words, vocabulary.words)), vocabulary.shares)
+        return F.struct(distance.alias("distance"), F.size(vocabulary.shares).alias("bins"))
 
+    by_characters = jensen_shannon_distance(_shares(F.col("class_counts")), F.col("class_shares"))
+    is_defined = F.col("class_shares").isNotNull() & (F.size(words) > 0)
     return F.struct(
         *(count.cast("long").alias(name) for name, count in counts.items()),
-        distance(F.col("class_counts"), "class_shares").alias("character_distance"),
-        distance(_word_counts(words, F.col("common_words")), "word_shares").alias("word_distance"),
-        F.size("word_shares").alias("word_bins"),
+        F.when(is_defined, by_characters).alias("character_distance"),
+        F.when(is_defined, F.array_min(F.transform("vocabularies", by_words))).alias("nearest"),
     )
 
 

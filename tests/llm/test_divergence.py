@@ -3,12 +3,14 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
+from statistics import mean, median
 
 import pytest
 
 from quotemill.llm import queries
-from quotemill.llm.divergence import fit_profiles, judge_quality
+from quotemill.llm.divergence import Limits, fit_profiles, judge_quality
 from quotemill.runtime import checkpoint
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashing_columns, words
@@ -31,7 +33,65 @@ def distance(one: list[float], other: list[float]) -> float:
         return -sum(share * math.log2(share) for share in shares if share)
 
     one, other = ([count / sum(counts) for count in counts] for counts in (one, other))
-    return math.sqrt(entropy((p + q) / 2 for p, q in zip(one, other)) - (entropy(one) + entropy(other)) / 2)
+    return math.sqrt(abs(entropy((p + q) / 2 for p, q in zip(one, other)) - (entropy(one) + entropy(other)) / 2))
+
+
+def class_counts(text: str) -> list[int]:
+    def class_of(character: str) -> int:
+        category = unicodedata.category(character)
+        tests = (
+            category in ("Ll", "Lo", "Lm") or category[0] == "M",
+            character in " \t\n\v\f\r",
+            category in ("Lu", "Lt"),
+            category[0] == "N",
+            category in ("Pd", "Pi", "Pf") or character in ".,;:!?'\"()¡¿…。、，",
+        )
+        return (*tests, True).index(True)
+
+    counts = [0] * 6
+    for character, count in Counter(text).items():
+        counts[class_of(character)] += count
+    return counts
+
+
+def plain_verdicts(rows: list[tuple]) -> list[tuple]:
+    """Each row's id, verdict and two distances, from profiles of these same rows."""
+
+    def medians(texts: list[str]) -> list[float]:
+        shares = [[round(1000 * (count / len(text))) for count in class_counts(text)] for text in texts]
+        middles = [median(column) for column in zip(*shares)]
+        return [middle / sum(middles) for middle in middles]
+
+    def vocabulary(texts: list[str]) -> tuple[list[str], list[float]]:
+        counts, weights = [Counter(text.split()) for text in texts], Counter()
+        for own in counts:
+            share = 2**24 // own.total()
+            weights.update({word: n * share for word, n in own.items() if word.isalpha()})
+        spread = Counter(word for own in counts for word in own)
+        common = sorted(weights, key=lambda word: (-spread[word], -weights[word], word))[:16]
+        shares = [weights[word] / 2**24 / len(texts) for word in common]
+        return common, [*shares, 1 - sum(shares)]
+
+    sound = [(text, lang) for doc_id, text, lang in rows if not brute_force(doc_id, text)[-1]]
+    by_language = {lang: [text for text, own in sound if own == lang] for lang in {lang for _, lang in sound if lang}}
+    pooled = medians([text for text, _ in sound])
+    vocabularies = {lang: own for lang, texts in by_language.items() if (own := vocabulary(texts))[0]}
+    mixes = {
+        lang: [len(texts) * own + 10 * common for own, common in zip(medians(texts), pooled)]
+        for lang, texts in by_language.items()
+    }
+
+    def verdict(doc_id: int, text: str, lang: str | None) -> tuple:
+        own, by_words = Counter(text.split()), math.inf
+        for common, shares in [vocabularies[lang]] if lang in vocabularies else vocabularies.values():
+            found = [own[word] for word in common]
+            by_words = min(by_words, distance([*found, own.total() - sum(found)], shares))
+        by_characters = distance(class_counts(text), mixes.get(lang, pooled))
+        chance = 1 / (4 * math.log(2) * own.total())
+        is_odd = by_characters**2 > 0.18**2 + 5 * chance or (own.total() >= 80 and by_words**2 > 0.17**2 + 16 * chance)
+        return doc_id, not (brute_force(doc_id, text)[-1] or is_odd), by_characters, by_words
+
+    return [verdict(*row) for row in rows]
 
 
 @pytest.fixture(scope="module")
@@ -41,13 +101,31 @@ def profiles(spark):
 
 
 def test_distances_are_those_of_the_two_histograms(spark):
-    usual = fit_profiles(documents_of(spark, [(1, "ab ab cd Ef 1.", "xx"), (2, None, "xx"), (3, "q", None)]), 2, 1)
-    assert_same_rows(usual.drop("class_shares"), [("xx", ["ab", "Ef"], [0.5, 0.25, 0.25])])
-    row = judge_quality(documents_of(spark, [(1, "ab 漢 É€€", "xx")]), usual).first()
-    assert row.character_distance == pytest.approx(distance([3, 2, 1, 0, 0, 2], [7, 4, 1, 1, 1, 0]), abs=1e-3)
+    usual = fit_profiles(documents_of(spark, [(1, "ab ab Ef 1.", "xx"), (2, None, "xx")]), 2, Limits(min_words=1))
+    vocabularies = [{"words": ["ab", "Ef"], "shares": [0.5, 0.25, 0.25]}]
+    assert_same_rows(usual.drop("class_shares"), [("xx", vocabularies), (None, vocabularies)])
+    row = judge_quality(documents_of(spark, [(1, "ab 漢 É€€")]).drop("lang"), usual).first()
+    assert row.character_distance == pytest.approx(distance([3, 2, 1, 0, 0, 2], [5, 3, 1, 1, 1, 0]), abs=1e-3)
     assert row.word_distance == pytest.approx(distance([1, 0, 2], [2, 1, 1]))
 
 
+def test_verdicts_equal_plain_ones_and_neither_spam_nor_a_small_language_moves_them(corpus):
+    sample = rows_of(corpus.documents().select("doc_id", "text", "lang"))
+    junk = " ".join(f"###{n}$$$" for n in range(200))
+    spam = ["buy cheap pills now " * 5000, *(" ".join(f"pills {name}{n}" for n in range(10_000)) for name in "abc")]
+    bad = [*((text, "en") for text in spam), *((junk, lang) for lang in ("alone", "nine", "ten", None))]
+    small = [(prose(n, 200), lang) for lang, size in (("nine", 9), ("ten", 10)) for n in range(size - 1)]
+    rows = [*sample, *((-number, *row) for number, row in enumerate([*bad, *small, (prose(1, 300), None)], 1))]
+
+    documents = documents_of(corpus.spark, rows)
+    judged = judge_quality(documents, fit_profiles(documents))
+    judged = rows_of(judged.select("doc_id", "kept", "character_distance", "word_distance"))
+    assert_same_rows(judged, plain_verdicts(rows))
+    kept = {doc_id: verdict for doc_id, verdict, *_ in judged}
+    assert [kept[row[0]] for row in rows[len(sample) :]] == [False] * len(bad) + [True] * (len(small) + 1)
+    assert mean(kept[doc_id] != before for doc_id, before, *_ in plain_verdicts(sample)) < 0.01
+
+
 def test_texts_far_from_their_language_go_unless_a_guard_spares_them(spark, profiles):
     keywords = [word for word in words("keywords", 600) if len(word) > 3]
     cases = {
@@ -58,8 +136,9 @@ def test_texts_far_from_their_language_go_unless_a_guard_spares_them(spark, prof
         (" ".join(f"{word}***" for word in words("stars", 70)), "xx"): False,
         (" ".join(keywords), "xx"): False,
         (" ".join(keywords[:70]), "xx"): True,
-        (" ".join(keywords), "yy"): True,
-        (" ".join(keywords), None): True,
+        (" ".join(keywords), "yy"): False,
+        (" ".join(keywords), None): False,
+        (prose("clean", 2000), None): True,
     }
     judged = judge_quality(documents_of(spark, [(n, *case) for n, case in enumerate(cases)]), profiles)
     assert [kept for (kept,) in rows_of(judged.orderBy("doc_id").select("kept"))] == list(cases.values())
