@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from hashlib import blake2b
 
 # Elements by how they bear on the text.
@@ -15,7 +16,7 @@ _BLOCKS = HEADINGS | frozenset(
 _EMPTY = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _UNPARSED = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _TEXTLESS = frozenset("audio button canvas datalist label object select svg template video".split())
-_FURNITURE = frozenset("aside dialog footer form menu nav".split())
+_FURNITURE = frozenset("aside dialog footer menu nav".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     **dict.fromkeys(HEADINGS, HEADINGS),
@@ -25,22 +26,43 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark adverts, and the other parts of a page around its article.
+# Words in a class, id or role that mark adverts, readers' comments, and the other parts of a page around its article.
 _ADVERT_NAMES = frozenset("ad ads advert advertisement adverts sponsor sponsored".split())
-_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar "
-    "social subscribe".split()
+_COMMENT_NAMES = frozenset("comment comments replies".split())
+_FURNITURE_NAMES = frozenset(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead menu modal nav "
+    "navbar navigation newsletter notice pagination popup promo related share sharing sidebar social subscribe".split()
+).union(_ADVERT_NAMES, _COMMENT_NAMES)
+# Words that only give such a part's place or form, as in `share-buttons`, and so leave its name plain.
+_LAYOUT_NAMES = frozenset(
+    "area article articles bar block bottom box button buttons container content entry icons inner item items left "
+    "links list main page panel post posts primary right secondary section signup site slot stories top widget wrap "
+    "wrapper".split()
 )
+# Words that make a name say what its element has or is about, as in `has-comments`, instead of what it is.
+_QUALIFIERS = frozenset("category closed has no open tag topic with without".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""", re.S
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _END_TAGS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.I) for tag in _UNPARSED}
 
 
+class Marking(IntEnum):
+    """How surely an element's own markup says that it is no part of an article."""
+
+    NONE = 0
+    # One word of a compound name, as in `has-sidebar` or `related-work`.
+    HINT = 1
+    # Some sites wrap each whole page in a form.
+    FORM = 2
+    PLAIN_NAME = 3
+    CERTAIN = 4
+
+
 @dataclass(slots=True)
 class Subtree:
     """A block element that holds the blocks from `first` up to `end`. `digest` covers its host, tags and texts."""
@@ -49,7 +71,7 @@ class Subtree:
     first: int
     end: int = 0
     digest: int = 0
-    is_furniture: bool = False
+    marking: Marking = Marking.NONE
     is_header: bool = False
 
 
@@ -121,7 +143,7 @@ class _Builder:
         elif tag not in _EMPTY and not source.endswith(('"/', "'/", " /")) and source != "/":
             top, (names, is_hidden) = self._open[-1], _traits(source)
             top.inline[tag] += 1
-            if not top.hidden_by and (is_hidden or tag in _TEXTLESS or names & _ADVERT_NAMES):
+            if not top.hidden_by and (is_hidden or tag in _TEXTLESS or any(name & _ADVERT_NAMES for name in names)):
                 top.hidden_by = tag, top.inline[tag]
 
     def end(self, tag: str) -> None:
@@ -143,17 +165,20 @@ class _Builder:
         self._outline.subtrees = [subtree for subtree in self._outline.subtrees if subtree.end > subtree.first]
         return self._outline
 
-    def _start_block(self, tag: str, names: set[str], is_hidden: bool) -> None:
+    def _start_block(self, tag: str, names: list[set[str]], is_hidden: bool) -> None:
         while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._close()
         self._end_block()
-        role = "main" if "role=main" in names else "article" if "role=article" in names else tag
+        role = "main" if {"role=main"} in names else "article" if {"role=article"} in names else tag
         subtree, top = Subtree(role, len(self._outline.blocks)), self._open[-1]
         # A heading's id is usually made from its own words, and an article's classes from its topics.
         is_named = tag not in HEADINGS and role not in ("main", "article")
-        is_comment = role == "article" and "comment" in names
-        subtree.is_furniture = tag in _FURNITURE or is_comment or (is_named and bool(names & _FURNITURE_NAMES))
-        subtree.is_header = tag == "header" or (is_named and "header" in names)
+        if names:
+            telling = (name for name in names if is_named or (role == "article" and "comment" in name))
+            subtree.marking = max((_marking(tag, name) for name in telling), default=Marking.NONE)
+        if tag in _FURNITURE or tag == "form":
+            subtree.marking = max(subtree.marking, Marking.FORM if tag == "form" else Marking.CERTAIN)
+        subtree.is_header = tag == "header" or (is_named and any("header" in name for name in names))
         self._outline.subtrees.append(subtree)
         self._open.append(_Open(tag, subtree, is_hidden or top.is_hidden or bool(top.hidden_by)))
         self._open[-1].inline["a"] = top.inline["a"]
@@ -185,12 +210,25 @@ def _decoded(raw: str) -> str:
         return html.unescape(re.sub(r"&#\d{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
-def _traits(source: str) -> tuple[set[str], bool]:
-    """The words in a tag's class, id and role, and whether it is hidden."""
+def _marking(tag: str, name: set[str]) -> Marking:
+    if name.isdisjoint(_FURNITURE_NAMES):
+        return Marking.NONE
+    is_plain = not name - _FURNITURE_NAMES - _LAYOUT_NAMES
+    # A section's id, like a heading's, is usually made from its title.
+    if not is_plain and (name & _QUALIFIERS or (tag == "section" and len(name) > 2)):
+        return Marking.HINT
+    if name & _COMMENT_NAMES:
+        return Marking.CERTAIN
+    return Marking.PLAIN_NAME if is_plain or name & _ADVERT_NAMES else Marking.HINT
+
+
+def _traits(source: str) -> tuple[list[set[str]], bool]:
+    """The words of each name in a tag's class, id and role, and whether it is hidden."""
     if not source:
-        return set(), False
+        return [], False
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-    role = attributes.get("role", "").lower()
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "").lower()))
-    return {*map(str.lower, words), role, f"role={role}"}, is_hidden
+    written = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    names = [{*map(str.lower, _NAME_WORD.findall(name))} for name in written]
+    if role := attributes.get("role", "").lower():
+        names += [{role}, {f"role={role}"}]
+    return names, "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "").lower()))

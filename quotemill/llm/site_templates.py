@@ -7,19 +7,21 @@ Counts cannot see a menu on a host of one page, or a reader's comment, so what t
 own markup. Nor is everything that recurs a template: articles quote and copy each other. So copies of a page count
 once, and within the article a subtree goes only if most of the host's pages have it. Where no element sets the article
 apart from the rest of the page, it begins after the leading menus and notices and ends before the trailing ones.
+A name never overrules the counts alone: what holds the article, or most of the page's own prose, is no furniture.
 """
 
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate, compress
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import map_slices
-from quotemill.llm.html_outline import HEADINGS, Outline, Subtree, digest_of, outline_of
+from quotemill.llm.html_outline import HEADINGS, Marking, Outline, Subtree, digest_of, outline_of
 from quotemill.runtime import checkpoint
 
 _CONTAINERS = frozenset("center div form main section td".split())
@@ -86,12 +88,16 @@ def main_text(
     """One page's text and its number of template blocks, given the counts of its digests and of its host's pages."""
     recurring = [subtree for subtree in outline.subtrees if pages_with.get(subtree.digest, 0) >= recurrence.min_pages]
     site_wide = [subtree for subtree in recurring if pages_with[subtree.digest] >= recurrence.site_share * host_pages]
-    furniture = _covered(outline, _furniture(outline))
+    pages = [1] * len(outline.blocks)
+    for subtree in recurring:
+        pages[subtree.first : subtree.end] = [pages_with[subtree.digest]] * (subtree.end - subtree.first)
 
-    if marked := _marked_articles(outline, furniture, pages_with):
+    marked, furniture = _articles_and_furniture(outline, pages, pages_with)
+    if marked:
         site_wide = [subtree for subtree in site_wide if pages_with[subtree.digest] >= recurrence.min_pages_in_article]
     inner = _covered(outline, (subtree for subtree in site_wide if subtree.tag not in _LABELS))
-    in_article = _covered(outline, marked or [_unmarked_article(outline, furniture, inner, recurring, pages_with)])
+    articles = marked or [_unmarked_article(outline, furniture, inner, recurring, pages_with, pages)]
+    in_article = _covered(outline, articles)
     outer = _covered(outline, recurring)
     is_template = [within if inside else around for inside, within, around in zip(in_article, inner, outer)]
 
@@ -130,9 +136,9 @@ def _recurring_subtrees(pages: DataFrame, min_pages: int) -> DataFrame:
 
 def _worth_counting(outline: Outline) -> list[Subtree]:
     """All subtrees but the parts of menus and the like, which go with their whole however often they recur."""
-    in_furniture = _covered(outline, _furniture(outline))
+    in_furniture = _covered(outline, _suspects(outline)[0])
     rest = _weigher(not is_in for is_in in in_furniture)
-    return [subtree for subtree in outline.subtrees if subtree.is_furniture or rest(subtree)]
+    return [subtree for subtree in outline.subtrees if subtree.marking or rest(subtree)]
 
 
 def _sources(batch: pa.RecordBatch) -> list[bytes]:
@@ -157,12 +163,73 @@ def _weigher(block_weights: Iterable[float]):
     return lambda subtree: before[subtree.end] - before[subtree.first]
 
 
-def _furniture(outline: Outline) -> list[Subtree]:
-    """Whatever it is called, an element that holds a headline and most of the text is a wrapper of the page."""
-    characters = _weigher(map(len, outline.blocks))
-    headlines = _weigher(_covered(outline, (subtree for subtree in outline.subtrees if subtree.tag in ("h1", "main"))))
+def _holding(outline: Outline, tags: Collection[str]):
+    """For a subtree, how many of its blocks lie in an element with one of these tags."""
+    return _weigher(_covered(outline, (subtree for subtree in outline.subtrees if subtree.tag in tags)))
+
+
+def _own_prose(outline: Outline, pages: list[int], furniture: list[bool]) -> list[float]:
+    """Each block's characters outside links, which weigh less the more `pages` have it."""
+    blocks = zip(outline.blocks, outline.link_chars, pages, furniture)
+    return [0 if is_out else (len(block) - links) / count for block, links, count, is_out in blocks]
+
+
+def _suspects(outline: Outline) -> tuple[list[Subtree], list[Subtree]]:
+    """The elements whose markup makes them furniture, and those for which it only raises a doubt.
+
+    Whatever it is called, one with most of the text may be a wrapper of the page, and with the headline it is one.
+    """
+    characters, sure, doubtful = _weigher(map(len, outline.blocks)), [], []
     half = characters(_page(outline)) / 2
-    return [it for it in outline.subtrees if it.is_furniture and not (headlines(it) and characters(it) > half)]
+    headlines, headings = _holding(outline, ("h1",)), _holding(outline, HEADINGS | {"article", "main"})
+    for it in (subtree for subtree in outline.subtrees if subtree.marking):
+        if characters(it) > half and headlines(it):
+            continue
+        may_wrap = it.marking == Marking.PLAIN_NAME and characters(it) > half and headings(it)
+        (doubtful if it.marking <= Marking.FORM or may_wrap else sure).append(it)
+    return sure, doubtful
+
+
+def _articles_and_furniture(
+    outline: Outline, pages: list[int], pages_with: Mapping[int, int]
+) -> tuple[list[Subtree], list[bool]]:
+    """The page's `<article>` elements, unless they are mere teasers, and for each block whether it is furniture."""
+    furniture, doubtful = _suspects(outline)
+    is_out = _covered(outline, furniture)
+    weights, articles = _own_prose(outline, pages, is_out), _marked_articles(outline, is_out, pages_with)
+    if body := _body_beside(outline, articles, weights, doubtful):
+        furniture, articles = furniture + articles * (body.tag == "main"), []
+    if not doubtful:
+        return articles, _covered(outline, furniture)
+
+    prose, characters = _weigher(weights), _weigher(map(len, outline.blocks))
+    article_blocks = _weigher(_covered(outline, articles))
+    most = (sum(map(prose, articles)) or prose(_page(outline))) / 2
+
+    def is_content(it: Subtree) -> bool:
+        if articles and not article_blocks(it):
+            return False
+        is_wrapper = prose(it) > most or 0 < article_blocks(it) < it.end - it.first
+        if it.marking != Marking.HINT:
+            return is_wrapper and it.end - it.first > 1
+        return is_wrapper or (2 * prose(it) > characters(it) and (bool(articles) or it.tag == "section"))
+
+    return articles, _covered(outline, [*furniture, *(it for it in doubtful if not is_content(it))])
+
+
+def _body_beside(
+    outline: Outline, articles: list[Subtree], weights: list[float], doubtful: list[Subtree]
+) -> Subtree | None:
+    """The `<main>` or else the page, if it has a heading and more prose of its own outside the `articles` than in."""
+    if not articles or any(map(_holding(outline, ("h1",)), articles)):
+        return None
+    body = next((subtree for subtree in outline.subtrees if subtree.tag == "main"), _page(outline))
+    article_blocks = _weigher(_covered(outline, articles))
+    elsewhere = _covered(outline, [*articles, *(it for it in doubtful if not article_blocks(it))])
+    in_heading = _covered(outline, (subtree for subtree in outline.subtrees if subtree.tag in HEADINGS))
+    beside = [0 if is_elsewhere else weight for weight, is_elsewhere in zip(weights, elsewhere)]
+    has_heading = _weigher(map(mul, beside, in_heading))(body)
+    return body if has_heading and _weigher(beside)(body) > max(map(_weigher(weights), articles)) else None
 
 
 def _marked_articles(outline: Outline, furniture: list[bool], pages_with: Mapping[int, int]) -> list[Subtree]:
@@ -186,16 +253,13 @@ def _unmarked_article(
     site_wide: list[bool],
     recurring: list[Subtree],
     pages_with: Mapping[int, int],
+    pages: list[int],
 ) -> Subtree:
     """The innermost container with most of the page's own prose, in which text weighs less the more pages have it.
 
     If that is only the page or a wrapper of it, what recurs, links or heads the site at its two ends is left out.
     """
-    pages = [1] * len(outline.blocks)
-    for subtree in recurring:
-        pages[subtree.first : subtree.end] = [pages_with[subtree.digest]] * (subtree.end - subtree.first)
-    blocks = zip(outline.blocks, outline.link_chars, pages, furniture)
-    weights = [0 if is_out else (len(block) - links) / count for block, links, count, is_out in blocks]
+    weights = _own_prose(outline, pages, furniture)
     prose = _weigher(weights)
     most = 0.7 * prose(_page(outline))
     densest = [_page(outline), *(it for it in outline.subtrees if it.tag in _CONTAINERS and prose(it) > most)][-1]

@@ -1,7 +1,9 @@
 """The sites, pages and reader comments here are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -63,6 +65,45 @@ def test_subtrees_that_recur_on_a_host_go_whatever_their_markup(spark):
     assert_same_rows(extract_main_text(frame(spark, PAGES, rows)).drop("url"), expected)
 
 
+COMMENTS = f'<div id="comments"><h3>Comments</h3><article class="entry"><p>{prose("reader", 400)}</article></div>'
+SECTIONS = '<section id="related-work"><h2>{head}</h2></section><section id="social-impact"><p>{body}</p></section>'
+MISLEADING_LAYOUTS = [
+    '<header><h1>Site</h1></header><div class="content has-sidebar"><article>{article}</article></div>{comments}',
+    '<header><h1>Site</h1></header><div class="post category-social-media">{article}</div>{comments}',
+    '<header><h1>Site</h1></header><div class="sidebar-right"><article>{article}</article></div>',
+    '<form action="/"><nav>Menu</nav><article>{article}<form>Subscribe</form></article>{comments}</form>',
+    "<form><div>{article}</div></form>",
+    f'<article>{SECTIONS}<div class="ad-leaderboard">Buy</div><div class="related-news"><a>More</a></div></article>',
+    f'<main>{SECTIONS}</main><div class="newsletter-teaser">Get our letters</div>',
+    "<main>{article}<article><h3>Teaser</h3><p>Read this too</p></article></main>",
+    '<article>{article}</article><div class="promo-feature"><h2>Offer</h2><p>{body} and more</p></div>',
+]
+
+
+@pytest.mark.parametrize("pages", [1, 30])
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS, ids=range(len(MISLEADING_LAYOUTS)))
+def test_no_name_or_wrapper_costs_a_page_its_article(layout, pages):
+    texts = [(f"Story {n}", prose(n, 60)) for n in range(pages)]
+    outlines = [
+        outline_of(layout.format(head=head, body=body, article=f"<h2>{head}</h2><p>{body}</p>", comments=COMMENTS))
+        for head, body in texts
+    ]
+    pages_with = Counter(digest for outline in outlines for digest in {it.digest for it in outline.subtrees})
+    assert [main_text(outline, pages_with, pages)[0] for outline in outlines] == ["\n".join(text) for text in texts]
+
+
+def test_a_site_without_telling_markup_equals_a_plain_count_per_host(spark):
+    rng, pages = random.Random(9), []
+    for number in range(90):
+        host = rng.choice(["big"] * 6 + ["small"] * 2 + [f"lone-{number}"])
+        before, after = (f"{place} {rng.randrange(5)}" for place in ("Offer", "Notice"))
+        pages.append((host, ["Welcome", before, prose(number, 40), "Tell a friend", prose(-1 - number, 40), after]))
+    counts = Counter((host, block) for host, blocks in pages for block in blocks)
+    expected = ["\n".join(block for block in blocks if counts[host, block] < 3) for host, blocks in pages]
+    rows = [(n, f"//{host}/", f"<div>{'</div><div>'.join(blocks)}</div>") for n, (host, blocks) in enumerate(pages)]
+    assert_same_rows(extract_main_text(frame(spark, PAGES, rows)).select("page_id", "text"), enumerate(expected))
+
+
 def test_a_sections_menu_and_notice_go_where_no_element_holds_just_the_article(spark):
     layouts = ["{}", "<div>{}</div>", "<nav>Home</nav><div>Welcome</div><div>{}</div>"]
     rows, expected = [], []
