@@ -6,10 +6,14 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Rule:
-    """`sentences` are identifiers in the order that they must come in, with spaces between. `?` means optional."""
+    """`sentences` are identifiers in the order that they must come in, with spaces between. `?` means optional.
+
+    A rule that stands `alone` applies only to a document with no other known sentence.
+    """
 
     license: str
     sentences: str
+    alone: bool = False
 
 
 @dataclass(frozen=True)
@@ -25,8 +29,9 @@ class Catalogue:
     titles: Collection[str] = ()
 
 
+UNKNOWN = "unknown"
 # From the least to the most restrictive.
-CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
+CATEGORIES = ("public-domain", "permissive", UNKNOWN, "weak-copyleft", "copyleft", "restricted", "proprietary")
 
 # SPDX identifiers, their categories, and the other names that notices call them by.
 _LICENSES = {
@@ -40,15 +45,20 @@ _LICENSES = {
     "Apache-2.0": ("permissive", 'Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License"),
     "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
+    "PSF-2.0": ("permissive", "Python Software Foundation License Version 2"),
+    "Artistic-1.0-Perl": ("weak-copyleft", "Artistic License"),
+    "MPL-1.1": ("weak-copyleft", "Mozilla Public License 1.1"),
     "MPL-2.0": ("weak-copyleft", "Mozilla Public License 2.0"),
     "EPL-2.0": ("weak-copyleft", "Eclipse Public License 2.0"),
 }
 
 # The GNU licences: abbreviation, title, versions and category.
 _GNU = (
-    ("GPL", "General Public License", ("2.0", "3.0"), "copyleft"),
+    ("GPL", "General Public License", ("1.0", "2.0", "3.0"), "copyleft"),
+    ("LGPL", "Library General Public License", ("2.0",), "weak-copyleft"),
     ("LGPL", "Lesser General Public License", ("2.1", "3.0"), "weak-copyleft"),
     ("AGPL", "Affero General Public License", ("3.0",), "copyleft"),
+    ("GFDL", "Free Documentation License", ("1.2", "1.3"), "copyleft"),
 )
 
 # The Creative Commons licences: abbreviation, title and category.
@@ -82,6 +92,18 @@ _WORDINGS = {
     "following acknowledgement",
     "bsd-endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to "
     "endorse or promote products derived from this software without specific prior written permission",
+    "apache-grant": "Subject to the terms and conditions of this License, each Contributor hereby grants to You a "
+    "perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare "
+    "Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work and such Derivative "
+    "Works in Source or Object form",
+    "asf-contribution": "Licensed to the Apache Software Foundation (ASF) under one or more contributor license "
+    "agreements",
+    "asf-grant": 'The ASF licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not '
+    "use this file except in compliance with the License",
+    "artistic-preamble": "The intent of this document is to state the conditions under which a Package may be copied, "
+    "such that the Copyright Holder maintains some semblance of artistic control over the development of the package, "
+    "while giving the users of the package the right to use and distribute the Package in a more-or-less customary "
+    "fashion, plus the right to make reasonable modifications",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "unlicense-dedication": "This is free and unencumbered software released into the public domain",
     "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
@@ -103,15 +125,27 @@ _WORDINGS = {
 # The title lines of full licence texts.
 _TITLES = {
     "title-EPL-2.0": "Eclipse Public License - v 2.0",
+    "title-GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "title-GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "title-GPL-1.0": "GNU General Public License Version 1, February 1989",
     "title-GPL-2.0": "GNU General Public License Version 2, June 1991",
     "title-GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "title-LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
     "title-LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
     "title-LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
     "title-AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "title-MPL-1.1": "Mozilla Public License Version 1.1",
+    "title-MPL-2.0": "Mozilla Public License Version 2.0",
+    "title-PSF-2.0": "Python Software Foundation License Version 2",
     "title-CC": "Creative Commons Legal Code",
     "title-CC0-1.0": "CC0 1.0 Universal",
 }
 
+_APACHE_TITLES = [
+    f"Apache License Version 2.0, January 2004{address}"
+    for address in ("", " http://www.apache.org/licenses/", " https://www.apache.org/licenses/")
+]
+
 # The first sentence of the GNU licences' standard header.
 _GNU_HEADER = (
     "This {subject} is free software; you can redistribute it and/or modify it under the terms of the GNU {title} as "
@@ -148,6 +182,13 @@ _TEXT_RULES = (
     Rule("BSD-2-Clause", "bsd-grant bsd-source bsd-binary"),
     Rule("MIT", "mit-grant mit-condition"),
     Rule("ISC", "isc-grant"),
+    Rule("Apache-2.0", "asf-contribution? asf-grant"),
+    Rule("Apache-2.0", "title-Apache-2.0"),
+    Rule("Apache-2.0", "apache-grant"),
+    Rule("Artistic-1.0-Perl", "artistic-preamble"),
+    Rule("PSF-2.0", "title-PSF-2.0"),
+    Rule("MPL-1.1", "title-MPL-1.1"),
+    Rule("MPL-2.0", "title-MPL-2.0"),
     Rule("MPL-2.0", "mpl-header"),
     Rule("Unlicense", "unlicense-dedication"),
     Rule("Zlib", "zlib-grant zlib-origin zlib-altered zlib-notice"),
@@ -164,8 +205,9 @@ def standard_catalogue() -> Catalogue:
     """The full texts and headers above, and one-line notices of every licence under each of its names."""
     licenses = dict(_LICENSES)
     sentences = {identifier: [wording] for identifier, wording in (_WORDINGS | _TITLES).items()}
-    sentences["epl-header"] = _EPL_HEADERS
-    rules = list(_TEXT_RULES)
+    sentences |= {"epl-header": _EPL_HEADERS, "title-Apache-2.0": _APACHE_TITLES}
+    # Beside any grant, a reservation is part of a copyright line. Only on its own does it withhold all rights.
+    rules = [Rule(ALL_RIGHTS_RESERVED, "rights-reserved", alone=True), *_TEXT_RULES]
 
     for short, title, versions, category in _GNU:
         for version in versions:
@@ -194,9 +236,6 @@ def standard_catalogue() -> Catalogue:
         sentences[f"notice-{license}"] = [f"Licensed under {name}" for name in (license, *names)]
         rules.append(Rule(license, f"notice-{license}"))
 
-    # A reservation right before a licence belongs to its copyright line. Only on its own does it withhold all rights.
-    rules = [Rule(rule.license, f"rights-reserved? {rule.sentences}") for rule in rules]
-    rules.append(Rule(ALL_RIGHTS_RESERVED, "rights-reserved"))
     categories = {license: category for license, (category, *_) in licenses.items()}
     categories |= {"BSD-4-Clause": "permissive", ALL_RIGHTS_RESERVED: "proprietary"}
     return Catalogue(sentences, rules, categories, {name for name in sentences if name.startswith("title-")})

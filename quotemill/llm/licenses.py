@@ -14,17 +14,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.llm.license_catalogue import CATEGORIES, Catalogue, Rule, standard_catalogue
+from quotemill.functions.arrays import let
+from quotemill.llm.license_catalogue import CATEGORIES, UNKNOWN, Catalogue, Rule, standard_catalogue
 from quotemill.llm.rows import document_id, text_hash
 
 # So many other sentences, such as clause numbers and headings, may stand between two of one licence.
 MAX_GAP = 5
 
 # The ways in which a one-line notice leads up to the licence's name.
+_SUBJECT = r"(?:(?:this|the|all) (?:\w+ ){1,3}?(?:is|are) )?"
 _LEAD_IN = (
-    r"(?:(?:this|the|all) (?:\w+ ){1,3}?(?:is|are) )?(?:licen[sc]ed|released|distributed|published|available) under"
-    r"(?: the terms of)?|spdx licen[sc]e identifier|licen[sc]e"
+    rf"{_SUBJECT}(?:licen[sc]ed|released|distributed|published|available) under(?: the terms of)?"
+    r"|spdx licen[sc]e identifier|licen[sc]e"
 )
+# The openings that show a sentence to name or grant some licence, even if no wording is known for it.
+_STATES_TERMS = (
+    rf"{_SUBJECT}(?:licen[sc]ed under|\w+ under\b.*?\b(?:licen[sc]e|terms))|spdx licen[sc]e|licen[sc]e:\s*\w"
+    r"|permission (?:is (?:hereby )?granted|to use)|redistribution and use|this \w+ is free software"
+)
+# Where the remark after a notice may begin. No licence's name has more than so many of these places in it.
+_TAIL, _NAME_PARTS = r"(?=[(;,\n]|\s\p{Pd}+\s|\s(?i:see)\s)", 10
 # Applied in order to a lower-cased sentence, and to the catalogue's wordings alike.
 _REWRITES = (
     (r"(?<=\d)\.0\b", ""),
@@ -48,8 +57,9 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue | None = None, max_
 
     Whole texts are read, whatever their case, punctuation, line wrapping and comment marks. Only known sentences
     are shuffled. A text with none, such as a null or empty one, has no licences and the category `none`; one whose
-    sentences complete no rule has `unknown`. Every known licence of an SPDX expression counts, also where `OR` offers
-    a choice or `WITH` an exception, so that the category errs on the strict side.
+    sentences complete no rule has `unknown`. A notice, grant or SPDX id that the catalogue lacks has the identifier
+    `unknown`, and makes the category at least as strict as that. A notice may be followed by a remark or by another
+    line. Every licence of an SPDX expression counts, also where `OR` offers a choice or `WITH` an exception.
 
     Rows that repeat both id and text are reported once; any other row, also one without an id, has its own result.
     Other columns are ignored; no rows give no rows.
@@ -61,19 +71,19 @@ def scan_licenses(documents: DataFrame, catalogue: Catalogue | None = None, max_
     sentences = sentences.select("doc_id", "text_hash", F.posexplode_outer("sentences").alias("position", "sentence"))
 
     # Only what opens like a known sentence is worth normalising. The first sentence stands in for its document.
-    may_be_known = F.col("sentence").rlike(rf"^[^\p{{L}}\p{{N}}]*+{openings}")
+    may_be_known = _opens_with(F.col("sentence"), openings)
     likely = sentences.where((F.zeroifnull("position") == 0) | may_be_known)
-    keyed = likely.withColumn("key", F.when(may_be_known, normalised(F.col("sentence"))))
-    # The catalogue is code, so its size does not depend on the data.
-    matched = keyed.join(F.broadcast(_known_sentences(documents.sparkSession, catalogue)), "key", "left")
+    identifier = _identifier(F.col("sentence"), _known_sentences(documents.sparkSession, catalogue))
+    matched = likely.withColumn("sentence_id", F.when(may_be_known, identifier))
     known = F.collect_set(F.when(F.col("sentence_id").isNotNull(), F.struct("position", "sentence_id")))
     found = matched.groupBy("doc_id", "text_hash").agg(F.sort_array(known).alias("known"))
 
     judged = found.withColumn("licenses", _apply_rules(F.col("known"), catalogue, max_gap))
     levels = {license: CATEGORIES.index(category) for license, category in catalogue.categories.items()}
     strictest = F.array_max(F.transform("licenses", lambda license: _constant(levels, "map<string, int>")[license]))
-    unnamed = F.when(F.size("known") > 0, "unknown").otherwise("none")
-    category = F.coalesce(F.get(F.lit(list(CATEGORIES)), strictest), unnamed).alias("category")
+    is_unknown = F.array_contains("known.sentence_id", UNKNOWN) | ((F.size("known") > 0) & strictest.isNull())
+    level = F.greatest(strictest, F.when(is_unknown, CATEGORIES.index(UNKNOWN)))
+    category = F.coalesce(F.get(F.lit(list(CATEGORIES)), level), F.lit("none")).alias("category")
     return judged.select("doc_id", "licenses", category, F.col("known.sentence_id").alias("sentence_ids"))
 
 
@@ -82,6 +92,33 @@ def normalised(sentence: Column) -> Column:
     return _rewritten(F.lower(sentence), _REWRITES)
 
 
+def _identifier(sentence: Column, known: Column) -> Column:
+    """That of the whole sentence, or else of the longest known notice that it begins with, or else perhaps unknown."""
+
+    def looked_up(text: Column) -> Column:
+        return F.try_element_at(known, normalised(text))
+
+    def of_beginnings(parts: Column) -> Column:
+        lengths = F.sequence(F.size(parts) - 1, F.lit(0), F.lit(-1))
+        return F.array_compact(F.transform(lengths, lambda n: looked_up(F.array_join(F.slice(parts, 1, n), ""))))
+
+    notices = let(F.split(sentence, _TAIL, _NAME_PARTS + 1), of_beginnings)
+    return F.coalesce(
+        looked_up(sentence),
+        F.when(_opens_with(sentence, _spaced(_LEAD_IN)), F.get(notices, 0)),
+        F.when(_opens_with(sentence, _spaced(_STATES_TERMS)), UNKNOWN),
+    )
+
+
+def _opens_with(sentence: Column, pattern: str) -> Column:
+    return sentence.rlike(rf"^[^\p{{L}}\p{{N}}]*+{pattern}")
+
+
+def _spaced(pattern: str) -> str:
+    """The pattern in any case, with any marks and white space for each space."""
+    return "(?iu:" + pattern.replace(" ", r"[^\p{L}\p{N}]++") + ")"
+
+
 def _rewritten(text: Column, rewrites: Iterable[tuple[str, str]]) -> Column:
     for pattern, replacement in rewrites:
         text = F.regexp_replace(text, pattern, replacement)
@@ -93,7 +130,7 @@ def _openings(sentences: Iterable[Iterable[str]]) -> str:
     wordings = (wording for wordings in sentences for wording in wordings)
     firsts = sorted({" ".join(re.findall(r"[^\W_]+", wording.lower())[:3]) for wording in wordings})
     others = [first for first in firsts if not re.match(_LEAD_IN, first)]
-    return "(?iu:" + "|".join([_LEAD_IN, *others]).replace(" ", r"[^\p{L}\p{N}]++") + ")"
+    return _spaced("|".join([_LEAD_IN, *others]))
 
 
 def _sentences(text: Column, openings: str) -> Column:
@@ -113,10 +150,12 @@ def _sentences(text: Column, openings: str) -> Column:
     return F.split(text, "(?=[.!?:\n])(?:" + "|".join(ends) + ")")
 
 
-def _known_sentences(spark: SparkSession, catalogue: Catalogue) -> DataFrame:
+def _known_sentences(spark: SparkSession, catalogue: Catalogue) -> Column:
+    """A map from normalised wordings to their identifiers. The catalogue is code, so it does not grow with the data."""
     rows = [{"id": name, "wording": wording} for name, wordings in catalogue.sentences.items() for wording in wordings]
     wordings = spark.createDataFrame(pa.Table.from_pylist(rows))
-    return wordings.groupBy(normalised(F.col("wording")).alias("key")).agg(F.min("id").alias("sentence_id"))
+    identifiers = wordings.groupBy(normalised(F.col("wording")).alias("key")).agg(F.min("id"))
+    return _constant(dict(identifiers.collect()), "map<string, string>")
 
 
 def _apply_rules(known: Column, catalogue: Catalogue, max_gap: int) -> Column:
@@ -142,10 +181,11 @@ def _state(rest: Column, found: Column) -> Column:
 
 def _compiled(rule: Rule) -> dict[str, str]:
     steps = [(f"<{name.removesuffix('?')}>", name.endswith("?")) for name in rule.sentences.split()]
+    pattern = "".join(rf"(?:\Q{spelling}\E)" + "?" * is_optional for spelling, is_optional in steps)
     return {
         "license": rule.license,
         "needs": next(spelling for spelling, is_optional in steps if not is_optional),
-        "pattern": "".join(rf"(?:\Q{spelling}\E)" + "?" * is_optional for spelling, is_optional in steps),
+        "pattern": f"^(?: ?{pattern})++$" if rule.alone else pattern,
     }
 
 

@@ -1,10 +1,16 @@
 """The holders and projects in these notices are made up for the tests."""
 
+import random
 import textwrap
+from importlib import metadata
+from pathlib import Path
+
+import pyspark
+import pytest
 
 from quotemill.llm import queries
-from quotemill.llm.license_catalogue import ALL_RIGHTS_RESERVED, Catalogue, Rule, standard_catalogue
-from quotemill.llm.licenses import scan_licenses
+from quotemill.llm.license_catalogue import ALL_RIGHTS_RESERVED, CATEGORIES, Catalogue, Rule, standard_catalogue
+from quotemill.llm.licenses import MAX_GAP, scan_licenses
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashing_columns
 
@@ -87,6 +93,75 @@ def test_every_licence_of_an_spdx_expression_counts(spark):
     assert dict(zip(cases, licenses_of(spark, texts), strict=True)) == cases
 
 
+def test_notices_may_have_a_tail_and_strange_terms_are_never_taken_for_none(spark):
+    cases = {
+        "Licensed under the MIT License (see LICENSE).": (["MIT"], "permissive"),
+        f"Released under the MIT License\n{prose(1, 30).capitalize()}, and so on.": (["MIT"], "permissive"),
+        "Licensed under the GNU GPL, version 2, or later - see COPYING": (["GPL-2.0-or-later"], "copyleft"),
+        "SPDX-License-Identifier: MIT AND SSPL-1.0": (["MIT"], "unknown"),
+        "Licensed under the MIT License with the Commons Clause.": ([], "unknown"),
+        "Published under the Example Works Source Licence.": ([], "unknown"),
+        "All rights reserved. Permission is hereby granted to do as you please.": ([], "unknown"),
+        f"All rights reserved. {'Other words. ' * 20}Released under the MIT License.": (["MIT"], "permissive"),
+        "Released under great pressure, the film was a success.": ([], "none"),
+    }
+    assert dict(zip(cases, licenses_of(spark, list(cases)), strict=True)) == cases
+
+
+def test_the_texts_that_installed_packages_ship_are_recognised(spark):
+    def licence_file(package: str) -> str:
+        named = (path for path in metadata.files(package) if path.stem == "LICENSE" and "dist-info" in path.parts[0])
+        return min(named, key=lambda path: len(path.parts)).read_text()
+
+    texts = [Path(pyspark.__file__).read_text()[:800], *map(licence_file, ("pyarrow", "numpy", "pandas", "pytest"))]
+    found = licenses_of(spark, texts)
+    assert (found[0], found[-1]) == ((["Apache-2.0"], "permissive"), (["MIT"], "permissive"))
+    for (licenses, category), own in zip(found[1:], ("Apache-2.0", "BSD-3-Clause", "BSD-3-Clause")):
+        assert own in licenses and category != "proprietary"
+
+
+def test_the_full_texts_that_the_system_ships_are_recognised(spark):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")} | {"Artistic": "Artistic-1.0-Perl"}
+    names |= {name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    if not (paths := [path for name in names if (path := Path("/usr/share/common-licenses", name)).exists()]):
+        pytest.skip("this system has no folder of common licences")
+    texts = [path.read_text().partition("APPENDIX")[0] for path in paths]
+    for path, (licenses, category) in zip(paths, licenses_of(spark, texts), strict=True):
+        assert names[path.name] in licenses and category == standard_catalogue().categories[names[path.name]], path
+
+
+def test_rules_equal_a_plain_walk_along_the_sentences(spark):
+    catalogue, rng = standard_catalogue(), random.Random(2)
+
+    def plain(names: list[str | None]) -> tuple[list[str], str]:
+        known, found = [[at, name] for at, name in enumerate(names) if name], []
+        for rule in catalogue.rules:
+            for start in range(len(known)):
+                end = start
+                for step in rule.sentences.split():
+                    is_near = end < len(known) and (end == start or known[end][0] - known[end - 1][0] <= MAX_GAP + 1)
+                    if is_near and known[end][1] == step.removesuffix("?"):
+                        end += 1
+                    elif not step.endswith("?"):
+                        break
+                else:
+                    if not rule.alone or {*names} <= {None, rule.sentences}:
+                        found.append(rule.license)
+                        known[start:end] = [[at, "used"] for at, _ in known[start:end]]
+        levels = [CATEGORIES.index(catalogue.categories[name]) for name in found]
+        return [*dict.fromkeys(found)], CATEGORIES[max(levels)] if found else "unknown" if known else "none"
+
+    def sentences() -> list[str | None]:
+        steps = " ".join(rule.sentences for rule in rng.choices(catalogue.rules[:18], k=rng.randrange(4)))
+        kept = [name for name in steps.replace("?", "").split() if rng.random() < 0.85]
+        return [it for name in kept for it in [None] * rng.choice([0, 0, 1, MAX_GAP, MAX_GAP + 1]) + [name]]
+
+    documents = [sentences() for _ in range(300)]
+    texts = [" ".join(f"{WORDING.get(name, 'Other words')}." for name in names) for names in documents]
+    assert licenses_of(spark, texts) == [*map(plain, documents)]
+
+
 def test_every_wording_of_the_catalogue_is_recognised_as_its_own_sentence(spark):
     cases = [(name, wording) for name, wordings in standard_catalogue().sentences.items() for wording in wordings]
     scanned = scan_licenses(documents_of(spark, enumerate(f"Before. {wording}. After." for _, wording in cases)))
