@@ -1,24 +1,26 @@
 """Finding benchmark passages in training documents by winnowing.
 
 Both sides keep the least k-gram hash of each window, so a shared window always gives a shared fingerprint. Each
-fingerprint travels with the words around it. Spark joins the two sides, and extends each hit to the left and right
-word by word; a hit counts if it grows to a whole window. The result is exact, and no text is shuffled.
+fingerprint is extended to the whole windows that chose it, and Spark joins the two sides on the fingerprint and those
+words. So the result is exact, and a stock phrase that is shorter than a window pairs nothing.
 
 A bit table of bounded size stops most document fingerprints that have no partner before they become rows. It never
 stops one that has, so a benchmark of any size gives the same result, only with more rows to join.
 """
 
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let
-from quotemill.llm.batches import as_lists, map_slices
+from quotemill.llm.batches import as_lists, map_partitions, slices
 from quotemill.llm.rows import document_id, text_hash, without
-from quotemill.llm.words import ALPHANUMERIC, Words, bounds_of, ranges
+from quotemill.llm.words import ALPHANUMERIC, Words, bounds_of, pieces, ranges
 from quotemill.operators.skew import fits_broadcast
 from quotemill.runtime import checkpoint
 
@@ -27,7 +29,7 @@ GRAM_WORDS = 6
 
 _SIEVE_BITS_PER_FINGERPRINT = 1024
 _LARGEST_SIEVE_WORDS = 1 << 22
-_MARK = "struct<fingerprint: long, span: int, position: int, before: array<binary>, onward: array<binary>>"
+_WINDOW = "fingerprint long, span long, words binary"
 
 
 def find_contamination(
@@ -41,34 +43,16 @@ def find_contamination(
 
     A text that is null or has no words hits nothing, on either side. An item without an id hits but is not listed.
     Rows that repeat both id and text are reported once; any other row, also one without an id, has its own result.
-    Other columns are ignored. Without items nothing is hit, and no documents give no rows.
+    A very long text is read whole, a piece at a time. Other columns are ignored. Without items nothing is hit, and no
+    documents give no rows.
     """
-    tests = checkpoint(_item_marks(benchmark, window, gram))
-    spans = sorted(row.span for row in tests.select("span").distinct().collect())
-    sieve = documents.sparkSession.sparkContext.broadcast(_sieve_of(tests))
-
-    def kernel(batch: pa.RecordBatch) -> dict:
-        words = Words(batch["text"], ALPHANUMERIC)
-        marks = _marks(words, spans, gram, lambda _span, _firsts, hashes: _may_hold(sieve.value, hashes))
-        return {"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_words": words.counts, "marks": marks}
-
-    schema = f"doc_id long, text_hash long, n_words long, marks array<{_MARK}>"
-    marked = map_slices(documents.select(document_id(), text_hash(), "text"), "text", kernel, schema)
-    trains = marked.select("doc_id", "text_hash", "n_words", F.explode_outer("marks").alias("own"))
-
-    own = F.col("own")
-    # A document without marks passes through the join under a key of its own, so that they do not meet in one task.
-    key = F.coalesce(own.fingerprint, F.xxhash64("doc_id", "text_hash"))
-    same = (key == F.col("fingerprint")) & (F.zeroifnull(own.span) == F.col("span"))
-    hits = trains.join(F.broadcast(tests) if fits_broadcast(tests) else tests, same, "left")
-    start = own.position - _shared_prefix(F.reverse(own.before), F.reverse("before"))
-    end = own.position + _shared_prefix(own.onward, F.col("onward"))
-    extended = hits.withColumns({"start": start, "end": end})
-
-    is_window = F.col("end") - F.col("start") >= F.col("span")
-    found = extended.groupBy("doc_id", "text_hash", "n_words").agg(
-        F.collect_set(F.when(is_window, F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set(F.when(is_window, F.col("item_id")))).alias("item_ids"),
+    tests = checkpoint(_item_windows(benchmark, window, gram))
+    hits = _hits(documents, tests, gram)
+    run = F.struct(F.col("position").alias("start"), (F.col("position") + F.col("span")).alias("end"))
+    found = hits.groupBy("doc_id", "text_hash").agg(
+        F.max("n_words").alias("n_words"),
+        F.collect_set(F.when(F.col("item_ids").isNotNull(), run)).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     merged = found.withColumn("spans", _merged(F.col("spans")))
@@ -81,41 +65,58 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return without(documents, hit, doc_id=document_id(), text_hash=text_hash())
 
 
-def _item_marks(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
-    def kernel(batch: pa.RecordBatch) -> dict:
-        words = Words(batch["text"], ALPHANUMERIC)
-        own_span = np.minimum(words.counts, window)
-        spans = np.unique(own_span[own_span > 0]).tolist()
-        marks = _marks(words, spans, gram, lambda span, firsts, _hashes: own_span[words.owners[firsts]] == span)
-        return {"item_id": batch["item_id"], "marks": marks}
+def _item_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """One row for each different window, with the `item_ids` that have it."""
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in slices(batches, "text"):
+            words = Words(batch["text"], ALPHANUMERIC)
+            own_span = np.minimum(words.counts, window)
+            for span in np.unique(own_span[own_span > 0]).tolist():
+                firsts, found = _windows(words, span, gram, lambda at, _hashes: own_span[words.owners[at]] == span)
+                yield {"item_id": batch["item_id"].take(words.owners[firsts]), **found}
 
     items = benchmark.select("item_id", "text")
-    schema = f"item_id {items.schema[0].dataType.simpleString()}, marks array<{_MARK}>"
-    return map_slices(items, "text", kernel, schema).select("item_id", F.inline("marks")).drop("position").distinct()
-
-
-def _marks(words: Words, spans: list[int], gram: int, is_wanted) -> pa.Array:
-    """For each text, its wanted fingerprints for windows of each length in `spans`, with the words in their reach."""
-    found = [np.empty((3, 0), np.int64)]
-    for span in spans:
-        firsts, hashes = words.winnow(min(gram, span), span)
-        wanted = np.flatnonzero(is_wanted(span, firsts, hashes))
-        found.append(np.stack([firsts[wanted], hashes[wanted].view(np.int64), np.full(len(wanted), span)]))
-    found = np.concatenate(found, axis=1)
-    firsts, fingerprints, span = found[:, np.argsort(found[0], kind="stable")]
-
-    texts = words.owners[firsts]
-    positions = firsts - words.bounds[texts]
-    before = np.minimum(positions, np.maximum(span - gram, 0))
-    onward = np.minimum(words.counts[texts] - positions, span)
-    fields = {
-        "fingerprint": pa.array(fingerprints),
-        "span": pa.array(span, pa.int32()),
-        "position": pa.array(positions, pa.int32()),
-        "before": as_lists(words.strings(ranges(firsts - before, before)), bounds_of(before)),
-        "onward": as_lists(words.strings(ranges(firsts, onward)), bounds_of(onward)),
-    }
-    return as_lists(pa.RecordBatch.from_pydict(fields).to_struct_array(), np.searchsorted(firsts, words.bounds))
+    windows = map_partitions(items, kernel, f"item_id {items.schema[0].dataType.simpleString()}, {_WINDOW}")
+    return windows.groupBy("fingerprint", "span", "words").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
+def _hits(documents: DataFrame, tests: DataFrame, gram: int) -> DataFrame:
+    """A row with each document's `n_words`, and one for each window that passes the sieve, with its `item_ids`."""
+    spans = sorted(row.span for row in tests.select("span").distinct().collect())
+    sieve = documents.sparkSession.sparkContext.broadcast(_sieve_of(tests))
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in slices(batches, "text"):
+            ids, n_words = batch.drop_columns("text"), np.zeros(len(batch), np.int64)
+            for first, words, seen, _ in pieces(batch["text"], max(spans, default=1) - 1, ALPHANUMERIC):
+                for span in spans:
+                    firsts, found = _windows(words, span, gram, lambda _at, hashes: _may_hold(sieve.value, hashes))
+                    owners = first + words.owners[firsts]
+                    positions = n_words[owners] - seen + firsts - words.bounds[words.owners[firsts]]
+                    yield _rows(ids.take(owners), position=positions, **found)
+                n_words[first : first + len(words.counts)] += words.counts - seen
+            yield _rows(ids, n_words=n_words)
+
+    texts = documents.select(document_id(), text_hash(), "text")
+    trains = map_partitions(texts, kernel, f"doc_id long, text_hash long, n_words long, position long, {_WINDOW}")
+    # A document's own row passes through the join under a key of its own, so that they do not meet in one task.
+    spread = trains.withColumn("fingerprint", F.coalesce("fingerprint", F.xxhash64("doc_id", "text_hash")))
+    return spread.join(F.broadcast(tests) if fits_broadcast(tests) else tests, ["fingerprint", "span", "words"], "left")
+
+
+def _rows(ids: pa.RecordBatch, **known: np.ndarray | pa.Array) -> dict:
+    unknown = dict.fromkeys(("n_words", "position", "fingerprint", "span", "words"), pa.nulls(len(ids)))
+    return {"doc_id": ids["doc_id"], "text_hash": ids["text_hash"], **unknown, **known}
+
+
+def _windows(words: Words, span: int, gram: int, is_wanted: Callable) -> tuple[np.ndarray, dict]:
+    """The first word of each window for which `is_wanted` holds of that and its fingerprint, and their columns."""
+    firsts, chosen, grams = words.anchors(min(gram, span), span)
+    wanted = np.flatnonzero(is_wanted(firsts, grams[chosen]))
+    spans = np.full(len(wanted), span)
+    spelled = pc.binary_join(as_lists(words.strings(ranges(firsts[wanted], spans)), bounds_of(spans)), b" ")
+    return firsts[wanted], {"fingerprint": grams[chosen[wanted]].view(np.int64), "span": spans, "words": spelled}
 
 
 def _sieve_of(tests: DataFrame) -> np.ndarray:
@@ -133,11 +134,6 @@ def _may_hold(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return sieve[(fingerprints >> 6) & (len(sieve) - 1)] >> (fingerprints & 63) & 1 == 1
 
 
-def _shared_prefix(one: Column, other: Column) -> Column:
-    differs = F.zip_with(one, other, lambda left, right: ~left.eqNullSafe(right))
-    return F.array_position(F.array_append(differs, True), True) - 1
-
-
 def _merged(spans: Column) -> Column:
     """The runs that overlapping and touching spans make, in order."""
 

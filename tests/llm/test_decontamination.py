@@ -4,8 +4,10 @@ import re
 import pytest
 
 from quotemill.llm import decontamination
+from quotemill.llm.batches import SLICE_BYTES
 from quotemill.llm.decontamination import drop_contaminated, find_contamination
 from quotemill.operators import skew
+from quotemill.runtime import checkpoint
 from tests.compare import assert_same_rows, rows_of
 from tests.feeds import frame
 from tests.llm.texts import BENCHMARK, ODD_TEXTS, documents_of, prose, with_clashing_columns, words
@@ -69,6 +71,23 @@ def test_odd_rows_have_defined_results(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_leak_across_the_cut_of_a_very_long_text_is_found_at_its_place(spark):
+    item = words("item", 30)
+    rows = [(1, "filler " * (SLICE_BYTES // 7 - 10) + " ".join(item) + " padding" * 150_000 + " short item")]
+    items = [(1, " ".join(item)), (2, "Short item")]
+    assert_same_rows(found_in(documents_of(spark, rows), items), brute_force(rows, items))
+
+
+def test_a_stock_phrase_on_both_sides_pairs_nothing(spark):
+    def with_phrase(side: str) -> list[tuple]:
+        phrase = "which of the following statements is true about the"
+        return [(n, f"{prose((side, n), 12)} {side}{n} {phrase} {side}{n} {prose((n, side), 12)}") for n in range(400)]
+
+    tests = checkpoint(decontamination._item_windows(frame(spark, BENCHMARK, with_phrase("item")), 10, 6))
+    joined = rows_of(decontamination._hits(documents_of(spark, with_phrase("document")), tests, 6).select("item_ids"))
+    assert 400 < len(joined) <= 10 * 400 and {item_ids for (item_ids,) in joined} == {None}
+
+
 def test_either_table_may_be_empty(spark):
     assert found_in(documents_of(spark, [(1, "a b")]), []) == [(1, 2, 0, [], [])]
     assert found_in(documents_of(spark, []), [(1, "a b")]) == []
