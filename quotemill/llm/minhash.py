@@ -9,7 +9,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 
-from quotemill.llm.words import Words, salted, scramble
+from quotemill.llm.words import bounds_of, pieces, salted, scramble
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,10 @@ class MinHash:
         if not 0 < self.threshold <= 1 or self.hashes <= 0 or self.hashes % 64 or not 1 <= self.bits <= 8:
             raise ValueError("Need a threshold above 0 and up to 1, hashes in multiples of 64, and 1 to 8 bits")
 
+    @cached_property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @cached_property
     def band_size(self) -> int:
         """The longest bands, which give the fewest false candidates, that still keep to the miss rate."""
@@ -47,10 +51,16 @@ class MinHash:
         """The sorted 64-bit hashes of each text's distinct shingles, and the bounds between texts.
 
         Words are runs of anything but ASCII white space, with A to Z lower-cased. Too few of them make one shingle.
+        A long text is read in pieces, so it costs little more memory than its hashes.
         """
-        words = Words(texts)
-        firsts = np.flatnonzero((words.remaining >= self.shingle_words) | (words.positions == 0))
-        values, bounds = words.ngrams(self.shingle_words)[firsts], np.searchsorted(firsts, words.bounds)
+        found, sizes = [np.empty(0, np.uint64)], np.zeros(len(texts), np.int64)
+        for first, words, seen, is_cut in pieces(texts, self.shingle_words - 1):
+            is_whole_text = not is_cut and not (seen and sizes[first])
+            firsts = np.flatnonzero((words.remaining >= self.shingle_words) | ((words.positions == 0) & is_whole_text))
+            found.append(words.ngrams(self.shingle_words)[firsts])
+            sizes[first : first + len(words.counts)] += np.diff(np.searchsorted(firsts, words.bounds))
+        values, bounds = np.concatenate(found), bounds_of(sizes)
+        found.clear()
         for start, stop in pairwise(bounds.tolist()):
             values[start:stop].sort()
         is_new = np.append(values != np.roll(values, 1), True)
@@ -85,8 +95,7 @@ class MinHash:
 
     def is_match(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
         """The threshold, tested in integers, so that a pair right on it matches."""
-        threshold = Fraction(self.threshold).limit_denominator(1_000_000)
-        return shared * threshold.denominator >= union * threshold.numerator
+        return shared * self.exact_threshold.denominator >= union * self.exact_threshold.numerator
 
     def _corrected(self, equal):
         """Unequal minima also agree in their low bits, one time in `2 ** bits`."""

@@ -2,7 +2,8 @@
 
 1. One pass over the texts sketches each. Documents with equal sets are linked at once, and one stands for all.
 2. Documents that share a band are candidates. Those whose packed signatures are close enough make *clusters*.
-3. Only the texts of clustered documents are compared, and only within their cluster.
+3. Only the texts of clustered documents are compared, and only within their cluster. Where many of them miss its
+   most central text, an exact prefix filter first rules out the pairs among those that cannot match.
 
 Both comparisons go through `spanning_links`, so no bucket or cluster is capped or expanded into pairs.
 """
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import as_binaries, as_lists, flat_bytes, map_slices
 from quotemill.llm.minhash import MinHash
+from quotemill.llm.prefix_filter import circles
 from quotemill.llm.rows import document_id, packed, without
 from quotemill.llm.spanning import Comparison, spanning_links
 from quotemill.llm.words import bounds_of, salted
@@ -40,7 +42,7 @@ def find_near_duplicates(
 
     A text that is null or has no words matches nothing. A row without an id cannot be linked: it has no component
     and is kept. Rows that share an id, repeated rows included, are one document, which any of their texts can link.
-    Other columns are ignored; no rows give no rows.
+    Very long texts are compared whole. Other columns are ignored; no rows give no rows.
     """
     texts = documents.select(document_id(), F.col("text").cast("binary").alias("content"))
     sketches = checkpoint(_sketches(texts, minhash))
@@ -55,7 +57,8 @@ def find_near_duplicates(
     signatures = distinct.select("doc_id", F.col("signature").alias("content"))
     candidates = spanning_links(members, signatures, partial(_by_signature, minhash), block_documents)
     clusters = checkpoint(_cluster_members(component_roots(candidates), members, distinct))
-    matches = spanning_links(clusters, texts, partial(_by_shingles, minhash), block_documents * _TYPICAL_SHINGLES)
+    block_weight = block_documents * _TYPICAL_SHINGLES
+    matches = spanning_links(clusters, texts, partial(_by_shingles, minhash), block_weight, partial(circles, minhash))
 
     roots = component_roots(copies.union(matches)).withColumnRenamed("node", "doc_id")
     return sketches.join(roots, "doc_id", "left").select(

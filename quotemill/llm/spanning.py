@@ -4,6 +4,7 @@ A task merges the members of one *tile* and returns a link for each merge, so th
 members are compared only if they are not connected yet. Most groups are one tile. A heavier group is hashed into
 blocks, and its most central member, the *pivot*, is copied to each; that connects a mass of near copies in linear time.
 The members that it leaves *loose* are then tiled against each other and the rest, so that no similar pair is missed.
+Where the loose fill several blocks, an exact filter may first part them into *circles*, which need not meet.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,9 +23,13 @@ from quotemill.runtime import checkpoint, shuffle_width
 Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Prepares a comparison from the rows' contents and the numbers of their tiles.
 Matcher = Callable[[pa.Array, np.ndarray], Comparison]
+# From `doc_id` and `content`, gives `doc_id` and `circle`, in which any two similar members agree.
+Parting = Callable[[DataFrame], DataFrame]
 
 
-def spanning_links(members: DataFrame, contents: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+def spanning_links(
+    members: DataFrame, contents: DataFrame, matcher: Matcher, block_weight: int, parting: Parting | None = None
+) -> DataFrame:
     """Pairs of ids that connect just what all the similar pairs within groups would connect.
 
     `members` has `group`, `doc_id`, `weight` and `centrality`, and is read twice. `contents` has `doc_id` and the
@@ -40,23 +45,40 @@ def spanning_links(members: DataFrame, contents: DataFrame, matcher: Matcher, bl
     merged = checkpoint(_merge_in_tiles(tiles, matcher))
 
     split = merged.where(F.col("doc_id") != F.col("pivot"))
-    if not split.where(F.col("root") != F.col("pivot")).isEmpty():
-        merged = merged.unionByName(_merge_in_tiles(_tiles_of_loose(split, block_weight), matcher))
+    if not split.where(_is_loose()).isEmpty():
+        for tiles in _tilings(split, block_weight, parting):
+            merged = merged.unionByName(_merge_in_tiles(tiles, matcher))
     return merged.where(F.col("label") != F.col("root")).select("label", "root")
 
 
-def _tiles_of_loose(split: DataFrame, block_weight: int) -> DataFrame:
-    """Pair each block of loose members with itself and with every other block, loose or not."""
-    is_loose = F.col("root") != F.col("pivot")
+def _is_loose() -> Column:
+    return F.col("root") != F.col("pivot")
+
+
+def _tilings(split: DataFrame, block_weight: int, parting: Parting | None) -> list[DataFrame]:
+    """The loose always meet the others of their group. They meet each other in their group, or else in their circle."""
+    loose = split.where(_is_loose())
+    crowds = loose.groupBy("group").agg(F.sum("weight").alias("weight")).where(F.col("weight") > block_weight)
+    if parting is None or crowds.isEmpty():
+        return [_tiles_of_loose(split, block_weight)]
+    in_circles = checkpoint(loose.join(parting(loose), "doc_id").withColumn("group", F.col("circle")))
+    return [_tiles_of_loose(split, block_weight, among_loose=False), _tiles_of_loose(in_circles, block_weight)]
+
+
+def _tiles_of_loose(split: DataFrame, block_weight: int, among_loose: bool = True) -> DataFrame:
+    """Pair each block of loose members with every block of the others, and `among_loose` with every loose one."""
+    is_loose = _is_loose()
     counts = split.groupBy("group").agg(
         F.ceil(F.sum(F.when(is_loose, F.col("weight"))) / block_weight).alias("loose"),
         F.ceil(F.sum(F.when(is_loose, 0).otherwise(F.col("weight"))) / block_weight).alias("tied"),
     )
     loose, tied = F.col("loose"), F.col("tied")
+    first = F.when(is_loose & F.lit(not among_loose), loose).otherwise(0)
+    end = F.when(is_loose, loose + tied).otherwise(loose)
     placed = (
         split.join(broadcast_if_small(counts.where(loose > 0)), "group")
         .withColumn("block", F.when(is_loose, _block_among(loose)).otherwise(loose + _block_among(tied)))
-        .withColumn("partner", F.explode(_numbers_below(F.when(is_loose, loose + tied).otherwise(loose))))
+        .withColumn("partner", F.explode(F.when(first < end, F.sequence(first, end - 1))))
     )
     return placed.withColumns(
         {

@@ -7,7 +7,8 @@ import pytest
 
 from quotemill.llm.minhash import MinHash
 from quotemill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.compare import assert_same_rows
+from quotemill.llm.prefix_filter import circles
+from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashing_columns, words
 
 
@@ -65,6 +66,23 @@ def test_components_equal_those_of_all_pairs(spark, block_documents):
     assert_same_rows(found, brute_force(texts, 85))
 
 
+def test_filled_in_templates_are_ruled_out_without_comparing_them(spark):
+    template = numbered("common", 0, 194)
+    texts = [f"{template} {numbered(f'own{n}-', 0, 30)}" for n in range(150)]
+    texts += [f"{texts[7]} and more", numbered("on", 0, 21), numbered("ON", 0, 24), numbered("on", 4, 27)]
+    documents = documents_of(spark, [*enumerate(texts), (151, texts[151])]).withColumnRenamed("text", "content")
+    assert sorted(rows_of(circles(MinHash(0.85), documents))) == [(7, 7), (150, 7), (151, 151), (152, 151)]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 40])
+def test_a_long_text_has_the_same_shingles_in_pieces(monkeypatch, piece_bytes):
+    gaps = [(" " * 50).join([*words(count, count), ""]) for count in range(8)]
+    texts = pa.array([*ODD_TEXTS, prose(1, 200), *gaps])
+    whole = MinHash().shingles(texts)
+    monkeypatch.setattr("quotemill.llm.words.SLICE_BYTES", piece_bytes)
+    assert all(map(np.array_equal, MinHash().shingles(texts), whole))
+
+
 def test_odd_rows_have_defined_results(spark):
     long = numbered("long", 0, 60_000)
     staying = [*enumerate(ODD_TEXTS), (10, None), (11, ""), (None, "one"), (None, "one"), (20, "twice"), (21, "z")]
