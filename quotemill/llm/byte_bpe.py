@@ -27,6 +27,7 @@ from quotemill.llm.words import bounds_of
 
 # The usual split of byte-level vocabularies: contractions, then runs of letters, digits, symbols or white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -81,7 +82,7 @@ class Vocabulary:
 
 def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
     """The 50,000 ranks for many languages in `folder`, by default the one that TOKENIZER_DIR names."""
-    return Vocabulary.from_ranks(vocabulary_file("byte_bpe_multi_50k.tiktoken", folder))
+    return Vocabulary.from_ranks(vocabulary_file(MULTILINGUAL_RANKS, folder))
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, offsets: bool = False, decoded: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from quotemill.llm.byte_bpe import MULTILINGUAL_RANKS
 from quotemill.schemas import INT, LONG, schema
 from quotemill.sources.tables import ForeignFolder
 from tests.compare import assert_same_rows
@@ -94,3 +95,12 @@ def test_stages_of_an_older_corpus_are_neither_reused_nor_replaced(spark, folder
         corpus_pipeline.run(spark, folder, f"{folder}/output")
     assert runs == ["only"]
     assert_same_rows(result.select("doc_id", "text"), [(1, "old")])
+
+
+def test_stages_made_with_other_ranks_are_not_reused(spark, folder, monkeypatch, tmp_path_factory):
+    use_stages(monkeypatch, "only")
+    corpus_pipeline.run(spark, folder, f"{folder}/output")
+    monkeypatch.setenv("TOKENIZER_DIR", str(other := tmp_path_factory.mktemp("ranks")))
+    (other / MULTILINGUAL_RANKS).write_text("YQ== 0")
+    with pytest.raises(ForeignFolder, match="corpus version"):
+        corpus_pipeline.run(spark, folder, f"{folder}/output")
