@@ -2,10 +2,11 @@
 
 Each stage takes what the one before it kept. All but the last return the columns that they were given, whatever
 else these hold or are called, and an empty table passes through all of them. Near copies go before repeated
-passages, which would otherwise leave their scraps behind.
+passages, which would otherwise leave their scraps behind. Every stage reads a very long text whole.
 """
 
 import argparse
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from quotemill.llm.corpus import Corpus
 from quotemill.llm.decontamination import drop_contaminated
 from quotemill.llm.near_duplicates import drop_near_duplicates
 from quotemill.llm.repeats import drop_repeats
+from quotemill.llm.tokenizing import vocabulary_file
 from quotemill.runtime import scratch_folder
 from quotemill.session import build_session
 from quotemill.sources import files
@@ -25,6 +27,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Train the classifier on the labelled documents, and drop those that it rejects.
 
     Rows are judged by their text alone, a null one as empty, so repeated rows fare alike. Without labels all stay.
+    A very long text is counted a piece at a time.
     """
     return classifier.train(docs, Corpus(spark, sf_dir).training_labels()).keep(docs)
 
@@ -33,6 +36,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep the least id of each group whose five-word shingles are at least 80% alike.
 
     One row stays of those that share an id. Rows without an id or without words are copies of nothing.
+    Very long texts are compared on all of their shingles.
     """
     return drop_near_duplicates(docs)
 
@@ -41,20 +45,24 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut the lines and passages that a lower id has too, and bring `n_chars` up to date.
 
     A document with nothing left goes; one that came null or empty stays. Rows that share an id do not cut each other.
+    A very long text needs about twenty times its size in memory.
     """
     cleaned = drop_repeats(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that has ten words in a row of a benchmark item, whatever its id. Null and empty texts stay."""
+    """Drop each row that has ten words in a row of a benchmark item, whatever its id.
+
+    Null and empty texts stay. A very long one is searched a piece at a time.
+    """
     return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `token_ids`, `n_tokens` and the digest of the decoded ids, which is that of the text.
 
-    Every row gives one row. A null text is empty and has no tokens.
+    Every row gives one row. A null text is empty and has no tokens, and a very long one has all of its own.
     """
     return byte_bpe.encode(docs, byte_bpe.multilingual_vocabulary(), decoded=True).select(
         "doc_id",
@@ -78,10 +86,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Without `output` they go to scratch space on shared storage. With it, a stopped run carries on after its last
     finished stage, and a stage that is run again is followed by all later ones. An output that was made from other
-    documents, labels or benchmark items is refused with `ForeignFolder`, and left as it is.
+    documents, labels, benchmark items or ranks is refused with `ForeignFolder`, and left as it is.
     """
     corpus, output = Corpus(spark, sf_dir), output or scratch_folder(spark, "corpus")
-    claim(spark, output, f"the corpus version {corpus.version('documents', 'labels', 'benchmark')}")
+    ranks = zlib.crc32(vocabulary_file(byte_bpe.MULTILINGUAL_RANKS).read_bytes())
+    claim(spark, output, f"the corpus version {corpus.version('documents', 'labels', 'benchmark')}-{ranks:X}")
     docs, is_finished = corpus.documents(), True
     for name, stage in STAGES:
         is_finished = is_finished and files.exists(spark, f"{output}/{name}/_SUCCESS")
