@@ -45,7 +45,7 @@ class History:
     def forget_changes(self) -> None:
         """To be called when both tables are replaced."""
         for table in (self._owed, self._listings, self._counts):
-            if files.exists(table.spark, table.path):
+            if files.exists(table.spark, table.path) or not table.is_whole():
                 table.replace(no_rows(table.spark, table.schema))
 
     def recover(self) -> None:

@@ -69,7 +69,8 @@ class MarketTables(ABC):
         The state's mark is read before the files are listed and again after, so a write that overlaps is noticed.
         """
         with self._unchanged() as state:
-            return self._open(state, files.read_note(self.spark, f"{self.folder}/{VIEWS_FILE}"), analyse)
+            views = files.read_note(self.spark, f"{self.folder}/{VIEWS_FILE}") or packaged_script("views")
+            return self._open(state, views, analyse)
 
     def market(self) -> Market:
         """The three tables as they are now. Their files are listed once, so all reports see one state."""
