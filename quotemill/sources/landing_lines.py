@@ -2,7 +2,7 @@
 
 Input rows are `(line_id, folder_id, file_name, line)`. Every file has its own header, so one pass can
 read thousands of folders whose columns come in different orders. Where files come in parts, each with a
-header of its own, a further column `part` names them.
+header of its own, a further column `part` names them, and `line_id` counts from 1 in each.
 """
 
 import re
@@ -81,7 +81,7 @@ def read_headers(lines: DataFrame, kind: LandingFile) -> DataFrame:
     counted from 1, `header_ok`, which is false when one is missing, and the positions of any `provenance`.
     """
     first_lines = (
-        _lines_of(lines, kind)
+        _lines_of(lines.where("line_id = 1") if "part" in lines.columns else lines, kind)
         .groupBy(*_file_key(lines))
         .agg(F.min("line_id").alias("header_id"), split_fields(F.min_by("line", "line_id")).alias("names"))
     )
