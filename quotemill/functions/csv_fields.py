@@ -4,31 +4,28 @@
 quotes, padded numbers, `Infinity`, `1d`.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let
-from quotemill.functions.numeric import ColumnOrName, as_column, finite_or_null
+from quotemill.functions.numeric import ColumnOrName, as_column
 
 # A field and its closing comma. A quote is special only at the start of a field.
-_FIELD = r'\G(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,'
+_FIELD = r'\G((?:"(?:[^"]++|"")*+"|(?!"))[^,]*+),'
 _OPEN_QUOTE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _QUOTED_FIELD = r'(?s)^"((?:[^"]++|"")*+)"(.*)\z'
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _DAY_AND_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _INT_RANGE = (-(2**31), 2**31 - 1)
+_FINITE_RANGE = (-sys.float_info.max, sys.float_info.max)
 
 
 def split_fields(line: ColumnOrName) -> Column:
     """The record's fields, unquoted and untrimmed; null when a quote is left open."""
     line = as_column(line)
-
-    def unquote_all(fields: Column) -> Column:
-        covers_line = F.length(F.array_join(fields, "")) > F.length(line)
-        return F.when(covers_line, F.transform(fields, lambda f: _unquote(F.left(f, F.length(f) - 1))))
-
-    with_commas = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 0)
-    return F.when(line.contains('"'), let(with_commas, unquote_all)).otherwise(F.split(line, ",", -1))
+    unquoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquote)
+    return F.when(~line.contains('"'), F.split(line, ",", -1)).when(~leaves_quote_open(line), unquoted)
 
 
 def leaves_quote_open(line: Column) -> Column:
@@ -38,12 +35,15 @@ def leaves_quote_open(line: Column) -> Column:
 
 def to_decimal(field: Column) -> Column:
     """A finite decimal number, exponent allowed, as a double; null for any other text."""
-    return F.when(field.rlike(_DECIMAL), finite_or_null(field.try_cast("double")))
+    number = _to_double(field)
+    # Spark shares what the condition names twice, so the text is parsed only once.
+    return F.when(number.between(*_FINITE_RANGE), number)
 
 
 def to_whole_number(field: Column) -> Column:
     """A whole 32-bit number, which may be written like `12.0`; null for any other text."""
-    return let(to_decimal(field), lambda n: F.when(n.between(*_INT_RANGE) & (n == F.rint(n)), n.cast("int")))
+    number = _to_double(field)
+    return F.when(number.between(*_INT_RANGE) & (number == F.rint(number)), number.cast("int"))
 
 
 def to_day(field: Column) -> Column:
@@ -55,3 +55,7 @@ def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after = F.regexp_extract(field, _QUOTED_FIELD, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+
+
+def _to_double(field: Column) -> Column:
+    return F.when(field.rlike(_DECIMAL), field.try_cast("double"))

@@ -37,13 +37,18 @@ def broadcast_bytes(columns: Sequence[str]) -> Column:
     return F.zeroifnull(F.sum(F.octet_length(text) + _ROW_OVERHEAD_BYTES))
 
 
+def fits_limit(size: int) -> bool:
+    """Whether rows for which `broadcast_bytes` has measured this `size` may be broadcast."""
+    return size <= BROADCAST_LIMIT_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    return rows.agg(broadcast_bytes(rows.columns)).first()[0] <= BROADCAST_LIMIT_BYTES
+    return fits_limit(rows.agg(broadcast_bytes(rows.columns)).first()[0])
 
 
 def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
     """`rows`, marked for broadcast if the `size` that `broadcast_bytes` has measured for them allows it."""
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if fits_limit(size) else rows
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

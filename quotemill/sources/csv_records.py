@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.csv_fields import leaves_quote_open
-from quotemill.operators.skew import fits_broadcast
+from quotemill.operators.skew import broadcast_bytes, fits_limit
 from quotemill.runtime import checkpoint, observed, scratch_folder
 from quotemill.sources.tables import write_dataset
 
@@ -31,20 +31,26 @@ def scan_records(spark: SparkSession, root: str, names: Sequence[str] = ("",), *
 
     `line_id` is the number of the record's first line in its file, from 1. Lines end in LF, CR or both, which stay
     as they are inside quotes. A record that is never closed, or has several lines and over `MAX_RECORD_BYTES`, is
-    left as separate lines, the first with its open quote. Only splits with a quoted line break are shuffled.
+    left as separate lines, the first with its open quote. Of each split, only the lines from its first quoted line
+    break to its last are shuffled.
     """
     # Two scans of a file need not split it alike, so its lines are written down once.
     lines = write_dataset(_lines(spark, root, names), scratch_folder(spark, "records"), "lines")
-    splits, found = observed(_splits(lines).withColumns(of_path), checkpoint, broken=F.count_if("is_broken"))
-    if fits_broadcast(splits):
+    splits = _splits(lines).withColumns(of_path)
+    reach = {"first": F.min("first_broken"), "last": F.max("last_broken")}
+    splits, found = observed(splits, checkpoint, size=broadcast_bytes(splits.columns), **reach)
+    if fits_limit(found["size"]):
         lines = lines.join(F.broadcast(splits), _SPLIT)
     else:
         lines = checkpoint(lines.join(splits, _SPLIT))
     lines = lines.withColumn("line_id", F.col("scanned") + F.col("id_offset"))
-    records = lines.where("NOT is_broken").select("line_id", *of_path, "line")
-    if not found["broken"]:
+    is_broken = F.coalesce(F.col("scanned").between(F.col("first_broken"), F.col("last_broken")), F.lit(False))
+    records = lines.where(~is_broken).select("line_id", *of_path, "line")
+    if found["first"] is None:
         return records
-    return records.union(checkpoint(_whole_records(lines.where("is_broken"), list(of_path))))
+    # Unlike the bounds of each split, these reach the scan, which skips the pages outside them.
+    broken = lines.where(F.col("scanned").between(found["first"], found["last"]) & is_broken)
+    return records.union(checkpoint(_whole_records(broken, list(of_path))))
 
 
 def _lines(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
@@ -72,20 +78,33 @@ def _lines(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """For each split, whether it `starts_inside` quotes or `is_broken` by any, and what numbers its lines."""
-    in_file = Window.partitionBy("path").orderBy("split")
-    telling = _added_up(lines.drop("text").where("if_outside OR NOT if_inside"), _in_split())
-    effects = telling.groupBy(*_SPLIT).agg(*(F.max_by(it, "scanned").alias(it) for it in ("if_outside", "if_inside")))
+    """For each split, whether it `starts_inside` quotes, and what numbers its lines.
+
+    `first_broken` and `last_broken` are its first and last line to start or end inside quotes, or null if none does.
+    """
+    in_file, starts = Window.partitionBy("path").orderBy("split"), {"if_outside": False, "if_inside": True}
+    scanned = F.col("scanned")
+    telling = _added_up(lines.where("if_outside OR NOT if_inside"), _in_split()).withColumns(
+        {f"continues_{case}": F.lag(case, 1, start).over(_in_split()) for case, start in starts.items()}
+    )
+    effects = telling.groupBy(*_SPLIT).agg(
+        *(F.max_by(case, scanned).alias(case) for case in starts),
+        *(F.max(F.when(F.col(f"continues_{case}"), scanned)).alias(f"closing_{case}") for case in starts),
+    )
     sizes = lines.groupBy(*_SPLIT).agg(
-        F.count("*").alias("lines"), F.max("scanned").alias("last"), F.bool_or("if_outside").alias("opens")
+        F.min(scanned).alias("first"),
+        F.max(scanned).alias("last"),
+        F.min(F.when(F.col("if_outside"), scanned)).alias("opening"),
     )
-    splits = _added_up(sizes.join(effects, _SPLIT, "left").fillna({"if_outside": False, "if_inside": True}), in_file)
-    starts_inside = F.lag("if_outside", 1, False).over(in_file)
+    splits = _added_up(sizes.join(effects, _SPLIT, "left").fillna(starts), in_file)
+    starts_inside, ends_inside = F.lag("if_outside", 1, False).over(in_file), F.col("if_outside")
+    closing = F.when(starts_inside, F.col("closing_if_inside")).otherwise(F.col("closing_if_outside"))
     return splits.select(
         *_SPLIT,
         starts_inside.alias("starts_inside"),
-        (starts_inside | F.col("opens")).alias("is_broken"),
-        (F.sum("lines").over(in_file) - F.col("last")).alias("id_offset"),
+        F.when(starts_inside, F.col("first")).otherwise(F.col("opening")).alias("first_broken"),
+        F.when(ends_inside, F.col("last")).otherwise(closing).alias("last_broken"),
+        (F.sum(F.col("last") - F.col("first") + 1).over(in_file) - F.col("last")).alias("id_offset"),
     )
 
 

@@ -78,7 +78,8 @@ class LandingFolder:
 
         lines, names = scan_files(self.spark, path), [*kind.schema.names, *PROVENANCE.names]
         in_all = {name: F.bool_and(F.array_contains("names", name).eqNullSafe(True)) for name in names}
-        headers, has = observed(read_headers(lines, kind), checkpoint, **in_all)
+        in_some = {f"some_{name}": F.bool_or(F.col("provenance")[name] > 0) for name in PROVENANCE.names}
+        headers, has = observed(read_headers(lines, kind), checkpoint, **in_all, **in_some)
         if missing := [name for name in kind.schema.names if not has[name]]:
             raise MalformedFile(f"{path} lacks the columns {', '.join(missing)}")
 
@@ -88,7 +89,7 @@ class LandingFolder:
         problem = F.coalesce("problem", F.when(is_refused, "several lines"))
         complaint = F.when(problem.isNotNull(), F.format_string("line %d (%s): %.80s", "line_id", problem, "line"))
         rows, found = observed(
-            read_lines(lines, kind, headers),
+            read_lines(lines, kind, headers, [name for name in PROVENANCE.names if has[f"some_{name}"]]),
             lambda rows: checkpoint(rows.select(columns)),
             complaint=F.min_by(complaint, F.when(problem.isNotNull(), F.col("line_id"))),
         )

@@ -6,7 +6,7 @@ header of its own, a further column `part` names them, and `line_id` counts from
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -98,14 +98,17 @@ def read_headers(lines: DataFrame, kind: LandingFile) -> DataFrame:
     )
 
 
-def read_lines(lines: DataFrame, kind: LandingFile, headers: DataFrame | None = None) -> DataFrame:
+def read_lines(
+    lines: DataFrame, kind: LandingFile, headers: DataFrame | None = None, provenance: Sequence[str] = PROVENANCE.names
+) -> DataFrame:
     """One typed row per non-empty line after the header, with its `problem` and original `line`.
 
     The problem is the first that applies of `header`, `field_count`, `date` and `number`. A row with a
     problem has no values. Fields are never trimmed; empty ones, and `NaN` among numbers, are null.
 
     If `lines` has parts, `arrival` orders rows by the file's own `seq`, or else as they were fetched, or else by
-    part and line. `headers` is a checkpoint of `read_headers`, for a caller who has one.
+    part and line. `headers` is a checkpoint of `read_headers`, for a caller who has one and so also knows which
+    `provenance` columns are worth reading; the others are null.
     """
     headers, key = checkpoint(read_headers(lines, kind)) if headers is None else headers, _file_key(lines)
     if fits_broadcast(headers):
@@ -116,6 +119,7 @@ def read_lines(lines: DataFrame, kind: LandingFile, headers: DataFrame | None =
 
     readers = {field.name: _FIELD_READERS[field.dataType] for field in kind.schema}
     texts = {name: F.get("fields", F.col("positions")[index] - 1) for index, name in enumerate(readers)}
+    texts |= {name: F.get("fields", F.col("provenance")[name] - 1) for name in provenance}
     typed = records.withColumn("fields", split_fields("line")).withColumns(
         {name: reader.read(texts[name]) for name, reader in readers.items()}
     )
@@ -135,7 +139,8 @@ def read_lines(lines: DataFrame, kind: LandingFile, headers: DataFrame | None =
         is_collected = F.col("provenance.response_id") > 0
         for name in (field.name for field in kind.schema if field.dataType == TEXT):
             values[name] = F.when(is_collected, texts[name]).otherwise(values[name])
-        values["arrival"] = F.struct(*map(_provenance, _RECORDED_ORDER), "part", "line_id", _provenance("run_id"))
+        recorded = {it.name: texts.get(it.name, F.lit(None)).try_cast(it.dataType).alias(it.name) for it in PROVENANCE}
+        values["arrival"] = F.struct(*map(recorded.get, _RECORDED_ORDER), "part", "line_id", recorded["run_id"])
     sound = (F.when(F.col("problem").isNull(), value).alias(name) for name, value in values.items())
     return typed.withColumn("problem", problem).select("line_id", "folder_id", *sound, "problem", "file_name", "line")
 
@@ -151,7 +156,3 @@ def _lines_of(lines: DataFrame, kind: LandingFile) -> DataFrame:
 
 def _file_key(lines: DataFrame) -> list[str]:
     return [name for name in ("folder_id", "part") if name in lines.columns]
-
-
-def _provenance(name: str) -> Column:
-    return F.get("fields", F.col("provenance")[name] - 1).try_cast(PROVENANCE[name].dataType).alias(name)

@@ -65,14 +65,23 @@ def test_an_unclosed_or_oversized_record_is_left_as_its_lines(spark, tmp_path, m
 
 def test_one_quoted_line_break_leaves_a_file_to_many_tasks_in_line_order(spark, tmp_path, session_settings):
     session_settings({"spark.sql.files.openCostInBytes": "500"})
-    ids = ['"two\nlines"' if number == 150 else "a" for number in range(300)]
+    ids = ['"two\nlines"' if number == 150 else ("a", '"a,b"')[number % 2] for number in range(300)]
     write_folder(tmp_path / "in", [], [f"{crypto_id},2025-01-01,{n},1,1" for n, crypto_id in enumerate(ids)])
     splits = csv_records._splits(csv_records._lines(spark, f"{tmp_path}/in/{QUOTE_FILE.name}", [""])).collect()
-    assert len(splits) >= spark.sparkContext.defaultParallelism and sum(split.is_broken for split in splits) in (1, 2)
+    assert len(splits) >= spark.sparkContext.defaultParallelism
+    assert sum(it.last_broken - it.first_broken + 1 for it in splits if it.first_broken is not None) == 2
     quotes = LandingFolder(spark, f"{tmp_path}/in").read(QUOTE_FILE).orderBy("seq")
     assert rows_of(quotes.select("crypto_id", "price")) == [(it.strip('"'), n) for n, it in enumerate(ids)]
 
 
+def test_parts_keep_their_recorded_order_when_only_some_have_one(spark, tmp_path):
+    (parts := tmp_path / QUOTE_FILE.name).mkdir()
+    (parts / "1.csv").write_text(f'{QUOTE_HEADER},seq\na,2025-01-01,"3",1,1,"9"\na,"2025-01-01",2,1,1,8\n')
+    (parts / "2.csv").write_text(f"{QUOTE_HEADER}\na,2025-01-01,1,1,1\n")
+    quotes = LandingFolder(spark, str(tmp_path)).read(QUOTE_FILE)
+    assert rows_of(quotes.orderBy("seq").select("price")) == [(1.0,), (2.0,), (3.0,)]
+
+
 def test_the_load_of_one_folder_and_that_of_many_agree(spark, tmp_path):
     write_folder(tmp_path / "broken-name", ['a,A,"Alpha\nCoin",12.0,1,2,3'], [])
     write_folder(tmp_path / "broken-rank", ["b,B,Beta,1,1,2,3", "a,A,Alpha,12.7,1,2,3"], [])
