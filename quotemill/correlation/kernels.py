@@ -132,12 +132,14 @@ def best_peers(tile: Tile, count: int) -> Iterator[dict]:
 def spanning_links(tile: Tile, threshold: float) -> Iterator[dict]:
     """Each linked series' number of links in the tile, and the smallest id that they connect it to.
 
-    A crowd of near copies has a quadratic number of links, but leaves here as one row per series.
+    A link counts once for each of the `copies` that its other end stands for. A crowd of near copies has a quadratic
+    number of links, but leaves here as one row per series.
     """
-    size = len(tile.units)
+    size, copies = len(tile.units), tile.series["copies"].to_numpy()
     links, root = np.zeros(size, dtype=np.int64), np.arange(size)
     for a, b, _ in tile.pairs(threshold):
-        links += np.bincount(a, minlength=size) + np.bincount(b, minlength=size)
+        np.add.at(links, a, copies[b])
+        np.add.at(links, b, copies[a])
         while (apart := root[a] != root[b]).any():
             a, b = root[a[apart]], root[b[apart]]
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))

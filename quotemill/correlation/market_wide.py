@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.correlation import kernels
@@ -46,7 +46,7 @@ def recent_returns(market: Market, days: int = 90) -> DataFrame:
     )
     series = packed_histories(in_period).select("crypto_id", daily_changes("dates", "prices").alias("returns"))
     # A series that starts late or ends early comes out short.
-    return checkpoint(series).where((F.size("returns") == days) & (F.array_min("returns") < F.array_max("returns")))
+    return checkpoint(series).where((F.size("returns") == days) & _varies())
 
 
 def correlated_peers(series: DataFrame, count: int = 5, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -58,7 +58,7 @@ def correlated_peers(series: DataFrame, count: int = 5, block_size: int = BLOCK_
     if series.count() <= block_size:
         return _best(peer_candidates(series, count, block_size), count)
 
-    series = series.withColumn("shape", F.sha2(F.col("returns").cast("string"), 256))
+    series = series.withColumn("shape", _shape())
     place = F.row_number().over(Window.partitionBy("shape").orderBy("crypto_id"))
     distinct = checkpoint(series.withColumn("place", place).where(F.col("place") <= count + 1))
     floored = with_peer_floor(distinct.select("crypto_id", "returns"), count, block_size)
@@ -93,28 +93,37 @@ def correlation_clusters(
 ) -> DataFrame:
     """Groups of series joined by chains of correlations of at least `threshold`, named by their smallest id.
 
-    Every link is found, unless `hashing` is given for a market too large to compare in full.
+    Every link is found, unless `hashing` is given for a market too large to compare in full. Identical series are
+    linked with each other and with the same others, so one of them is compared on behalf of all.
     """
-    kernel = partial(kernels.spanning_links, threshold=threshold)
-    schema = "crypto_id STRING, linked_id STRING, links BIGINT"
-    if hashing:
-        forests = checkpoint(hashing.apply_to_buckets(series, threshold, kernel, schema, block_size))
-    else:
-        forests = checkpoint(apply_to_tiles(series, blocks_for_market(series, block_size), kernel, schema))
+    if not -1 <= threshold <= 1:
+        raise ValueError(f"{threshold} is no correlation")
+    # A series that does not vary is not even correlated with its copies.
+    shaped = series.withColumn("shape", F.concat_ws(" ", _shape(), F.when(~_varies(), F.col("crypto_id"))))
+    distinct = checkpoint(
+        shaped.groupBy("shape").agg(
+            F.min("crypto_id").alias("crypto_id"), F.any_value("returns").alias("returns"), F.count("*").alias("copies")
+        )
+    )
+    forests = checkpoint(_spanning_forests(distinct.drop("shape"), threshold, hashing, block_size))
     roots = component_roots(forests.select("crypto_id", "linked_id")).withColumnRenamed("node", "crypto_id")
     members = checkpoint(
-        series.select("crypto_id")
+        distinct.drop("returns")
         .unionByName(forests.drop("linked_id"), allowMissingColumns=True)
         .unionByName(roots, allowMissingColumns=True)
         .groupBy("crypto_id")
         .agg(
+            F.max("shape").alias("shape"),
+            F.max("copies").alias("copies"),
             F.coalesce(F.min("root"), "crypto_id").alias("cluster_id"),
-            F.zeroifnull(F.sum("links")).alias("link_count"),
+            (F.zeroifnull(F.sum("links")) + F.max("copies") - 1).alias("link_count"),
         )
+        .drop("crypto_id")
     )
-    sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    sized = salted_lookup(members, sizes, ["cluster_id"], spread_by="crypto_id")
-    return sized.select("crypto_id", "cluster_id", "cluster_size", "link_count")
+    sizes = members.groupBy("cluster_id").agg(F.sum("copies").alias("cluster_size"))
+    sized = salted_lookup(members, sizes, ["cluster_id"], spread_by="shape")
+    clustered = salted_lookup(shaped.select("crypto_id", "shape"), sized, ["shape"], spread_by="crypto_id")
+    return clustered.select("crypto_id", "cluster_id", "cluster_size", "link_count")
 
 
 def correlated_pairs(
@@ -159,6 +168,22 @@ def factor_loadings(series: DataFrame) -> DataFrame:
     )
 
 
+def _shape() -> Column:
+    return F.sha2(F.col("returns").cast("string"), 256)
+
+
+def _varies() -> Column:
+    return F.array_min("returns") < F.array_max("returns")
+
+
+def _spanning_forests(series: DataFrame, threshold: float, hashing: Hashing | None, block_size: int) -> DataFrame:
+    kernel = partial(kernels.spanning_links, threshold=threshold)
+    schema = "crypto_id STRING, linked_id STRING, links BIGINT"
+    if hashing:
+        return hashing.apply_to_buckets(series, threshold, kernel, schema, block_size)
+    return apply_to_tiles(series, blocks_for_market(series, block_size), kernel, schema)
+
+
 def _best(candidates: DataFrame, count: int) -> DataFrame:
     score = F.rint(F.col("correlation") * kernels.RANKING_SCALE)
     rank = F.row_number().over(Window.partitionBy("crypto_id").orderBy(score.desc(), "peer_id"))

@@ -62,17 +62,39 @@ def test_a_small_market_has_fewer_peers(series):
     assert market_wide.correlated_peers(series.limit(4), block_size=1).count() == 4 * 3
 
 
-@pytest.mark.parametrize("hashing", [None, Hashing(miss_rate=1e-6, bucket_size=20)])
-def test_clusters_are_the_components_of_the_full_link_matrix(series, returns, ids, hashing):
+def plain_clusters(ids: list[str], returns: np.ndarray) -> list[tuple]:
     links = np.corrcoef(returns) >= 0.9
     reach = links
     for _ in range(9):
         reach = reach.astype(float) @ reach > 0
-    expected = [(ids[n], ids[row.argmax()], int(row.sum()), int(links[n].sum()) - 1) for n, row in enumerate(reach)]
+    return [(ids[n], ids[row.argmax()], int(row.sum()), int(links[n].sum()) - 1) for n, row in enumerate(reach)]
+
+
+@pytest.mark.parametrize("hashing", [None, Hashing(miss_rate=1e-6, bucket_size=20)])
+def test_clusters_are_the_components_of_the_full_link_matrix(series, returns, ids, hashing):
+    expected = plain_clusters(ids, returns)
     assert {1, 150} < {size for _, _, size, _ in expected}
     assert_same_rows(market_wide.correlation_clusters(series, hashing=hashing, block_size=40), expected)
 
 
+def test_identical_series_reach_the_tiles_once_and_still_count_as_links(series, monkeypatch):
+    rng = np.random.default_rng(2)
+    coin, other, noise = rng.normal(size=(3, 90))
+    returns = rng.permutation([coin] * 200 + [coin + 0.2 * noise] * 7 + [2 * coin] + [other] * 3 + [noise])
+    ids = [f"asset-{number:03}" for number in range(len(returns))]
+    rows = [*zip(ids, returns.tolist(), strict=True), ("flat", [1.0] * 90), ("flat too", [1.0] * 90)]
+    tiled, apply_to_tiles = [], market_wide.apply_to_tiles
+
+    def counting(some, *arguments):
+        tiled.append(some.count())
+        return apply_to_tiles(some, *arguments)
+
+    monkeypatch.setattr(market_wide, "apply_to_tiles", counting)
+    clusters = market_wide.correlation_clusters(frame(series.sparkSession, series.schema, rows))
+    assert_same_rows(clusters, [*plain_clusters(ids, returns), ("flat", "flat", 1, 0), ("flat too", "flat too", 1, 0)])
+    assert tiled == [7]
+
+
 @pytest.mark.parametrize("sizes", [{}, {"hashing": Hashing(bucket_size=2), "block_size": 40}])
 def test_hashed_pairs_are_true_unique_and_nearly_complete(series, returns, ids, sizes):
     matrix = np.corrcoef(returns)
