@@ -12,14 +12,18 @@ equal anchors. So where all stretches of an anchor are equal, the later ones go;
 ends of a passage, does a second pass compare their windows one by one.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import map_slices, ship_package
+from quotemill.llm.batches import SLICE_BYTES, map_partitions, ship_package, slices
 from quotemill.llm.rows import document_id, packed, text_hash
-from quotemill.llm.words import Words, ranges, salted
+from quotemill.llm.words import NON_SPACE, Piece, pieces, ranges, salted
 from quotemill.runtime import checkpoint, settings
 
 CERTAIN_WORDS = 20
@@ -32,10 +36,24 @@ _DOCUMENT = ["place", "text_hash"]
 _LAST_ID = 2**63 - 1
 # A bit of a unit that its end never reaches.
 _FREQUENT = 1 << 31
+_UNITS_AT_ONCE = 1 << 18
 _CUT = pa.struct({"text": pa.string(), "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 _SPANS = "array<struct<start: int, end: int>>"
 
 
+class _Units(NamedTuple):
+    """For each unit: the number of its text, of its first word there, and of its words; and two hashes.
+
+    Only a stretch has a wording, which is a hash of all its words.
+    """
+
+    owners: np.ndarray
+    firsts: np.ndarray
+    sizes: np.ndarray
+    digests: np.ndarray
+    wordings: np.ndarray
+
+
 def remove_repeats(
     documents: DataFrame, min_words: int = MIN_WORDS, within_lines: bool = True, rank: str | None = None
 ) -> DataFrame:
@@ -49,8 +67,8 @@ def remove_repeats(
 
     Every row is returned. Null and empty texts and blank lines stay as they are. A null rank or id comes last, and
     rows that tie in both, such as repeated rows, take nothing from each other. A column called `removed` is
-    replaced, and others pass through; no rows give no rows. A very long text is read whole, and its task needs about
-    twenty times its size in memory.
+    replaced, and others pass through; no rows give no rows. A very long text is read whole, a piece at a time; its
+    task keeps only its units and the places of its words.
     """
     return _cleaned(documents.drop("removed"), min_words, within_lines, rank).select("row.*", "removed")
 
@@ -65,7 +83,7 @@ def drop_repeats(
 
 def _cleaned(documents: DataFrame, min_words: int, within_lines: bool, rank: str | None) -> DataFrame:
     def cut_each(texts: pa.Array, units: pa.Array) -> pa.Array:
-        results = [_cut(texts[at : at + 1], own, min_words) if own.is_valid else None for at, own in enumerate(units)]
+        results = [_cut(text, own, min_words) if own.is_valid else None for text, own in zip(texts, units)]
         return pa.array(results, _CUT)
 
     ship_package(documents.sparkSession)
@@ -95,17 +113,16 @@ def _repeated_units(documents: DataFrame, within_lines: bool, rank: str | None)
     schema = f"{carried.toDDL()}, digest long, unit long, is_echo boolean, overlap int"
     order = F.struct("rank", "place") if rank else F.col("place")
 
-    def owned(batch: pa.RecordBatch, owners: np.ndarray, columns: dict) -> dict:
-        return {name: batch[name].take(owners) for name in carried.names} | columns
-
-    def unit_kernel(batch: pa.RecordBatch) -> dict:
-        return owned(batch, *_units(batch["text"], within_lines))
+    def units_of(rows: DataFrame, find: Callable[[pa.RecordBatch], Iterable[_Units]], columns: str) -> DataFrame:
+        def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+            for batch in slices(batches, "text"):
+                for owners, found in _with_echoes(find(batch)):
+                    yield {name: batch[name].take(owners) for name in carried.names} | found
 
-    def window_kernel(batch: pa.RecordBatch) -> dict:
-        return owned(batch, *_windows(batch["text"], batch["stretches"]))
+        return map_partitions(rows, kernel, columns)
 
     # Hashing the texts a second time costs less than storing their units.
-    units = map_slices(texts, "text", unit_kernel, f"{schema}, wording long")
+    units = units_of(texts, lambda batch: _units(batch["text"], within_lines), f"{schema}, wording long")
     shared = _shared(units, order, (F.min("wording") != F.max("wording")).alias("is_mixed"))
     found = shared.groupBy(*_DOCUMENT).agg(
         F.collect_set(F.when(~F.col("is_mixed"), F.col("repeat"))).alias("units"),
@@ -116,7 +133,7 @@ def _repeated_units(documents: DataFrame, within_lines: bool, rank: str | None)
 
     found = _settled(found)
     mixed = texts.join(found.where(F.size("stretches") > 0).drop("units"), _DOCUMENT)
-    windows = _shared(map_slices(mixed, "text", window_kernel, schema), order)
+    windows = _shared(units_of(mixed, lambda batch: _windows(batch["text"], batch["stretches"]), schema), order)
     later = windows.select(*_DOCUMENT, "repeat").union(found.select(*_DOCUMENT, F.explode("units")))
     return _settled(later.dropna(subset="repeat").groupBy(*_DOCUMENT).agg(F.collect_set("repeat").alias("units")))
 
@@ -139,79 +156,130 @@ def _shared(units: DataFrame, order: Column, *facts: Column) -> DataFrame:
     return shared.withColumn("repeat", F.when(F.col("is_echo") | (order > F.col("earliest")), repeat))
 
 
-def _units(texts: pa.Array, within_lines: bool) -> tuple[np.ndarray, dict]:
-    """The text that each line or stretch is in, and these units. `wording` is a hash of all words of a stretch."""
-    words = Words(texts)
+def _units(texts: pa.Array, within_lines: bool) -> Iterator[_Units]:
+    """The lines and stretches of `texts`. A line is carried over the end of a piece, whereas a stretch ends there."""
+    unfinished = None
+    for piece, offset in _numbered_pieces(texts):
+        lines, unfinished = _lines(piece, unfinished)
+        yield _placed(piece, offset, *lines)
+        if within_lines:
+            yield _placed(piece, offset, *_stretches(piece))
+
+
+def _numbered_pieces(texts: pa.Array) -> Iterator[tuple[Piece, int]]:
+    """Pieces that hold every window once, each with the number that its first word has in its text."""
+    passed = 0
+    for piece in pieces(texts, CERTAIN_WORDS - 1):
+        yield piece, passed - piece.seen
+        passed = passed - piece.seen + len(piece.words) if piece.is_cut else 0
+
+
+def _lines(piece: Piece, unfinished: tuple | None) -> tuple[tuple[np.ndarray, ...], tuple | None]:
+    """The first word, size and digest of each line that ends in `piece`, and the last two of one that goes on."""
+    words, seen = piece.words, piece.seen
+    size_before, digest_before = unfinished or (0, 0)
     breaks = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n")))
-    lines = np.union1d(words.bounds, breaks)
-    firsts, sizes = lines[:-1], np.diff(lines)
-    digests = np.add.reduceat(salted(words.hashes, ranges(0, sizes)), firsts)
-    units = firsts, sizes, digests, np.zeros_like(digests)
-    firsts, sizes, digests, wordings = map(np.append, units, _stretches(words)) if within_lines else units
-    owners, columns = _located(words, firsts, sizes, digests)
-    return owners, columns | {"wording": wordings.view(np.int64)}
+    ends = np.union1d(words.bounds[1:], breaks)
+    firsts = np.append(seen - size_before, ends[:-1])
+    places = np.arange(seen, len(words)) - np.repeat(firsts, np.diff(ends, prepend=seen))
+    sums = np.cumsum(np.insert(salted(words.hashes[seen:], places), 0, digest_before))
+    sizes, digests = ends - firsts, np.diff(sums[ends - seen], prepend=np.uint64(0))
+    goes_on = piece.is_cut and len(words) not in breaks[-1:]
+    whole = np.flatnonzero(sizes[:-1] if goes_on else sizes)
+    return (firsts[whole], sizes[whole], digests[whole]), (sizes[-1], digests[-1]) if goes_on else None
 
 
-def _stretches(words: Words) -> tuple[np.ndarray, ...]:
+def _stretches(piece: Piece) -> tuple[np.ndarray, ...]:
     """For each run of windows that choose the same anchor: its first word, size, anchor's hash and own hash."""
-    windows, anchors, grams = words.anchors(_ANCHOR_WORDS, CERTAIN_WORDS)
+    windows, anchors, grams = piece.words.anchors(_ANCHOR_WORDS, CERTAIN_WORDS)
     runs = np.flatnonzero(np.diff(anchors, prepend=-1))
     sizes = np.diff(runs, append=len(windows)) + CERTAIN_WORDS - 1
-    return windows[runs], sizes, grams[anchors[runs]], np.add.reduceat(words.ngrams(CERTAIN_WORDS)[windows], runs)
+    return windows[runs], sizes, grams[anchors[runs]], np.add.reduceat(piece.words.ngrams(CERTAIN_WORDS)[windows], runs)
 
 
-def _windows(texts: pa.Array, stretches: pa.Array) -> tuple[np.ndarray, dict]:
-    """The text that each window of these stretches is in, and the windows as units."""
-    words = Words(texts)
+def _windows(texts: pa.Array, stretches: pa.Array) -> Iterator[_Units]:
+    """The windows of these stretches of `texts`."""
+    owners = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy())
     firsts, ends = np.divmod(stretches.flatten().to_numpy(), 1 << 32)
-    offsets = np.repeat(words.bounds[:-1], stretches.value_lengths().to_numpy())
-    windows = np.sort(ranges(offsets + firsts, ends - firsts - CERTAIN_WORDS + 1))
-    return _located(words, windows, np.full(len(windows), CERTAIN_WORDS), words.ngrams(CERTAIN_WORDS)[windows])
-
-
-def _located(words: Words, firsts: np.ndarray, sizes: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, dict]:
-    """The text that each unit is in, and its place there. An *echo* repeats an earlier unit of its own text."""
-    owners = words.owners[firsts]
-    _, originals, kinds = np.unique(salted(digests, owners), return_index=True, return_inverse=True)
-    is_echo = originals[kinds] != np.arange(len(digests))
-    # An echo that overlaps the window that it repeats must leave that whole.
-    original_ends = (firsts + np.minimum(sizes, CERTAIN_WORDS))[originals[kinds]]
-    overlap = np.where(is_echo, np.maximum(original_ends - firsts, 0), 0)
-    firsts = firsts - words.bounds[owners]
-    unit = firsts << 32 | (firsts + sizes)
-    return owners, {"digest": digests.view(np.int64), "unit": unit, "is_echo": is_echo, "overlap": overlap}
-
-
-def _cut(text: pa.Array, units: pa.ListScalar, min_words: int) -> dict | None:
+    for piece, offset in _numbered_pieces(texts):
+        words, own = piece.words, owners - piece.first
+        here = np.flatnonzero((own >= 0) & (own < len(words.counts)) & (ends > offset) & (firsts < offset + len(words)))
+        starts, stops = np.maximum(firsts[here] - offset, 0), np.minimum(ends[here] - offset, words.counts[own[here]])
+        windows = np.sort(ranges(words.bounds[own[here]] + starts, np.maximum(stops - starts - CERTAIN_WORDS + 1, 0)))
+        sizes = np.full(len(windows), CERTAIN_WORDS)
+        yield _placed(piece, offset, windows, sizes, words.ngrams(CERTAIN_WORDS)[windows])
+
+
+def _placed(
+    piece: Piece, offset: int, firsts: np.ndarray, sizes: np.ndarray, digests: np.ndarray, wordings: ArrayLike = 0
+) -> _Units:
+    """Units that end in `piece` and are numbered by its words, numbered within their own texts instead."""
+    owners = piece.words.owners[firsts + sizes - 1]
+    firsts = offset + firsts - piece.words.bounds[owners]
+    places = (numbers.astype(np.int32) for numbers in (piece.first + owners, firsts, sizes))
+    return _Units(*places, digests, np.full_like(digests, wordings))
+
+
+def _with_echoes(parts: Iterable[_Units]) -> Iterator[tuple[np.ndarray, dict]]:
+    """In portions: the text that each unit is in, and its columns. An *echo* repeats an earlier unit of its text."""
+    units = _Units(*map(np.concatenate, zip(*parts)))
+    _, originals, kinds = np.unique(salted(units.digests, units.owners), return_index=True, return_inverse=True)
+    for start in range(0, len(kinds), _UNITS_AT_ONCE):
+        rows = slice(start, start + _UNITS_AT_ONCE)
+        firsts, original = units.firsts[rows].astype(np.int64), originals[kinds[rows]]
+        is_echo = original != start + np.arange(len(firsts))
+        # An echo that overlaps the window that it repeats must leave that whole.
+        original_ends = units.firsts[original] + np.minimum(units.sizes[original], CERTAIN_WORDS)
+        columns = {
+            "digest": units.digests[rows].view(np.int64),
+            "unit": firsts << 32 | (firsts + units.sizes[rows]),
+            "is_echo": is_echo,
+            "overlap": np.where(is_echo, np.maximum(original_ends - firsts, 0), 0),
+            "wording": units.wordings[rows].view(np.int64),
+        }
+        yield units.owners[rows], columns
+
+
+def _cut(text: pa.StringScalar, units: pa.ListScalar, min_words: int) -> dict | None:
     """One text without its runs of repeated units; None if all are chance matches."""
     firsts, ends = np.divmod(np.sort(units.values.to_numpy()), 1 << 32)
     is_frequent, ends = np.divmod(ends, _FREQUENT)
     reach = np.maximum.accumulate(ends)
-    gaps = firsts[1:] > reach[:-1]
-    runs = np.flatnonzero(np.append(True, gaps))
-    firsts, ends = firsts[runs], reach[np.append(gaps, True)]
-    words = Words(text, fold_case=False)
-    goes = (ends - firsts >= min(min_words, len(words))) | np.logical_or.reduceat(is_frequent, runs)
+    apart = firsts[1:] > reach[:-1]
+    runs = np.flatnonzero(np.append(True, apart))
+    firsts, ends = firsts[runs], reach[np.append(apart, True)]
+    gaps = _gaps(data := memoryview(text.as_buffer()))
+    goes = (ends - firsts >= min(min_words, len(gaps) - 1)) | np.logical_or.reduceat(is_frequent, runs)
     if not goes.any():
         return None
 
-    kept, removed, done, characters = [], [], 0, 0
+    kept, removed, done, characters = bytearray(), [], 0, 0
     for first, end in zip(firsts[goes], ends[goes]):
-        start, stop = _with_one_gap(words, first, end)
-        kept.append(words.data[done:start].decode(errors="replace"))
-        begins = characters + len(kept[-1])
-        characters, done = begins + len(words.data[start:stop].decode(errors="replace")), stop
+        start, stop = _with_one_gap(data, gaps, first, end)
+        before = str(data[done:start], errors="replace")
+        kept += before.encode()
+        begins = characters + len(before)
+        characters, done = begins + len(str(data[start:stop], errors="replace")), stop
         removed.append({"start": begins, "end": characters})
-    return {"text": "".join(kept) + words.data[done:].decode(errors="replace"), "removed": removed}
+    kept += str(data[done:], errors="replace").encode()
+    return {"text": kept, "removed": removed}
+
+
+def _gaps(data: memoryview) -> np.ndarray:
+    """Where the white space before each word begins and ends, and last that after the final word. It may be empty."""
+    edges, was_inside = [np.zeros(1, np.uint32)], False
+    for at in range(0, len(data), SLICE_BYTES):
+        inside = np.frombuffer(bytes(data[at : at + SLICE_BYTES]).translate(NON_SPACE), bool)
+        edges.append(at + np.flatnonzero(np.diff(inside, prepend=was_inside)).astype(np.uint32))
+        was_inside = inside[-1]
+    return np.concatenate([*edges, np.full(1 + was_inside, len(data), np.uint32)]).reshape(-1, 2)
 
 
-def _with_one_gap(words: Words, first: int, end: int) -> tuple[int, int]:
+def _with_one_gap(data: memoryview, gaps: np.ndarray, first: int, end: int) -> tuple[int, int]:
     """The bytes of a run of words and of the white space on one side. The side with more line breaks stays."""
-    start, stop = words.starts[first], words.ends[end - 1]
-    before = words.ends[first - 1] if first else 0
-    after = words.starts[end] if end < len(words) else len(words.data)
-    if end == len(words):
+    (before, start), (stop, after) = gaps[first].tolist(), gaps[end].tolist()
+    if end == len(gaps) - 1:
         return before, stop if first else after
-    if first and words.data.count(b"\n", before, start) < words.data.count(b"\n", stop, after):
+    if first and bytes(data[before:start]).count(b"\n") < bytes(data[stop:after]).count(b"\n"):
         return before, stop
     return start, after

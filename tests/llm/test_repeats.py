@@ -2,9 +2,12 @@ import random
 from collections import Counter
 from itertools import compress, groupby
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm import queries
+from quotemill.llm import queries, repeats
+from quotemill.llm.batches import SLICE_BYTES
 from quotemill.llm.repeats import CERTAIN_WORDS, drop_repeats, remove_repeats
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents_of, prose, with_clashing_columns, words
@@ -128,6 +131,40 @@ def test_odd_rows_have_defined_results(spark):
     assert remove_repeats(documents_of(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 7, 90, 400])
+def test_lines_and_windows_are_the_same_wherever_texts_are_cut_into_pieces(monkeypatch, piece_bytes):
+    rng = random.Random(piece_bytes)
+    gaps = [" "] * 20 + ["\n", " \n\n\t", " " * 120]
+    texts = ["".join(word + rng.choice(gaps) for word in words(n % 3, rng.randint(1, 90))) for n in range(8)]
+    texts = [*texts, *ODD_TEXTS, *(f"\n {text.strip()}" for text in texts[:3])]
+    column = pa.array(texts)
+
+    def listed(parts) -> list[tuple]:
+        return sorted(unit for part in parts for unit in zip(*(values.tolist() for values in part)))
+
+    def lines_and_windows() -> tuple[list[tuple], list[tuple]]:
+        stretches = [[] for _ in texts]
+        for owner, first, size, _, wording in listed(repeats._units(column, within_lines=True)):
+            stretches[owner] += [first << 32 | first + size] * (wording != 0)
+        return listed(repeats._units(column, within_lines=False)), listed(repeats._windows(column, pa.array(stretches)))
+
+    uncut = lines_and_windows()
+    assert len(uncut[0]) == sum(len(lines_of(text or "")) for text in texts)
+    assert len(uncut[1]) == sum(len(windows(text or "", CERTAIN_WORDS)) for text in texts)
+    monkeypatch.setattr("quotemill.llm.words.SLICE_BYTES", piece_bytes)
+    assert lines_and_windows() == uncut
+
+
+def test_a_passage_across_the_end_of_a_piece_goes_whole(spark):
+    head = "é " + prose("head", SLICE_BYTES // 5).encode()[: SLICE_BYTES - 200].rpartition(b" ")[0].decode()
+    passage, tail = prose("passage", 80), prose("tail", 3000)
+    long = f"{head} first {passage} last {tail}\n{LINE}\n{LINE}"
+    rows = [(1, passage), (2, long), (3, f"moved along {long}")]
+    found = {row.doc_id: row.asDict(True) for row in remove_repeats(documents_of(spark, rows)).collect()}
+    assert [found[n]["text"] for n, _ in rows] == [passage, f"{head} first last {tail}\n{LINE}", "moved along"]
+    assert all(without_spans(text, found[n]["removed"]) == found[n]["text"] for n, text in rows)
+
+
 def test_the_default_equals_a_plain_pass_over_lines_and_windows(spark):
     rng, passages = random.Random(8), [words(f"passage {n}", 70) for n in range(6)]
 
