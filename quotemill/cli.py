@@ -14,6 +14,7 @@ from quotemill.named_queries import named_queries
 from quotemill.operators.versions import price_versions, prices_known_at
 from quotemill.plans import backfill, collect, daily, deliveries, end_to_end, load, load_folders, publish, upsert
 from quotemill.plans.consolidate import consolidate
+from quotemill.plans.layout import rebucket, table_layout
 from quotemill.plans.scripts import run_script
 from quotemill.plans.verify import verify_tables
 from quotemill.quality.constraints import enforce
@@ -109,6 +110,16 @@ def run_describe(spark: SparkSession, args: Arguments) -> DataFrame:
     return database.columns(args.names) if args.names else database.objects()
 
 
+def run_layout(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show how the stored rows lie in buckets and files."""
+    return table_layout(Warehouse(spark, args.tables))
+
+
+def run_rebucket(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Give the stored tables another number of buckets, keeping all of their updates."""
+    return rebucket(Warehouse(spark, args.tables), args.buckets)
+
+
 def run_load_folders(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load many landing folders at once, each whole or not at all."""
     lines = _landing_lines(spark, args)
@@ -283,6 +294,8 @@ def build_parser() -> argparse.ArgumentParser:
     add_output(reading("verify", run_verify))
     add_statistics(describing := reading("describe", run_describe))
     describing.add_argument("names", nargs="*", help="tables or views whose columns to show")
+    command("layout", run_layout, "tables")
+    add_buckets(command("rebucket", run_rebucket, "tables"))
 
     folders = command("load-folders", run_load_folders, "tables")
     add_source(folders, "a folder of landing folders")
@@ -326,7 +339,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--tables", help=f"where the asset table is, for {', '.join(STREAMS_WITH_ASSETS)}")
     streaming.add_argument("--every", help="keep running and look for files at this interval, like '5 minutes'")
     streaming.add_argument("--max-files", type=int, help="the most files to take into one batch")
-    add_buckets(streaming, "none, and fixed at first start")
+    add_buckets(streaming, "none; after the first start, use rebucket")
     streaming.add_argument("--state-partitions", type=int, help="fixed at first start; default: the shuffle width")
 
     querying = command("query", run_query, "feed", name=list(named_queries()))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import has_price, latest_descriptions
 from quotemill.operators.versions import price_versions
-from quotemill.plans import collect, deliveries, load, publish, upsert
+from quotemill.plans import collect, deliveries, layout, load, publish, upsert
 from quotemill.plans.backfill import backfill
 from quotemill.plans.consolidate import consolidate, traced_prices
 from quotemill.plans.daily import run_daily_updates
@@ -87,6 +87,13 @@ def stored_views_run(spark: SparkSession, feed_dir: str) -> DataFrame:
     return loaded.union(profiles("updated"))
 
 
+def rebucket_tables_run(spark: SparkSession, feed_dir: str, growth: int = 2) -> DataFrame:
+    """Load the tables, give them `growth` times their buckets in place, and return the layout before and after."""
+    warehouse = _loaded_warehouse(Feed(spark, feed_dir))
+    before = layout.table_layout(warehouse).select(F.lit("loaded").alias("stage"), "*")
+    return before.union(layout.rebucket(warehouse, growth * warehouse.buckets).select(F.lit("rebucketed"), "*"))
+
+
 def sql_script_run(spark: SparkSession, feed_dir: str, script_file: str = "") -> DataFrame:
     """Load the tables, run a file of SQL on them, by default the catalogue, and summarise each result's columns."""
     script = files.read_text(spark, script_file) if script_file else packaged_script("catalogue")

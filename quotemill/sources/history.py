@@ -50,7 +50,7 @@ class History:
 
     def recover(self) -> None:
         """Publish what a stopped job had staged for either table."""
-        self._publish_prices()
+        self._publish_prices(redeal=True)
         self.metrics.recover()
 
     def merge_prices(self, rows: DataFrame, resolution: Sequence[Column]) -> None:
@@ -119,7 +119,7 @@ class History:
     def _side_table(self, name: str, columns: StructType) -> Table:
         return Table(self.prices.spark, self.prices.folder, name, columns)
 
-    def _publish_prices(self, dates: Sequence[date] = ()) -> None:
+    def _publish_prices(self, dates: Sequence[date] = (), redeal: bool = False) -> None:
         if self.prices.is_whole():
             return
         staged = self.prices.staged.read()
@@ -128,7 +128,7 @@ class History:
             lambda: self._owed.append(staged.where("is_changed")),
             lambda: self._counts.append(staged.groupBy("date").count()),
         )
-        self.prices.publish(dates)
+        self.prices.publish(dates, redeal)
 
     def _prices_in_reach(self, starts: DataFrame, first_day: date) -> DataFrame:
         """Each changed asset's prices from its start on, and enough earlier ones for their metrics.

@@ -4,14 +4,15 @@ import math
 import threading
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.runtime import observed, settings, shuffle_width, small_frame
+from quotemill.runtime import observed, run_together, settings, shuffle_width, small_frame
 from quotemill.schemas import BOOLEAN, schema
 from quotemill.sources import files
 from quotemill.sources.sql_text import quoted
@@ -112,6 +113,13 @@ class Table:
         """The stored dates in ascending order."""
         return sorted(date.fromisoformat(name.removeprefix("date=")) for name in files.names_in(self.spark, self.path))
 
+    def as_stored(self) -> "Table":
+        """This table with the columns that its files have, whichever kind of job wrote them."""
+        source = self if self.is_whole() else self.staged
+        if source.read().isEmpty():
+            return self
+        return replace(self, schema=self.spark.read.parquet(source.path).drop("is_changed").schema)
+
     def replace(self, rows: DataFrame, /, **measures: Column) -> dict:
         """Replace the whole table by `rows`, which must not read it. After a stop, run it again.
 
@@ -168,6 +176,14 @@ class Table:
         self._mark_staged(found["changes"] > 0)
         return sorted(map(date.fromisoformat, found["dates"]))
 
+    @staticmethod
+    def stage_unchanged(*tables: "Table") -> None:
+        """Stage all rows of whole `tables`, to be published in another layout. None waits unless all are copied."""
+        copies = (partial(it.staged.replace, it.read().withColumn("is_changed", F.lit(False))) for it in tables)
+        run_together(tables[0].spark, *copies)
+        for table in tables:
+            table._mark_staged(True)
+
     @property
     def staged(self) -> "Table":
         """The rows of the last rewrite or merge, marked `is_changed` where they differ from the stored ones.
@@ -176,16 +192,20 @@ class Table:
         """
         return Table(self.spark, f"{self.folder}/_staging", self.name, schema(self.schema, is_changed=BOOLEAN))
 
-    def publish(self, dates: Sequence[date] = ()) -> None:
-        """Overwrite the staged dates, or just `dates` among them, if any are waiting. It can be repeated."""
+    def publish(self, dates: Sequence[date] = (), redeal: bool = False) -> None:
+        """Overwrite the staged dates, or just `dates` among them, if any are waiting. It can be repeated.
+
+        `redeal` shuffles rows that may not have been staged in this table's layout, which keeps their files few.
+        """
         if not self.is_whole():
-            rows = self.staged.read()
+            rows = self._dealt(self.staged.read()) if redeal else self.staged.read()
             self._write(rows.where(F.col("date").isin(dates)) if dates else rows, "dynamic")
             self._mark_staged(False)
 
     def recover(self) -> None:
         """Publish what a stopped job had staged in full. If it had not come so far, the old rows stand."""
-        self.publish()
+        if not self.is_whole():
+            self.publish(redeal=True)
 
     def is_whole(self) -> bool:
         """False from when rows are staged until they are published."""

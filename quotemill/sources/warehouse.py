@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from quotemill.market import Market
 from quotemill.operators.cleaning import stamp
-from quotemill.runtime import checkpoint
+from quotemill.runtime import checkpoint, run_together
 from quotemill.schemas import ASSETS, DATE, INT, LONG, METRICS, PRICES, QUOTE_UPDATES, TABLE_NAMES, TIMESTAMP, schema
 from quotemill.sources import files
 from quotemill.sources.database import Database
 from quotemill.sources.history import History
 from quotemill.sources.sql_text import packaged_script, quoted
-from quotemill.sources.tables import BatchLog, ForeignFolder, Table, claim, owner_of
+from quotemill.sources.tables import BatchLog, ForeignFolder, Table, bucket_count, claim, owner_of
 
 STAMPED_ASSETS = schema(ASSETS, created_at=TIMESTAMP)
 STAMPED_PRICES = schema(PRICES, created_at=TIMESTAMP)
@@ -120,6 +120,26 @@ class Warehouse(MarketTables):
             raise ValueError(f"The tables in {self.folder} were written with {self.buckets or 'no'} buckets")
         files.write_note(self.spark, f"{self.folder}/_buckets", str(count))
 
+    def rebucket(self, count: int | None = None) -> None:
+        """Give the tables `count` buckets, by default as many as a load of their prices would. No row changes.
+
+        Unlike a new load, this keeps all updates, the ledger and a stream's progress; the stream must be stopped.
+        The number changes only once all tables are staged, so after a stop any writer publishes them in one layout.
+        """
+        if count is not None and count < 1:
+            raise ValueError(f"Tables cannot have {count} buckets")
+        self._require_one_market()
+        if not _state_of(self.spark, self.folder):
+            raise IncompleteLoad(f"No market tables were ever written to {self.folder}")
+        with writing_tables(self.spark, self.folder):
+            assets, prices, metrics = tables = [it.as_stored() for it in (self.assets, self.prices, self.metrics)]
+            assets.recover()
+            History(prices, metrics).recover()
+            if (count := count or bucket_count(prices.read().count())) != self.buckets:
+                Table.stage_unchanged(*tables)
+                files.write_note(self.spark, f"{self.folder}/_buckets", str(count))
+                run_together(self.spark, *(replace(table, buckets=count).recover for table in tables))
+
     @property
     def assets(self) -> Table:
         return Table(self.spark, self.folder, "cryptocurrencies", STORED_ASSETS, buckets=self.buckets)
@@ -188,8 +208,7 @@ class Warehouse(MarketTables):
                 time.sleep(1)
 
     def _open(self, state: str, views: str, analyse: bool) -> Database:
-        if owner_of(self.spark, self.folder) == _FOLDER_LOAD:
-            raise ForeignFolder(f"{self.folder} holds the tables of many landing folders; name the one to read")
+        self._require_one_market()
         if not self.history.is_in_step():
             raise IncompleteLoad(f"The metrics in {self.folder} lag behind its prices; any update will finish them")
         shown = replace(self.assets, schema=STAMPED_ASSETS), replace(self.prices, schema=STAMPED_PRICES), self.metrics
@@ -198,6 +217,10 @@ class Warehouse(MarketTables):
         database.market.latest_date = max(self.prices.dates(), default=None)
         return database
 
+    def _require_one_market(self) -> None:
+        if owner_of(self.spark, self.folder) == _FOLDER_LOAD:
+            raise ForeignFolder(f"{self.folder} holds the tables of many landing folders; name the one to read")
+
     def _deliveries_folder(self) -> str:
         return f"{self.folder}/deliveries/load-{files.read_note(self.spark, f'{self.folder}/_load_id')}"
 
