@@ -45,13 +45,15 @@ class Budget:
         return (turn.offset == 0) & (turn.role == SYSTEM) & (2 * turn.tokens <= self.tokens)
 
 
-def format_chats(turns: DataFrame, budget: Budget = Budget(), text_tokens: Column | None = None) -> DataFrame:
+def format_chats(
+    turns: DataFrame, budget: Budget = Budget(), text_tokens: Column | None = None, role_tokens: Column | None = None
+) -> DataFrame:
     """One row per window of each conversation in `turns`, which has `conv_id`, `turn`, `role` and `text`.
 
     A window has its formatted `text` of `n_tokens`, and `start`, the offset of its first new turn. Its first
     `n_repeated` turns were in earlier windows. `loss_spans` has the `start` and `end`, in code points from 0, of each
     new assistant text, so every one is learnt exactly once. `is_sectioned` marks the windows of a conversation that
-    was spread over tasks. `text_tokens` may give each text's true number of tokens in place of the estimate.
+    was spread over tasks. `text_tokens` and `role_tokens` may give true numbers of tokens in place of the estimates.
 
     No turn is cut. One too long for a window gets its own, after the system turn, and only then is `n_tokens` over
     the budget. A null role or text is empty. Turns without a number come last, and ties go by role and text; repeated
@@ -59,8 +61,7 @@ def format_chats(turns: DataFrame, budget: Budget = Budget(), text_tokens: Colum
     ignored.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    own_tokens = template.estimated_tokens(text) if text_tokens is None else F.greatest(text_tokens, F.lit(0))
-    tokens = own_tokens.cast("long") + template.estimated_tokens(role) + template.TOKENS_PER_TURN
+    tokens = _tokens_of(text, text_tokens) + _tokens_of(role, role_tokens) + template.TOKENS_PER_TURN
     turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.alias("tokens"))
 
     totals = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("tokens").alias("tokens"))
@@ -106,6 +107,10 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
+def _tokens_of(text: Column, given: Column | None) -> Column:
+    return (template.estimated_tokens(text) if given is None else F.greatest(given, F.lit(0))).cast("long")
+
+
 def _order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
 

@@ -13,12 +13,15 @@ OPENING, CLOSING = "<|im_start|>", "<|im_end|>\n"
 # The two marks and the two line breaks.
 TOKENS_PER_TURN = 4
 
-# A short run of letters or digits with the space before it, some white space, or any other character.
-_LIKELY_TOKEN = r"(?s) ?\p{L}{1,6}+| ?\p{N}{1,3}+|\s{1,8}+|."
+# A short run of ASCII letters or digits with the space before it, or some white space.
+_LIKELY_TOKEN = r" ?[A-Za-z]{1,6}+| ?[0-9]{1,3}+|\s{1,8}+"
 
 
 def estimated_tokens(text: Column) -> Column:
-    """About how many tokens a subword vocabulary makes of `text`."""
+    """About how many tokens a subword vocabulary makes of `text`.
+
+    Every byte outside a likely token counts as one, which is what a script costs that the vocabulary hardly knows.
+    """
     return F.octet_length(F.regexp_replace(text, _LIKELY_TOKEN, "."))
 
 

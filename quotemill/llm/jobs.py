@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.chat import Budget, format_chats
+from quotemill.llm.chat_tokens import format_for_tokenizer
 from quotemill.llm.corpus import Corpus
 from quotemill.llm.importance import keep_drawn, resample
 from quotemill.llm.spelling import group_variants, word_occurrences
@@ -42,12 +43,16 @@ def list_variants(corpus: Corpus, output: str, min_length: int = 7, min_count: i
     return _summary(corpus, _write(words, output, "spelling_variants", **measures)[1])
 
 
-def window_chats(corpus: Corpus, output: str, tokens: int = Budget.tokens, history: int = Budget.history) -> DataFrame:
+def window_chats(
+    corpus: Corpus, output: str, tokens: int = Budget.tokens, history: int = Budget.history, tokenizer: str = ""
+) -> DataFrame:
     """Format the conversations as training windows with loss masks.
 
-    Writes them as `chat_windows`. Those `over_budget` hold a turn that is too long for any window.
+    Writes them as `chat_windows`. Those `over_budget` hold a turn that is too long for any window. Tokens are
+    estimated, unless `tokenizer` names the JSON file of a byte-level or word-level BPE tokenizer to count them with.
     """
-    windows = format_chats(corpus.conversations(), Budget(tokens, history))
+    turns, budget = corpus.conversations(), Budget(tokens, history)
+    windows = format_for_tokenizer(turns, tokenizer, budget) if tokenizer else format_chats(turns, budget)
     measures = {
         "windows": F.count("*"),
         "tokens": F.sum("n_tokens"),

@@ -9,8 +9,12 @@ from urllib.parse import quote_plus
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quotemill.llm.chat import Budget, conversation_digests, format_chats, read_windows
+from quotemill.llm.chat_template import estimated_tokens
+from quotemill.llm.chat_tokens import format_for_tokenizer
+from quotemill.llm.tokenizing import vocabulary_file
 from quotemill.schemas import LONG, TEXT, schema
 from tests.compare import assert_same_rows, physical_plan, rows_of
 from tests.feeds import frame
@@ -123,6 +127,28 @@ def test_short_conversations_are_shuffled_once_and_need_no_python(corpus):
     assert_same_rows(digests.drop("formatted_chars"), plain_digests(rows_of(corpus.conversations())))
 
 
+def test_the_estimate_is_not_too_low_for_other_scripts(spark):
+    tokenizer = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json")))
+    texts = ["委员会星期二开会讨论预算。", "Комитет собрался во вторник.", "คณะกรรมการประชุมกัน", "🙂🎉🚀"]
+    estimates = spark.range(1).select(*(estimated_tokens(F.lit(text)) for text in texts)).first()
+    for text, estimate in zip(texts, estimates, strict=True):
+        assert len(tokenizer.encode(text, add_special_tokens=False)) <= estimate <= len(text.encode())
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_with_a_tokenizer_the_budget_holds_in_its_own_tokens(spark, odd_rows, name):
+    tokenizer, rows = Tokenizer.from_file(str(vocabulary_file(name))), [*odd_rows, (4, 5, "tool <|é|>", "图书馆")]
+    given = with_clashing_columns(frame(spark, TURNS, rows))
+    windows = format_for_tokenizer(given, vocabulary_file(name), Budget(90, 30))
+    for text, n_tokens in rows_of(windows.select("text", "n_tokens")):
+        turns = re.findall(r"(?s)<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", text)
+        encoded = (tokenizer.encode(part, add_special_tokens=False) for turn in turns for part in turn)
+        assert n_tokens == 4 * len(turns) + sum(map(len, encoded))
+        assert n_tokens <= 90 or len(turns) <= 2
+    assert_same_rows(conversation_digests(windows).drop("formatted_chars"), plain_digests(rows))
+    assert format_for_tokenizer(frame(spark, TURNS, []), vocabulary_file(name)).isEmpty()
+
+
 def test_an_empty_table_has_no_windows_and_a_budget_needs_room(spark):
     assert conversation_digests(format_chats(frame(spark, TURNS, []))).isEmpty()
     with pytest.raises(ValueError):

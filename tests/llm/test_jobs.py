@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill.llm.__main__ import main
+from quotemill.llm.tokenizing import vocabulary_file
 from tests.compare import rows_of
 from tests.llm.texts import prose
 
@@ -53,3 +54,9 @@ def test_chat_windows_count_oversized_turns_and_a_second_run_replaces_them(run,
     assert figures == {"windows": 2, "tokens": tokens, "targets": 2, "repeated_turns": 0, "over_budget": 1}
     assert set(run("chats", conversations=[]).values()) == {0}
     assert pq.read_table(tmp_path / "out/chat_windows").num_rows == 0
+
+
+def test_chat_windows_can_be_counted_by_a_tokenizer(run):
+    # Role and text are one token each in this vocabulary, beside the four of the template.
+    option = f"--tokenizer={vocabulary_file('byte_bpe_50k.json')}"
+    assert run("chats", option, conversations=[(1, 0, "user", "international")])["tokens"] == 6
