@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.runtime import observed, run_together, settings, shuffle_width, small_frame
-from quotemill.schemas import BOOLEAN, schema
+from quotemill.schemas import BOOLEAN, TABLE_NAMES, schema
 from quotemill.sources import files
 from quotemill.sources.sql_text import quoted
 
@@ -32,6 +32,11 @@ def owner_of(spark: SparkSession, folder: str) -> str:
     return files.read_note(spark, f"{folder}/_owner")
 
 
+def buckets_of(spark: SparkSession, folder: str) -> int | None:
+    """The buckets that the three market tables in `folder` share, if they have any."""
+    return int(files.read_note(spark, f"{folder}/_buckets") or 0) or None
+
+
 def claim(spark: SparkSession, folder: str, owner: str) -> None:
     """Reserve `folder` for one kind of job, before it writes any table there."""
     if not (known := owner_of(spark, folder)):
@@ -236,6 +241,9 @@ class Table:
         return sliced.repartition(tasks if self.by_date else slices, *self._partition_columns, "slice")
 
     def _write(self, rows: DataFrame, overwrite: str) -> None:
+        # Rows in the wrong bucket would silently drop out of joins and lookups.
+        if self.name in TABLE_NAMES and buckets_of(self.spark, self.folder) not in (None, self.buckets):
+            raise RuntimeError(f"{self.folder} was given other buckets after this job began; start the job again")
         by = self._partition_columns
         rows = rows.select(*(name for name in self.schema.names if name not in by), *by)
         if not self.buckets:

@@ -19,7 +19,7 @@ from quotemill.sources import files
 from quotemill.sources.database import Database
 from quotemill.sources.history import History
 from quotemill.sources.sql_text import packaged_script, quoted
-from quotemill.sources.tables import BatchLog, ForeignFolder, Table, bucket_count, claim, owner_of
+from quotemill.sources.tables import BatchLog, ForeignFolder, Table, bucket_count, buckets_of, claim, owner_of
 
 STAMPED_ASSETS = schema(ASSETS, created_at=TIMESTAMP)
 STAMPED_PRICES = schema(PRICES, created_at=TIMESTAMP)
@@ -112,7 +112,7 @@ class Warehouse(MarketTables):
 
     @property
     def buckets(self) -> int | None:
-        return int(files.read_note(self.spark, f"{self.folder}/_buckets") or 0) or None
+        return buckets_of(self.spark, self.folder)
 
     def reserve_buckets(self, count: int) -> None:
         """Give a stream's tables their buckets before its first start; it cannot tell how large they will grow."""

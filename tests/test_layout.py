@@ -98,6 +98,16 @@ def test_a_stream_that_began_without_buckets_carries_on_with_them(small, tmp_pat
     assert sorted(rows_of(next(returns))) == sorted(rows_of(next(returns)))
 
 
+def test_a_writer_from_before_the_change_is_refused_and_its_rows_are_published_later(small):
+    outdated = small.metrics
+    small.rebucket(3)
+    with pytest.raises(RuntimeError, match="other buckets"):
+        outdated.rewrite(lambda rows: rows.withColumn("market_cap_rank", F.lit(1)), [day(2)])
+    small.rebucket(3)
+    assert_rows_lie_in_their_buckets(small)
+    assert small.market().metrics.where("market_cap_rank = 1").count() == len(IDS)
+
+
 def test_a_location_without_tables_and_a_count_below_one_are_refused(warehouse):
     with pytest.raises(IncompleteLoad):
         warehouse.rebucket(4)
