@@ -68,10 +68,10 @@ def format_chats(
     long = totals.where(F.col("tokens") > budget.section_tokens).select("long_id")
     long, found = observed(long, checkpoint, size=broadcast_bytes(long.columns))
     if not found["size"]:
-        return _windows(_as_one_section(turns), budget)
+        return _windows(turns, budget, is_sectioned=False)
     long, is_long = broadcast_within_limit(long, found["size"]), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    of_short = _windows(_as_one_section(turns.join(long, is_long, "left_anti")), budget)
-    return of_short.union(_windows(_in_sections(turns.join(long, is_long, "left_semi"), budget), budget))
+    of_short = _windows(turns.join(long, is_long, "left_anti"), budget, is_sectioned=False)
+    return of_short.union(_windows(turns.join(long, is_long, "left_semi"), budget, is_sectioned=True))
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _turn(offset: Column) -> Column:
 def _as_one_section(turns: DataFrame) -> DataFrame:
     placed = turns.withColumn("offset", _tokens_before("conv_id"))
     gathered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(_turn(F.col("offset")))).alias("turns"))
-    return gathered.withColumns({"section": F.lit(0), "is_sectioned": F.lit(False)})
+    return gathered.withColumn("section", F.lit(0))
 
 
 def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
@@ -163,10 +163,11 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
         entry(section + 1, F.when(budget.section_of(offset + budget.history) > section, _turn(offset))),
     )
     sections = placed.select("conv_id", F.inline(entries)).dropna(subset=["turn"]).groupBy("conv_id", "section")
-    return sections.agg(F.sort_array(F.collect_set("turn")).alias("turns"), F.lit(True).alias("is_sectioned"))
+    return sections.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
 
 
-def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
+def _windows(counted: DataFrame, budget: Budget, is_sectioned: bool) -> DataFrame:
+    sections = _in_sections(counted, budget) if is_sectioned else _as_one_section(counted)
     turns, system = F.col("turns"), F.col("system_tokens")
     room = budget.tokens - system
 
@@ -192,14 +193,16 @@ def _windows(sections: DataFrame, budget: Budget) -> DataFrame:
     cuts = F.aggregate(new_turns, F.array().cast("array<struct<start:long,since:long>>"), cut_before)
     windows = sections.withColumn("system_tokens", F.when(budget.is_retained(turns[0]), turns[0].tokens).otherwise(0))
     texts = F.transform("members", lambda turn: F.concat(turn.heading, turn.body, F.lit(template.CLOSING)))
-    return windows.select("conv_id", "is_sectioned", F.inline(let(cuts, members))).select(
+    # Unlike `inline`, `explode` lets Spark drop the side of the union that a filter on `is_sectioned` has emptied.
+    windows = windows.select("conv_id", F.explode(let(cuts, members)).alias("window"))
+    return windows.select("conv_id", "window.*").select(
         "conv_id",
         "start",
         F.array_join(texts, "").alias("text"),
         F.aggregate("members.tokens", F.lit(0).cast("long"), lambda total, more: total + more).alias("n_tokens"),
         F.size(F.filter("members", lambda turn: turn.offset < F.col("start"))).alias("n_repeated"),
         _loss_spans(F.col("members"), F.col("start")).alias("loss_spans"),
-        "is_sectioned",
+        F.lit(is_sectioned).alias("is_sectioned"),
     )
 
 

@@ -127,6 +127,12 @@ def test_short_conversations_are_shuffled_once_and_need_no_python(corpus):
     assert_same_rows(digests.drop("formatted_chars"), plain_digests(rows_of(corpus.conversations())))
 
 
+def test_a_long_conversation_costs_the_short_ones_no_second_shuffle(spark, odd_rows):
+    windows = format_chats(frame(spark, TURNS, odd_rows), Budget(120, 50, 3))
+    of_short = physical_plan(windows.where("NOT is_sectioned").groupBy("conv_id").agg(F.collect_list("text")))
+    assert "Union" in physical_plan(windows) and of_short.count("Exchange hashpartitioning") == 1
+
+
 def test_the_estimate_is_not_too_low_for_other_scripts(spark):
     tokenizer = Tokenizer.from_file(str(vocabulary_file("word_bpe_49k.json")))
     texts = ["委员会星期二开会讨论预算。", "Комитет собрался во вторник.", "คณะกรรมการประชุมกัน", "🙂🎉🚀"]
