@@ -32,6 +32,11 @@ def week_label(day: ColumnOrName) -> Column:
     return F.concat(_digits(F.year(day), 4), F.lit("-W"), _digits(week, 2))
 
 
+def week_start(day: ColumnOrName) -> Column:
+    """The first day with the same `week_label`: a Monday, or New Year's Day."""
+    return F.greatest(F.trunc(day, "week"), F.trunc(day, "year"))
+
+
 def epoch_millis_to_date(millis: ColumnOrName) -> Column:
     """The UTC date of an instant given in milliseconds since 1970."""
     return F.date_from_unix_date(F.floor(as_column(millis) / MILLIS_PER_DAY).cast("int"))

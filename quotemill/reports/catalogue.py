@@ -5,10 +5,10 @@ figure shown and break ties by symbol, so that a limit always cuts at the same r
 reports that group by it pool the assets that share it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import week_label
+from quotemill.functions.dates import week_label, week_start
 from quotemill.functions.labels import MOVEMENTS, RISK_CLASSES, RISK_RETURN_RATINGS, Scale, trend_signal
 from quotemill.functions.numeric import billions, percent_difference, round_half_away, steady_mean
 from quotemill.market import AsOf, Market
@@ -32,14 +32,14 @@ def volatility_ranking(
     market: Market, as_of: AsOf = "today", days: int = 90, classes: Scale = RISK_CLASSES
 ) -> DataFrame:
     """Mean, least and greatest 30-row volatility, with a risk class. Too short a history is the last class."""
-    mean = F.avg("volatility_30d")
+    mean = _mean("volatility_30d")
     return (
-        market.named(market.metrics_from(market.day(days, as_of)))
+        market.named(market.metrics_from(market.day(days, as_of)).groupBy("crypto_id").agg(*_totals("volatility_30d")))
         .groupBy("symbol", "name")
         .agg(
             round_half_away(mean).alias("avg_volatility_30d"),
-            round_half_away(F.min("volatility_30d")).alias("min_volatility"),
-            round_half_away(F.max("volatility_30d")).alias("max_volatility"),
+            round_half_away(F.min("min_volatility_30d")).alias("min_volatility"),
+            round_half_away(F.max("max_volatility_30d")).alias("max_volatility"),
             classes.classify(mean).alias("risk_category"),
         )
         .orderBy(F.desc("avg_volatility_30d"), "symbol", "name")
@@ -50,13 +50,13 @@ def volume_ranking(market: Market, as_of: AsOf = "today", days: int = 30, limit:
     """The most traded assets by mean daily volume."""
     mean = f"avg_volume_{days}d_billions"
     return (
-        market.named(market.prices_from(market.day(days, as_of)))
+        market.named(market.prices_from(market.day(days, as_of)).groupBy("crypto_id").agg(*_totals("total_volume")))
         .groupBy("symbol", "name")
         .agg(
-            round_half_away(billions(F.avg("total_volume"))).alias(mean),
-            round_half_away(billions(F.max("total_volume"))).alias("max_volume_billions"),
-            round_half_away(billions(F.min("total_volume"))).alias("min_volume_billions"),
-            F.count("*").alias("days_tracked"),
+            round_half_away(billions(_mean("total_volume"))).alias(mean),
+            round_half_away(billions(F.max("max_total_volume"))).alias("max_volume_billions"),
+            round_half_away(billions(F.min("min_total_volume"))).alias("min_volume_billions"),
+            F.sum("rows").alias("days_tracked"),
         )
         .orderBy(F.desc(mean), "symbol", "name")
         .limit(limit)
@@ -77,16 +77,17 @@ def market_dominance(market: Market) -> DataFrame:
 
 def return_distribution(market: Market, as_of: AsOf = "today", days: int = 90) -> DataFrame:
     """Mean, worst and best daily return per symbol, and the share of days on which it rose."""
-    rising_days = F.count_if(F.col("daily_return") > 0)
+    rising_days = F.count_if(F.col("daily_return") > 0).alias("rising_days")
+    assets = market.metrics_from(market.day(days, as_of)).groupBy("crypto_id")
     return (
-        market.named(market.metrics_from(market.day(days, as_of)))
+        market.named(assets.agg(*_totals("daily_return"), rising_days))
         .groupBy("symbol")
         .agg(
-            F.count("*").alias("days_tracked"),
-            round_half_away(F.avg("daily_return")).alias("avg_daily_return_pct"),
-            round_half_away(F.min("daily_return")).alias("worst_day_pct"),
-            round_half_away(F.max("daily_return")).alias("best_day_pct"),
-            round_half_away(rising_days * 100.0 / F.count("*"), 1).alias("positive_days_pct"),
+            F.sum("rows").alias("days_tracked"),
+            round_half_away(_mean("daily_return")).alias("avg_daily_return_pct"),
+            round_half_away(F.min("min_daily_return")).alias("worst_day_pct"),
+            round_half_away(F.max("max_daily_return")).alias("best_day_pct"),
+            round_half_away(F.sum("rising_days") * 100.0 / F.sum("rows"), 1).alias("positive_days_pct"),
         )
         .orderBy(F.desc("avg_daily_return_pct"), "symbol")
     )
@@ -94,14 +95,15 @@ def return_distribution(market: Market, as_of: AsOf = "today", days: int = 90) -
 
 def weekly_trends(market: Market, as_of: AsOf = "today", days: int = 60) -> DataFrame:
     """Low, high, mean and range per symbol and week. The first and last weeks may be partial."""
-    low, high = F.min("price_usd"), F.max("price_usd")
+    low, high = F.min("min_price_usd"), F.max("max_price_usd")
+    weeks = market.prices_from(market.day(days, as_of)).groupBy("crypto_id", week_start("date").alias("first_day"))
     return (
-        market.named(market.prices_from(market.day(days, as_of)))
-        .groupBy("symbol", week_label("date").alias("week"))
+        market.named(weeks.agg(*_totals("price_usd")))
+        .groupBy("symbol", week_label("first_day").alias("week"))
         .agg(
             round_half_away(low).alias("week_low"),
             round_half_away(high).alias("week_high"),
-            round_half_away(F.avg("price_usd")).alias("week_avg"),
+            round_half_away(_mean("price_usd")).alias("week_avg"),
             round_half_away(percent_difference(high, low)).alias("weekly_range_pct"),
         )
         .orderBy(F.desc("week"), "symbol")
@@ -113,10 +115,11 @@ def risk_return(
 ) -> DataFrame:
     """Mean daily return per unit of mean volatility, with a rating. No risk-free rate is deducted."""
     ratio = F.try_divide("mean_return", "mean_volatility")
+    assets = market.metrics_from(market.day(days, as_of)).groupBy("crypto_id")
     return (
-        market.named(market.metrics_from(market.day(days, as_of)))
+        market.named(assets.agg(*_totals("daily_return", "volatility_30d")))
         .groupBy("symbol", "name")
-        .agg(F.avg("daily_return").alias("mean_return"), F.avg("volatility_30d").alias("mean_volatility"))
+        .agg(_mean("daily_return").alias("mean_return"), _mean("volatility_30d").alias("mean_volatility"))
         .where(F.col("mean_volatility") > 0)
         .select(
             "symbol",
@@ -195,3 +198,15 @@ def top_movers(market: Market, movements: Scale = MOVEMENTS) -> DataFrame:
             movements.classify("change_pct").alias("movement_indicator"),
         )
     )
+
+
+def _totals(*columns: str) -> list[Column]:
+    """Aggregates that can be pooled again, so that names are joined to one row per asset instead of one per day."""
+    parts = {"min": F.min, "max": F.max, "sum": F.sum, "count": F.count}
+    totals = (aggregate(name).alias(f"{part}_{name}") for name in columns for part, aggregate in parts.items())
+    return [F.count("*").alias("rows"), *totals]
+
+
+def _mean(column: str) -> Column:
+    """Aggregate: the mean of `column` over all rows behind the group's `_totals`."""
+    return F.try_divide(F.sum(f"sum_{column}"), F.sum(f"count_{column}"))

@@ -1,6 +1,6 @@
 """A stored price table and its metrics, kept in step by recomputing only what changed prices affect."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -77,13 +77,14 @@ class History:
         starts, owed = observed(starts, checkpoint, since=F.min("refresh_from"), size=broadcast_bytes(starts.columns))
         if (first_day := owed["since"]) is None:
             return
-        starts = broadcast_within_limit(starts, owed["size"])
+        by_bucket = self.prices.works_by_bucket
+        starts = self.prices.as_lookup(starts) if by_bucket else broadcast_within_limit(starts, owed["size"])
         is_affected = (F.col("date") >= F.col("refresh_from")).eqNullSafe(True)
         columns = self.metrics.schema.names
 
         recomputed = with_metrics(self._prices_in_reach(starts, first_day))
         fresh = checkpoint(recomputed.where(is_affected & F.col("daily_return").isNotNull()).select(*columns))
-        stale = _dated(self.metrics, first_day).join(starts, "crypto_id").where(is_affected).select(*columns)
+        stale = _reader(self.metrics)(first_day).join(starts, "crypto_id").where(is_affected).select(*columns)
         versions = fresh.withColumn("side", F.lit(1)).union(stale.withColumn("side", F.lit(-1)))
         differing = versions.groupBy(*columns).agg(F.sum("side").alias("side")).where(F.col("side") != 0)
         gains = dict(differing.groupBy("date").agg(F.max("side") > 0).collect())
@@ -94,7 +95,7 @@ class History:
 
         emptied = set()
         if shrinking := [day for day, has_gained in gains.items() if not has_gained]:
-            left = refreshed(self.metrics.read(shrinking), shrinking).select("date").distinct()
+            left = refreshed(self.metrics.read_by_bucket(shrinking), shrinking).select("date").distinct()
             emptied = {*shrinking} - {row.date for row in left.collect()}
         if dates := sorted(gains.keys() - emptied):
             self.metrics.rewrite(lambda stored: refreshed(stored, dates), dates)
@@ -137,7 +138,8 @@ class History:
         have too few rows or no volume in them.
         """
         earliest = max(first_day, date.min + timedelta(_CONTEXT_DAYS)) - timedelta(_CONTEXT_DAYS)
-        recent = _dated(self.prices, earliest).join(starts, "crypto_id")
+        dated = _reader(self.prices)
+        recent = dated(earliest).join(starts, "crypto_id")
         is_near, is_context = F.datediff("refresh_from", "date") <= _CONTEXT_DAYS, F.col("date") < F.col("refresh_from")
         settled = (
             recent.where(is_near & is_context)
@@ -149,7 +151,12 @@ class History:
         lacking, found = observed(older.join(settled, "crypto_id", "left_anti"), checkpoint, since=F.min("listed_on"))
         if found["since"] is None:
             return recent.where(is_near)
-        past = selector(lacking.select("crypto_id"))(_dated(self.prices, found["since"])).join(starts, "crypto_id")
+        if self.prices.works_by_bucket:
+            # One scan leaves each asset in the task of its bucket, which a union of two would not.
+            lacking = self.prices.as_lookup(lacking.select("crypto_id", "listed_on"))
+            prices = dated(min(earliest, found["since"])).join(starts, "crypto_id").join(lacking, "crypto_id", "left")
+            return prices.where(is_near | F.col("listed_on").isNotNull()).drop("listed_on")
+        past = selector(lacking.select("crypto_id"))(dated(found["since"])).join(starts, "crypto_id")
         return recent.where(is_near).unionByName(past.where(~is_near))
 
     def _listed(self, starts: DataFrame) -> DataFrame:
@@ -157,12 +164,16 @@ class History:
         listings = self._listings
         listings.recover()
         if listings.read().isEmpty():
-            listings.rewrite(lambda _: first_dates(self.prices.read()))
+            listings.rewrite(lambda _: first_dates(self.prices.read_by_bucket()))
         else:
             known = listings.read().join(starts, "crypto_id").where(F.col("date") <= F.col("refresh_from"))
             listings.append(starts.join(known, "crypto_id", "left_anti").withColumnRenamed("refresh_from", "date"))
         return first_dates(listings.read(), "listed_on").join(starts, "crypto_id")
 
 
-def _dated(table: Table, first_day: date) -> DataFrame:
-    return table.read([day for day in table.dates() if day >= first_day])
+def _reader(table: Table) -> Callable[[date], DataFrame]:
+    """Gives the rows of `table` from a first day on."""
+    if table.works_by_bucket:
+        rows = table.read_by_bucket()
+        return lambda first_day: rows.where(F.col("date") >= first_day)
+    return lambda first_day: table.read([day for day in table.dates() if day >= first_day])

@@ -3,16 +3,17 @@
 import math
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quotemill.runtime import observed, run_together, settings, shuffle_width, small_frame
+from quotemill.runtime import observed, run_together, session_with, settings, shuffle_width, small_frame
 from quotemill.schemas import BOOLEAN, TABLE_NAMES, schema
 from quotemill.sources import files
 from quotemill.sources.sql_text import quoted
@@ -21,6 +22,10 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A whole table is spread over tasks as if it had this many dates, which spares a pass to count them.
 _USUAL_DATES = 64
+# A table with fewer buckets is so small that shuffling it costs less than opening it through the catalog.
+_MANY_BUCKETS = 8
+_DATES_FROM_FOLDERS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+_ONE_TASK_PER_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
 _listing = threading.Lock()
 
 
@@ -70,6 +75,11 @@ def bucket_count(rows: int) -> int:
     return 2 ** max(0, round(math.log2(math.sqrt(max(rows, 1)) / 256)))
 
 
+def are_many(spark: SparkSession, buckets: int | None) -> bool:
+    """Whether a task for each of so many buckets keeps the cluster busy enough to do without a shuffle."""
+    return (buckets or 0) >= max(_MANY_BUCKETS, spark.sparkContext.defaultParallelism / 2)
+
+
 @dataclass(frozen=True)
 class Table:
     """The table `<folder>/<name>`. It has one writer at a time.
@@ -90,13 +100,17 @@ class Table:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
+    @cached_property
+    def works_by_bucket(self) -> bool:
+        """Whether this table by date is changed bucket by bucket, so that rows that stay are never shuffled."""
+        return self.by_date and are_many(self.spark, self.buckets)
+
     def definition(self, name: str, overwrite: str = "static") -> str:
         """The statement that enters the table in Spark's catalog. It is external: dropping it leaves the files."""
-        first = self.schema.names[0]
         clauses = [
             f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet OPTIONS (partitionOverwriteMode '{overwrite}')",
             self.by_date and "PARTITIONED BY (date)",
-            self.buckets and f"CLUSTERED BY ({first}) SORTED BY ({first}) INTO {self.buckets} BUCKETS",
+            self.buckets and f"{self._clustering} INTO {self.buckets} BUCKETS",
             f"LOCATION {quoted(files.full_path(self.spark, self.path))}",
         ]
         return " ".join(filter(None, clauses))
@@ -114,6 +128,23 @@ class Table:
         with _listing, settings(self.spark, {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}):
             return reader.parquet(*paths).select(*self.schema.names)
 
+    def read_by_bucket(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """`read` for joins, groups and windows by the first column, which need no shuffle if it `works_by_bucket`."""
+        if not self.works_by_bucket or not self.dates():
+            return self.read(dates)
+        listing = {LISTING_TASKS: str(self.spark.sparkContext.defaultParallelism)}
+        # The files of such an entry are listed at once, so the rows outlast it.
+        with self._entered(session_with(self.spark, _DATES_FROM_FOLDERS | listing)) as entry:
+            with _listing, settings(self.spark, listing):
+                rows = self.spark.table(entry).select(*self.schema.names)
+        return rows if dates is None else rows.where(F.col("date").isin(*dates))
+
+    def as_lookup(self, rows: DataFrame) -> DataFrame:
+        """`rows`, one per value of the first column, dealt so that a join to `read_by_bucket` shuffles only them."""
+        if not self.works_by_bucket:
+            return rows
+        return rows.repartition(self.buckets, self.schema.names[0]).hint("shuffle_hash")
+
     def dates(self) -> list[date]:
         """The stored dates in ascending order."""
         return sorted(date.fromisoformat(name.removeprefix("date=")) for name in files.names_in(self.spark, self.path))
@@ -146,7 +177,8 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], dates: Sequence[date] | None = None) -> None:
         """Replace rows by what `change` makes of them: those of `dates` in a table by date, or else all."""
         self.recover()
-        self._stage(self._dealt(change(self.read(dates)), dates).withColumn("is_changed", F.lit(True)))
+        rows = change(self.read_by_bucket(dates))
+        self._stage((rows if self.works_by_bucket else self._dealt(rows, dates)).withColumn("is_changed", F.lit(True)))
         self._mark_staged(True)
         self.publish()
 
@@ -168,13 +200,20 @@ class Table:
         if dates == []:
             return []
         values = [name for name in self.schema.names if name not in key]
-        arriving = rows.withColumn("is_stored", F.lit(False)).groupBy(*key, "is_stored").agg(*resolution)
-        both = self.read(dates).withColumn("is_stored", F.lit(True)).unionByName(arriving)
         stored = F.struct(*(F.max(F.when(F.col("is_stored"), F.col(name))).alias(name) for name in values))
-        merged = self._dealt(both, dates).groupBy(*key, "slice")
-        merged = merged.agg(*resolution, F.when(F.bool_or("is_stored"), stored).alias("before"))
+        arriving = rows.withColumn("is_stored", F.lit(False))
+        if self.works_by_bucket:
+            addressed, others = self._split_by(rows, dates)
+            both = addressed.withColumn("is_stored", F.lit(True)).unionByName(arriving, allowMissingColumns=True)
+            groups = both.groupBy(*key)
+        else:
+            arriving = arriving.groupBy(*key, "is_stored").agg(*resolution)
+            both = self.read(dates).withColumn("is_stored", F.lit(True)).unionByName(arriving)
+            groups, others = self._dealt(both, dates).groupBy(*key, "slice"), None
+        merged = groups.agg(*resolution, F.when(F.bool_or("is_stored"), stored).alias("before"))
+        merged = merged.withColumn("is_changed", ~F.struct(*values).eqNullSafe(F.col("before"))).drop("before")
         found = self._stage(
-            merged.withColumn("is_changed", ~F.struct(*values).eqNullSafe(F.col("before"))),
+            merged if others is None else others.withColumn("is_changed", F.lit(False)).unionByName(merged),
             changes=F.count_if("is_changed"),
             dates=F.collect_set(F.when(F.col("is_changed"), F.col("date") if self.by_date else None).cast("string")),
         )
@@ -195,15 +234,17 @@ class Table:
 
         An overwrite that stops half way would lose rows that exist nowhere else, so all are written here first.
         """
-        return Table(self.spark, f"{self.folder}/_staging", self.name, schema(self.schema, is_changed=BOOLEAN))
+        columns, buckets = schema(self.schema, is_changed=BOOLEAN), self.buckets if self.works_by_bucket else None
+        return _Staged(self.spark, f"{self.folder}/_staging", self.name, columns, buckets=buckets)
 
     def publish(self, dates: Sequence[date] = (), redeal: bool = False) -> None:
         """Overwrite the staged dates, or just `dates` among them, if any are waiting. It can be repeated.
 
         `redeal` shuffles rows that may not have been staged in this table's layout, which keeps their files few.
         """
-        if not self.is_whole():
-            rows = self._dealt(self.staged.read()) if redeal else self.staged.read()
+        if state := self._state():
+            is_laid_out = state == self._staged_state and not redeal
+            rows = self.staged._whole_buckets() if is_laid_out else self._dealt(self.staged.read())
             self._write(rows.where(F.col("date").isin(dates)) if dates else rows, "dynamic")
             self._mark_staged(False)
 
@@ -214,16 +255,53 @@ class Table:
 
     def is_whole(self) -> bool:
         """False from when rows are staged until they are published."""
-        return not files.read_note(self.spark, f"{self.staged.path}.state")
+        return not self._state()
+
+    def _state(self) -> str:
+        return files.read_note(self.spark, f"{self.staged.path}.state")
+
+    @property
+    def _staged_state(self) -> str:
+        return f"staged in {self.buckets} buckets" if self.works_by_bucket else "staged"
 
     def _mark_staged(self, is_staged: bool) -> None:
         if is_staged or not self.is_whole():
-            files.write_note(self.spark, f"{self.staged.path}.state", "staged" if is_staged else "")
+            files.write_note(self.spark, f"{self.staged.path}.state", self._staged_state if is_staged else "")
+
+    def _stage(self, rows: DataFrame, **measures: Column) -> dict:
+        # With each bucket in files of its own, or else each slice in one piece, publishing needs no shuffle.
+        if not self.works_by_bucket:
+            rows = rows.sortWithinPartitions(*self._partition_columns, "slice")
+        return self.staged.replace(rows.to(self.staged.schema), **measures)
+
+    def _split_by(self, rows: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of `dates` that may share their first column and date with one of `rows`, and the others."""
+        first = self.schema.names[0]
+        # Buckets serve only a join on their own column. The calendar bounds each set.
+        named = rows.groupBy(first).agg(F.collect_set("date").alias("named_dates"))
+        stored = self.read_by_bucket(dates).join(self.as_lookup(named), first, "left")
+        is_named = F.col(first).isNull() | F.array_contains("named_dates", F.col("date")).eqNullSafe(True)
+        return stored.where(is_named).drop("named_dates"), stored.where(~is_named).drop("named_dates")
+
+    def _whole_buckets(self) -> DataFrame:
+        """All rows, for copying. Left alone, Spark splits a bucket among tasks, each of which writes its own files."""
+        if not self.buckets:
+            return self.read()
+        return replace(self, spark=session_with(self.spark, _ONE_TASK_PER_BUCKET)).read_by_bucket()
+
+    @contextmanager
+    def _entered(self, spark: SparkSession, overwrite: str = "static") -> Iterator[str]:
+        """A name for the table inside the block. Spark reads and writes buckets only through its catalog."""
+        entry = f"quotemill_working_{uuid.uuid4().hex}"
+        spark.sql(self.definition(name := f"`{spark.catalog.currentDatabase()}`.{entry}", overwrite))
+        try:
+            yield name
+        finally:
+            spark.sql(f"DROP TABLE {name}")
 
-    def _stage(self, dealt: DataFrame, **measures: Column) -> dict:
-        # With each slice in one piece, publishing needs no second shuffle.
-        in_order = dealt.sortWithinPartitions(*self._partition_columns, "slice").to(self.staged.schema)
-        return self.staged.replace(in_order, **measures)
+    @property
+    def _clustering(self) -> str:
+        return f"CLUSTERED BY ({self.schema.names[0]}) SORTED BY ({self.schema.names[0]})"
 
     @property
     def _partition_columns(self) -> list[str]:
@@ -250,13 +328,23 @@ class Table:
             writer = rows.sortWithinPartitions(*by, rows.columns[0]).write.partitionBy(*by) if by else rows.write
             writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
             return
-        # Spark writes buckets only through its catalog.
-        entry = f"quotemill_writing_{uuid.uuid4().hex}"
-        rows.sparkSession.sql(self.definition(entry, overwrite))
-        try:
+        with self._entered(rows.sparkSession, overwrite) as entry:
             rows.write.insertInto(entry, overwrite=True)
-        finally:
-            rows.sparkSession.sql(f"DROP TABLE {entry}")
+
+
+class _Staged(Table):
+    """Rows that wait to be published. Each task writes those that it has, with a file for each of their buckets."""
+
+    def read_by_bucket(self, dates: Sequence[date] | None = None) -> DataFrame:
+        with self._entered(self.spark) as entry:
+            return self.spark.table(entry)
+
+    @property
+    def _clustering(self) -> str:
+        return f"CLUSTERED BY ({self.schema.names[0]})"
+
+    def _dealt(self, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
+        return rows
 
 
 @dataclass(frozen=True)

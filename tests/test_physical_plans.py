@@ -80,6 +80,13 @@ def test_quotes_are_reduced_before_the_shuffle_and_all_windows_share_one_sort(pl
     assert steps == ["Sort", "Exchange", "HashAggregate", "Exchange", "HashAggregate", "FileScan"]
 
 
+@pytest.mark.parametrize(
+    "name", ["volatility_ranking", "volume_ranking", "return_distribution", "weekly_trends", "risk_return"]
+)
+def test_a_report_sums_up_each_asset_before_it_joins_the_names(plan_of, name):
+    assert re.search(r"HashAggregate\(keys=\[crypto_id#.*partial_sum\(", plan_of(name))
+
+
 def test_a_snapshot_reads_only_its_dates_and_columns(plan_of):
     (scan,) = re.findall(r"FileScan.*raw_quotes.*", plan_of("top_movers"))
     assert "Or(EqualTo(date,2025-02-06),EqualTo(date,2025-02-07))" in scan
