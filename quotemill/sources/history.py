@@ -18,6 +18,8 @@ from quotemill.sources.tables import Table, no_rows
 # A metric row depends on this many earlier prices, which for most assets lie within this many days.
 _CONTEXT_ROWS = 30
 _CONTEXT_DAYS = 45
+# The metrics of so few new dates are not worth a pass of their own over the prices.
+_FEW_DATES = 7
 
 _ASSET_DATES = schema(crypto_id=TEXT, date=DATE)
 _DATE_COUNTS = schema(date=DATE, count=LONG)
@@ -70,7 +72,8 @@ class History:
         """Make the metrics equal a full rebuild from the prices.
 
         From each changed asset's first changed date on, its metric rows are computed afresh, which also drops those
-        that have lost their return. Only the dates on which a row then differs are written.
+        that have lost their return. Only the dates on which a row then differs are written. Many new dates at the end
+        have nothing to be compared with, and go straight into the table.
         """
         self.recover()
         starts = first_dates(self._owed.read(), "refresh_from")
@@ -79,11 +82,27 @@ class History:
             return
         by_bucket = self.prices.works_by_bucket
         starts = self.prices.as_lookup(starts) if by_bucket else broadcast_within_limit(starts, owed["size"])
+        prices = self._prices_in_reach(starts, first_day)
+
+        last_stored = max(self.metrics.dates(), default=date.min)
+        if len(new_dates := [day for day in self.prices.dates() if day > last_stored]) <= _FEW_DATES:
+            self._revise_metrics(prices, starts, first_day)
+        else:
+            if first_day <= last_stored:
+                earlier = prices.where((F.col("date") <= last_stored) & (F.col("refresh_from") <= last_stored))
+                self._revise_metrics(earlier, starts, first_day)
+            self.metrics.add_dates(self._owed_metrics(prices).where(F.col("date") >= new_dates[0]), new_dates)
+        self._owed.replace(no_rows(self.prices.spark, _ASSET_DATES))
+
+    def _owed_metrics(self, prices: DataFrame) -> DataFrame:
+        is_owed = (F.col("date") >= F.col("refresh_from")) & F.col("daily_return").isNotNull()
+        return with_metrics(prices).where(is_owed).select(*self.metrics.schema.names)
+
+    def _revise_metrics(self, prices: DataFrame, starts: DataFrame, first_day: date) -> None:
+        """Put the metrics of `prices` in place of the stored ones from each asset's start on, where they differ."""
         is_affected = (F.col("date") >= F.col("refresh_from")).eqNullSafe(True)
         columns = self.metrics.schema.names
-
-        recomputed = with_metrics(self._prices_in_reach(starts, first_day))
-        fresh = checkpoint(recomputed.where(is_affected & F.col("daily_return").isNotNull()).select(*columns))
+        fresh = checkpoint(self._owed_metrics(prices))
         stale = _reader(self.metrics)(first_day).join(starts, "crypto_id").where(is_affected).select(*columns)
         versions = fresh.withColumn("side", F.lit(1)).union(stale.withColumn("side", F.lit(-1)))
         differing = versions.groupBy(*columns).agg(F.sum("side").alias("side")).where(F.col("side") != 0)
@@ -101,7 +120,6 @@ class History:
             self.metrics.rewrite(lambda stored: refreshed(stored, dates), dates)
         for day in emptied:
             self.metrics.clear(day)
-        self._owed.replace(no_rows(self.prices.spark, _ASSET_DATES))
 
     @property
     def _owed(self) -> Table:
@@ -126,7 +144,7 @@ class History:
         staged = self.prices.staged.read()
         run_together(
             self.prices.spark,
-            lambda: self._owed.append(staged.where("is_changed")),
+            lambda: self._owed.append(first_dates(staged.where("is_changed"))),
             lambda: self._counts.append(staged.groupBy("date").count()),
         )
         self.prices.publish(dates, redeal)

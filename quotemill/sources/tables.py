@@ -168,6 +168,10 @@ class Table:
         """Add rows to a table without dates or buckets."""
         rows.select(*self.schema.names).write.parquet(self.path, mode="append")
 
+    def add_dates(self, rows: DataFrame, dates: Sequence[date]) -> None:
+        """Write `rows` on `dates` that the table lacks. A stop can lose nothing there, so they are not staged."""
+        self._write(self._dealt(rows, dates), "dynamic")
+
     def clear(self, day: date) -> None:
         """Empty one date. A rewrite passes over a date for which it has no row."""
         # Unless partitioned, a write without rows leaves a file, and one that belongs to no bucket.
@@ -308,7 +312,12 @@ class Table:
         return ["date"] if self.by_date else []
 
     def _dealt(self, rows: DataFrame, dates: Sequence[date] | None = None) -> DataFrame:
-        """`rows` in tasks by date and `slice`, each of which becomes a file. `dates` get their share of the tasks."""
+        """`rows` in tasks by date and `slice`, each of which becomes a file. `dates` get their share of the tasks.
+
+        A table that `works_by_bucket` has a task per bucket instead, so rows that lie like that are not shuffled.
+        """
+        if self.works_by_bucket:
+            return rows.repartition(self.buckets, self.schema.names[0])
         if not (self.by_date or self.buckets):
             return rows.withColumn("slice", F.lit(0))
         share = len(dates) / len({*dates, *self.dates()}) if dates else 1

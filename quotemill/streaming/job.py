@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Few tasks hold the rows of one delivery. Their files are cut, so that all cores can share the batch.
+_INBOX_FILE_ROWS = 500_000
 
 
 class StreamJob(ABC):
@@ -90,7 +92,8 @@ class StreamJob(ABC):
         if first is not None:
             bounds = (first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1))
             for start, end in pairwise(sorted(set(bounds))):
-                rows.where(order.between(start, end - 1)).write.mode("append").parquet(inbox)
+                delivery = rows.where(order.between(start, end - 1))
+                delivery.write.option("maxRecordsPerFile", _INBOX_FILE_ROWS).mode("append").parquet(inbox)
                 self.catch_up(inbox, partitions)
         return self.result()
 

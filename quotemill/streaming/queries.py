@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.plans.publish import publish_catalogue
 from quotemill.runtime import scratch_folder
 from quotemill.sources.feed import Feed
+from quotemill.sources.tables import are_many, bucket_count
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import quotes, responses
 
@@ -17,8 +18,10 @@ def stream_daily_prices(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def stream_daily_metrics(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Returns and volatilities, revised as late and corrected quotes arrive."""
-    job = quotes.DailyMetricStream(spark, scratch_folder(spark, "stream"))
-    return job.replay(Feed(spark, feed_dir).raw_quotes())
+    raw_quotes, folder = Feed(spark, feed_dir).raw_quotes(), scratch_folder(spark, "stream")
+    if are_many(spark, buckets := bucket_count(raw_quotes.count())):
+        Warehouse(spark, folder).reserve_buckets(buckets)
+    return quotes.DailyMetricStream(spark, folder).replay(raw_quotes)
 
 
 def stream_market_totals(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from quotemill.operators.cleaning import last_values
 from quotemill.operators.metrics import daily_metrics
 from quotemill.plans import upsert
 from quotemill.runtime import settings
-from quotemill.schemas import METRICS, PRICE_KEY, PRICES, QUOTE_UPDATES
-from quotemill.sources.tables import Table
+from quotemill.schemas import METRICS, PRICE_KEY, PRICES, QUOTE_UPDATES, RAW_QUOTES
+from quotemill.sources.tables import Table, dates_in
+from quotemill.streaming.quotes import DailyMetricStream
 from tests.compare import assert_same_rows
 from tests.feeds import day, frame
 from tests.spying import data_files, recorded_plans
@@ -70,3 +71,19 @@ def test_rows_staged_in_other_buckets_are_all_published_also_without_an_id(spark
         table.merge(changes, PRICE_KEY, last_values(changes, PRICE_KEY, ~F.col("is_stored")))
     replace(table, buckets=many).publish()
     assert_same_rows(table.read().select("crypto_id", "price_usd"), [(None, 2.0), *((it, 1.0) for it in IDS)])
+
+
+@pytest.mark.parametrize("has_buckets", [False, True])
+def test_a_stream_stages_only_the_metrics_of_dates_that_it_had(warehouse, many, has_buckets):
+    if has_buckets:
+        warehouse.reserve_buckets(many)
+    stream = DailyMetricStream(spark := warehouse.spark, warehouse.folder)
+    quotes = [(it, day(n), 1.0 + n % 5, 1e9, 1e9, n) for n in range(20) for it in IDS[:2]]
+    with stop_at(Table, "_write", call=3), pytest.raises(Stopped):
+        stream.process(frame(spark, RAW_QUOTES, quotes[:20]), 0)
+    stream.process(frame(spark, RAW_QUOTES, quotes[:20]), 0)
+    stream.process(frame(spark, RAW_QUOTES, [*quotes[20:], (IDS[0], day(8), 0.0, None, None, 99)]), 1)
+
+    assert stream.prices.read().agg(F.count("*"), F.sum("quotes_seen")).first() == (40, 41)
+    assert_sound(stream.prices, stream.metrics)
+    assert dates_in(stream.metrics.staged.read()) == [day(8), day(9)]
