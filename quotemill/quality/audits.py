@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_date
@@ -87,21 +87,25 @@ def frozen_prices(prices: DataFrame, min_rows: int = 5) -> DataFrame:
 
     A stalled feed looks calm: it lowers an asset's volatility and flatters its risk class.
     """
-    price = F.col("price_usd")
-    has_moved = price != F.lag(price).over(history())
-    runs = (
-        prices.withColumn("has_moved", has_moved)
-        .withColumn("run", F.count_if("has_moved").over(history()))
-        .groupBy("crypto_id", "run")
-        .agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("price_rows"),
-            F.min(price).alias("price_usd"),
-        )
-        .withColumn("moves", F.max("run").over(Window.partitionBy("crypto_id")))
+    price, rows = F.col("price_usd"), history()
+    numbered = prices.select(
+        *PRICE_KEY,
+        price,
+        F.row_number().over(rows).cast("long").alias("number"),
+        (price != F.lag(price).over(rows)).alias("has_moved"),
+        (price != F.lead(price).over(rows)).alias("will_move"),
     )
-    return runs.where((F.col("price_rows") >= min_rows) & (F.col("moves") > 0)).drop("run", "moves")
+    is_first, is_last = (F.coalesce(name, F.lit(True)) for name in ("has_moved", "will_move"))
+    # A run is known from its two ends. Grouping would hold every run in memory, and most prices are one of their own.
+    ends = numbered.where(is_first != is_last if min_rows > 1 else is_first | is_last)
+
+    def at_start(name: str) -> Column:
+        return F.when(is_first, F.col(name)).otherwise(F.lag(name).over(rows))
+
+    runs = ends.withColumns({"first_date": at_start("date"), "price_rows": F.col("number") - at_start("number") + 1})
+    has_other_runs = (F.col("number") > F.col("price_rows")) | F.col("will_move")
+    frozen = runs.where(is_last & (F.col("price_rows") >= min_rows) & has_other_runs)
+    return frozen.select("crypto_id", "first_date", F.col("date").alias("last_date"), "price_rows", "price_usd")
 
 
 def former_names(raw_assets: DataFrame) -> DataFrame:

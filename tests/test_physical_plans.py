@@ -10,8 +10,9 @@ import pytest
 from quotemill import runtime
 from quotemill.named_queries import named_queries
 from quotemill.operators import skew
+from quotemill.quality.audits import frozen_prices
 from tests.compare import assert_same_rows, physical_plan, run_definition
-from tests.feeds import awkward_tables, chart_body, day, info_body, moment, write_feed
+from tests.feeds import awkward_tables, chart_body, day, info_body, moment, prices_of, write_feed
 from tests.spying import LABEL_SETTING, recorded_plans
 
 QUERIES = named_queries()
@@ -87,6 +88,14 @@ def test_a_report_sums_up_each_asset_before_it_joins_the_names(plan_of, name):
     assert re.search(r"HashAggregate\(keys=\[crypto_id#.*partial_sum\(", plan_of(name))
 
 
+@pytest.mark.parametrize("min_rows", [1, 2, 3])
+def test_frozen_prices_take_one_sort_and_hold_no_groups(spark, min_rows):
+    frozen = frozen_prices(prices_of(spark, a=[1, 1, None, 1, 2, 3, 3, 1, 1], pegged=[1, 1, 1], once=[4]), min_rows)
+    assert re.findall(r"- (Sort|\w*Aggregate)\b", physical_plan(frozen)) == ["Sort"]
+    runs = [(0, 3, 3, 1.0), (4, 4, 1, 2.0), (5, 6, 2, 3.0), (7, 8, 2, 1.0)]
+    assert_same_rows(frozen, [("a", day(first), day(last), n, it) for first, last, n, it in runs if n >= min_rows])
+
+
 def test_a_snapshot_reads_only_its_dates_and_columns(plan_of):
     (scan,) = re.findall(r"FileScan.*raw_quotes.*", plan_of("top_movers"))
     assert "Or(EqualTo(date,2025-02-06),EqualTo(date,2025-02-07))" in scan
