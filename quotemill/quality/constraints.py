@@ -25,18 +25,19 @@ class TableRules:
         """`(table_name, rule, violations)`: the number of offending rows for every rule, also when 0.
 
         With `scope` columns, each of their values is a table of its own and gets its own counts.
+
+        Repeats are the rows with a key less the distinct keys, so a task holds no more than the keys themselves.
         """
-        per_key = rows.groupBy(*scope, *self.key).agg(
-            F.count("*").alias("copies"),
-            *(F.count_if(F.col(column).isNull()).alias(rule) for rule, column in self.not_null.items()),
-        )
         has_key = reduce(and_, (F.col(column).isNotNull() for column in self.key))
         offenders = {
-            "key_unique": F.when(has_key, F.col("copies") - 1),
-            "key_not_null": F.when(~has_key, F.col("copies")),
-            **{rule: F.col(rule) for rule in self.not_null},
+            "key_unique": has_key,
+            "key_not_null": ~has_key,
+            **{rule: F.col(column).isNull() for rule, column in self.not_null.items()},
         }
-        totals = per_key.groupBy(*scope).agg(*(F.zeroifnull(F.sum(n)).alias(rule) for rule, n in offenders.items()))
+        counted = rows.select(*scope, *(is_counted.cast("long").alias(rule) for rule, is_counted in offenders.items()))
+        keys = rows.where(has_key).select(*scope, *self.key).distinct().select(*scope, F.lit(-1).alias("key_unique"))
+        both = counted.unionByName(keys, allowMissingColumns=True)
+        totals = both.groupBy(*scope).agg(*(F.zeroifnull(F.sum(rule)).alias(rule) for rule in offenders))
         per_rule = totals.unpivot(list(scope), list(offenders), "rule", "violations")
         return per_rule.select(*scope, F.lit(self.table).alias("table_name"), "rule", "violations")
 

@@ -10,9 +10,12 @@ import pytest
 from quotemill import runtime
 from quotemill.named_queries import named_queries
 from quotemill.operators import skew
+from quotemill.operators.cleaning import as_price_rows, last_quotes
 from quotemill.quality.audits import frozen_prices
+from quotemill.quality.constraints import PRICE_RULES
+from quotemill.schemas import RAW_QUOTES
 from tests.compare import assert_same_rows, physical_plan, run_definition
-from tests.feeds import awkward_tables, chart_body, day, info_body, moment, prices_of, write_feed
+from tests.feeds import awkward_tables, chart_body, day, frame, info_body, moment, prices_of, write_feed
 from tests.spying import LABEL_SETTING, recorded_plans
 
 QUERIES = named_queries()
@@ -96,6 +99,16 @@ def test_frozen_prices_take_one_sort_and_hold_no_groups(spark, min_rows):
     assert_same_rows(frozen, [("a", day(first), day(last), n, it) for first, last, n, it in runs if n >= min_rows])
 
 
+def test_checking_the_last_quotes_holds_each_key_once_per_task(spark):
+    keys = [("a", day(0)), ("a", day(0)), ("a", day(1)), (None, day(0)), (None, day(0))]
+    quotes = frame(spark, RAW_QUOTES, [(*key, None, None, None, seq) for seq, key in enumerate(keys)])
+    for rows, counts in [(as_price_rows(quotes), (1, 2, 5)), (last_quotes(quotes), (0, 1, 3))]:
+        expected = zip(("key_unique", "key_not_null", "price_not_null"), counts, strict=True)
+        assert_same_rows(PRICE_RULES.violations(rows).select("rule", "violations"), expected)
+    stages = re.split("Exchange|Scan", physical_plan(PRICE_RULES.violations(last_quotes(quotes))))
+    assert max(stage.count("HashAggregate(keys=[crypto_id") for stage in stages) == 1
+
+
 def test_a_snapshot_reads_only_its_dates_and_columns(plan_of):
     (scan,) = re.findall(r"FileScan.*raw_quotes.*", plan_of("top_movers"))
     assert "Or(EqualTo(date,2025-02-06),EqualTo(date,2025-02-07))" in scan
