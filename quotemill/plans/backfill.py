@@ -32,7 +32,7 @@ def backfill(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
 def _missing_days(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Each missing day, with the newest quote that was fetched for it, if any."""
-    gaps = price_gaps(Market(warehouse.assets.read(), warehouse.prices.read()), to_latest_date=True)
+    gaps = price_gaps(Market(warehouse.assets.read(), warehouse.prices.read_by_bucket()), to_latest_date=True)
     missing = gaps.select("crypto_id", F.explode(F.sequence("first_missing", "last_missing")).alias("date"))
     with cached(judge_responses(responses.where(F.col("endpoint") == CHART)).drop("info")) as judged:
         write_dataset(rejected_responses(judged), warehouse.folder, "rejected_charts")

@@ -1,6 +1,7 @@
 """The load job: rebuild the asset, price and metric tables from raw rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from quotemill.quality.audits import orphan_facts
 from quotemill.quality.constraints import broken_rules, enforce, market_violations
 from quotemill.runtime import cached, checkpoint, observed, run_together, small_frame
 from quotemill.schemas import DATE, LONG, PRICE_KEY, TEXT, schema
-from quotemill.sources.tables import bucket_count, write_dataset
+from quotemill.sources.tables import are_many, bucket_count, write_dataset
 from quotemill.sources.warehouse import Warehouse
 
 PROFILES = schema(table_name=TEXT, row_count=LONG, id_count=LONG, min_date=DATE, max_date=DATE)
@@ -87,17 +88,27 @@ def store_market(
         write_dataset(orphan_facts(orphans), warehouse.folder, "orphan_facts")
         return {warehouse.assets.name: profile}
 
-    with cached(assets) as assets, cached(by_asset(prices)) as prices:
+    buckets = buckets or bucket_count(prices.count())
+    with cached(assets) as assets, by_asset(prices, buckets) as prices:
         enforce(market_violations(assets, prices))
-        with warehouse.loading(buckets or bucket_count(prices.count())):
+        with warehouse.loading(buckets):
             writes = store_assets, lambda: store_history(warehouse, prices, created_at), *other_writes
             profiles = [entry for written in run_together(spark, *writes) if written for entry in written.items()]
     return small_frame(spark, PROFILES, [(name, *map(it.get, PROFILES.names[1:])) for name, it in profiles])
 
 
-def by_asset(prices: DataFrame) -> DataFrame:
-    """Prices laid out so that the key check and all metric windows need no shuffle or sort of their own."""
-    return prices.repartition("crypto_id").sortWithinPartitions(*PRICE_KEY)
+@contextmanager
+def by_asset(prices: DataFrame, buckets: int) -> Iterator[DataFrame]:
+    """Keep prices laid out so that the key check and all metric windows need no shuffle or sort of their own.
+
+    If the tables' `buckets` are many, each has a task, and then writing the tables needs no shuffle either.
+    """
+    is_by_bucket = are_many(prices.sparkSession, buckets)
+    dealt = prices.repartition(buckets, "crypto_id") if is_by_bucket else prices.repartition("crypto_id")
+    with cached(dealt.sortWithinPartitions(*PRICE_KEY)) as kept:
+        # Spark knows the layout of cached rows only once it has computed them.
+        kept.count()
+        yield kept
 
 
 def store_history(warehouse: Warehouse, prices: DataFrame, created_at: datetime | None = None) -> Profiles:

@@ -198,8 +198,8 @@ def price_version_history(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _stored_history(feed: Feed) -> Warehouse:
-    warehouse = _new_warehouse(feed.spark)
-    with cached(load.by_asset(feed.prices())) as prices, warehouse.loading(bucket_count(prices.count())):
+    warehouse, buckets = _new_warehouse(feed.spark), bucket_count(feed.prices().count())
+    with load.by_asset(feed.prices(), buckets) as prices, warehouse.loading(buckets):
         load.store_history(warehouse, prices)
     return warehouse
 

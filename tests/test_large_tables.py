@@ -11,12 +11,13 @@ from quotemill import Warehouse
 from quotemill.operators.cleaning import last_values
 from quotemill.operators.metrics import daily_metrics
 from quotemill.plans import upsert
+from quotemill.plans.backfill import backfill
 from quotemill.runtime import settings
-from quotemill.schemas import METRICS, PRICE_KEY, PRICES, QUOTE_UPDATES, RAW_QUOTES
+from quotemill.schemas import API_RESPONSES, METRICS, PRICE_KEY, PRICES, QUOTE_UPDATES, RAW_QUOTES
 from quotemill.sources.tables import Table, dates_in
 from quotemill.streaming.quotes import DailyMetricStream
 from tests.compare import assert_same_rows
-from tests.feeds import day, frame
+from tests.feeds import chart_body, day, frame, moment
 from tests.spying import data_files, recorded_plans
 from tests.stops import Stopped, stop_at
 from tests.warehouses import ALPHA, load_rows, update
@@ -87,3 +88,17 @@ def test_a_stream_stages_only_the_metrics_of_dates_that_it_had(warehouse, many,
     assert stream.prices.read().agg(F.count("*"), F.sum("quotes_seen")).first() == (40, 41)
     assert_sound(stream.prices, stream.metrics)
     assert dates_in(stream.metrics.staged.read()) == [day(8), day(9)]
+
+
+def test_loaded_prices_are_shuffled_neither_to_be_stored_nor_to_find_their_gaps(warehouse, many):
+    chart = (7, 1, "alpha", "market_chart", 200, moment(9), chart_body([7, 7, 7, None, 7]))
+    with recorded_plans() as plans:
+        load_rows(warehouse, quotes=[("alpha", day(n), 1.0, None, None, n) for n in (1, 4)], buckets=many)
+        days = backfill(warehouse, frame(warehouse.spark, API_RESPONSES, [chart]))
+    assert_same_rows(days.select("date", "status"), [(day(2), "filled"), (day(3), "still_missing")])
+    assert_sound(warehouse.prices, warehouse.metrics)
+
+    writes = [plan.text for plan in plans if plan.action == "insertInto" and "is_first" in plan.text]
+    assert len(writes) == 2 and not any("Exchange" in text.split("InMemoryTableScan")[0] for text in writes)
+    (gaps,) = (plan.text for plan in plans if "first_missing" in plan.text)
+    assert "Bucketed: true" in gaps
