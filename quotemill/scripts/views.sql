@@ -14,10 +14,16 @@ COMMENT 'Low, high, mean, range and traded volume per symbol, name and calendar
 SELECT symbol, name, month, min_price, max_price, avg_price,
        try_divide(max_price - min_price, min_price) * 100 AS monthly_range_pct, total_volume_month
 FROM (
-    SELECT symbol, name, substring_index(string(date), '-', 2) AS month,
-           min(price_usd) AS min_price, max(price_usd) AS max_price, avg(price_usd) AS avg_price,
-           sum(total_volume) AS total_volume_month
-    FROM price_history JOIN cryptocurrencies USING (crypto_id)
+    SELECT symbol, name, substring_index(string(first_day), '-', 2) AS month,
+           min(low) AS min_price, max(high) AS max_price, try_divide(sum(price_sum), sum(price_count)) AS avg_price,
+           sum(volume) AS total_volume_month
+    FROM (
+        SELECT crypto_id, trunc(date, 'month') AS first_day, min(price_usd) AS low, max(price_usd) AS high,
+               sum(price_usd) AS price_sum, count(price_usd) AS price_count, sum(total_volume) AS volume
+        FROM price_history
+        GROUP BY ALL
+    )
+    JOIN cryptocurrencies USING (crypto_id)
     GROUP BY ALL
 )
 ORDER BY month DESC, symbol, name;

@@ -16,7 +16,7 @@ from quotemill.runtime import settings
 from quotemill.schemas import API_RESPONSES, METRICS, PRICE_KEY, PRICES, QUOTE_UPDATES, RAW_QUOTES
 from quotemill.sources.tables import Table, dates_in
 from quotemill.streaming.quotes import DailyMetricStream
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.feeds import chart_body, day, frame, moment
 from tests.spying import data_files, recorded_plans
 from tests.stops import Stopped, stop_at
@@ -102,3 +102,12 @@ def test_loaded_prices_are_shuffled_neither_to_be_stored_nor_to_find_their_gaps(
     assert len(writes) == 2 and not any("Exchange" in text.split("InMemoryTableScan")[0] for text in writes)
     (gaps,) = (plan.text for plan in plans if "first_missing" in plan.text)
     assert "Bucketed: true" in gaps
+
+
+def test_the_monthly_view_joins_names_to_months_and_still_weighs_every_day_alike(warehouse):
+    prices = [("alpha", 0, 1.0), ("alpha", 1, 2.0), ("twin", 30, 6.0), ("twin", 31, 5.0)]
+    load_rows(warehouse, [ALPHA, ALPHA | {"id": "twin"}], [(it, day(n), price, 1.0, 1.0, n) for it, n, price in prices])
+    view = warehouse.database().spark.table("vw_monthly_performance")
+    assert re.search(r"HashAggregate\(keys=\[crypto_id#.*partial_sum\(", physical_plan(view))
+    months = [("2024-10", 1.0, 6.0, 3.0, 500.0, 3.0), ("2024-11", 5.0, 5.0, 5.0, 0.0, 1.0)]
+    assert_same_rows(view, [("ALP", "Alpha", *month) for month in months])
