@@ -1,33 +1,60 @@
 """Every version of each daily price, with the span of time in which it was the known one.
 
 At any instant the known quote is the last to arrive among those fetched so far. An asset may be polled without limit,
-so no window holds all quotes of its date. They are cut into time slots, and each slot is told what it needs of the
-others: the quote known before it, the versions begun before it, and the first one after it.
+so no window holds all quotes of a busy date. They are cut into time slots, and each slot is told what it needs of the
+others: the quote known before it, the versions begun before it, and the first one after it. All other quotes are
+shuffled once.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.cleaning import as_price_rows, has_price, keep_last
+from quotemill.operators.skew import broadcast_if_small
 from quotemill.runtime import checkpoint
 from quotemill.schemas import PRICE_KEY, PRICE_VALUES
 
 _SLOT = [*PRICE_KEY, "slot"]
 
 
-def price_versions(raw_quotes: DataFrame, slot: timedelta = timedelta(minutes=10)) -> DataFrame:
+def price_versions(
+    raw_quotes: DataFrame, slot: timedelta = timedelta(minutes=10), window_quotes: int = 100_000
+) -> DataFrame:
     """Per asset and date, each `version` from 1 on with its values, `valid_from`, and the excluded `valid_to`.
 
-    Values that are merely sent again start no version. The last version has no end. `slot` changes no row.
+    Values that are merely sent again start no version. The last version has no end. An asset's date with more than
+    `window_quotes` quotes is cut into slots of the length `slot`; neither changes any row.
     """
     quotes = as_price_rows(raw_quotes.where(has_price()), "seq", "fetched_at")
+    busy = broadcast_if_small(quotes.groupBy(*PRICE_KEY).count().where(F.col("count") > window_quotes).drop("count"))
+    quiet_versions = _versions_at_once(quotes.join(busy, PRICE_KEY, "left_anti"))
+    if busy.isEmpty():
+        return quiet_versions
+    return quiet_versions.unionByName(_versions_by_slot(quotes.join(busy, PRICE_KEY, "left_semi"), slot))
+
+
+def _versions_at_once(quotes: DataFrame) -> DataFrame:
+    # Of quotes fetched at one instant the last to arrive comes first, so the others are no news.
+    in_time = Window.partitionBy(*PRICE_KEY).orderBy("fetched_at", F.desc("seq"))
+    known_before = F.max(_quote()).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = quotes.withColumn("known", known_before).where(_is_news(_quote()))
+    return starts.select(
+        *PRICE_KEY,
+        F.row_number().over(in_time).alias("version"),
+        *PRICE_VALUES,
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_time).alias("valid_to"),
+    )
+
+
+def _versions_by_slot(quotes: DataFrame, slot: timedelta) -> DataFrame:
     moments = keep_last(quotes, [*PRICE_KEY, "fetched_at"], "seq").select(
         *PRICE_KEY,
         F.floor(F.unix_micros("fetched_at") / (slot // timedelta(microseconds=1))).alias("slot"),
         F.col("fetched_at").alias("valid_from"),
-        F.struct("seq", F.struct(*PRICE_VALUES).alias("figures")).alias("quote"),
+        _quote().alias("quote"),
     )
     in_slot, slots = Window.partitionBy(*_SLOT).orderBy("valid_from"), Window.partitionBy(*PRICE_KEY).orderBy("slot")
     earlier_in_slot, earlier_slots = (order.rowsBetween(Window.unboundedPreceding, -1) for order in (in_slot, slots))
@@ -35,8 +62,7 @@ def price_versions(raw_quotes: DataFrame, slot: timedelta = timedelta(minutes=10
     carried = moments.groupBy(*_SLOT).agg(F.max(F.max("quote")).over(earlier_slots).alias("carried")).dropna()
     known_before = F.greatest("carried", F.max("quote").over(earlier_in_slot))
     known = moments.join(carried, _SLOT, "left").withColumn("known", known_before)
-    is_news = (F.col("quote.seq") > F.col("known.seq")) & (F.col("quote.figures") != F.col("known.figures"))
-    starts = checkpoint(known.where(F.col("known").isNull() | is_news).select(*_SLOT, "valid_from", "quote.figures.*"))
+    starts = checkpoint(known.where(_is_news(F.col("quote"))).select(*_SLOT, "valid_from", "quote.figures.*"))
 
     around = starts.groupBy(*_SLOT).agg(
         F.sum(F.count("*")).over(earlier_slots).alias("versions_before"),
@@ -51,6 +77,16 @@ def price_versions(raw_quotes: DataFrame, slot: timedelta = timedelta(minutes=10
     )
 
 
+def _quote() -> Column:
+    return F.struct("seq", F.struct(*PRICE_VALUES).alias("figures"))
+
+
+def _is_news(quote: Column) -> Column:
+    """Whether `quote` is the first, or arrived after the one that was `known` and has other figures."""
+    known = F.col("known")
+    return known.isNull() | ((quote["seq"] > known["seq"]) & (quote["figures"] != known["figures"]))
+
+
 def prices_known_at(versions: DataFrame, instant: datetime) -> DataFrame:
     """The daily price table as it stood at `instant`, from which a past report can be made again."""
     is_current = (F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant))

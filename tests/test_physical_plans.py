@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from types import SimpleNamespace
 from unittest import mock
 
@@ -11,6 +12,7 @@ from quotemill import runtime
 from quotemill.named_queries import named_queries
 from quotemill.operators import skew
 from quotemill.operators.cleaning import as_price_rows, last_quotes
+from quotemill.operators.versions import price_versions
 from quotemill.quality.audits import frozen_prices
 from quotemill.quality.constraints import PRICE_RULES
 from quotemill.schemas import RAW_QUOTES
@@ -109,6 +111,23 @@ def test_checking_the_last_quotes_holds_each_key_once_per_task(spark):
     assert max(stage.count("HashAggregate(keys=[crypto_id") for stage in stages) == 1
 
 
+def test_the_versions_of_quiet_dates_take_one_shuffle_and_one_sort(awkward_feed):
+    plan = physical_plan(price_versions(awkward_feed.raw_quotes()))
+    assert re.findall(r"- (Sort|Exchange)\b", plan) == ["Sort", "Exchange"]
+
+
+@pytest.mark.parametrize("slot_hours", [1, 2, 24])
+def test_a_busy_date_is_cut_into_slots_and_keeps_its_versions(spark, slot_hours):
+    quotes = [(0, 1, 7.0), (0, 2, 1.0), (1, 3, 1.0), (2, 6, 2.0), (3, 4, 9.0), (4, 7, None), (5, 8, 1.0)]
+    rows = [("busy", day(0), price, None, None, seq, moment(hours=hour)) for hour, seq, price in quotes]
+    rows += [("quiet", day(0), 3.0, None, None, 9, moment())]
+    versions = price_versions(frame(spark, RAW_QUOTES, rows), timedelta(hours=slot_hours), window_quotes=2)
+    times = [moment(hours=0), moment(hours=2), moment(hours=5), None]
+    expected = [("busy", day(0), n + 1, price, None, None, *times[n : n + 2]) for n, price in enumerate([1, 2, 1])]
+    assert "slot#" in physical_plan(versions)
+    assert_same_rows(versions, [*expected, ("quiet", day(0), 1, 3.0, None, None, moment(), None)])
+
+
 def test_a_snapshot_reads_only_its_dates_and_columns(plan_of):
     (scan,) = re.findall(r"FileScan.*raw_quotes.*", plan_of("top_movers"))
     assert "Or(EqualTo(date,2025-02-06),EqualTo(date,2025-02-07))" in scan
