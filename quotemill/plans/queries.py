@@ -134,8 +134,8 @@ def incremental_metrics_refresh(spark: SparkSession, feed_dir: str) -> DataFrame
     warehouse = _stored_history(feed := Feed(spark, feed_dir))
     upsert.apply_updates(warehouse, feed.quote_updates())
     starts = first_dates(feed.quote_updates().where(has_price()), "refresh_from")
-    refreshed = warehouse.metrics.read().join(starts, "crypto_id").where(F.col("date") >= F.col("refresh_from"))
-    return refreshed.select(*METRICS.names).drop("market_cap_rank")
+    metrics = warehouse.metrics.read_by_bucket().join(warehouse.metrics.as_lookup(starts), "crypto_id")
+    return metrics.where(F.col("date") >= F.col("refresh_from")).select(*METRICS.names).drop("market_cap_rank")
 
 
 def asset_dimension_upsert(spark: SparkSession, feed_dir: str) -> DataFrame:

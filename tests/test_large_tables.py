@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from quotemill import Warehouse
 from quotemill.operators.cleaning import last_values
 from quotemill.operators.metrics import daily_metrics
-from quotemill.plans import upsert
+from quotemill.plans import queries, upsert
 from quotemill.plans.backfill import backfill
 from quotemill.runtime import settings
 from quotemill.schemas import API_RESPONSES, METRICS, PRICE_KEY, PRICES, QUOTE_UPDATES, RAW_QUOTES
 from quotemill.sources.tables import Table, dates_in
 from quotemill.streaming.quotes import DailyMetricStream
 from tests.compare import assert_same_rows, physical_plan
-from tests.feeds import chart_body, day, frame, moment
+from tests.feeds import chart_body, day, frame, moment, write_feed
 from tests.spying import data_files, recorded_plans
 from tests.stops import Stopped, stop_at
 from tests.warehouses import ALPHA, load_rows, update
@@ -111,3 +111,11 @@ def test_the_monthly_view_joins_names_to_months_and_still_weighs_every_day_alike
     assert re.search(r"HashAggregate\(keys=\[crypto_id#.*partial_sum\(", physical_plan(view))
     months = [("2024-10", 1.0, 6.0, 3.0, 500.0, 3.0), ("2024-11", 5.0, 5.0, 5.0, 0.0, 1.0)]
     assert_same_rows(view, [("ALP", "Alpha", *month) for month in months])
+
+
+def test_refreshed_metrics_are_picked_out_bucket_by_bucket(spark, tmp_path, monkeypatch, many):
+    monkeypatch.setattr(queries, "bucket_count", lambda rows: many)
+    feed = write_feed(spark, tmp_path, raw_quotes=QUOTES, quote_updates=[update("coin-0", 70, 4.0, 1)])
+    refreshed = queries.incremental_metrics_refresh(spark, feed.folder)
+    assert "Bucketed: true" in physical_plan(refreshed)
+    assert_same_rows(refreshed.select("date", "daily_return"), [(day(70), 100.0), (day(71), 1700.0)])
