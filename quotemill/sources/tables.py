@@ -225,12 +225,21 @@ class Table:
         return sorted(map(date.fromisoformat, found["dates"]))
 
     @staticmethod
-    def stage_unchanged(*tables: "Table") -> None:
-        """Stage all rows of whole `tables`, to be published in another layout. None waits unless all are copied."""
-        copies = (partial(it.staged.replace, it.read().withColumn("is_changed", F.lit(False))) for it in tables)
-        run_together(tables[0].spark, *copies)
-        for table in tables:
+    def stage_unchanged(*tables: "Table", buckets: int) -> list["Table"]:
+        """Stage all rows of whole `tables`, and return the tables with other `buckets` that are to publish them.
+
+        None waits unless all are copied.
+        """
+
+        def copy(table: Table, successor: Table) -> None:
+            rows = table._whole_buckets() if table.works_by_bucket else table.read()
+            successor.staged.replace(rows.withColumn("is_changed", F.lit(False)))
+
+        successors = [replace(table, buckets=buckets) for table in tables]
+        run_together(tables[0].spark, *(partial(copy, *pair) for pair in zip(tables, successors, strict=True)))
+        for table in successors:
             table._mark_staged(True)
+        return successors
 
     @property
     def staged(self) -> "Table":

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,9 +137,9 @@ class Warehouse(MarketTables):
             assets.recover()
             History(prices, metrics).recover()
             if (count := count or bucket_count(prices.read().count())) != self.buckets:
-                Table.stage_unchanged(*tables)
+                tables = Table.stage_unchanged(*tables, buckets=count)
                 files.write_note(self.spark, f"{self.folder}/_buckets", str(count))
-                run_together(self.spark, *(replace(table, buckets=count).recover for table in tables))
+                run_together(self.spark, *(partial(it.publish, redeal=not it.works_by_bucket) for it in tables))
 
     @property
     def assets(self) -> Table:

@@ -119,3 +119,14 @@ def test_refreshed_metrics_are_picked_out_bucket_by_bucket(spark, tmp_path, monk
     refreshed = queries.incremental_metrics_refresh(spark, feed.folder)
     assert "Bucketed: true" in physical_plan(refreshed)
     assert_same_rows(refreshed.select("date", "daily_return"), [(day(70), 100.0), (day(71), 1700.0)])
+
+
+def test_rows_move_to_other_buckets_without_a_shuffle(large, many):
+    with recorded_plans() as plans:
+        large.rebucket(many + 3)
+    writes = [plan.text for plan in plans if plan.action == "insertInto" and "date#" in plan.text]
+    assert len(writes) == 4 and not any("Exchange" in text for text in writes)
+    assert_sound(large.prices, large.metrics)
+    prices = large.market().prices.select(*PRICES.names)
+    for crypto_id in IDS:
+        assert_same_rows(prices.where(F.col("crypto_id") == crypto_id), [it[:5] for it in QUOTES if it[0] == crypto_id])
